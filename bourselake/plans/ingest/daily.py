@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from bourselake.functions.sql import exprs, listed, literal
 from bourselake.operators.columns import union_by_name
-from bourselake.plans.landing.catalog import IGNORED
-from bourselake.plans.landing.feed import FEED_FAULTS, FILE_COLUMNS, Landing, daily_table, feed_tables, replace_files
+from bourselake.plans.landing.feed import (
+    FEED_FAULTS,
+    FILE_COLUMNS,
+    Feed,
+    Landing,
+    daily_table,
+    feed_tables,
+    files_of,
+    replace_files,
+)
 from bourselake.plans.off_market.trades import OFF_MARKET
 from bourselake.plans.quotes.summary import MARKET_SUMMARY
 from bourselake.plans.reports.tables import REPORT_FEED
@@ -51,14 +60,14 @@ def _outcomes(load: Load, files: DataFrame) -> DataFrame:
     )
 
 
-def ingest_new_files(load: Load, landing: Landing) -> None:
-    """Store every file that is not loaded yet; a bad file is rejected with a reason and stops nothing.
+def ingest_new_files(load: Load, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Store the feeds' files that are not loaded yet; a bad file is rejected with a reason and stops nothing.
 
     Rejected files are tried again, since a document may have been decoded in the meantime.
     """
-    files = landing.files.where(f"feed != '{IGNORED}'").join(load.read(LOADED_FILES), "file_id", "left_anti")
+    files = files_of(landing, feeds).join(load.read(LOADED_FILES), "file_id", "left_anti")
     load.delete(REJECTED_FILES, files.select("file_id"))
-    replace_files(load, landing._replace(files=files), FEEDS)
+    replace_files(load, landing._replace(files=files), feeds)
     load.distribute(_outcomes(load, files), OUTCOME_TABLES)
 
 
@@ -74,7 +83,8 @@ def file_row_counts(stored: Snapshot) -> DataFrame:
         stored.read(LOADED_FILES).selectExpr("*", "false AS rejected"),
         stored.read(REJECTED_FILES).selectExpr("*", "true AS rejected"),
     )
-    return outcomes.selectExpr(*FILE_COLUMNS, "rejected", "explode(row_counts) AS (table_name, row_count)")
+    by_table = outcomes.selectExpr("*", "explode(row_counts) AS (table_name, row_count)")
+    return by_table.selectExpr("file_id", "table_name", "exchange_id", "file_date", "row_count", "rejected")
 
 
 def ingest_summary(stored: Snapshot) -> DataFrame:

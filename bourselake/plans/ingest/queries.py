@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.plans import defaults
 from bourselake.plans.ingest import daily
-from bourselake.plans.landing.feed import read_landing
-from bourselake.storage.warehouse import Warehouse
+from bourselake.plans.landing.feed import FILE_COLUMNS, read_landing
+from bourselake.storage.warehouse import Snapshot, Warehouse
 
 
-def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every landed file in the ten daily tables, and count files, rejects and rows per day and table."""
+def _ingested(spark: SparkSession, data_dir: str) -> Snapshot:
     warehouse = Warehouse.temporary(spark)
     with warehouse.load() as load:
         daily.ingest_new_files(load, read_landing(spark, data_dir))
-    return daily.ingest_summary(warehouse.snapshot())
+    return warehouse.snapshot()
+
+
+def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every landed file in the ten daily tables, and count files, rejects and rows per day and table."""
+    return daily.ingest_summary(_ingested(spark, data_dir))
 
 
 def daily_run_for_date(spark: SparkSession, data_dir: str, target: date = defaults.TARGET_DATE) -> DataFrame:
@@ -27,3 +31,8 @@ def daily_run_for_date(spark: SparkSession, data_dir: str, target: date = defaul
     with warehouse.load() as load:
         daily.reload_date(load, landing, target)
     return daily.date_status(warehouse.snapshot(), landing.files, target)
+
+
+def landing_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed files from which the ingest gets no row, with the reason, so they can be fetched again."""
+    return _ingested(spark, data_dir).read(daily.REJECTED_FILES).selectExpr(*FILE_COLUMNS, "file_name", "feed", "reason")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import ISO_DATE, date_shape
@@ -14,16 +16,16 @@ DEFAULT_BASE_URL = "https://feeds.example/{exchange_id}"
 DAY = ("exchange_id", "feed_date")
 
 
-def working_days(ranges: DataFrame) -> DataFrame:
-    """Expand `ranges(exchange_id, first_date, last_date)` into each Monday to Friday as `feed_date`."""
-    days = ranges.selectExpr("exchange_id", "explode(sequence(first_date, last_date)) AS feed_date")
-    return days.where("weekday(feed_date) < 5")
-
-
-def observed_days(files: DataFrame) -> DataFrame:
-    """Return the working days from each exchange's earliest to its latest catalogued file."""
-    ranges = files.groupBy("exchange_id").agg(*exprs("min(file_date) AS first_date", "max(file_date) AS last_date"))
-    return working_days(ranges)
+def expected_days(files: DataFrame, until: date | None = None) -> DataFrame:
+    """Return each Monday to Friday from an exchange's earliest catalogued file to `until` or its latest file."""
+    last_date = literal(until) if until else "max(file_date)"
+    return (
+        files.groupBy("exchange_id")
+        .agg(*exprs("min(file_date) AS first_date", f"{last_date} AS last_date"))
+        .where("first_date <= last_date")
+        .selectExpr("exchange_id", "explode(sequence(first_date, last_date)) AS feed_date")
+        .where("weekday(feed_date) < 5")
+    )
 
 
 def manifest(days: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:

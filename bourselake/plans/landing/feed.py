@@ -57,6 +57,11 @@ def file_faults(files: DataFrame, reason: str) -> DataFrame:
     return files.selectExpr(*FILE_COLUMNS, f"{literal(reason)} AS reason", "int(NULL) AS line_no", "string(NULL) AS line")
 
 
+def files_of(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
+    """Return the files that belong to any of these feeds."""
+    return landing.files.where(f"feed IN ({listed(literal(feed.name) for feed in feeds)})")
+
+
 def feed_tables(feeds: Sequence[Feed]) -> list[Table]:
     """Return every table in which the files of these feeds leave rows."""
     return [FEED_FAULTS, *(table for feed in feeds for table in (*feed.tables, *feed.side_tables))]
@@ -64,8 +69,7 @@ def feed_tables(feeds: Sequence[Feed]) -> list[Table]:
 
 def replace_files(load: Load, landing: Landing, feeds: Sequence[Feed]) -> None:
     """Read the files of these feeds, side by side, in place of whatever rows they gave before."""
-    own_files = landing.files.where(f"feed IN ({listed(literal(feed.name) for feed in feeds)})")
-    load.delete_from(feed_tables(feeds), own_files.select("file_date", "file_id"))
+    load.delete_from(feed_tables(feeds), files_of(landing, feeds).select("file_date", "file_id"))
     run_concurrently(load.spark, *(partial(feed.store, load, landing) for feed in feeds))
 
 

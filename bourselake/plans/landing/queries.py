@@ -27,16 +27,16 @@ def landing_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_manifest(spark: SparkSession, data_dir: str, base_url: str = delivery.DEFAULT_BASE_URL) -> DataFrame:
     """List the five files expected from each exchange on each working day, with their download addresses."""
-    return delivery.manifest(delivery.observed_days(read_catalog(spark, data_dir)), base_url)
+    return delivery.manifest(delivery.expected_days(read_catalog(spark, data_dir)), base_url)
 
 
 def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the working days that still need downloading because no file for them has landed."""
     files = read_catalog(spark, data_dir)
-    return delivery.pending_days(delivery.observed_days(files), files)
+    return delivery.pending_days(delivery.expected_days(files), files)
 
 
 def feed_delivery_summary(spark: SparkSession, data_dir: str, base_url: str = delivery.DEFAULT_BASE_URL) -> DataFrame:
     """Count and list each day's delivered, missing and late files."""
     files = read_catalog(spark, data_dir)
-    return delivery.delivery_summary(delivery.manifest(delivery.observed_days(files), base_url), files)
+    return delivery.delivery_summary(delivery.manifest(delivery.expected_days(files), base_url), files)

@@ -61,6 +61,19 @@ def net_positions(trades: DataFrame, brokers: DataFrame) -> DataFrame:
     )
 
 
+def pair_totals(trades: DataFrame, brokers: DataFrame) -> DataFrame:
+    """Sum each month's trades from one broker to another; a code that the broker list lacks has no name."""
+    pairs = between_members(trades).groupBy(
+        *exprs("exchange_id", f"{month_start('trade_date')} AS month_start", "seller", "buyer")
+    ).agg(*exprs("count(*) AS trade_count", f"{total_or_zero('trade_value')} AS trade_value"))
+    names = member_names(brokers)
+    for side in ("seller", "buyer"):
+        pairs = pairs.join(names.toDF(side, f"{side}_name"), side, "left")
+    return pairs.selectExpr(
+        "exchange_id", "month_start", "seller", "seller_name", "buyer", "buyer_name", "trade_count", "trade_value"
+    )
+
+
 def round_trips(trades: DataFrame) -> DataFrame:
     """Pair each broker trade with the next one that hands the same shares back, if that comes within a week.
 

@@ -59,6 +59,11 @@ def broker_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return brokers.net_positions(_trades(spark, data_dir), read_table(spark, data_dir, "brokers"))
 
 
+def broker_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by name which broker sold how much to which other broker in each month."""
+    return brokers.pair_totals(_trades(spark, data_dir), read_table(spark, data_dir, "brokers"))
+
+
 def broker_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find broker trades that are reversed within a week, a sign of financing deals or wash trades."""
     return brokers.round_trips(_trades(spark, data_dir))

@@ -10,7 +10,7 @@ from bourselake.operators.columns import Audit
 from bourselake.plans import defaults
 from bourselake.plans.landing.catalog import read_catalog
 from bourselake.plans.prices import export, fact, indicators, market, models, quality
-from bourselake.plans.prices.bars import daily_bars
+from bourselake.plans.prices.bars import daily_bars, rejected_lines
 from bourselake.plans.quotes.current import current_quotes
 from bourselake.session import run_concurrently
 from bourselake.sources.tables import read_table, read_tables
@@ -64,6 +64,11 @@ def database_fact_append(spark: SparkSession, data_dir: str, database: Database
     return export.export_facts(database, materialize(fact.as_facts(_bars(spark, data_dir), defaults.AUDIT)))
 
 
+def price_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the price lines that a load would quarantine, as printed, with the reason."""
+    return rejected_lines(*read_tables(spark, data_dir, "price_rows", "stocks"))
+
+
 def unknown_price_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the price symbols that the stock master lacks, so that their dropped bars can be recovered."""
     return quality.unknown_symbols(*read_tables(spark, data_dir, "price_rows", "stocks"))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from bourselake.plans import defaults
 from bourselake.plans.landing.feed import Landing, load_feed, read_landing
 from bourselake.plans.prices.bars import latest_bars
-from bourselake.plans.reports import sections, series, tables
+from bourselake.plans.quotes.analytics import breadth
+from bourselake.plans.quotes.current import current_quotes
+from bourselake.plans.reports import analytics, sections, series, tables
 from bourselake.sources.tables import read_table, read_tables
 from bourselake.storage.warehouse import Warehouse
 
@@ -77,4 +79,16 @@ def meeting_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how a stock's price moved around each of its board meetings."""
     lines, stocks = read_tables(spark, data_dir, "price_rows", "stocks")
     meetings = _shaped(read_landing(spark, data_dir), sections.board_meetings)
-    return series.price_reaction(series.meeting_calendar(meetings, stocks), latest_bars(lines, stocks))
+    return analytics.price_reaction(series.meeting_calendar(meetings, stocks), latest_bars(lines, stocks))
+
+
+def sector_index_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily series of sector indices from the reports and link each sector to the industry master."""
+    figures = _shaped(read_landing(spark, data_dir), sections.sector_index)
+    return analytics.industry_figures(figures, read_table(spark, data_dir, "industries"))
+
+
+def macro_view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the advancers, decliners and volume printed in each report against that day's quotes."""
+    landing = read_landing(spark, data_dir)
+    return analytics.reconcile_macro_view(_shaped(landing, sections.macro_view), breadth(current_quotes(landing.files)))

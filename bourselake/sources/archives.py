@@ -39,7 +39,8 @@ def _text_blocks(content: bytes | None, member: str, block_bytes: int) -> Iterat
     with ZipFile(io.BytesIO(content)) as archive, archive.open(member) as stream:
         first_line = 1
         while block := stream.read(block_bytes) + stream.readline():
-            yield {"status": status, "first_line": first_line, "text": block.decode(errors="replace")}
+            lines = block[:-2] if block.endswith(b"\r\n") else block.removesuffix(b"\n")
+            yield {"status": status, "first_line": first_line, "text": lines.decode(errors="replace")}
             first_line += block.count(b"\n")
 
 

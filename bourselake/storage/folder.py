@@ -31,9 +31,16 @@ class Folder:
         """Tell whether an entry, or without a name the folder itself, exists."""
         return self._files.exists(self._at(name))
 
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
+
+    def matches(self, pattern: str) -> list[str]:
+        """Return the sorted names of the entries that fit a glob pattern."""
+        return [entry.getPath().getName() for entry in self._glob(pattern)]
+
     def last_match(self, pattern: str) -> str | None:
-        """Return the name of the last entry, in sorted order, that fits a glob pattern."""
-        matches = self._files.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
+        """Return the last of `matches`, without fetching the others."""
+        matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:

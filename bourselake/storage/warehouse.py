@@ -67,6 +67,11 @@ class Snapshot:
         """Return a table's rows; a table that was never written is empty."""
         return self._rows(table, self._paths[table.name])
 
+    def unused_folders(self) -> list[str]:
+        """List the folders of failed and superseded loads, which may be removed while no job is running."""
+        used = {_load_of(path) for paths in self._paths.values() for path in paths}
+        return [f"{self._folder.path}/data/{name}" for name in self._folder.matches("data/*") if name not in used]
+
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         data = f"{self._folder.path}/data"
         reader = self.spark.read.schema(ddl(table.columns)).option("basePath", data)
@@ -109,6 +114,10 @@ class Load(Snapshot):
         """Empty a table."""
         self._paths[table.name] = []
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many small loads have left in many small files."""
+        self._paths[table.name] = [self._write(table, self.read(table))]
+
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows that equal some row of `keys` in all of its columns."""
         affected = self._detach(table, keys)

@@ -19,7 +19,7 @@ def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     files = stream_table(spark, data_dir, "landing_files")
     loads.ingest_files(warehouse, files, *read_tables(spark, data_dir, "doc_pages", "doc_grid"))
-    return file_row_counts(warehouse.snapshot()).select("file_id", "table_name", "exchange_id", "file_date", "row_count")
+    return file_row_counts(warehouse.snapshot()).drop("rejected")
 
 
 def stream_flow_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
