@@ -26,7 +26,7 @@ from bourselake.sources.downloads import list_downloads
 from bourselake.sources.lookups import read_lookup_list
 from bourselake.sources.tables import read_table, stream_table
 from bourselake.storage.database import Database
-from bourselake.storage.scratch import materialize
+from bourselake.storage.scratch import cached, materialize
 from bourselake.storage.warehouse import Warehouse
 from bourselake.streaming import loads, monitors
 
@@ -58,7 +58,7 @@ class Run:
         return self.table("flow_rows", missing_ok=True)
 
     def flow_dimensions(self) -> star.FlowDimensions:
-        return star.FlowDimensions(*(self.table(name, missing_ok=True) for name in ("flow_lookups", "flow_combos")))
+        return star.read_dimensions(self.spark, self.options.input)
 
     def stocks(self) -> DataFrame:
         """Return the warehouse's own stock master once it has one, and until then the source table."""
@@ -99,7 +99,7 @@ def add_lookups(run: Run) -> None:
     options = run.options
     labels = read_lookup_list(run.spark, options.csv, options.kind, options.key_column, options.description_column)
     with run.warehouse.load() as load:
-        star.add_lookups(load, labels, run.flow_dimensions().lookups, run.audit)
+        star.add_lookups(load, labels, run.flow_dimensions(), run.audit)
 
 
 def load_prices(run: Run) -> None:
@@ -161,11 +161,9 @@ def update_quotes(run: Run) -> None:
 
 def update_report_series(run: Run) -> None:
     """Merge daily reports into the meeting calendar and the monthly market series."""
-    landing = run.recent_landing()
-    found = materialize(sections.section_pages(landing))
-    with run.warehouse.load() as load:
-        series.upsert_meetings(load, sections.board_meetings(found, landing.grid), run.stocks())
-        series.upsert_months(load, sections.six_month_summary(found, landing.grid))
+    with cached(sections.section_rows(run.recent_landing())) as rows, run.warehouse.load() as load:
+        series.upsert_meetings(load, sections.board_meetings(rows), run.stocks())
+        series.upsert_months(load, sections.six_month_summary(rows))
 
 
 def load_entities(run: Run) -> DataFrame:
@@ -211,4 +209,4 @@ def compact(run: Run) -> None:
     with run.warehouse.load() as load:
         for name in run.options.tables:
             load.compact(TABLES[name])
-    print(*load.unused_folders(), sep="\n")
+    print(*run.warehouse.snapshot().unused_folders(), sep="\n")

@@ -30,8 +30,3 @@ def column_index(header: str, title: str) -> str:
 def cell_under(title: str, header: str = "header", cells: str = "cells") -> str:
     """Return the cell below a header title; null if the title or the cell is absent."""
     return f"get({cells}, {column_index(header, title)})"
-
-
-def filled_cell(cells: str, index: int) -> str:
-    """Return the cell at a position from 0; null if it is empty or absent."""
-    return f"nullif(get({cells}, {index}), '')"

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 
-from bourselake.functions.sql import listed, literal
-from bourselake.functions.text import PADDING, ascii_upper, extract, matches, trimmed
+from bourselake.functions.sql import literal
+from bourselake.functions.text import PADDING, ascii_upper, matches, trimmed
 
 ISO_DATE = "yyyy-MM-dd"
 NAMED_MONTH_DATE = "dd-MMM-yyyy"
@@ -37,12 +37,12 @@ def parse_date(text: str, *date_formats: str) -> str:
 
     Only text of the right shape reaches the date parser, whose failures are slow.
     """
-    attempts = []
+    branches = []
     for date_format in date_formats:
         shape = date_shape(date_format).replace(r"\d{4}", r"(?!0000)\d{4}")
-        candidate = extract(text, rf"^{PADDING}({shape}){PADDING}\z")
-        attempts.append(f"try_to_date({candidate}, {literal(date_format)})")
-    return f"coalesce({listed(attempts)})"
+        fits = matches(text, f"{PADDING}{shape}{PADDING}")
+        branches.append(f"WHEN {fits} THEN try_to_date({trimmed(text)}, {literal(date_format)})")
+    return f"CASE {' '.join(branches)} END"
 
 
 def at_time_of_day(day: str, time_text: str) -> str:
@@ -66,6 +66,11 @@ def month_start(day: str) -> str:
     return f"trunc({day}, 'month')"
 
 
+def month_index(day: str) -> str:
+    """Number the date's month so that consecutive months get consecutive integers."""
+    return f"(12 * year({day}) + month({day}))"
+
+
 def week_start(day: str) -> str:
     """Return the Monday of the date's week."""
     return f"trunc({day}, 'week')"

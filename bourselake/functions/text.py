@@ -25,9 +25,14 @@ def is_blank(text: str) -> str:
     return matches(text, PADDING)
 
 
+def non_empty(text: str) -> str:
+    """Turn the empty string into null."""
+    return f"nullif({text}, '')"
+
+
 def extract(text: str, pattern: str) -> str:
     """Return the first group of a regular expression's first match; null if it is absent or empty."""
-    return f"nullif(regexp_extract({text}, {literal(pattern)}, 1), '')"
+    return non_empty(f"regexp_extract({text}, {literal(pattern)}, 1)")
 
 
 def ascii_upper(text: str) -> str:
@@ -46,6 +51,15 @@ def split_lines(text: str) -> str:
     return rf"split({text}, '\r?\n')"
 
 
+def csv_fields(line: str) -> str:
+    """Split a line at the commas outside double quotes and unquote its fields; no line is an error."""
+    in_quotes = '(?:[^"]++|"")*+'
+    field, quoting = literal(f',("{in_quotes}"?[^,]*|[^,]*)'), literal(f'^"({in_quotes})"?')
+    unquoted = f"""IF(startswith(field, '"'), replace(regexp_replace(field, {quoting}, '$1'), '""', '"'), field)"""
+    quoted_fields = f"transform(regexp_extract_all(concat(',', {line}), {field}), field -> {unquoted})"
+    return f"""IF(contains({line}, '"'), {quoted_fields}, split({line}, ','))"""
+
+
 def without_commas(text: str) -> str:
     """Remove every comma."""
     return f"replace({text}, ',')"

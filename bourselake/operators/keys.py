@@ -18,12 +18,12 @@ def current_ids(dimension: DataFrame, keys: Sequence[str], id_column: str) -> Da
     return dimension.groupBy(*exprs(*keys)).agg(F.max(id_column).alias(id_column))
 
 
-def with_new_ids(rows: DataFrame, keys: Sequence[str], stored: DataFrame, id_column: str) -> DataFrame:
-    """Give rows with distinct `keys` distinct ids above every id in `stored`.
+def with_new_ids(rows: DataFrame, keys: Sequence[str], taken: DataFrame, id_column: str) -> DataFrame:
+    """Give rows with distinct `keys` distinct ids above every id in `taken`.
 
-    The ids may have gaps, and depend only on the keys and the stored ids, so a retried task repeats them.
+    The ids may have gaps, and depend only on the keys and the taken ids, so a retried task repeats them.
     """
-    greatest = stored.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
+    greatest = taken.selectExpr(f"coalesce(max({id_column}), 0)").scalar()
     offset = F.expr(f"(row_number() {over(['_lane'], listed(keys))} - 1L) * {ID_LANES} + _lane + 1")
     return (
         rows.selectExpr("*", f"pmod(xxhash64({listed(keys)}), {ID_LANES}) AS _lane")

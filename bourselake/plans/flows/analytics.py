@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from bourselake.functions.bitsets import bits_of
 from bourselake.functions.numbers import TOTAL, ratio, total, total_or_zero
 from bourselake.functions.sql import SO_FAR, exprs, over
 from bourselake.functions.statistics import correlation
@@ -28,7 +29,7 @@ def monthly_net(flows: DataFrame) -> DataFrame:
             f"{total('usd')} AS usd",
             "count(*) AS row_count",
             # One bit per day of the month counts distinct dates without a second shuffle.
-            "bigint(bit_count(bit_or(shiftleft(1L, day(flow_date))))) AS day_count",
+            f"bigint(bit_count({bits_of('day(flow_date)')})) AS day_count",
         )
     )
 

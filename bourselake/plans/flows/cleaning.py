@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import month_number, parse_date
 from bourselake.functions.numbers import MONEY, accounting_number
 from bourselake.functions.sql import exprs, listed, literal
-from bourselake.functions.text import extract, matches
+from bourselake.functions.text import matches
 from bourselake.operators.columns import with_parsed
 from bourselake.operators.ranking import top_per_group
 from bourselake.storage.warehouse import Table, Warehouse
@@ -41,14 +41,15 @@ _ANY_KIND = "|".join(KINDS)
 _IS_WELL_PLACED = matches("file_path", rf"(?:{_ANY_KIND})/[^/]+/[^/]*\.csv")
 # KIND/FOLDER/NAME.csv, where the name starts with the date and the same kind in any case.
 _DATED_PATH = rf"^({_ANY_KIND})/[^/]+/([\d-]+)(?i:\1)[^/]*\.csv\z"
+_FUTURES_MONTH = rf"(?U){FUTURES}-(\w+)"
 
 # Why a file without a `flow_date` is not loaded.
 SKIP_REASON = f"IF({_IS_WELL_PLACED}, 'bad_name', 'ignored')"
 
 
-def measure(name: str) -> str:
-    """Return the expression that reads one of the seven printed measures."""
-    return accounting_number(name, MEASURES[name])
+def typed_measures(names: Iterable[str]) -> list[str]:
+    """Return the columns that read some of the seven printed measures."""
+    return [f"{accounting_number(name, MEASURES[name])} AS {name}" for name in names]
 
 
 def with_flow_date(rows: DataFrame) -> DataFrame:
@@ -59,24 +60,23 @@ def with_flow_date(rows: DataFrame) -> DataFrame:
     )
 
 
+def _detail_lines(lines: DataFrame) -> DataFrame:
+    return with_flow_date(lines.where(IS_DETAIL)).where("flow_date IS NOT NULL")
+
+
 def clean_flows(lines: DataFrame) -> DataFrame:
     """Keep the detail lines of properly named files and type their figures, without a shuffle.
 
     Labels stay as printed. Futures of all months share one `market_type_name`, and `contract_month` is the
     month that they name, or 0.
     """
-    contract = extract("market_type", rf"(?U){FUTURES}-(\w+)")
-    return (
-        with_flow_date(lines.where(IS_DETAIL))
-        .where("flow_date IS NOT NULL")
-        .selectExpr(
-            *LINE, "kind", "flow_date", *LABELS,
-            *(f"{measure(name)} AS {name}" for name in MEASURES),
-            f"IF(startswith(market_type, '{FUTURES}'), '{FUTURES}', market_type) AS market_type_name",
-            f"{month_number(contract)} AS contract_month",
-            "year(flow_date) AS year",
-            "month(flow_date) AS month",
-        )
+    named_month = f"regexp_extract(market_type, {literal(_FUTURES_MONTH)}, 1)"
+    return _detail_lines(lines).selectExpr(
+        *LINE, "kind", "flow_date", *LABELS, *typed_measures(MEASURES),
+        f"IF(startswith(market_type, '{FUTURES}'), '{FUTURES}', market_type) AS market_type_name",
+        f"{month_number(named_month)} AS contract_month",
+        "year(flow_date) AS year",
+        "month(flow_date) AS month",
     )
 
 
@@ -106,7 +106,7 @@ def market_type_counts(flows: DataFrame) -> DataFrame:
     )
 
 
-def preview(flows: DataFrame, count: int = 5) -> DataFrame:
-    """Return the earliest rows of each kind, in an order without ties."""
-    first_rows = top_per_group(flows, ["kind"], listed(("flow_date", *LINE)), count, "row_rank")
-    return first_rows.selectExpr("kind", "row_rank", "flow_date", *LINE, *LABELS, *MEASURES)
+def preview(lines: DataFrame, count: int = 5) -> DataFrame:
+    """Return the earliest clean rows of each kind, in an order without ties; only their figures are parsed."""
+    first_rows = top_per_group(_detail_lines(lines), ["kind"], listed(("flow_date", *LINE)), count, "row_rank")
+    return first_rows.selectExpr("kind", "row_rank", "flow_date", *LINE, *LABELS, *typed_measures(MEASURES))

@@ -8,13 +8,14 @@ from bourselake.functions.numbers import TOTAL
 from bourselake.functions.sql import exprs, listed
 from bourselake.operators.ranking import with_original
 from bourselake.operators.sequences import with_next_values, with_position
-from bourselake.plans.flows.cleaning import FILE, IS_DETAIL, LINE, MEASURES, SKIP_REASON, measure, with_flow_date
+from bourselake.plans.flows.cleaning import FILE, IS_DETAIL, LINE, MEASURES, SKIP_REASON, typed_measures, with_flow_date
 from bourselake.sources.tables import FLOW_FIELDS
 
 # A file's lines are ordered in blocks of this many line numbers, so that one long file spreads over tasks.
 LINES_PER_BLOCK = 1 << 14
 
-_TOTALLED = ("buy_volume", "sell_volume", "buy_value", "sell_value")
+# The measures whose printed totals are checked, and the type of their differences.
+_TOTALLED = {"buy_volume": "bigint", "sell_volume": "bigint", "buy_value": TOTAL, "sell_value": TOTAL}
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -22,67 +23,67 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
     A printed net value may be off by 1, since each figure is rounded on its own.
     """
-    typed = lines.selectExpr(*FILE, f"{IS_DETAIL} AS is_detail", *(f"{measure(name)} AS {name}" for name in MEASURES))
-    counts = {
+    tests = {
         "clean_rows": "true",
         "null_measure_rows": " OR ".join(f"{name} IS NULL" for name in MEASURES),
-        "net_mismatch_rows": "net_volume != CAST(buy_volume AS decimal(20,0)) + sell_volume"
-        " OR abs(net_value - buy_value - sell_value) > 1",
+        "net_mismatch_rows": """net_volume != CAST(buy_volume AS decimal(20,0)) + sell_volume
+                                OR abs(net_value - buy_value - sell_value) > 1""",
     }
-    files = typed.groupBy(*FILE).agg(
-        *exprs("count(*) AS line_count", *(f"count_if(is_detail AND ({test})) AS {name}" for name, test in counts.items()))
+    counts = (f"count_if(is_detail AND ({test})) AS {name}" for name, test in tests.items())
+    files = (
+        lines.selectExpr(*FILE, f"{IS_DETAIL} AS is_detail", *typed_measures(MEASURES))
+        .groupBy(*FILE)
+        .agg(*exprs("count(*) AS line_count", *counts))
     )
     return with_flow_date(files).selectExpr(
         *FILE,
-        f"CASE WHEN flow_date IS NULL THEN {SKIP_REASON} WHEN clean_rows = 0 THEN 'no_data' ELSE 'loaded' END AS status",
+        f"IF(flow_date IS NULL, {SKIP_REASON}, IF(clean_rows = 0, 'no_data', 'loaded')) AS status",
         "kind", "flow_date", "line_count",
-        *(f"IF(flow_date IS NULL, 0, {name}) AS {name}" for name in counts),
+        *(f"IF(flow_date IS NULL, 0, {name}) AS {name}" for name in tests),
     )
 
 
-def reconcile_totals(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Compare each printed total with the detail rows that it covers.
+def _covered_sums(is_covered: str) -> list[str]:
+    sums = (f"sum(CAST({name} AS {TOTAL})) FILTER (WHERE {is_covered}) AS {name}_sum" for name in _TOTALLED)
+    return [f"count_if({is_covered}) AS detail_rows", *sums]
 
-    A `TOTAL` covers the rows since the previous one, a `GRAND-TOTAL` the whole file. Volumes must agree
-    exactly; values may be off by 1 for each row, which is what rounding can explain.
-    """
+
+def _subtotals(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """Group every line with the `TOTAL` line that closes its run, and set the printed figures beside the sums."""
     closed = with_next_values(
-        lines.selectExpr(*LINE, "market_type", f"{IS_DETAIL} AS is_detail", *_TOTALLED),
-        FILE, f"line_no div {lines_per_block}", "line_no",
-        closing_line="IF(market_type = 'TOTAL', line_no, NULL)",
+        lines, FILE, f"line_no div {lines_per_block}", "line_no", closing_line="IF(total_kind = 'TOTAL', line_no, NULL)"
     )
-    covered = "is_detail AND line_no < closing_line"
-    subtotals = (
+    printed = (f"max({name}) FILTER (WHERE line_no = closing_line) AS {name}" for name in _TOTALLED)
+    return (
         closed.where("closing_line IS NOT NULL")
-        .selectExpr(*LINE, "closing_line", "is_detail", *(f"{measure(name)} AS {name}" for name in _TOTALLED))
         .groupBy(*FILE, "closing_line")
-        .agg(
-            *exprs(
-                "'TOTAL' AS total_kind",
-                f"count_if({covered}) AS detail_rows",
-                *(f"sum(CAST({name} AS {TOTAL})) FILTER (WHERE {covered}) AS {name}_sum" for name in _TOTALLED),
-                *(f"max({name}) FILTER (WHERE line_no = closing_line) AS {name}" for name in _TOTALLED),
-            )
-        )
+        .agg(*exprs("'TOTAL' AS total_kind", *printed, *_covered_sums("is_detail AND line_no < closing_line")))
         .withColumnRenamed("closing_line", "line_no")
     )
-    file_sums = lines.where(IS_DETAIL).groupBy(*FILE).agg(
-        *exprs("count(*) AS detail_rows", *(f"sum(CAST({measure(name)} AS {TOTAL})) AS {name}_sum" for name in _TOTALLED))
+
+
+def _grand_totals(lines: DataFrame) -> DataFrame:
+    file_sums = lines.groupBy(*FILE).agg(*exprs(*_covered_sums("is_detail")))
+    return lines.where("total_kind = 'GRAND-TOTAL'").drop("is_detail").join(file_sums, list(FILE))
+
+
+def reconcile_totals(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Compare each printed total with the detail rows that it covers.
+
+    A `TOTAL` covers the rows since the previous one, a `GRAND-TOTAL` the whole file. Volumes must agree
+    exactly; values may be off by 1 for each row, which is what rounding can explain.
+    """
+    typed = lines.selectExpr(
+        *LINE, "market_type AS total_kind", f"{IS_DETAIL} AS is_detail", *typed_measures(_TOTALLED)
     )
-    grand_totals = (
-        lines.where("market_type = 'GRAND-TOTAL'")
-        .selectExpr(*LINE, "market_type AS total_kind", *(f"{measure(name)} AS {name}" for name in _TOTALLED))
-        .join(file_sums, list(FILE), "left")
+    differences = (
+        f"try_cast({name} - coalesce({name}_sum, 0) AS {data_type}) AS {name}_diff"
+        for name, data_type in _TOTALLED.items()
     )
-    difference_types = {name: "bigint" if MEASURES[name] == "bigint" else TOTAL for name in _TOTALLED}
     return (
-        with_flow_date(subtotals.unionByName(grand_totals))
+        with_flow_date(_subtotals(typed, lines_per_block).unionByName(_grand_totals(typed)))
         .where("flow_date IS NOT NULL")
-        .selectExpr(
-            *LINE, "total_kind",
-            "coalesce(detail_rows, 0) AS detail_rows",
-            *(f"try_cast({name} - coalesce({name}_sum, 0) AS {kind}) AS {name}_diff" for name, kind in difference_types.items()),
-        )
+        .selectExpr(*LINE, "total_kind", "detail_rows", *differences)
         .selectExpr(
             "*",
             """coalesce(buy_volume_diff = 0 AND sell_volume_diff = 0

@@ -20,10 +20,6 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_flows(read_table(spark, data_dir, "flow_rows"))
 
 
-def _dimensions(spark: SparkSession, data_dir: str) -> star.FlowDimensions:
-    return star.FlowDimensions(*read_tables(spark, data_dir, "flow_lookups", "flow_combos"))
-
-
 def investor_flows_clean(spark: SparkSession, data_dir: str, kinds: Sequence[str] = cleaning.KINDS) -> DataFrame:
     """Turn the daily flow files, printed in accounting format, into one stored table of typed rows."""
     warehouse = Warehouse.temporary(spark)
@@ -34,7 +30,8 @@ def investor_flows_clean(spark: SparkSession, data_dir: str, kinds: Sequence[str
 def flow_warehouse_load(spark: SparkSession, data_dir: str, audit: Audit = defaults.AUDIT) -> DataFrame:
     """Load the flow files into the star schema and return the facts with their combination."""
     warehouse = Warehouse.temporary(spark)
-    star.load_flow_star(warehouse, read_table(spark, data_dir, "flow_rows"), _dimensions(spark, data_dir), audit)
+    lines = read_table(spark, data_dir, "flow_rows")
+    star.load_flow_star(warehouse, lines, star.read_dimensions(spark, data_dir), audit)
     return star.labelled_facts(warehouse.snapshot()).selectExpr(
         *cleaning.LINE, "kind", "combo_id", "client_type_id", "market_type_name", "sector_id",
         *cleaning.MEASURES, "contract_month", "month", "year", "flow_date", *AUDIT_COLUMNS,
@@ -44,10 +41,10 @@ def flow_warehouse_load(spark: SparkSession, data_dir: str, audit: Audit = defau
 def market_type_dimension_load(spark: SparkSession, data_dir: str, audit: Audit = defaults.AUDIT) -> DataFrame:
     """Add the market types seen in the flows to their dimension and return the added rows."""
     warehouse = Warehouse.temporary(spark)
-    lookups = read_table(spark, data_dir, "flow_lookups")
+    initial = star.read_dimensions(spark, data_dir)
     with warehouse.load() as load:
-        star.add_market_types(load, _flows(spark, data_dir), lookups, audit)
-    added = warehouse.read(star.FLOW_LOOKUPS).join(lookups, "lookup_id", "left_anti")
+        star.add_market_types(load, _flows(spark, data_dir), initial, audit)
+    added = warehouse.read(star.FLOW_LOOKUPS).join(initial.lookups, "lookup_id", "left_anti")
     return added.selectExpr(
         "lookup_key AS market_type_name", "lookup_id AS market_type_id", "description", "status", *AUDIT_COLUMNS
     )
@@ -56,7 +53,7 @@ def market_type_dimension_load(spark: SparkSession, data_dir: str, audit: Audit
 def client_combo_upsert(spark: SparkSession, data_dir: str, audit: Audit = defaults.AUDIT) -> DataFrame:
     """Get or create a lasting id for each combination of client type, market type and sector in the flows."""
     warehouse = Warehouse.temporary(spark)
-    initial = _dimensions(spark, data_dir)
+    initial = star.read_dimensions(spark, data_dir)
     with warehouse.load() as load:
         labels = star.complete_dimensions(load, _flows(spark, data_dir), initial, audit)
     return star.combo_usage(warehouse.snapshot(), labels, initial.combos)
@@ -91,7 +88,7 @@ def flow_market_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five clean rows of each kind, the same on every run."""
-    return cleaning.preview(_flows(spark, data_dir))
+    return cleaning.preview(read_table(spark, data_dir, "flow_rows"))
 
 
 def flow_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourselake.functions.numbers import total
-from bourselake.functions.sql import exprs
+from bourselake.functions.sql import exprs, listed
 from bourselake.functions.text import trimmed
 from bourselake.operators.columns import AUDIT_COLUMNS, Audit
 from bourselake.operators.keys import current_ids
 from bourselake.plans.flows.cleaning import BY_KIND_AND_YEAR, CLEAN_COLUMNS, FILE, LINE_COLUMNS, MEASURES, clean_flows
-from bourselake.storage.dimensions import extend_dimension
+from bourselake.sources.tables import read_table
+from bourselake.storage.dimensions import dimension_rows, extend_dimension
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table, Warehouse
 
@@ -56,10 +57,22 @@ class FlowDimensions(NamedTuple):
     combos: DataFrame
 
 
+def read_dimensions(spark: SparkSession, data_dir: str) -> FlowDimensions:
+    """Read the source tables `flow_lookups` and `flow_combos`; a dimension without one starts empty."""
+    return FlowDimensions(
+        lookups=read_table(spark, data_dir, "flow_lookups", missing_ok=True),
+        combos=read_table(spark, data_dir, "flow_combos", missing_ok=True),
+    )
+
+
 def _with_id(rows: DataFrame, lookups: DataFrame, kind: str, label: str) -> DataFrame:
-    """Add `KIND_id`, the greatest id whose trimmed key is the trimmed label, or null."""
-    ids = current_ids(lookups.where(f"lookup_kind = '{kind}'"), [f"{trimmed('lookup_key')} AS _key"], "lookup_id")
-    return rows.join(ids.toDF("_key", f"{kind}_id"), F.expr(f"{trimmed(label)} = _key"), "left").drop("_key")
+    """Add `KIND_id`, the greatest id whose trimmed key is the trimmed label, or null.
+
+    The kind is part of the join key and no filter, so Spark builds one table for all three lookups.
+    """
+    ids = current_ids(lookups, [f"concat(lookup_kind, ':', {trimmed('lookup_key')}) AS _key"], "lookup_id")
+    matches = F.expr(f"concat('{kind}:', {trimmed(label)}) = _key")
+    return rows.join(ids.toDF("_key", f"{kind}_id"), matches, "left").drop("_key")
 
 
 def resolve_labels(flows: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -80,16 +93,20 @@ def label_counts(flows: DataFrame) -> DataFrame:
     return flows.groupBy("client_type", "market_type_name", "sec_code").agg(*exprs("count(*) AS row_count"))
 
 
-def add_lookups(load: Load, labels: DataFrame, initial: DataFrame, audit: Audit) -> None:
-    """Store those of `labels(lookup_kind, lookup_key, description)` whose trimmed key is not stored yet."""
+def add_lookups(load: Load, labels: DataFrame, initial: FlowDimensions, audit: Audit) -> None:
+    """Store those of `labels(lookup_kind, lookup_key, description)` whose trimmed key is not stored yet.
+
+    No new label gets an id that a combination still points to, even if that id's lookup is gone.
+    """
     key = ["lookup_kind", f"{trimmed('lookup_key')} AS lookup_key"]
     offered = labels.where("lookup_key IS NOT NULL").groupBy(*exprs(*key)).agg(
         *exprs("min(description) AS description", "1 AS status")
     )
-    extend_dimension(load, FLOW_LOOKUPS, initial, audit.stamp(offered), key)
+    in_use = dimension_rows(load, FLOW_COMBOS, initial.combos).selectExpr(f"greatest({listed(COMBO_KEY)}) AS lookup_id")
+    extend_dimension(load, FLOW_LOOKUPS, initial.lookups, audit.stamp(offered), key, reserved=in_use)
 
 
-def add_market_types(load: Load, flows: DataFrame, initial: DataFrame, audit: Audit) -> None:
+def add_market_types(load: Load, flows: DataFrame, initial: FlowDimensions, audit: Audit) -> None:
     """Store each `market_type_name` of the flows that the dimension lacks."""
     name = trimmed("market_type_name")
     market_types = flows.selectExpr(
@@ -101,7 +118,7 @@ def add_market_types(load: Load, flows: DataFrame, initial: DataFrame, audit: Au
 def complete_dimensions(load: Load, flows: DataFrame, initial: FlowDimensions, audit: Audit) -> DataFrame:
     """Store the market types and then the combinations that the flows need, and return their label counts."""
     labels = materialize(label_counts(flows))
-    add_market_types(load, labels, initial.lookups, audit)
+    add_market_types(load, labels, initial, audit)
     needed = _with_combo_key(labels, load.read(FLOW_LOOKUPS)).where(f"NOT {IS_UNMAPPED}").select(*COMBO_KEY)
     extend_dimension(load, FLOW_COMBOS, initial.combos, audit.stamp(needed.distinct()), COMBO_KEY)
     return labels
@@ -131,18 +148,18 @@ def load_flow_star(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensio
         append_facts(load, flows, audit)
 
 
-def labelled_combos(star: Snapshot) -> DataFrame:
-    """Return each stored combination with its trimmed `client_type`, `market_type_name` and `sec_code`."""
-    names = star.read(FLOW_LOOKUPS).selectExpr("lookup_id", trimmed("lookup_key"))
-    combos = star.read(FLOW_COMBOS).select("combo_id", *COMBO_KEY)
+def _with_labels(rows: DataFrame, star: Snapshot) -> DataFrame:
+    """Add the three ids of each row's combination, and their trimmed keys under the labels' names."""
+    keys = star.read(FLOW_LOOKUPS).selectExpr("lookup_id", trimmed("lookup_key"))
+    rows = rows.join(star.read(FLOW_COMBOS).select("combo_id", *COMBO_KEY), "combo_id")
     for id_column, label in zip(COMBO_KEY, ("client_type", "market_type_name", "sec_code")):
-        combos = combos.join(names.toDF(id_column, label), id_column, "left")
-    return combos
+        rows = rows.join(keys.toDF(id_column, label), id_column, "left")
+    return rows
 
 
 def labelled_facts(star: Snapshot) -> DataFrame:
     """Return the stored facts with the ids and labels of their combination."""
-    return star.read(FLOW_FACT).join(labelled_combos(star), "combo_id")
+    return _with_labels(star.read(FLOW_FACT), star)
 
 
 def combo_usage(star: Snapshot, labels: DataFrame, earlier_combos: DataFrame) -> DataFrame:
@@ -173,7 +190,7 @@ def combo_totals(star: Snapshot) -> DataFrame:
             "max(flow_date) AS last_date",
         )
     )
-    return totals.join(labelled_combos(star), "combo_id").selectExpr(
+    return _with_labels(totals, star).selectExpr(
         "kind", "client_type_id", "market_type_name", "sector_id", "combo_id",
         "fact_rows", "net_value", "usd", "last_date",
     )

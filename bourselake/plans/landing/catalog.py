@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, date_shape, parse_date
 from bourselake.functions.sql import exprs, literal
 from bourselake.functions.text import extract, lowercase, matches
+from bourselake.operators.columns import with_parsed
 from bourselake.operators.ranking import with_original
 from bourselake.sources.tables import read_table
 
@@ -58,14 +59,14 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     Only SHA-256 digests are shuffled, never content. A repeat is `stale` if it is named for another date.
     """
     digests = (
-        files.where("length(file_bytes) > 0")
-        .selectExpr("file_id", "exchange_id", "file_name", "file_date", "arrived_at", "sha2(file_bytes, 256) AS digest")
+        with_parsed(files.where("length(file_bytes) > 0"), digest="sha2(file_bytes, 256)")
+        .select("file_id", "exchange_id", "file_name", "file_date", "arrived_at", "digest")
         # Both sides of the following join read this one shuffle, so the content is scanned once.
         .repartition("file_id")
     )
     return (
         with_original(digests, ["exchange_id", "digest"], ["arrived_at", "file_id", "file_name", "file_date"])
-        .where("file_id IS DISTINCT FROM original.file_id")
+        .where("(arrived_at, file_id) > (original.arrived_at, original.file_id)")
         .selectExpr(
             "file_id", "exchange_id", "file_name",
             "original.file_id AS original_file_id",

@@ -72,13 +72,13 @@ def master_rows(places: DataFrame, exchanges: DataFrame, industries: DataFrame,
 
 def report_rows(landing: Landing, master: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Return the macro views and meetings of the reports; a meeting finds its stock and city by name."""
-    found = sections.section_pages(landing)
+    rows = sections.section_rows(landing)
     meetings = (
-        sections.board_meetings(found, landing.grid)
+        sections.board_meetings(rows)
         .join(stock_ids(master["stock"]), "symbol", "left")
         .join(current_ids(master["city"], ["city_name AS city"], "city_id"), "city", "left")
     )
-    return {"macro_view": sections.macro_view(found, landing.grid), "meeting": meetings}
+    return {"macro_view": sections.macro_view(rows), "meeting": meetings}
 
 
 def _checked(offered: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bourselake.functions.cells import filled_cell
 from bourselake.functions.dates import parse_date
 from bourselake.functions.numbers import MONEY, PRICE, plain_number
-from bourselake.functions.sql import literal
-from bourselake.functions.text import ascii_upper, is_blank, split_lines, trimmed
-from bourselake.operators.columns import ddl, with_parsed
+from bourselake.functions.text import ascii_upper, csv_fields, is_blank, non_empty, split_lines, trimmed
+from bourselake.operators.columns import with_parsed
 from bourselake.plans.landing.feed import FEED_FAULTS, FILE_COLUMNS, Feed, Landing, daily_table
+from bourselake.sources.binary import lines_of
 from bourselake.storage.warehouse import Load
 
 # The file's layout: the lines before the first header, the first field of the line between the two
@@ -18,7 +17,7 @@ from bourselake.storage.warehouse import Load
 PREAMBLE_LINES = 4
 BANNER = "CROSS"
 DATE_FORMAT = "dd-MMM-yy"
-FIELDS = ("trade_date", "settlement_date", "member", "symbol", "company", "turnover", "rate", "trade_value")
+FIELDS = ("trade_date", "settlement_date", "member_code", "symbol", "company", "turnover", "rate", "trade_value")
 
 FIGURES = {"turnover": "bigint", "rate": PRICE, "trade_value": MONEY}
 _LEADING = {"file_id": "bigint", "line_no": "int", "exchange_id": "bigint", "trade_date": "date", "settlement_date": "date"}
@@ -28,36 +27,44 @@ BROKER_TRADES = daily_table("broker_trades", {**_LEADING, "buyer": "string", "se
 CROSS_TRADES = daily_table("cross_trades", {**_LEADING, "member_code": "string", **_TRAILING})
 
 
-def _csv_fields(line: str) -> str:
-    return f"""from_csv({line}, {literal(ddl(dict.fromkeys(FIELDS, "string")))}, map('escape', '"'))"""
+def _field(name: str) -> str:
+    return f"get(fields, {FIELDS.index(name)})"
 
 
-def _trade_lines(files: DataFrame) -> DataFrame:
-    """Return each non-blank line after the preamble with its typed fields and `trade_kind`, broker or cross.
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Return each line with its file's `banner_line`, 0 if there is none.
 
-    A file's banner is located before its lines become rows, so telling the two tables apart needs no shuffle.
+    The banner is located before the lines become rows, so telling the two tables apart needs no shuffle.
     """
-    first_field = trimmed(f"{_csv_fields('line')}.trade_date")
+    first_field = trimmed(f"get({csv_fields('line')}, 0)")
     is_banner = f"position >= {PREAMBLE_LINES} AND contains(line, '{BANNER}') AND {first_field} = '{BANNER}'"
-    split = with_parsed(files.where("feed = 'off_market'"), lines=split_lines("string(file_bytes)"))
-    lines = (
+    split = with_parsed(files, lines=split_lines("string(file_bytes)"))
+    return (
         with_parsed(split, banner_line=f"array_position(transform(lines, (line, position) -> {is_banner}), true)")
         .selectExpr(*FILE_COLUMNS, "banner_line", "posexplode(lines) AS (position, line)")
-        .where(f"position >= {PREAMBLE_LINES} AND NOT {is_blank('line')}")
+        .selectExpr(*FILE_COLUMNS, "banner_line", "position + 1 AS line_no", "line")
     )
-    dated = with_parsed(with_parsed(lines, fields=_csv_fields("line")), trade_date=parse_date("fields.trade_date", DATE_FORMAT))
+
+
+def _trade_lines(files: DataFrame) -> DataFrame:
+    """Return each non-blank line after the preamble with its typed fields and `trade_kind`, broker or cross."""
     # A broker trade's member reads "(+) BUYER (-) SELLER".
-    member_parts = "split(fields.member, ' ')"
-    return dated.selectExpr(
-        *FILE_COLUMNS, "line", "trade_date",
-        "position + 1 AS line_no",
-        f"position + 1 = banner_line OR {ascii_upper(trimmed('fields.trade_date'))} <=> 'DATE' AS is_heading",
-        "IF(banner_line BETWEEN 1 AND position, 'cross', 'broker') AS trade_kind",
-        f"{parse_date('fields.settlement_date', DATE_FORMAT)} AS settlement_date",
-        f"{filled_cell(member_parts, 1)} AS buyer",
-        f"{filled_cell(member_parts, 3)} AS seller",
-        "fields.member AS member_code", "fields.symbol", "fields.company",
-        *(f"{plain_number(f'fields.{name}', data_type)} AS {name}" for name, data_type in FIGURES.items()),
+    member_parts = f"split({_field('member_code')}, ' ')"
+    return (
+        lines_of(files.where("feed = 'off_market'"), _numbered_lines)
+        .where(f"line_no > {PREAMBLE_LINES} AND NOT {is_blank('line')}")
+        .transform(with_parsed, fields=csv_fields("line"))
+        .transform(with_parsed, trade_date=parse_date(_field("trade_date"), DATE_FORMAT))
+        .selectExpr(
+            *FILE_COLUMNS, "line_no", "line", "trade_date",
+            f"line_no = banner_line OR {ascii_upper(trimmed(_field('trade_date')))} = 'DATE' AS is_heading",
+            "IF(banner_line BETWEEN 1 AND line_no, 'cross', 'broker') AS trade_kind",
+            f"{parse_date(_field('settlement_date'), DATE_FORMAT)} AS settlement_date",
+            f"{non_empty(f'get({member_parts}, 1)')} AS buyer",
+            f"{non_empty(f'get({member_parts}, 3)')} AS seller",
+            *(f"{non_empty(_field(name))} AS {name}" for name in ("member_code", "symbol", "company")),
+            *(f"{plain_number(_field(name), data_type)} AS {name}" for name, data_type in FIGURES.items()),
+        )
     )
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from bourselake.functions.dates import month_start
 from bourselake.functions.numbers import PRICE, price_return
 from bourselake.functions.sql import SO_FAR, WHOLE_GROUP, exprs, over
+from bourselake.functions.windows import trailing_extreme
 from bourselake.plans.prices.bars import BAR, over_history
 
 TRADING_DAYS_PER_YEAR = 252
 SMA_BARS = (20, 50)
 VOLATILITY_BARS = 20
+RANGE_DAYS = 365
 EMA_BARS = (12, 26)
 RSI_BARS = 14
 
@@ -51,20 +53,20 @@ def rolling_indicators(bars: DataFrame) -> DataFrame:
         f"{price_return('close_price', f'lag(close_price) {over_history()}')} AS daily_return",
         f"row_number() {over_history()} AS bar_no",
         f"sum(close_price) {over_history(SO_FAR)} AS close_sum",
-        # Spark rescans a sliding frame for every row, and it compares integers much faster than decimals.
-        "bigint(close_price * 10000) AS ticks",
     )
-    last_year = over_history("RANGE 364 PRECEDING")
-    deviation = f"stddev_samp(daily_return) {over_history(f'ROWS {VOLATILITY_BARS - 1} PRECEDING')}"
+    averages = (
+        f"IF(bar_no >= {n}, double(close_sum - lag(close_sum, {n}, 0) {over_history()}) / {n}, NULL) AS sma_{n}"
+        for n in SMA_BARS
+    )
+    recent = over_history(f"ROWS {VOLATILITY_BARS - 1} PRECEDING")
+    volatility = f"stddev_samp(daily_return) {recent} * sqrt({TRADING_DAYS_PER_YEAR})"
     return running.selectExpr(
-        *BAR, "close_price", "daily_return",
-        *(
-            f"IF(bar_no >= {n}, double(close_sum - lag(close_sum, {n}, 0) {over_history()}) / {n}, NULL) AS sma_{n}"
-            for n in SMA_BARS
-        ),
-        f"IF(bar_no > {VOLATILITY_BARS}, {deviation} * sqrt({TRADING_DAYS_PER_YEAR}), NULL) AS volatility_{VOLATILITY_BARS}",
-        f"CAST(max(ticks) {last_year} * 0.0001 AS {PRICE}) AS high_52w",
-        f"CAST(min(ticks) {last_year} * 0.0001 AS {PRICE}) AS low_52w",
+        *BAR, "close_price", "daily_return", *averages,
+        f"IF(bar_no > {VOLATILITY_BARS}, {volatility}, NULL) AS volatility_{VOLATILITY_BARS}",
+    ).selectExpr(
+        "*",
+        f"{trailing_extreme('max', 'close_price', ['stock_id'], 'trade_date', RANGE_DAYS)} AS high_52w",
+        f"{trailing_extreme('min', 'close_price', ['stock_id'], 'trade_date', RANGE_DAYS)} AS low_52w",
     )
 
 

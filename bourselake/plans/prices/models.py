@@ -43,6 +43,8 @@ def style_clusters(bars: DataFrame, seed: int = 1) -> DataFrame:
         .agg(*exprs("count(*) AS bar_count", *(f"{feature} AS {name}" for name, feature in STYLE_FEATURES.items())))
         .where(f"bar_count >= {MIN_STYLE_BARS}")
         .drop("bar_count")
+        .hint("rebalance", "stock_id")
+        .sortWithinPartitions("stock_id")
     )
     (scales,) = stocks.selectExpr(
         *(f"struct(avg({name}), IF({varies(name)}, 1 / stddev_pop({name}), 0d))" for name in STYLE_FEATURES)

@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.functions.sql import exprs
+from bourselake.functions.bitsets import bits_of, word_of
+from bourselake.functions.dates import month_index, month_start
+from bourselake.functions.sql import exprs, listed
 from bourselake.functions.text import ascii_upper, trimmed
 from bourselake.operators.keys import current_ids
-from bourselake.plans.prices.bars import FIGURES, TYPED_FIGURES, dated_lines, over_history, stock_ids, with_trade_date
+from bourselake.plans.prices.bars import (
+    BAR,
+    FIGURES,
+    TYPED_FIGURES,
+    dated_lines,
+    over_history,
+    stock_ids,
+    with_trade_date,
+)
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_LOG_SIZE = 14
@@ -31,35 +41,50 @@ def unknown_symbols(lines: DataFrame, stocks: DataFrame) -> DataFrame:
 
 
 def file_quality(lines: DataFrame) -> DataFrame:
-    """Give each file's date range and count its lines with bad or repeated dates and missing or odd figures."""
-    each_once = lines.select("file_name", "line_no", "trade_date", *FIGURES).distinct()
-    has_range = "low_price IS NOT NULL AND high_price IS NOT NULL"
+    """Give each file's date range and count its lines with bad or repeated dates and missing or odd figures.
+
+    A line that was delivered twice counts once. Lines and dates are counted as bit sets, so no line is shuffled.
+    """
+    tests = {
+        "line_count": "true",
+        "bad_dates": "trade_date IS NULL",
+        "missing_figures": " OR ".join(f"{name} IS NULL" for name in FIGURES),
+        "close_outside_range": """low_price IS NOT NULL AND high_price IS NOT NULL
+                                  AND (close_price < low_price OR close_price > high_price)""",
+    }
+    date_range = ("min(first_date) AS first_date", "max(last_date) AS last_date")
     return (
-        with_trade_date(each_once)
-        .selectExpr("file_name", "trade_date", *TYPED_FIGURES)
-        .groupBy("file_name")
+        with_trade_date(lines)
+        .selectExpr("file_name", "line_no", "trade_date", "unix_date(trade_date) AS day_no", *TYPED_FIGURES)
+        .groupBy(*exprs("file_name", f"{word_of('day_no')} AS day_word", word_of("line_no")))
         .agg(
             *exprs(
-                "count(*) AS line_count",
                 "min(trade_date) AS first_date",
                 "max(trade_date) AS last_date",
-                "count_if(trade_date IS NULL) AS bad_dates",
-                "count(trade_date) - count(DISTINCT trade_date) AS repeated_dates",
-                f"count_if({' OR '.join(f'{name} IS NULL' for name in FIGURES)}) AS missing_figures",
-                f"count_if({has_range} AND close_price NOT BETWEEN low_price AND high_price) AS close_outside_range",
+                f"{bits_of('day_no')} AS days",
+                *(f"bit_count({bits_of('line_no', test)}) AS {name}" for name, test in tests.items()),
             )
         )
+        .groupBy("file_name", "day_word")
+        .agg(*exprs(*date_range, "bit_count(bit_or(days)) AS dates", *(f"sum({name}) AS {name}" for name in tests)))
+        .groupBy("file_name")
+        .agg(*exprs(*date_range, *(f"sum({name}) AS {name}" for name in ("dates", *tests))))
+        .selectExpr(
+            "file_name", "line_count", "first_date", "last_date", "bad_dates",
+            "line_count - bad_dates - dates AS repeated_dates",
+            "missing_figures", "close_outside_range",
+        )
     )
 
 
 def bar_conflicts(lines: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Find the days on which a known stock's lines carry different figures, and name the file that wins."""
-    versions = (
-        dated_lines(lines.select("file_name", "line_no", "symbol", "trade_date", *FIGURES).distinct())
-        .selectExpr("symbol", "trade_date", "file_name", *TYPED_FIGURES)
-        .groupBy("symbol", "trade_date", *FIGURES)
-        .agg(*exprs("count(*) AS line_count", "max(file_name) AS file_name"))
-    )
+    """Find the days on which a known stock's lines carry different figures, and name the file that wins.
+
+    Nearly all repeats are exact copies, so only the days whose printed figures differ are parsed and compared.
+    """
+    day, dated = ["symbol", "trade_date"], dated_lines(lines)
+    printed = "xxhash64(" + listed(f"coalesce({name}, '')" for name in FIGURES) + ")"
+    suspects = dated.groupBy(*day).agg(*exprs(f"min({printed}) < max({printed}) AS differs")).where("differs")
     summary = {
         "line_count": "sum(line_count)",
         "version_count": "count(*)",
@@ -68,34 +93,37 @@ def bar_conflicts(lines: DataFrame, stocks: DataFrame) -> DataFrame:
         "winning_file": "max(file_name)",
     }
     return (
-        versions.groupBy("symbol", "trade_date")
+        dated.join(suspects, day, "left_semi")
+        .selectExpr(*day, "file_name", "line_no", *TYPED_FIGURES)
+        .groupBy(*day, *FIGURES)
+        .agg(*exprs("count(DISTINCT file_name, line_no) AS line_count", "max(file_name) AS file_name"))
+        .groupBy(*day)
         .agg(*exprs(*(f"{aggregate} AS {name}" for name, aggregate in summary.items())))
         .where("version_count > 1")
         .join(stock_ids(stocks), "symbol")
-        .selectExpr("stock_id", "trade_date", *summary)
+        .selectExpr(*BAR, *summary)
     )
 
 
-def history_gaps(bars: DataFrame) -> DataFrame:
+def history_gaps(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     """Find the runs of trading days between two bars of a stock; a trading day is one with any bar at all."""
-    # The calendar has one row per date, a few hundred a year, so one window partition can number it.
-    in_order = "OVER (ORDER BY trade_date)"
-    calendar = bars.select("trade_date").distinct().selectExpr(
-        "trade_date",
-        f"row_number() {in_order} AS day_no",
-        f"lag(trade_date) {in_order} AS day_before",
-        f"lead(trade_date) {in_order} AS day_after",
+    bars = dated_lines(lines).select("symbol", "trade_date").distinct().join(stock_ids(stocks), "symbol")
+    # One row of at most 31 dates per month of the calendar, whatever the size of the input.
+    calendar = bars.groupBy(*exprs(f"{month_index('trade_date')} AS month")).agg(
+        *exprs("collect_set(trade_date) AS trading_days")
     )
+    months_between = f"sequence({month_index('previous_date + 1')}, {month_index('trade_date - 1')})"
     return (
-        bars.select("stock_id", "trade_date")
-        .join(calendar, "trade_date")
-        .selectExpr(
-            "stock_id",
-            f"lag(day_after) {over_history()} AS gap_start",
-            "day_before AS gap_end",
-            f"day_no - lag(day_no) {over_history()} - 1 AS missing_days",
-        )
-        .where("missing_days > 0")
+        bars.selectExpr(*BAR, f"lag(trade_date) {over_history()} AS previous_date")
+        .where("datediff(trade_date, previous_date) > 1")
+        .selectExpr("*", f"explode({months_between}) AS month_between")
+        # A null-safe join adds no filter to either side, so both read the bars from the same shuffle.
+        .join(F.broadcast(calendar), F.expr("month_between <=> month"))
+        .selectExpr("*", "explode(trading_days) AS missing")
+        .where("missing > previous_date AND missing < trade_date")
+        .groupBy(*BAR)
+        .agg(*exprs("min(missing) AS gap_start", "max(missing) AS gap_end", "int(count(*)) AS missing_days"))
+        .drop("trade_date")
     )
 
 
@@ -105,7 +133,7 @@ def estimate_coverage(lines: DataFrame) -> DataFrame:
     The lines are sketched once, by month, and the longer periods are unions of those sketches.
     """
     sketched = {"symbol_estimate": "xxhash64(symbol)", "bar_estimate": "xxhash64(symbol, trade_date)"}
-    months = dated_lines(lines).groupBy(*exprs("trunc(trade_date, 'month') AS month")).agg(
+    months = dated_lines(lines).groupBy(*exprs(f"{month_start('trade_date')} AS month")).agg(
         *exprs(
             "count(*) AS row_count",
             *(f"hll_sketch_agg({item}, {_SKETCH_LOG_SIZE}) AS {name}" for name, item in sketched.items()),

@@ -86,7 +86,7 @@ def price_bar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of trading days that are missing from each stock's history and need downloading."""
-    return quality.history_gaps(_bars(spark, data_dir))
+    return quality.history_gaps(*read_tables(spark, data_dir, "price_rows", "stocks"))
 
 
 def approx_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bourselake.functions.cells import filled_cell
 from bourselake.functions.dates import ISO_DATE, parse_date
 from bourselake.functions.numbers import PRICE, plain_number
-from bourselake.functions.sql import listed
-from bourselake.functions.text import is_blank
+from bourselake.functions.text import is_blank, non_empty
 from bourselake.operators.columns import with_parsed
 from bourselake.plans.landing.feed import FEED_FAULTS, FILE_COLUMNS, Feed, Landing, daily_table
 from bourselake.sources.archives import inspect_archives, member_lines
+from bourselake.sources.binary import lines_of
 from bourselake.storage.warehouse import Load
 
 # The archive member with the quotes, and the sector codes under which it lists futures.
@@ -36,19 +35,24 @@ def _archives(files: DataFrame) -> DataFrame:
     return files.where("feed = 'market_summary'")
 
 
+def _unpack(archives: DataFrame) -> DataFrame:
+    return member_lines(archives.selectExpr(*FILE_COLUMNS, "arrived_at", "file_bytes"), CLOSING_LIST)
+
+
+def _field(index: int, data_type: str) -> str:
+    text = f"get(fields, {index})"
+    return non_empty(text) if data_type == "string" else plain_number(text, data_type)
+
+
 def _closing_lines(files: DataFrame) -> DataFrame:
     """Return every line of every closing list with its typed fields, and one row for each unusable archive."""
-    archives = _archives(files).selectExpr(*FILE_COLUMNS, "arrived_at", "file_bytes")
-    split = with_parsed(member_lines(archives, CLOSING_LIST), fields=r"split(line, '\\|')")
-    typed = []
-    for index, (name, data_type) in enumerate(QUOTE_FIELDS.items(), start=1):
-        value = filled_cell("fields", index) if data_type == "string" else plain_number(f"get(fields, {index})", data_type)
-        typed.append(f"{value} AS {name}")
-    is_futures = f"sector_code IN ({listed(map(str, FUTURES_SECTOR_CODES))})"
+    fields = (f"{_field(index, QUOTE_FIELDS[name])} AS {name}" for index, name in enumerate(QUOTE_FIELDS, start=1))
     return (
-        with_parsed(split, trade_date=parse_date("get(fields, 0)", "ddMMMyyyy", ISO_DATE))
-        .selectExpr("*", *typed)
-        .selectExpr("*", f"IF({is_futures}, 'futures', 'ready') AS market")
+        lines_of(_archives(files), _unpack)
+        .transform(with_parsed, fields=r"split(line, r'\|')")
+        .transform(with_parsed, trade_date=parse_date("get(fields, 0)", "ddMMMyyyy", ISO_DATE))
+        .selectExpr("*", *fields)
+        .selectExpr("*", f"IF(sector_code IN {FUTURES_SECTOR_CODES}, 'futures', 'ready') AS market")
     )
 
 

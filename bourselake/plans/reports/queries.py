@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.plans import defaults
-from bourselake.plans.landing.feed import Landing, load_feed, read_landing
+from bourselake.plans.landing.feed import load_feed, read_landing
 from bourselake.plans.prices.bars import latest_bars
 from bourselake.plans.quotes.analytics import breadth
 from bourselake.plans.quotes.current import current_quotes
@@ -17,12 +16,8 @@ from bourselake.sources.tables import read_table, read_tables
 from bourselake.storage.warehouse import Warehouse
 
 
-def _shaped(landing: Landing, shape: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    return shape(sections.section_pages(landing), landing.grid)
-
-
-def _deliveries(landing: Landing, cutoff: date) -> Iterator[Landing]:
-    return (landing._replace(files=files) for files in defaults.split_by_arrival(landing.files, cutoff))
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sections.section_rows(read_landing(spark, data_dir))
 
 
 def quotation_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,57 +33,58 @@ def report_section_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_macro_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each report's macro view into one row per board with a column per metric."""
-    return _shaped(read_landing(spark, data_dir), sections.macro_view).selectExpr(*tables.MACRO_COLUMNS)
+    return sections.macro_view(_rows(spark, data_dir)).selectExpr(*tables.MACRO_COLUMNS)
 
 
 def report_board_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the announced board meetings from each report, with date and time merged into one timestamp."""
-    return _shaped(read_landing(spark, data_dir), sections.board_meetings).selectExpr(*tables.MEETING_COLUMNS)
+    return sections.board_meetings(_rows(spark, data_dir)).selectExpr(*tables.MEETING_COLUMNS)
 
 
 def report_sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the sector-wise index table from each report, one row per sector and measure."""
-    return _shaped(read_landing(spark, data_dir), sections.sector_index).selectExpr(*tables.SECTOR_COLUMNS)
+    return sections.sector_index(_rows(spark, data_dir)).selectExpr(*tables.SECTOR_COLUMNS)
 
 
 def report_six_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the six-month market summary from each report."""
-    return _shaped(read_landing(spark, data_dir), sections.six_month_summary).selectExpr(*tables.SIX_MONTH_COLUMNS)
+    return sections.six_month_summary(_rows(spark, data_dir)).selectExpr(*tables.SIX_MONTH_COLUMNS)
 
 
 def meeting_calendar_upsert(spark: SparkSession, data_dir: str, cutoff: date = defaults.FILE_CUTOFF) -> DataFrame:
     """Merge the meetings that reports announce again and again, before and after the cutoff, into one calendar."""
     warehouse = Warehouse.temporary(spark)
     stocks = read_table(spark, data_dir, "stocks")
-    for delivery in _deliveries(read_landing(spark, data_dir), cutoff):
+    for delivery in defaults.split_by_arrival(_rows(spark, data_dir), cutoff):
         with warehouse.load() as load:
-            series.upsert_meetings(load, _shaped(delivery, sections.board_meetings), stocks)
+            series.upsert_meetings(load, sections.board_meetings(delivery), stocks)
     return warehouse.read(series.MEETING_CALENDAR).selectExpr(*series.CALENDAR_COLUMNS)
 
 
 def monthly_summary_upsert(spark: SparkSession, data_dir: str, cutoff: date = defaults.FILE_CUTOFF) -> DataFrame:
     """Merge the overlapping six-month tables, before and after the cutoff, into one monthly market series."""
     warehouse = Warehouse.temporary(spark)
-    for delivery in _deliveries(read_landing(spark, data_dir), cutoff):
+    for delivery in defaults.split_by_arrival(_rows(spark, data_dir), cutoff):
         with warehouse.load() as load:
-            series.upsert_months(load, _shaped(delivery, sections.six_month_summary))
+            series.upsert_months(load, sections.six_month_summary(delivery))
     return warehouse.read(series.MONTHLY_SUMMARY).selectExpr(*series.MONTHLY_COLUMNS)
 
 
 def meeting_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how a stock's price moved around each of its board meetings."""
     lines, stocks = read_tables(spark, data_dir, "price_rows", "stocks")
-    meetings = _shaped(read_landing(spark, data_dir), sections.board_meetings)
+    meetings = sections.board_meetings(_rows(spark, data_dir))
     return analytics.price_reaction(series.meeting_calendar(meetings, stocks), latest_bars(lines, stocks))
 
 
 def sector_index_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily series of sector indices from the reports and link each sector to the industry master."""
-    figures = _shaped(read_landing(spark, data_dir), sections.sector_index)
+    figures = sections.sector_index(_rows(spark, data_dir))
     return analytics.industry_figures(figures, read_table(spark, data_dir, "industries"))
 
 
 def macro_view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the advancers, decliners and volume printed in each report against that day's quotes."""
     landing = read_landing(spark, data_dir)
-    return analytics.reconcile_macro_view(_shaped(landing, sections.macro_view), breadth(current_quotes(landing.files)))
+    macro_view = sections.macro_view(sections.section_rows(landing))
+    return analytics.reconcile_macro_view(macro_view, breadth(current_quotes(landing.files)))

@@ -13,6 +13,7 @@ from bourselake.operators import grid as pages
 from bourselake.plans.landing.feed import FILE_COLUMNS, Landing
 
 MACRO_SECTION, MEETINGS_SECTION, SECTOR_SECTION, SIX_MONTH_SECTION = 1, 5, 12, 13
+ONE_PAGE_SECTIONS = (MACRO_SECTION, SIX_MONTH_SECTION)
 
 # The titles that the report prints over the wanted sections, and the texts at which two of them end.
 SECTION_TITLES = {
@@ -66,17 +67,25 @@ def section_pages(landing: Landing) -> DataFrame:
     )
 
 
-def _section_grid(sections: DataFrame, grid: DataFrame, number: int, first_page_only: bool = False) -> DataFrame:
-    """Return the grid rows on a section's pages, each with its report's columns."""
-    page = "first_page" if first_page_only else "explode(sequence(first_page, last_page))"
-    wanted = sections.where(f"section_no = {number}").selectExpr(*REPORT, f"{page} AS page_no")
+def section_grid(sections: DataFrame, grid: DataFrame) -> DataFrame:
+    """Return the grid rows on each section's pages, with `section_no` and the report's columns.
+
+    The functions below each take these rows and shape their own section.
+    """
+    last_page = f"IF(section_no IN {ONE_PAGE_SECTIONS}, first_page, last_page)"
+    wanted = sections.selectExpr(*REPORT, "section_no", f"explode(sequence(first_page, {last_page})) AS page_no")
     return grid.join(wanted, ["file_id", "page_no"])
 
 
-def macro_view(sections: DataFrame, grid: DataFrame) -> DataFrame:
+def section_rows(landing: Landing) -> DataFrame:
+    """Find the sections of the landed reports and return their `section_grid`."""
+    return section_grid(section_pages(landing), landing.grid)
+
+
+def macro_view(rows: DataFrame) -> DataFrame:
     """Turn the macro view, printed as metrics by board, into one row per board with a column per metric."""
     metric_rows = (
-        _section_grid(sections, grid.where("is_main"), MACRO_SECTION, first_page_only=True)
+        rows.where(f"section_no = {MACRO_SECTION} AND is_main")
         .transform(pages.compact_cells)
         .transform(pages.rows_until, any_cell_contains("cells", MACRO_END))
         .where("size(cells) = 4")
@@ -98,11 +107,11 @@ def macro_view(sections: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def board_meetings(sections: DataFrame, grid: DataFrame) -> DataFrame:
+def board_meetings(rows: DataFrame) -> DataFrame:
     """Extract the announced meetings; every page has its own header and may order its columns differently."""
     meeting_at = at_time_of_day(parse_date(cell_under("Date"), NAMED_MONTH_DATE), cell_under("Time"))
     return (
-        _section_grid(sections, grid.where("is_main"), MEETINGS_SECTION)
+        rows.where(f"section_no = {MEETINGS_SECTION} AND is_main")
         .transform(pages.complete_rows)
         .transform(pages.drop_first_column)
         .transform(pages.promote_header)
@@ -114,10 +123,10 @@ def board_meetings(sections: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def sector_index(sections: DataFrame, grid: DataFrame) -> DataFrame:
+def sector_index(rows: DataFrame) -> DataFrame:
     """Extract the sector indices as one row per sector and measure, whatever measures a page prints."""
     return (
-        _section_grid(sections, grid, SECTOR_SECTION)
+        rows.where(f"section_no = {SECTOR_SECTION}")
         .transform(pages.compact_cells)
         .transform(pages.rows_until, any_cell_contains("cells", SECTION_TITLES[SIX_MONTH_SECTION]))
         .transform(pages.complete_rows)
@@ -138,10 +147,10 @@ def sector_index(sections: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def six_month_summary(sections: DataFrame, grid: DataFrame) -> DataFrame:
+def six_month_summary(rows: DataFrame) -> DataFrame:
     """Extract the monthly rows between the section's title and the next one; rows without a figure are headings."""
     return (
-        _section_grid(sections, grid.where("is_main"), SIX_MONTH_SECTION, first_page_only=True)
+        rows.where(f"section_no = {SIX_MONTH_SECTION} AND is_main")
         .transform(pages.rows_from, f"contains(get(cells, 0), {literal(SECTION_TITLES[SIX_MONTH_SECTION])})")
         .transform(pages.compact_cells)
         .transform(pages.clean_cells, single_spaced)

@@ -9,6 +9,7 @@ from bourselake.functions.sql import exprs, listed
 from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.feed import FEED_FAULTS, Feed, Landing, daily_table, file_faults
 from bourselake.plans.reports import sections
+from bourselake.storage.scratch import cached
 from bourselake.storage.warehouse import Load, Snapshot
 
 _REPORT = {"exchange_id": "bigint", "report_date": "date"}
@@ -47,16 +48,13 @@ SECTION_TABLES = {
 
 
 def _store(load: Load, landing: Landing) -> None:
-    """Search the page text once, then shape the four sections side by side."""
-    load.append(REPORT_SECTIONS, sections.section_pages(landing))
-    found = load.offered(REPORT_SECTIONS)
+    """Search the page text and join the grid once, then shape the four sections side by side."""
     undecoded = sections.reports(landing).join(landing.pages.select("file_id").distinct(), "file_id", "left_anti")
     load.append_each(
-        {
-            **{table: shape(found, landing.grid) for table, shape in SECTION_TABLES.values()},
-            FEED_FAULTS: file_faults(undecoded, "undecoded"),
-        }
+        {REPORT_SECTIONS: sections.section_pages(landing), FEED_FAULTS: file_faults(undecoded, "undecoded")}
     )
+    with cached(sections.section_grid(load.offered(REPORT_SECTIONS), landing.grid)) as rows:
+        load.append_each({table: shape(rows) for table, shape in SECTION_TABLES.values()})
 
 
 REPORT_FEED = Feed("report", tuple(table for table, _ in SECTION_TABLES.values()), _store, (REPORT_SECTIONS,))

@@ -18,6 +18,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Raw feeds come as very many small files, so a task should take more of them.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A load is many short steps that repeat in every batch, so keep their generated code, in one cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -1,4 +1,4 @@
-"""Running a per-file Python reader in Spark tasks, for formats that Spark cannot open itself."""
+"""Turning files that are held in a binary column into rows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from bourselake.operators.columns import ddl
 
+LARGE_FILE_BYTES = 4 << 20
+
 # An output batch is sent on once it holds this many records or this much text and binary data.
 _BATCH_RECORDS = 10_000
 _BATCH_SIZE = 8 << 20
@@ -36,7 +38,7 @@ def expand_files(
 ) -> DataFrame:
     """Call `read` with each row's `inputs`, and return the records it yields beside the row's other columns.
 
-    Records are dictionaries with some of `columns`; the rest are null.
+    This is for formats that Spark cannot open itself. Records are dictionaries with some of `columns`; the rest are null.
     """
     kept = files.drop(*inputs).schema
     added = StructType.fromDDL(ddl(columns))
@@ -53,3 +55,15 @@ def expand_files(
                 )
 
     return files.mapInArrow(expand, StructType([*kept, *added]))
+
+
+def lines_of(files: DataFrame, to_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cut files into rows with a `line_no`, and spread the lines of large files over the cluster.
+
+    Parsing costs far more than cutting, so one huge file does not hold up its stage. The lines of ordinary
+    files are not shuffled, and an input too small to hold a large file is not even searched for one.
+    """
+    if int(files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < LARGE_FILE_BYTES:
+        return to_lines(files)
+    ordinary, large = (to_lines(files.where(f"size_bytes {test} {LARGE_FILE_BYTES}")) for test in ("<", ">="))
+    return ordinary.unionByName(large.repartition("line_no"))

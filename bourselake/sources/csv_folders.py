@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.functions.sql import literal, over
-from bourselake.functions.text import matches
 from bourselake.operators.columns import conform, ddl, no_rows
 from bourselake.sources.tables import FLOW_FIELDS, PRICE_FIELDS, SOURCE_TABLES
 from bourselake.storage.folder import Folder, escape_glob
@@ -27,14 +26,15 @@ def _numbered_lines(spark: SparkSession, root: str, subfolders: Sequence[str], f
     folder, pattern = Folder(spark, root), "/".join(subfolders)
     if folder.last_match(pattern) is None:
         return no_rows(spark, {"path": "string", "arrived_at": "timestamp_ntz", "line_no": "int", **text})
-    levels = len(subfolders) + 1
+    uri, levels = "_metadata.file_path", len(subfolders) + 1
+    below_root = f"substring_index({uri}, '/', -{levels})"
     return (
         spark.read.schema(ddl(text))
         .options(**CSV_OPTIONS, pathGlobFilter="*.csv", recursiveFileLookup=True)
         .csv(f"{escape_glob(folder.path)}/{pattern}")
-        .where(matches("_metadata.file_path", f"[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth + levels}}}"))
+        .where(f"octet_length({uri}) - octet_length(replace({uri}, '/')) = {folder.path.count('/') + levels}")
         .selectExpr(
-            f"url_decode(replace(substring_index(_metadata.file_path, '/', -{levels}), '+', '%2B')) AS path",
+            f"IF(contains({below_root}, '%'), url_decode(replace({below_root}, '+', '%2B')), {below_root}) AS path",
             "CAST(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at",
             "monotonically_increasing_id() AS read_order",
             *fields,

@@ -8,23 +8,34 @@ from pyspark.sql import DataFrame
 
 from bourselake.operators.columns import no_rows, union_by_name
 from bourselake.operators.keys import with_new_ids
-from bourselake.storage.warehouse import Load, Table
+from bourselake.storage.warehouse import Load, Snapshot, Table
+
+
+def dimension_rows(stored: Snapshot, table: Table, initial: DataFrame) -> DataFrame:
+    """Return a dimension's stored rows, or `initial` as long as the warehouse has none."""
+    return stored.read(table) if stored.has(table) else initial
 
 
 def extend_dimension(
-    load: Load, table: Table, initial: DataFrame, offered: DataFrame, natural_key: Sequence[str]
+    load: Load,
+    table: Table,
+    initial: DataFrame,
+    offered: DataFrame,
+    natural_key: Sequence[str],
+    reserved: DataFrame | None = None,
 ) -> None:
     """Append the offered rows that a dimension lacks, under new ids; stored rows never change.
 
     `natural_key` holds the expressions that give a stored row's key, named like the key columns of `offered`,
-    which has one row per key. The table's own key is its id. A table that does not exist yet starts from
-    the rows of `initial`, and columns that a row lacks are null.
+    which has one row per key. The table's own key is its id; new ids lie above the stored and the `reserved`
+    ones. A table that does not exist yet starts from the rows of `initial`. Columns that a row lacks are null.
     """
     (id_column,) = table.key
-    stored = load.read(table) if load.has(table) else initial
+    stored = dimension_rows(load, table, initial)
     stored_keys = stored.selectExpr(*natural_key)
-    key_columns = stored_keys.columns
-    added = with_new_ids(offered.join(stored_keys, key_columns, "left_anti"), key_columns, stored, id_column)
+    keys = stored_keys.columns
+    taken = stored if reserved is None else union_by_name(stored, reserved)
+    added = with_new_ids(offered.join(stored_keys, keys, "left_anti"), keys, taken, id_column)
     shape = no_rows(load.spark, table.columns)
     if not load.has(table):
         load.append(table, union_by_name(shape, initial, added))

@@ -20,9 +20,7 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(path)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        qualified = self._files.makeQualified(root)
-        self.path: str = qualified.toString()
-        self.depth: int = qualified.depth()
+        self.path: str = self._files.makeQualified(root).toString().rstrip("/")
 
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")

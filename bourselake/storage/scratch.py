@@ -1,8 +1,10 @@
-"""Working space that every executor can reach and that outlives any one of them."""
+"""Keeping intermediate results in ways that survive the loss of any executor."""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' memory or on their disks within a block; lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

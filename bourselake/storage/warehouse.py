@@ -44,7 +44,7 @@ class Table:
 
 
 class ConcurrentLoadError(RuntimeError):
-    """Another load was published first; nothing of this one is visible, and it can simply be run again."""
+    """Another load changed a table that this one used; nothing of this one is visible, so run it again."""
 
 
 class Snapshot:
@@ -57,21 +57,24 @@ class Snapshot:
         listing = json.loads(folder.read_text(f"versions/{latest}")) if latest else {}
         self.version: int = listing.get("version", 0)
         self.stream_batches: dict[str, int] = listing.get("stream_batches", {})
-        self._paths: dict[str, list[str]] = defaultdict(list, listing.get("tables", {}))
+        self._published: dict[str, list[str]] = listing.get("tables", {})
 
     def has(self, table: Table) -> bool:
         """Tell whether anything has been written to the table."""
-        return bool(self._paths[table.name])
+        return bool(self._paths(table))
 
     def read(self, table: Table) -> DataFrame:
         """Return a table's rows; a table that was never written is empty."""
-        return self._rows(table, self._paths[table.name])
+        return self._rows(table, self._paths(table))
 
     def unused_folders(self) -> list[str]:
         """List the folders of failed and superseded loads, which may be removed while no job is running."""
-        used = {_load_of(path) for paths in self._paths.values() for path in paths}
+        used = {_load_of(path) for paths in self._published.values() for path in paths}
         return [f"{self._folder.path}/data/{name}" for name in self._folder.matches("data/*") if name not in used]
 
+    def _paths(self, table: Table) -> list[str]:
+        return self._published.get(table.name, [])
+
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         data = f"{self._folder.path}/data"
         reader = self.spark.read.schema(ddl(table.columns)).option("basePath", data)
@@ -86,6 +89,7 @@ class Load(Snapshot):
 
     def __init__(self, spark: SparkSession, folder: Folder):
         super().__init__(spark, folder)
+        self._used: dict[str, list[str]] = {}
         self._offered: dict[str, list[str]] = defaultdict(list)
 
     def offered(self, table: Table) -> DataFrame:
@@ -112,17 +116,17 @@ class Load(Snapshot):
 
     def clear(self, table: Table) -> None:
         """Empty a table."""
-        self._paths[table.name] = []
+        self._paths(table).clear()
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have left in many small files."""
-        self._paths[table.name] = [self._write(table, self.read(table))]
+        self._paths(table)[:] = [self._write(table, self.read(table))]
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows that equal some row of `keys` in all of its columns."""
         affected = self._detach(table, keys)
         if affected is not None:
-            self._paths[table.name].append(self._write(table, _join_keys(affected, keys, "left_anti")))
+            self._paths(table).append(self._write(table, _join_keys(affected, keys, "left_anti")))
 
     def delete_from(self, tables: Sequence[Table], keys: DataFrame) -> None:
         """Delete by the same keys from several tables at the same time."""
@@ -144,20 +148,30 @@ class Load(Snapshot):
             affected = self._detach(table, incoming.select(*table.key))
             if affected is not None:
                 path = self._write(table, combine(affected.unionByName(incoming)))
-        self._paths[table.name].append(path)
-
-    def publish(self) -> None:
-        """Make the load's changes the warehouse's current state."""
-        version = self.version + 1
-        tables = {name: paths for name, paths in sorted(self._paths.items()) if paths}
-        listing = {"version": version, "stream_batches": self.stream_batches, "tables": tables}
+        self._paths(table).append(path)
+
+    def publish(self, stream_batches: Mapping[str, int]) -> None:
+        """Make the changes current, on top of any loads that were published meanwhile for other tables."""
+        latest = Snapshot(self.spark, self._folder)
+        contested = [name for name in self._used if latest._published.get(name, []) != self._published.get(name, [])]
+        if contested:
+            raise ConcurrentLoadError(f"Another load has changed {listed(contested)}.")
+        listing = {
+            "version": latest.version + 1,
+            "stream_batches": {**latest.stream_batches, **stream_batches},
+            "tables": {**latest._published, **self._used},
+        }
         try:
-            self._folder.publish_text(f"versions/{version:012d}.json", json.dumps(listing, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentLoadError(f"Another load has published {error}") from error
+            self._folder.publish_text(f"versions/{listing['version']:012d}.json", json.dumps(listing, indent=1))
+        except FileExistsError:
+            self.publish(stream_batches)
+
+    def _paths(self, table: Table) -> list[str]:
+        """Return the load's own list of a table's paths, which its changes edit in place."""
+        return self._used.setdefault(table.name, list(super()._paths(table)))
 
     def _add(self, table: Table, path: str) -> None:
-        self._paths[table.name].append(path)
+        self._paths(table).append(path)
         self._offered[table.name].append(path)
 
     def _write(self, table: Table, rows: DataFrame) -> str:
@@ -173,7 +187,7 @@ class Load(Snapshot):
         """
         if not self.has(table):
             return None
-        stored = self._scan(table, self._paths[table.name])
+        stored = self._scan(table, self._paths(table))
         files = [_relative(uri) for uri in stored.inputFiles()]
         located = stored.selectExpr(*keys.columns, "_metadata.file_path AS _file")
         if len(files) >= PRUNE_FROM_FILES:
@@ -183,15 +197,15 @@ class Load(Snapshot):
         if not affected:
             return None
         split_loads = {_load_of(path) for path in affected}
-        self._paths[table.name] = [
-            *(path for path in self._paths[table.name] if _load_of(path) not in split_loads),
+        self._paths(table)[:] = [
+            *(path for path in self._paths(table) if _load_of(path) not in split_loads),
             *(path for path in files if _load_of(path) in split_loads and path not in affected),
         ]
         return self._rows(table, sorted(affected))
 
 
 class Warehouse:
-    """A folder of tables, written by one load at a time."""
+    """A folder of tables, each written by one load at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -212,11 +226,11 @@ class Warehouse:
         return self.snapshot().read(table)
 
     @contextmanager
-    def load(self) -> Iterator[Load]:
-        """Collect changes and publish them when the block ends, unless it raises."""
+    def load(self, stream_batches: Mapping[str, int] | None = None) -> Iterator[Load]:
+        """Collect changes and publish them, with a stream's batch number, when the block ends without error."""
         load = Load(self.spark, self._folder)
         yield load
-        load.publish()
+        load.publish(stream_batches or {})
 
 
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:

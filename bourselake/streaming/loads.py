@@ -11,17 +11,19 @@ from bourselake.plans.ingest.daily import ingest_new_files
 from bourselake.plans.landing.catalog import catalog
 from bourselake.plans.landing.feed import Landing
 from bourselake.plans.prices.fact import merge_price_lines
+from bourselake.storage.scratch import cached
 from bourselake.storage.warehouse import Load, Warehouse
-from bourselake.streaming.runner import cached, run_available
+from bourselake.streaming.runner import run_available
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame, pages: DataFrame, grid: DataFrame) -> None:
     """Store each newly landed file in the daily tables or the rejects; `pages` and `grid` are static."""
 
     def store(load: Load, batch: DataFrame) -> None:
-        ingest_new_files(load, Landing(batch, pages, grid))
+        with cached(batch):
+            ingest_new_files(load, Landing(batch, pages, grid))
 
-    run_available(warehouse, "daily_ingest", catalog(files), cached(store))
+    run_available(warehouse, "daily_ingest", catalog(files), store)
 
 
 def load_flows(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensions, audit: Audit) -> None:
@@ -31,10 +33,11 @@ def load_flows(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensions,
     """
 
     def store(load: Load, flows: DataFrame) -> None:
-        complete_dimensions(load, flows, initial, audit)
-        append_facts(load, flows, audit)
+        with cached(flows):
+            complete_dimensions(load, flows, initial, audit)
+            append_facts(load, flows, audit)
 
-    run_available(warehouse, "flow_star", clean_flows(lines), cached(store))
+    run_available(warehouse, "flow_star", clean_flows(lines), store)
 
 
 def load_prices(warehouse: Warehouse, lines: DataFrame, stocks: DataFrame, audit: Audit) -> None:

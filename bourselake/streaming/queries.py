@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.plans import defaults
-from bourselake.plans.flows.star import FlowDimensions, combo_totals
+from bourselake.plans.flows.star import combo_totals, read_dimensions
 from bourselake.plans.ingest.daily import file_row_counts
 from bourselake.plans.prices.bars import BAR, FIGURES
 from bourselake.plans.prices.fact import STOCK_DAILY
@@ -25,7 +25,7 @@ def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flow_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the flow star schema from a stream, and total the stored facts per combination."""
     warehouse = Warehouse.temporary(spark)
-    initial = FlowDimensions(*read_tables(spark, data_dir, "flow_lookups", "flow_combos"))
+    initial = read_dimensions(spark, data_dir)
     loads.load_flows(warehouse, stream_table(spark, data_dir, "flow_rows"), initial, defaults.AUDIT)
     return combo_totals(warehouse.snapshot())
 

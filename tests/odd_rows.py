@@ -61,7 +61,12 @@ def _flows() -> dict[str, list[dict]]:
     lookups = [
         {"lookup_id": lookup_id, "lookup_kind": kind, "lookup_key": key} for lookup_id, (kind, key) in enumerate(keys, 900)
     ]
-    return {"flow_rows": rows, "flow_lookups": lookups}
+    # Combinations whose market type is gone; no new market type may inherit one of them.
+    dangling = [
+        {"combo_id": gone, "client_type_id": 901, "market_type_id": gone, "sector_id": 902, "added_date": EARLY.date()}
+        for gone in range(905, 1100)
+    ]
+    return {"flow_rows": rows, "flow_lookups": lookups, "flow_combos": dangling}
 
 
 def _prices() -> dict[str, list[dict]]:
@@ -126,6 +131,7 @@ def _text_files() -> list[dict]:
             "02-Jan-25",
             "2-Jan-25,,(+) 1 (-) 2,ODDA,A,1,1,1",
             "CROSSING,,",
+            '02-Jan-25,,,ODDA,"' + "long, " * 5000 + '"' + "," * 30000,
             *(f"02-Jan-25,06-Jan-25,(+) {code} (-) {code + 1},JUNK,J,1,1,1" for code in range(910, 950)),
         ],
         ["02-Jan-25,02-Jan-25, 901 ,ODDA,A,1,1,1", "CROSS", "02-Jan-25,02-Jan-25,,ODDA-X,A,1,1,1"],

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from bourselake.plans.ingest import daily, intake
 from bourselake.plans.landing.feed import FEED_FAULTS, load_feed, read_landing
 from bourselake.plans.master import hierarchy, listings
-from bourselake.plans.off_market.trades import BROKER_TRADES, OFF_MARKET
+from bourselake.plans.off_market.trades import BROKER_TRADES, OFF_MARKET, off_market_trades
 from bourselake.plans.quotes import current
-from bourselake.plans.quotes.summary import MARKET_SUMMARY, READY_MARKET
+from bourselake.plans.quotes.summary import MARKET_SUMMARY, READY_MARKET, summary_quotes
 from bourselake.plans.reports import sections, series
 from bourselake.plans.reports.tables import BOARD_MEETINGS, REPORT_FEED
 from bourselake.plans.workbooks.sheets import index_weights
+from bourselake.sources import binary
 from bourselake.sources.documents import Document, GridRow
 from bourselake.sources.downloads import list_downloads
 from bourselake.sources.tables import read_table, read_tables
@@ -87,10 +90,10 @@ def test_loading_a_report_again_replaces_its_rows(spark, warehouse, tmp_path):
 def test_an_old_report_that_arrives_late_overwrites_nothing(spark, warehouse, tmp_path):
     for rows in (report(1, "20250103", "3"), report(2, "20250102", "2", LATE)):
         landing = read_landing(spark, deliver(tmp_path, **rows))
-        found, stocks = sections.section_pages(landing), read_table(spark, str(tmp_path), "stocks")
+        found, stocks = sections.section_rows(landing), read_table(spark, str(tmp_path), "stocks")
         with warehouse.load() as load:
-            series.upsert_meetings(load, sections.board_meetings(found, landing.grid), stocks)
-            series.upsert_months(load, sections.six_month_summary(found, landing.grid))
+            series.upsert_meetings(load, sections.board_meetings(found), stocks)
+            series.upsert_months(load, sections.six_month_summary(found))
     assert tuples(load.read(series.MEETING_CALENDAR), "subject", "day(first_announced)", "day(last_announced)") == [("3", 2, 3)]
     assert tuples(load.read(series.MONTHLY_SUMMARY), "listed_capital", "restated") == [(3, True)]
 
@@ -139,3 +142,14 @@ def test_download_folders_are_taken_in_once_and_left_unchanged(spark, warehouse,
     assert tuples(index_weights(landing), "exchange_id", "symbol") == [(4, "A")]
     assert tuples(load_feed(warehouse, landing, OFF_MARKET).read(BROKER_TRADES), "turnover") == [(5,)]
     assert {path.name: path.read_bytes() for path in folder.iterdir()} == contents
+
+
+@pytest.mark.parametrize("read", [summary_quotes, off_market_trades])
+def test_spreading_the_lines_of_large_files_changes_no_row(spark, awkward_dir, monkeypatch, capsys, read):
+    files = read_landing(spark, awkward_dir).files
+    unspread = read(files)
+    monkeypatch.setattr(binary, "LARGE_FILE_BYTES", 1500)
+    spread = read(files)
+    spread.explain()
+    assert "hashpartitioning(line_no" in capsys.readouterr().out
+    assert tuples(spread) == tuples(unspread)

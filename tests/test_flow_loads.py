@@ -9,7 +9,7 @@ import pytest
 from bourselake.operators.columns import Audit
 from bourselake.plans import crosscheck
 from bourselake.plans.flows import analytics, cleaning, quality, queries, reload, star
-from bourselake.sources.tables import read_table, read_tables
+from bourselake.sources.tables import read_table
 from tests.builders import EARLY, LATE, deliver, flow, flow_file, frame, tuples
 from tests.crosscheck import assert_same_rows, connect
 
@@ -33,8 +33,8 @@ def data_dir(spark, tmp_path_factory):
 
 
 def load_star(warehouse, data_dir):
-    lines, *dimensions = read_tables(warehouse.spark, data_dir, "flow_rows", "flow_lookups", "flow_combos")
-    star.load_flow_star(warehouse, lines, star.FlowDimensions(*dimensions), AUDIT)
+    lines = read_table(warehouse.spark, data_dir, "flow_rows")
+    star.load_flow_star(warehouse, lines, star.read_dimensions(warehouse.spark, data_dir), AUDIT)
 
 
 def test_cleaning_needs_no_shuffle_and_reads_only_the_columns_in_use(spark, data_dir, capsys):
@@ -77,7 +77,7 @@ def test_the_star_load_resumes_repeats_and_recovers_quarantined_rows(spark, ware
 
     banks = frame(spark, "lookup_kind string, lookup_key string, description string", [("client_type", "BANKS", None)])
     with warehouse.load() as load:
-        star.add_lookups(load, banks, read_table(spark, data_dir, "flow_lookups"), AUDIT)
+        star.add_lookups(load, banks, star.read_dimensions(spark, data_dir), AUDIT)
     load_star(warehouse, data_dir)
     totals = analytics.star_totals(analytics.monthly_cells(star.labelled_facts(warehouse.snapshot())))
     by_client = totals.where("client_type IS NOT NULL AND market_type_name IS NULL AND sec_code IS NULL")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import csv
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -13,7 +15,8 @@ from bourselake.functions.dates import at_time_of_day, calendar_parts, month_num
 from bourselake.functions.numbers import MONEY, PRICE, accounting_number, plain_number, price_return
 from bourselake.functions.sql import listed, literal
 from bourselake.functions.statistics import correlation, slope
-from bourselake.functions.text import lowercase, single_spaced, trimmed
+from bourselake.functions.text import csv_fields, lowercase, single_spaced, trimmed
+from bourselake.functions.windows import trailing_extreme
 from tests.builders import frame, tuples
 
 few_examples = settings(max_examples=8, deadline=None, database=None)
@@ -75,6 +78,30 @@ def test_text_clean_up(spark):
     check(spark, lowercase("text"), {".XLS": ".xls", ".ÄB": ".äb"})
 
 
+@few_examples
+@given(st.lists(st.lists(st.text(' a,"\\é'), min_size=1), min_size=20))
+def test_quoted_csv_fields_read_back(spark, records):
+    def printed(field):
+        return '"' + field.replace('"', '""') + '"' if set(field) & set(',"') else field
+
+    check(spark, csv_fields("text"), {",".join(map(printed, fields)): fields for fields in records})
+
+
+def test_badly_quoted_csv_lines_are_read_like_the_standard_library_does(spark):
+    lines = ['"ab"c,d', 'a,"b,c', 'a "b,c" d', ' "a,b"', '"', ',"",', '"a"' + "," * 30000]
+    check(spark, csv_fields("text"), {line: next(csv.reader([line])) for line in lines})
+
+
+def test_trailing_extremes_equal_a_sliding_frame(spark):
+    dice = random.Random(8)
+    days = [(1, date(1969, 6, 1) + timedelta(days=offset), dice.randrange(99)) for offset in dice.sample(range(400), 150)]
+    sliding = "OVER (PARTITION BY key ORDER BY day RANGE 6 PRECEDING)"
+    same = " AND ".join(
+        f"{trailing_extreme(kind, 'value', ['key'], 'day', 7)} = {kind}(value) {sliding}" for kind in ("max", "min")
+    )
+    assert set(tuples(frame(spark, "key int, day date, value int", days), same)) == {(True,)}
+
+
 def test_cells_are_found_under_the_first_matching_header(spark):
     row = frame(spark, "header array<string>, cells array<string>", [([None, "A", "A", "B"], ["x", "y", "z"])])
     assert tuples(row, *map(cell_under, "ABC")) == [("y", None, None)]

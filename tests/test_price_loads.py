@@ -51,7 +51,7 @@ def test_quarantined_lines_are_released_once_their_stock_is_known(merge, warehou
     assert tuples(warehouse.read(fact.REJECTED_PRICE_LINES), "trade_date", "unknown_symbol", "bad_date") == [
         ("2024-01-02", True, False), ("never", True, True),
     ]
-    assert merge(2, lines, symbols="AB") == [(5, None, 2, 2)]
+    assert merge(2, symbols="AB") == [(5, None, 2, 2)]
     assert tuples(warehouse.read(fact.REJECTED_PRICE_LINES), "trade_date", "unknown_symbol") == [("never", False)]
 
 

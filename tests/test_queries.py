@@ -17,8 +17,6 @@ from tests.crosscheck import assert_same_rows, connect
 
 # Which symbols are reported is itself an estimate, so no statement can list them.
 UNSTATED = {"approx_heavy_symbols"}
-# This query numbers the trading calendar, one row per date, in one partition.
-MAY_USE_ONE_PARTITION = {"price_gaps"}
 
 
 class Outcome(NamedTuple):
@@ -66,9 +64,8 @@ def test_query_matches_its_statement(outcome, duck, query):
 @pytest.mark.parametrize("query", QUERIES)
 def test_plan_has_no_step_that_cannot_scale(outcome, query):
     plan = outcome(query).plan
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition"):
         assert step not in plan
-    assert "Exchange SinglePartition" not in plan or query in MAY_USE_ONE_PARTITION
 
 
 @pytest.mark.parametrize(

@@ -79,7 +79,16 @@ def test_one_pass_fills_several_tables(spark, warehouse):
     assert tuples(warehouse.read(OTHERS)) == [("a", "negative")]
 
 
-def test_the_later_of_two_overlapping_loads_fails(spark, filled):
+def test_overlapping_loads_of_different_tables_both_count(spark, filled):
+    with filled.load() as slow:
+        slow.append(OTHERS, frame(spark, "kind string, note string", [("a", "kept")]))
+        with filled.load() as quick:
+            quick.clear(AMOUNTS)
+    assert tuples(filled.read(OTHERS)) == [("a", "kept")]
+    assert not filled.snapshot().has(AMOUNTS)
+
+
+def test_the_later_of_two_overlapping_loads_of_a_table_fails(spark, filled):
     with pytest.raises(ConcurrentLoadError), filled.load() as slow:
         slow.append(AMOUNTS, amounts(spark, ("c", 1, 1)))
         with filled.load() as quick:
