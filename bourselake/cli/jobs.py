@@ -125,7 +125,8 @@ def missing_downloads(run: Run) -> DataFrame:
         files = catalog(materialize(list_downloads(run.spark, options.folder, options.exchange_id)))
     else:
         files = read_catalog(run.spark, options.input)
-    return delivery.manifest(delivery.pending_days(delivery.expected_days(files, options.date), files), options.base_url)
+    pending = delivery.pending_days(delivery.expected_days(files, until=options.date), files)
+    return delivery.manifest(pending, options.base_url)
 
 
 def ingest(run: Run) -> DataFrame:

@@ -113,5 +113,7 @@ def repeated_days(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> D
     return (
         with_original(loaded, ["exchange_id", "kind", *parts], ["flow_date", "file_path"])
         .where("flow_date > original.flow_date")
-        .selectExpr(*FILE, "kind", "flow_date", "original.file_path AS original_path", "original.flow_date AS original_date")
+        .selectExpr(
+            *FILE, "kind", "flow_date", "original.file_path AS original_path", "original.flow_date AS original_date"
+        )
     )

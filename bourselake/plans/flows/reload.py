@@ -13,7 +13,13 @@ DAY = ("exchange_id", "kind", "flow_date")
 
 FLOW_FILES = Table(
     "flow_files",
-    {"exchange_id": "bigint", "file_path": "string", "kind": "string", "flow_date": "date", "arrived_at": "timestamp_ntz"},
+    {
+        "exchange_id": "bigint",
+        "file_path": "string",
+        "kind": "string",
+        "flow_date": "date",
+        "arrived_at": "timestamp_ntz",
+    },
     key=FILE,
 )
 CURRENT_FLOWS = Table("current_flows", CLEAN_COLUMNS, cluster_by=("flow_date",))

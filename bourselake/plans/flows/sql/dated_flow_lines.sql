@@ -12,7 +12,8 @@ WITH parts AS (
 ), unsigned AS (
     SELECT * EXCLUDE (buy_volume, buy_value, sell_volume, sell_value, net_volume, net_value, usd),
            regexp_extract(
-               regexp_replace(regexp_replace(COLUMNS('_volume|_value|usd'), '\((.*?)\)', '-\1', 'g'), '[^0-9.-]', '', 'g'),
+               regexp_replace(
+                   regexp_replace(COLUMNS('_volume|_value|usd'), '\((.*?)\)', '-\1', 'g'), '[^0-9.-]', '', 'g'),
                '^-?(\d+\.?\d*|\.\d+)$')
     FROM dated
 )

@@ -1,6 +1,7 @@
 -- uses: investor_flows_clean
 WITH futures AS (
-    SELECT *, make_date(CASE WHEN contract_month < month THEN year + 1 ELSE year END, contract_month, 1) AS contract_start
+    SELECT *, make_date(CASE WHEN contract_month < month THEN year + 1 ELSE year END, contract_month, 1)
+               AS contract_start
     FROM investor_flows_clean
     WHERE contract_month BETWEEN 1 AND 12
 )

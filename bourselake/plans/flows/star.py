@@ -176,7 +176,9 @@ def combo_usage(star: Snapshot, labels: DataFrame, earlier_combos: DataFrame) ->
     return (
         used.join(combos, list(COMBO_KEY))
         .join(earlier, F.expr("combo_id = stored_combo_id"), "left")
-        .select("client_type_id", "market_type_name", "sector_id", "stored_combo_id", "combo_id", "added_date", "row_count")
+        .select(
+            "client_type_id", "market_type_name", "sector_id", "stored_combo_id", "combo_id", "added_date", "row_count"
+        )
     )
 
 

@@ -35,6 +35,11 @@ REJECTED_FILES = daily_table("rejected_files", {**_OUTCOME, "reason": "string"})
 OUTCOME_TABLES = (LOADED_FILES, REJECTED_FILES)
 
 
+def _row_counts(feed: Feed) -> str:
+    entries = (f"'{table.name}', coalesce({table.name}, 0)" for table in feed.tables)
+    return f"map({listed(entries)})"
+
+
 def _outcomes(load: Load, files: DataFrame) -> DataFrame:
     """Count each file's rows in what the load has written; a file without any is rejected, for its faults."""
     evidence = union_by_name(
@@ -48,10 +53,7 @@ def _outcomes(load: Load, files: DataFrame) -> DataFrame:
             "array_join(sort_array(collect_set(reason)), ', ') AS faults",
         )
     )
-    counts_by_feed = " ".join(
-        f"WHEN '{feed.name}' THEN map({listed(f'{literal(table.name)}, coalesce({table.name}, 0)' for table in feed.tables)})"
-        for feed in FEEDS
-    )
+    counts_by_feed = " ".join(f"WHEN '{feed.name}' THEN {_row_counts(feed)}" for feed in FEEDS)
     return files.join(findings, "file_id", "left").selectExpr(
         *FILE_COLUMNS, "file_name", "feed",
         f"CASE feed {counts_by_feed} END AS row_counts",

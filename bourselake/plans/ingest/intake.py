@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.catalog import catalog
 from bourselake.plans.landing.feed import Landing
 from bourselake.sources.documents import DOC_GRID, DOC_META, DOC_PAGES, Decoder, decode_by_extension, store_documents
@@ -26,10 +27,8 @@ def take_in(load: Load, listing: DataFrame, decoder: Decoder = decode_by_extensi
     new_files = catalog(materialize(listing.join(load.read(LANDING_FILES), "file_id", "left_anti")))
     store_documents(load, with_content(new_files.where(_IS_DOCUMENT)), decoder)
     described = new_files.join(load.offered(DOC_META), "file_id", "left")
-    load.append(
-        LANDING_FILES,
-        with_content(described.where(_IS_TEXT)).unionByName(described.where(f"NOT {_IS_TEXT}"), allowMissingColumns=True),
-    )
+    with_bytes, without_bytes = with_content(described.where(_IS_TEXT)), described.where(f"NOT {_IS_TEXT}")
+    load.append(LANDING_FILES, union_by_name(with_bytes, without_bytes))
 
 
 def stored_landing(stored: Snapshot) -> Landing:

@@ -35,4 +35,6 @@ def daily_run_for_date(spark: SparkSession, data_dir: str, target: date = defaul
 
 def landing_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed files from which the ingest gets no row, with the reason, so they can be fetched again."""
-    return _ingested(spark, data_dir).read(daily.REJECTED_FILES).selectExpr(*FILE_COLUMNS, "file_name", "feed", "reason")
+    return _ingested(spark, data_dir).read(daily.REJECTED_FILES).selectExpr(
+        *FILE_COLUMNS, "file_name", "feed", "reason"
+    )

@@ -6,5 +6,6 @@ WITH expected AS (
     FROM landing_files
     GROUP BY exchange_id
 )
-SELECT exchange_id, table_name, coalesce(file_count, 0) AS file_count, coalesce(row_count, 0) AS row_count, needs_download
+SELECT exchange_id, table_name, coalesce(file_count, 0) AS file_count, coalesce(row_count, 0) AS row_count,
+       needs_download
 FROM expected LEFT JOIN (SELECT * FROM daily_ingest WHERE file_date = DATE '2025-01-03') USING (exchange_id, table_name)

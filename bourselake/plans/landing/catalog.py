@@ -26,7 +26,9 @@ _EXTENSION = literal(r"(?s)(?<=.)\.[^.]+\z")
 
 def catalog(files: DataFrame) -> DataFrame:
     """Add `extension`, `feed_name`, the `feed` whose reader takes the file, and `file_date`, all from its name."""
-    routes = " ".join(f"WHEN {matches('file_name', f'(?s){names}')} THEN '{feed}'" for feed, names in FEED_PATTERNS.items())
+    routes = " ".join(
+        f"WHEN {matches('file_name', f'(?s){names}')} THEN '{feed}'" for feed, names in FEED_PATTERNS.items()
+    )
     iso_text, named_text = (extract("file_name", f"({date_shape(form)})") for form in (ISO_DATE, NAMED_MONTH_DATE))
     return files.selectExpr(
         "*",

@@ -42,7 +42,8 @@ def manifest(days: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
 def mentioned_dates(files: DataFrame) -> DataFrame:
     """Return each `date_text` of the shape yyyy-MM-dd that stands anywhere in a file name of an exchange."""
     overlapping = literal(f"(?=({date_shape(ISO_DATE)}))")
-    return files.selectExpr("exchange_id", f"explode(regexp_extract_all(file_name, {overlapping})) AS date_text").distinct()
+    mentions = files.selectExpr("exchange_id", f"explode(regexp_extract_all(file_name, {overlapping})) AS date_text")
+    return mentions.distinct()
 
 
 def pending_days(days: DataFrame, files: DataFrame) -> DataFrame:

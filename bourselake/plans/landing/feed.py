@@ -54,7 +54,9 @@ def read_landing(spark: SparkSession, data_dir: str) -> Landing:
 
 def file_faults(files: DataFrame, reason: str) -> DataFrame:
     """Return one row of `FEED_FAULTS` with this reason for each file."""
-    return files.selectExpr(*FILE_COLUMNS, f"{literal(reason)} AS reason", "int(NULL) AS line_no", "string(NULL) AS line")
+    return files.selectExpr(
+        *FILE_COLUMNS, f"{literal(reason)} AS reason", "int(NULL) AS line_no", "string(NULL) AS line"
+    )
 
 
 def files_of(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:

@@ -54,7 +54,9 @@ REJECTED_ENTITIES = Table(
 )
 
 
-def master_rows(places: DataFrame, exchanges: DataFrame, industries: DataFrame, stocks: DataFrame) -> dict[str, DataFrame]:
+def master_rows(
+    places: DataFrame, exchanges: DataFrame, industries: DataFrame, stocks: DataFrame
+) -> dict[str, DataFrame]:
     """Return the rows that the master tables offer for the six entities that they hold."""
     return {
         "country": places.where("place_kind = 'country'").selectExpr(
@@ -88,7 +90,9 @@ def _checked(offered: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         if name in offered:
             rows = offered[name]
             for parent in entity.parents:
-                known = checked[parent].selectExpr(f"{parent}_id AS parent_id", f"{_is_sound(ENTITIES[parent])} AS accepted")
+                known = checked[parent].selectExpr(
+                    f"{parent}_id AS parent_id", f"{_is_sound(ENTITIES[parent])} AS accepted"
+                )
                 rows = with_parent_fault(rows, f"{parent}_id", known, f"{parent}_fault")
             checked[name] = rows
     return checked
@@ -134,7 +138,8 @@ def load_hierarchy(warehouse: Warehouse, offered: Mapping[str, DataFrame]) -> No
         for table in (REJECTED_ENTITIES, *(entity.table for entity in ENTITIES.values())):
             load.clear(table)
         for generation in GENERATIONS:
-            run_concurrently(load.spark, *(partial(_store, load, entity, checked[entity.name]) for entity in generation))
+            writes = (partial(_store, load, entity, checked[entity.name]) for entity in generation)
+            run_concurrently(load.spark, *writes)
 
 
 def load_counts(stored: Snapshot) -> DataFrame:
@@ -142,10 +147,15 @@ def load_counts(stored: Snapshot) -> DataFrame:
     outcomes = union_by_name(
         stored.spark.sql(f"SELECT explode(array({listed(map(literal, ENTITIES))})) AS entity"),
         stored.read(REJECTED_ENTITIES).selectExpr("entity", "false AS accepted"),
-        *(stored.read(entity.table).selectExpr(f"'{name}' AS entity", "true AS accepted") for name, entity in ENTITIES.items()),
+        *(
+            stored.read(entity.table).selectExpr(f"'{name}' AS entity", "true AS accepted")
+            for name, entity in ENTITIES.items()
+        ),
     )
     return outcomes.groupBy("entity").agg(
         *exprs(
-            "count(accepted) AS offered_rows", "count_if(accepted) AS stored_rows", "count_if(NOT accepted) AS rejected_rows"
+            "count(accepted) AS offered_rows",
+            "count_if(accepted) AS stored_rows",
+            "count_if(NOT accepted) AS rejected_rows",
         )
     )

@@ -18,11 +18,12 @@ def add_new_listings(load: Load, quotes: DataFrame, stocks: DataFrame, industrie
 
     Name and industry come from the symbol's latest quote, of the exchange with the least id if there are several.
     """
-    latest = "struct(company AS stock_name, exchange_id, sector_code AS industry_code)"
+    details = "struct(company AS stock_name, exchange_id, sector_code AS industry_code)"
+    latest = f"min_by({details}, (-unix_date(trade_date), exchange_id))"
     traded = (
         quotes.where("market = 'ready' AND sector_code IS NOT NULL")
         .groupBy("symbol")
-        .agg(*exprs("min(trade_date) AS first_seen", f"min_by({latest}, (-unix_date(trade_date), exchange_id)) AS latest"))
+        .agg(*exprs("min(trade_date) AS first_seen", f"{latest} AS latest"))
         .selectExpr("symbol", "first_seen", "latest.*", "1 AS stock_status")
     )
     industry = ["exchange_id", "industry_code"]

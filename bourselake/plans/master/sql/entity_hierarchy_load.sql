@@ -24,6 +24,7 @@ WITH master AS (
 )
 SELECT entity, count(stored) AS offered_rows, count(*) FILTER (stored) AS stored_rows,
        count(*) FILTER (NOT stored) AS rejected_rows
-FROM (SELECT unnest(['country', 'city', 'exchange', 'industry', 'stock', 'stock_facts', 'macro_view', 'meeting']) AS entity)
+FROM (SELECT unnest(['country', 'city', 'exchange', 'industry', 'stock', 'stock_facts', 'macro_view', 'meeting'])
+    AS entity)
 LEFT JOIN offered USING (entity)
 GROUP BY entity

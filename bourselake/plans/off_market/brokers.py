@@ -24,7 +24,9 @@ def _is_member_code(code: str) -> str:
 
 def member_names(brokers: DataFrame) -> DataFrame:
     """Reduce the broker list to one row per trimmed code, with the least of its names."""
-    return brokers.groupBy(*exprs(f"{trimmed('member_code')} AS member_code")).agg(*exprs("min(member_name) AS member_name"))
+    return brokers.groupBy(*exprs(f"{trimmed('member_code')} AS member_code")).agg(
+        *exprs("min(member_name) AS member_name")
+    )
 
 
 def between_members(trades: DataFrame) -> DataFrame:

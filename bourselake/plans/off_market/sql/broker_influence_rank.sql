@@ -24,4 +24,6 @@ WITH RECURSIVE edges AS (
     WHERE step < 20
     GROUP BY t.exchange_id, taker, step, n
 )
-SELECT exchange_id, code AS member_code, score, counterparties FROM scores JOIN members USING (exchange_id, code) WHERE step = 20
+SELECT exchange_id, code AS member_code, score, counterparties
+FROM scores JOIN members USING (exchange_id, code)
+WHERE step = 20

@@ -1,8 +1,10 @@
 -- uses: off_market_broker_trades, off_market_cross_trades
 WITH sides AS (
     SELECT exchange_id, trade_date, buyer AS code, trade_value AS bought FROM off_market_broker_trades
-    UNION ALL BY NAME SELECT exchange_id, trade_date, seller AS code, trade_value AS sold FROM off_market_broker_trades
-    UNION ALL BY NAME SELECT exchange_id, trade_date, member_code AS code, trade_value AS crossed FROM off_market_cross_trades
+    UNION ALL BY NAME
+    SELECT exchange_id, trade_date, seller AS code, trade_value AS sold FROM off_market_broker_trades
+    UNION ALL BY NAME
+    SELECT exchange_id, trade_date, member_code AS code, trade_value AS crossed FROM off_market_cross_trades
 ), months AS (
     SELECT exchange_id, date_trunc('month', trade_date)::DATE AS month_start, trim(code, e' \t\r\n') AS member_code,
            count(*) AS side_count,

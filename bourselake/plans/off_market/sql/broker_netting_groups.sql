@@ -10,7 +10,8 @@ WITH RECURSIVE sides AS MATERIALIZED (
     UNION
     SELECT r.exchange_id, r.settlement_date, r.member_code, s.other
     FROM reach r
-    JOIN sides s ON s.exchange_id = r.exchange_id AND s.settlement_date = r.settlement_date AND s.member_code = r.reached
+    JOIN sides s
+      ON s.exchange_id = r.exchange_id AND s.settlement_date = r.settlement_date AND s.member_code = r.reached
 )
 SELECT *
 FROM (SELECT exchange_id, settlement_date, member_code, min(reached) AS group_code, count(*)::INT AS group_size

@@ -20,7 +20,9 @@ DATE_FORMAT = "dd-MMM-yy"
 FIELDS = ("trade_date", "settlement_date", "member_code", "symbol", "company", "turnover", "rate", "trade_value")
 
 FIGURES = {"turnover": "bigint", "rate": PRICE, "trade_value": MONEY}
-_LEADING = {"file_id": "bigint", "line_no": "int", "exchange_id": "bigint", "trade_date": "date", "settlement_date": "date"}
+_LEADING = {
+    "file_id": "bigint", "line_no": "int", "exchange_id": "bigint", "trade_date": "date", "settlement_date": "date"
+}
 _TRAILING = {"symbol": "string", "company": "string", **FIGURES}
 
 BROKER_TRADES = daily_table("broker_trades", {**_LEADING, "buyer": "string", "seller": "string", **_TRAILING})

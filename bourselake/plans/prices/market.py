@@ -103,11 +103,12 @@ def industry_values(bars: DataFrame, stocks: DataFrame, industries: DataFrame) -
 def volume_quantiles(bars: DataFrame, stocks: DataFrame, industries: DataFrame) -> DataFrame:
     """Estimate quantiles of daily volume per exchange and month; stocks without an exchange form a null group."""
     levels = listed(map(str, VOLUME_QUANTILES.values()))
+    quantiles = f"percentile_approx(volume, array({levels}), {_QUANTILE_ACCURACY})"
     return (
         bars.where("volume > 0")
         .join(stock_exchanges(stocks, industries).select("stock_id", "exchange_id"), "stock_id", "left")
         .groupBy(*exprs("exchange_id", f"{month_start('trade_date')} AS month_start"))
-        .agg(*exprs("count(*) AS bar_count", f"percentile_approx(volume, array({levels}), {_QUANTILE_ACCURACY}) AS found"))
+        .agg(*exprs("count(*) AS bar_count", f"{quantiles} AS found"))
         .selectExpr(
             "exchange_id", "month_start", "bar_count",
             *(f"found[{index}] AS {name}" for index, name in enumerate(VOLUME_QUANTILES)),

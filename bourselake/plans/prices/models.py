@@ -77,7 +77,8 @@ def forecast_volume(bars: DataFrame, test_start: date) -> Forecast:
         .where("previous_log_volume IS NOT NULL")
     )
     is_test = f"trade_date >= {literal(test_start)}"
-    change = fit_least_squares(history.where(f"NOT {is_test}"), list(VOLUME_LEVELS), "(log_volume - previous_log_volume)")
+    training = history.where(f"NOT {is_test}")
+    change = fit_least_squares(training, list(VOLUME_LEVELS), "(log_volume - previous_log_volume)")
     forecasts = history.where(is_test).selectExpr(
         *BAR, "log_volume", "previous_log_volume", f"previous_log_volume + {change} AS predicted_log_volume"
     )

@@ -12,7 +12,8 @@ WITH RECURSIVE moves AS (
     FROM moves
     WINDOW so_far AS (PARTITION BY stock_id ORDER BY n)
 ), steps AS (
-    SELECT stock_id, trade_date, n, price AS ema_12, price AS ema_26, NULL::DOUBLE AS mean_gain, NULL::DOUBLE AS mean_loss
+    SELECT stock_id, trade_date, n, price AS ema_12, price AS ema_26, NULL::DOUBLE AS mean_gain,
+           NULL::DOUBLE AS mean_loss
     FROM seeded
     WHERE n = 1
     UNION ALL

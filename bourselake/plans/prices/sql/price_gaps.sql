@@ -5,5 +5,6 @@ WITH steps AS (
     QUALIFY trade_date - previous_date > 1
 )
 SELECT stock_id, min(missing) AS gap_start, max(missing) AS gap_end, count(*)::INT AS missing_days
-FROM steps JOIN (SELECT DISTINCT trade_date AS missing FROM winning_bars) ON missing > previous_date AND missing < trade_date
+FROM steps JOIN (SELECT DISTINCT trade_date AS missing FROM winning_bars)
+  ON missing > previous_date AND missing < trade_date
 GROUP BY stock_id, trade_date

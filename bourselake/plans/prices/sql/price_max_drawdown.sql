@@ -1,6 +1,7 @@
 -- uses: winning_bars
 WITH closes AS (
-    SELECT stock_id, trade_date, (close_price::DECIMAL(30, 4) * 10000)::HUGEINT AS ticks FROM winning_bars WHERE close_price > 0
+    SELECT stock_id, trade_date, (close_price::DECIMAL(30, 4) * 10000)::HUGEINT AS ticks
+    FROM winning_bars WHERE close_price > 0
 ), peaks AS (
     SELECT *, max(ticks) OVER (PARTITION BY stock_id ORDER BY trade_date) AS peak FROM closes
 ), troughs AS (

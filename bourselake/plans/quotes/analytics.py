@@ -33,7 +33,13 @@ def top_movers(quotes: DataFrame, count: int = 10) -> DataFrame:
         .where("score > 0")
     )
     return top_per_group(entries, [*MARKET_DAY, "list_name"], "score DESC, symbol", count, "list_rank").selectExpr(
-        *MARKET_DAY, "list_name", "list_rank", "symbol", "close_price", f"try_cast(change AS {PRICE}) AS change_pct", "volume"
+        *MARKET_DAY,
+        "list_name",
+        "list_rank",
+        "symbol",
+        "close_price",
+        f"try_cast(change AS {PRICE}) AS change_pct",
+        "volume",
     )
 
 

@@ -13,7 +13,8 @@ WITH traded AS (
     UNION ALL SELECT *, 'most_active', volume FROM traded
 )
 SELECT exchange_id, trade_date, list_name,
-       row_number() OVER (PARTITION BY exchange_id, trade_date, list_name ORDER BY score DESC, symbol)::INT AS list_rank,
+       row_number() OVER (PARTITION BY exchange_id, trade_date, list_name ORDER BY score DESC, symbol)::INT
+           AS list_rank,
        symbol, close_price, change_pct, volume
 FROM entries
 QUALIFY list_rank <= 10

@@ -5,7 +5,8 @@ WITH futures AS (
     WHERE market = 'futures'
 )
 SELECT f.exchange_id, f.trade_date, f.symbol, underlying, f.close_price AS futures_close, r.close_price AS ready_close,
-       CASE WHEN f.close_price > 0 AND r.close_price > 0 THEN (f.close_price - r.close_price)::DECIMAL(18, 4) END AS basis,
+       CASE WHEN f.close_price > 0 AND r.close_price > 0 THEN (f.close_price - r.close_price)::DECIMAL(18, 4) END
+           AS basis,
        basis::DOUBLE / r.close_price::DOUBLE AS basis_ratio
 FROM futures f
 LEFT JOIN daily_quotes_upsert r

@@ -10,5 +10,6 @@ WITH days AS (
     WHERE market = 'ready' AND close_price > 0 AND ldcp > 0
     GROUP BY ALL
 )
-SELECT *, (sum(advancers - decliners) OVER (PARTITION BY exchange_id ORDER BY trade_date))::BIGINT AS advance_decline_line
+SELECT *, (sum(advancers - decliners) OVER (PARTITION BY exchange_id ORDER BY trade_date))::BIGINT
+           AS advance_decline_line
 FROM days

@@ -14,7 +14,9 @@ from bourselake.operators.ranking import first_per_group
 from bourselake.plans.reports.sections import POSITION
 
 # The macro view's figures that the quotes can confirm, and the breadth column that each should equal.
-_CONFIRMABLE = {"advancers": "advancers", "decliners": "decliners", "neutral": "unchanged", "traded_volume": "traded_volume"}
+_CONFIRMABLE = {
+    "advancers": "advancers", "decliners": "decliners", "neutral": "unchanged", "traded_volume": "traded_volume"
+}
 
 
 def _comparable(name: str) -> str:
@@ -47,7 +49,9 @@ def reconcile_macro_view(macro_view: DataFrame, breadth: DataFrame) -> DataFrame
         *exprs(*(f"IF(count({name}) = count(*), sum({name}), NULL) AS {name}" for name in _CONFIRMABLE))
     )
     counted = breadth.selectExpr(
-        "exchange_id", "trade_date AS report_date", *(f"{column} AS counted_{name}" for name, column in _CONFIRMABLE.items())
+        "exchange_id",
+        "trade_date AS report_date",
+        *(f"{column} AS counted_{name}" for name, column in _CONFIRMABLE.items()),
     )
     return printed.join(counted, ["exchange_id", "report_date"], "left").selectExpr(
         *printed.columns, *(f"{name} - counted_{name} AS {name}_diff" for name in _CONFIRMABLE)
@@ -59,8 +63,9 @@ def price_reaction(calendar: DataFrame, bars: DataFrame) -> DataFrame:
 
     Meeting days are slotted into the stock's own timeline, which holds at most one row per date.
     """
+    meeting_days = calendar.where("stock_id IS NOT NULL").selectExpr("stock_id", "date(meeting_at) AS day").distinct()
     timeline = union_by_name(
-        calendar.where("stock_id IS NOT NULL").selectExpr("stock_id", "date(meeting_at) AS day", "true AS meets").distinct(),
+        meeting_days.selectExpr("*", "true AS meets"),
         bars.where("close_price > 0").selectExpr("stock_id", "trade_date AS day", "close_price"),
     )
     other_closes = f"IGNORE NULLS {over(['stock_id'], 'day')}"

@@ -38,7 +38,9 @@ MACRO_METRICS = {
     "total": ("Total", "bigint"),
 }
 # The six-month summary: the figures that follow the month, in order.
-MONTHLY_FIGURES = ("listed_capital", "market_cap", "ready_turnover", "futures_turnover", "lead_index", "all_share_index")
+MONTHLY_FIGURES = (
+    "listed_capital", "market_cap", "ready_turnover", "futures_turnover", "lead_index", "all_share_index"
+)
 
 REPORT = (*FILE_COLUMNS, "report_date", "arrived_at")
 POSITION = ("page_no", "table_no", "row_no")
@@ -47,12 +49,16 @@ POSITION = ("page_no", "table_no", "row_no")
 def reports(landing: Landing) -> DataFrame:
     """Return the report files, dated by their PDF metadata (`D:yyyyMMdd...`)."""
     report_date = parse_date("substr(creation_date_raw, 3, 8)", "yyyyMMdd")
-    return landing.files.where("feed = 'report'").selectExpr(*FILE_COLUMNS, f"{report_date} AS report_date", "arrived_at")
+    return landing.files.where("feed = 'report'").selectExpr(
+        *FILE_COLUMNS, f"{report_date} AS report_date", "arrived_at"
+    )
 
 
 def section_pages(landing: Landing) -> DataFrame:
     """List the pages that carry each section's title; page 1, the table of contents, never counts."""
-    titled = listed(f"IF(contains(page_text, {literal(title)}), {number}, NULL)" for number, title in SECTION_TITLES.items())
+    titled = listed(
+        f"IF(contains(page_text, {literal(title)}), {number}, NULL)" for number, title in SECTION_TITLES.items()
+    )
     return (
         landing.pages.where("page_no != 1")
         .selectExpr("file_id", "page_no", f"explode(array({titled})) AS section_no")
@@ -60,7 +66,9 @@ def section_pages(landing: Landing) -> DataFrame:
         .groupBy("file_id", "section_no")
         .agg(
             *exprs(
-                "sort_array(collect_set(page_no)) AS page_nos", "min(page_no) AS first_page", "max(page_no) AS last_page"
+                "sort_array(collect_set(page_no)) AS page_nos",
+                "min(page_no) AS first_page",
+                "max(page_no) AS last_page",
             )
         )
         .join(reports(landing), "file_id")

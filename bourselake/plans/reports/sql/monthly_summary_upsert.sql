@@ -9,7 +9,8 @@ SELECT exchange_id, month_start, report_date,
        listed_capital, market_cap, ready_turnover, futures_turnover, lead_index, all_share_index,
        greatest(count(DISTINCT listed_capital) OVER same_month, count(DISTINCT market_cap) OVER same_month,
                 count(DISTINCT ready_turnover) OVER same_month, count(DISTINCT futures_turnover) OVER same_month,
-                count(DISTINCT lead_index) OVER same_month, count(DISTINCT all_share_index) OVER same_month) > 1 AS restated
+                count(DISTINCT lead_index) OVER same_month, count(DISTINCT all_share_index) OVER same_month) > 1
+                    AS restated
 FROM statements
 WINDOW same_month AS (PARTITION BY exchange_id, month_start)
 QUALIFY row_number() OVER (

@@ -8,7 +8,8 @@ WITH page AS (
 ), figures AS (
     SELECT file_id, exchange_id, report_date, place, replace(filled[1], ',', '') AS label,
            unnest(['Main Board', 'GEM Board']) AS board,
-           regexp_extract(replace(unnest([filled[2], filled[4]]), ',', ''), '^[ \t\r\n]*(-?\d+(\.\d+)?)[ \t\r\n]*$', 1) AS figure
+           regexp_extract(
+               replace(unnest([filled[2], filled[4]]), ',', ''), '^[ \t\r\n]*(-?\d+(\.\d+)?)[ \t\r\n]*$', 1) AS figure
     FROM page
     WHERE len(filled) = 4 AND (stop IS NULL OR place < stop)
 )

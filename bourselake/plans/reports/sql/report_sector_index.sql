@@ -15,7 +15,8 @@ WITH before_marker AS (
     WINDOW page AS (PARTITION BY file_id, page_no ORDER BY place)
     QUALIFY row_number() OVER page > 1
 ), by_column AS (
-    SELECT *, 1 + list_position(header[2:], 'Sector Name') AS name_column, generate_subscripts(header, 1)::INT AS column_no
+    SELECT *, 1 + list_position(header[2:], 'Sector Name') AS name_column,
+           generate_subscripts(header, 1)::INT AS column_no
     FROM headed
 )
 SELECT file_id, page_no, table_no, row_no, column_no, exchange_id, report_date,

@@ -16,7 +16,12 @@ _REPORT = {"exchange_id": "bigint", "report_date": "date"}
 _POSITION = {"file_id": "bigint", **dict.fromkeys(sections.POSITION, "int")}
 
 SECTION_COLUMNS = {
-    "file_id": "bigint", "section_no": "int", **_REPORT, "page_nos": "array<int>", "first_page": "int", "last_page": "int",
+    "file_id": "bigint",
+    "section_no": "int",
+    **_REPORT,
+    "page_nos": "array<int>",
+    "first_page": "int",
+    "last_page": "int",
 }
 MACRO_COLUMNS = {
     "file_id": "bigint", "board": "string", **_REPORT,
@@ -26,7 +31,9 @@ MEETING_COLUMNS = {
     **_POSITION, **_REPORT,
     "symbol": "string", "company": "string", "meeting_at": "timestamp_ntz", "city": "string", "subject": "string",
 }
-SECTOR_COLUMNS = {**_POSITION, "column_no": "int", **_REPORT, "sector_name": "string", "measure": "string", "figure": MONEY}
+SECTOR_COLUMNS = {
+    **_POSITION, "column_no": "int", **_REPORT, "sector_name": "string", "measure": "string", "figure": MONEY
+}
 SIX_MONTH_COLUMNS = {
     "file_id": "bigint", "table_no": "int", "row_no": "int", **_REPORT,
     "month_label": "string", **dict.fromkeys(sections.MONTHLY_FIGURES, MONEY),

@@ -2,7 +2,8 @@
 WITH days AS (
     SELECT q.exchange_id, trade_date, d.index_date AS weights_date, count(*) AS member_count,
            sum(index_weight) AS covered_weight,
-           sum(index_weight::DOUBLE * (close_price::DOUBLE / ldcp::DOUBLE - 1)) / sum(index_weight)::DOUBLE AS index_return
+           sum(index_weight::DOUBLE * (close_price::DOUBLE / ldcp::DOUBLE - 1)) / sum(index_weight)::DOUBLE
+               AS index_return
     FROM daily_quotes_upsert q
     ASOF JOIN (SELECT DISTINCT exchange_id, index_date FROM index_snapshots) d
       ON d.exchange_id = q.exchange_id AND trade_date > d.index_date

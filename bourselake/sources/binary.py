@@ -38,7 +38,8 @@ def expand_files(
 ) -> DataFrame:
     """Call `read` with each row's `inputs`, and return the records it yields beside the row's other columns.
 
-    This is for formats that Spark cannot open itself. Records are dictionaries with some of `columns`; the rest are null.
+    This is for formats that Spark cannot open itself. Records are dictionaries with some of `columns`; the
+    rest are null.
     """
     kept = files.drop(*inputs).schema
     added = StructType.fromDDL(ddl(columns))

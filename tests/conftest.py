@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         # The tests run many tiny jobs, for which the quick compiler alone is faster.
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

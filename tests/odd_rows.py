@@ -24,7 +24,9 @@ from tests.builders import (
 
 EXCHANGE = 7001
 MACRO, MEETINGS, SECTORS, SIX_MONTHS = SECTION_TITLES.values()
-NUMBERS = ("1e5", "+1", ".5", "5.", "1,000", " 7\t", "2.5", "-2.5", "0.00005", "9" * 15, "9" * 25, "NaN", "-", " ", "0", "٣")
+NUMBERS = (
+    "1e5", "+1", ".5", "5.", "1,000", " 7\t", "2.5", "-2.5", "0.00005", "9" * 15, "9" * 25, "NaN", "-", " ", "0", "٣"
+)
 
 
 def _flows() -> dict[str, list[dict]]:
@@ -33,7 +35,9 @@ def _flows() -> dict[str, list[dict]]:
     grand_total = (" ", "---", "---", "GRAND-TOTAL", *subtotal[4:])
     no_data = (None, None, None, None, *["0"] * 7)
     figures = (*NUMBERS, "(1,234.56789)", "(-5)", "(12", "Rs. 12", "12%", "1.2.3", "5-", "(1)(2)", "()", None)
-    markets = ("FUTURE CONTRACT-jan", "FUTURE CONTRACT-JANB", "A FUTURE CONTRACT-DEC B", "FUTURE CONTRACT-", " ", " LOT\t")
+    markets = (
+        "FUTURE CONTRACT-jan", "FUTURE CONTRACT-JANB", "A FUTURE CONTRACT-DEC B", "FUTURE CONTRACT-", " ", " LOT\t"
+    )
     files = {
         "fipi/2024/1-3-2024fipi.csv": [a, b, subtotal, subtotal, (*a[:3], *subtotal[3:]), b, grand_total, a],
         "fipi/2024/04-03-2024FIPI.csv": [a, b, b, a],
@@ -57,9 +61,16 @@ def _flows() -> dict[str, list[dict]]:
     }
     rows = [row for path, lines in files.items() for row in flow_file(path, lines, EXCHANGE)]
     rows += flow_file("fipi/2024/05-03-2024Fipi (1).csv", [no_data], EXCHANGE, LATE)
-    keys = (("client_type", " ODD FUNDS"), ("client_type", "ODD FUNDS\n"), ("sector", "X1"), ("sector", "X2"), ("sector", None))
+    keys = (
+        ("client_type", " ODD FUNDS"),
+        ("client_type", "ODD FUNDS\n"),
+        ("sector", "X1"),
+        ("sector", "X2"),
+        ("sector", None),
+    )
     lookups = [
-        {"lookup_id": lookup_id, "lookup_kind": kind, "lookup_key": key} for lookup_id, (kind, key) in enumerate(keys, 900)
+        {"lookup_id": lookup_id, "lookup_kind": kind, "lookup_key": key}
+        for lookup_id, (kind, key) in enumerate(keys, 900)
     ]
     # Combinations whose market type is gone; no new market type may inherit one of them.
     dangling = [
@@ -90,7 +101,8 @@ def _prices() -> dict[str, list[dict]]:
         " 03-jUN-2024\t", "4-Jun-2024", "31-Jun-2024", "05-June-2024", "2024-6-6", "2024-06-07 ", "29-Feb-2023",
         "29-Feb-2024", "2022-02-01", "2024-06-10x", None,
     )
-    junk = [bar("JUNK", day, number, number) for day, number in zip(days, NUMBERS)] + [bar("JUNK", day, 9) for day in dates]
+    junk = [bar("JUNK", day, number, number) for day, number in zip(days, NUMBERS)]
+    junk += [bar("JUNK", day, 9) for day in dates]
     strays = [bar(symbol, days[0], 1) for symbol in ("junk", " JUNK\t", None, "jünk")]
     rows += 2 * price_file("JUNK_1.csv", junk + strays)
     rows += price_file("JUNK_2.csv", [bar("JUNK", days[6], "2.50", 3), bar("JUNK", days[5], None)], LATE)
@@ -120,8 +132,11 @@ def _text_files() -> list[dict]:
         '02JAN2025|"NEW|601|"Quoted, Ltd.\r',
         *(quote("31DEC2024", f"N{index}", number, volume=number) for index, number in enumerate(NUMBERS)),
     )
-    second = summary(quote("03JAN2025", "ODDA", 9, 12), quote("03JAN2025", "ODDC", 9), quote("03JAN2025", "ODDA-JAN", 9, 13, 40))
-    there, back = "{},06-Jan-25,(+) 901 (-) 902,ODDA,A,10,5,50".format, "{},06-Jan-25,(+) 902 (-) 901,ODDA,A,10,6,60".format
+    second = summary(
+        quote("03JAN2025", "ODDA", 9, 12), quote("03JAN2025", "ODDC", 9), quote("03JAN2025", "ODDA-JAN", 9, 13, 40)
+    )
+    there = "{},06-Jan-25,(+) 901 (-) 902,ODDA,A,10,5,50".format
+    back = "{},06-Jan-25,(+) 902 (-) 901,ODDA,A,10,6,60".format
     trades = off_market_file(
         [
             there("20-Dec-24"), there("20-Dec-24"), back("20-Dec-24"), there("27-dec-24"), back(" 04-Jan-25 "),
@@ -150,10 +165,17 @@ def _text_files() -> list[dict]:
         "omts2025-01-03.CSV": f'CROSS\r\n{line}\r\n\r\n\r\n{line}\r\n" CROSS",x\r\n{line}'.encode(),
         "omts2025-01-13.csv": b"",
         "omts.csv": None,
-        **dict.fromkeys((".csv", "a.", "..z", "Ünï 2025-02-30 01-Jan-2025.ÄB", "12025-01-0925-01-10", "x08-jan-2025"), b"x"),
+        **dict.fromkeys(
+            (".csv", "a.", "..z", "Ünï 2025-02-30 01-Jan-2025.ÄB", "12025-01-0925-01-10", "x08-jan-2025"), b"x"
+        ),
     }
-    files = [landed(file_id, name, content, EARLY, EXCHANGE) for file_id, (name, content) in enumerate(contents.items(), -100)]
-    return [*files, landed(-200, "mkt_summary2025-01-02 (1).Z", summary(quote("02JAN2025", "ODDB", "")), LATE, EXCHANGE)]
+    files = [
+        landed(file_id, name, content, EARLY, EXCHANGE)
+        for file_id, (name, content) in enumerate(contents.items(), -100)
+    ]
+    return [
+        *files, landed(-200, "mkt_summary2025-01-02 (1).Z", summary(quote("02JAN2025", "ODDB", "")), LATE, EXCHANGE)
+    ]
 
 
 def _workbooks() -> tuple[list[dict], list[dict]]:
@@ -161,11 +183,17 @@ def _workbooks() -> tuple[list[dict], list[dict]]:
     weights = ["ORD SHARES", "SYMBOL", None, "IDX WT %", "SYMBOL"]
     sheets = {
         "fut_opn_int2024-12-20.xls": (2, [*headings, [None, "ODDA-JAN", "", "5", "1,0", "-", "1.5", "1", None]]),
-        "fut_opn_int2025-01-02.xls": (2, [*headings, ["1", "ODDA-JAN", "C", *"71111"], ["1", "", "C", *"11111"], [], ["1"]]),
-        "fut_opn_int2025-01-03.xls": (2, [*headings, ["1", "ODDA-JAN", "C", *"81111"], ["1", "ODDA-JAN", None, *"11111"]]),
+        "fut_opn_int2025-01-02.xls": (
+            2, [*headings, ["1", "ODDA-JAN", "C", *"71111"], ["1", "", "C", *"11111"], [], ["1"]]
+        ),
+        "fut_opn_int2025-01-03.xls": (
+            2, [*headings, ["1", "ODDA-JAN", "C", *"81111"], ["1", "ODDA-JAN", None, *"11111"]]
+        ),
         "fut_opn_int.xls": (2, [*headings, ["1", "ODDA-JAN", "C", *"11111"]]),
         "fut_opn_int2025-01-06.xls": (1, headings),
-        "indhist30-Dec-2024.xls": (1, [weights, ["1", "ODDA", "", "60"], ["1", "ODDC", "", "40"], ["1", "ODDA", "", "50"]]),
+        "indhist30-Dec-2024.xls": (
+            1, [weights, ["1", "ODDA", "", "60"], ["1", "ODDC", "", "40"], ["1", "ODDA", "", "50"]]
+        ),
         "xindhistindhist2025-01-02.a.xls": (1, [weights, ["1", "ODDA", "", "30"], ["x", "ODDB"], [], ["1", ""]]),
         "2025-01-03.xls": (1, [weights, ["1", "ODDC", "", "1"]]),
         "indhist2025-01-06.xls": (1, [weights]),
@@ -177,7 +205,9 @@ def _workbooks() -> tuple[list[dict], list[dict]]:
 
 
 def _report(file_id: int, figure: str) -> tuple[list[dict], list[dict]]:
-    texts = pages(file_id, MACRO + MEETINGS, MACRO, MEETINGS, None, f"x{MEETINGS}{MACRO}", SECTORS, SECTORS + SIX_MONTHS)
+    texts = pages(
+        file_id, MACRO + MEETINGS, MACRO, MEETINGS, None, f"x{MEETINGS}{MACRO}", SECTORS, SECTORS + SIX_MONTHS
+    )
     times = ("00:30", "23:59", "24:00", "12:00 AM", "12:30 PM", "13:00 PM", "9:00", " 09:00 ", "TBA", "")
     macro = [
         ["Total", "1"], ["Market, Cap", None, "1,5.25", "", "-"], ["Market Cap", "2", "", "2"], [],
@@ -199,7 +229,8 @@ def _report(file_id: int, figure: str) -> tuple[list[dict], list[dict]]:
         ["May 2020", *"55555", SIX_MONTH_END.replace(" ", "\n ")], ["Jun 2020", *"666666"],
     ]
     rows = grid(file_id, 2, macro) + grid(file_id, 2, [["Neutral", "1", "", "1"]], 1, False)
-    rows += grid(file_id, 3, meetings) + grid(file_id, 4, [["No.", "Company"], ["1", "Only"]]) + grid(file_id, 5, [[], []])
+    rows += grid(file_id, 3, meetings) + grid(file_id, 4, [["No.", "Company"], ["1", "Only"]])
+    rows += grid(file_id, 5, [[], []])
     rows += grid(file_id, 6, sectors) + grid(file_id, 6, sectors[1:], 1, False)
     rows += grid(file_id, 7, sectors, 0, False) + grid(file_id, 7, months, 1)
     return texts, rows
@@ -217,7 +248,9 @@ def odd_tables() -> dict[str, list[dict]]:
     return {
         **_flows(),
         **_prices(),
-        "landing_files": [*_text_files(), *workbooks, *reports, landed(-404, "undecoded.pdf", exchange_id=EXCHANGE + 2)],
+        "landing_files": [
+            *_text_files(), *workbooks, *reports, landed(-404, "undecoded.pdf", exchange_id=EXCHANGE + 2)
+        ],
         "doc_pages": [page for texts, _ in contents for page in texts],
         "doc_grid": [*sheets, *(row for _, rows in contents for row in rows)],
         "places": [

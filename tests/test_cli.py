@@ -26,7 +26,7 @@ def test_flows_go_from_csv_folders_and_lists_to_sql(spark, run, tmp_path):
     write_files(
         tmp_path,
         {
-            "flows/fipi/2024/01-03-2024Fipi.csv": 'header\n"FUNDS ","S1","Kilns","REGULAR","0","0","(1)","(1)","(1)","(1)","(1,250)"\n',
+            "flows/fipi/2024/01-03-2024Fipi.csv": 'header\nFUNDS ,S1,Kilns,REGULAR,0,0,(1),(1),(1),(1),"(1,250)"\n',
             "clients.csv": ",name\n0,FUNDS \n",
             "sectors.csv": ",SECTOR NAME,SEC CODE\n0,Kilns,S1\n1,,\n",
         },
@@ -34,7 +34,8 @@ def test_flows_go_from_csv_folders_and_lists_to_sql(spark, run, tmp_path):
     source = ("--input", tmp_path / "no tables")
     run("add-lookups", "client_type", tmp_path / "clients.csv", "--key-column", "name", *source)
     run("add-lookups", "sector", tmp_path / "sectors.csv", "--key-column", "SEC CODE", *source)
-    run("load-flows", "--folder", tmp_path / "flows", "--exchange-id", 3, "--load-date", "2025-03-01", "--user", 8, *source)
+    audit = ("--load-date", "2025-03-01", "--user", 8)
+    run("load-flows", "--folder", tmp_path / "flows", "--exchange-id", 3, *audit, *source)
     run("sql", "SELECT exchange_id, usd, added_date, added_by FROM flow_fact", "--output", tmp_path / "result")
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(3, -1250, date(2025, 3, 1), 8)]
 

@@ -64,16 +64,20 @@ def test_bad_files_are_rejected_with_reasons_and_tried_again(spark, warehouse, t
         daily.ingest_new_files(load, read_landing(spark, str(tmp_path)))
     assert tuples(load.read(daily.LOADED_FILES), "file_id") == [(1,), (2,), (7,)]
     assert tuples(load.read(daily.REJECTED_FILES), "file_id") == [(3,), (4,), (5,), (6,), (8,)]
-    assert tuples(load.read(FEED_FAULTS), "file_id", "line") == [(2, "a footnote"), (3, None), (4, None), (6, None), (8, None)]
+    assert tuples(load.read(FEED_FAULTS), "file_id", "line") == [
+        (2, "a footnote"), (3, None), (4, None), (6, None), (8, None)
+    ]
     assert tuples(load.read(BROKER_TRADES), "buyer", "seller", "company") == [("007", "120", None)]
     assert load.read(READY_MARKET).inputFiles() == quote_files
 
 
 def test_the_daily_run_replaces_its_date_and_keeps_the_others(spark, warehouse, tmp_path):
     stored = [summary_file(1, "2025-01-02", 2), summary_file(2, "2025-01-03", 3), summary_file(3, "2025-01-03", 3)]
+    corrected = [summary_file(2, "2025-01-03", 4), summary_file(5, "2025-01-06", 6)]
+    earlier = read_landing(spark, deliver(tmp_path / "earlier", landing_files=stored))
+    now = read_landing(spark, deliver(tmp_path / "now", landing_files=corrected))
     with warehouse.load() as load:
-        daily.ingest_new_files(load, read_landing(spark, deliver(tmp_path / "a", landing_files=stored)), [MARKET_SUMMARY])
-    now = read_landing(spark, deliver(tmp_path / "b", landing_files=[summary_file(2, "2025-01-03", 4), summary_file(5, "2025-01-06", 6)]))
+        daily.ingest_new_files(load, earlier, [MARKET_SUMMARY])
     with warehouse.load() as load:
         daily.reload_date(load, now, date(2025, 1, 3))
     assert tuples(warehouse.read(READY_MARKET), "file_id", "close_price") == [(1, 2), (2, 4)]
@@ -94,7 +98,9 @@ def test_an_old_report_that_arrives_late_overwrites_nothing(spark, warehouse, tm
         with warehouse.load() as load:
             series.upsert_meetings(load, sections.board_meetings(found), stocks)
             series.upsert_months(load, sections.six_month_summary(found))
-    assert tuples(load.read(series.MEETING_CALENDAR), "subject", "day(first_announced)", "day(last_announced)") == [("3", 2, 3)]
+    assert tuples(load.read(series.MEETING_CALENDAR), "subject", "day(first_announced)", "day(last_announced)") == [
+        ("3", 2, 3)
+    ]
     assert tuples(load.read(series.MONTHLY_SUMMARY), "listed_capital", "restated") == [(3, True)]
 
 
@@ -104,8 +110,12 @@ def test_quotes_and_listings_merged_again_stay_the_same(spark, warehouse, tmp_pa
         data_dir = deliver(tmp_path, landing_files=[file])
         with warehouse.load() as load:
             current.upsert_quotes(load, read_landing(spark, data_dir).files)
-            listings.add_new_listings(load, load.read(current.DAILY_QUOTES), *read_tables(spark, data_dir, "stocks", "industries"))
-        states.append((tuples(load.read(current.DAILY_QUOTES), "close_price"), tuples(load.read(listings.STOCK_MASTER))))
+            listings.add_new_listings(
+                load, load.read(current.DAILY_QUOTES), *read_tables(spark, data_dir, "stocks", "industries")
+            )
+        states.append(
+            (tuples(load.read(current.DAILY_QUOTES), "close_price"), tuples(load.read(listings.STOCK_MASTER)))
+        )
     assert states[0] == states[1]
     assert states[0][0] == [(9,)] and len(states[0][1]) == 1
 
@@ -129,7 +139,11 @@ def test_reloading_entities_stores_no_row_twice_and_leaves_no_orphan(spark, ware
 
 def test_download_folders_are_taken_in_once_and_left_unchanged(spark, warehouse, tmp_path):
     def decoder(_, content):
-        return Document(rows=[GridRow(1, 0, True, 0, ["SYMBOL", "IDX WT %", "ORD SHARES"]), GridRow(1, 0, True, 1, [content.decode()])])
+        return Document(
+            rows=[
+                GridRow(1, 0, True, 0, ["SYMBOL", "IDX WT %", "ORD SHARES"]), GridRow(1, 0, True, 1, [content.decode()])
+            ]
+        )
 
     folder = tmp_path / "downloads"
     folder.mkdir()

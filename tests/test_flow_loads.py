@@ -73,7 +73,9 @@ def test_the_star_load_resumes_repeats_and_recovers_quarantined_rows(spark, ware
     load_star(warehouse, data_dir)
     assert tuples(warehouse.read(star.FLOW_COMBOS)) == combos
     assert tuples(warehouse.read(star.FLOW_FACT), "combo_id", "added_by") == [(9, 7), (combos[1][0], 7)]
-    assert tuples(warehouse.read(star.UNMAPPED_FLOWS), "client_type", *star.MISSING_FLAGS) == [("BANKS", True, False, False)]
+    assert tuples(warehouse.read(star.UNMAPPED_FLOWS), "client_type", *star.MISSING_FLAGS) == [
+        ("BANKS", True, False, False)
+    ]
 
     banks = frame(spark, "lookup_kind string, lookup_key string, description string", [("client_type", "BANKS", None)])
     with warehouse.load() as load:
@@ -87,9 +89,13 @@ def test_the_star_load_resumes_repeats_and_recovers_quarantined_rows(spark, ware
 
 def test_a_day_holds_its_latest_file_whatever_the_order_of_merging(spark, warehouse, tmp_path):
     deliveries = [
-        flow_file(FOREIGN, [flow("FUNDS", "S1", "REGULAR", "1")] * 2) + flow_file(LOCAL, [flow("BANKS", "S1", "REGULAR")]),
+        flow_file(FOREIGN, [flow("FUNDS", "S1", "REGULAR", "1")] * 2) + flow_file(
+            LOCAL, [flow("BANKS", "S1", "REGULAR")]
+        ),
         flow_file("fipi/2024/01-03-2024Fipi (1).csv", [flow("FUNDS", "S1", "REGULAR", "4")], arrived_at=LATE),
-        flow_file("fipi/old/01-03-2024Fipi.csv", [flow("FUNDS", "S1", "REGULAR", "8")], arrived_at=datetime(2024, 3, 1)),
+        flow_file(
+            "fipi/old/01-03-2024Fipi.csv", [flow("FUNDS", "S1", "REGULAR", "8")], arrived_at=datetime(2024, 3, 1)
+        ),
     ]
     for number, rows in enumerate([deliveries[0], deliveries[1], deliveries[1] + deliveries[2]]):
         lines = read_table(spark, deliver(tmp_path / str(number), flow_rows=rows), "flow_rows")

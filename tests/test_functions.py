@@ -57,7 +57,11 @@ def test_dates_must_fit_a_format_and_the_calendar(spark):
     real = dict.fromkeys(["29-Feb-2024", " 29-fEB-2024\t", "2024-02-29"], date(2024, 2, 29))
     unreal = [None, "29-Feb-2023", "9-Feb-2024", "29-February-2024", "2024-2-29", "2024-02-29 10:00", "0000-01-01"]
     check(spark, parse_date("text", "dd-MMM-yyyy", "yyyy-MM-dd"), real | dict.fromkeys(unreal))
-    check(spark, parse_date("text", "dd-MMM-yy", "MMM yyyy"), {"01-Jan-99": date(2099, 1, 1), "mar 2024": date(2024, 3, 1)})
+    check(
+        spark,
+        parse_date("text", "dd-MMM-yy", "MMM yyyy"),
+        {"01-Jan-99": date(2099, 1, 1), "mar 2024": date(2024, 3, 1)},
+    )
 
 
 def test_times_of_day_ignore_daylight_saving(spark):
@@ -94,7 +98,9 @@ def test_badly_quoted_csv_lines_are_read_like_the_standard_library_does(spark):
 
 def test_trailing_extremes_equal_a_sliding_frame(spark):
     dice = random.Random(8)
-    days = [(1, date(1969, 6, 1) + timedelta(days=offset), dice.randrange(99)) for offset in dice.sample(range(400), 150)]
+    days = [
+        (1, date(1969, 6, 1) + timedelta(days=offset), dice.randrange(99)) for offset in dice.sample(range(400), 150)
+    ]
     sliding = "OVER (PARTITION BY key ORDER BY day RANGE 6 PRECEDING)"
     same = " AND ".join(
         f"{trailing_extreme(kind, 'value', ['key'], 'day', 7)} = {kind}(value) {sliding}" for kind in ("max", "min")

@@ -27,7 +27,9 @@ def test_a_changed_bar_changes_no_forecast_up_to_its_own_date(spark):
     volumes = random.Random(6).choices(range(100, 900), k=40)
     changed = [*volumes[:35], 10**9, *volumes[36:]]
     before, after = (forecast_volume(frame(spark, BARS, history(1, series)), DAYS[30]) for series in (volumes, changed))
-    first, second = ([value for _, value in tuples(f.rows, "trade_date", "predicted_log_volume")] for f in (before, after))
+    first, second = (
+        [value for _, value in tuples(f.rows, "trade_date", "predicted_log_volume")] for f in (before, after)
+    )
     assert first[:6] == pytest.approx(second[:6]) and first[6] != pytest.approx(second[6])
     assert before.errors["model_rmse"] < after.errors["model_rmse"]
 
@@ -42,7 +44,11 @@ def test_without_training_bars_the_previous_volume_is_the_forecast(spark):
 @pytest.mark.parametrize(("day_count", "probability"), [(1, 0.5), (5, 1.0)])
 def test_a_direction_forecast_rests_on_earlier_days_alone(spark, tmp_path, day_count, probability, last_net):
     nets = ["5"] * (day_count - 1) + [last_net]
-    rows = [row for day, net in zip(DAYS, nets) for row in flow_file(f"fipi/y/{day:%d-%m-%Y}fipi.csv", [flow("A", "S", "M", net)])]
+    rows = [
+        row
+        for day, net in zip(DAYS, nets)
+        for row in flow_file(f"fipi/y/{day:%d-%m-%Y}fipi.csv", [flow("A", "S", "M", net)])
+    ]
     forecast = forecast_direction(clean_flows(read_table(spark, deliver(tmp_path, flow_rows=rows), "flow_rows")))
     assert tuples(forecast.rows, "buy_probability") == [(pytest.approx(probability),)]
 

@@ -37,7 +37,9 @@ def test_positions_run_across_blocks(spark, lines):
 
 
 def test_next_values_are_found_across_blocks(spark, lines):
-    found = with_next_values(frame(spark, "key string, n int, mark int", lines), ["key"], "n div 7", "n", next_mark="mark")
+    found = with_next_values(
+        frame(spark, "key string, n int, mark int", lines), ["key"], "n div 7", "n", next_mark="mark"
+    )
     expected = [
         (key, n, min((m for k, m, mark in lines if k == key and m >= n and mark is not None), default=None))
         for key, n, _ in lines
@@ -48,7 +50,9 @@ def test_next_values_are_found_across_blocks(spark, lines):
 @pytest.mark.parametrize(("same_day", "on_the_day"), [(True, None), (False, "old")])
 def test_as_of_join_takes_the_latest_row_whole(spark, same_day, on_the_day):
     left = frame(spark, "key int, asked date", [(1, day(0)), (1, day(3)), (1, day(5)), (1, day(900)), (2, day(5))])
-    right = frame(spark, "key int, since date, value string", [(1, day(1), "old"), (1, day(5), None), (3, day(0), "other")])
+    right = frame(
+        spark, "key int, since date, value string", [(1, day(1), "old"), (1, day(5), None), (3, day(0), "other")]
+    )
     joined = as_of_join(left, right, ["key"], "asked", "since", same_day)
     assert [value for *_, value in tuples(joined)] == [None, "old", on_the_day, None, None]
 
@@ -87,7 +91,9 @@ def test_page_operators_follow_reading_order_page_by_page(spark):
 
 def test_components_follow_long_chains(spark):
     chain = random.Random(2).sample(range(300), 300)
-    neighbours = {node: chain[max(index - 1, 0) : index + 2] for index, node in enumerate(chain)} | {500: [501], 501: [500]}
+    neighbours = {node: chain[max(index - 1, 0) : index + 2] for index, node in enumerate(chain)} | {
+        500: [501], 501: [500]
+    }
     nodes = frame(spark, "graph int, node int, neighbours array<int>", [(1, *entry) for entry in neighbours.items()])
     found = connected_components(nodes, ["graph"]).select("component", "component_size").distinct()
     assert tuples(found) == [(0, 300), (500, 2)]
@@ -114,9 +120,13 @@ def test_best_partners_are_exact_when_a_group_is_split_into_blocks(spark):
         candidates = []
         for other, y in enumerate(series):
             both = ~np.isnan(x + y)
-            if one != other and groups[one] == groups[other] and both.sum() >= 15 and np.ptp(x[both]) and np.ptp(y[both]):
+            comparable = both.sum() >= 15 and np.ptp(x[both]) and np.ptp(y[both])
+            if comparable and one != other and groups[one] == groups[other]:
                 candidates.append((-round(np.corrcoef(x[both], y[both])[0, 1], 9), other, both.sum()))
-        expected += [(one, rank, other, n, pytest.approx(-r, abs=1e-9)) for rank, (r, other, n) in enumerate(sorted(candidates)[:3], 1)]
+        expected += [
+            (one, rank, other, n, pytest.approx(-r, abs=1e-9))
+            for rank, (r, other, n) in enumerate(sorted(candidates)[:3], 1)
+        ]
     points = [(one, day(offset), value) for (one, offset), value in np.ndenumerate(series) if not np.isnan(value)]
     found = most_correlated(
         frame(spark, "id bigint, day date, value double", points),

@@ -24,7 +24,8 @@ def merge(spark, warehouse, tmp_path):
 
     def run(user: int, lines=(), files=(), symbols="A") -> list[tuple]:
         data_dir = deliver(tmp_path / uuid4().hex, price_rows=lines, landing_files=files)
-        stocks, audit = frame(spark, "stock_id bigint, symbol string", list(enumerate(symbols))), Audit(date(2025, 1, user), user)
+        stocks = frame(spark, "stock_id bigint, symbol string", list(enumerate(symbols)))
+        audit = Audit(date(2025, 1, user), user)
         with warehouse.load() as load:
             if files:
                 fact.merge_quotes(load, materialize(current_quotes(read_catalog(spark, data_dir))), stocks, audit)
@@ -58,7 +59,9 @@ def test_quarantined_lines_are_released_once_their_stock_is_known(merge, warehou
 def test_quotes_beat_downloads_and_only_a_corrected_quote_changes_a_bar_again(merge, warehouse):
     def files(last_close):
         lines = (quote("03JAN2024", "A", 33), quote("08JAN2024", "A", last_close), quote("03JAN2024", "NEW", 1))
-        return [landed(1, "a.Z", summary(*lines)), landed(2, "b.Z", summary(quote("03JAN2024", "A", 77)), exchange_id=2)]
+        return [
+            landed(1, "a.Z", summary(*lines)), landed(2, "b.Z", summary(quote("03JAN2024", "A", 77)), exchange_id=2)
+        ]
 
     merge(1, files=files(80))
     assert merge(2, HISTORY) == [(10, None, 2, 2), (33, 10, 1, 2), (50, 33, 2, 2), (80, 50, 1, 2)]

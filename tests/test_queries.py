@@ -102,7 +102,9 @@ def test_coverage_estimates_are_within_five_percent(outcome, duck):
 
 
 def test_volume_quantiles_are_within_half_a_percent_of_their_rank(outcome, duck):
-    exact = {(row["exchange_id"], row["month_start"]): row for row in stated(duck, "sorted_monthly_volumes").to_pylist()}
+    exact = {
+        (row["exchange_id"], row["month_start"]): row for row in stated(duck, "sorted_monthly_volumes").to_pylist()
+    }
     for row in outcome("approx_volume_quantiles").rows.to_pylist():
         volumes = exact[row["exchange_id"], row["month_start"]]["volumes"]
         for percent in (50, 90, 99):

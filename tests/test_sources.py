@@ -28,7 +28,9 @@ from tests.builders import archive, frame, tuples, write_files
 def test_flow_folders_keep_text_and_know_each_line(spark, tmp_path):
     text = '"CLIENT TYPE","SEC CODE"\n" ","NA"\n"","a ""b"", c\\"\n"two\nlines","é "\n'
     wanted = "7/lipi/2024/1-3-2024Lipi (1)+%.csv"
-    ignored = ("7/lipi/top.csv", "7/lipi/2024/deep/a.csv", "7/lipi/2024/a.CSV", "7/other/2024/a.csv", "x/lipi/2024/a.csv")
+    ignored = (
+        "7/lipi/top.csv", "7/lipi/2024/deep/a.csv", "7/lipi/2024/a.CSV", "7/other/2024/a.csv", "x/lipi/2024/a.csv"
+    )
     root = write_files(tmp_path / "flows [a]", dict.fromkeys((wanted, *ignored), text))
     fields = [(2, " ", "NA"), (3, None, 'a "b", c\\'), (4, "two\nlines", "é ")]
     for lines in (read_flow_folders(spark, root), read_flow_folders(spark, f"{root}/7", exchange_id=7)):
@@ -38,9 +40,13 @@ def test_flow_folders_keep_text_and_know_each_line(spark, tmp_path):
 
 def test_a_price_folder_drops_only_the_first_header_of_each_file(spark, tmp_path):
     header = "Symbol,Date,Open,High,Low,Close,Volume"
-    texts = {"A B.csv": f"{header}\r\n b ,1\r\n{header}\r\n,,,,,,\r\n", "empty.csv": "", "year=1/a.csv": f"{header}\nx\n"}
+    texts = {
+        "A B.csv": f"{header}\r\n b ,1\r\n{header}\r\n,,,,,,\r\n", "empty.csv": "", "year=1/a.csv": f"{header}\nx\n"
+    }
     lines = read_price_folder(spark, write_files(tmp_path, texts))
-    assert tuples(lines, "file_name", "line_no", "symbol") == [("A B.csv", 2, " b "), ("A B.csv", 3, "Symbol"), ("A B.csv", 4, None)]
+    assert tuples(lines, "file_name", "line_no", "symbol") == [
+        ("A B.csv", 2, " b "), ("A B.csv", 3, "Symbol"), ("A B.csv", 4, None)
+    ]
 
 
 def test_missing_and_empty_folders_give_empty_typed_tables(spark, tmp_path):
@@ -51,7 +57,13 @@ def test_missing_and_empty_folders_give_empty_typed_tables(spark, tmp_path):
 
 
 def test_downloads_are_listed_with_empty_and_hidden_files_but_without_subfolders(spark, tmp_path):
-    texts = {"3/omts2024-01-02 (1).csv": "abc", "3/quote2024-01-02.pdf": "", "3/.listing": "x", "3/old/a.csv": "x", "b.csv": "x"}
+    texts = {
+        "3/omts2024-01-02 (1).csv": "abc",
+        "3/quote2024-01-02.pdf": "",
+        "3/.listing": "x",
+        "3/old/a.csv": "x",
+        "b.csv": "x",
+    }
     listing = list_downloads(spark, write_files(tmp_path / "down loads", texts))
     assert tuples(with_content(catalog(listing)), "exchange_id", "file_name", "size_bytes", "feed", "file_bytes") == [
         (3, ".listing", 1, "ignored", b"x"),
@@ -68,14 +80,20 @@ def test_a_member_read_in_blocks_keeps_its_line_numbers(spark):
 
 
 def test_decoding_stores_documents_exactly_and_survives_a_broken_one(spark, warehouse):
-    document = Document("D:20240102", [Page(1, "a\n𝄞"), Page(2, None)], [GridRow(2, 1, False, 0, [None, "", "x"]), GridRow(2, 1, False, 1, [])])
+    document = Document(
+        "D:20240102",
+        [Page(1, "a\n𝄞"), Page(2, None)],
+        [GridRow(2, 1, False, 0, [None, "", "x"]), GridRow(2, 1, False, 1, [])],
+    )
 
     def decoder(file_name, content):
         if content != b"sound":
             raise ValueError(f"cannot read {file_name}")
         return document
 
-    files = frame(spark, "file_id bigint, file_name string, file_bytes binary", [(1, "a.pdf", b"sound"), (2, "b.pdf", b"")])
+    files = frame(
+        spark, "file_id bigint, file_name string, file_bytes binary", [(1, "a.pdf", b"sound"), (2, "b.pdf", b"")]
+    )
     for _ in range(2):
         with warehouse.load() as load:
             store_documents(load, files.coalesce(1), decoder)
@@ -92,8 +110,12 @@ def test_the_default_decoder_adapts_both_parsers(monkeypatch):
     small, large = (SimpleNamespace(cells=cells, extract=lambda cells=cells: [cells]) for cells in (["a"], ["b", None]))
     page = SimpleNamespace(page_number=1, extract_text=lambda: "text", find_tables=lambda: [small, large])
     pdf = SimpleNamespace(pages=[page], metadata={"CreationDate": "D:2024"})
-    book = SimpleNamespace(sheets=lambda: [SimpleNamespace(nrows=1, row_values=lambda _: ["A", "", 1200.0, 5e-05, 0.0])])
+    book = SimpleNamespace(
+        sheets=lambda: [SimpleNamespace(nrows=1, row_values=lambda _: ["A", "", 1200.0, 5e-05, 0.0])]
+    )
     monkeypatch.setitem(sys.modules, "pdfplumber", SimpleNamespace(open=lambda _: nullcontext(pdf)))
     monkeypatch.setitem(sys.modules, "xlrd", SimpleNamespace(open_workbook=lambda file_contents: book))
-    assert decode_by_extension("a.PDF", b"") == ("D:2024", [(1, "text")], [(1, 0, False, 0, ["a"]), (1, 1, True, 0, ["b", None])])
+    assert decode_by_extension("a.PDF", b"") == (
+        "D:2024", [(1, "text")], [(1, 0, False, 0, ["a"]), (1, 1, True, 0, ["b", None])]
+    )
     assert decode_by_extension("a.xls", b"").rows == [(1, 0, True, 0, ["A", None, "1200", "0.00005", "0"])]
