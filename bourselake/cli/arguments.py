@@ -67,7 +67,11 @@ def _commands(today: date) -> dict:
             _option("--base-url", "where the files are published; may hold {exchange_id}", default=DEFAULT_BASE_URL),
             source, folder, exchange, target, output,
         ),
-        jobs.ingest: (*files, output, _option("--feed", "default: all", choices=FEED_PATTERNS, action="append")),
+        jobs.ingest: (
+            *files, output,
+            _option("--feed", "default: all", choices=FEED_PATTERNS, action="append"),
+            _option("--retry-rejected", "also try the files that were rejected before", action="store_true"),
+        ),
         jobs.daily_run: (*files, target, output),
         jobs.update_quotes: (
             *files, since, *audit,

@@ -130,12 +130,14 @@ def missing_downloads(run: Run) -> DataFrame:
 
 
 def ingest(run: Run) -> DataFrame:
-    """Load the landed files that are not loaded yet into the ten daily tables, and show the rejected ones."""
-    feeds = [feed for feed in daily.FEEDS if not run.options.feed or feed.name in run.options.feed]
+    """Load the new landed files into the ten daily tables, and show the rejected ones."""
     landing = run.landing()
-    with run.warehouse.load() as load:
-        daily.ingest_new_files(load, landing, feeds)
-    return load.offered(daily.REJECTED_FILES)
+    # Each feed is published on its own, so after a stop only the unfinished feeds are read again.
+    for feed in daily.FEEDS:
+        if not run.options.feed or feed.name in run.options.feed:
+            with run.warehouse.load() as load:
+                daily.ingest_new_files(load, landing, [feed], run.options.retry_rejected)
+    return run.warehouse.read(daily.REJECTED_FILES).drop("row_counts")
 
 
 def daily_run(run: Run) -> DataFrame:

@@ -13,7 +13,7 @@ NAMED_MONTH_DATE = "dd-MMM-yyyy"
 MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
 _FIELD_SHAPES = {
-    "yyyy": r"\d{4}",
+    "yyyy": r"(?!0000)\d{4}",
     "yy": r"\d{2}",
     "MMM": "[A-Za-z]{3}",
     "MM": r"\d{2}",
@@ -39,12 +39,21 @@ def parse_date(text: str, *date_formats: str) -> str:
     """
     branches = []
     for date_format in date_formats:
-        shape = date_shape(date_format).replace(r"\d{4}", r"(?!0000)\d{4}")
-        fits = matches(text, f"{PADDING}{shape}{PADDING}")
+        fits = matches(text, PADDING + date_shape(date_format) + PADDING)
         branches.append(f"WHEN {fits} THEN try_to_date({trimmed(text)}, {literal(date_format)})")
     return f"CASE {' '.join(branches)} END"
 
 
+def find_date(text: str, *date_formats: str) -> str:
+    """Read the first part of the text that looks like a date, trying the formats in turn; null if it is none."""
+    branches = []
+    for date_format in date_formats:
+        shape = literal(date_shape(date_format))
+        found = f"regexp_extract({text}, {shape}, 0)"
+        branches.append(f"WHEN {text} RLIKE {shape} THEN try_to_date({found}, {literal(date_format)})")
+    return f"CASE {' '.join(branches)} END"
+
+
 def at_time_of_day(day: str, time_text: str) -> str:
     """Combine a date with a printed 24-hour or 12-hour time into a timestamp without zone."""
     time = trimmed(time_text)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from bourselake.functions.sql import literal
 from bourselake.functions.text import PADDING, matches
 
 PRICE = "decimal(18,4)"
 MONEY = "decimal(24,4)"
 TOTAL = "decimal(38,4)"
 
+# Anything but digits, points, minus signs and opening brackets; a bracket that never closes; one inside another.
+_DECORATION = r"[^0-9.(-]|\((?!.*\))|\((?<=\([^)]{0,99}\()"
+
 
 def _rounded(text: str, data_type: str) -> str:
     """Read decimal text, rounding half up; null if it is unreadable or too large for the type."""
@@ -28,9 +32,11 @@ def typed(text: str, data_type: str) -> str:
 
 
 def accounting_number(text: str, data_type: str) -> str:
-    """Read a figure such as `1,250` or `(1,250)`: brackets mean minus and other decoration is ignored."""
-    signed = rf"regexp_replace({text}, r'\((.*?)\)', '-$1')"
-    return _rounded(f"regexp_replace({signed}, '[^0-9.-]', '')", data_type)
+    """Read a figure such as `1,250` or `(1,250)`: brackets mean minus and other decoration is ignored.
+
+    One pattern does all the deleting, which keeps a row of seven such columns small enough to be compiled well.
+    """
+    return _rounded(f"replace(regexp_replace({text}, {literal(_DECORATION)}, ''), '(', '-')", data_type)
 
 
 def total(amount: str) -> str:

@@ -30,11 +30,6 @@ def non_empty(text: str) -> str:
     return f"nullif({text}, '')"
 
 
-def extract(text: str, pattern: str) -> str:
-    """Return the first group of a regular expression's first match; null if it is absent or empty."""
-    return non_empty(f"regexp_extract({text}, {literal(pattern)}, 1)")
-
-
 def ascii_upper(text: str) -> str:
     """Upper-case the letters a to z and leave all others alone."""
     return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"

@@ -98,6 +98,7 @@ def most_correlated(
     tiles = (
         points.groupBy("id")
         .agg(*exprs("collect_list(struct(unix_date(day) AS day, value)) AS points"))
+        .where(f"size(points) >= {min_shared}")
         .join(members.join(block_counts, "group_id"), "id")
         .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
         .selectExpr(

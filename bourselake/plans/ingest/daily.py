@@ -16,7 +16,6 @@ from bourselake.plans.landing.feed import (
     Landing,
     daily_table,
     feed_tables,
-    files_of,
     replace_files,
 )
 from bourselake.plans.off_market.trades import OFF_MARKET
@@ -28,6 +27,9 @@ from bourselake.storage.warehouse import Load, Snapshot
 FEEDS = (MARKET_SUMMARY, OFF_MARKET, OPEN_INTEREST_FEED, INDEX_WEIGHTS_FEED, REPORT_FEED)
 DAILY_TABLES = tuple(table for feed in FEEDS for table in feed.tables)
 
+# Up to this many files are selected by listing their ids; more are selected by joins.
+FEW_FILES = 20_000
+
 # `row_counts` maps each table of the file's feed to the number of rows that the file has in it.
 _OUTCOME = {"file_name": "string", "feed": "string", "row_counts": "map<string,bigint>"}
 LOADED_FILES = daily_table("loaded_files", _OUTCOME)
@@ -62,21 +64,44 @@ def _outcomes(load: Load, files: DataFrame) -> DataFrame:
     )
 
 
-def ingest_new_files(load: Load, landing: Landing, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Store the feeds' files that are not loaded yet; a bad file is rejected with a reason and stops nothing.
+def _narrowed(landing: Landing, feeds: Sequence[Feed]) -> tuple[Landing, Sequence[Feed]]:
+    """If the files are few, leave out the feeds without any and name the files in the document scans.
+
+    Parquet then skips the other documents, so a day's run does not read the whole history's pages and cells.
+    """
+    files = landing.files.select("feed", "file_id").limit(FEW_FILES + 1).collect()
+    if len(files) > FEW_FILES:
+        return landing, feeds
+    named = f"file_id IN ({listed(literal(file.file_id) for file in files)})" if files else "false"
+    present = {file.feed for file in files}
+    narrowed = Landing(landing.files, landing.pages.where(named), landing.grid.where(named))
+    return narrowed, [feed for feed in feeds if feed.name in present]
+
+
+def _store(load: Load, landing: Landing, feeds: Sequence[Feed]) -> None:
+    if feeds:
+        load.delete(REJECTED_FILES, landing.files.select("file_id"))
+        replace_files(load, landing, feeds)
+        load.distribute(_outcomes(load, landing.files), OUTCOME_TABLES)
+
+
+def ingest_new_files(load: Load, landing: Landing, feeds: Sequence[Feed] = FEEDS, retry_rejected: bool = False) -> None:
+    """Store the feeds' files that no earlier load has seen; a bad file is rejected with a reason and stops nothing.
 
-    Rejected files are tried again, since a document may have been decoded in the meantime.
+    `retry_rejected` takes the rejected files again as well, for example once their documents have been decoded.
     """
-    files = files_of(landing, feeds).join(load.read(LOADED_FILES), "file_id", "left_anti")
-    load.delete(REJECTED_FILES, files.select("file_id"))
-    replace_files(load, landing._replace(files=files), feeds)
-    load.distribute(_outcomes(load, files), OUTCOME_TABLES)
+    landing = landing.of(feeds)
+    settled = [table for table in ((LOADED_FILES,) if retry_rejected else OUTCOME_TABLES) if load.has(table)]
+    if settled:
+        seen = union_by_name(*(load.read(table).select("file_id") for table in settled))
+        landing, feeds = _narrowed(landing._replace(files=landing.files.join(seen, "file_id", "left_anti")), feeds)
+    _store(load, landing, feeds)
 
 
 def reload_date(load: Load, landing: Landing, target: date) -> None:
     """Replace everything stored under one file date with what that date's files hold now."""
     load.delete_from((*feed_tables(FEEDS), *OUTCOME_TABLES), load.spark.sql(f"SELECT {literal(target)} AS file_date"))
-    ingest_new_files(load, landing.where(f"file_date = {literal(target)}"))
+    _store(load, *_narrowed(landing.of(FEEDS).where(f"file_date = {literal(target)}"), FEEDS))
 
 
 def file_row_counts(stored: Snapshot) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, date_shape, parse_date
+from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, find_date
 from bourselake.functions.sql import exprs, literal
-from bourselake.functions.text import extract, lowercase, matches
+from bourselake.functions.text import lowercase, matches
 from bourselake.operators.columns import with_parsed
 from bourselake.operators.ranking import with_original
 from bourselake.sources.tables import read_table
@@ -29,13 +29,12 @@ def catalog(files: DataFrame) -> DataFrame:
     routes = " ".join(
         f"WHEN {matches('file_name', f'(?s){names}')} THEN '{feed}'" for feed, names in FEED_PATTERNS.items()
     )
-    iso_text, named_text = (extract("file_name", f"({date_shape(form)})") for form in (ISO_DATE, NAMED_MONTH_DATE))
     return files.selectExpr(
         "*",
         f"{lowercase(f'regexp_extract(file_name, {_EXTENSION}, 0)')} AS extension",
         f"regexp_replace(regexp_replace(file_name, {_EXTENSION}, ''), '[^A-Za-z_]', '') AS feed_name",
         f"CASE {routes} ELSE '{IGNORED}' END AS feed",
-        f"{parse_date(f'coalesce({iso_text}, {named_text})', ISO_DATE, NAMED_MONTH_DATE)} AS file_date",
+        f"{find_date('file_name', ISO_DATE, NAMED_MONTH_DATE)} AS file_date",
     )
 
 

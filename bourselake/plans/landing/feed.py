@@ -37,6 +37,10 @@ class Landing(NamedTuple):
         """Keep the files that meet a condition."""
         return self._replace(files=self.files.where(condition))
 
+    def of(self, feeds: Sequence[Feed]) -> Landing:
+        """Keep the files that belong to any of these feeds."""
+        return self.where(f"feed IN ({listed(literal(feed.name) for feed in feeds)})")
+
 
 class Feed(NamedTuple):
     """A feed's name in the catalog, the tables that it fills, and the function that appends its files."""
@@ -59,11 +63,6 @@ def file_faults(files: DataFrame, reason: str) -> DataFrame:
     )
 
 
-def files_of(landing: Landing, feeds: Sequence[Feed]) -> DataFrame:
-    """Return the files that belong to any of these feeds."""
-    return landing.files.where(f"feed IN ({listed(literal(feed.name) for feed in feeds)})")
-
-
 def feed_tables(feeds: Sequence[Feed]) -> list[Table]:
     """Return every table in which the files of these feeds leave rows."""
     return [FEED_FAULTS, *(table for feed in feeds for table in (*feed.tables, *feed.side_tables))]
@@ -71,7 +70,7 @@ def feed_tables(feeds: Sequence[Feed]) -> list[Table]:
 
 def replace_files(load: Load, landing: Landing, feeds: Sequence[Feed]) -> None:
     """Read the files of these feeds, side by side, in place of whatever rows they gave before."""
-    load.delete_from(feed_tables(feeds), files_of(landing, feeds).select("file_date", "file_id"))
+    load.delete_from(feed_tables(feeds), landing.of(feeds).files.select("file_date", "file_id"))
     run_concurrently(load.spark, *(partial(feed.store, load, landing) for feed in feeds))
 
 

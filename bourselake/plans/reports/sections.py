@@ -10,6 +10,7 @@ from bourselake.functions.numbers import MONEY, plain_number
 from bourselake.functions.sql import exprs, listed, literal
 from bourselake.functions.text import on_one_line, single_spaced, trimmed, without_commas
 from bourselake.operators import grid as pages
+from bourselake.operators.columns import with_parsed
 from bourselake.plans.landing.feed import FILE_COLUMNS, Landing
 
 MACRO_SECTION, MEETINGS_SECTION, SECTOR_SECTION, SIX_MONTH_SECTION = 1, 5, 12, 13
@@ -117,17 +118,15 @@ def macro_view(rows: DataFrame) -> DataFrame:
 
 def board_meetings(rows: DataFrame) -> DataFrame:
     """Extract the announced meetings; every page has its own header and may order its columns differently."""
-    meeting_at = at_time_of_day(parse_date(cell_under("Date"), NAMED_MONTH_DATE), cell_under("Time"))
+    titles = ("Symbol", "Company", "Date", "Time", "City", "Subject")
     return (
         rows.where(f"section_no = {MEETINGS_SECTION} AND is_main")
         .transform(pages.complete_rows)
         .transform(pages.drop_first_column)
         .transform(pages.promote_header)
-        .selectExpr(
-            *REPORT, *POSITION,
-            *(f"{cell_under(title)} AS {title.lower()}" for title in ("Symbol", "Company", "City", "Subject")),
-            f"{meeting_at} AS meeting_at",
-        )
+        .selectExpr(*REPORT, *POSITION, *(f"{cell_under(title)} AS {title.lower()}" for title in titles))
+        .transform(with_parsed, meeting_at=at_time_of_day(parse_date("date", NAMED_MONTH_DATE), "time"))
+        .drop("date", "time")
     )
 
 

@@ -60,7 +60,8 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
-            raise FileExistsError(target.toString())
+            failure = FileExistsError if self._files.exists(target) else OSError
+            raise failure(f"Cannot publish {target.toString()}")
 
     def make_temporary(self, prefix: str) -> str:
         """Create a new subfolder that is removed when the application ends, and return its path."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bourselake.operators.columns import Audit
-from bourselake.plans.flows.cleaning import clean_flows
-from bourselake.plans.flows.star import FlowDimensions, append_facts, complete_dimensions
+from bourselake.plans.flows.cleaning import LINE, clean_flows
+from bourselake.plans.flows.star import FLOW_FACT, UNMAPPED_FLOWS, FlowDimensions, append_facts, complete_dimensions
 from bourselake.plans.ingest.daily import ingest_new_files
 from bourselake.plans.landing.catalog import catalog
 from bourselake.plans.landing.feed import Landing
@@ -29,12 +29,13 @@ def ingest_files(warehouse: Warehouse, files: DataFrame, pages: DataFrame, grid:
 def load_flows(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensions, audit: Audit) -> None:
     """Append new flow lines to the star schema, after the market types and combinations that they need.
 
-    A file's lines may be spread over batches, so facts are added line by line and no file is replaced.
+    A file's lines may be spread over batches, so a line replaces only itself, should it be stored already.
     """
 
     def store(load: Load, flows: DataFrame) -> None:
         with cached(flows):
             complete_dimensions(load, flows, initial, audit)
+            load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), flows.select("flow_date", *LINE))
             append_facts(load, flows, audit)
 
     run_available(warehouse, "flow_star", clean_flows(lines), store)

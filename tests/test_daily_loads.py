@@ -61,7 +61,7 @@ def test_bad_files_are_rejected_with_reasons_and_tried_again(spark, warehouse, t
 
     deliver(tmp_path, doc_grid=grid(7, 1, [["SYMBOL", "IDX WT %", "ORD SHARES"], ["A", "1", "1"]]))
     with warehouse.load() as load:
-        daily.ingest_new_files(load, read_landing(spark, str(tmp_path)))
+        daily.ingest_new_files(load, read_landing(spark, str(tmp_path)), retry_rejected=True)
     assert tuples(load.read(daily.LOADED_FILES), "file_id") == [(1,), (2,), (7,)]
     assert tuples(load.read(daily.REJECTED_FILES), "file_id") == [(3,), (4,), (5,), (6,), (8,)]
     assert tuples(load.read(FEED_FAULTS), "file_id", "line") == [
@@ -70,6 +70,11 @@ def test_bad_files_are_rejected_with_reasons_and_tried_again(spark, warehouse, t
     assert tuples(load.read(BROKER_TRADES), "buyer", "seller", "company") == [("007", "120", None)]
     assert load.read(READY_MARKET).inputFiles() == quote_files
 
+    with warehouse.load() as rerun:
+        daily.ingest_new_files(rerun, read_landing(spark, str(tmp_path)))
+    for table in (*daily.DAILY_TABLES, *daily.OUTCOME_TABLES, FEED_FAULTS):
+        assert set(rerun.read(table).inputFiles()) == set(load.read(table).inputFiles())
+
 
 def test_the_daily_run_replaces_its_date_and_keeps_the_others(spark, warehouse, tmp_path):
     stored = [summary_file(1, "2025-01-02", 2), summary_file(2, "2025-01-03", 3), summary_file(3, "2025-01-03", 3)]

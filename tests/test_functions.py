@@ -31,7 +31,8 @@ def check(spark, expression: str, cases: dict) -> None:
 def test_accounting_numbers(spark):
     readable = {"1,234": 1234, "(1,234)": -1234, "(1.50)": -1.5, "(0)": 0, "12%": 12, ".5": 0.5, "5.": 5}
     decorated = {"1e5": 15, "Rs. 12": Decimal("0.12"), "(12": 12, "(0.00005)": Decimal("-0.0001")}
-    unreadable = dict.fromkeys([None, "", " ", "---", "-", ".", "(-5)", "1.2.3", "5-", "9" * 21])
+    decorated |= {"((5))": -5, "(1(2)": -12, "(1)2(": -12, ")3(": 3}
+    unreadable = dict.fromkeys([None, "", " ", "(1)(2)", "---", "-", ".", "(-5)", "1.2.3", "5-", "9" * 21])
     check(spark, accounting_number("text", MONEY), readable | decorated | unreadable)
 
 
