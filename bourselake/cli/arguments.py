@@ -13,9 +13,9 @@ from bourselake.plans.flows.cleaning import KINDS
 from bourselake.plans.landing.catalog import FEED_PATTERNS
 from bourselake.plans.landing.delivery import DEFAULT_BASE_URL
 from bourselake.plans.named import QUERIES
-from bourselake.plans.prices.export import DEFAULT_TABLE
 from bourselake.plans.stored import TABLES
 from bourselake.session import build_session
+from bourselake.sources.tables import SOURCE_TABLES
 
 SHOWN_ROWS = 50
 
@@ -41,6 +41,13 @@ def _commands(today: date) -> dict:
         _date_option("--load-date", "date for the audit columns (default: today)", today),
         _option("--user", "user id for the audit columns", type=int, default=BATCH_USER),
     )
+    database = (
+        _option("--url", "JDBC URL", required=True),
+        _option("--login", "database user"),
+        _option("--password-file", "file that holds the password"),
+        _option("--table", "the table's name in the database (default: NAME)"),
+        _option("--columns", "columns to take, each maybe with AS and a new name", nargs="+", default=["*"]),
+    )
     files = (source, folder, exchange, warehouse)
     stream = (source, warehouse, _option("--files-per-batch", "most Parquet files in one batch", type=int))
     return {
@@ -55,14 +62,6 @@ def _commands(today: date) -> dict:
             source, warehouse, *audit,
         ),
         jobs.load_prices: (source, folder, warehouse, *audit),
-        jobs.export_prices: (
-            _option("--url", "JDBC URL", required=True),
-            _option("--table", "target table", default=DEFAULT_TABLE),
-            _option("--login", "database user"),
-            _option("--password-file", "file that holds the password"),
-            _date_option("--added-since", "take only facts added from this date on", date.min),
-            warehouse, output,
-        ),
         jobs.missing_downloads: (
             _option("--base-url", "where the files are published; may hold {exchange_id}", default=DEFAULT_BASE_URL),
             source, folder, exchange, target, output,
@@ -82,6 +81,16 @@ def _commands(today: date) -> dict:
         jobs.stream_files: stream,
         jobs.stream_flows: (*stream, *audit),
         jobs.stream_prices: (*stream, *audit),
+        jobs.import_table: (
+            _option("name", "one of %(choices)s", choices=SOURCE_TABLES, metavar="NAME"),
+            _option("--split-by", "integer column whose ranges are read in parallel"),
+            *database, source,
+        ),
+        jobs.export_table: (
+            _option("name", "one of %(choices)s", choices=TABLES, metavar="NAME"),
+            _option("--where", "SQL condition for the rows to take (default: all)", default="true"),
+            *database, warehouse,
+        ),
         jobs.query: (_option("name", "one of %(choices)s", choices=QUERIES, metavar="NAME"), source, output),
         jobs.sql: (_option("statement", "a SELECT statement"), warehouse, output),
         jobs.compact: (_option("tables", "any of %(choices)s", choices=TABLES, nargs="+", metavar="TABLE"), warehouse),

@@ -17,16 +17,16 @@ from bourselake.plans.landing.catalog import catalog, read_catalog
 from bourselake.plans.landing.feed import Landing, read_landing
 from bourselake.plans.master import hierarchy, listings
 from bourselake.plans.named import QUERIES
-from bourselake.plans.prices import export, fact
+from bourselake.plans.prices import fact
 from bourselake.plans.quotes.current import DAILY_QUOTES, upsert_quotes
 from bourselake.plans.reports import sections, series
 from bourselake.plans.stored import TABLES, register_views
 from bourselake.sources.csv_folders import read_flow_folders, read_price_folder
 from bourselake.sources.downloads import list_downloads
 from bourselake.sources.lookups import read_lookup_list
-from bourselake.sources.tables import read_table, stream_table
+from bourselake.sources.tables import read_table, stream_table, write_table
 from bourselake.storage.database import Database
-from bourselake.storage.scratch import cached, materialize
+from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Warehouse
 from bourselake.streaming import loads, monitors
 
@@ -52,6 +52,11 @@ class Run:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.options.input, name, self.options.files_per_batch)
 
+    def database(self) -> Database:
+        password_file = self.options.password_file
+        password = Path(password_file).read_text().rstrip("\r\n") if password_file else None
+        return Database(self.spark, self.options.url, self.options.login, password)
+
     def flow_lines(self) -> DataFrame:
         if self.options.folder:
             return read_flow_folders(self.spark, self.options.folder, self.options.exchange_id)
@@ -109,13 +114,18 @@ def load_prices(run: Run) -> None:
         fact.merge_price_lines(load, lines, run.stocks(), run.audit)
 
 
-def export_prices(run: Run) -> DataFrame:
-    """Append the stored stock daily fact to a database table, and show that table's control totals."""
+def export_table(run: Run) -> None:
+    """Append a stored table's rows to a database table, all of them or none."""
     options = run.options
-    password = Path(options.password_file).read_text().rstrip("\r\n") if options.password_file else None
-    database = Database(run.spark, options.url, options.login, password)
-    facts = run.warehouse.read(fact.STOCK_DAILY).where(f"added_date >= {literal(options.added_since)}")
-    return export.export_facts(database, facts, options.table)
+    rows = run.warehouse.read(TABLES[options.name]).where(options.where).selectExpr(*options.columns)
+    run.database().append(options.table or options.name, rows)
+
+
+def import_table(run: Run) -> None:
+    """Copy a database table, such as the stock master, into a source table that does not exist yet."""
+    options = run.options
+    rows = run.database().read(options.table or options.name, ["*"], options.split_by).selectExpr(*options.columns)
+    write_table(rows, options.input, options.name)
 
 
 def missing_downloads(run: Run) -> DataFrame:
@@ -164,7 +174,8 @@ def update_quotes(run: Run) -> None:
 
 def update_report_series(run: Run) -> None:
     """Merge daily reports into the meeting calendar and the monthly market series."""
-    with cached(sections.section_rows(run.recent_landing())) as rows, run.warehouse.load() as load:
+    rows = materialize(sections.section_rows(run.recent_landing()))
+    with run.warehouse.load() as load:
         series.upsert_meetings(load, sections.board_meetings(rows), run.stocks())
         series.upsert_months(load, sections.six_month_summary(rows))
 

@@ -8,6 +8,7 @@ from bourselake.functions.text import PADDING, matches
 PRICE = "decimal(18,4)"
 MONEY = "decimal(24,4)"
 TOTAL = "decimal(38,4)"
+VOLUME_SUM = "decimal(38,0)"
 
 # Anything but digits, points, minus signs and opening brackets; a bracket that never closes; one inside another.
 _DECORATION = r"[^0-9.(-]|\((?!.*\))|\((?<=\([^)]{0,99}\()"
@@ -49,6 +50,16 @@ def total_or_zero(amount: str) -> str:
     return f"CAST(coalesce(sum({amount}), 0) AS {TOTAL})"
 
 
+def volume_sum(volume: str) -> str:
+    """Sum whole numbers in a type that no misprinted figure can overflow, for adding up further."""
+    return f"sum(CAST({volume} AS {VOLUME_SUM}))"
+
+
+def volume_total(volume: str) -> str:
+    """Sum whole numbers, skipping nulls; a total too large for a bigint is null and fails no job."""
+    return f"try_cast({volume_sum(volume)} AS bigint)"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """Divide as doubles; null if the denominator is zero."""
     return f"try_divide(double({numerator}), double({denominator}))"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bourselake.functions.bitsets import bits_of
-from bourselake.functions.numbers import TOTAL, ratio, total, total_or_zero
+from bourselake.functions.numbers import TOTAL, ratio, total, total_or_zero, volume_sum, volume_total
 from bourselake.functions.sql import SO_FAR, exprs, over
 from bourselake.functions.statistics import correlation
 from bourselake.functions.text import trimmed
@@ -24,7 +24,7 @@ def monthly_net(flows: DataFrame) -> DataFrame:
         *exprs(
             f"{total('buy_value')} AS buy_value",
             f"{total('sell_value')} AS sell_value",
-            "sum(net_volume) AS net_volume",
+            f"{volume_total('net_volume')} AS net_volume",
             f"{total('net_value')} AS net_value",
             f"{total('usd')} AS usd",
             "count(*) AS row_count",
@@ -37,7 +37,7 @@ def monthly_net(flows: DataFrame) -> DataFrame:
 def monthly_cells(facts: DataFrame) -> DataFrame:
     """Sum clean flows or labelled facts by month and all three labels, the finest grain of `star_totals`."""
     return facts.groupBy(*PERIOD, *STAR_LABELS).agg(
-        *exprs("count(*) AS row_count", "sum(net_volume) AS net_volume", "sum(usd) AS usd")
+        *exprs("count(*) AS row_count", f"{volume_sum('net_volume')} AS net_volume", "sum(usd) AS usd")
     )
 
 
@@ -52,7 +52,7 @@ def star_totals(cells: DataFrame) -> DataFrame:
     """Total each month over every subset of the three labels; a null label stands for all its values."""
     return cells.sparkSession.sql(
         f"""SELECT kind, year, month, client_type, market_type_name, sec_code,
-                   sum(row_count) AS row_count, sum(net_volume) AS net_volume, {total('usd')} AS usd
+                   sum(row_count) AS row_count, {volume_total('net_volume')} AS net_volume, {total('usd')} AS usd
             FROM {{cells}}
             GROUP BY kind, year, month, CUBE (client_type, market_type_name, sec_code)""",
         cells=cells,
@@ -113,8 +113,8 @@ def futures_by_contract(flows: DataFrame) -> DataFrame:
         .groupBy(*exprs("exchange_id", "kind", _CLIENT, "contract_start"))
         .agg(
             *exprs(
-                "coalesce(sum(buy_volume), 0) AS buy_volume",
-                "coalesce(sum(sell_volume), 0) AS sell_volume",
+                f"{volume_total('coalesce(buy_volume, 0)')} AS buy_volume",
+                f"{volume_total('coalesce(sell_volume, 0)')} AS sell_volume",
                 f"{total_or_zero('net_value')} AS net_value",
                 f"{total_or_zero('IF(flow_date < contract_start, net_value, NULL)')} AS early_net_value",
                 "min(flow_date) AS first_date",

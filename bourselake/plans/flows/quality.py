@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame
 from bourselake.functions.numbers import TOTAL
 from bourselake.functions.sql import exprs, listed
 from bourselake.operators.ranking import with_original
-from bourselake.operators.sequences import with_next_values, with_position
+from bourselake.operators.sequences import LINES_PER_BLOCK, with_next_values, with_position
 from bourselake.plans.flows.cleaning import FILE, IS_DETAIL, LINE, MEASURES, SKIP_REASON, typed_measures, with_flow_date
 from bourselake.sources.tables import FLOW_FIELDS
 
-# A file's lines are ordered in blocks of this many line numbers, so that one long file spreads over tasks.
-LINES_PER_BLOCK = 1 << 14
-
 # The measures whose printed totals are checked, and the type of their differences.
 _TOTALLED = {"buy_volume": "bigint", "sell_volume": "bigint", "buy_value": TOTAL, "sell_value": TOTAL}
 

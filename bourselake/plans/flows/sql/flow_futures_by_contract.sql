@@ -6,8 +6,8 @@ WITH futures AS (
     WHERE contract_month BETWEEN 1 AND 12
 )
 SELECT exchange_id, kind, trim(client_type, e' \t\r\n') AS client_type, contract_start,
-       sum(coalesce(buy_volume, 0))::BIGINT AS buy_volume,
-       sum(coalesce(sell_volume, 0))::BIGINT AS sell_volume,
+       TRY_CAST(sum(coalesce(buy_volume, 0)) AS BIGINT) AS buy_volume,
+       TRY_CAST(sum(coalesce(sell_volume, 0)) AS BIGINT) AS sell_volume,
        sum(coalesce(net_value, 0)) AS net_value,
        coalesce(sum(net_value) FILTER (flow_date < contract_start), 0) AS early_net_value,
        min(flow_date) AS first_date, max(flow_date) AS last_date

@@ -6,6 +6,6 @@ WITH facts AS (
     JOIN flow_lookups s ON s.lookup_id = f.sector_id
 )
 SELECT kind, year, month, client_type, market_type_name, sec_code,
-       count(*) AS row_count, sum(net_volume)::BIGINT AS net_volume, sum(usd) AS usd
+       count(*) AS row_count, TRY_CAST(sum(net_volume) AS BIGINT) AS net_volume, sum(usd) AS usd
 FROM facts
 GROUP BY kind, year, month, CUBE (client_type, market_type_name, sec_code)

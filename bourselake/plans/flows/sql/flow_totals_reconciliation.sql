@@ -6,8 +6,8 @@ WITH totals AS (
 ), compared AS (
     SELECT t.exchange_id, t.file_path, t.line_no, t.market_type AS total_kind,
            count(d.line_no) AS detail_rows,
-           (min(t.buy_volume) - coalesce(sum(d.buy_volume), 0))::BIGINT AS buy_volume_diff,
-           (min(t.sell_volume) - coalesce(sum(d.sell_volume), 0))::BIGINT AS sell_volume_diff,
+           TRY_CAST(min(t.buy_volume) - coalesce(sum(d.buy_volume), 0) AS BIGINT) AS buy_volume_diff,
+           TRY_CAST(min(t.sell_volume) - coalesce(sum(d.sell_volume), 0) AS BIGINT) AS sell_volume_diff,
            min(t.buy_value) - coalesce(sum(d.buy_value), 0) AS buy_value_diff,
            min(t.sell_value) - coalesce(sum(d.sell_value), 0) AS sell_value_diff
     FROM totals t

@@ -9,7 +9,7 @@ from bourselake.functions.numbers import PRICE, TOTAL, total_or_zero
 from bourselake.functions.sql import exprs, over
 from bourselake.functions.text import matches, trimmed
 from bourselake.operators.graphs import connected_components, page_rank
-from bourselake.operators.sequences import with_next_values
+from bourselake.operators.sequences import LINES_PER_BLOCK, with_next_values
 from bourselake.storage.scratch import materialize
 
 ROUND_TRIP_DAYS = 7
@@ -87,7 +87,9 @@ def round_trips(trades: DataFrame) -> DataFrame:
     candidates = between_members(trades).where("symbol IS NOT NULL AND turnover > 0").selectExpr(*trade, "rate")
     sequences = with_next_values(
         materialize(candidates).selectExpr("*", "concat(least(buyer, seller), greatest(buyer, seller)) AS pair"),
-        ["exchange_id", "symbol", "turnover", "pair"], "struct(trade_date, file_id)", "line_no",
+        keys=["exchange_id", "symbol", "turnover", "pair"],
+        block=f"struct(trade_date, file_id, line_no div {LINES_PER_BLOCK})",
+        order="line_no",
         next_to_lower=f"IF(buyer < seller, {details}, NULL)",
         next_to_higher=f"IF(buyer > seller, {details}, NULL)",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.plans.landing.catalog import read_catalog
 from bourselake.plans.landing.feed import load_feed, read_landing
-from bourselake.plans.off_market import brokers, review
+from bourselake.plans.off_market import brokers, surveillance
 from bourselake.plans.off_market.trades import BROKER_TRADES, CROSS_TRADES, OFF_MARKET, off_market_trades
 from bourselake.plans.prices.bars import latest_bars
 from bourselake.sources.tables import read_table, read_tables
@@ -34,24 +34,24 @@ def off_market_cross_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def off_market_trade_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trades whose value, settlement date, members or symbol fail validation."""
-    return review.failed_checks(_trades(spark, data_dir), *read_tables(spark, data_dir, "brokers", "stocks"))
+    return surveillance.failed_checks(_trades(spark, data_dir), *read_tables(spark, data_dir, "brokers", "stocks"))
 
 
 def off_market_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each trade against the stock's latest market close."""
     lines, stocks = read_tables(spark, data_dir, "price_rows", "stocks")
-    return review.premiums(_trades(spark, data_dir), latest_bars(lines, stocks), stocks)
+    return surveillance.premiums(_trades(spark, data_dir), latest_bars(lines, stocks), stocks)
 
 
 def off_market_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what trades usually look like and score each one for review."""
     lines, stocks = read_tables(spark, data_dir, "price_rows", "stocks")
-    return review.anomaly_scores(_trades(spark, data_dir), latest_bars(lines, stocks), stocks)
+    return surveillance.anomaly_scores(_trades(spark, data_dir), latest_bars(lines, stocks), stocks)
 
 
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the symbols that dominate off-market trading on each exchange, with estimated trade counts."""
-    return review.heavy_symbols(_trades(spark, data_dir))
+    return surveillance.heavy_symbols(_trades(spark, data_dir))
 
 
 def broker_net_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import month_start
-from bourselake.functions.numbers import PRICE, price_return
+from bourselake.functions.numbers import PRICE, price_return, volume_total
 from bourselake.functions.sql import SO_FAR, WHOLE_GROUP, exprs, over
 from bourselake.functions.windows import trailing_extreme
 from bourselake.plans.prices.bars import BAR, over_history
@@ -34,7 +34,7 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
             "max(high_price) FILTER (WHERE high_price > 0) AS high_price",
             "min(low_price) FILTER (WHERE low_price > 0) AS low_price",
             "max_by(close_price, trade_date) AS close_price",
-            "sum(greatest(volume, 0)) AS volume",
+            f"{volume_total('greatest(volume, 0)')} AS volume",
             "count(*) AS bar_count",
         )
     )

@@ -5,7 +5,7 @@ WITH months AS (
            max(high_price) FILTER (high_price > 0) AS high_price,
            min(low_price) FILTER (low_price > 0) AS low_price,
            last(close_price ORDER BY trade_date) AS close_price,
-           coalesce(sum(volume) FILTER (volume > 0), 0)::BIGINT AS volume,
+           TRY_CAST(coalesce(sum(volume) FILTER (volume > 0), 0) AS BIGINT) AS volume,
            count(*) AS bar_count
     FROM winning_bars
     WHERE close_price > 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bourselake.functions.numbers import PRICE, TOTAL, ratio, total_or_zero
+from bourselake.functions.numbers import PRICE, ratio, total_or_zero, volume_total
 from bourselake.functions.sql import SO_FAR, WHOLE_GROUP, exprs, over
 from bourselake.functions.text import trimmed
 from bourselake.operators.ranking import top_per_group
@@ -21,26 +21,22 @@ def ready_with_change(quotes: DataFrame) -> DataFrame:
 
 def top_movers(quotes: DataFrame, count: int = 10) -> DataFrame:
     """List each exchange's best, worst and busiest traded symbols of each day; ties go to the least symbol."""
+    change = f"try_cast(round((close_price - ldcp) / ldcp, 6) * 100 AS {PRICE})"
+    # Only a rise can be too large for the column, and it then leads the gainers.
+    mover_list = "CASE WHEN change_pct > 0 OR change_pct IS NULL THEN 'gainers' WHEN change_pct < 0 THEN 'losers' END"
     entries = (
         ready_with_change(quotes)
         .where("volume > 0")
-        .selectExpr(*QUOTE, "close_price", "volume", "round((close_price - ldcp) / ldcp, 6) * 100 AS change")
+        .selectExpr(*QUOTE, "close_price", "volume", f"{change} AS change_pct")
         .selectExpr(
             "*",
-            f"""stack(2, IF(change > 0, 'gainers', 'losers'), CAST(abs(change) AS {TOTAL}),
-                         'most_active', CAST(volume AS {TOTAL})) AS (list_name, score)""",
+            f"stack(2, {mover_list}, abs(change_pct), NULL, 'most_active', NULL, volume) AS (list_name, move, shares)",
         )
-        .where("score > 0")
-    )
-    return top_per_group(entries, [*MARKET_DAY, "list_name"], "score DESC, symbol", count, "list_rank").selectExpr(
-        *MARKET_DAY,
-        "list_name",
-        "list_rank",
-        "symbol",
-        "close_price",
-        f"try_cast(change AS {PRICE}) AS change_pct",
-        "volume",
+        .where("list_name IS NOT NULL")
     )
+    best_first = "move DESC NULLS FIRST, shares DESC, symbol"
+    ranked = top_per_group(entries, [*MARKET_DAY, "list_name"], best_first, count, "list_rank")
+    return ranked.selectExpr(*MARKET_DAY, "list_name", "list_rank", "symbol", "close_price", "change_pct", "volume")
 
 
 def breadth(quotes: DataFrame) -> DataFrame:
@@ -50,7 +46,7 @@ def breadth(quotes: DataFrame) -> DataFrame:
             "count_if(close_price > ldcp) AS advancers",
             "count_if(close_price < ldcp) AS decliners",
             "count_if(close_price = ldcp) AS unchanged",
-            "sum(greatest(volume, 0)) AS traded_volume",
+            f"{volume_total('greatest(volume, 0)')} AS traded_volume",
             f"{total_or_zero('close_price * greatest(volume, 0)')} AS traded_value",
         )
     )

@@ -4,7 +4,7 @@ WITH days AS (
            count(*) FILTER (close_price > ldcp) AS advancers,
            count(*) FILTER (close_price < ldcp) AS decliners,
            count(*) FILTER (close_price = ldcp) AS unchanged,
-           coalesce(sum(volume) FILTER (volume > 0), 0)::BIGINT AS traded_volume,
+           TRY_CAST(coalesce(sum(volume) FILTER (volume > 0), 0) AS BIGINT) AS traded_volume,
            coalesce(sum(close_price * volume) FILTER (volume > 0), 0) AS traded_value
     FROM daily_quotes_upsert
     WHERE market = 'ready' AND close_price > 0 AND ldcp > 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.functions.numbers import price_return
+from bourselake.functions.numbers import price_return, volume_total
 from bourselake.functions.sql import exprs, listed, over
 from bourselake.functions.text import single_spaced, trimmed, without_commas
 from bourselake.operators.columns import union_by_name
@@ -46,7 +46,7 @@ def reconcile_macro_view(macro_view: DataFrame, breadth: DataFrame) -> DataFrame
     Each `FIGURE_diff` is the printed figure minus the counted one, and null if either is unknown.
     """
     printed = macro_view.groupBy("file_id", "exchange_id", "report_date").agg(
-        *exprs(*(f"IF(count({name}) = count(*), sum({name}), NULL) AS {name}" for name in _CONFIRMABLE))
+        *exprs(*(f"IF(count({name}) = count(*), {volume_total(name)}, NULL) AS {name}" for name in _CONFIRMABLE))
     )
     counted = breadth.selectExpr(
         "exchange_id",
@@ -54,7 +54,7 @@ def reconcile_macro_view(macro_view: DataFrame, breadth: DataFrame) -> DataFrame
         *(f"{column} AS counted_{name}" for name, column in _CONFIRMABLE.items()),
     )
     return printed.join(counted, ["exchange_id", "report_date"], "left").selectExpr(
-        *printed.columns, *(f"{name} - counted_{name} AS {name}_diff" for name in _CONFIRMABLE)
+        *printed.columns, *(f"try_subtract({name}, counted_{name}) AS {name}_diff" for name in _CONFIRMABLE)
     )
 
 

@@ -9,7 +9,7 @@ from bourselake.functions.sql import exprs, listed
 from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.feed import FEED_FAULTS, Feed, Landing, daily_table, file_faults
 from bourselake.plans.reports import sections
-from bourselake.storage.scratch import cached
+from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot
 
 _REPORT = {"exchange_id": "bigint", "report_date": "date"}
@@ -60,8 +60,8 @@ def _store(load: Load, landing: Landing) -> None:
     load.append_each(
         {REPORT_SECTIONS: sections.section_pages(landing), FEED_FAULTS: file_faults(undecoded, "undecoded")}
     )
-    with cached(sections.section_grid(load.offered(REPORT_SECTIONS), landing.grid)) as rows:
-        load.append_each({table: shape(rows) for table, shape in SECTION_TABLES.values()})
+    rows = materialize(sections.section_grid(load.offered(REPORT_SECTIONS), landing.grid))
+    load.append_each({table: shape(rows) for table, shape in SECTION_TABLES.values()})
 
 
 REPORT_FEED = Feed("report", tuple(table for table, _ in SECTION_TABLES.values()), _store, (REPORT_SECTIONS,))

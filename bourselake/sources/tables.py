@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.functions.numbers import PRICE
-from bourselake.operators.columns import ddl, no_rows
+from bourselake.operators.columns import conform, ddl, no_rows, union_by_name
 from bourselake.storage.folder import Folder, escape_glob
 
 FLOW_FIELDS = (
@@ -83,3 +83,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
+
+
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Create a source table from rows that have some of its columns; the others are null."""
+    columns = SOURCE_TABLES[name]
+    complete = conform(union_by_name(no_rows(rows.sparkSession, columns), rows), columns)
+    complete.write.parquet(f"{data_dir}/{name}.parquet")

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """Protect the characters of a path that Spark's readers would take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
 class Folder:
@@ -18,7 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._path_class(path)
+        root = self._path_class(str(path))
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(root).toString().rstrip("/")
 

@@ -42,7 +42,7 @@ def stream_flow_weekly_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly net flows per sector up to date as flow lines arrive, late ones included."""
     warehouse = Warehouse.temporary(spark)
     monitors.track_weekly_net(warehouse, stream_table(spark, data_dir, "flow_rows"))
-    return warehouse.read(monitors.WEEKLY_NET)
+    return monitors.weekly_totals(warehouse.read(monitors.WEEKLY_NET))
 
 
 def stream_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

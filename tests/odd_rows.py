@@ -24,8 +24,10 @@ from tests.builders import (
 
 EXCHANGE = 7001
 MACRO, MEETINGS, SECTORS, SIX_MONTHS = SECTION_TITLES.values()
+LARGEST = str(2**63 - 1)
 NUMBERS = (
-    "1e5", "+1", ".5", "5.", "1,000", " 7\t", "2.5", "-2.5", "0.00005", "9" * 15, "9" * 25, "NaN", "-", " ", "0", "٣"
+    "1e5", "+1", ".5", "5.", "1,000", " 7\t", "2.5", "-2.5", "0.00005", "NaN", "-", " ", "0", "٣",
+    "9" * 15, "9" * 25, LARGEST,
 )
 
 
@@ -102,7 +104,7 @@ def _prices() -> dict[str, list[dict]]:
         "29-Feb-2024", "2022-02-01", "2024-06-10x", None,
     )
     junk = [bar("JUNK", day, number, number) for day, number in zip(days, NUMBERS)]
-    junk += [bar("JUNK", day, 9) for day in dates]
+    junk += [bar("JUNK", day, 9, LARGEST) for day in dates]
     strays = [bar(symbol, days[0], 1) for symbol in ("junk", " JUNK\t", None, "jünk")]
     rows += 2 * price_file("JUNK_1.csv", junk + strays)
     rows += price_file("JUNK_2.csv", [bar("JUNK", days[6], "2.50", 3), bar("JUNK", days[5], None)], LATE)
@@ -133,7 +135,9 @@ def _text_files() -> list[dict]:
         *(quote("31DEC2024", f"N{index}", number, volume=number) for index, number in enumerate(NUMBERS)),
     )
     second = summary(
-        quote("03JAN2025", "ODDA", 9, 12), quote("03JAN2025", "ODDC", 9), quote("03JAN2025", "ODDA-JAN", 9, 13, 40)
+        quote("03JAN2025", "ODDA", 9, 12),
+        quote("03JAN2025", "ODDC", 9, volume=LARGEST),
+        quote("03JAN2025", "ODDA-JAN", 9, 13, 40),
     )
     there = "{},06-Jan-25,(+) 901 (-) 902,ODDA,A,10,5,50".format
     back = "{},06-Jan-25,(+) 902 (-) 901,ODDA,A,10,6,60".format
@@ -146,6 +150,7 @@ def _text_files() -> list[dict]:
             "02-Jan-25",
             "2-Jan-25,,(+) 1 (-) 2,ODDA,A,1,1,1",
             "CROSSING,,",
+            f"02-Jan-25,,,ODDA,A,{LARGEST},1,1",
             '02-Jan-25,,,ODDA,"' + "long, " * 5000 + '"' + "," * 30000,
             *(f"02-Jan-25,06-Jan-25,(+) {code} (-) {code + 1},JUNK,J,1,1,1" for code in range(910, 950)),
         ],

@@ -9,7 +9,7 @@ import pytest
 from bourselake.cli.arguments import build_parser, main
 from bourselake.plans.prices.fact import STOCK_DAILY
 from bourselake.storage.database import Database
-from tests.builders import deliver, quote, summary, tuples, write_files
+from tests.builders import frame, quote, summary, tuples, write_files
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def test_flows_go_from_csv_folders_and_lists_to_sql(spark, run, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(3, -1250, date(2025, 3, 1), 8)]
 
 
-def test_prices_and_downloaded_quotes_go_from_folders_to_a_database(spark, run, warehouse, tmp_path):
+def test_prices_and_quotes_are_loaded_against_a_database_and_exported_to_it(spark, run, warehouse, tmp_path):
     write_files(
         tmp_path,
         {
@@ -48,11 +48,15 @@ def test_prices_and_downloaded_quotes_go_from_folders_to_a_database(spark, run,
             "downloads/1/mkt_summary2025-01-03.Z": summary(quote("03JAN2025", "A", 5), quote("03JAN2025", "NEW", 6)),
         },
     )
-    source = ("--input", deliver(tmp_path / "tables", stocks=[{"stock_id": 1, "symbol": "A"}]))
+    database = Database.in_process(spark)
+    database.append("listed", frame(spark, "id int, symbol string", [(1, "A")]))
+    database.append("industries", frame(spark, "industry_id bigint", [(1,)]))
+    source, url = ("--input", str(tmp_path / "tables")), ("--url", database.url)
+    main(["import-table", "stocks", "--table", "listed", "--columns", "id AS stock_id", "symbol", *url, *source])
+    main(["import-table", "industries", "--split-by", "industry_id", *url, *source])
     run("load-prices", "--folder", tmp_path / "prices", *source)
     run("update-quotes", "--folder", tmp_path / "downloads", "--add-listings", *source)
-    database = Database.in_process(spark)
-    run("export-prices", "--url", database.url)
+    run("export-table", "stock_daily", *url)
     expected = [(4, None), (5, 4), (6, None)]
     assert tuples(warehouse.read(STOCK_DAILY), "close_price", "ldcp") == expected
     assert tuples(database.read("stock_daily", ["close_price", "ldcp"])) == expected
