@@ -15,7 +15,7 @@ from bourselake.plans.landing.delivery import DEFAULT_BASE_URL
 from bourselake.plans.named import QUERIES
 from bourselake.plans.stored import TABLES
 from bourselake.session import build_session
-from bourselake.sources.tables import SOURCE_TABLES
+from bourselake.sources.tables import SOURCE_TABLES, STREAM_BATCH_BYTES
 
 SHOWN_ROWS = 50
 
@@ -49,7 +49,7 @@ def _commands(today: date) -> dict:
         _option("--columns", "columns to take, each maybe with AS and a new name", nargs="+", default=["*"]),
     )
     files = (source, folder, exchange, warehouse)
-    stream = (source, warehouse, _option("--files-per-batch", "most Parquet files in one batch", type=int))
+    stream = (source, warehouse, _option("--batch-bytes", "most input per batch", type=int, default=STREAM_BATCH_BYTES))
     return {
         jobs.clean_flows: (*files, output, _option("--kind", "default: both", choices=KINDS, action="append")),
         jobs.load_flows: (*files, *audit),

@@ -50,7 +50,7 @@ class Run:
         return read_table(self.spark, self.options.input, name, missing_ok)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.options.input, name, self.options.files_per_batch)
+        return stream_table(self.spark, self.options.input, name, self.options.batch_bytes)
 
     def database(self) -> Database:
         password_file = self.options.password_file

@@ -35,7 +35,7 @@ def typed(text: str, data_type: str) -> str:
 def accounting_number(text: str, data_type: str) -> str:
     """Read a figure such as `1,250` or `(1,250)`: brackets mean minus and other decoration is ignored.
 
-    One pattern does all the deleting, which keeps a row of seven such columns small enough to be compiled well.
+    One pattern does all the deleting, which keeps the generated code for seven such columns small.
     """
     return _rounded(f"replace(regexp_replace({text}, {literal(_DECORATION)}, ''), '(', '-')", data_type)
 

@@ -1,0 +1,24 @@
+"""Choices that depend on how large an input is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Parquet grows severalfold in memory, and a table of this size still fits easily on every executor.
+SMALL_TABLE_BYTES = 16 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return Spark's estimate of a DataFrame's size, from the sizes of its files; no job is run.
+
+    Where Spark cannot tell, as for a database table, the estimate is huge.
+    """
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcasting if it is small; a larger one is joined by a shuffle.
+
+    This is for lookups with so few keys that every one of them would be hot in a shuffle.
+    """
+    return lookup.hint("broadcast") if estimated_bytes(lookup) <= SMALL_TABLE_BYTES else lookup

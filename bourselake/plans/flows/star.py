@@ -12,13 +12,16 @@ from bourselake.functions.sql import exprs, listed
 from bourselake.functions.text import trimmed
 from bourselake.operators.columns import AUDIT_COLUMNS, Audit
 from bourselake.operators.keys import current_ids
+from bourselake.operators.sizes import broadcast_if_small
 from bourselake.plans.flows.cleaning import BY_KIND_AND_YEAR, CLEAN_COLUMNS, FILE, LINE_COLUMNS, MEASURES, clean_flows
 from bourselake.sources.tables import read_table
 from bourselake.storage.dimensions import dimension_rows, extend_dimension
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table, Warehouse
 
-COMBO_KEY = ("client_type_id", "market_type_id", "sector_id")
+# Each kind of lookup, and the label of a flow row that is looked up in it.
+LOOKUP_LABELS = {"client_type": "client_type", "market_type": "market_type_name", "sector": "sec_code"}
+COMBO_KEY = tuple(f"{kind}_id" for kind in LOOKUP_LABELS)
 MISSING_FLAGS = {
     "client_missing": "client_type_id IS NULL",
     "market_missing": "market_type_name IS NULL",
@@ -65,27 +68,19 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> FlowDimensions:
     )
 
 
-def _with_id(rows: DataFrame, lookups: DataFrame, kind: str, label: str) -> DataFrame:
-    """Add `KIND_id`, the greatest id whose trimmed key is the trimmed label, or null.
-
-    The kind is part of the join key and no filter, so Spark builds one table for all three lookups.
-    """
-    ids = current_ids(lookups, [f"concat(lookup_kind, ':', {trimmed('lookup_key')}) AS _key"], "lookup_id")
-    matches = F.expr(f"concat('{kind}:', {trimmed(label)}) = _key")
-    return rows.join(ids.toDF("_key", f"{kind}_id"), matches, "left").drop("_key")
-
-
 def resolve_labels(flows: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Add `client_type_id`, `sector_id` and a flag for each reason why a row cannot become a fact.
+    """Add the id of each of a row's three labels, and a flag for each reason why it cannot become a fact.
 
-    An unknown market type is no such reason, since the load adds it; a missing one is.
+    A label's id is the greatest whose key is equal once both are trimmed. An unknown market type is no fault,
+    since the load adds it; a missing one is.
     """
-    with_ids = _with_id(_with_id(flows, lookups, "client_type", "client_type"), lookups, "sector", "sec_code")
-    return with_ids.selectExpr("*", *(f"{test} AS {flag}" for flag, test in MISSING_FLAGS.items()))
-
-
-def _with_combo_key(flows: DataFrame, lookups: DataFrame) -> DataFrame:
-    return _with_id(resolve_labels(flows, lookups), lookups, "market_type", "market_type_name")
+    # With the kind as part of the key, one table serves all three lookups.
+    kind_and_key = f"concat(lookup_kind, ':', {trimmed('lookup_key')})"
+    ids = broadcast_if_small(current_ids(lookups, [kind_and_key], "lookup_id"))
+    for kind, label in LOOKUP_LABELS.items():
+        matches = F.expr(f"concat('{kind}:', {trimmed(label)}) = _key")
+        flows = flows.join(ids.toDF("_key", f"{kind}_id"), matches, "left").drop("_key")
+    return flows.selectExpr("*", *(f"{test} AS {flag}" for flag, test in MISSING_FLAGS.items()))
 
 
 def label_counts(flows: DataFrame) -> DataFrame:
@@ -119,16 +114,16 @@ def complete_dimensions(load: Load, flows: DataFrame, initial: FlowDimensions, a
     """Store the market types and then the combinations that the flows need, and return their label counts."""
     labels = materialize(label_counts(flows))
     add_market_types(load, labels, initial, audit)
-    needed = _with_combo_key(labels, load.read(FLOW_LOOKUPS)).where(f"NOT {IS_UNMAPPED}").select(*COMBO_KEY)
+    needed = resolve_labels(labels, load.read(FLOW_LOOKUPS)).where(f"NOT {IS_UNMAPPED}").select(*COMBO_KEY)
     extend_dimension(load, FLOW_COMBOS, initial.combos, audit.stamp(needed.distinct()), COMBO_KEY)
     return labels
 
 
 def append_facts(load: Load, flows: DataFrame, audit: Audit) -> None:
     """Send each flow row to the fact table or to the quarantine; the dimensions must be complete."""
-    combos = current_ids(load.read(FLOW_COMBOS), COMBO_KEY, "combo_id")
+    combos = broadcast_if_small(current_ids(load.read(FLOW_COMBOS), COMBO_KEY, "combo_id"))
     routed = (
-        _with_combo_key(flows, load.read(FLOW_LOOKUPS))
+        resolve_labels(flows, load.read(FLOW_LOOKUPS))
         .join(combos, list(COMBO_KEY), "left")
         .selectExpr("*", f"IF({IS_UNMAPPED}, '{UNMAPPED_FLOWS.name}', '{FLOW_FACT.name}') AS table_name")
     )
@@ -150,10 +145,10 @@ def load_flow_star(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensio
 
 def _with_labels(rows: DataFrame, star: Snapshot) -> DataFrame:
     """Add the three ids of each row's combination, and their trimmed keys under the labels' names."""
-    keys = star.read(FLOW_LOOKUPS).selectExpr("lookup_id", trimmed("lookup_key"))
-    rows = rows.join(star.read(FLOW_COMBOS).select("combo_id", *COMBO_KEY), "combo_id")
-    for id_column, label in zip(COMBO_KEY, ("client_type", "market_type_name", "sec_code")):
-        rows = rows.join(keys.toDF(id_column, label), id_column, "left")
+    keys = broadcast_if_small(star.read(FLOW_LOOKUPS).selectExpr("lookup_id", trimmed("lookup_key")))
+    rows = rows.join(broadcast_if_small(star.read(FLOW_COMBOS).select("combo_id", *COMBO_KEY)), "combo_id")
+    for kind, label in LOOKUP_LABELS.items():
+        rows = rows.join(keys.toDF(f"{kind}_id", label), f"{kind}_id", "left")
     return rows
 
 
@@ -165,7 +160,7 @@ def labelled_facts(star: Snapshot) -> DataFrame:
 def combo_usage(star: Snapshot, labels: DataFrame, earlier_combos: DataFrame) -> DataFrame:
     """Tell for each combination in use its id, how many rows use it and whether it had the id before."""
     used = (
-        _with_combo_key(labels, star.read(FLOW_LOOKUPS))
+        resolve_labels(labels, star.read(FLOW_LOOKUPS))
         .groupBy(*exprs(*COMBO_KEY, f"{trimmed('market_type_name')} AS market_type_name"))
         .agg(*exprs("sum(row_count) AS row_count"))
     )

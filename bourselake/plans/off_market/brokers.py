@@ -10,6 +10,7 @@ from bourselake.functions.sql import exprs, over
 from bourselake.functions.text import matches, trimmed
 from bourselake.operators.graphs import connected_components, page_rank
 from bourselake.operators.sequences import LINES_PER_BLOCK, with_next_values
+from bourselake.operators.sizes import broadcast_if_small
 from bourselake.storage.scratch import materialize
 
 ROUND_TRIP_DAYS = 7
@@ -23,10 +24,9 @@ def _is_member_code(code: str) -> str:
 
 
 def member_names(brokers: DataFrame) -> DataFrame:
-    """Reduce the broker list to one row per trimmed code, with the least of its names."""
-    return brokers.groupBy(*exprs(f"{trimmed('member_code')} AS member_code")).agg(
-        *exprs("min(member_name) AS member_name")
-    )
+    """Reduce the broker list to a lookup with one row per trimmed code and the least of its names."""
+    codes = brokers.groupBy(*exprs(f"{trimmed('member_code')} AS member_code"))
+    return broadcast_if_small(codes.agg(*exprs("min(member_name) AS member_name")))
 
 
 def between_members(trades: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from bourselake.functions.numbers import PRICE
 from bourselake.operators.columns import conform, ddl, no_rows, union_by_name
 from bourselake.storage.folder import Folder, escape_glob
 
+# A stream works a backlog off in batches of at most this size, so a stop loses no more than one of them.
+STREAM_BATCH_BYTES = 256 << 30
+
 FLOW_FIELDS = (
     "client_type", "sec_code", "sector_name", "market_type",
     "buy_volume", "buy_value", "sell_volume", "sell_value", "net_volume", "net_value", "usd",
@@ -76,11 +79,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
     """Read a source table as a stream that picks up each of its Parquet files once."""
-    reader = spark.readStream.schema(ddl(SOURCE_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ddl(SOURCE_TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 

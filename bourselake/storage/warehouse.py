@@ -8,6 +8,7 @@ removed, so a failed load leaves the earlier state as it was and a running query
 from __future__ import annotations
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from bourselake.session import run_concurrently
 from bourselake.storage.folder import Folder, escape_glob
 from bourselake.storage.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # From this many files on, it pays to find the range of the wanted keys first and let Parquet skip the rest.
 PRUNE_FROM_FILES = 64
 
@@ -165,6 +168,9 @@ class Load(Snapshot):
             self._folder.publish_text(f"versions/{listing['version']:012d}.json", json.dumps(listing, indent=1))
         except FileExistsError:
             self.publish(stream_batches)
+        else:
+            changed = sorted(name for name, paths in self._used.items() if paths != self._published.get(name, []))
+            logger.info("Published version %d of %s with changes to %s", listing["version"], self._folder.path, changed)
 
     def _paths(self, table: Table) -> list[str]:
         """Return the load's own list of a table's paths, which its changes edit in place."""

@@ -16,6 +16,7 @@ from bourselake.operators.keys import with_new_ids
 from bourselake.operators.ranking import first_per_group
 from bourselake.operators.regression import fit_least_squares
 from bourselake.operators.sequences import as_of_join, with_next_values, with_position
+from bourselake.operators.sizes import broadcast_if_small
 from tests.builders import frame, tuples
 
 
@@ -62,6 +63,12 @@ def test_a_hot_group_is_reduced_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in capsys.readouterr().out.partition("Exchange")[2]
 
 
+@pytest.mark.parametrize(("row_count", "broadcast"), [(1_500_000, True), (10**9, False)])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys, row_count, broadcast):
+    spark.range(10**10).join(broadcast_if_small(spark.range(row_count)), "id").explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 def test_a_parsed_column_is_computed_once_although_filtered(spark, capsys):
     with_parsed(spark.range(3), digit="regexp_extract(string(id), '([12])')").where("digit != ''").explain()
     assert capsys.readouterr().out.count("regexp_extract") == 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -54,6 +55,11 @@ def stated(duck, name: str) -> pa.Table:
     return duck.sql(crosscheck.statement(name)).to_arrow_table()
 
 
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in documentation] == []
+
+
 @pytest.mark.parametrize("query", [name for name in QUERIES if name not in UNSTATED])
 def test_query_matches_its_statement(outcome, duck, query):
     expected = stated(duck, query)
