@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from datetime import date, timedelta
+from pkgutil import resolve_name
 
 from bourselake.cli import jobs
 from bourselake.operators.columns import BATCH_USER
@@ -15,6 +16,7 @@ from bourselake.plans.landing.delivery import DEFAULT_BASE_URL
 from bourselake.plans.named import QUERIES
 from bourselake.plans.stored import TABLES
 from bourselake.session import build_session
+from bourselake.sources.documents import decode_by_extension
 from bourselake.sources.tables import SOURCE_TABLES, STREAM_BATCH_BYTES
 
 SHOWN_ROWS = 50
@@ -48,7 +50,12 @@ def _commands(today: date) -> dict:
         _option("--table", "the table's name in the database (default: NAME)"),
         _option("--columns", "columns to take, each maybe with AS and a new name", nargs="+", default=["*"]),
     )
+    decoder = _option(
+        "--decoder", "function that decodes the folder's workbooks and reports",
+        type=resolve_name, default=decode_by_extension, metavar="MODULE:FUNCTION",
+    )
     files = (source, folder, exchange, warehouse)
+    landed = (*files, decoder)
     stream = (source, warehouse, _option("--batch-bytes", "most input per batch", type=int, default=STREAM_BATCH_BYTES))
     return {
         jobs.clean_flows: (*files, output, _option("--kind", "default: both", choices=KINDS, action="append")),
@@ -62,22 +69,23 @@ def _commands(today: date) -> dict:
             source, warehouse, *audit,
         ),
         jobs.load_prices: (source, folder, warehouse, *audit),
+        jobs.list_files: (source, folder, exchange, output),
         jobs.missing_downloads: (
             _option("--base-url", "where the files are published; may hold {exchange_id}", default=DEFAULT_BASE_URL),
             source, folder, exchange, target, output,
         ),
         jobs.ingest: (
-            *files, output,
+            *landed, output,
             _option("--feed", "default: all", choices=FEED_PATTERNS, action="append"),
             _option("--retry-rejected", "also try the files that were rejected before", action="store_true"),
         ),
-        jobs.daily_run: (*files, target, output),
+        jobs.daily_run: (*landed, target, output),
         jobs.update_quotes: (
-            *files, since, *audit,
+            *landed, since, *audit,
             _option("--add-listings", "add unknown symbols to the stock master first", action="store_true"),
         ),
-        jobs.update_report_series: (*files, since),
-        jobs.load_entities: (*files, output),
+        jobs.update_report_series: (*landed, since),
+        jobs.load_entities: (*landed, output),
         jobs.stream_files: stream,
         jobs.stream_flows: (*stream, *audit),
         jobs.stream_prices: (*stream, *audit),

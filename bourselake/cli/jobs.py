@@ -13,7 +13,7 @@ from bourselake.operators.columns import Audit
 from bourselake.plans.flows import cleaning, reload, star
 from bourselake.plans.ingest import daily, intake
 from bourselake.plans.landing import delivery
-from bourselake.plans.landing.catalog import catalog, read_catalog
+from bourselake.plans.landing.catalog import CATALOG_COLUMNS, catalog, read_catalog
 from bourselake.plans.landing.feed import Landing, read_landing
 from bourselake.plans.master import hierarchy, listings
 from bourselake.plans.named import QUERIES
@@ -70,12 +70,19 @@ class Run:
         stored = self.warehouse.snapshot()
         return stored.read(listings.STOCK_MASTER) if stored.has(listings.STOCK_MASTER) else self.table("stocks")
 
+    def listing(self) -> DataFrame:
+        """Return the catalog of the landed files, without opening any."""
+        if not self.options.folder:
+            return read_catalog(self.spark, self.options.input)
+        return catalog(materialize(list_downloads(self.spark, self.options.folder, self.options.exchange_id)))
+
     def landing(self) -> Landing:
         """Return the landed files: the source tables, or the download folders after taking in what is new."""
         if not self.options.folder:
             return read_landing(self.spark, self.options.input)
+        downloads = list_downloads(self.spark, self.options.folder, self.options.exchange_id)
         with self.warehouse.load() as load:
-            intake.take_in(load, list_downloads(self.spark, self.options.folder, self.options.exchange_id))
+            intake.take_in(load, downloads, self.options.decoder)
         return intake.stored_landing(load)
 
     def recent_landing(self) -> Landing:
@@ -128,15 +135,16 @@ def import_table(run: Run) -> None:
     write_table(rows, options.input, options.name)
 
 
+def list_files(run: Run) -> DataFrame:
+    """List the landed files with their date and the feed that each belongs to."""
+    return run.listing().selectExpr(*CATALOG_COLUMNS)
+
+
 def missing_downloads(run: Run) -> DataFrame:
     """List the addresses to fetch for the working days up to a date that have no file yet."""
-    options = run.options
-    if options.folder:
-        files = catalog(materialize(list_downloads(run.spark, options.folder, options.exchange_id)))
-    else:
-        files = read_catalog(run.spark, options.input)
-    pending = delivery.pending_days(delivery.expected_days(files, until=options.date), files)
-    return delivery.manifest(pending, options.base_url)
+    files = run.listing()
+    pending = delivery.pending_days(delivery.expected_days(files, until=run.options.date), files)
+    return delivery.manifest(pending, run.options.base_url)
 
 
 def ingest(run: Run) -> DataFrame:

@@ -20,6 +20,7 @@ FEED_PATTERNS = {
     "index_weights": r".+\.(?i:xls)",
 }
 IGNORED = "ignored"
+CATALOG_COLUMNS = ("file_id", "exchange_id", "file_name", "size_bytes", "extension", "feed_name", "feed", "file_date")
 
 _EXTENSION = literal(r"(?s)(?<=.)\.[^.]+\z")
 

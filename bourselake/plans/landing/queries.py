@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.plans.landing import delivery
-from bourselake.plans.landing.catalog import duplicate_files, group_by_extension, read_catalog
+from bourselake.plans.landing.catalog import CATALOG_COLUMNS, duplicate_files, group_by_extension, read_catalog
 
 
 def landing_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed files with their extension, feed name, date and the reader that each is routed to."""
-    return read_catalog(spark, data_dir).selectExpr(
-        "file_id", "exchange_id", "file_name", "size_bytes", "extension", "feed_name", "feed", "file_date"
-    )
+    return read_catalog(spark, data_dir).selectExpr(*CATALOG_COLUMNS)
 
 
 def files_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:

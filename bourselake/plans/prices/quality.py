@@ -19,6 +19,7 @@ from bourselake.plans.prices.bars import (
     stock_ids,
     with_trade_date,
 )
+from bourselake.storage.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_LOG_SIZE = 14
@@ -32,9 +33,11 @@ def unknown_symbols(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     loose_symbol = ascii_upper(trimmed("symbol"))
     suggestions = current_ids(stocks, [f"{loose_symbol} AS loose_symbol"], "stock_id")
     return (
-        lines.join(stocks.select("symbol"), "symbol", "left_anti")
+        lines.groupBy(*exprs("symbol", "file_name", word_of("line_no")))
+        .agg(*exprs(f"bit_count({bits_of('line_no')}) AS line_count"))
         .groupBy("symbol")
-        .agg(*exprs("count(DISTINCT file_name, line_no) AS line_count", "count(DISTINCT file_name) AS file_count"))
+        .agg(*exprs("sum(line_count) AS line_count", "count(DISTINCT file_name) AS file_count"))
+        .join(stocks.select("symbol"), "symbol", "left_anti")
         .join(suggestions, F.expr(f"{loose_symbol} = loose_symbol"), "left")
         .selectExpr("symbol", "line_count", "file_count", "stock_id AS suggested_stock_id")
     )
@@ -84,7 +87,9 @@ def bar_conflicts(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     """
     day, dated = ["symbol", "trade_date"], dated_lines(lines)
     printed = "xxhash64(" + listed(f"coalesce({name}, '')" for name in FIGURES) + ")"
-    suspects = dated.groupBy(*day).agg(*exprs(f"min({printed}) < max({printed}) AS differs")).where("differs")
+    days = dated.groupBy(*day).agg(*exprs(f"min({printed}) < max({printed}) AS differs"))
+    # Once they are written, Spark knows how few these days are and need not shuffle the lines to find them.
+    suspects = materialize(days.where("differs").select(*day))
     summary = {
         "line_count": "sum(line_count)",
         "version_count": "count(*)",

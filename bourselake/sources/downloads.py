@@ -49,7 +49,8 @@ def list_downloads(spark: SparkSession, root: str, exchange_id: int | None = Non
 
     `root` holds one folder per exchange, named by its id, or is itself the folder of `exchange_id`. The
     columns are those of `landing_files` that need no content, and `location`. `arrived_at` is the time of
-    the last change in UTC, and `file_id` is a hash of exchange and name, so it is the same in every listing.
+    the last change in UTC. `file_id` is a hash of exchange, name and size: it is the same in every listing,
+    while a broken download that is fetched again counts as a new file.
     """
     folders = spark.sql(f"SELECT {literal(Folder(spark, root).path)} AS folder")
     if exchange_id is None:
@@ -66,7 +67,7 @@ def list_downloads(spark: SparkSession, root: str, exchange_id: int | None = Non
         expand_files(folders, ["folder"], _entries, _ENTRY_COLUMNS)
         .where("is_file")
         .selectExpr(
-            "xxhash64(exchange_id, file_name) AS file_id",
+            "xxhash64(exchange_id, file_name, size_bytes) AS file_id",
             "exchange_id", "file_name", "arrived_at", "size_bytes", "location",
         )
     )

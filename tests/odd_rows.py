@@ -32,6 +32,7 @@ NUMBERS = (
 
 
 def _flows() -> dict[str, list[dict]]:
+    """Totals in odd places, days that repeat or only reorder another, junk figures and labels, and bad paths."""
     a, b = flow("ODD FUNDS", "X1", "REGULAR"), flow("ODD FUNDS", "X2", "REGULAR", "(7)")
     subtotal = (None, None, None, "TOTAL", "6", "61", "(2)", "(40)", "4", "3", "3")
     grand_total = (" ", "---", "---", "GRAND-TOTAL", *subtotal[4:])
@@ -83,6 +84,7 @@ def _flows() -> dict[str, list[dict]]:
 
 
 def _prices() -> dict[str, list[dict]]:
+    """Stocks that move alike, never, only up or once; junk lines read twice; revisions; and orphaned stocks."""
     days = [(date(2024, 7, 1) + timedelta(days=offset)).isoformat() for offset in range(140) if offset % 7 < 5]
     dice = random.Random(5)
     walk = [dice.randrange(900, 1100) for _ in days]
@@ -118,6 +120,7 @@ def _prices() -> dict[str, list[dict]]:
 
 
 def _text_files() -> list[dict]:
+    """Short, padded and quoted lines, round trips, a long chain of brokers, damaged archives and stray names."""
     first = summary(
         quote("02JAN2025", "ODDA", 11),
         quote(" 2025-01-02 ", " ODDA\t", 12),
@@ -184,6 +187,7 @@ def _text_files() -> list[dict]:
 
 
 def _workbooks() -> tuple[list[dict], list[dict]]:
+    """Ragged rows, repeated and missing headers, a missing sheet, and names with odd dates or none."""
     headings = [["heading"] * 8] * 6
     weights = ["ORD SHARES", "SYMBOL", None, "IDX WT %", "SYMBOL"]
     sheets = {
@@ -210,6 +214,7 @@ def _workbooks() -> tuple[list[dict], list[dict]]:
 
 
 def _report(file_id: int, figure: str) -> tuple[list[dict], list[dict]]:
+    """A report with shared and untitled pages, merged cells, rows beyond the end markers and unreadable times."""
     texts = pages(
         file_id, MACRO + MEETINGS, MACRO, MEETINGS, None, f"x{MEETINGS}{MACRO}", SECTORS, SECTORS + SIX_MONTHS
     )

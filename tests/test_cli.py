@@ -7,7 +7,9 @@ from datetime import date
 import pytest
 
 from bourselake.cli.arguments import build_parser, main
+from bourselake.plans.ingest.daily import REJECTED_FILES
 from bourselake.plans.prices.fact import STOCK_DAILY
+from bourselake.plans.quotes.summary import READY_MARKET
 from bourselake.storage.database import Database
 from tests.builders import frame, quote, summary, tuples, write_files
 
@@ -62,6 +64,18 @@ def test_prices_and_quotes_are_loaded_against_a_database_and_exported_to_it(spar
     assert tuples(database.read("stock_daily", ["close_price", "ldcp"])) == expected
 
 
+def test_the_daily_run_takes_downloads_in_and_rejects_what_the_decoder_cannot_read(run, warehouse, tmp_path, capsys):
+    downloads = {"mkt_summary2025-01-03.Z": summary(quote("03JAN2025", "A", 5)), "quote2025-01-03.pdf": "made-up junk"}
+    folder = ("--folder", write_files(tmp_path / "downloads", downloads), "--exchange-id", "1")
+    # Any function that raises on a name and some bytes will do as a decoder that rejects the report.
+    run("daily-run", "--date", "2025-01-03", "--decoder", "operator:add", *folder)
+    assert "needs_download" in capsys.readouterr().out
+    assert tuples(warehouse.read(READY_MARKET), "symbol") == [("A",)]
+    assert tuples(warehouse.read(REJECTED_FILES), "file_name", "reason") == [("quote2025-01-03.pdf", "undecoded")]
+    main(["list-files", *folder])
+    assert "market_summary" in capsys.readouterr().out
+
+
 def test_missing_downloads_are_listed_up_to_the_target_date(spark, tmp_path):
     folder = write_files(tmp_path / "downloads", {"2/omts2025-01-03.csv": ""})
     main(["missing-downloads", "--folder", folder, "--date", "2025-01-06", "--output", str(tmp_path / "result")])
