@@ -37,10 +37,10 @@ def with_parent_fault(children: DataFrame, foreign_key: str, parents: DataFrame,
 
     The fault is `null_parent`, `unknown_parent`, `rejected_parent`, or null for a sound row.
     """
-    known = parents.selectExpr("parent_id AS _parent_id", "accepted AS _accepted")
-    return children.join(known, F.expr(f"{foreign_key} = _parent_id"), "left").selectExpr(
+    known = parents.selectExpr(f"parent_id AS {foreign_key}", "accepted AS _accepted")
+    return children.join(known, foreign_key, "left").selectExpr(
         *children.columns,
         f"""CASE WHEN {foreign_key} IS NULL THEN 'null_parent'
-                 WHEN _parent_id IS NULL THEN 'unknown_parent'
+                 WHEN _accepted IS NULL THEN 'unknown_parent'
                  WHEN NOT _accepted THEN 'rejected_parent' END AS {fault}""",
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bourselake.functions.sql import exprs, listed, over
+from bourselake.operators.joins import look_up
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
@@ -34,4 +35,4 @@ def with_original(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .where("copies > 1")
         .drop("copies")
     )
-    return rows.join(originals, list(keys))
+    return look_up(rows, originals, keys, "inner", spread_by=listed(order))

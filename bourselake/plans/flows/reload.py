@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from bourselake.functions.numbers import TOTAL
 from bourselake.functions.sql import exprs
+from bourselake.operators.joins import look_up
 from bourselake.plans.flows.cleaning import CLEAN_COLUMNS, FILE, clean_flows, with_flow_date
 from bourselake.storage.warehouse import Snapshot, Table, Warehouse
 
@@ -47,7 +48,8 @@ def reload_days(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> Non
         load.merge(FLOW_FILES, files, _last_arrivals)
         winners = _latest_files(load.read(FLOW_FILES)).join(load.offered(FLOW_FILES), list(FILE), "left_semi")
         load.delete(CURRENT_FLOWS, winners.select(*DAY))
-        load.append(CURRENT_FLOWS, clean_flows(lines.join(winners.select(*FILE), list(FILE), "left_semi")))
+        winning_lines = look_up(lines, winners.select(*FILE), FILE, "left_semi", spread_by="line_no")
+        load.append(CURRENT_FLOWS, clean_flows(winning_lines))
 
 
 def day_summary(tables: Snapshot) -> DataFrame:

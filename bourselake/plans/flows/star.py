@@ -11,8 +11,8 @@ from bourselake.functions.numbers import total
 from bourselake.functions.sql import exprs, listed
 from bourselake.functions.text import trimmed
 from bourselake.operators.columns import AUDIT_COLUMNS, Audit
+from bourselake.operators.joins import broadcast_if_small
 from bourselake.operators.keys import current_ids
-from bourselake.operators.sizes import broadcast_if_small
 from bourselake.plans.flows.cleaning import BY_KIND_AND_YEAR, CLEAN_COLUMNS, FILE, LINE_COLUMNS, MEASURES, clean_flows
 from bourselake.sources.tables import read_table
 from bourselake.storage.dimensions import dimension_rows, extend_dimension

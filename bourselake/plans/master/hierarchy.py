@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from bourselake.functions.sql import exprs, listed, literal
 from bourselake.operators.columns import union_by_name
+from bourselake.operators.joins import look_up
 from bourselake.operators.keys import current_ids, with_parent_fault
 from bourselake.plans.landing.feed import Landing
 from bourselake.plans.prices.bars import stock_ids
@@ -75,10 +76,11 @@ def master_rows(
 def report_rows(landing: Landing, master: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Return the macro views and meetings of the reports; a meeting finds its stock and city by name."""
     rows = sections.section_rows(landing)
+    city_ids = current_ids(master["city"], ["city_name AS city"], "city_id")
     meetings = (
         sections.board_meetings(rows)
-        .join(stock_ids(master["stock"]), "symbol", "left")
-        .join(current_ids(master["city"], ["city_name AS city"], "city_id"), "city", "left")
+        .transform(look_up, stock_ids(master["stock"]), ["symbol"], "left", spread_by="file_id")
+        .transform(look_up, city_ids, ["city"], "left", spread_by="file_id")
     )
     return {"macro_view": sections.macro_view(rows), "meeting": meetings}
 

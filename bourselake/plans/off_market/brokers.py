@@ -9,8 +9,8 @@ from bourselake.functions.numbers import PRICE, TOTAL, total_or_zero
 from bourselake.functions.sql import exprs, over
 from bourselake.functions.text import matches, trimmed
 from bourselake.operators.graphs import connected_components, page_rank
+from bourselake.operators.joins import broadcast_if_small
 from bourselake.operators.sequences import LINES_PER_BLOCK, with_next_values
-from bourselake.operators.sizes import broadcast_if_small
 from bourselake.storage.scratch import materialize
 
 ROUND_TRIP_DAYS = 7

@@ -12,6 +12,7 @@ from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, parse_date
 from bourselake.functions.numbers import PRICE, plain_number
 from bourselake.functions.sql import over
 from bourselake.operators.columns import with_parsed
+from bourselake.operators.joins import look_up
 from bourselake.operators.keys import current_ids
 from bourselake.operators.ranking import first_per_group
 
@@ -66,8 +67,7 @@ def daily_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     """Return the lines that give no bar, as printed, flagged `unknown_symbol`, `bad_date` or both."""
     return (
-        with_trade_date(lines)
-        .join(stock_ids(stocks), "symbol", "left")
+        look_up(with_trade_date(lines), stock_ids(stocks), ["symbol"], "left", spread_by="line_no")
         .selectExpr(
             "file_name", "line_no", "symbol", "date_text AS trade_date", *FIGURES,
             "stock_id IS NULL AS unknown_symbol",

@@ -23,7 +23,8 @@ _QUANTILE_ACCURACY = 2000
 
 def stock_exchanges(stocks: DataFrame, industries: DataFrame) -> DataFrame:
     """Return the stocks whose industry is known and has an exchange, with that `exchange_id`."""
-    return stocks.join(industries.where("exchange_id IS NOT NULL").select("industry_id", "exchange_id"), "industry_id")
+    exchanges = industries.where("exchange_id IS NOT NULL").select("industry_id", "exchange_id")
+    return stocks.join(exchanges, "industry_id")
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from bourselake.functions.dates import parse_date
 from bourselake.functions.numbers import MONEY
 from bourselake.functions.sql import exprs, listed
+from bourselake.operators.joins import look_up
 from bourselake.plans.prices.bars import stock_ids
 from bourselake.plans.reports.sections import MONTHLY_FIGURES
 from bourselake.storage.warehouse import Load, Table
@@ -38,7 +39,7 @@ def _announcements(meetings: DataFrame, stocks: DataFrame) -> DataFrame:
     return (
         meetings.where("meeting_at IS NOT NULL AND report_date IS NOT NULL AND symbol != ''")
         .selectExpr("*", "report_date AS first_announced", "report_date AS last_announced")
-        .join(stock_ids(stocks), "symbol", "left")
+        .transform(look_up, stock_ids(stocks), ["symbol"], "left", spread_by="file_id")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bourselake.operators.columns import ddl
-from bourselake.operators.sizes import estimated_bytes
+from bourselake.operators.joins import estimated_bytes
 
 # From this size on, a file's lines are parsed by many tasks.
 LARGE_FILE_BYTES = 4 << 20

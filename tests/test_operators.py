@@ -12,11 +12,11 @@ from bourselake.operators import grid as pages
 from bourselake.operators.columns import with_parsed
 from bourselake.operators.correlation import most_correlated
 from bourselake.operators.graphs import connected_components, page_rank
+from bourselake.operators.joins import broadcast_if_small, look_up
 from bourselake.operators.keys import with_new_ids
 from bourselake.operators.ranking import first_per_group
 from bourselake.operators.regression import fit_least_squares
 from bourselake.operators.sequences import as_of_join, with_next_values, with_position
-from bourselake.operators.sizes import broadcast_if_small
 from tests.builders import frame, tuples
 
 
@@ -31,6 +31,17 @@ def lines() -> list[tuple]:
     return [(dice.choice("aaaabc"), n, n if dice.random() < 0.1 else None) for n in dice.sample(range(-50, 400), 200)]
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Make small joins run as large ones do."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def test_positions_run_across_blocks(spark, lines):
     numbered = with_position(frame(spark, "key string, n int, mark int", lines), ["key"], "n div 7", "n")
     expected = [(key, n, sum(k == key and m <= n for k, m, _ in lines)) for key, n, _ in lines]
@@ -69,6 +80,15 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys, row_count,
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join_and_splits_the_hot_key(spark, no_broadcast, how):
+    rows = spark.range(900).selectExpr("id", "CASE WHEN id < 600 THEN id % 2 WHEN id < 899 THEN id END AS key")
+    lookup = spark.range(0, 700, 2).selectExpr("id AS key", "-id AS value")
+    found = look_up(rows, lookup, ["key"], how, spread_by="id")
+    assert tuples(found) == tuples(rows.join(lookup, "key", how))
+    assert len({task for key, task in tuples(found, "key", "spark_partition_id()") if key in (0, 1)}) > 4
+
+
 def test_a_parsed_column_is_computed_once_although_filtered(spark, capsys):
     with_parsed(spark.range(3), digit="regexp_extract(string(id), '([12])')").where("digit != ''").explain()
     assert capsys.readouterr().out.count("regexp_extract") == 1
