@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, parse_date
 from bourselake.functions.numbers import PRICE, plain_number
-from bourselake.functions.sql import over
+from bourselake.functions.sql import listed, over
 from bourselake.operators.columns import with_parsed
 from bourselake.operators.joins import look_up
 from bourselake.operators.keys import current_ids
@@ -20,6 +20,10 @@ BAR = ("stock_id", "trade_date")
 FIGURES = {"open_price": PRICE, "high_price": PRICE, "low_price": PRICE, "close_price": PRICE, "volume": "bigint"}
 TYPED_FIGURES = tuple(f"{plain_number(name, data_type)} AS {name}" for name, data_type in FIGURES.items())
 
+# Of several lines for one bar, the first in this order wins.
+_LATEST_FIRST = "file_name DESC, line_no DESC"
+_SOURCE = ("file_name AS source_file", "line_no AS source_line")
+
 
 def over_history(frame: str = "") -> str:
     """Return the window clause for a stock's bars in date order."""
@@ -48,10 +52,8 @@ def latest_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     Repeats go before the stock lookup, so a much-downloaded symbol is no hot key in that join, and only the
     winners' figures are parsed.
     """
-    winners = first_per_group(dated_lines(lines), ["symbol", "trade_date"], "file_name DESC, line_no DESC")
-    return winners.join(stock_ids(stocks), "symbol").selectExpr(
-        *BAR, *TYPED_FIGURES, "file_name AS source_file", "line_no AS source_line"
-    )
+    winners = first_per_group(dated_lines(lines), ["symbol", "trade_date"], _LATEST_FIRST)
+    return winners.join(stock_ids(stocks), "symbol").selectExpr(*BAR, *TYPED_FIGURES, *_SOURCE)
 
 
 def with_previous_close(bars: DataFrame) -> DataFrame:
@@ -64,15 +66,23 @@ def daily_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     return with_previous_close(latest_bars(lines, stocks))
 
 
+def _with_rejection(lines: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Add `stock_id`, and for a line that gives no bar `rejection`: the line as printed, and why."""
+    rejection = f"""struct(file_name, line_no, symbol, date_text AS trade_date, {listed(FIGURES)},
+                           stock_id IS NULL AS unknown_symbol, trade_date IS NULL AS bad_date)"""
+    matched = look_up(with_trade_date(lines), stock_ids(stocks), ["symbol"], "left", spread_by="line_no")
+    return matched.selectExpr("*", f"IF(stock_id IS NULL OR trade_date IS NULL, {rejection}, NULL) AS rejection")
+
+
 def rejected_lines(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     """Return the lines that give no bar, as printed, flagged `unknown_symbol`, `bad_date` or both."""
-    return (
-        look_up(with_trade_date(lines), stock_ids(stocks), ["symbol"], "left", spread_by="line_no")
-        .selectExpr(
-            "file_name", "line_no", "symbol", "date_text AS trade_date", *FIGURES,
-            "stock_id IS NULL AS unknown_symbol",
-            "trade_date IS NULL AS bad_date",
-        )
-        .where("unknown_symbol OR bad_date")
-        .distinct()
-    )
+    return _with_rejection(lines, stocks).where("rejection IS NOT NULL").select("rejection.*").distinct()
+
+
+def bars_and_rejections(lines: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Return the `latest_bars` and, with a `rejection`, the other lines, from one pass over the input.
+
+    A rejected line competes only with its own copies, so each is kept once.
+    """
+    kept = first_per_group(_with_rejection(lines, stocks), [*BAR, "rejection"], _LATEST_FIRST)
+    return kept.selectExpr(*BAR, *TYPED_FIGURES, *_SOURCE, "rejection")

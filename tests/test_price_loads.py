@@ -37,6 +37,10 @@ def merge(spark, warehouse, tmp_path):
     return run
 
 
+def quarantined(warehouse):
+    return warehouse.read(fact.REJECTED_PRICE_LINES).select("rejection.*")
+
+
 def test_a_backfill_repairs_the_next_bar_and_a_repeat_changes_nothing(merge):
     assert merge(1, HISTORY) == [(10, None, 1, 1), (30, 10, 1, 1), (50, 30, 1, 1)]
     later = price_file("A_1.csv", [bar("A", "2024-01-02", 20), bar("A", "2024-01-03", 99)])
@@ -49,11 +53,11 @@ def test_a_backfill_repairs_the_next_bar_and_a_repeat_changes_nothing(merge):
 def test_quarantined_lines_are_released_once_their_stock_is_known(merge, warehouse):
     lines = price_file("B.csv", [bar("B", "2024-01-02", 5), bar("B", "never", 6)])
     assert merge(1, lines * 2) == []
-    assert tuples(warehouse.read(fact.REJECTED_PRICE_LINES), "trade_date", "unknown_symbol", "bad_date") == [
+    assert tuples(quarantined(warehouse), "trade_date", "unknown_symbol", "bad_date") == [
         ("2024-01-02", True, False), ("never", True, True),
     ]
     assert merge(2, symbols="AB") == [(5, None, 2, 2)]
-    assert tuples(warehouse.read(fact.REJECTED_PRICE_LINES), "trade_date", "unknown_symbol") == [("never", False)]
+    assert tuples(quarantined(warehouse), "trade_date", "unknown_symbol") == [("never", False)]
 
 
 def test_quotes_beat_downloads_and_only_a_corrected_quote_changes_a_bar_again(merge, warehouse):
