@@ -58,8 +58,9 @@ class Run:
         return Database(self.spark, self.options.url, self.options.login, password)
 
     def flow_lines(self) -> DataFrame:
+        """Return the raw flow lines; the loads read them more than once, so a folder is parsed into a table first."""
         if self.options.folder:
-            return read_flow_folders(self.spark, self.options.folder, self.options.exchange_id)
+            return materialize(read_flow_folders(self.spark, self.options.folder, self.options.exchange_id))
         return self.table("flow_rows", missing_ok=True)
 
     def flow_dimensions(self) -> star.FlowDimensions:

@@ -27,7 +27,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session suited to the jobs; without `master`, `spark-submit` decides where it runs."""
+    """Return a session with `settings` on top of the defaults; without `master`, `spark-submit` places it."""
     builder = SparkSession.builder.appName("bourselake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -1,65 +1,92 @@
-"""Folders of investor-flow and price CSV files, read as the source tables `flow_rows` and `price_rows`."""
+"""Folders of investor-flow and price CSV files, read as the source tables `flow_rows` and `price_rows`.
+
+Each file's columns are found by its own header, and a column that it lacks is null. That, like numbering the
+lines, takes a shuffle. For files known to be in the standard order, pass `by_header=False`: a query that does
+not use `line_no` then has none.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourselake.functions.sql import literal, over
+from bourselake.functions.cells import cell_under
+from bourselake.functions.sql import SO_FAR, listed, literal, over
 from bourselake.operators.columns import conform, ddl, no_rows
 from bourselake.sources.tables import FLOW_FIELDS, PRICE_FIELDS, SOURCE_TABLES
 from bourselake.storage.folder import Folder, escape_glob
 
-# Standard CSV quoting: a quote inside a field is doubled, and a quoted field may span lines.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+# The header lines of the two kinds of file, in their standard order.
+FLOW_TITLES = (
+    "CLIENT TYPE", "SEC CODE", "SECTOR NAME", "MARKET TYPE",
+    "BUY VOLUME", "BUY VALUE", "SELL VOLUME", "SELL VALUE", "NET VOLUME", "NET VALUE", "USD",
+)
+PRICE_TITLES = ("Symbol", "Date", "Open", "High", "Low", "Close", "Volume")
 
+# Standard CSV quoting: a quote inside a field is doubled, and a quoted field may span lines.
+CSV_QUOTING = {"escape": '"', "multiLine": True}
 
-def _numbered_lines(spark: SparkSession, root: str, subfolders: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Read the `.csv` files directly in the matching subfolders, all fields as unchanged text.
 
-    Each line gets its file's `path` below the root, `arrived_at` and `line_no`. One task reads a file from
-    start to end, so the read order is the line order. Spark leaves the numbering, and with it the shuffle,
-    out of any query that does not use `line_no`.
-    """
+def _scan(spark: SparkSession, root: str, subfolders: Sequence[str], fields: Sequence[str], header: bool) -> DataFrame:
+    """Read the `.csv` files directly in the matching subfolders as text, with each file's `path` below the root."""
     text = dict.fromkeys(fields, "string")
     folder, pattern = Folder(spark, root), "/".join(subfolders)
     if folder.last_match(pattern) is None:
-        return no_rows(spark, {"path": "string", "arrived_at": "timestamp_ntz", "line_no": "int", **text})
+        return no_rows(spark, {"path": "string", "arrived_at": "timestamp_ntz", **text})
     uri, levels = "_metadata.file_path", len(subfolders) + 1
     below_root = f"substring_index({uri}, '/', -{levels})"
     return (
         spark.read.schema(ddl(text))
-        .options(**CSV_OPTIONS, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        .options(**CSV_QUOTING, header=header, pathGlobFilter="*.csv", recursiveFileLookup=True)
         .csv(f"{escape_glob(folder.path)}/{pattern}")
         .where(f"octet_length({uri}) - octet_length(replace({uri}, '/')) = {folder.path.count('/') + levels}")
         .selectExpr(
             f"IF(contains({below_root}, '%'), url_decode(replace({below_root}, '+', '%2B')), {below_root}) AS path",
             "CAST(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at",
-            "monotonically_increasing_id() AS read_order",
             *fields,
         )
-        .selectExpr("path", "arrived_at", f"1 + row_number() {over(['path'], 'read_order')} AS line_no", *fields)
     )
 
 
-def read_flow_folders(spark: SparkSession, root: str, exchange_id: int | None = None) -> DataFrame:
+def _data_lines(
+    spark: SparkSession, root: str, subfolders: Sequence[str], titles: Mapping[str, str], by_header: bool
+) -> DataFrame:
+    """Return the lines after each file's header, with `line_no` and the field under each of the titles."""
+    # One task reads a file from start to end, so the read order is the line order.
+    lines = _scan(spark, root, subfolders, list(titles), header=not by_header).selectExpr(
+        "*", "monotonically_increasing_id() AS read_order"
+    )
+    in_file = over(["path"], "read_order", SO_FAR)
+    if not by_header:
+        return lines.selectExpr("*", f"1 + row_number() {in_file} AS line_no")
+    return (
+        lines.selectExpr("path", "arrived_at", "read_order", f"array({listed(titles)}) AS cells")
+        .selectExpr("*", f"row_number() {in_file} AS line_no", f"first(cells) {in_file} AS header")
+        .where("line_no > 1")
+        .selectExpr("*", *(f"{cell_under(title)} AS {name}" for name, title in titles.items()))
+    )
+
+
+def read_flow_folders(
+    spark: SparkSession, root: str, exchange_id: int | None = None, by_header: bool = True
+) -> DataFrame:
     """Read the `.csv` files that lie exactly one folder below an exchange's `fipi` or `lipi` folder.
 
     `root` holds one folder per exchange, named by its id, or is itself the folder of `exchange_id`.
     A missing root gives no rows.
     """
     if exchange_id is None:
-        subfolders, exchange = ["*"], "try_cast(substring_index(path, '/', 1) AS bigint)"
+        subfolders, exchange = ["*", "{fipi,lipi}", "*"], "try_cast(substring_index(path, '/', 1) AS bigint)"
     else:
-        subfolders, exchange = [], literal(exchange_id)
-    lines = _numbered_lines(spark, root, [*subfolders, "{fipi,lipi}", "*"], FLOW_FIELDS).selectExpr(
+        subfolders, exchange = ["{fipi,lipi}", "*"], literal(exchange_id)
+    lines = _data_lines(spark, root, subfolders, dict(zip(FLOW_FIELDS, FLOW_TITLES)), by_header).selectExpr(
         "*", f"{exchange} AS exchange_id", "substring_index(path, '/', -3) AS file_path"
     )
     return conform(lines.where("exchange_id IS NOT NULL"), SOURCE_TABLES["flow_rows"])
 
 
-def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_price_folder(spark: SparkSession, folder: str, by_header: bool = True) -> DataFrame:
     """Read the `.csv` files of one flat folder; an empty or missing folder gives no rows."""
-    lines = _numbered_lines(spark, folder, [], PRICE_FIELDS).withColumnRenamed("path", "file_name")
-    return conform(lines, SOURCE_TABLES["price_rows"])
+    lines = _data_lines(spark, folder, [], dict(zip(PRICE_FIELDS, PRICE_TITLES)), by_header)
+    return conform(lines.withColumnRenamed("path", "file_name"), SOURCE_TABLES["price_rows"])

@@ -10,6 +10,7 @@ from bourselake.cli.arguments import build_parser, main
 from bourselake.plans.ingest.daily import REJECTED_FILES
 from bourselake.plans.prices.fact import STOCK_DAILY
 from bourselake.plans.quotes.summary import READY_MARKET
+from bourselake.sources.csv_folders import FLOW_TITLES
 from bourselake.storage.database import Database
 from tests.builders import frame, quote, summary, tuples, write_files
 
@@ -25,10 +26,11 @@ def test_the_daily_run_is_for_yesterday_by_default():
 
 
 def test_flows_go_from_csv_folders_and_lists_to_sql(spark, run, tmp_path):
+    header = ",".join(FLOW_TITLES)
     write_files(
         tmp_path,
         {
-            "flows/fipi/2024/01-03-2024Fipi.csv": 'header\nFUNDS ,S1,Kilns,REGULAR,0,0,(1),(1),(1),(1),"(1,250)"\n',
+            "flows/fipi/2024/01-03-2024Fipi.csv": f'{header}\nFUNDS ,S1,Kilns,REGULAR,0,0,(1),(1),(1),(1),"(1,250)"\n',
             "clients.csv": ",name\n0,FUNDS \n",
             "sectors.csv": ",SECTOR NAME,SEC CODE\n0,Kilns,S1\n1,,\n",
         },

@@ -6,6 +6,8 @@ import sys
 from contextlib import nullcontext
 from types import SimpleNamespace
 
+import pytest
+
 from bourselake.plans.landing.catalog import catalog
 from bourselake.sources.archives import member_lines
 from bourselake.sources.csv_folders import read_flow_folders, read_price_folder
@@ -38,17 +40,26 @@ def test_flow_folders_keep_text_and_know_each_line(spark, tmp_path):
         assert found == [(7, wanted.removeprefix("7/"), *line) for line in fields]
 
 
-def test_a_price_folder_drops_only_the_first_header_of_each_file(spark, tmp_path):
+@pytest.mark.parametrize("by_header", [True, False])
+def test_a_price_folder_drops_only_the_first_header_of_each_file(spark, tmp_path, by_header):
     header = "Symbol,Date,Open,High,Low,Close,Volume"
     texts = {
         "A B.csv": f"{header}\r\n b ,1\r\n{header}\r\n,,,,,,\r\n", "empty.csv": "", "year=1/a.csv": f"{header}\nx\n"
     }
-    lines = read_price_folder(spark, write_files(tmp_path, texts))
+    lines = read_price_folder(spark, write_files(tmp_path, texts), by_header)
     assert tuples(lines, "file_name", "line_no", "symbol") == [
         ("A B.csv", 2, " b "), ("A B.csv", 3, "Symbol"), ("A B.csv", 4, None)
     ]
 
 
+def test_columns_are_found_by_the_header_of_their_own_file(spark, tmp_path):
+    texts = {
+        "a.csv": "\ufeffClose,Symbol\n5,A\n", "b.csv": "Symbol,Volume,Close\nB,9,6\n", "c.csv": "<html>\n</html>\n"
+    }
+    lines = read_price_folder(spark, write_files(tmp_path, texts))
+    assert tuples(lines, "symbol", "close_price", "volume") == [(None, None, None), ("A", "5", None), ("B", "6", "9")]
+
+
 def test_missing_and_empty_folders_give_empty_typed_tables(spark, tmp_path):
     for folder in (str(tmp_path), str(tmp_path / "missing")):
         for read, table in ((read_flow_folders, "flow_rows"), (read_price_folder, "price_rows")):
