@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -30,6 +30,13 @@ def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
 
+def is_one_of(column: str, values: Collection[str | int | date | None]) -> str:
+    """Tell whether a column holds one of the values, of which None stands for null."""
+    known = listed(literal(value) for value in values if value is not None)
+    found = f"{column} IN ({known})" if known else "false"
+    return f"({found} OR {column} IS NULL)" if None in values else found
+
+
 def over(keys: Iterable[str], order: str, frame: str = "") -> str:
     """Return the window clause for groups of `keys` in `order`."""
     return f"OVER (PARTITION BY {listed(keys)} ORDER BY {order} {frame})"

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from bourselake.functions.sql import exprs, listed, literal
+from bourselake.functions.sql import exprs, is_one_of, listed, literal
 from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.feed import (
     FEED_FAULTS,
@@ -64,18 +64,20 @@ def _outcomes(load: Load, files: DataFrame) -> DataFrame:
     )
 
 
-def _narrowed(landing: Landing, feeds: Sequence[Feed]) -> tuple[Landing, Sequence[Feed]]:
-    """If the files are few, leave out the feeds without any and name the files in the document scans.
+def _narrowed(landing: Landing, wanted: DataFrame, feeds: Sequence[Feed]) -> tuple[Landing, Sequence[Feed]]:
+    """Restrict the landing to the wanted files; if they are few, by naming them and their dates in every scan.
 
-    Parquet then skips the other documents, so a day's run does not read the whole history's pages and cells.
+    Parquet then skips the row groups of other files' pages and cells, and of their bytes too if the table stores
+    `file_date`. So a day's run does not read the whole history. Feeds without a file are left out as well.
     """
-    files = landing.files.select("feed", "file_id").limit(FEW_FILES + 1).collect()
+    files = wanted.select("feed", "file_id", "file_date").limit(FEW_FILES + 1).collect()
+    if not files:
+        return landing, ()
     if len(files) > FEW_FILES:
-        return landing, feeds
-    named = f"file_id IN ({listed(literal(file.file_id) for file in files)})" if files else "false"
-    present = {file.feed for file in files}
-    narrowed = Landing(landing.files, landing.pages.where(named), landing.grid.where(named))
-    return narrowed, [feed for feed in feeds if feed.name in present]
+        return landing._replace(files=wanted), feeds
+    present, ids, dates = map(set, zip(*files))
+    named = Landing(*(table.where(is_one_of("file_id", ids)) for table in landing))
+    return named.where(is_one_of("file_date", dates)), [feed for feed in feeds if feed.name in present]
 
 
 def _store(load: Load, landing: Landing, feeds: Sequence[Feed]) -> None:
@@ -94,14 +96,15 @@ def ingest_new_files(load: Load, landing: Landing, feeds: Sequence[Feed] = FEEDS
     settled = [table for table in ((LOADED_FILES,) if retry_rejected else OUTCOME_TABLES) if load.has(table)]
     if settled:
         seen = union_by_name(*(load.read(table).select("file_id") for table in settled))
-        landing, feeds = _narrowed(landing._replace(files=landing.files.join(seen, "file_id", "left_anti")), feeds)
+        landing, feeds = _narrowed(landing, landing.files.join(seen, "file_id", "left_anti"), feeds)
     _store(load, landing, feeds)
 
 
 def reload_date(load: Load, landing: Landing, target: date) -> None:
     """Replace everything stored under one file date with what that date's files hold now."""
     load.delete_from((*feed_tables(FEEDS), *OUTCOME_TABLES), load.spark.sql(f"SELECT {literal(target)} AS file_date"))
-    _store(load, *_narrowed(landing.of(FEEDS).where(f"file_date = {literal(target)}"), FEEDS))
+    wanted = landing.of(FEEDS).files.where(f"file_date = {literal(target)}")
+    _store(load, *_narrowed(landing, wanted, FEEDS))
 
 
 def file_row_counts(stored: Snapshot) -> DataFrame:

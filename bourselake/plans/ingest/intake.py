@@ -13,7 +13,10 @@ from bourselake.sources.tables import SOURCE_TABLES
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table
 
-LANDING_FILES = Table("landing_files", SOURCE_TABLES["landing_files"])
+# Feed and date are stored, so that a reader scans only the bytes of its own feed and days.
+LANDING_FILES = Table(
+    "landing_files", {**SOURCE_TABLES["landing_files"], "feed": "string", "file_date": "date"}, partition_by=("feed",)
+)
 
 _IS_DOCUMENT = "feed IN ('report', 'open_interest', 'index_weights')"
 _IS_TEXT = "feed IN ('market_summary', 'off_market')"
@@ -33,4 +36,4 @@ def take_in(load: Load, listing: DataFrame, decoder: Decoder = decode_by_extensi
 
 def stored_landing(stored: Snapshot) -> Landing:
     """Return all the files that have been taken in."""
-    return Landing(catalog(stored.read(LANDING_FILES)), stored.read(DOC_PAGES), stored.read(DOC_GRID))
+    return Landing(stored.read(LANDING_FILES), stored.read(DOC_PAGES), stored.read(DOC_GRID))

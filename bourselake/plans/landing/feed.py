@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourselake.functions.sql import listed, literal
+from bourselake.functions.sql import is_one_of, literal
 from bourselake.plans.landing.catalog import read_catalog
 from bourselake.session import run_concurrently
 from bourselake.sources.tables import read_tables
@@ -39,7 +39,7 @@ class Landing(NamedTuple):
 
     def of(self, feeds: Sequence[Feed]) -> Landing:
         """Keep the files that belong to any of these feeds."""
-        return self.where(f"feed IN ({listed(literal(feed.name) for feed in feeds)})")
+        return self.where(is_one_of("feed", [feed.name for feed in feeds]))
 
 
 class Feed(NamedTuple):

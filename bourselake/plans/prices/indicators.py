@@ -11,6 +11,7 @@ from bourselake.functions.dates import month_start
 from bourselake.functions.numbers import PRICE, price_return, volume_total
 from bourselake.functions.sql import SO_FAR, WHOLE_GROUP, exprs, over
 from bourselake.functions.windows import trailing_extreme
+from bourselake.operators.columns import ddl
 from bourselake.plans.prices.bars import BAR, over_history
 
 TRADING_DAYS_PER_YEAR = 252
@@ -20,6 +21,9 @@ RANGE_DAYS = 365
 EMA_BARS = (12, 26)
 RSI_BARS = 14
 
+# One call into Python costs more than one stock's recurrences, so this many consecutive ids share a call.
+_STOCKS_PER_CALL = 16
+
 
 def priced(bars: DataFrame) -> DataFrame:
     """Keep the bars with a usable close."""
@@ -113,21 +117,28 @@ def _relative_strength(closes: np.ndarray) -> np.ndarray:
     return strength
 
 
+def _recurrences(closes: np.ndarray) -> list[np.ndarray]:
+    return [*(_smoothed(closes, 2 / (n + 1)) for n in EMA_BARS), _relative_strength(closes)]
+
+
 def recursive_indicators(bars: DataFrame) -> DataFrame:
     """Compute exponential moving averages and the relative strength index over each stock's whole history.
 
     Each value depends on the one before, which no window function can express, so a stock's closes pass
     through a vectorised recurrence in a Python worker.
     """
-    names = [*(f"ema_{n}" for n in EMA_BARS), f"rsi_{RSI_BARS}"]
-
-    def along_history(history):
-        history = history.sort_by("trade_date")
-        closes = history["close"].to_numpy()
-        series = [*(_smoothed(closes, 2 / (n + 1)) for n in EMA_BARS), _relative_strength(closes)]
-        columns = [*(history[name] for name in BAR), *(pa.array(values, from_pandas=True) for values in series)]
-        return pa.table(columns, names=[*BAR, *names])
-
-    schema = "stock_id bigint, trade_date date, " + ", ".join(f"{name} double" for name in names)
-    closes = priced(bars).selectExpr(*BAR, "double(close_price) AS close")
-    return closes.groupBy("stock_id").applyInArrow(along_history, schema)
+    columns = dict.fromkeys([*(f"ema_{n}" for n in EMA_BARS), f"rsi_{RSI_BARS}"], "double")
+
+    def along_histories(closes):
+        closes = closes.sort_by([(name, "ascending") for name in BAR])
+        stock_starts = np.flatnonzero(np.diff(closes["stock_id"].to_numpy())) + 1
+        series = np.hstack([_recurrences(history) for history in np.split(closes["close"].to_numpy(), stock_starts)])
+        values = {name: pa.array(numbers, from_pandas=True) for name, numbers in zip(columns, series)}
+        return pa.table({**{name: closes[name] for name in BAR}, **values})
+
+    return (
+        priced(bars)
+        .selectExpr(*BAR, "double(close_price) AS close", f"stock_id div {_STOCKS_PER_CALL} AS call")
+        .groupBy("call")
+        .applyInArrow(along_histories, ddl({"stock_id": "bigint", "trade_date": "date", **columns}))
+    )

@@ -76,7 +76,9 @@ def test_bad_files_are_rejected_with_reasons_and_tried_again(spark, warehouse, t
         assert set(rerun.read(table).inputFiles()) == set(load.read(table).inputFiles())
 
 
-def test_the_daily_run_replaces_its_date_and_keeps_the_others(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("few_files", [0, daily.FEW_FILES])
+def test_the_daily_run_replaces_its_date_and_keeps_the_others(spark, warehouse, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(daily, "FEW_FILES", few_files)
     stored = [summary_file(1, "2025-01-02", 2), summary_file(2, "2025-01-03", 3), summary_file(3, "2025-01-03", 3)]
     corrected = [summary_file(2, "2025-01-03", 4), summary_file(5, "2025-01-06", 6)]
     earlier = read_landing(spark, deliver(tmp_path / "earlier", landing_files=stored))
