@@ -57,11 +57,11 @@ class Run:
         password = Path(password_file).read_text().rstrip("\r\n") if password_file else None
         return Database(self.spark, self.options.url, self.options.login, password)
 
-    def flow_lines(self) -> DataFrame:
+    def flow_lines(self, missing_ok: bool = False) -> DataFrame:
         """Return the raw flow lines; the loads read them more than once, so a folder is parsed into a table first."""
         if self.options.folder:
             return materialize(read_flow_folders(self.spark, self.options.folder, self.options.exchange_id))
-        return self.table("flow_rows", missing_ok=True)
+        return self.table("flow_rows", missing_ok)
 
     def flow_dimensions(self) -> star.FlowDimensions:
         return star.read_dimensions(self.spark, self.options.input)
@@ -77,13 +77,13 @@ class Run:
             return read_catalog(self.spark, self.options.input)
         return catalog(materialize(list_downloads(self.spark, self.options.folder, self.options.exchange_id)))
 
-    def landing(self) -> Landing:
+    def landing(self, retry_failed: bool = False) -> Landing:
         """Return the landed files: the source tables, or the download folders after taking in what is new."""
         if not self.options.folder:
             return read_landing(self.spark, self.options.input)
         downloads = list_downloads(self.spark, self.options.folder, self.options.exchange_id)
         with self.warehouse.load() as load:
-            intake.take_in(load, downloads, self.options.decoder)
+            intake.take_in(load, downloads, self.options.decoder, retry_failed)
         return intake.stored_landing(load)
 
     def recent_landing(self) -> Landing:
@@ -92,7 +92,7 @@ class Run:
 
 def clean_flows(run: Run) -> DataFrame:
     """Store investor-flow files as one clean table, and show the files skipped for their name or place."""
-    cleaning.store_clean_flows(run.warehouse, run.flow_lines(), run.options.kind or cleaning.KINDS)
+    cleaning.store_clean_flows(run.warehouse, run.flow_lines(missing_ok=True), run.options.kind or cleaning.KINDS)
     return run.warehouse.read(cleaning.SKIPPED_FLOW_FILES)
 
 
@@ -150,7 +150,7 @@ def missing_downloads(run: Run) -> DataFrame:
 
 def ingest(run: Run) -> DataFrame:
     """Load the new landed files into the ten daily tables, and show the rejected ones."""
-    landing = run.landing()
+    landing = run.landing(run.options.retry_rejected)
     # Each feed is published on its own, so after a stop only the unfinished feeds are read again.
     for feed in daily.FEEDS:
         if not run.options.feed or feed.name in run.options.feed:

@@ -22,11 +22,16 @@ _IS_DOCUMENT = "feed IN ('report', 'open_interest', 'index_weights')"
 _IS_TEXT = "feed IN ('market_summary', 'off_market')"
 
 
-def take_in(load: Load, listing: DataFrame, decoder: Decoder = decode_by_extension) -> None:
+def take_in(load: Load, listing: DataFrame, decoder: Decoder = decode_by_extension, retry_failed: bool = False) -> None:
     """Record the listed downloads that are new: archives and CSV files with their bytes, documents decoded.
 
-    Only new files of a known feed are opened, each once, and the folders are left as they are.
+    Only new files of a known feed are opened, each once, and the folders are left as they are. With
+    `retry_failed`, the documents that a decoder has rejected count as new.
     """
+    if retry_failed:
+        listing = materialize(listing)
+        failed = load.read(DOC_META).where("error IS NOT NULL").join(listing, "file_id", "left_semi")
+        load.delete(LANDING_FILES, failed.select("file_id"))
     new_files = catalog(materialize(listing.join(load.read(LANDING_FILES), "file_id", "left_anti")))
     store_documents(load, with_content(new_files.where(_IS_DOCUMENT)), decoder)
     described = new_files.join(load.offered(DOC_META), "file_id", "left")

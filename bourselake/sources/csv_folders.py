@@ -7,6 +7,7 @@ not use `line_no` then has none.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from bourselake.operators.columns import conform, ddl, no_rows
 from bourselake.sources.tables import FLOW_FIELDS, PRICE_FIELDS, SOURCE_TABLES
 from bourselake.storage.folder import Folder, escape_glob
 
+logger = logging.getLogger(__name__)
+
 # The header lines of the two kinds of file, in their standard order.
 FLOW_TITLES = (
     "CLIENT TYPE", "SEC CODE", "SECTOR NAME", "MARKET TYPE",
@@ -33,6 +36,7 @@ def _scan(spark: SparkSession, root: str, subfolders: Sequence[str], fields: Seq
     text = dict.fromkeys(fields, "string")
     folder, pattern = Folder(spark, root), "/".join(subfolders)
     if folder.last_match(pattern) is None:
+        logger.warning("There is no folder %s/%s to read.", root, pattern)
         return no_rows(spark, {"path": "string", "arrived_at": "timestamp_ntz", **text})
     uri, levels = "_metadata.file_path", len(subfolders) + 1
     below_root = f"substring_index({uri}, '/', -{levels})"

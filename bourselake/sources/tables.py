@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.functions.numbers import PRICE
 from bourselake.operators.columns import conform, ddl, no_rows, union_by_name
 from bourselake.storage.folder import Folder, escape_glob
 
+logger = logging.getLogger(__name__)
+
 # A stream works a backlog off in batches of at most this size, so a stop loses no more than one of them.
 STREAM_BATCH_BYTES = 256 << 30
 
@@ -70,6 +74,7 @@ SOURCE_TABLES = {
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read a source table with its declared schema; with `missing_ok`, an absent table is an empty one."""
     if missing_ok and not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        logger.warning("%s has no table %s; it is taken to be empty.", data_dir, name)
         return no_rows(spark, SOURCE_TABLES[name])
     return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 

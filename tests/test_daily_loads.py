@@ -16,10 +16,23 @@ from bourselake.plans.reports import sections, series
 from bourselake.plans.reports.tables import BOARD_MEETINGS, REPORT_FEED
 from bourselake.plans.workbooks.sheets import index_weights
 from bourselake.sources import binary
-from bourselake.sources.documents import Document, GridRow
+from bourselake.sources.documents import DOC_META, Document, GridRow
 from bourselake.sources.downloads import list_downloads
 from bourselake.sources.tables import read_table, read_tables
-from tests.builders import EARLY, LATE, archive, deliver, grid, landed, off_market_file, pages, quote, summary, tuples
+from tests.builders import (
+    EARLY,
+    LATE,
+    archive,
+    deliver,
+    grid,
+    landed,
+    off_market_file,
+    pages,
+    quote,
+    summary,
+    tuples,
+    write_files,
+)
 
 TRADE = "02-Jan-25,03-Jan-25,(+) 007 (-) 120,A,,5,2.50,12"
 
@@ -165,6 +178,18 @@ def test_download_folders_are_taken_in_once_and_left_unchanged(spark, warehouse,
     assert {path.name: path.read_bytes() for path in folder.iterdir()} == contents
 
 
+def test_a_document_that_failed_to_decode_can_be_taken_in_again(spark, warehouse, tmp_path):
+    def broken(*_):
+        raise ValueError("unknown layout")
+
+    listing = list_downloads(spark, write_files(tmp_path / "downloads", {"quote.pdf": "x"}), exchange_id=4)
+    for decoder in (broken, lambda *_: Document("D:20250102")):
+        with warehouse.load() as load:
+            intake.take_in(load, listing, decoder, retry_failed=True)
+    assert tuples(warehouse.read(intake.LANDING_FILES), "creation_date_raw") == [("D:20250102",)]
+    assert tuples(warehouse.read(DOC_META), "error") == [(None,)]
+
+
 @pytest.mark.parametrize("read", [summary_quotes, off_market_trades])
 def test_spreading_the_lines_of_large_files_changes_no_row(spark, awkward_dir, monkeypatch, capsys, read):
     files = read_landing(spark, awkward_dir).files
