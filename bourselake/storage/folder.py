@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -69,3 +71,12 @@ class Folder:
         self._files.mkdirs(subfolder)
         self._files.deleteOnExit(subfolder)
         return subfolder.toString()
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a new subfolder that is removed at the end of a block."""
+        subfolder = self.make_temporary(prefix)
+        try:
+            yield subfolder
+        finally:
+            self._files.delete(self._path_class(subfolder), True)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.storage.folder import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -30,13 +32,51 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _shared_root(spark)).make_temporary(f"bourselake-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a scratch table, for a job that reads them several times."""
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in a block when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as a scratch table, for a job that reads them several times."""
+    return _written(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+class Steps:
+    """The intermediate tables of a job of many steps, whose disk use is that of one step rather than of all."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def table(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Compute rows once, as a table that lasts until the job ends."""
+        with releasing_shuffles(rows.sparkSession):
+            return _written(rows, f"{self.folder}/{name or uuid4().hex}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, as a table that outlasts the job."""
+        with releasing_shuffles(rows.sparkSession):
+            return materialize(rows)
+
+
+@contextmanager
+def job_steps(spark: SparkSession, purpose: str) -> Iterator[Steps]:
+    """Give a job a folder for its intermediate tables, which is removed at the end of the block."""
+    with Folder(spark, _shared_root(spark)).temporary(f"bourselake-{purpose}") as folder:
+        yield Steps(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' memory or on their disks within a block; lost parts are computed again."""
