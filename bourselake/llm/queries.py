@@ -5,15 +5,21 @@ from __future__ import annotations
 import os
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourselake.llm.bm25_search import search_top_k
 from bourselake.llm.jaccard_join import similar_groups
 from bourselake.llm.licenses import scan_licenses
+from bourselake.llm.lm_scoring import score_texts
+from bourselake.llm.main_text.extraction import extract_main_text
 from bourselake.llm.mixing import mix_sources
+from bourselake.llm.ngram_model import train_ngram_model
 from bourselake.llm.sentence_pieces import encode_pieces
+from bourselake.llm.spot_signatures import fingerprint_groups
 from bourselake.llm.substring_dedup import remove_repeated_passages
 from bourselake.llm.tables import read_corpus_table, spread
+from bourselake.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 
 # The four most common notices, which the licence report also counts on their own.
 BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
@@ -35,11 +41,32 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"))
 
 
+def _held_out(folds: int) -> Column:
+    """Tell whether a row is in the one fold that no model learns from; a row without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
+
+
 def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of 0.9 or more on 3-word shingles."""
     return similar_groups(_documents(spark, data_dir), width=3, threshold=0.9)
 
 
+def bm25_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten best matches among all documents for the whole text of each whose id is divisible by 50."""
+    queries = read_corpus_table(spark, data_dir, "documents").where("doc_id % 50 = 0")
+    return search_top_k(_documents(spark, data_dir), queries.selectExpr("doc_id AS query_id", "text"), k=10)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of four fifths of them, and with their plain word counts."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", _held_out(5).alias("held_out"))
+    model = train_ngram_model(docs.where("NOT held_out"), order=3)
+    return score_texts(docs, model).selectExpr(
+        "doc_id", "held_out", "n_tokens", "n_known", f"{model.n_tokens}L AS train_tokens",
+        "unigram_score AS base_score", "score", "perplexity",
+    )
+
+
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and tell whether decoding them gives it back."""
     return encode_pieces(_documents(spark, data_dir).select("doc_id", "text"), default_piece_model()).drop("text")
@@ -52,6 +79,12 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    extracted = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+    return extracted.selectExpr("page_id", "url", "text", "cast(length(text) AS bigint) AS n_chars")
+
+
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many words as the corpus has, with the sources' shares flattened; a row per document and epoch."""
     return mix_sources(_documents(spark, data_dir)).rows
@@ -71,3 +104,17 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "license_score AS score",
         "license_terms AS terms",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has seen the labels of two thirds of them at most."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out(3))
+    model = train_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
+    scored = score_toxicity(_documents(spark, data_dir).select("doc_id", "text"), model, "score")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _held_out(3).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are connected by SpotSigs fingerprints with a likeness of 0.8 or more."""
+    return fingerprint_groups(_documents(spark, data_dir), threshold=0.8)
