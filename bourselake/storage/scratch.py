@@ -13,6 +13,7 @@ from bourselake.storage.folder import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_TASKS = 2**31 - 1
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -35,12 +36,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free the shuffle files of each action in a block when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -56,32 +58,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 class Steps:
     """The intermediate tables of a job of many steps, whose disk use is that of one step rather than of all."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, most_files: int):
         self.folder = folder
+        self._most_files = most_files
 
     def table(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Compute rows once, as a table that lasts until the job ends."""
         with releasing_shuffles(rows.sparkSession):
-            return _written(rows, f"{self.folder}/{name or uuid4().hex}")
+            return _written(rows.coalesce(self._most_files), f"{self.folder}/{name or uuid4().hex}")
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, as a table that outlasts the job."""
         with releasing_shuffles(rows.sparkSession):
-            return materialize(rows)
+            return materialize(rows.coalesce(self._most_files))
 
 
 @contextmanager
-def job_steps(spark: SparkSession, purpose: str) -> Iterator[Steps]:
-    """Give a job a folder for its intermediate tables, which is removed at the end of the block."""
-    with Folder(spark, _shared_root(spark)).temporary(f"bourselake-{purpose}") as folder:
-        yield Steps(folder)
-
+def job_steps(spark: SparkSession, purpose: str, most_files: int = _MOST_TASKS) -> Iterator[Steps]:
+    """Give a job a folder for its intermediate tables, which is removed at the end of the block.
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the executors' memory or on their disks within a block; lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    A job that knows its size passes `most_files`, so that a session with very many shuffle partitions does not
+    make it write and read as many tiny files in every step.
+    """
+    with Folder(spark, _shared_root(spark)).temporary(f"bourselake-{purpose}") as folder:
+        yield Steps(folder, min(most_files, _MOST_TASKS))
