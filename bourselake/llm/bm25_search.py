@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import group_numbers, ranges, runs, tally_within
 from bourselake.llm.block_max_index import BlockMaxIndex, Queries
-from bourselake.llm.frames import chunks, map_chunks
+from bourselake.llm.frames import chunks, map_chunks, steps_over
 from bourselake.llm.shared_files import locate
 from bourselake.llm.words import ALPHANUMERIC, Words
-from bourselake.storage.scratch import job_steps
 
 # A shard ends when its postings and documents weigh this much, a document counting as some postings.
 SHARD_WEIGHT = 2_000_000
@@ -148,7 +147,7 @@ def search_top_k(
     if k < 1:
         raise ValueError("At least one hit must be asked for.")
     spark, docs = docs.sparkSession, docs.selectExpr("cast(doc_id AS bigint) AS doc_id", "text")
-    with job_steps(spark, "search") as steps:
+    with steps_over(docs, "search") as steps:
         vocabulary, n_docs = steps.table(_vocabulary(docs)), docs.count()
         n_postings, n_words = (total or 0 for total in vocabulary.groupBy().sum("n_docs", "n_words").first())
         search = _Search(k, k1, b, n_words / n_docs if n_words else 1.0, shard_weight)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bourselake.llm.arrays import runs
+from bourselake.operators.joins import estimated_bytes
+from bourselake.storage.scratch import Steps, job_steps
 
 # Tasks work on about this much text at a time, which bounds their arrays. A longer text is a chunk of its own.
 CHUNK_BYTES = 2 << 20
 
+_INPUT_BYTES_PER_FILE = 8 << 20
+
 
 def arrow_schema(columns: str) -> pa.Schema:
     """Turn Spark column definitions into an Arrow schema."""
@@ -80,3 +85,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 def text_bytes(docs: DataFrame) -> int:
     """Return the size of all texts, by which a job chooses how finely to divide its work."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def steps_over(docs: DataFrame, purpose: str) -> AbstractContextManager[Steps]:
+    """Begin a job of many steps, whose tables have no more files than the cores or the input's size call for."""
+    spark = docs.sparkSession
+    most_files = max(2 * spark.sparkContext.defaultParallelism, estimated_bytes(docs) // _INPUT_BYTES_PER_FILE)
+    return job_steps(spark, purpose, most_files)

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import find_sorted, offsets_of
 from bourselake.llm.exchange import PACKED, pack, records, reduce_buckets, unpack
-from bourselake.llm.frames import CHUNK_BYTES, arrow_schema, text_bytes, unused_name, with_computed
+from bourselake.llm.frames import CHUNK_BYTES, arrow_schema, steps_over, text_bytes, unused_name, with_computed
 from bourselake.llm.kneser_ney import discount_of, interpolate, padded_tokens
 from bourselake.llm.ngram_model import NgramModel
 from bourselake.llm.shared_files import is_mounted
 from bourselake.llm.words import LOWER_CASE, Words
-from bourselake.storage.scratch import job_steps
 
 MAPPED_MODEL_BYTES = 16 << 30
 
@@ -126,7 +125,7 @@ def score_texts(docs: DataFrame, model: NgramModel, mapped_model_bytes: int = MA
 
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     group = F.pmod(F.xxhash64("digest"), F.lit(text_bytes(docs) // CHUNK_BYTES + 1))
-    with job_steps(docs.sparkSession, "scoring") as steps:
+    with steps_over(docs, "scoring") as steps:
         texts = docs.select(digest.alias("digest"), "text").dropDuplicates(["digest"]).withColumn("group", group)
         scores = steps.result(_score_by_requests(steps.table(texts), model))
     key = unused_name(docs, "_digest")

@@ -16,9 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourselake.llm.frames import unused_name
+from bourselake.llm.frames import steps_over, unused_name
 from bourselake.operators.joins import look_up
-from bourselake.storage.scratch import job_steps
 
 _BISECTIONS = 50
 
@@ -99,7 +98,7 @@ def mix_sources(
     sized = docs.select(source_key.alias("source_key"), lot.alias("lot"), F.greatest(tokens, F.lit(0)).alias("tokens"))
     total = F.sum("tokens").alias("tokens")
 
-    with job_steps(docs.sparkSession, "mixing") as steps:
+    with steps_over(docs, "mixing") as steps:
         lots = steps.table(sized)
         sources = steps.table(lots.groupBy("source_key").agg(total, F.count("*").alias("n_rows")).where("tokens > 0"))
         # Distinct totals that add up to T tokens number less than the root of 2T, however many sources there are.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.llm.arrays import combine, runs
 from bourselake.llm.exchange import PACKED, pack, records, reduce_buckets, scatter
-from bourselake.llm.frames import text_bytes
+from bourselake.llm.frames import steps_over, text_bytes
 from bourselake.llm.hash_arrays import HashArrays
 from bourselake.llm.kneser_ney import estimate_discounts, padded_tokens
 from bourselake.llm.words import LOWER_CASE, Words
@@ -192,7 +192,7 @@ def train_ngram_model(docs: DataFrame, order: int = 3, shard_text_bytes: int = S
     tables = {name: HashArrays(f"{folder}/{name}", shard_bits, *layout) for name, layout in layouts.items()}
     model = NgramModel(order, slice_bits, tables)
 
-    with job_steps(spark, "counting") as steps:
+    with steps_over(docs, "counting") as steps:
         per_slice, unigrams = 2 ** (shard_bits - slice_bits), []
         for number in range(2**slice_bits):
             shards = range(number * per_slice, (number + 1) * per_slice)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.llm.components import connected_components, with_roots
-from bourselake.llm.frames import with_group_totals
-from bourselake.storage.scratch import Steps, job_steps
+from bourselake.llm.frames import steps_over, with_group_totals
+from bourselake.storage.scratch import Steps
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
 ANCHORS = (
@@ -131,7 +131,7 @@ def fingerprint_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    with job_steps(docs.sparkSession, "fingerprints") as steps:
+    with steps_over(docs, "fingerprints") as steps:
         rows = docs.select("doc_id", spot_signatures(F.col("text")).alias("signatures"))
         rows = steps.table(rows.withColumn("set_id", F.unhex(F.md5(fingerprint(F.col("signatures"))))))
         sets = steps.table(rows.drop("doc_id").dropDuplicates(["set_id"]))

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import combine, find_sorted, group_numbers, mix, ranges, runs
 from bourselake.llm.exchange import bucket_count, bucket_of, pack, records, reduce_buckets, scatter, shared_postings
-from bourselake.llm.frames import map_chunks, text_bytes, unused_name, with_computed
+from bourselake.llm.frames import map_chunks, steps_over, text_bytes, unused_name, with_computed
 from bourselake.llm.words import VERBATIM, Words, sliding, utf8
-from bourselake.storage.scratch import job_steps
 
 # A block holds this many windows, so that each is numbered by a byte. Consecutive blocks overlap by a window less
 # one word.
@@ -184,7 +183,7 @@ def _factors(docs: DataFrame, min_words: int) -> DataFrame:
         return dict(zip(_FACTOR, np.array(factors, np.int64).reshape(-1, len(_FACTOR)).T))
 
     keyed = docs.selectExpr(f"{_DOCUMENT} AS document", f"{_VERSION} AS version", "text")
-    with job_steps(docs.sparkSession, "passages") as steps:
+    with steps_over(docs, "passages") as steps:
         blocks = steps.table(_candidate_blocks(keyed.withColumn("owner", F.xxhash64("document", "version")), min_words))
         texts = blocks.select(*_PLACE, "text")
         pairs = steps.table(_references(blocks, min_words)).join(texts, list(_PLACE))

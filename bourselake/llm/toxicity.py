@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.llm.class_models import ClassModels
-from bourselake.llm.frames import unused_name, with_computed
-from bourselake.storage.scratch import job_steps
+from bourselake.llm.frames import steps_over, unused_name, with_computed
 
 # The most text, and the most documents, that training takes from each class.
 SAMPLE_BYTES, SAMPLE_DOCUMENTS = 6 << 20, 20_000
@@ -86,7 +85,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_bytes: int =
     spark = docs.sparkSession
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     sizes = docs.groupBy("doc_id").agg(F.coalesce(F.max(F.octet_length("text")), F.lit(0)).alias("size"))
-    with job_steps(spark, "toxicity") as steps:
+    with steps_over(docs, "toxicity") as steps:
         labelled = steps.table(sizes.where(F.col("size") <= sample_bytes).join(marks, "doc_id"))
         toxic_share, chosen = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0], []
         for in_class in ("toxic", "NOT toxic"):
