@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from bourselake.llm.arrays import as_lists
 from bourselake.llm.components import connected_components, with_roots
 from bourselake.llm.exchange import bucket_count, shared_postings
-from bourselake.llm.frames import arrow_schema, map_chunks, unused_name, with_group_totals
+from bourselake.llm.frames import arrow_schema, map_chunks, steps_over, unused_name, with_group_totals
 from bourselake.llm.parity_sketches import BandSketches, ShingleSets, verified_links
-from bourselake.storage.scratch import Steps, job_steps
+from bourselake.storage.scratch import Steps
 
 # A pool is cut into blocks of about this weight, and a task holds two at most. A set weighs its number of
 # shingles plus the overhead, so a block has at most some two thousand sets.
@@ -187,7 +187,7 @@ def similar_groups(
     own text, also where they repeat an id. A row with a null id links like any other, and a group in which all ids
     are null has a null `component_id`.
     """
-    with job_steps(docs.sparkSession, "jaccard") as steps:
+    with steps_over(docs, "jaccard") as steps:
         rows = _Join(docs, width, threshold, block_weight, steps).grouped_rows()
         return steps.result(rows.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id"))
 
@@ -198,7 +198,7 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     Rows without words are all kept. Of rows that repeat both id and text, one stays.
     """
     key = unused_name(docs, "_row_key")
-    with job_steps(docs.sparkSession, "jaccard") as steps:
+    with steps_over(docs, "jaccard") as steps:
         rows = _Join(docs, width, threshold, BLOCK_WEIGHT, steps).grouped_rows()
         dropped = steps.result(rows.where("row_key <> first.row_key").select(F.col("row_key").alias(key)).distinct())
     keyed = docs.withColumn(key, F.expr(_ROW_KEY)).dropDuplicates([key])
@@ -214,7 +214,7 @@ def similar_pairs(
     `left_id`, `right_id` (two classes) and `similarity`, and members have `doc_id` and `class_id`. A group of
     near copies has quadratically many links, so prefer `similar_groups` unless the links themselves are wanted.
     """
-    with job_steps(docs.sparkSession, "jaccard") as steps:
+    with steps_over(docs, "jaccard") as steps:
         join = _Join(docs, width, threshold, block_weight, steps)
         classes = steps.table(join.rows.groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("class_id")))
         links = (
