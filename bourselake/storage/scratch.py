@@ -82,3 +82,13 @@ def job_steps(spark: SparkSession, purpose: str, most_files: int = _MOST_TASKS)
     """
     with Folder(spark, _shared_root(spark)).temporary(f"bourselake-{purpose}") as folder:
         yield Steps(folder, min(most_files, _MOST_TASKS))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' memory or on their disks within a block; lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
