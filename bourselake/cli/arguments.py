@@ -68,7 +68,13 @@ def _commands(today: date) -> dict:
             _option("--description-column", "header of the description"),
             source, warehouse, *audit,
         ),
-        jobs.load_prices: (source, folder, warehouse, *audit),
+        jobs.load_lookup_lists: (source, folder, warehouse, output, *audit),
+        jobs.replay_flows: (source, warehouse, *audit),
+        jobs.load_prices: (
+            source, folder, warehouse, *audit,
+            _option("--date-format", "a format that dates may have, such as dd.MM.yyyy", action="append"),
+            _option("--infer-dates", "give each file the one format that reads most of it", action="store_true"),
+        ),
         jobs.list_files: (source, folder, exchange, output),
         jobs.missing_downloads: (
             _option("--base-url", "where the files are published; may hold {exchange_id}", default=DEFAULT_BASE_URL),
@@ -78,8 +84,10 @@ def _commands(today: date) -> dict:
             *landed, output,
             _option("--feed", "default: all", choices=FEED_PATTERNS, action="append"),
             _option("--retry-rejected", "also try the files that were rejected before", action="store_true"),
+            _option("--copies-replace", "let a file named 'NAME (1).EXT' replace 'NAME.EXT'", action="store_true"),
         ),
         jobs.daily_run: (*landed, target, output),
+        jobs.load_daily_facts: (*landed, since),
         jobs.update_quotes: (
             *landed, since, *audit,
             _option("--add-listings", "add unknown symbols to the stock master first", action="store_true"),

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.functions.sql import literal
 from bourselake.operators.columns import Audit
-from bourselake.plans.flows import cleaning, reload, star
-from bourselake.plans.ingest import daily, intake
+from bourselake.plans.flows import cleaning, lists, reload, star
+from bourselake.plans.ingest import daily, facts, intake, redownloads
 from bourselake.plans.landing import delivery
 from bourselake.plans.landing.catalog import CATALOG_COLUMNS, catalog, read_catalog
 from bourselake.plans.landing.feed import Landing, read_landing
 from bourselake.plans.master import hierarchy, listings
 from bourselake.plans.named import QUERIES
-from bourselake.plans.prices import fact
+from bourselake.plans.prices import dating, fact
+from bourselake.plans.prices.bars import with_trade_date
 from bourselake.plans.quotes.current import DAILY_QUOTES, upsert_quotes
 from bourselake.plans.reports import sections, series
 from bourselake.plans.stored import TABLES, register_views
-from bourselake.sources.csv_folders import read_flow_folders, read_price_folder
+from bourselake.sources import csv_folders
 from bourselake.sources.downloads import list_downloads
-from bourselake.sources.lookups import read_lookup_list
+from bourselake.sources.lookups import read_list_folder, read_lookup_list
 from bourselake.sources.tables import read_table, stream_table, write_table
 from bourselake.storage.database import Database
 from bourselake.storage.scratch import materialize
@@ -60,9 +61,19 @@ class Run:
     def flow_lines(self, missing_ok: bool = False) -> DataFrame:
         """Return the raw flow lines; the loads read them more than once, so a folder is parsed into a table first."""
         if self.options.folder:
-            return materialize(read_flow_folders(self.spark, self.options.folder, self.options.exchange_id))
+            files = csv_folders.flow_files(self.spark, self.options.folder, self.options.exchange_id)
+            csv_folders.report_headers(self.warehouse, files, csv_folders.FLOW_TITLES)
+            return materialize(csv_folders.flow_lines(files))
         return self.table("flow_rows", missing_ok)
 
+    def price_lines(self) -> DataFrame:
+        """Return the raw price lines, like `flow_lines`."""
+        if self.options.folder:
+            files = csv_folders.price_files(self.spark, self.options.folder)
+            csv_folders.report_headers(self.warehouse, files, csv_folders.PRICE_TITLES)
+            return materialize(csv_folders.price_lines(files))
+        return self.table("price_rows")
+
     def flow_dimensions(self) -> star.FlowDimensions:
         return star.read_dimensions(self.spark, self.options.input)
 
@@ -115,11 +126,30 @@ def add_lookups(run: Run) -> None:
         star.add_lookups(load, labels, run.flow_dimensions(), run.audit)
 
 
+def load_lookup_lists(run: Run) -> DataFrame:
+    """Add the client types and sectors of CSV lists, release the flows that wait for them, and show unusable lists."""
+    found = read_list_folder(run.spark, run.options.folder) if run.options.folder else run.table("lookup_lists")
+    with run.warehouse.load() as load:
+        lists.load_lists(load, found, run.flow_dimensions(), run.audit)
+    replay_flows(run)
+    return run.warehouse.read(lists.UNUSABLE_LISTS)
+
+
+def replay_flows(run: Run) -> None:
+    """Move the quarantined flow rows whose labels have since been stored into the star schema."""
+    with run.warehouse.load() as load:
+        star.replay_quarantine(load, run.flow_dimensions(), run.audit)
+
+
 def load_prices(run: Run) -> None:
     """Merge price downloads, first ones or backfills, into the stock daily fact."""
-    lines = read_price_folder(run.spark, run.options.folder) if run.options.folder else run.table("price_rows")
+    lines, formats = run.price_lines(), run.options.date_format
     with run.warehouse.load() as load:
-        fact.merge_price_lines(load, lines, run.stocks(), run.audit)
+        if run.options.infer_dates:
+            read_dates = dating.record_formats(load, lines, formats or dating.DATE_FORMATS)
+        else:
+            read_dates = partial(with_trade_date, date_formats=formats) if formats else with_trade_date
+        fact.merge_price_lines(load, lines, run.stocks(), run.audit, read_dates)
 
 
 def export_table(run: Run) -> None:
@@ -151,11 +181,14 @@ def missing_downloads(run: Run) -> DataFrame:
 def ingest(run: Run) -> DataFrame:
     """Load the new landed files into the ten daily tables, and show the rejected ones."""
     landing = run.landing(run.options.retry_rejected)
+    store = daily.ingest_new_files
+    if run.options.copies_replace:
+        landing, store = redownloads.without_copy_numbers(landing), redownloads.merge_downloads
     # Each feed is published on its own, so after a stop only the unfinished feeds are read again.
     for feed in daily.FEEDS:
         if not run.options.feed or feed.name in run.options.feed:
             with run.warehouse.load() as load:
-                daily.ingest_new_files(load, landing, [feed], run.options.retry_rejected)
+                store(load, landing, [feed], run.options.retry_rejected)
     return run.warehouse.read(daily.REJECTED_FILES).drop("row_counts")
 
 
@@ -167,6 +200,13 @@ def daily_run(run: Run) -> DataFrame:
     return daily.date_status(load, landing.files, run.options.date)
 
 
+def load_daily_facts(run: Run) -> None:
+    """Tie futures quotes, off-market trades, open interest and index weights to their stocks."""
+    landing = run.recent_landing()
+    with run.warehouse.load() as load:
+        facts.load_daily_facts(load, landing, run.stocks(), run.table("exchanges"))
+
+
 def update_quotes(run: Run) -> None:
     """Merge market summaries into the current quotes, and from there into the stock master and daily fact."""
     files = run.recent_landing().files

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from bourselake.functions.sql import literal
 from bourselake.functions.text import PADDING, ascii_upper, matches, trimmed
@@ -10,6 +11,9 @@ from bourselake.functions.text import PADDING, ascii_upper, matches, trimmed
 ISO_DATE = "yyyy-MM-dd"
 NAMED_MONTH_DATE = "dd-MMM-yyyy"
 
+PADDED_TIMES = ("HH:mm", "hh:mm a")
+COMMON_TIMES = ("H:mm", "H:mm:ss", "h:mm a", "h:mma", "h:mm:ss a", "h:mm:ssa")
+
 MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
 _FIELD_SHAPES = {
@@ -20,16 +24,20 @@ _FIELD_SHAPES = {
     "M": r"\d{1,2}",
     "dd": r"\d{2}",
     "d": r"\d{1,2}",
-}
-_TIME_SHAPES = {
-    "HH:mm": r"(?:[01]\d|2[0-3]):[0-5]\d",
-    "hh:mm a": r"(?:0[1-9]|1[0-2]):[0-5]\d (?i:AM|PM)",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "H": r"(?:[01]?\d|2[0-3])",
+    "hh": "(?:0[1-9]|1[0-2])",
+    "h": "(?:0?[1-9]|1[0-2])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "a": "(?i:AM|PM)",
 }
 
 
 def date_shape(date_format: str) -> str:
-    """Return the regular expression for text that looks like a date in this format."""
-    return re.sub("y+|M+|d+", lambda field: _FIELD_SHAPES[field.group()], date_format)
+    """Return the regular expression for text that looks like a date or time in this format."""
+    parts = (part.group() for part in re.finditer(r"([A-Za-z])\1*|.", date_format))
+    return "".join(_FIELD_SHAPES[part] if part.isalpha() else re.escape(part) for part in parts)
 
 
 def parse_date(text: str, *date_formats: str) -> str:
@@ -54,13 +62,13 @@ def find_date(text: str, *date_formats: str) -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def at_time_of_day(day: str, time_text: str) -> str:
-    """Combine a date with a printed 24-hour or 12-hour time into a timestamp without zone."""
+def at_time_of_day(day: str, time_text: str, time_formats: Sequence[str] = PADDED_TIMES) -> str:
+    """Combine a date with a time, printed in any of the formats, into a timestamp without zone."""
     time = trimmed(time_text)
     branches = " ".join(
-        f"WHEN {matches(time, shape)} "
+        f"WHEN {matches(time, date_shape(time_format))} "
         f"THEN to_timestamp_ntz(concat(string({day}), ' ', {time}), '{ISO_DATE} {time_format}')"
-        for time_format, shape in _TIME_SHAPES.items()
+        for time_format in time_formats
     )
     return f"CASE {branches} END"
 

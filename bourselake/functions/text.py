@@ -68,3 +68,9 @@ def on_one_line(text: str) -> str:
 def single_spaced(text: str) -> str:
     """Turn each run of white space into one space."""
     return rf"regexp_replace({text}, r'(?U)\s+', ' ')"
+
+
+def before_last_hyphen(text: str) -> str:
+    """Return what stands before the last hyphen, as the stock does in a futures symbol; null without a hyphen."""
+    kept = f"length({text}) - length(substring_index({text}, '-', -1)) - 1"
+    return f"IF(contains({text}, '-'), left({text}, {kept}), NULL)"

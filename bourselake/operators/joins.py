@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from bourselake.storage.scratch import materialize
+
 # Parquet grows severalfold in memory, and a table of this size still fits easily on every executor.
 SMALL_TABLE_BYTES = 16 << 20
 
@@ -40,3 +42,11 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, s
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join rows with an aggregate, whose size Spark cannot foresee: it is stored first, and then measured."""
+    stored = materialize(summary)
+    if estimated_bytes(stored) <= SMALL_TABLE_BYTES:
+        return rows.join(stored.hint("broadcast"), list(keys), "left")
+    return look_up(rows, stored, keys, "left", spread_by)

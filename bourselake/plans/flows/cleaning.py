@@ -80,6 +80,12 @@ def clean_flows(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_keys(lines: DataFrame) -> DataFrame:
+    """List the properly named files with their kind and year, which name the folders that hold their rows."""
+    files = with_flow_date(lines.select(*FILE).distinct()).where("flow_date IS NOT NULL")
+    return files.selectExpr(*FILE, "kind", "year(flow_date) AS year")
+
+
 def skipped_files(lines: DataFrame) -> DataFrame:
     """List the files that are not loaded because of their place (`ignored`) or their name (`bad_name`)."""
     files = with_flow_date(lines.select(*FILE).distinct())
@@ -93,7 +99,8 @@ def store_clean_flows(warehouse: Warehouse, lines: DataFrame, kinds: Sequence[st
     for unwanted in set(KINDS) - set(kinds):
         lines = lines.where(f"NOT startswith(file_path, '{unwanted}/')")
     with warehouse.load() as load:
-        load.delete_from((INVESTOR_FLOWS, SKIPPED_FLOW_FILES), lines.select(*FILE).distinct())
+        load.delete(INVESTOR_FLOWS, file_keys(lines))
+        load.delete(SKIPPED_FLOW_FILES, skipped_files(lines).select(*FILE))
         load.append_each({INVESTOR_FLOWS: clean_flows(lines), SKIPPED_FLOW_FILES: skipped_files(lines)})
 
 

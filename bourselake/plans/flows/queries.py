@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.operators.columns import AUDIT_COLUMNS, Audit
 from bourselake.plans import defaults
-from bourselake.plans.flows import analytics, cleaning, forecast, quality, reload, star
+from bourselake.plans.flows import analytics, cleaning, forecast, lists, quality, reload, star
 from bourselake.plans.prices.bars import daily_bars
 from bourselake.plans.prices.market import exchange_returns, market_returns
 from bourselake.sources.tables import read_table, read_tables
@@ -67,6 +67,28 @@ def unmapped_flow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flow_lookup_list_load(spark: SparkSession, data_dir: str, audit: Audit = defaults.AUDIT) -> DataFrame:
+    """Add the client types and sectors of the CSV lists to their dimensions, and count the rows that wait for each."""
+    warehouse = Warehouse.temporary(spark)
+    initial = star.read_dimensions(spark, data_dir)
+    with warehouse.load() as load:
+        lists.load_lists(load, read_table(spark, data_dir, "lookup_lists"), initial, audit)
+    added = warehouse.read(star.FLOW_LOOKUPS).join(initial.lookups, "lookup_id", "left_anti")
+    return lists.with_waiting_rows(added, _flows(spark, data_dir))
+
+
+def flow_quarantine_replay(spark: SparkSession, data_dir: str, audit: Audit = defaults.AUDIT) -> DataFrame:
+    """Load the flows, add the CSV lists, replay the quarantine, and tell what became of each row that it held."""
+    warehouse = Warehouse.temporary(spark)
+    initial = star.read_dimensions(spark, data_dir)
+    star.load_flow_star(warehouse, read_table(spark, data_dir, "flow_rows"), initial, audit)
+    quarantine = warehouse.read(star.UNMAPPED_FLOWS)
+    with warehouse.load() as load:
+        lists.load_lists(load, read_table(spark, data_dir, "lookup_lists"), initial, audit)
+        star.replay_quarantine(load, initial, audit)
+    return star.replay_outcome(warehouse.snapshot(), quarantine)
+
+
 def flow_day_reload(spark: SparkSession, data_dir: str, cutoff: date = defaults.FILE_CUTOFF) -> DataFrame:
     """Store the files that came before the cutoff, merge in late and corrected ones, and describe each day."""
     warehouse = Warehouse.temporary(spark)

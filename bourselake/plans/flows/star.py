@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from bourselake.functions.numbers import total
 from bourselake.functions.sql import exprs, listed
 from bourselake.functions.text import trimmed
-from bourselake.operators.columns import AUDIT_COLUMNS, Audit
+from bourselake.operators.columns import AUDIT_COLUMNS, Audit, union_by_name
 from bourselake.operators.joins import broadcast_if_small
 from bourselake.operators.keys import current_ids
-from bourselake.plans.flows.cleaning import BY_KIND_AND_YEAR, CLEAN_COLUMNS, FILE, LINE_COLUMNS, MEASURES, clean_flows
+from bourselake.plans.flows.cleaning import (
+    BY_KIND_AND_YEAR,
+    CLEAN_COLUMNS,
+    LINE,
+    LINE_COLUMNS,
+    MEASURES,
+    clean_flows,
+    file_keys,
+)
 from bourselake.sources.tables import read_table
 from bourselake.storage.dimensions import dimension_rows, extend_dimension
 from bourselake.storage.scratch import materialize
@@ -139,10 +147,31 @@ def load_flow_star(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensio
     with warehouse.load() as load:
         complete_dimensions(load, flows, initial, audit)
     with warehouse.load() as load:
-        load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), lines.select(*FILE).distinct())
+        load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), file_keys(lines))
         append_facts(load, flows, audit)
 
 
+def replay_quarantine(load: Load, initial: FlowDimensions, audit: Audit) -> None:
+    """Load the quarantined rows again, so that those whose labels have since been stored become facts."""
+    waiting = load.read(UNMAPPED_FLOWS).drop(*MISSING_FLAGS)
+    complete_dimensions(load, waiting, initial, audit)
+    load.clear(UNMAPPED_FLOWS)
+    append_facts(load, waiting, audit)
+
+
+def replay_outcome(star: Snapshot, earlier_quarantine: DataFrame) -> DataFrame:
+    """Tell for each row of an earlier quarantine whether it is now `loaded` or still `quarantined`, and why."""
+    labels = earlier_quarantine.selectExpr(*LINE, *(f"{trimmed(name)} AS {name}" for name in LOOKUP_LABELS.values()))
+    now = union_by_name(
+        star.read(FLOW_FACT).selectExpr("*", "'loaded' AS status", *(f"false AS {flag}" for flag in MISSING_FLAGS)),
+        star.read(UNMAPPED_FLOWS).drop(*LOOKUP_LABELS.values()).selectExpr("*", "'quarantined' AS status"),
+    )
+    return now.join(labels.distinct(), list(LINE)).select(
+        *LINE, "kind", "flow_date", *LOOKUP_LABELS.values(), "net_volume", "net_value", "usd", *MISSING_FLAGS,
+        "status", "combo_id",
+    )
+
+
 def _with_labels(rows: DataFrame, star: Snapshot) -> DataFrame:
     """Add the three ids of each row's combination, and their trimmed keys under the labels' names."""
     keys = broadcast_if_small(star.read(FLOW_LOOKUPS).selectExpr("lookup_id", trimmed("lookup_key")))

@@ -17,11 +17,13 @@ from bourselake.plans.landing.feed import (
     daily_table,
     feed_tables,
     replace_files,
+    with_table_names,
 )
 from bourselake.plans.off_market.trades import OFF_MARKET
 from bourselake.plans.quotes.summary import MARKET_SUMMARY
 from bourselake.plans.reports.tables import REPORT_FEED
 from bourselake.plans.workbooks.sheets import INDEX_WEIGHTS_FEED, OPEN_INTEREST_FEED
+from bourselake.sources.downloads import VERSION, not_yet_seen
 from bourselake.storage.warehouse import Load, Snapshot
 
 FEEDS = (MARKET_SUMMARY, OFF_MARKET, OPEN_INTEREST_FEED, INDEX_WEIGHTS_FEED, REPORT_FEED)
@@ -31,7 +33,10 @@ DAILY_TABLES = tuple(table for feed in FEEDS for table in feed.tables)
 FEW_FILES = 20_000
 
 # `row_counts` maps each table of the file's feed to the number of rows that the file has in it.
-_OUTCOME = {"file_name": "string", "feed": "string", "row_counts": "map<string,bigint>"}
+_OUTCOME = {
+    "file_name": "string", "feed": "string", "arrived_at": "timestamp_ntz", "size_bytes": "bigint",
+    "row_counts": "map<string,bigint>",
+}
 LOADED_FILES = daily_table("loaded_files", _OUTCOME)
 REJECTED_FILES = daily_table("rejected_files", {**_OUTCOME, "reason": "string"})
 OUTCOME_TABLES = (LOADED_FILES, REJECTED_FILES)
@@ -42,22 +47,19 @@ def _row_counts(feed: Feed) -> str:
     return f"map({listed(entries)})"
 
 
-def _outcomes(load: Load, files: DataFrame) -> DataFrame:
-    """Count each file's rows in what the load has written; a file without any is rejected, for its faults."""
-    evidence = union_by_name(
-        *(load.offered(table).selectExpr("file_id", f"'{table.name}' AS stored_in") for table in DAILY_TABLES),
-        load.offered(FEED_FAULTS).select("file_id", "reason"),
-    )
-    findings = evidence.groupBy("file_id").agg(
+def _outcomes(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Count each file's rows by their `table_name`; a file without any is rejected, for its faults."""
+    is_fault = f"table_name = '{FEED_FAULTS.name}'"
+    findings = rows.groupBy("file_id").agg(
         *exprs(
-            *(f"count_if(stored_in = '{table.name}') AS {table.name}" for table in DAILY_TABLES),
-            "count(stored_in) AS stored_rows",
-            "array_join(sort_array(collect_set(reason)), ', ') AS faults",
+            *(f"count_if(table_name = '{table.name}') AS {table.name}" for table in DAILY_TABLES),
+            f"count_if(NOT {is_fault}) AS stored_rows",
+            f"array_join(sort_array(collect_set(reason) FILTER (WHERE {is_fault})), ', ') AS faults",
         )
     )
     counts_by_feed = " ".join(f"WHEN '{feed.name}' THEN {_row_counts(feed)}" for feed in FEEDS)
     return files.join(findings, "file_id", "left").selectExpr(
-        *FILE_COLUMNS, "file_name", "feed",
+        *FILE_COLUMNS, "file_name", "feed", "arrived_at", "size_bytes",
         f"CASE feed {counts_by_feed} END AS row_counts",
         "coalesce(faults, 'no_rows') AS reason",
         f"IF(stored_rows > 0, '{LOADED_FILES.name}', '{REJECTED_FILES.name}') AS table_name",
@@ -82,29 +84,37 @@ def _narrowed(landing: Landing, wanted: DataFrame, feeds: Sequence[Feed]) -> tup
 
 def _store(load: Load, landing: Landing, feeds: Sequence[Feed]) -> None:
     if feeds:
-        load.delete(REJECTED_FILES, landing.files.select("file_id"))
+        load.delete_from(OUTCOME_TABLES, landing.files.select("file_date", "file_id"))
         replace_files(load, landing, feeds)
-        load.distribute(_outcomes(load, landing.files), OUTCOME_TABLES)
+        written = with_table_names({table: load.offered(table) for table in (*DAILY_TABLES, FEED_FAULTS)})
+        load.distribute(_outcomes(written, landing.files), OUTCOME_TABLES)
+
+
+def rejected_files(landing: Landing, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Return the rows of `REJECTED_FILES` that an ingest would store, without storing anything."""
+    rows = union_by_name(*(feed.preview(landing).select("file_id", "table_name", "reason") for feed in feeds))
+    return _outcomes(rows, landing.of(feeds).files).where(f"table_name = '{REJECTED_FILES.name}'")
 
 
 def ingest_new_files(load: Load, landing: Landing, feeds: Sequence[Feed] = FEEDS, retry_rejected: bool = False) -> None:
     """Store the feeds' files that no earlier load has seen; a bad file is rejected with a reason and stops nothing.
 
+    A known file with another time of arrival or size has been downloaded again, and replaces its earlier rows.
     `retry_rejected` takes the rejected files again as well, for example once their documents have been decoded.
     """
     landing = landing.of(feeds)
     settled = [table for table in ((LOADED_FILES,) if retry_rejected else OUTCOME_TABLES) if load.has(table)]
     if settled:
-        seen = union_by_name(*(load.read(table).select("file_id") for table in settled))
-        landing, feeds = _narrowed(landing, landing.files.join(seen, "file_id", "left_anti"), feeds)
+        seen = union_by_name(*(load.read(table).select(*VERSION) for table in settled))
+        landing, feeds = _narrowed(landing, not_yet_seen(landing.files, seen), feeds)
     _store(load, landing, feeds)
 
 
-def reload_date(load: Load, landing: Landing, target: date) -> None:
+def reload_date(load: Load, landing: Landing, target: date, feeds: Sequence[Feed] = FEEDS) -> None:
     """Replace everything stored under one file date with what that date's files hold now."""
     load.delete_from((*feed_tables(FEEDS), *OUTCOME_TABLES), load.spark.sql(f"SELECT {literal(target)} AS file_date"))
-    wanted = landing.of(FEEDS).files.where(f"file_date = {literal(target)}")
-    _store(load, *_narrowed(landing, wanted, FEEDS))
+    wanted = landing.of(feeds).files.where(f"file_date = {literal(target)}")
+    _store(load, *_narrowed(landing, wanted, feeds))
 
 
 def file_row_counts(stored: Snapshot) -> DataFrame:

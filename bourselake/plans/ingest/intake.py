@@ -8,14 +8,18 @@ from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.catalog import catalog
 from bourselake.plans.landing.feed import Landing
 from bourselake.sources.documents import DOC_GRID, DOC_META, DOC_PAGES, Decoder, decode_by_extension, store_documents
-from bourselake.sources.downloads import with_content
+from bourselake.sources.downloads import not_yet_seen
+from bourselake.sources.listing import with_content
 from bourselake.sources.tables import SOURCE_TABLES
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table
 
 # Feed and date are stored, so that a reader scans only the bytes of its own feed and days.
 LANDING_FILES = Table(
-    "landing_files", {**SOURCE_TABLES["landing_files"], "feed": "string", "file_date": "date"}, partition_by=("feed",)
+    "landing_files",
+    {**SOURCE_TABLES["landing_files"], "feed": "string", "file_date": "date"},
+    partition_by=("feed", "file_date"),
+    cluster_by=("feed", "file_date"),
 )
 
 _IS_DOCUMENT = "feed IN ('report', 'open_interest', 'index_weights')"
@@ -25,15 +29,17 @@ _IS_TEXT = "feed IN ('market_summary', 'off_market')"
 def take_in(load: Load, listing: DataFrame, decoder: Decoder = decode_by_extension, retry_failed: bool = False) -> None:
     """Record the listed downloads that are new: archives and CSV files with their bytes, documents decoded.
 
-    Only new files of a known feed are opened, each once, and the folders are left as they are. With
-    `retry_failed`, the documents that a decoder has rejected count as new.
+    A file that has been overwritten since it was taken in replaces its earlier version. Only new files of a known
+    feed are opened, each once, and the folders are left as they are. With `retry_failed`, the documents that a
+    decoder has rejected count as new.
     """
+    seen = stored = load.read(LANDING_FILES)
     if retry_failed:
-        listing = materialize(listing)
-        failed = load.read(DOC_META).where("error IS NOT NULL").join(listing, "file_id", "left_semi")
-        load.delete(LANDING_FILES, failed.select("file_id"))
-    new_files = catalog(materialize(listing.join(load.read(LANDING_FILES), "file_id", "left_anti")))
-    store_documents(load, with_content(new_files.where(_IS_DOCUMENT)), decoder)
+        seen = stored.join(load.read(DOC_META).where("error IS NOT NULL"), "file_id", "left_anti")
+    new_files = catalog(materialize(not_yet_seen(listing, seen)))
+    replaced = materialize(new_files.join(stored, "file_id", "left_semi"))
+    load.delete(LANDING_FILES, replaced.select("feed", "file_date", "file_id"))
+    store_documents(load, with_content(new_files.where(_IS_DOCUMENT)), decoder, replaced)
     described = new_files.join(load.offered(DOC_META), "file_id", "left")
     with_bytes, without_bytes = with_content(described.where(_IS_TEXT)), described.where(f"NOT {_IS_TEXT}")
     load.append(LANDING_FILES, union_by_name(with_bytes, without_bytes))

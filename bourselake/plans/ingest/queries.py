@@ -7,21 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.plans import defaults
-from bourselake.plans.ingest import daily
+from bourselake.plans.ingest import daily, facts, redownloads
 from bourselake.plans.landing.feed import FILE_COLUMNS, read_landing
-from bourselake.storage.warehouse import Snapshot, Warehouse
+from bourselake.sources.tables import read_tables
+from bourselake.storage.scratch import materialize
+from bourselake.storage.warehouse import Warehouse
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> Snapshot:
+def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every landed file in the ten daily tables, and count files, rejects and rows per day and table."""
     warehouse = Warehouse.temporary(spark)
     with warehouse.load() as load:
         daily.ingest_new_files(load, read_landing(spark, data_dir))
-    return warehouse.snapshot()
-
-
-def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every landed file in the ten daily tables, and count files, rejects and rows per day and table."""
-    return daily.ingest_summary(_ingested(spark, data_dir))
+    return daily.ingest_summary(warehouse.snapshot())
 
 
 def daily_run_for_date(spark: SparkSession, data_dir: str, target: date = defaults.TARGET_DATE) -> DataFrame:
@@ -35,6 +33,24 @@ def daily_run_for_date(spark: SparkSession, data_dir: str, target: date = defaul
 
 def landing_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed files from which the ingest gets no row, with the reason, so they can be fetched again."""
-    return _ingested(spark, data_dir).read(daily.REJECTED_FILES).selectExpr(
-        *FILE_COLUMNS, "file_name", "feed", "reason"
-    )
+    return daily.rejected_files(read_landing(spark, data_dir)).selectExpr(*FILE_COLUMNS, "file_name", "feed", "reason")
+
+
+def landing_redownload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest each file's first download, let the later ones replace it, and count what each name holds in the end."""
+    warehouse = Warehouse.temporary(spark)
+    landing = redownloads.without_copy_numbers(read_landing(spark, data_dir))
+    first = materialize(redownloads.first_downloads(landing.files))
+    for part in ("left_semi", "left_anti"):
+        with warehouse.load() as load:
+            redownloads.merge_downloads(load, landing._replace(files=landing.files.join(first, "file_id", part)))
+    return redownloads.download_summary(warehouse.snapshot())
+
+
+def daily_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie futures quotes, off-market trades, open interest and index weights to their stocks; quarantine the rest."""
+    warehouse = Warehouse.temporary(spark)
+    stocks, exchanges = read_tables(spark, data_dir, "stocks", "exchanges")
+    with warehouse.load() as load:
+        facts.load_daily_facts(load, read_landing(spark, data_dir), stocks, exchanges)
+    return facts.fact_outcomes(warehouse.snapshot())

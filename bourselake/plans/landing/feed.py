@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.functions.sql import is_one_of, literal
+from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.catalog import read_catalog
 from bourselake.session import run_concurrently
 from bourselake.sources.tables import read_tables
@@ -18,8 +19,8 @@ FILE_COLUMNS = {"file_id": "bigint", "exchange_id": "bigint", "file_date": "date
 
 
 def daily_table(name: str, columns: Mapping[str, str]) -> Table:
-    """Declare a table whose rows know their file, laid out so that reloading a date rewrites few files."""
-    return Table(name, {**columns, **FILE_COLUMNS}, cluster_by=("file_date",))
+    """Declare a table whose rows know their file, with a folder per file date, the unit that is reloaded."""
+    return Table(name, {**columns, **FILE_COLUMNS}, partition_by=("file_date",), cluster_by=("file_date",))
 
 
 # What a reader could not use: a single line, or, without `line_no`, a whole file or a part of it.
@@ -43,11 +44,15 @@ class Landing(NamedTuple):
 
 
 class Feed(NamedTuple):
-    """A feed's name in the catalog, the tables that it fills, and the function that appends its files."""
+    """A feed's name in the catalog, the tables that it fills, and the function that appends its files.
+
+    `preview` gives the rows and faults that `store` would append, each with its `table_name`, and stores nothing.
+    """
 
     name: str
     tables: tuple[Table, ...]
     store: Callable[[Load, Landing], None]
+    preview: Callable[[Landing], DataFrame]
     side_tables: tuple[Table, ...] = ()
 
 
@@ -63,6 +68,22 @@ def file_faults(files: DataFrame, reason: str) -> DataFrame:
     )
 
 
+def with_table_names(rows_by_table: Mapping[Table, DataFrame]) -> DataFrame:
+    """Put the rows of several tables together, each with its `table_name`."""
+    named = (rows.selectExpr("*", f"{literal(table.name)} AS table_name") for table, rows in rows_by_table.items())
+    return union_by_name(*named)
+
+
+def feed_of(name: str, table: Table, read: Callable[[Landing], Mapping[Table, DataFrame]]) -> Feed:
+    """Declare a feed by a function that gives the rows of its one table and its faults."""
+    return Feed(
+        name,
+        (table,),
+        store=lambda load, landing: load.append_each(read(landing)),
+        preview=lambda landing: with_table_names(read(landing)),
+    )
+
+
 def feed_tables(feeds: Sequence[Feed]) -> list[Table]:
     """Return every table in which the files of these feeds leave rows."""
     return [FEED_FAULTS, *(table for feed in feeds for table in (*feed.tables, *feed.side_tables))]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bourselake.plans import defaults
 from bourselake.plans.landing.catalog import read_catalog
 from bourselake.plans.landing.feed import read_landing
-from bourselake.plans.master import hierarchy, listings
+from bourselake.plans.master import hierarchy, listings, overview
+from bourselake.plans.prices.bars import latest_bars
 from bourselake.plans.quotes.current import current_quotes
 from bourselake.sources.tables import read_tables
 from bourselake.storage.warehouse import Warehouse
@@ -36,3 +40,9 @@ def new_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(listings.STOCK_MASTER).where("first_seen IS NOT NULL").selectExpr(
         "symbol", "stock_id", "stock_name", "stock_status", "industry_id", "first_seen"
     )
+
+
+def stock_overview(spark: SparkSession, data_dir: str, day: date = defaults.TARGET_DATE) -> DataFrame:
+    """Bring all daily feeds together into one row per stock, as things stood on a day."""
+    lines, stocks, industries = read_tables(spark, data_dir, "price_rows", "stocks", "industries")
+    return overview.stocks_as_of(day, latest_bars(lines, stocks), stocks, industries, read_landing(spark, data_dir))

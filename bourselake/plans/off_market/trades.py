@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import parse_date
 from bourselake.functions.numbers import MONEY, PRICE, plain_number
+from bourselake.functions.sql import literal
 from bourselake.functions.text import ascii_upper, csv_fields, is_blank, non_empty, split_lines, trimmed
 from bourselake.operators.columns import with_parsed
 from bourselake.plans.landing.feed import FEED_FAULTS, FILE_COLUMNS, Feed, Landing, daily_table
-from bourselake.sources.binary import lines_of
 from bourselake.storage.warehouse import Load
 
-# The file's layout: the lines before the first header, the first field of the line between the two
-# tables, the format of dates, and the fields of both tables.
-PREAMBLE_LINES = 4
-BANNER = "CROSS"
-DATE_FORMAT = "dd-MMM-yy"
+# The fields of both tables.
 FIELDS = ("trade_date", "settlement_date", "member_code", "symbol", "company", "turnover", "rate", "trade_value")
 
 FIGURES = {"turnover": "bigint", "rate": PRICE, "trade_value": MONEY}
@@ -29,17 +27,25 @@ BROKER_TRADES = daily_table("broker_trades", {**_LEADING, "buyer": "string", "se
 CROSS_TRADES = daily_table("cross_trades", {**_LEADING, "member_code": "string", **_TRAILING})
 
 
+class TradeLayout(NamedTuple):
+    """The lines before the first header, the first field of the line between the tables, and the formats of dates."""
+
+    preamble_lines: int = 4
+    banner: str = "CROSS"
+    date_formats: tuple[str, ...] = ("dd-MMM-yy",)
+
+
 def _field(name: str) -> str:
     return f"get(fields, {FIELDS.index(name)})"
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
+def _numbered_lines(files: DataFrame, layout: TradeLayout) -> DataFrame:
     """Return each line with its file's `banner_line`, 0 if there is none.
 
     The banner is located before the lines become rows, so telling the two tables apart needs no shuffle.
     """
-    first_field = trimmed(f"get({csv_fields('line')}, 0)")
-    is_banner = f"position >= {PREAMBLE_LINES} AND contains(line, '{BANNER}') AND {first_field} = '{BANNER}'"
+    first_field, banner = trimmed(f"get({csv_fields('line')}, 0)"), literal(layout.banner)
+    is_banner = f"position >= {layout.preamble_lines} AND contains(line, {banner}) AND {first_field} = {banner}"
     split = with_parsed(files, lines=split_lines("string(file_bytes)"))
     return (
         with_parsed(split, banner_line=f"array_position(transform(lines, (line, position) -> {is_banner}), true)")
@@ -48,20 +54,20 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _trade_lines(files: DataFrame) -> DataFrame:
+def _trade_lines(files: DataFrame, layout: TradeLayout) -> DataFrame:
     """Return each non-blank line after the preamble with its typed fields and `trade_kind`, broker or cross."""
     # A broker trade's member reads "(+) BUYER (-) SELLER".
     member_parts = f"split({_field('member_code')}, ' ')"
     return (
-        lines_of(files.where("feed = 'off_market'"), _numbered_lines)
-        .where(f"line_no > {PREAMBLE_LINES} AND NOT {is_blank('line')}")
+        _numbered_lines(files.where("feed = 'off_market'"), layout)
+        .where(f"line_no > {layout.preamble_lines} AND NOT {is_blank('line')}")
         .transform(with_parsed, fields=csv_fields("line"))
-        .transform(with_parsed, trade_date=parse_date(_field("trade_date"), DATE_FORMAT))
+        .transform(with_parsed, trade_date=parse_date(_field("trade_date"), *layout.date_formats))
         .selectExpr(
             *FILE_COLUMNS, "line_no", "line", "trade_date",
             f"line_no = banner_line OR {ascii_upper(trimmed(_field('trade_date')))} = 'DATE' AS is_heading",
             "IF(banner_line BETWEEN 1 AND line_no, 'cross', 'broker') AS trade_kind",
-            f"{parse_date(_field('settlement_date'), DATE_FORMAT)} AS settlement_date",
+            f"{parse_date(_field('settlement_date'), *layout.date_formats)} AS settlement_date",
             f"{non_empty(f'get({member_parts}, 1)')} AS buyer",
             f"{non_empty(f'get({member_parts}, 3)')} AS seller",
             *(f"{non_empty(_field(name))} AS {name}" for name in ("member_code", "symbol", "company")),
@@ -70,24 +76,30 @@ def _trade_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def off_market_trades(files: DataFrame) -> DataFrame:
+def off_market_trades(files: DataFrame, layout: TradeLayout = TradeLayout()) -> DataFrame:
     """Return every dated trade in the catalogued files, repeats included.
 
     A trade of `trade_kind` broker has a `buyer` and a `seller`; one of kind cross has a `member_code`.
     """
-    return _trade_lines(files).where("trade_date IS NOT NULL").drop("line", "is_heading")
+    return _trade_lines(files, layout).where("trade_date IS NOT NULL").drop("line", "is_heading")
 
 
-def _store(load: Load, landing: Landing) -> None:
-    """Parse each file once and send its lines to the table of their kind, or to the faults."""
-    routed = _trade_lines(landing.files).where("trade_date IS NOT NULL OR NOT is_heading").selectExpr(
-        "*",
-        "'undated_line' AS reason",
-        f"""CASE WHEN trade_date IS NULL THEN '{FEED_FAULTS.name}'
-                 WHEN trade_kind = 'broker' THEN '{BROKER_TRADES.name}'
-                 ELSE '{CROSS_TRADES.name}' END AS table_name""",
-    )
-    load.distribute(routed, (BROKER_TRADES, CROSS_TRADES, FEED_FAULTS))
+def off_market_feed(layout: TradeLayout = TradeLayout()) -> Feed:
+    """Return the feed that parses each file once and sends its lines to the table of their kind, or to the faults."""
+
+    def routed(landing: Landing) -> DataFrame:
+        return _trade_lines(landing.files, layout).where("trade_date IS NOT NULL OR NOT is_heading").selectExpr(
+            "*",
+            "'undated_line' AS reason",
+            f"""CASE WHEN trade_date IS NULL THEN '{FEED_FAULTS.name}'
+                     WHEN trade_kind = 'broker' THEN '{BROKER_TRADES.name}'
+                     ELSE '{CROSS_TRADES.name}' END AS table_name""",
+        )
+
+    def store(load: Load, landing: Landing) -> None:
+        load.distribute(routed(landing), (BROKER_TRADES, CROSS_TRADES, FEED_FAULTS))
+
+    return Feed("off_market", (BROKER_TRADES, CROSS_TRADES), store, routed)
 
 
-OFF_MARKET = Feed("off_market", (BROKER_TRADES, CROSS_TRADES), _store)
+OFF_MARKET = off_market_feed()

@@ -6,13 +6,15 @@ therefore bounded by the calendar, not by the size of the input.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, parse_date
 from bourselake.functions.numbers import PRICE, plain_number
-from bourselake.functions.sql import listed, over
+from bourselake.functions.sql import over
 from bourselake.operators.columns import with_parsed
-from bourselake.operators.joins import look_up
+from bourselake.operators.joins import look_up_summary
 from bourselake.operators.keys import current_ids
 from bourselake.operators.ranking import first_per_group
 
@@ -20,6 +22,9 @@ BAR = ("stock_id", "trade_date")
 FIGURES = {"open_price": PRICE, "high_price": PRICE, "low_price": PRICE, "close_price": PRICE, "volume": "bigint"}
 TYPED_FIGURES = tuple(f"{plain_number(name, data_type)} AS {name}" for name, data_type in FIGURES.items())
 
+# A way to read the dates of price lines, with the result of `with_trade_date`.
+Dating = Callable[[DataFrame], DataFrame]
+
 # Of several lines for one bar, the first in this order wins.
 _LATEST_FIRST = "file_name DESC, line_no DESC"
 _SOURCE = ("file_name AS source_file", "line_no AS source_line")
@@ -35,24 +40,24 @@ def stock_ids(stocks: DataFrame) -> DataFrame:
     return current_ids(stocks.where("symbol IS NOT NULL"), ["symbol"], "stock_id")
 
 
-def with_trade_date(lines: DataFrame) -> DataFrame:
-    """Type `trade_date`, null if it is no real date, and keep the printed text as `date_text`."""
+def with_trade_date(lines: DataFrame, date_formats: Sequence[str] = (NAMED_MONTH_DATE, ISO_DATE)) -> DataFrame:
+    """Type `trade_date`, null if it is no real date in any of the formats, and keep its text as `date_text`."""
     printed = lines.withColumnRenamed("trade_date", "date_text")
-    return with_parsed(printed, trade_date=parse_date("date_text", NAMED_MONTH_DATE, ISO_DATE))
+    return with_parsed(printed, trade_date=parse_date("date_text", *date_formats))
 
 
-def dated_lines(lines: DataFrame) -> DataFrame:
+def dated_lines(lines: DataFrame, dating: Dating = with_trade_date) -> DataFrame:
     """Keep the price lines that have a symbol and a real date."""
-    return with_trade_date(lines.where("symbol IS NOT NULL")).where("trade_date IS NOT NULL")
+    return dating(lines).where("symbol IS NOT NULL AND trade_date IS NOT NULL")
 
 
-def latest_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
+def latest_bars(lines: DataFrame, stocks: DataFrame, dating: Dating = with_trade_date) -> DataFrame:
     """Pick each known stock's bar for each date: the line with the greatest file name, then line number.
 
     Repeats go before the stock lookup, so a much-downloaded symbol is no hot key in that join, and only the
     winners' figures are parsed.
     """
-    winners = first_per_group(dated_lines(lines), ["symbol", "trade_date"], _LATEST_FIRST)
+    winners = first_per_group(dated_lines(lines, dating), ["symbol", "trade_date"], _LATEST_FIRST)
     return winners.join(stock_ids(stocks), "symbol").selectExpr(*BAR, *TYPED_FIGURES, *_SOURCE)
 
 
@@ -66,23 +71,18 @@ def daily_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     return with_previous_close(latest_bars(lines, stocks))
 
 
-def _with_rejection(lines: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Add `stock_id`, and for a line that gives no bar `rejection`: the line as printed, and why."""
-    rejection = f"""struct(file_name, line_no, symbol, date_text AS trade_date, {listed(FIGURES)},
-                           stock_id IS NULL AS unknown_symbol, trade_date IS NULL AS bad_date)"""
-    matched = look_up(with_trade_date(lines), stock_ids(stocks), ["symbol"], "left", spread_by="line_no")
-    return matched.selectExpr("*", f"IF(stock_id IS NULL OR trade_date IS NULL, {rejection}, NULL) AS rejection")
-
-
-def rejected_lines(lines: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Return the lines that give no bar, as printed, flagged `unknown_symbol`, `bad_date` or both."""
-    return _with_rejection(lines, stocks).where("rejection IS NOT NULL").select("rejection.*").distinct()
-
-
-def bars_and_rejections(lines: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Return the `latest_bars` and, with a `rejection`, the other lines, from one pass over the input.
+def rejected_lines(lines: DataFrame, stocks: DataFrame, dating: Dating = with_trade_date) -> DataFrame:
+    """Return the lines that give no bar, as printed and each once, flagged `unknown_symbol`, `bad_date` or both.
 
-    A rejected line competes only with its own copies, so each is kept once.
+    The lines are held against the few symbols that the stock master lacks, not against the master itself.
     """
-    kept = first_per_group(_with_rejection(lines, stocks), [*BAR, "rejection"], _LATEST_FIRST)
-    return kept.selectExpr(*BAR, *TYPED_FIGURES, *_SOURCE, "rejection")
+    unknown = lines.select("symbol").distinct().join(stocks, "symbol", "left_anti").selectExpr("*", "true AS unlisted")
+    return (
+        look_up_summary(dating(lines), unknown, ["symbol"], spread_by="line_no")
+        .selectExpr(
+            "file_name", "line_no", "symbol", "date_text AS trade_date", *FIGURES,
+            "coalesce(unlisted, symbol IS NULL) AS unknown_symbol", "trade_date IS NULL AS bad_date",
+        )
+        .where("unknown_symbol OR bad_date")
+        .distinct()
+    )

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import ISO_DATE, parse_date
 from bourselake.functions.numbers import PRICE, plain_number
+from bourselake.functions.sql import is_one_of
 from bourselake.functions.text import is_blank, non_empty
 from bourselake.operators.columns import with_parsed
 from bourselake.plans.landing.feed import FEED_FAULTS, FILE_COLUMNS, Feed, Landing, daily_table
 from bourselake.sources.archives import inspect_archives, member_lines
-from bourselake.sources.binary import lines_of
 from bourselake.storage.warehouse import Load
 
-# The archive member with the quotes, and the sector codes under which it lists futures.
-CLOSING_LIST = "closing11.lis"
-FUTURES_SECTOR_CODES = (40, 41)
-
 # The pipe-separated fields that follow the date, in order; any later ones are ignored.
 QUOTE_FIELDS = {
     "symbol": "string", "sector_code": "int", "company": "string",
@@ -31,12 +29,16 @@ READY_MARKET = daily_table("ready_market", QUOTE_COLUMNS)
 FUTURES_MARKET = daily_table("futures_market", QUOTE_COLUMNS)
 
 
-def _archives(files: DataFrame) -> DataFrame:
-    return files.where("feed = 'market_summary'")
+class SummaryLayout(NamedTuple):
+    """The archive member with the quotes, the formats of its dates, and the sector codes of futures."""
 
+    member: str = "closing11.lis"
+    date_formats: tuple[str, ...] = ("ddMMMyyyy", ISO_DATE)
+    futures_codes: tuple[int, ...] = (40, 41)
 
-def _unpack(archives: DataFrame) -> DataFrame:
-    return member_lines(archives.selectExpr(*FILE_COLUMNS, "arrived_at", "file_bytes"), CLOSING_LIST)
+
+def _archives(files: DataFrame) -> DataFrame:
+    return files.where("feed = 'market_summary'")
 
 
 def _field(index: int, data_type: str) -> str:
@@ -44,39 +46,46 @@ def _field(index: int, data_type: str) -> str:
     return non_empty(text) if data_type == "string" else plain_number(text, data_type)
 
 
-def _closing_lines(files: DataFrame) -> DataFrame:
+def _closing_lines(files: DataFrame, layout: SummaryLayout) -> DataFrame:
     """Return every line of every closing list with its typed fields, and one row for each unusable archive."""
     fields = (f"{_field(index, QUOTE_FIELDS[name])} AS {name}" for index, name in enumerate(QUOTE_FIELDS, start=1))
     return (
-        lines_of(_archives(files), _unpack)
+        member_lines(_archives(files).selectExpr(*FILE_COLUMNS, "arrived_at", "file_bytes"), layout.member)
         .transform(with_parsed, fields=r"split(line, r'\|')")
-        .transform(with_parsed, trade_date=parse_date("get(fields, 0)", "ddMMMyyyy", ISO_DATE))
+        .transform(with_parsed, trade_date=parse_date("get(fields, 0)", *layout.date_formats))
         .selectExpr("*", *fields)
-        .selectExpr("*", f"IF(sector_code IN {FUTURES_SECTOR_CODES}, 'futures', 'ready') AS market")
+        .selectExpr("*", f"IF({is_one_of('sector_code', layout.futures_codes)}, 'futures', 'ready') AS market")
     )
 
 
-def summary_quotes(files: DataFrame) -> DataFrame:
-    """Return every dated quote in the catalogued files, repeats included, with its file's `arrived_at`."""
-    return _closing_lines(files).where("trade_date IS NOT NULL").selectExpr(*QUOTE_COLUMNS, "arrived_at")
+def summary_quotes(files: DataFrame, layout: SummaryLayout = SummaryLayout()) -> DataFrame:
+    """Return every dated quote in the catalogued files, repeats included, with `file_date` and `arrived_at`."""
+    dated = _closing_lines(files, layout).where("trade_date IS NOT NULL")
+    return dated.selectExpr(*QUOTE_COLUMNS, "file_date", "arrived_at")
 
 
-def archive_report(files: DataFrame) -> DataFrame:
+def archive_report(files: DataFrame, layout: SummaryLayout = SummaryLayout()) -> DataFrame:
     """List each summary archive's members and tell whether its closing list can be read."""
     archives = _archives(files).selectExpr("file_id", "exchange_id", "file_name", "file_bytes")
-    return inspect_archives(archives, CLOSING_LIST).withColumnRenamed("member_bytes", "closing_bytes")
+    return inspect_archives(archives, layout.member).withColumnRenamed("member_bytes", "closing_bytes")
 
 
-def _store(load: Load, landing: Landing) -> None:
-    """Unpack each archive once and send its lines to the table of their market, or to the faults."""
-    routed = _closing_lines(landing.files).where(f"status != 'ok' OR NOT {is_blank('line')}").selectExpr(
-        "*",
-        "IF(status = 'ok', 'undated_line', concat('archive_', status)) AS reason",
-        f"""CASE WHEN trade_date IS NULL THEN '{FEED_FAULTS.name}'
-                 WHEN market = 'ready' THEN '{READY_MARKET.name}'
-                 ELSE '{FUTURES_MARKET.name}' END AS table_name""",
-    )
-    load.distribute(routed, (READY_MARKET, FUTURES_MARKET, FEED_FAULTS))
+def summary_feed(layout: SummaryLayout = SummaryLayout()) -> Feed:
+    """Return the feed that unpacks each archive once and sends its lines to their market's table or the faults."""
+
+    def routed(landing: Landing) -> DataFrame:
+        return _closing_lines(landing.files, layout).where(f"status != 'ok' OR NOT {is_blank('line')}").selectExpr(
+            "*",
+            "IF(status = 'ok', 'undated_line', concat('archive_', status)) AS reason",
+            f"""CASE WHEN trade_date IS NULL THEN '{FEED_FAULTS.name}'
+                     WHEN market = 'ready' THEN '{READY_MARKET.name}'
+                     ELSE '{FUTURES_MARKET.name}' END AS table_name""",
+        )
+
+    def store(load: Load, landing: Landing) -> None:
+        load.distribute(routed(landing), (READY_MARKET, FUTURES_MARKET, FEED_FAULTS))
+
+    return Feed("market_summary", (READY_MARKET, FUTURES_MARKET), store, routed)
 
 
-MARKET_SUMMARY = Feed("market_summary", (READY_MARKET, FUTURES_MARKET), _store)
+MARKET_SUMMARY = summary_feed()

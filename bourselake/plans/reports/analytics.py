@@ -13,9 +13,14 @@ from bourselake.operators.keys import current_ids
 from bourselake.operators.ranking import first_per_group
 from bourselake.plans.reports.sections import POSITION
 
-# The macro view's figures that the quotes can confirm, and the breadth column that each should equal.
+# The macro view's figures that the quotes can confirm, and how each is counted. A move needs two usable prices,
+# but every quote's volume was traded.
+_HAS_PRICES = "close_price > 0 AND ldcp > 0"
 _CONFIRMABLE = {
-    "advancers": "advancers", "decliners": "decliners", "neutral": "unchanged", "traded_volume": "traded_volume"
+    "advancers": f"count_if({_HAS_PRICES} AND close_price > ldcp)",
+    "decliners": f"count_if({_HAS_PRICES} AND close_price < ldcp)",
+    "neutral": f"count_if({_HAS_PRICES} AND close_price = ldcp)",
+    "traded_volume": volume_total("greatest(volume, 0)"),
 }
 
 
@@ -40,7 +45,7 @@ def industry_figures(sector_index: DataFrame, industries: DataFrame) -> DataFram
     )
 
 
-def reconcile_macro_view(macro_view: DataFrame, breadth: DataFrame) -> DataFrame:
+def reconcile_macro_view(macro_view: DataFrame, quotes: DataFrame) -> DataFrame:
     """Set each report's breadth and volume, both boards together, against the same day's quotes.
 
     Each `FIGURE_diff` is the printed figure minus the counted one, and null if either is unknown.
@@ -48,10 +53,10 @@ def reconcile_macro_view(macro_view: DataFrame, breadth: DataFrame) -> DataFrame
     printed = macro_view.groupBy("file_id", "exchange_id", "report_date").agg(
         *exprs(*(f"IF(count({name}) = count(*), {volume_total(name)}, NULL) AS {name}" for name in _CONFIRMABLE))
     )
-    counted = breadth.selectExpr(
-        "exchange_id",
-        "trade_date AS report_date",
-        *(f"{column} AS counted_{name}" for name, column in _CONFIRMABLE.items()),
+    counted = (
+        quotes.where("market = 'ready'")
+        .groupBy(*exprs("exchange_id", "trade_date AS report_date"))
+        .agg(*exprs(*(f"{count} AS counted_{name}" for name, count in _CONFIRMABLE.items())))
     )
     return printed.join(counted, ["exchange_id", "report_date"], "left").selectExpr(
         *printed.columns, *(f"try_subtract({name}, counted_{name}) AS {name}_diff" for name in _CONFIRMABLE)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from bourselake.plans import defaults
 from bourselake.plans.landing.feed import load_feed, read_landing
 from bourselake.plans.prices.bars import latest_bars
-from bourselake.plans.quotes.analytics import breadth
 from bourselake.plans.quotes.current import current_quotes
 from bourselake.plans.reports import analytics, sections, series, tables
 from bourselake.sources.tables import read_table, read_tables
@@ -36,11 +35,23 @@ def report_macro_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.macro_view(_rows(spark, data_dir)).selectExpr(*tables.MACRO_COLUMNS)
 
 
+def report_macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every metric printed in each report's macro view, whatever its label, as one row per metric and board."""
+    return sections.macro_metrics(_rows(spark, data_dir))
+
+
 def report_board_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the announced board meetings from each report, with date and time merged into one timestamp."""
     return sections.board_meetings(_rows(spark, data_dir)).selectExpr(*tables.MEETING_COLUMNS)
 
 
+def report_meeting_fields(
+    spark: SparkSession, data_dir: str, layout: sections.ReportLayout = sections.ANY_SPELLING
+) -> DataFrame:
+    """Keep every column of each report's meetings, whatever its title, and read times in their common spellings."""
+    return sections.meeting_fields(sections.section_rows(read_landing(spark, data_dir), layout), layout)
+
+
 def report_sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the sector-wise index table from each report, one row per sector and measure."""
     return sections.sector_index(_rows(spark, data_dir)).selectExpr(*tables.SECTOR_COLUMNS)
@@ -87,4 +98,4 @@ def macro_view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the advancers, decliners and volume printed in each report against that day's quotes."""
     landing = read_landing(spark, data_dir)
     macro_view = sections.macro_view(sections.section_rows(landing))
-    return analytics.reconcile_macro_view(macro_view, breadth(current_quotes(landing.files)))
+    return analytics.reconcile_macro_view(macro_view, current_quotes(landing.files))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from bourselake.functions.cells import any_cell_contains, cell_under, column_index, each_cell
-from bourselake.functions.dates import NAMED_MONTH_DATE, at_time_of_day, parse_date
+from bourselake.functions.dates import COMMON_TIMES, ISO_DATE, NAMED_MONTH_DATE, PADDED_TIMES, at_time_of_day, parse_date
 from bourselake.functions.numbers import MONEY, plain_number
 from bourselake.functions.sql import exprs, listed, literal
 from bourselake.functions.text import on_one_line, single_spaced, trimmed, without_commas
@@ -47,6 +50,19 @@ REPORT = (*FILE_COLUMNS, "report_date", "arrived_at")
 POSITION = ("page_no", "table_no", "row_no")
 
 
+class ReportLayout(NamedTuple):
+    """The texts that mark a report's sections, and the formats of its meetings' dates and times."""
+
+    titles: Mapping[int, str] = SECTION_TITLES
+    macro_end: str = MACRO_END
+    six_month_end: str = SIX_MONTH_END
+    date_formats: tuple[str, ...] = (NAMED_MONTH_DATE,)
+    time_formats: tuple[str, ...] = PADDED_TIMES
+
+
+ANY_SPELLING = ReportLayout(date_formats=(NAMED_MONTH_DATE, ISO_DATE), time_formats=COMMON_TIMES)
+
+
 def reports(landing: Landing) -> DataFrame:
     """Return the report files, dated by their PDF metadata (`D:yyyyMMdd...`)."""
     report_date = parse_date("substr(creation_date_raw, 3, 8)", "yyyyMMdd")
@@ -55,10 +71,10 @@ def reports(landing: Landing) -> DataFrame:
     )
 
 
-def section_pages(landing: Landing) -> DataFrame:
+def section_pages(landing: Landing, layout: ReportLayout = ReportLayout()) -> DataFrame:
     """List the pages that carry each section's title; page 1, the table of contents, never counts."""
     titled = listed(
-        f"IF(contains(page_text, {literal(title)}), {number}, NULL)" for number, title in SECTION_TITLES.items()
+        f"IF(contains(page_text, {literal(title)}), {number}, NULL)" for number, title in layout.titles.items()
     )
     return (
         landing.pages.where("page_no != 1")
@@ -86,56 +102,81 @@ def section_grid(sections: DataFrame, grid: DataFrame) -> DataFrame:
     return grid.join(wanted, ["file_id", "page_no"])
 
 
-def section_rows(landing: Landing) -> DataFrame:
+def section_rows(landing: Landing, layout: ReportLayout = ReportLayout()) -> DataFrame:
     """Find the sections of the landed reports and return their `section_grid`."""
-    return section_grid(section_pages(landing), landing.grid)
+    return section_grid(section_pages(landing, layout), landing.grid)
 
 
-def macro_view(rows: DataFrame) -> DataFrame:
-    """Turn the macro view, printed as metrics by board, into one row per board with a column per metric."""
-    metric_rows = (
+def _metric_rows(rows: DataFrame, layout: ReportLayout) -> DataFrame:
+    return (
         rows.where(f"section_no = {MACRO_SECTION} AND is_main")
         .transform(pages.compact_cells)
-        .transform(pages.rows_until, any_cell_contains("cells", MACRO_END))
+        .transform(pages.rows_until, any_cell_contains("cells", layout.macro_end))
         .where("size(cells) = 4")
         .transform(pages.clean_cells, without_commas)
     )
+
+
+def _per_board(rows: DataFrame) -> DataFrame:
+    boards = listed(f"{literal(board)}, {index}" for board, index in BOARD_CELLS.items())
+    return rows.selectExpr("*", f"stack({len(BOARD_CELLS)}, {boards}) AS (board, board_cell)")
+
+
+def macro_view(rows: DataFrame, layout: ReportLayout = ReportLayout()) -> DataFrame:
+    """Turn the macro view, printed as metrics by board, into one row per board with a column per usual metric."""
     first_rows = (
         f"min_by(cells, struct(table_no, row_no)) FILTER (WHERE cells[0] = {literal(label)}) AS {name}"
         for name, (label, _) in MACRO_METRICS.items()
     )
-    boards = listed(f"{literal(board)}, {index}" for board, index in BOARD_CELLS.items())
-    return (
-        metric_rows.groupBy(*REPORT, "page_no")
-        .agg(*exprs(*first_rows))
-        .selectExpr("*", f"stack({len(BOARD_CELLS)}, {boards}) AS (board, board_cell)")
-        .selectExpr(
-            *REPORT, "board",
-            *(f"{plain_number(f'{name}[board_cell]', kind)} AS {name}" for name, (_, kind) in MACRO_METRICS.items()),
-        )
+    return _per_board(_metric_rows(rows, layout).groupBy(*REPORT, "page_no").agg(*exprs(*first_rows))).selectExpr(
+        *REPORT, "board",
+        *(f"{plain_number(f'{name}[board_cell]', kind)} AS {name}" for name, (_, kind) in MACRO_METRICS.items()),
+    )
+
+
+def macro_metrics(rows: DataFrame, layout: ReportLayout = ReportLayout()) -> DataFrame:
+    """Keep every metric of the macro view, whatever its label, as one row per printed row and board."""
+    return _per_board(_metric_rows(rows, layout)).selectExpr(
+        "file_id", "table_no", "row_no", "board", "exchange_id", "report_date",
+        "cells[0] AS metric",
+        "cells[board_cell] AS figure_text",
+        f"{plain_number('cells[board_cell]', MONEY)} AS figure",
     )
 
 
-def board_meetings(rows: DataFrame) -> DataFrame:
-    """Extract the announced meetings; every page has its own header and may order its columns differently."""
-    titles = ("Symbol", "Company", "Date", "Time", "City", "Subject")
+def _meeting_rows(rows: DataFrame, layout: ReportLayout) -> DataFrame:
+    """Return the meetings' cells with `meeting_at`; every page has its own `header` and order of columns."""
     return (
         rows.where(f"section_no = {MEETINGS_SECTION} AND is_main")
         .transform(pages.complete_rows)
         .transform(pages.drop_first_column)
         .transform(pages.promote_header)
-        .selectExpr(*REPORT, *POSITION, *(f"{cell_under(title)} AS {title.lower()}" for title in titles))
-        .transform(with_parsed, meeting_at=at_time_of_day(parse_date("date", NAMED_MONTH_DATE), "time"))
-        .drop("date", "time")
+        .selectExpr("*", f"{cell_under('Date')} AS date", f"{cell_under('Time')} AS time")
+        .transform(with_parsed, day=parse_date("date", *layout.date_formats))
+        .transform(with_parsed, meeting_at=at_time_of_day("day", "time", layout.time_formats))
+    )
+
+
+def board_meetings(rows: DataFrame, layout: ReportLayout = ReportLayout()) -> DataFrame:
+    """Extract the announced meetings with their usual columns."""
+    details = (f"{cell_under(title)} AS {title.lower()}" for title in ("Symbol", "Company", "City", "Subject"))
+    return _meeting_rows(rows, layout).selectExpr(*REPORT, *POSITION, *details, "meeting_at")
+
+
+def meeting_fields(rows: DataFrame, layout: ReportLayout = ANY_SPELLING) -> DataFrame:
+    """Keep every column of the meetings but the serial number, whatever its title, as one row per cell."""
+    return _meeting_rows(rows, layout).selectExpr("*", "posexplode(cells) AS (cell_index, field_value)").selectExpr(
+        "file_id", *POSITION, "cell_index + 2 AS column_no", "exchange_id", "report_date",
+        "header[cell_index] AS field_name", "field_value", "meeting_at",
     )
 
 
-def sector_index(rows: DataFrame) -> DataFrame:
+def sector_index(rows: DataFrame, layout: ReportLayout = ReportLayout()) -> DataFrame:
     """Extract the sector indices as one row per sector and measure, whatever measures a page prints."""
     return (
         rows.where(f"section_no = {SECTOR_SECTION}")
         .transform(pages.compact_cells)
-        .transform(pages.rows_until, any_cell_contains("cells", SECTION_TITLES[SIX_MONTH_SECTION]))
+        .transform(pages.rows_until, any_cell_contains("cells", layout.titles[SIX_MONTH_SECTION]))
         .transform(pages.complete_rows)
         .transform(pages.drop_first_column)
         .transform(pages.promote_header)
@@ -154,14 +195,14 @@ def sector_index(rows: DataFrame) -> DataFrame:
     )
 
 
-def six_month_summary(rows: DataFrame) -> DataFrame:
+def six_month_summary(rows: DataFrame, layout: ReportLayout = ReportLayout()) -> DataFrame:
     """Extract the monthly rows between the section's title and the next one; rows without a figure are headings."""
     return (
         rows.where(f"section_no = {SIX_MONTH_SECTION} AND is_main")
-        .transform(pages.rows_from, f"contains(get(cells, 0), {literal(SECTION_TITLES[SIX_MONTH_SECTION])})")
+        .transform(pages.rows_from, f"contains(get(cells, 0), {literal(layout.titles[SIX_MONTH_SECTION])})")
         .transform(pages.compact_cells)
         .transform(pages.clean_cells, single_spaced)
-        .transform(pages.rows_until, f"array_contains(cells, {literal(SIX_MONTH_END)})", inclusive=True)
+        .transform(pages.rows_until, f"array_contains(cells, {literal(layout.six_month_end)})", inclusive=True)
         .where(f"size(cells) = {1 + len(MONTHLY_FIGURES)}")
         .selectExpr(
             *REPORT, *POSITION,

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from bourselake.functions.numbers import MONEY
 from bourselake.functions.sql import exprs, listed
 from bourselake.operators.columns import union_by_name
-from bourselake.plans.landing.feed import FEED_FAULTS, Feed, Landing, daily_table, file_faults
+from bourselake.plans.landing.feed import FEED_FAULTS, Feed, Landing, daily_table, file_faults, with_table_names
 from bourselake.plans.reports import sections
 from bourselake.storage.scratch import materialize
-from bourselake.storage.warehouse import Load, Snapshot
+from bourselake.storage.warehouse import Load, Snapshot, Table
 
 _REPORT = {"exchange_id": "bigint", "report_date": "date"}
 _POSITION = {"file_id": "bigint", **dict.fromkeys(sections.POSITION, "int")}
@@ -54,17 +54,32 @@ SECTION_TABLES = {
 }
 
 
-def _store(load: Load, landing: Landing) -> None:
-    """Search the page text and join the grid once, then shape the four sections side by side."""
-    undecoded = sections.reports(landing).join(landing.pages.select("file_id").distinct(), "file_id", "left_anti")
-    load.append_each(
-        {REPORT_SECTIONS: sections.section_pages(landing), FEED_FAULTS: file_faults(undecoded, "undecoded")}
-    )
-    rows = materialize(sections.section_grid(load.offered(REPORT_SECTIONS), landing.grid))
-    load.append_each({table: shape(rows) for table, shape in SECTION_TABLES.values()})
+def _undecoded(landing: Landing) -> DataFrame:
+    without_pages = sections.reports(landing).join(landing.pages.select("file_id").distinct(), "file_id", "left_anti")
+    return file_faults(without_pages, "undecoded")
+
+
+def _shaped(rows: DataFrame, layout: sections.ReportLayout) -> dict[Table, DataFrame]:
+    return {table: shape(rows, layout) for table, shape in SECTION_TABLES.values()}
+
+
+def report_feed(layout: sections.ReportLayout = sections.ReportLayout()) -> Feed:
+    """Return the feed of the reports that are printed in this layout."""
+
+    def store(load: Load, landing: Landing) -> None:
+        """Search the page text and join the grid once, then shape the four sections side by side."""
+        load.append_each({REPORT_SECTIONS: sections.section_pages(landing, layout), FEED_FAULTS: _undecoded(landing)})
+        rows = materialize(sections.section_grid(load.offered(REPORT_SECTIONS), landing.grid))
+        load.append_each(_shaped(rows, layout))
+
+    def preview(landing: Landing) -> DataFrame:
+        rows = materialize(sections.section_rows(landing, layout))
+        return with_table_names({**_shaped(rows, layout), FEED_FAULTS: _undecoded(landing)})
+
+    return Feed("report", tuple(table for table, _ in SECTION_TABLES.values()), store, preview, (REPORT_SECTIONS,))
 
 
-REPORT_FEED = Feed("report", tuple(table for table, _ in SECTION_TABLES.values()), _store, (REPORT_SECTIONS,))
+REPORT_FEED = report_feed()
 
 
 def section_status(stored: Snapshot, landing: Landing) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from bourselake.plans.flows import cleaning, reload, star
-from bourselake.plans.ingest import daily, intake
+from bourselake.plans.flows import cleaning, lists, reload, star
+from bourselake.plans.ingest import daily, facts, intake, redownloads
 from bourselake.plans.landing.feed import feed_tables
 from bourselake.plans.master import hierarchy, listings
-from bourselake.plans.prices import fact
+from bourselake.plans.prices import dating, fact
 from bourselake.plans.quotes import current
 from bourselake.plans.reports import series
+from bourselake.sources.csv_folders import HEADER_FAULTS
 from bourselake.sources.documents import DOCUMENT_TABLES
 from bourselake.storage.warehouse import Snapshot
 from bourselake.streaming import monitors
@@ -22,15 +23,22 @@ TABLES = {
         star.FLOW_COMBOS,
         star.FLOW_FACT,
         star.UNMAPPED_FLOWS,
+        lists.UNUSABLE_LISTS,
+        HEADER_FAULTS,
         reload.FLOW_FILES,
         reload.CURRENT_FLOWS,
         fact.STOCK_DAILY,
+        fact.LAST_BARS,
+        dating.FILE_FORMATS,
         fact.REJECTED_PRICE_LINES,
         fact.UNKNOWN_QUOTES,
         intake.LANDING_FILES,
         *DOCUMENT_TABLES,
         *feed_tables(daily.FEEDS),
         *daily.OUTCOME_TABLES,
+        redownloads.DOWNLOADS,
+        *facts.FACT_TABLES,
+        facts.QUARANTINED_FACTS,
         current.DAILY_QUOTES,
         series.MEETING_CALENDAR,
         series.MONTHLY_SUMMARY,

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zipfile import ZipFile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bourselake.functions.text import split_lines
@@ -15,33 +16,46 @@ from bourselake.sources.binary import expand_files
 BLOCK_BYTES = 1 << 20
 
 
-def _inspect(content: bytes | None, member: str) -> dict:
-    """Unpack the member to its end, which verifies its checksum, and describe the archive."""
+def _unpack(content: bytes | None, member: str, block_bytes: int, take: Callable[[bytes], object]) -> dict:
+    """Hand the member to `take` in blocks of whole lines, which verifies its checksum, and describe the archive."""
+    size = 0
     try:
         with ZipFile(io.BytesIO(content or b"")) as archive:
             names = sorted(archive.namelist())
             if member not in names:
                 return {"status": "no_member", "member_names": names}
             with archive.open(member) as stream:
-                size = sum(len(block) for block in iter(lambda: stream.read(BLOCK_BYTES), b""))
+                while block := stream.read(block_bytes) + stream.readline():
+                    take(block)
+                    size += len(block)
+    except MemoryError:
+        raise
     except Exception:
         # Damage surfaces as a different error for every compression method, and none may stop the job.
         return {"status": "unreadable"}
     return {"status": "ok" if size else "empty", "member_names": names, "member_bytes": size}
 
 
+def _inspect(content: bytes | None, member: str) -> dict:
+    return _unpack(content, member, BLOCK_BYTES, take=len)
+
+
 def _text_blocks(content: bytes | None, member: str, block_bytes: int) -> Iterator[dict]:
-    """Yield a sound member in blocks of whole lines, or one record that says what is wrong."""
-    status = _inspect(content, member)["status"]
+    """Yield a sound member in blocks of whole lines, or one record that says what is wrong.
+
+    The checksum comes last, so the blocks wait for it, lightly compressed.
+    """
+    held = []
+    status = _unpack(content, member, block_bytes, lambda block: held.append((pa.compress(block), len(block))))["status"]
     if status != "ok":
         yield {"status": status}
         return
-    with ZipFile(io.BytesIO(content)) as archive, archive.open(member) as stream:
-        first_line = 1
-        while block := stream.read(block_bytes) + stream.readline():
-            lines = block[:-2] if block.endswith(b"\r\n") else block.removesuffix(b"\n")
-            yield {"status": status, "first_line": first_line, "text": lines.decode(errors="replace")}
-            first_line += block.count(b"\n")
+    first_line = 1
+    for packed, size in held:
+        block = pa.decompress(packed, size, asbytes=True)
+        lines = block[:-2] if block.endswith(b"\r\n") else block.removesuffix(b"\n")
+        yield {"status": status, "first_line": first_line, "text": lines.decode(errors="replace")}
+        first_line += block.count(b"\n")
 
 
 def inspect_archives(archives: DataFrame, member: str) -> DataFrame:

@@ -10,10 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bourselake.operators.columns import ddl
-from bourselake.operators.joins import estimated_bytes
-
-# From this size on, a file's lines are parsed by many tasks.
-LARGE_FILE_BYTES = 4 << 20
 
 # An output batch is sent on once it holds this many records or this much text and binary data.
 _BATCH_RECORDS = 10_000
@@ -58,15 +54,3 @@ def expand_files(
                 )
 
     return files.mapInArrow(expand, StructType([*kept, *added]))
-
-
-def lines_of(files: DataFrame, to_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Cut files into rows with a `line_no`, and spread the lines of large files over the cluster.
-
-    Parsing costs far more than cutting, so one huge file does not hold up its stage. The lines of ordinary
-    files are not shuffled, and an input too small to hold a large file is not even searched for one.
-    """
-    if estimated_bytes(files) < LARGE_FILE_BYTES:
-        return to_lines(files)
-    ordinary, large = (to_lines(files.where(f"size_bytes {test} {LARGE_FILE_BYTES}")) for test in ("<", ">="))
-    return ordinary.unionByName(large.repartition("line_no"))

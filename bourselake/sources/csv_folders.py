@@ -1,22 +1,24 @@
 """Folders of investor-flow and price CSV files, read as the source tables `flow_rows` and `price_rows`.
 
-Each file's columns are found by its own header, and a column that it lacks is null. That, like numbering the
-lines, takes a shuffle. For files known to be in the standard order, pass `by_header=False`: a query that does
-not use `line_no` then has none.
+Each file's columns are found by its own header, wherever they stand, and a column that it lacks is null. The task
+that streams through a file also numbers its lines, so only the list of files is shuffled.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourselake.functions.cells import cell_under
-from bourselake.functions.sql import SO_FAR, listed, literal, over
-from bourselake.operators.columns import conform, ddl, no_rows
+from bourselake.operators.columns import conform
+from bourselake.sources.binary import expand_files
+from bourselake.sources.listing import exchange_folders, files_in, open_file, root_folder, spread_by_size, subfolders
 from bourselake.sources.tables import FLOW_FIELDS, PRICE_FIELDS, SOURCE_TABLES
-from bourselake.storage.folder import Folder, escape_glob
+from bourselake.storage.scratch import materialize
+from bourselake.storage.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -27,70 +29,83 @@ FLOW_TITLES = (
 )
 PRICE_TITLES = ("Symbol", "Date", "Open", "High", "Low", "Close", "Volume")
 
-# Standard CSV quoting: a quote inside a field is doubled, and a quoted field may span lines.
-CSV_QUOTING = {"escape": '"', "multiLine": True}
-
-
-def _scan(spark: SparkSession, root: str, subfolders: Sequence[str], fields: Sequence[str], header: bool) -> DataFrame:
-    """Read the `.csv` files directly in the matching subfolders as text, with each file's `path` below the root."""
-    text = dict.fromkeys(fields, "string")
-    folder, pattern = Folder(spark, root), "/".join(subfolders)
-    if folder.last_match(pattern) is None:
-        logger.warning("There is no folder %s/%s to read.", root, pattern)
-        return no_rows(spark, {"path": "string", "arrived_at": "timestamp_ntz", **text})
-    uri, levels = "_metadata.file_path", len(subfolders) + 1
-    below_root = f"substring_index({uri}, '/', -{levels})"
-    return (
-        spark.read.schema(ddl(text))
-        .options(**CSV_QUOTING, header=header, pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .csv(f"{escape_glob(folder.path)}/{pattern}")
-        .where(f"octet_length({uri}) - octet_length(replace({uri}, '/')) = {folder.path.count('/') + levels}")
-        .selectExpr(
-            f"IF(contains({below_root}, '%'), url_decode(replace({below_root}, '+', '%2B')), {below_root}) AS path",
-            "CAST(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at",
-            *fields,
-        )
-    )
-
-
-def _data_lines(
-    spark: SparkSession, root: str, subfolders: Sequence[str], titles: Mapping[str, str], by_header: bool
-) -> DataFrame:
+HEADER_FAULTS = Table("csv_header_faults", {"location": "string", "missing_titles": "array<string>"})
+
+
+def _records(location: str) -> Iterator[list[str]]:
+    """Yield the fields of each line that is not empty; a quoted field may span lines and be of any length."""
+    csv.field_size_limit(2**31 - 1)
+    with io.TextIOWrapper(open_file(location), "utf-8-sig", errors="replace", newline="") as text:
+        yield from filter(None, csv.reader(text))
+
+
+def _header(records: Iterator[list[str]]) -> list[str]:
+    return [title.strip() for title in next(records, [])]
+
+
+def _data_lines(files: DataFrame, titles: Mapping[str, str]) -> DataFrame:
     """Return the lines after each file's header, with `line_no` and the field under each of the titles."""
-    # One task reads a file from start to end, so the read order is the line order.
-    lines = _scan(spark, root, subfolders, list(titles), header=not by_header).selectExpr(
-        "*", "monotonically_increasing_id() AS read_order"
-    )
-    in_file = over(["path"], "read_order", SO_FAR)
-    if not by_header:
-        return lines.selectExpr("*", f"1 + row_number() {in_file} AS line_no")
-    return (
-        lines.selectExpr("path", "arrived_at", "read_order", f"array({listed(titles)}) AS cells")
-        .selectExpr("*", f"row_number() {in_file} AS line_no", f"first(cells) {in_file} AS header")
-        .where("line_no > 1")
-        .selectExpr("*", *(f"{cell_under(title)} AS {name}" for name, title in titles.items()))
-    )
-
-
-def read_flow_folders(
-    spark: SparkSession, root: str, exchange_id: int | None = None, by_header: bool = True
-) -> DataFrame:
-    """Read the `.csv` files that lie exactly one folder below an exchange's `fipi` or `lipi` folder.
+
+    def read(location: str) -> Iterator[dict]:
+        records = _records(location)
+        header = _header(records)
+        places = {name: header.index(title) for name, title in titles.items() if title in header}
+        for line_no, fields in enumerate(records, start=2):
+            yield {"line_no": line_no, **{name: fields[at] or None for name, at in places.items() if at < len(fields)}}
+
+    return expand_files(spread_by_size(files), ["location"], read, {"line_no": "int", **dict.fromkeys(titles, "string")})
+
+
+def flow_files(spark: SparkSession, root: str, exchange_id: int | None = None) -> DataFrame:
+    """List the `.csv` files that lie exactly one folder below an exchange's `fipi` or `lipi` folder.
 
     `root` holds one folder per exchange, named by its id, or is itself the folder of `exchange_id`.
-    A missing root gives no rows.
     """
-    if exchange_id is None:
-        subfolders, exchange = ["*", "{fipi,lipi}", "*"], "try_cast(substring_index(path, '/', 1) AS bigint)"
-    else:
-        subfolders, exchange = ["{fipi,lipi}", "*"], literal(exchange_id)
-    lines = _data_lines(spark, root, subfolders, dict(zip(FLOW_FIELDS, FLOW_TITLES)), by_header).selectExpr(
-        "*", f"{exchange} AS exchange_id", "substring_index(path, '/', -3) AS file_path"
-    )
-    return conform(lines.where("exchange_id IS NOT NULL"), SOURCE_TABLES["flow_rows"])
-
-
-def read_price_folder(spark: SparkSession, folder: str, by_header: bool = True) -> DataFrame:
-    """Read the `.csv` files of one flat folder; an empty or missing folder gives no rows."""
-    lines = _data_lines(spark, folder, [], dict(zip(PRICE_FIELDS, PRICE_TITLES)), by_header)
-    return conform(lines.withColumnRenamed("path", "file_name"), SOURCE_TABLES["price_rows"])
+    kinds = subfolders(exchange_folders(spark, root, exchange_id), "kind").where("kind IN ('fipi', 'lipi')")
+    files = files_in(subfolders(kinds, "year")).where("endswith(file_name, '.csv')")
+    return materialize(files.selectExpr("*", "concat_ws('/', kind, year, file_name) AS file_path"))
+
+
+def price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the `.csv` files of one flat folder."""
+    return materialize(files_in(root_folder(spark, folder)).where("endswith(file_name, '.csv')"))
+
+
+def flow_lines(files: DataFrame) -> DataFrame:
+    """Read some `flow_files`."""
+    lines = _data_lines(files.drop("kind", "year", "file_name"), dict(zip(FLOW_FIELDS, FLOW_TITLES)))
+    return conform(lines, SOURCE_TABLES["flow_rows"])
+
+
+def price_lines(files: DataFrame) -> DataFrame:
+    """Read some `price_files`."""
+    return conform(_data_lines(files, dict(zip(PRICE_FIELDS, PRICE_TITLES))), SOURCE_TABLES["price_rows"])
+
+
+def read_flow_folders(spark: SparkSession, root: str, exchange_id: int | None = None) -> DataFrame:
+    """Read all `flow_files`; a missing root gives no rows."""
+    return flow_lines(flow_files(spark, root, exchange_id))
+
+
+def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all `price_files`; an empty or missing folder gives no rows."""
+    return price_lines(price_files(spark, folder))
+
+
+def report_headers(warehouse: Warehouse, files: DataFrame, titles: Sequence[str]) -> None:
+    """Record, and warn of, the listed files whose first line lacks any of the titles, and warn of an empty list."""
+
+    def check(location: str) -> Iterator[dict]:
+        header = _header(_records(location))
+        if missing := [title for title in titles if title not in header]:
+            yield {"location": location, "missing_titles": missing}
+
+    if files.isEmpty():
+        logger.warning("The folder has no CSV files to read.")
+        return
+    faults = expand_files(spread_by_size(files).select("location"), ["location"], check, HEADER_FAULTS.columns)
+    with warehouse.load() as load:
+        load.delete(HEADER_FAULTS, files.select("location"))
+        load.append(HEADER_FAULTS, faults)
+    if count := load.offered(HEADER_FAULTS).count():
+        logger.warning("%d files lack columns, which are null in their lines; see %s.", count, HEADER_FAULTS.name)

@@ -111,10 +111,11 @@ def _records(decoder: Decoder, file_name: str, content: bytes) -> list[dict]:
         return [{"table_name": DOC_META.name, "error": _text(f"{type(error).__name__}: {error}")}]
 
 
-def store_documents(load: Load, files: DataFrame, decoder: Decoder) -> None:
+def store_documents(load: Load, files: DataFrame, decoder: Decoder, replaced: DataFrame | None = None) -> None:
     """Decode `files(file_id, file_name, file_bytes)`, each once, in place of their rows in the three tables.
 
-    A file that the decoder rejects gets a metadata row with the error, and no pages or cells.
+    A file that the decoder rejects gets a metadata row with the error, and no pages or cells. A caller who knows
+    which files are stored already passes them as `replaced`, so that no other is searched for.
     """
     columns = {name: data_type for table in DOCUMENT_TABLES for name, data_type in table.columns.items()}
     del columns["file_id"]
@@ -124,7 +125,7 @@ def store_documents(load: Load, files: DataFrame, decoder: Decoder) -> None:
         lambda file_name, content: _records(decoder, file_name, content),
         {"table_name": "string", **columns},
     )
-    load.delete_from(DOCUMENT_TABLES, files.select("file_id"))
+    load.delete_from(DOCUMENT_TABLES, (files if replaced is None else replaced).select("file_id"))
     load.distribute(records, DOCUMENT_TABLES)
 
 

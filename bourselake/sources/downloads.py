@@ -1,47 +1,14 @@
-"""Listing and reading the exchanges' download folders.
-
-Spark's own file source passes over empty and hidden files, yet an empty download settles a day and must be
-reported. So tasks list the folders themselves, one folder each, and later open only the files that are new.
-"""
+"""The exchanges' download folders, and which of their files are new."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import quote
-
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bourselake.functions.sql import literal
-from bourselake.sources.binary import expand_files
-from bourselake.storage.folder import Folder
-
-_ENTRY_COLUMNS = {
-    "location": "string", "file_name": "string", "is_file": "boolean", "arrived_at": "timestamp_ntz",
-    "size_bytes": "bigint",
-}
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
-
-
-def _entries(folder: str) -> Iterator[dict]:
-    files, path = _locate(folder)
-    for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        yield {
-            "location": f"{folder}/{entry.base_name}",
-            "file_name": entry.base_name,
-            "is_file": entry.is_file,
-            "arrived_at": entry.mtime and entry.mtime.replace(tzinfo=None),
-            "size_bytes": entry.size,
-        }
-
+from bourselake.sources.listing import exchange_folders, files_in
 
-def _content(location: str) -> Iterator[dict]:
-    files, path = _locate(location)
-    with files.open_input_file(path) as stream:
-        yield {"file_bytes": stream.read()}
+# A file keeps its id when it is downloaded again, but not both its time of arrival and its size.
+VERSION = ("file_id", "arrived_at", "size_bytes")
 
 
 def list_downloads(spark: SparkSession, root: str, exchange_id: int | None = None) -> DataFrame:
@@ -49,31 +16,15 @@ def list_downloads(spark: SparkSession, root: str, exchange_id: int | None = Non
 
     `root` holds one folder per exchange, named by its id, or is itself the folder of `exchange_id`. The
     columns are those of `landing_files` that need no content, and `location`. `arrived_at` is the time of
-    the last change in UTC. `file_id` is a hash of exchange, name and size: it is the same in every listing,
-    while a broken download that is fetched again counts as a new file.
+    the last change in UTC, and `file_id` is a hash of exchange and name.
     """
-    folders = spark.sql(f"SELECT {literal(Folder(spark, root).path)} AS folder")
-    if exchange_id is None:
-        folders = (
-            expand_files(folders, ["folder"], _entries, _ENTRY_COLUMNS)
-            .where("NOT is_file")
-            .selectExpr("location AS folder", "try_cast(file_name AS bigint) AS exchange_id")
-            .where("exchange_id IS NOT NULL")
-            .repartition(spark.sparkContext.defaultParallelism, "exchange_id")
-        )
-    else:
-        folders = folders.selectExpr("folder", f"bigint({literal(exchange_id)}) AS exchange_id")
-    return (
-        expand_files(folders, ["folder"], _entries, _ENTRY_COLUMNS)
-        .where("is_file")
-        .selectExpr(
-            "xxhash64(exchange_id, file_name, size_bytes) AS file_id",
-            "exchange_id", "file_name", "arrived_at", "size_bytes", "location",
-        )
+    return files_in(exchange_folders(spark, root, exchange_id)).selectExpr(
+        "xxhash64(exchange_id, file_name) AS file_id",
+        "exchange_id", "file_name", "arrived_at", "size_bytes", "location",
     )
 
 
-def with_content(listing: DataFrame) -> DataFrame:
-    """Replace each listed file's `location` with its `file_bytes`, reading on all cores."""
-    spread = listing.repartition(listing.sparkSession.sparkContext.defaultParallelism, "file_id")
-    return expand_files(spread, ["location"], _content, {"file_bytes": "binary"})
+def not_yet_seen(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """Keep the files that are new or have changed."""
+    same = " AND ".join(f"{name} <=> seen_{name}" for name in VERSION)
+    return files.join(seen.selectExpr(*(f"{name} AS seen_{name}" for name in VERSION)), F.expr(same), "left_anti")

@@ -68,6 +68,7 @@ SOURCE_TABLES = {
         "combo_id": "bigint", "client_type_id": "bigint", "market_type_id": "bigint", "sector_id": "bigint",
         "added_date": "date",
     },
+    "lookup_lists": {"list_id": "bigint", "file_name": "string", "arrived_at": "timestamp_ntz", "file_text": "string"},
 }
 
 
@@ -85,8 +86,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
-    """Read a source table as a stream that picks up each of its Parquet files once."""
-    reader = spark.readStream.schema(ddl(SOURCE_TABLES[name])).option("maxBytesPerTrigger", batch_bytes)
+    """Read a source table as a stream that picks up each of its Parquet files once, however old."""
+    # By default Spark ignores files a week older than the newest, as a copy that keeps its date can be.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(ddl(SOURCE_TABLES[name])).options(**options)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 

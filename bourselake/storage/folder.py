@@ -35,8 +35,8 @@ class Folder:
         return self._files.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
 
     def matches(self, pattern: str) -> list[str]:
-        """Return the sorted names of the entries that fit a glob pattern."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
+        """Return the sorted paths of the entries that fit a glob pattern."""
+        return [entry.getPath().toString().removeprefix(f"{self.path}/") for entry in self._glob(pattern)]
 
     def last_match(self, pattern: str) -> str | None:
         """Return the last of `matches`, without fetching the others."""

@@ -1,7 +1,7 @@
 """Parquet tables whose loads become visible all at once or not at all.
 
-A load only ever writes new folders below `data/`. It ends by publishing one small file in `versions/` that
-lists the paths of every table, and readers follow the latest such list. Stored files are never changed or
+A load only ever writes new partition folders below `data/`. It ends by publishing one small file in `versions/`
+that lists the folders of every table, and readers follow the latest such list. Stored folders are never changed or
 removed, so a failed load leaves the earlier state as it was and a running query keeps its view.
 """
 
@@ -27,16 +27,16 @@ from bourselake.storage.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# From this many files on, it pays to find the range of the wanted keys first and let Parquet skip the rest.
-PRUNE_FROM_FILES = 64
+# How Spark names the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
     """The name, columns and layout of a stored table.
 
-    `key` identifies a row in upserts and merges. `partition_by` makes folders that queries can skip.
-    `cluster_by` brings rows that are reloaded together into the same, evenly sized files.
+    `key` identifies a row in upserts and merges, and must settle its partition. `partition_by` makes the folders
+    that queries skip and that changes replace. `cluster_by` evens out the files by a shuffle on these columns.
     """
 
     name: str
@@ -63,7 +63,7 @@ class Snapshot:
         self._published: dict[str, list[str]] = listing.get("tables", {})
 
     def has(self, table: Table) -> bool:
-        """Tell whether anything has been written to the table."""
+        """Tell whether the table has any folder."""
         return bool(self._paths(table))
 
     def read(self, table: Table) -> DataFrame:
@@ -72,8 +72,8 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """List the folders of failed and superseded loads, which may be removed while no job is running."""
-        used = {_load_of(path) for paths in self._published.values() for path in paths}
-        return [f"{self._folder.path}/data/{name}" for name in self._folder.matches("data/*") if name not in used]
+        used = {f"data/{path.partition('/')[0]}" for paths in self._published.values() for path in paths}
+        return [f"{self._folder.path}/{path}" for path in self._folder.matches("data/*") if path not in used]
 
     def _paths(self, table: Table) -> list[str]:
         return self._published.get(table.name, [])
@@ -113,9 +113,7 @@ class Load(Snapshot):
         writer = _clustered(tables[0], _own_columns(rows, tables)).write
         writer.partitionBy("table_name", *tables[0].partition_by).parquet(f"{self._folder.path}/data/{folder}")
         for table in tables:
-            path = f"{folder}/table_name={table.name}"
-            if self._folder.exists(f"data/{path}"):
-                self._add(table, path)
+            self._add(table, self._partitions(table, folder))
 
     def clear(self, table: Table) -> None:
         """Empty a table."""
@@ -123,35 +121,36 @@ class Load(Snapshot):
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have left in many small files."""
-        self._paths(table)[:] = [self._write(table, self.read(table))]
+        self._paths(table)[:] = self._write(table, self.read(table))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows that equal some row of `keys` in all of its columns."""
         affected = self._detach(table, keys)
         if affected is not None:
-            self._paths(table).append(self._write(table, _join_keys(affected, keys, "left_anti")))
+            self._paths(table).extend(self._write(table, _join_keys(affected, keys, "left_anti")))
 
     def delete_from(self, tables: Sequence[Table], keys: DataFrame) -> None:
         """Delete by the same keys from several tables at the same time."""
         run_concurrently(self.spark, *(partial(self.delete, table, keys) for table in tables if self.has(table)))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in place of the stored rows with the same key."""
-        path = self._write(table, rows)
-        if self.has(table):
-            self.delete(table, self._rows(table, [path]).select(*table.key))
-        self._add(table, path)
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows in place of the stored rows with the same key, and return them as they were written."""
+        paths = self._write(table, rows)
+        written = self._rows(table, paths)
+        self.delete(table, _keys_of(table, written))
+        self._add(table, paths)
+        return written
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold rows into a table; `combine` reduces rows of the table's shape to one per key."""
-        path = self._write(table, combine(rows))
-        self._offered[table.name].append(path)
+        paths = self._write(table, combine(rows))
+        self._offered[table.name].extend(paths)
         if self.has(table):
-            incoming = self._rows(table, [path])
-            affected = self._detach(table, incoming.select(*table.key))
+            incoming = self._rows(table, paths)
+            affected = self._detach(table, _keys_of(table, incoming))
             if affected is not None:
-                path = self._write(table, combine(affected.unionByName(incoming)))
-        self._paths(table).append(path)
+                paths = self._write(table, combine(affected.unionByName(incoming)))
+        self._paths(table).extend(paths)
 
     def publish(self, stream_batches: Mapping[str, int]) -> None:
         """Make the changes current, on top of any loads that were published meanwhile for other tables."""
@@ -176,38 +175,36 @@ class Load(Snapshot):
         """Return the load's own list of a table's paths, which its changes edit in place."""
         return self._used.setdefault(table.name, list(super()._paths(table)))
 
-    def _add(self, table: Table, path: str) -> None:
-        self._paths(table).append(path)
-        self._offered[table.name].append(path)
+    def _add(self, table: Table, paths: list[str]) -> None:
+        self._paths(table).extend(paths)
+        self._offered[table.name].extend(paths)
+
+    def _partitions(self, table: Table, load: str) -> list[str]:
+        pattern = "/".join(["data", load, f"table_name={table.name}", *(f"{name}=*" for name in table.partition_by)])
+        return [path.removeprefix("data/") for path in self._folder.matches(pattern)]
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        path = f"load=x{uuid4().hex}/table_name={table.name}"
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        load = f"load=x{uuid4().hex}"
         writer = _clustered(table, conform(rows, table.columns)).write
-        writer.partitionBy(*table.partition_by).parquet(f"{self._folder.path}/data/{path}")
-        return path
+        writer.partitionBy(*table.partition_by).parquet(f"{self._folder.path}/data/{load}/table_name={table.name}")
+        return self._partitions(table, load)
 
     def _detach(self, table: Table, keys: DataFrame) -> DataFrame | None:
-        """Drop the files that hold any of the keys from the table's list, and return all their rows.
+        """Drop the folders that hold any of the keys from the table's list, and return all their rows.
 
-        Only file names are collected, and files without such a key are not rewritten.
+        Where the keys have the table's partition columns, no folder of another partition is even listed.
         """
         if not self.has(table):
             return None
-        stored = self._scan(table, self._paths(table))
-        files = [_relative(uri) for uri in stored.inputFiles()]
-        located = stored.selectExpr(*keys.columns, "_metadata.file_path AS _file")
-        if len(files) >= PRUNE_FROM_FILES:
-            located = located.where(_range_of(keys))
-        hits = _join_keys(located, keys, "left_semi").select("_file").distinct().collect()
-        affected = {_relative(uri) for (uri,) in hits}
-        if not affected:
+        partitions, key_range = _extent(keys, [name for name in table.partition_by if name in keys.columns])
+        suspects = [path for path in self._paths(table) if all(names & set(path.split("/")) for names in partitions)]
+        if key_range is None or not suspects:
             return None
-        split_loads = {_load_of(path) for path in affected}
-        self._paths(table)[:] = [
-            *(path for path in self._paths(table) if _load_of(path) not in split_loads),
-            *(path for path in files if _load_of(path) in split_loads and path not in affected),
-        ]
-        return self._rows(table, sorted(affected))
+        located = self._scan(table, suspects).where(key_range).selectExpr(*keys.columns, "_metadata.file_path AS _file")
+        hits = _join_keys(located, keys, "left_semi").selectExpr("regexp_extract(_file, '.*/(load=.*)/')").distinct()
+        affected = {folder for (folder,) in hits.collect()}
+        self._paths(table)[:] = [path for path in self._paths(table) if path not in affected]
+        return self._rows(table, sorted(affected)) if affected else None
 
 
 class Warehouse:
@@ -259,20 +256,17 @@ def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{name}" for name in names)), F.expr(condition), how)
 
 
-def _range_of(keys: DataFrame) -> str:
-    """Return a condition that all the keys meet and that Parquet can test on its statistics."""
-    names = keys.columns
-    bounds = keys.selectExpr(*(f"struct(min({name}), max({name}), any({name} IS NULL))" for name in names)).first()
+def _extent(keys: DataFrame, partition_by: Sequence[str]) -> tuple[list[set[str]], str | None]:
+    """Return the keys' folder names per partition column, and a condition that they meet; none without keys."""
+    folders = (f"collect_set(concat('{name}=', coalesce(string({name}), '{_NULL_FOLDER}')))" for name in partition_by)
+    bounds = (f"struct(min({name}), max({name}), any({name} IS NULL))" for name in keys.columns)
+    count, *found = keys.selectExpr("count(*)", *bounds, *folders).first()
     conditions = []
-    for name, (least, greatest, has_null) in zip(names, bounds):
+    for name, (least, greatest, has_null) in zip(keys.columns, found):
         inside = "false" if least is None else f"{name} >= {literal(least)} AND {name} <= {literal(greatest)}"
         conditions.append(f"({inside} OR {name} IS NULL)" if has_null else inside)
-    return " AND ".join(conditions)
-
-
-def _relative(uri: str) -> str:
-    return uri[uri.rindex("/load=") + 1 :]
+    return list(map(set, found[len(conditions) :])), " AND ".join(conditions) if count else None
 
 
-def _load_of(path: str) -> str:
-    return path.partition("/")[0]
+def _keys_of(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(*dict.fromkeys((*table.key, *table.partition_by)))

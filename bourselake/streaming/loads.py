@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bourselake.operators.columns import Audit
-from bourselake.plans.flows.cleaning import LINE, clean_flows
+from bourselake.plans.flows.cleaning import BY_KIND_AND_YEAR, LINE, clean_flows
 from bourselake.plans.flows.star import FLOW_FACT, UNMAPPED_FLOWS, FlowDimensions, append_facts, complete_dimensions
 from bourselake.plans.ingest.daily import ingest_new_files
 from bourselake.plans.landing.catalog import catalog
@@ -35,7 +35,7 @@ def load_flows(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensions,
     def store(load: Load, flows: DataFrame) -> None:
         with cached(flows):
             complete_dimensions(load, flows, initial, audit)
-            load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), flows.select("flow_date", *LINE))
+            load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), flows.select(*BY_KIND_AND_YEAR, "flow_date", *LINE))
             append_facts(load, flows, audit)
 
     run_available(warehouse, "flow_star", clean_flows(lines), store)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 from uuid import uuid4
 
 import pyarrow as pa
@@ -48,6 +50,19 @@ def deliver(data_dir: str | Path, **tables: Sequence[Mapping]) -> str:
     return str(data_dir)
 
 
+@contextmanager
+def out_of_reach(stored: DataFrame, chosen: Callable[[str], bool]) -> Iterator[None]:
+    """Fill some files of a stored table with junk for the length of a block, so that reading any of them fails."""
+    paths = [Path(unquote(urlparse(uri).path)) for uri in stored.inputFiles() if chosen(uri)]
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def write_files(root: Path, contents: Mapping[str, str | bytes]) -> str:
     """Write files below a folder and return its path."""
     for name, content in contents.items():

@@ -13,6 +13,7 @@ from bourselake.sources.tables import SOURCE_TABLES
 from bourselake.storage.warehouse import Warehouse
 from tests.builders import deliver
 from tests.odd_rows import odd_tables
+from tests.plans import watch_writes
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -50,6 +53,22 @@ def awkward_dir(spark, sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of all that is written during a test."""
+    plans = []
+    watch_writes(monkeypatch, plans.append)
+    return plans
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan joins as if every table were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse, in a folder whose name needs escaping both as a URI and as a pattern."""

@@ -7,12 +7,16 @@ from datetime import date
 import pytest
 
 from bourselake.cli.arguments import build_parser, main
-from bourselake.plans.ingest.daily import REJECTED_FILES
+from bourselake.plans.ingest.daily import LOADED_FILES, REJECTED_FILES
+from bourselake.plans.ingest.intake import LANDING_FILES
+from bourselake.plans.off_market.trades import BROKER_TRADES
 from bourselake.plans.prices.fact import STOCK_DAILY
 from bourselake.plans.quotes.summary import READY_MARKET
+from bourselake.plans.workbooks.sheets import INDEX_WEIGHTS
 from bourselake.sources.csv_folders import FLOW_TITLES
+from bourselake.sources.documents import Document, GridRow
 from bourselake.storage.database import Database
-from tests.builders import frame, quote, summary, tuples, write_files
+from tests.builders import frame, off_market_file, quote, summary, tuples, write_files
 
 
 @pytest.fixture
@@ -32,14 +36,14 @@ def test_flows_go_from_csv_folders_and_lists_to_sql(spark, run, tmp_path):
         {
             "flows/fipi/2024/01-03-2024Fipi.csv": f'{header}\nFUNDS ,S1,Kilns,REGULAR,0,0,(1),(1),(1),(1),"(1,250)"\n',
             "clients.csv": ",name\n0,FUNDS \n",
-            "sectors.csv": ",SECTOR NAME,SEC CODE\n0,Kilns,S1\n1,,\n",
+            "lists/sectors.csv": ",SECTOR NAME,SEC CODE\n0,Kilns,S1\n1,,\n",
         },
     )
     source = ("--input", tmp_path / "no tables")
     run("add-lookups", "client_type", tmp_path / "clients.csv", "--key-column", "name", *source)
-    run("add-lookups", "sector", tmp_path / "sectors.csv", "--key-column", "SEC CODE", *source)
     audit = ("--load-date", "2025-03-01", "--user", 8)
     run("load-flows", "--folder", tmp_path / "flows", "--exchange-id", 3, *audit, *source)
+    run("load-lookup-lists", "--folder", tmp_path / "lists", *audit, *source)
     run("sql", "SELECT exchange_id, usd, added_date, added_by FROM flow_fact", "--output", tmp_path / "result")
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(3, -1250, date(2025, 3, 1), 8)]
 
@@ -48,7 +52,7 @@ def test_prices_and_quotes_are_loaded_against_a_database_and_exported_to_it(spar
     write_files(
         tmp_path,
         {
-            "prices/A.csv": "Symbol,Date,Open,High,Low,Close,Volume\nA,02-Jan-2025,1,1,1,4,10\n",
+            "prices/A.csv": "Symbol,Date,Open,High,Low,Close,Volume\nA,20250102,1,1,1,4,10\n",
             "downloads/1/mkt_summary2025-01-03.Z": summary(quote("03JAN2025", "A", 5), quote("03JAN2025", "NEW", 6)),
         },
     )
@@ -58,7 +62,7 @@ def test_prices_and_quotes_are_loaded_against_a_database_and_exported_to_it(spar
     source, url = ("--input", str(tmp_path / "tables")), ("--url", database.url)
     main(["import-table", "stocks", "--table", "listed", "--columns", "id AS stock_id", "symbol", *url, *source])
     main(["import-table", "industries", "--split-by", "industry_id", *url, *source])
-    run("load-prices", "--folder", tmp_path / "prices", *source)
+    run("load-prices", "--folder", tmp_path / "prices", "--infer-dates", *source)
     run("update-quotes", "--folder", tmp_path / "downloads", "--add-listings", *source)
     run("export-table", "stock_daily", *url)
     expected = [(4, None), (5, 4), (6, None)]
@@ -78,6 +82,25 @@ def test_the_daily_run_takes_downloads_in_and_rejects_what_the_decoder_cannot_re
     assert "market_summary" in capsys.readouterr().out
 
 
+def index_sheet(_: str, content: bytes) -> Document:
+    rows = (["SYMBOL", "IDX WT %", "ORD SHARES"], ["A", "1", content.decode()])
+    return Document(rows=[GridRow(1, 0, True, number, cells) for number, cells in enumerate(rows)])
+
+
+@pytest.mark.parametrize("command", [("daily-run", "--date", "2025-01-03"), ("ingest",)])
+def test_a_file_downloaded_again_replaces_its_rows_even_at_the_same_size(run, warehouse, tmp_path, command):
+    figures = {BROKER_TRADES: "turnover", READY_MARKET: "volume", INDEX_WEIGHTS: "ordinary_shares"}
+    for figure in (5, 6, 77):
+        downloads = {
+            "1/omts2025-01-03.csv": off_market_file([f"03-Jan-25,06-Jan-25,(+) 007 (-) 120,A,,{figure},1,1"]),
+            "1/mkt_summary2025-01-03.Z": summary(quote("03JAN2025", "A", 1, volume=figure)),
+            "1/indhist2025-01-03.xls": str(figure),
+        }
+        run(*command, "--folder", write_files(tmp_path / "in", downloads), "--decoder", f"{__name__}:index_sheet")
+        assert [tuples(warehouse.read(table), column) for table, column in figures.items()] == [[(figure,)]] * 3
+    assert warehouse.read(LOADED_FILES).count() == warehouse.read(LANDING_FILES).count() == 3
+
+
 def test_missing_downloads_are_listed_up_to_the_target_date(spark, tmp_path):
     folder = write_files(tmp_path / "downloads", {"2/omts2025-01-03.csv": ""})
     main(["missing-downloads", "--folder", folder, "--date", "2025-01-06", "--output", str(tmp_path / "result")])

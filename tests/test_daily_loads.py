@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pytest
 
-from bourselake.plans.ingest import daily, intake
+from bourselake.plans.ingest import daily, facts, intake, redownloads
 from bourselake.plans.landing.feed import FEED_FAULTS, load_feed, read_landing
 from bourselake.plans.master import hierarchy, listings
-from bourselake.plans.off_market.trades import BROKER_TRADES, OFF_MARKET, off_market_trades
+from bourselake.plans.off_market.trades import BROKER_TRADES, OFF_MARKET, TradeLayout, off_market_trades
 from bourselake.plans.quotes import current
-from bourselake.plans.quotes.summary import MARKET_SUMMARY, READY_MARKET, summary_quotes
-from bourselake.plans.reports import sections, series
+from bourselake.plans.quotes.summary import MARKET_SUMMARY, READY_MARKET, SummaryLayout, summary_quotes
+from bourselake.plans.reports import queries, sections, series
 from bourselake.plans.reports.tables import BOARD_MEETINGS, REPORT_FEED
 from bourselake.plans.workbooks.sheets import index_weights
-from bourselake.sources import binary
 from bourselake.sources.documents import DOC_META, Document, GridRow
 from bourselake.sources.downloads import list_downloads
 from bourselake.sources.tables import read_table, read_tables
@@ -27,12 +27,14 @@ from tests.builders import (
     grid,
     landed,
     off_market_file,
+    out_of_reach,
     pages,
     quote,
     summary,
     tuples,
     write_files,
 )
+from tests.plans import plan_of
 
 TRADE = "02-Jan-25,03-Jan-25,(+) 007 (-) 120,A,,5,2.50,12"
 
@@ -98,7 +100,7 @@ def test_the_daily_run_replaces_its_date_and_keeps_the_others(spark, warehouse,
     now = read_landing(spark, deliver(tmp_path / "now", landing_files=corrected))
     with warehouse.load() as load:
         daily.ingest_new_files(load, earlier, [MARKET_SUMMARY])
-    with warehouse.load() as load:
+    with out_of_reach(warehouse.read(READY_MARKET), lambda path: "2025-01-03" not in path), warehouse.load() as load:
         daily.reload_date(load, now, date(2025, 1, 3))
     assert tuples(warehouse.read(READY_MARKET), "file_id", "close_price") == [(1, 2), (2, 4)]
     assert tuples(warehouse.read(daily.LOADED_FILES), "file_id") == [(1,), (2,)]
@@ -191,11 +193,72 @@ def test_a_document_that_failed_to_decode_can_be_taken_in_again(spark, warehouse
 
 
 @pytest.mark.parametrize("read", [summary_quotes, off_market_trades])
-def test_spreading_the_lines_of_large_files_changes_no_row(spark, awkward_dir, monkeypatch, capsys, read):
-    files = read_landing(spark, awkward_dir).files
-    unspread = read(files)
-    monkeypatch.setattr(binary, "LARGE_FILE_BYTES", 1500)
-    spread = read(files)
-    spread.explain()
-    assert "hashpartitioning(line_no" in capsys.readouterr().out
-    assert tuples(spread) == tuples(unspread)
+def test_a_large_input_is_scanned_once_and_loses_no_file(spark, tmp_path, read):
+    files = [summary_file(1, "2025-01-02", 5), landed(2, "omts.csv", off_market_file([TRADE]))]
+    stray = landed(3, "stray.bin", random.Random(1).randbytes(5 << 20))
+    data_dir = deliver(tmp_path, landing_files=[*({**file, "size_bytes": None} for file in files), stray])
+    rows = read(read_landing(spark, data_dir).files)
+    assert plan_of(rows).count("FileScan") == 1 and "Exchange" not in plan_of(rows)
+    assert tuples(rows, "symbol") == [("A",)]
+
+
+def test_listing_the_rejected_files_writes_no_daily_table(spark, tmp_path, written_plans):
+    data_dir = deliver(tmp_path, landing_files=[summary_file(1, "2025-01-02", 5), landed(2, "cut.Z", b"PK")])
+    assert tuples(daily.rejected_files(read_landing(spark, data_dir)), "file_id", "reason") == [(2, "archive_unreadable")]
+    assert not any("file_bytes" in plan for plan in written_plans)
+
+
+def test_only_the_last_download_of_a_name_keeps_its_rows_even_if_it_is_bad(spark, warehouse, tmp_path):
+    downloads = [
+        landed(2, "omts2025-01-02 (1).csv", off_market_file([TRADE] * 2)),
+        landed(1, "omts2025-01-02.csv", off_market_file([TRADE])),
+        landed(0, "omts2025-01-02 (2).csv", b"", arrived_at=LATE),
+    ]
+    states = []
+    for download in downloads:
+        landing = redownloads.without_copy_numbers(read_landing(spark, deliver(tmp_path, landing_files=[download])))
+        with warehouse.load() as load:
+            redownloads.merge_downloads(load, landing, [OFF_MARKET])
+        states.append([tuples(load.read(table), "file_id") for table in (BROKER_TRADES, *daily.OUTCOME_TABLES)])
+    assert states == [[[(2,), (2,)], [(2,)], []]] * 2 + [[[], [], [(0,)]]]
+
+
+def test_daily_facts_loaded_again_leave_the_quarantine_and_are_stored_once(spark, warehouse, tmp_path):
+    trades = off_market_file([TRADE, TRADE.replace(",A,", ",B,")])
+    deliver(tmp_path, landing_files=[landed(1, "omts2025-01-02.csv", trades)], exchanges=[{"exchange_id": 1}])
+    for stock_id, symbol, outcomes in [(7, "A", [(None, "unknown_stock")]), (6, "B", [(6, "stored")])]:
+        data_dir = deliver(tmp_path, stocks=[{"stock_id": stock_id, "symbol": symbol}])
+        with warehouse.load() as load:
+            facts.load_daily_facts(
+                load, read_landing(spark, data_dir), *read_tables(spark, data_dir, "stocks", "exchanges")
+            )
+        assert tuples(facts.fact_outcomes(load), "stock_id", "outcome") == [*outcomes, (7, "stored")]
+
+
+def test_formats_markers_and_futures_codes_can_be_chosen(spark, tmp_path):
+    files = [
+        landed(1, "a.Z", archive({"list.txt": quote("02.01.2025", "A", 5, sector=9)})),
+        landed(2, "a.csv", b"OWN\n2025/1/2,,007,A"),
+    ]
+    files = read_landing(spark, deliver(tmp_path, landing_files=files)).files
+    quotes = summary_quotes(files, SummaryLayout("list.txt", ("dd.MM.yyyy",), futures_codes=(9,)))
+    assert tuples(quotes, "trade_date", "market") == [(date(2025, 1, 2), "futures")]
+    trades = off_market_trades(files, TradeLayout(0, "OWN", ("yyyy/M/d",)))
+    assert tuples(trades, "trade_date", "trade_kind") == [(date(2025, 1, 2), "cross")]
+
+
+def test_reports_keep_unknown_labels_and_columns_and_count_all_traded_volume(spark, tmp_path):
+    quotes = summary(quote("2025-01-02", "A", 11, volume=30), quote("2025-01-02", "B", 5, ldcp="", volume=12))
+    macro_rows = [["Traded Volume", "40", "", "2"], ["Odd Lots", "1,200", "", "-"]]
+    meeting_rows = [["No.", "Date", "Time", "Room"], ["1", "2025-01-10", "9:30pm", "Attic"]]
+    data_dir = deliver(
+        tmp_path,
+        landing_files=[landed(1, "quote.pdf", created="D:20250102"), landed(2, "a.Z", quotes)],
+        doc_pages=pages(1, "Contents", sections.SECTION_TITLES[1], sections.SECTION_TITLES[5]),
+        doc_grid=grid(1, 2, macro_rows) + grid(1, 3, meeting_rows),
+    )
+    metrics = queries.report_macro_metrics(spark, data_dir).where("metric = 'Odd Lots'")
+    assert tuples(metrics, "board", "figure") == [("GEM Board", None), ("Main Board", 1200)]
+    fields = queries.report_meeting_fields(spark, data_dir).where("column_no = 4")
+    assert tuples(fields, "field_name", "field_value", "string(meeting_at)") == [("Room", "Attic", "2025-01-10 21:30:00")]
+    assert tuples(queries.macro_view_reconciliation(spark, data_dir), "traded_volume_diff") == [(0,)]

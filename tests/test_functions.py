@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bourselake.functions.cells import cell_under
-from bourselake.functions.dates import at_time_of_day, calendar_parts, month_number, parse_date
+from bourselake.functions.dates import COMMON_TIMES, at_time_of_day, calendar_parts, month_number, parse_date
 from bourselake.functions.numbers import MONEY, PRICE, accounting_number, plain_number, price_return
 from bourselake.functions.sql import listed, literal
 from bourselake.functions.statistics import correlation, slope
@@ -31,7 +31,7 @@ def check(spark, expression: str, cases: dict) -> None:
 def test_accounting_numbers(spark):
     readable = {"1,234": 1234, "(1,234)": -1234, "(1.50)": -1.5, "(0)": 0, "12%": 12, ".5": 0.5, "5.": 5}
     decorated = {"1e5": 15, "Rs. 12": Decimal("0.12"), "(12": 12, "(0.00005)": Decimal("-0.0001")}
-    decorated |= {"((5))": -5, "(1(2)": -12, "(1)2(": -12, ")3(": 3}
+    decorated |= {"((5))": -5, "(1(2)": -12, "(1)2(": -12, ")3(": 3, f"({' ' * 500}(5)": -5}
     unreadable = dict.fromkeys([None, "", " ", "(1)(2)", "---", "-", ".", "(-5)", "1.2.3", "5-", "9" * 21])
     check(spark, accounting_number("text", MONEY), readable | decorated | unreadable)
 
@@ -72,6 +72,13 @@ def test_times_of_day_ignore_daylight_saving(spark):
     check(spark, at_time_of_day("DATE'2024-03-10'", "text"), cases | unreadable)
 
 
+def test_times_in_their_common_spellings(spark):
+    times = {"9:00": (9, 0), "09:00:59": (9, 0, 59), "12:05am": (0, 5), "9:30 AM": (9, 30), "1:02:03 Pm": (13, 2, 3)}
+    cases = {text: datetime(2024, 3, 10, *time) for text, time in times.items()}
+    unreadable = dict.fromkeys(["9", "9:5", "24:00", "0:30 AM", "9:30  AM", "9:30:60"])
+    check(spark, at_time_of_day("DATE'2024-03-10'", "text", COMMON_TIMES), cases | unreadable)
+
+
 def test_month_names_and_calendar_parts(spark):
     check(spark, month_number("text"), {"JAN": 1, "dec": 12, "JANB": 0, "JAN,FEB": 0, "": 0, None: 0})
     assert tuples(spark.range(1), *calendar_parts("DATE'2024-12-09'")) == [(2024, 12, 0, 4)]

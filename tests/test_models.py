@@ -14,6 +14,7 @@ from bourselake.plans.off_market.queries import off_market_anomaly_scores
 from bourselake.plans.prices.models import forecast_volume, style_clusters
 from bourselake.sources.tables import read_table
 from tests.builders import bar, deliver, flow, flow_file, frame, landed, off_market_file, price_file, tuples
+from tests.plans import plan_of
 
 DAYS = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(40)]
 BARS = "stock_id bigint, trade_date date, close_price decimal(18,4), ldcp decimal(18,4), volume bigint"
@@ -60,19 +61,22 @@ def test_few_distinct_stocks_give_as_few_styles(spark, volumes, cluster_count):
     assert len(clusters) == len(volumes) and len(set(clusters)) == cluster_count
 
 
-def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_path):
+def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_path, without_broadcasts):
     dice = random.Random(7)
 
-    def trade(settles="04", buyer="001", size=1, price=1):
+    def trade(settles="04", buyer="001", size=1, price=1, symbol="A"):
         turnover, rate = size * dice.randrange(900, 1100), price * dice.randrange(98, 103)
-        return f"02-Jan-24,{settles}-Jan-24,(+) {buyer} (-) 002,A,A,{turnover},{rate},{turnover * rate}"
+        return f"02-Jan-24,{settles}-Jan-24,(+) {buyer} (-) 002,{symbol},A,{turnover},{rate},{turnover * rate}"
 
-    planted = [trade(price=2), trade(size=50), trade(settles="30"), trade(buyer="777")]
+    planted = [trade(price=2), trade(size=50), trade(settles="30"), trade(buyer="777"), trade(size=90, symbol="B")]
     data_dir = deliver(
         tmp_path,
         landing_files=[landed(1, "omts.csv", off_market_file(planted + [trade() for _ in range(200)]))],
         price_rows=price_file("A.csv", [bar("A", "2024-01-01", 100)]),
         stocks=[{"stock_id": 1, "symbol": "A"}],
     )
-    highest = tuples(off_market_anomaly_scores(spark, data_dir), "-anomaly_score", "line_no", "main_reason")[:4]
-    assert sorted(row[1:] for row in highest) == [(7, "price"), (8, "size"), (9, "settlement"), (10, "counterparty")]
+    scores = off_market_anomaly_scores(spark, data_dir)
+    assert "Exchange hashpartitioning" not in plan_of(scores)
+    highest = {row[1]: row[2] for row in tuples(scores, "-anomaly_score", "line_no", "main_reason")[:5]}
+    assert highest == {7: "price", 8: "size", 9: "settlement", 10: "counterparty", 11: "size"}
+    assert (11,) in tuples(scores.where("needs_review"), "line_no")

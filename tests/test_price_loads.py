@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 from uuid import uuid4
 
@@ -9,24 +10,28 @@ import pytest
 
 from bourselake.operators.columns import Audit
 from bourselake.plans.landing.catalog import read_catalog
-from bourselake.plans.prices import fact
+from bourselake.plans.prices import dating, fact
 from bourselake.plans.quotes.current import current_quotes
 from bourselake.sources.tables import read_table
 from bourselake.storage.scratch import materialize
-from tests.builders import bar, deliver, frame, landed, price_file, quote, summary, tuples
+from tests.builders import bar, deliver, frame, landed, out_of_reach, price_file, quote, summary, tuples
 
 HISTORY = price_file("A_5.csv", [bar("A", "2023-12-29", 10), bar("A", "2024-01-03", 30), bar("A", "2024-01-05", 50)])
 
 
 @pytest.fixture
 def merge(spark, warehouse, tmp_path):
-    """Merge price lines or summary files as the given user, with these symbols in the stock master."""
+    """Merge price lines or summary files as the given user, with these symbols in the stock master.
 
-    def run(user: int, lines=(), files=(), symbols="A") -> list[tuple]:
+    The stored files that `hidden` picks cannot be read during the merge.
+    """
+
+    def run(user: int, lines=(), files=(), symbols="A", hidden=None) -> list[tuple]:
         data_dir = deliver(tmp_path / uuid4().hex, price_rows=lines, landing_files=files)
         stocks = frame(spark, "stock_id bigint, symbol string", list(enumerate(symbols)))
         audit = Audit(date(2025, 1, user), user)
-        with warehouse.load() as load:
+        unreadable = out_of_reach(warehouse.read(fact.STOCK_DAILY), hidden) if hidden else nullcontext()
+        with unreadable, warehouse.load() as load:
             if files:
                 fact.merge_quotes(load, materialize(current_quotes(read_catalog(spark, data_dir))), stocks, audit)
             else:
@@ -38,7 +43,7 @@ def merge(spark, warehouse, tmp_path):
 
 
 def quarantined(warehouse):
-    return warehouse.read(fact.REJECTED_PRICE_LINES).select("rejection.*")
+    return warehouse.read(fact.REJECTED_PRICE_LINES)
 
 
 def test_a_backfill_repairs_the_next_bar_and_a_repeat_changes_nothing(merge):
@@ -50,6 +55,44 @@ def test_a_backfill_repairs_the_next_bar_and_a_repeat_changes_nothing(merge):
     assert merge(3, later + HISTORY) == merged
 
 
+def test_a_new_day_reads_no_earlier_year(merge, warehouse):
+    merge(1, HISTORY)
+    new_day = price_file("A_6.csv", [bar("A", "2025-01-02", 60)])
+    assert merge(2, new_day, hidden=lambda path: True)[-1] == (60, 50, 2, 2)
+
+
+def test_a_backfill_reads_neither_other_stocks_nor_the_years_before_it(merge, warehouse):
+    others = price_file("others.csv", [bar(symbol, "2024-01-05", 1) for symbol in "BCDEFGH"])
+    merge(1, HISTORY + others, symbols="ABCDEFGH")
+    ((group,),) = tuples(warehouse.read(fact.STOCK_DAILY).where("stock_id = 0").select("stock_group").distinct())
+    assert warehouse.read(fact.STOCK_DAILY).where(f"stock_group != {group}").count() >= 4
+    backfill = price_file("A_6.csv", [bar("A", "2024-01-02", 20)])
+    merged = merge(2, backfill, symbols="ABCDEFGH", hidden=lambda path: f"year=2024/stock_group={group}/" not in path)
+    assert merged[:4] == [(10, None, 1, 1), (20, 10, 2, 2), (30, 20, 1, 2), (50, 30, 1, 1)]
+    assert merge(3, price_file("A_7.csv", [bar("A", "2024-01-08", 80)]))[4] == (80, 50, 3, 3)
+
+
+def test_price_lines_are_reduced_before_any_shuffled_join(merge, written_plans, without_broadcasts):
+    merge(1, HISTORY)
+    scans = [plan[: plan.index("FileScan")] for plan in written_plans if "FileScan parquet [file_name" in plan]
+    assert len(scans) == 2
+    assert all("WindowGroupLimit" in plan.rpartition("SortMergeJoin")[2] for plan in scans if "SortMergeJoin" in plan)
+
+
+def test_each_file_is_dated_by_the_format_that_reads_most_of_it(spark, warehouse, tmp_path):
+    texts = {"days.csv": ["03/04/2024", "13/04/2024", "2024-04-15"], "tied.csv": ["05/06/2024"], "junk.csv": ["x", None]}
+    rows = [row for name, days in texts.items() for row in price_file(name, [bar("A", day, 1) for day in days])]
+    lines = read_table(spark, deliver(tmp_path, price_rows=rows), "price_rows")
+    stocks = frame(spark, "stock_id bigint, symbol string", [(1, "A")])
+    with warehouse.load() as load:
+        fact.merge_price_lines(load, lines, stocks, Audit(date(2025, 1, 1)), dating.record_formats(load, lines))
+    assert tuples(load.read(dating.FILE_FORMATS)) == [
+        ("days.csv", "dd/MM/yyyy", "clear"), ("junk.csv", None, "not_found"), ("tied.csv", "MM/dd/yyyy", "tied"),
+    ]
+    assert tuples(load.read(fact.STOCK_DAILY), "month", "day(trade_date)") == [(4, 3), (4, 13), (5, 6)]
+    assert tuples(quarantined(warehouse), "trade_date") == [(None,), ("2024-04-15",), ("x",)]
+
+
 def test_quarantined_lines_are_released_once_their_stock_is_known(merge, warehouse):
     lines = price_file("B.csv", [bar("B", "2024-01-02", 5), bar("B", "never", 6)])
     assert merge(1, lines * 2) == []

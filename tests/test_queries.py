@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -15,6 +16,7 @@ import pytest
 from bourselake.plans import crosscheck
 from bourselake.plans.named import QUERIES
 from tests.crosscheck import assert_same_rows, connect
+from tests.plans import plan_of, watch_writes
 
 # Which symbols are reported is itself an estimate, so no statement can list them.
 UNSTATED = {"approx_heavy_symbols"}
@@ -27,11 +29,17 @@ class Outcome(NamedTuple):
 
 @pytest.fixture(scope="module")
 def outcome(request, spark, awkward_dir):
-    """Run each query at most once; those of the selected tests start ahead, a few at a time."""
+    """Run each query at most once; those of the selected tests start ahead, a few at a time.
+
+    An outcome's plan is that of the result and of everything that the query wrote, from any of its threads.
+    """
+    written, patch = defaultdict(list), pytest.MonkeyPatch()
+    watch_writes(patch, lambda plan: written[spark.sparkContext.getLocalProperty("tested.query")].append(plan))
 
     def run(name: str) -> Outcome:
+        spark.sparkContext.setLocalProperty("tested.query", name)
         result = QUERIES[name](spark, awkward_dir)
-        return Outcome(result.toArrow(), result._jdf.queryExecution().executedPlan().toString())
+        return Outcome(result.toArrow(), "\n".join([plan_of(result), *written[name]]))
 
     selected = [item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")]
     pool = ThreadPoolExecutor(max_workers=4)
@@ -44,6 +52,7 @@ def outcome(request, spark, awkward_dir):
 
     yield wait_for
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.fixture(scope="module")
@@ -70,14 +79,22 @@ def test_query_matches_its_statement(outcome, duck, query):
 @pytest.mark.parametrize("query", QUERIES)
 def test_plan_has_no_step_that_cannot_scale(outcome, query):
     plan = outcome(query).plan
-    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition"):
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in plan
+    # One task may only add up the single row that each other task has aggregated.
+    assert all("keys=[]" in below for below in re.findall("Exchange SinglePartition.*\n(.*)", plan))
+
+
+@pytest.mark.parametrize("query", ["stock_daily_late_merge", "daily_ingest", "stream_stock_daily_upsert"])
+def test_the_checked_plan_of_a_load_includes_what_it_wrote(outcome, query):
+    assert "Window" in outcome(query).plan
 
 
 @pytest.mark.parametrize(
     ("query", "id_column", "stored_ids"),
     [
         ("market_type_dimension_load", "market_type_id", "SELECT max(lookup_id) FROM flow_lookups"),
+        ("flow_lookup_list_load", "lookup_id", "SELECT max(lookup_id) FROM flow_lookups"),
         ("new_listings_upsert", "stock_id", "SELECT max(stock_id) FROM stocks"),
     ],
 )
@@ -100,6 +117,14 @@ def test_each_combination_has_one_id_and_keeps_a_stored_one(outcome, duck, query
         assert combo_id > greatest if stored[key] is None else combo_id == stored[key]
 
 
+def test_released_flows_share_an_id_exactly_if_they_share_their_labels(outcome):
+    rows = outcome("flow_quarantine_replay").rows.to_pylist()
+    assert all((row["combo_id"] is None) == (row["status"] == "quarantined") for row in rows)
+    loaded = [row for row in rows if row["status"] == "loaded"]
+    used = {((row["client_type"], row["market_type_name"], row["sec_code"]), row["combo_id"]) for row in loaded}
+    assert 0 < len(used) == len(dict(used)) == len(set(dict(used).values()))
+
+
 def test_coverage_estimates_are_within_five_percent(outcome, duck):
     exact = {row["period"]: row for row in stated(duck, "exact_price_coverage").to_pylist()}
     for row in outcome("approx_price_coverage").rows.to_pylist():
@@ -169,4 +194,4 @@ def test_influence_scores_add_up_to_one_per_exchange(outcome):
 def test_few_trades_need_review_and_every_trade_has_a_finite_score(outcome):
     trades = outcome("off_market_anomaly_scores").rows
     assert np.isfinite(trades["anomaly_score"].to_numpy()).all()
-    assert 0 < Counter(trades["needs_review"].to_pylist())[True] < 0.1 * trades.num_rows
+    assert 0 < Counter(trades["needs_review"].to_pylist())[True] < 0.03 * trades.num_rows

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import sys
+import zipfile
 from contextlib import nullcontext
 from types import SimpleNamespace
 
-import pytest
-
 from bourselake.plans.landing.catalog import catalog
+from bourselake.sources import archives, csv_folders
 from bourselake.sources.archives import member_lines
 from bourselake.sources.csv_folders import read_flow_folders, read_price_folder
 from bourselake.sources.documents import (
@@ -22,7 +22,8 @@ from bourselake.sources.documents import (
     decoding_summary,
     store_documents,
 )
-from bourselake.sources.downloads import list_downloads, with_content
+from bourselake.sources.downloads import list_downloads
+from bourselake.sources.listing import with_content
 from bourselake.sources.tables import SOURCE_TABLES
 from tests.builders import archive, frame, tuples, write_files
 
@@ -40,13 +41,12 @@ def test_flow_folders_keep_text_and_know_each_line(spark, tmp_path):
         assert found == [(7, wanted.removeprefix("7/"), *line) for line in fields]
 
 
-@pytest.mark.parametrize("by_header", [True, False])
-def test_a_price_folder_drops_only_the_first_header_of_each_file(spark, tmp_path, by_header):
+def test_a_price_folder_drops_only_the_first_header_of_each_file(spark, tmp_path):
     header = "Symbol,Date,Open,High,Low,Close,Volume"
     texts = {
         "A B.csv": f"{header}\r\n b ,1\r\n{header}\r\n,,,,,,\r\n", "empty.csv": "", "year=1/a.csv": f"{header}\nx\n"
     }
-    lines = read_price_folder(spark, write_files(tmp_path, texts), by_header)
+    lines = read_price_folder(spark, write_files(tmp_path, texts))
     assert tuples(lines, "file_name", "line_no", "symbol") == [
         ("A B.csv", 2, " b "), ("A B.csv", 3, "Symbol"), ("A B.csv", 4, None)
     ]
@@ -60,6 +60,28 @@ def test_columns_are_found_by_the_header_of_their_own_file(spark, tmp_path):
     assert tuples(lines, "symbol", "close_price", "volume") == [(None, None, None), ("A", "5", None), ("B", "6", "9")]
 
 
+def test_extra_columns_cost_no_value(spark, tmp_path):
+    extra = "," * 30_000
+    texts = {
+        "A.csv": f"{extra}Symbol,Date,Open,High,Low,Close,Adj Close,Volume\n{extra}A,d,1,2,3,4,{'5' * 200_000},6\n",
+        "1/fipi/2024/a.csv": f"No.,{','.join(csv_folders.FLOW_TITLES)}\n0,{','.join('abcdefghijk')}\n",
+    }
+    root = write_files(tmp_path, texts)
+    assert tuples(read_price_folder(spark, root), "symbol", "close_price", "volume") == [("A", "4", "6")]
+    assert tuples(read_flow_folders(spark, root), "client_type", "usd") == [("a", "k")]
+
+
+def test_files_of_any_name_are_read_and_missing_titles_are_reported(spark, warehouse, tmp_path, caplog):
+    names = (".C.csv", "A:B.csv", "_B.csv")
+    sound = {f"{folder}{name}": "Symbol,Date\nA,d\n" for name in names for folder in ("", "1/lipi/_2024/")}
+    root = write_files(tmp_path / "in", {**sound, "headless.csv": "A,d\n"})
+    assert tuples(read_price_folder(spark, root), "file_name") == [(name,) for name in names]
+    assert tuples(read_flow_folders(spark, root), "file_path") == [(f"lipi/_2024/{name}",) for name in names]
+    csv_folders.report_headers(warehouse, csv_folders.price_files(spark, root), ("Symbol", "Date"))
+    assert tuples(warehouse.read(csv_folders.HEADER_FAULTS)) == [(f"file:{root}/headless.csv", ["Symbol", "Date"])]
+    assert "1 files lack columns" in caplog.text
+
+
 def test_missing_and_empty_folders_give_empty_typed_tables(spark, tmp_path):
     for folder in (str(tmp_path), str(tmp_path / "missing")):
         for read, table in ((read_flow_folders, "flow_rows"), (read_price_folder, "price_rows")):
@@ -90,6 +112,14 @@ def test_a_member_read_in_blocks_keeps_its_line_numbers(spark):
     assert tuples(found) == [*((1, "ok", *line) for line in enumerate(lines, start=1)), (2, "unreadable", None, None)]
 
 
+def test_a_member_is_inflated_once_and_gives_no_line_if_its_checksum_fails(monkeypatch):
+    sound, opened, open_member = archive({"list": "line\n" * 5000}), [], zipfile.ZipFile.open
+    checksum = zipfile.crc32(b"line\n" * 5000).to_bytes(4, "little")
+    monkeypatch.setattr(zipfile.ZipFile, "open", lambda *given: opened.append(given) or open_member(*given))
+    assert len(list(archives._text_blocks(sound, "list", 100))) > 100 and len(opened) == 1
+    assert list(archives._text_blocks(sound.replace(checksum, bytes(4)), "list", 100)) == [{"status": "unreadable"}]
+
+
 def test_decoding_stores_documents_exactly_and_survives_a_broken_one(spark, warehouse):
     document = Document(
         "D:20240102",

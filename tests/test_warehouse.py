@@ -1,4 +1,4 @@
-"""Loads are all or nothing, and touch only the files that they must."""
+"""Loads are all or nothing, and touch only the folders that they must."""
 
 from __future__ import annotations
 
@@ -10,10 +10,9 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from bourselake.functions.sql import exprs
-from bourselake.storage import warehouse as storage
 from bourselake.storage.scratch import materialize, scratch_folder
 from bourselake.storage.warehouse import ConcurrentLoadError, Table
-from tests.builders import frame, tuples
+from tests.builders import frame, out_of_reach, tuples
 
 COLUMNS = {"kind": "string", "id": "int", "amount": "bigint"}
 AMOUNTS = Table("amounts", COLUMNS, key=("kind", "id"), partition_by=("kind",))
@@ -46,9 +45,7 @@ def test_a_failed_load_leaves_the_earlier_state(spark, filled):
     assert len(filled.snapshot().unused_folders()) >= 2
 
 
-@pytest.mark.parametrize("prune_from", [1, storage.PRUNE_FROM_FILES])
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, filled, monkeypatch, prune_from):
-    monkeypatch.setattr(storage, "PRUNE_FROM_FILES", prune_from)
+def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, filled):
     earlier = filled.read(AMOUNTS)
     with filled.load() as load:
         load.upsert(AMOUNTS, amounts(spark, ("a", None, 21), ("c", 5, 50)))
@@ -58,6 +55,15 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, filled, mon
     assert tuples(earlier) == [("a", None, 20), ("a", 1, 10), ("b", 1, 30)]
 
 
+def test_a_change_opens_no_other_partition_and_publishes_only_folders(spark, filled):
+    with out_of_reach(filled.read(AMOUNTS), lambda path: "kind=b" in path), filled.load() as load:
+        load.upsert(AMOUNTS, amounts(spark, ("a", 1, 11), (None, 1, 0)))
+        load.upsert(AMOUNTS, amounts(spark, (None, 1, 1)))
+    assert tuples(filled.read(AMOUNTS)) == [(None, 1, 1), ("a", None, 20), ("a", 1, 11), ("b", 1, 30)]
+    versions = list(Path(filled.path.removeprefix("file:"), "versions").glob("*.json"))
+    assert versions and not any(".parquet" in version.read_text() for version in versions)
+
+
 def test_a_merge_combines_new_rows_with_stored_ones_and_compaction_keeps_them(spark, filled):
     def add_up(rows):
         return rows.groupBy(*AMOUNTS.key).agg(*exprs("sum(amount) AS amount"))
