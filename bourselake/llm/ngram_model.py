@@ -125,7 +125,8 @@ def _add_up(model: NgramModel, packed: DataFrame, shards: range, stored: list[st
     }
 
     def per_shard(shard: int, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for table in dtypes:
+        # Forwarded records reach the shards of other slices too, whose stored tables must stay as they are.
+        for table in dtypes if shard in shards else forwarded:
             items = found.pop(table)
             if table.startswith("contexts"):
                 firsts, sums = _summed(items["key"].copy(), items["total"], *items["classes"].T)
