@@ -5,7 +5,7 @@ expressions that matter. So the counts of both classes are pooled, and a class d
 count only where a likelihood-ratio test shows that it uses the expression at its own rate. A rarer expression takes
 the rates of what it backs off to: a word pair those of its last word, and a word those of its stem.
 
-All counts are continuation counts, so a text with thousands of near copies weighs little more than one.
+All counts are continuation counts, so a line or a passage counts once however many texts repeat it.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from bourselake.llm.arrays import combine, find_sorted, offsets_of
+from bourselake.llm.arrays import combine, find_sorted, group_numbers, offsets_of
 from bourselake.llm.kneser_ney import discount_of, estimate_discounts, interpolate, padded_tokens
-from bourselake.llm.words import ALPHANUMERIC, Words, utf8
+from bourselake.llm.words import ALPHANUMERIC, Words, sliding, utf8
 
 STEM_BYTES = 5
 
@@ -36,6 +36,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return tokens, padded_tokens(words, 3)[0], places, words.counts + 1
 
 
+def novelty(texts: pa.Array) -> np.ndarray:
+    """Return the share of each text's word triples that occur there for the first time."""
+    tokens, _, places, sizes = _tokens(texts)
+    firsts = np.unique(sliding(tokens, 3)[places - 2], return_index=True)[1]
+    return np.bincount(group_numbers(sizes)[firsts], minlength=len(sizes)) / sizes
+
+
 def _rows(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Return the place of each wanted key among sorted keys, or the place after the last."""
     distinct, inverse = np.unique(wanted, return_inverse=True)
@@ -58,7 +65,8 @@ class _Level:
     def of(cls, keys: np.ndarray, counts: np.ndarray, rates: np.ndarray, contexts: np.ndarray, n_contexts: int):
         discounts = estimate_discounts([np.sum(counts == count) for count in (1, 2, 3, 4)])
         taken = discount_of(counts, discounts)
-        total, freed = ([np.bincount(contexts, part * own, n_contexts + 1) for own in rates] for part in (counts, taken))
+        total = [np.bincount(contexts, counts * own, n_contexts + 1) for own in rates]
+        freed = [np.bincount(contexts, taken * own, n_contexts + 1) for own in rates]
         kept = np.pad(rates * (counts - taken).astype(np.float32), ((0, 0), (0, 1)))
         return cls(keys, kept, np.array(total, np.float32), np.array(freed, np.float32))
 

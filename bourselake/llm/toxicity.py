@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.llm.class_models import ClassModels
+from bourselake.llm.class_models import ClassModels, novelty
 from bourselake.llm.frames import steps_over, unused_name, with_computed
 
 # The most text, and the most documents, that training takes from each class.
@@ -25,6 +25,7 @@ TOXIC_FROM = 0.7
 # Every text counts as longer by this many neutral tokens, since the mean over a few tokens says little.
 _NEUTRAL_TOKENS = 50
 _FOLDS = 4
+_LEAST_NOVELTY = 0.25
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,12 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, toxic_share: float) -> t
 
 
 def fit_toxicity_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-    """Fit a model on sampled texts; `toxic_share` is how many of all labelled texts are toxic."""
+    """Fit a model on sampled texts; `toxic_share` is how many of all labelled texts are toxic.
+
+    Copies and near copies are left out: they would make all their words look telling, and leak between folds.
+    """
+    fresh = novelty(texts) >= _LEAST_NOVELTY
+    texts, toxic = texts.filter(fresh), toxic[fresh]
     if min(toxic.sum(), (~toxic).sum()) < 2:
         return ToxicityModel(None)
     folds, evidence = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % _FOLDS, np.zeros(len(toxic))
@@ -80,7 +86,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_bytes: int =
 
     Of each class, whole texts are taken in the order of a hash of their id, up to `sample_bytes` and
     `SAMPLE_DOCUMENTS`. An id with several labels is toxic if any says so, and one with several texts gives its
-    greatest. With fewer than two documents in a class, the model scores every text 0.
+    greatest. With fewer than two different texts in a class, the model scores every text 0.
     """
     spark = docs.sparkSession
     marks = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))

@@ -36,7 +36,7 @@ def exhaustive_search(docs, asked, k):
         yield from ((query_id, rank, doc_id, score) for rank, (score, doc_id) in enumerate(best, 1) if score)
 
 
-@pytest.mark.parametrize("k, shard_weight", [(1, 10**6), (10, 1)])
+@pytest.mark.parametrize("k, shard_weight", [(1, 10**6), (10, 2000)])
 def test_hits_are_those_of_an_exhaustive_search(spark, k, shard_weight):
     rng = random.Random(4)
     texts = [" ".join(prose(rng, int(400 ** rng.random()))) for _ in range(900)]

@@ -38,7 +38,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
     rng = random.Random(6)
     originals = [sentences(rng, rng.randrange(1, 80)) for _ in range(40)]
     pairs = [(" ".join(words), " ".join(edited(rng, words, 4))) for words in originals]
-    pairs += [*combinations(ODD_TEXTS, 2), ("Menu Login: the cat sat on a red mat", "The cat sat in a red hat. Share")]
+    pairs += [*combinations(ODD_TEXTS, 2), ("Menu Login: the cat sat on a red mat", "The cat sat in a red cap. Share")]
     one, other = (spot_signatures(F.col(name)) for name in ("one", "other"))
     compared = frame(spark, [(0, *pair) for pair in pairs], ("doc_id", "one", "other")).select(
         "one", "other", likeness(one, other), likeness(one, other, 0.9), fingerprint(one) == fingerprint(other)
