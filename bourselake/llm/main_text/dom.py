@@ -30,6 +30,12 @@ _MARKUP = re.compile(
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I) for tag in WITHOUT_PROSE}
 _NAMING = re.compile(r"(?:^|\s)(?:class|id|role|style|hidden|aria-hidden)\b", re.I)
 
+# Expressions that give away a notice, an advert or a comment section if they stand in a short text.
+_CUES = re.compile(
+    "©|cookie|privacy|subscribe|newsletter|sign up|log in|advertis|sponsored|comment|reply|says:|related|share|read more"
+)
+_SHORT_TEXT = 200
+
 
 class Page:
     """A page's nodes in document order, so that a parent comes before its children.
@@ -40,7 +46,7 @@ class Page:
 
     def __init__(self, html: str):
         self.tags, self.attributes, self.parents, self.depths = ["#root"], [""], [0], [0]
-        self.characters, self.link_characters, self.controls = [0], [0], [0]
+        self.characters, self.link_characters, self.controls, self.cues = [0], [0], [0], [0]
         self.pieces: list[tuple[int, int, str]] = []
         self._open, self._open_blocks, self._open_tags = [("#root", 0)], ["#root"], Counter()
         self._block_number = position = 0
@@ -71,6 +77,7 @@ class Page:
             self.characters.append(0)
             self.link_characters.append(0)
             self.controls.append(tag in CONTROLS)
+            self.cues.append(0)
         if tag in _BLOCKS:
             self._open_blocks.append(tag)
             self._block_number += 1
@@ -118,6 +125,8 @@ class Page:
         node = self._open[-1][1]
         self.pieces.append((node, self._block_number, text))
         self.characters[node] += size
+        if size < _SHORT_TEXT and _CUES.search(text.lower()):
+            self.cues[node] = 1
         if self._open_tags["a"]:
             self.link_characters[node] += size
 

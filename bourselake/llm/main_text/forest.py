@@ -83,43 +83,62 @@ class Forest:
     def _share_of_best(self, column: np.ndarray) -> np.ndarray:
         return column / np.repeat(np.maximum.reduceat(column, self.offsets[:-1]), np.diff(self.offsets)).clip(1)
 
-    def features(self) -> np.ndarray:
-        """Return one row per feature and one column per node."""
-        parents, roots, attributes = self.parents, self.roots, self._values("attributes")
+    def _own_marks(self) -> dict[str, np.ndarray]:
+        """Return for each group of tags and each kind of attribute which nodes have it."""
         groups = np.array([_TAG_NUMBERS.get(tag, len(TAG_GROUPS)) for tag in self._values("tags")])
+        attributes = self._values("attributes")
         known_bits = {text: _attribute_bits(text) for text in set(attributes)}
         bits = np.array([known_bits[text] for text in attributes])
-        own = {name: groups == number for number, name in enumerate([*TAG_GROUPS, "inline"])}
-        own |= {name: bits >> bit & 1 == 1 for bit, name in enumerate([*ATTRIBUTE_WORDS, "hidden"])}
-
-        characters, link_characters = self._column("characters"), self._column("link_characters")
-        landmark = own["article"] | own["main"]
-        text, links, n_nodes, n_paragraphs, n_titles, n_landmarks, n_named, n_controls = self.over_subtree(
-            characters, link_characters, groups >= 0, own["paragraph"], own["title"], landmark, own["named_content"],
-            self._column("controls"),
+        marks = {name: groups == number for number, name in enumerate([*TAG_GROUPS, "inline"])}
+        return marks | {name: bits >> bit & 1 == 1 for bit, name in enumerate([*ATTRIBUTE_WORDS, "hidden"])}
+
+    def features(self) -> np.ndarray:
+        """Return one row per feature and one column per node."""
+        parents, roots, own, everywhere = self.parents, self.roots, self._own_marks(), np.ones(len(self.roots))
+        characters, cues = self._column("characters"), self._column("cues")
+
+        text, links, n_controls, n_cues, n_nodes, n_paragraphs, n_titles, n_landmarks, n_named = self.over_subtree(
+            characters, self._column("link_characters"), self._column("controls"), cues, everywhere,
+            own["paragraph"], own["title"], own["article"] | own["main"], own["named_content"],
         )
         link_density, page_share = links / text.clip(1), (text - links) / (text - links)[roots].clip(1)
+        with_text = np.flatnonzero(characters)
+        opens_with_cue = np.append(cues[with_text], 0)[np.searchsorted(with_text, np.arange(len(roots)))]
+        subtree = [
+            text, text / n_nodes, link_density, page_share, n_cues / n_nodes, opens_with_cue,
+            n_paragraphs, n_titles, n_landmarks, n_named, n_controls,
+        ]
+
+        # A form or a name such as "with-sidebar" says nothing about its content if it wraps the whole story.
         holds_story = (n_titles > 0) & (n_paragraphs + n_landmarks > 0) & (page_share > 0.5)
-        chrome = own["chrome"] | own["control"] | own["hidden"]
         named_off = (own["named_chrome"] | own["named_intruder"] | own["named_comment"] | own["form"]) & ~holds_story
-        inside = self._over_ancestors(
-            chrome, named_off, own["article"], own["main"], own["named_content"], own["header"] | own["named_header"]
+        in_chrome, in_named_off, *ancestry = self._over_ancestors(
+            own["chrome"] | own["control"] | own["hidden"], named_off, own["article"], own["main"],
+            own["named_content"], own["header"] | own["named_header"], link_density * (n_nodes > 2),
+            opens_with_cue * (n_titles + n_landmarks == 0) * (page_share < 0.9),
         )
-        flagged = np.maximum(inside[0], inside[1])
+        flagged = np.maximum(in_chrome, in_named_off)
+
         prose = self._over_children((text - links) * (own["paragraph"] | own["loose"]) * (1 - flagged))
         prose_share, beside_title = self._share_of_best(prose), self._over_children(own["title"])
-        titles_before = np.cumsum(own["title"])
-        n_siblings = self._over_children(groups >= 0)[parents]
-        return np.array([
-            *own.values(), *inside, flagged, self.depths,
-            text, text / n_nodes, link_density, page_share, n_paragraphs, n_titles, n_landmarks, n_named, n_controls,
+        story = [
             prose_share, self.over_subtree(prose_share == 1)[0],
-            *self._over_ancestors(prose_share, beside_title * (prose > 0), link_density * (n_nodes > 2)),
-            link_density[parents], page_share[parents], prose_share[parents], beside_title[parents], n_titles[parents],
-            n_siblings, text / text[parents].clip(1), self._over_children(own["paragraph"])[parents] / n_siblings.clip(1),
-            titles_before - titles_before[roots], n_titles[roots], n_landmarks[roots], n_named[roots],
-            (np.arange(len(roots)) - roots) / n_nodes[roots],
-        ], np.float32)
+            *self._over_ancestors(prose_share, beside_title * (prose > 0), beside_title * page_share),
+        ]
+
+        n_siblings = self._over_children(everywhere)[parents].clip(1)
+        siblings = [
+            n_siblings, text / text[parents].clip(1), self._over_children(own["paragraph"])[parents] / n_siblings,
+            *(column[parents] for column in (link_density, page_share, prose_share, beside_title, n_titles)),
+        ]
+
+        titles_before = np.cumsum(own["title"])
+        page = [
+            (np.arange(len(roots)) - roots) / n_nodes[roots], titles_before - titles_before[roots],
+            *(column[roots] for column in (n_titles, n_landmarks, n_named)),
+        ]
+        ancestry += [in_chrome, in_named_off, flagged, self.depths]
+        return np.array([*own.values(), *subtree, *ancestry, *story, *siblings, *page], np.float32)
 
     def decode(self, log_odds: np.ndarray) -> list[list[bool]]:
         """Choose for each page the likeliest set of nodes in which no kept node has a dropped ancestor.

@@ -35,11 +35,15 @@ class _Layout:
         count = round(least * (most / least) ** self.rng.random())
         return self.rng.randbytes(3 * count).hex(" ", 3)
 
+    def cue(self, chance: float) -> str:
+        return self.maybe(chance, self.rng.choice, ("Comments ", "Cookies ", "Sponsored ", "Related "))
+
     def part(self, kind: str, inner: str, named: bool = False) -> str:
         element, words = _PARTS[kind]
         has_element = element and self.style in ("elements", "both") and self.rng.random() < 0.9
         tag = element if has_element else self.rng.choice(("div", "div", "section"))
-        named = named or self.style in ("names", "both") or self.style == "elements" and not has_element
+        has_names = self.style in ("names", "both") or self.style == "elements" and not has_element
+        named = named or has_names and self.rng.random() < 0.9
         name = self.rng.choice(ATTRIBUTE_WORDS[words].split()) if named else "box"
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -48,14 +52,15 @@ class _Layout:
         return "<div>" * depth + inner + "</div>" * depth
 
     def remark(self, most: int = 60) -> str:
-        return self.rng.choice(("{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>")).format(self.words(2, most))
+        markup = self.rng.choice(("{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>"))
+        return markup.format(self.cue(0.25) + self.words(2, most))
 
     def links(self, most_words: int = 2) -> str:
         outer, item = self.rng.choice((("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{} | "), ("{}", "<p>{}</p>")))
         return outer.format(self.some(3, 8, lambda: item.format(f'<a href="/">{self.words(1, most_words)}</a>')))
 
     def caption(self) -> str:
-        return "<h{0}>{1}</h{0}>".format(self.rng.randint(2, 4), self.words(1, 4))
+        return "<h{0}>{1}</h{0}>".format(self.rng.randint(2, 4), self.cue(0.6) + self.words(1, 4))
 
     def form(self) -> str:
         fields = f"<label>{self.words(1, 5)}</label><input><button>{self.words(1, 2)}</button>"
@@ -83,12 +88,13 @@ class _Layout:
         return self.part("sidebar", boxes)
 
     def line(self, tag: str, most: int, least: int = 1) -> str:
-        text = self.words(least, most)
+        text = self.cue(0.02) + self.words(least, most)
         self.lines.append(text)
         inline = ("<b>{}</b>", '<a href="/">{}</a>', '<a class="link" href="/">{}</a>', '<span class="mark">{}</span>')
         if self.rng.random() < 0.25 and len(text) > 20:
             text = self.rng.choice(inline).format(text[:13]) + text[13:]
-        return f"<{tag}>{text}{self.maybe(0.02, '<span class=ad>{}</span>'.format, self.words(1, 9))}</{tag}>"
+        text += self.maybe(0.02, "<span class=ad>{}</span>".format, self.words(1, 9))
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def passage(self, paragraph: str, longest: int) -> str:
         shapes = (
@@ -107,7 +113,7 @@ class _Layout:
     def article(self) -> str:
         title = self.maybe(0.85, self.line, self.rng.choice(("h1", "h1", "h1", "h2")), 12)
         title += self.maybe(0.15, self.line, "p", 6)
-        paragraph, longest = self.rng.choice("ppppp" + "d").replace("d", "div"), self.rng.choice((20, 150, 150, 400))
+        paragraph, longest = self.rng.choices(("p", "div", "br"), (8, 1, 1))[0], self.rng.choice((20, 150, 150, 400))
         text = self.line(paragraph, longest, 10 if self.style == "bare" else 1)
         least = 3 if self.style == "bare" else 0
         text += self.some(least, least + self.rng.choice((0, 2, 8, 20)), lambda: self.passage(paragraph, longest))
@@ -115,6 +121,9 @@ class _Layout:
             return self.part("main", title + self.part("article", text))
         if self.style in ("elements", "both") and self.rng.random() < 0.25:
             title = f"<header>{title}</header>"
+        if self.rng.random() < 0.1:
+            rest = self.some(1, 6, lambda: self.line(paragraph, longest))
+            text = self.part("body", text) + self.intruder(in_article=True) + self.part("body", rest)
         text = self.rng.choice((text, text, self.part("body", text)))
         return self.part("article", title + text + self.maybe(0.1, self.comments, True))
 
@@ -123,10 +132,11 @@ class _Layout:
             title = self.maybe(0.3, self.line, "h1", 9)
             text = self.some(1, self.rng.choice((1, 5)), lambda: self.line(self.rng.choice(("p", "div")), 80))
             return self.wrapped(self.lines[0] if len(self.lines) == 1 and self.rng.random() < 0.5 else title + text)
-        logo = self.maybe(0.6, self.rng.choice(("<h1>{}</h1>", '<a href="/">{}</a>', "<p>{}</p>")).format, self.words(1, 9))
+        logo = self.rng.choice(("<h1>{}</h1>", '<a href="/">{}</a>', "<p>{}</p>", "", "")).format(self.words(1, 9))
         menu = self.part("menu", self.links())
         top = self.rng.choice((menu, self.part("header", logo + menu), self.part("header", logo) + menu, ""))
-        columns = [self.wrapped(self.article()) + self.maybe(0.3, self.intruder) + self.maybe(0.45, self.comments)]
+        article = self.maybe(1 if self.style == "bare" else 0.96, self.article)
+        columns = [self.wrapped(article) + self.maybe(0.3, self.intruder) + self.maybe(0.45, self.comments)]
         columns[0] = self.rng.choice((columns[0], self.wrapped(columns[0]), self.part("main", columns[0])))
         columns.insert(self.rng.randint(0, 1), self.maybe(0.55, self.sidebar))
         middle = self.wrapped("".join(columns))
@@ -135,6 +145,7 @@ class _Layout:
         elif "<h1>" in middle and self.rng.random() < 0.1:
             middle = self.rng.choice(('<div class="with-sidebar">{}</div>', "<form>{}</form>")).format(middle)
         bottom = self.maybe(0.9, self.part, "footer", self.maybe(0.4, self.links) + self.remark())
+        bottom += self.maybe(0.15, self.intruder)
         return self.wrapped(self.maybe(0.3, self.intruder) + top + self.maybe(0.4, self.intruder) + middle + bottom)
 
 
