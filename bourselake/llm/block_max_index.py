@@ -24,7 +24,7 @@ BLOCK_DOCUMENTS = 64
 SCORE_DECIMALS = 6
 
 # The blocks of long lists are stored with a weight for every document. They take at most this many weights.
-_MOST_BLOCK_WEIGHTS = 6_000_000
+_MOST_BLOCK_WEIGHTS = 4_000_000
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ from bourselake.llm.shared_files import locate
 from bourselake.llm.words import ALPHANUMERIC, Words
 
 # A shard ends when its postings and documents weigh this much, a document counting as some postings.
-SHARD_WEIGHT = 2_000_000
+SHARD_WEIGHT = 1_600_000
 _DOCUMENT_WEIGHT = 60
 
 _QUERY_BATCH = 256
@@ -51,9 +51,9 @@ class _Search:
         ids, parts, weight = [], [], 0
 
         def finished() -> tuple[pa.Array, BlockMaxIndex]:
-            shard = pa.concat_arrays(ids), BlockMaxIndex(*map(np.concatenate, zip(*parts)))
+            all_ids, postings = pa.concat_arrays(ids), list(map(np.concatenate, zip(*parts)))
             del ids[:], parts[:]
-            return shard
+            return all_ids, BlockMaxIndex(*postings)
 
         for chunk in chunks(batches):
             words = Words(chunk["text"], ALPHANUMERIC)
