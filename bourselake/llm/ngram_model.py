@@ -4,7 +4,7 @@ Every count is a sum by key, pre-aggregated before each shuffle and sharded by t
 frequent words make no hot shard. The reducer of one order stores its shard and passes on two things: a continuation
 count for each n-gram's suffix, and each n-gram's part of its context's totals. The driver sees only grand totals.
 
-The shuffles are several times larger than the model. So the n-grams are counted in slices, one after the other, by
+The shuffles are several times larger than the model. So the n-grams are counted in slices, a few at a time, by
 their last word but one: that word is common to an n-gram, its context, and its suffixes down to two words.
 """
 
@@ -30,9 +30,8 @@ from bourselake.storage.scratch import job_steps, scratch_folder
 # A shard holds the n-grams of at most about this much text.
 SHARD_TEXT_BYTES = 6 << 20
 
-_MOST_SLICE_BITS = 3
-# A slice has at least 2 ** this many shards.
-_LEAST_SHARD_BITS = 4
+# There are at most 2 ** the first number of slices, each of at least 2 ** the second number of shards.
+_MOST_SLICE_BITS, _LEAST_SHARD_BITS = 4, 3
 
 
 @dataclass(frozen=True)
@@ -103,12 +102,22 @@ def _send_contexts(model: NgramModel, words: list[np.ndarray], counts: np.ndarra
     return pack(table, model.tables[table].shard_of(keys[firsts]), contexts)
 
 
-def _count_slice(model: NgramModel, docs: DataFrame, number: int) -> DataFrame:
-    """Count a slice's tokens and top-order n-grams chunk by chunk."""
+def _passes(n_slices: int) -> Iterator[range]:
+    """Group the slices into passes that shrink as the model grows, so that the two need about the same disk."""
+    first = 0
+    while first < n_slices:
+        end = first + math.ceil((n_slices - first) / 4)
+        yield range(first, end)
+        first = end
+
+
+def _count_slices(model: NgramModel, docs: DataFrame, slices: range) -> DataFrame:
+    """Count some slices' tokens and top-order n-grams chunk by chunk."""
 
     def deal(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens, places = padded_tokens(Words(chunk["text"], LOWER_CASE), model.order)
-        in_slice = model.slice_of(tokens) == number
+        numbers = model.slice_of(tokens)
+        in_slice = (numbers >= slices.start) & (numbers < slices.stop)
         singles, ends = tokens[places[in_slice[places]]], places[in_slice[places - 1]]
         words = [tokens[ends - back] for back in reversed(range(model.order))]
         yield _send_grams(model, "tokens", [singles], np.ones(len(singles), np.int64))
@@ -195,9 +204,9 @@ def train_ngram_model(docs: DataFrame, order: int = 3, shard_text_bytes: int = S
 
     with steps_over(docs, "counting") as steps:
         per_slice, unigrams = 2 ** (shard_bits - slice_bits), []
-        for number in range(2**slice_bits):
-            shards = range(number * per_slice, (number + 1) * per_slice)
-            packed = _add_up(model, _count_slice(model, docs, number), shards, ["tokens", f"grams_{order}"], [])
+        for slices in _passes(2**slice_bits):
+            shards = range(slices.start * per_slice, slices.stop * per_slice)
+            packed = _add_up(model, _count_slices(model, docs, slices), shards, ["tokens", f"grams_{order}"], [])
             for n in range(order - 1, 1, -1):
                 packed = _add_up(model, packed, shards, [f"contexts_{n + 1}", f"grams_{n}"], [])
             unigrams.append(steps.table(_add_up(model, packed, shards, ["contexts_2"], ["grams_1"])))

@@ -48,7 +48,8 @@ class TextbookModel:
 
 def corpus(seed, size):
     rng = random.Random(seed)
-    return [" ".join(prose(rng, rng.randrange(90), 900)) for _ in range(size)] + [None, "", "W1 w1\tÉ", "a " * 5000] * 2
+    texts = [" ".join(prose(rng, rng.randrange(90), 900)) for _ in range(size)]
+    return texts + [None, "", "W1 w1\tÉ", "a " * 5000] * 2
 
 
 def test_discounts_follow_the_count_of_counts():
@@ -70,7 +71,7 @@ def test_keys_that_agree_in_their_sorted_bits_are_told_apart(tmp_path):
     assert found.tolist() == [[0, 0], [3, 2**40], [1, 2], [0, 0], [9, 9], [0, 0], [0, 0]]
 
 
-@pytest.mark.parametrize("order, shard_text_bytes, mapped_bytes", [(2, 10**6, 10**9), (3, 1500, 0), (4, 10**6, 10**9)])
+@pytest.mark.parametrize("order, shard_text_bytes, mapped_bytes", [(2, 10**6, 10**9), (3, 3000, 0), (4, 10**6, 10**9)])
 def test_scores_match_the_definition(spark, order, shard_text_bytes, mapped_bytes):
     training = corpus(1, 150)
     texts, textbook = training[:20] + corpus(2, 30) + ["never seen"], TextbookModel(training, order)
