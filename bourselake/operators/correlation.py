@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from bourselake.functions.sql import exprs
 from bourselake.operators.ranking import top_per_group
 
-SERIES_PER_BLOCK = 512
+SERIES_PER_BLOCK = 1024
 
 # Correlations that agree to this many decimals are tied.
 _RANK_DECIMALS = 9
@@ -24,11 +24,10 @@ _CANDIDATES = "group_id bigint, id bigint, peer_id bigint, shared bigint, correl
 
 def _as_matrix(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Lay series out as rows over their days: centred values (0 where absent) and a 0/1 presence mask."""
-    points = tile["points"].combine_chunks()
-    days, values = (field.to_numpy() for field in points.flatten().flatten())
-    calendar, columns = np.unique(days, return_inverse=True)
+    days, values = (tile[name].combine_chunks() for name in ("days", "values"))
+    calendar, columns = np.unique(days.flatten().to_numpy(), return_inverse=True)
     matrix = np.full((tile.num_rows, len(calendar)), np.nan)
-    matrix[points.value_parent_indices().to_numpy(), columns] = values
+    matrix[days.value_parent_indices().to_numpy(), columns] = values.flatten().to_numpy()
     present = ~np.isnan(matrix)
     return np.where(present, matrix - np.nanmedian(matrix, axis=1, keepdims=True), 0.0), present.astype(float)
 
@@ -99,11 +98,12 @@ def most_correlated(
         points.groupBy("id")
         .agg(*exprs("collect_list(struct(unix_date(day) AS day, value)) AS points"))
         .where(f"size(points) >= {min_shared}")
+        .selectExpr("id", "points.day AS days", "points.value AS values")
         .join(members.join(block_counts, "group_id"), "id")
         .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
         .selectExpr(
             "group_id", "least(block, other) AS low_block", "greatest(block, other) AS high_block",
-            "block", "id", "points",
+            "block", "id", "days", "values",
         )
     )
     candidates = tiles.groupBy("group_id", "low_block", "high_block").applyInArrow(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.functions.sql import exprs, listed, over
+from bourselake.operators.joins import look_up
 
 # New ids are dealt out in this many interleaved sequences, so that no single task numbers them all.
 ID_LANES = 64
@@ -38,7 +39,7 @@ def with_parent_fault(children: DataFrame, foreign_key: str, parents: DataFrame,
     The fault is `null_parent`, `unknown_parent`, `rejected_parent`, or null for a sound row.
     """
     known = parents.selectExpr(f"parent_id AS {foreign_key}", "accepted AS _accepted")
-    return children.join(known, foreign_key, "left").selectExpr(
+    return look_up(children, known, [foreign_key], "left", spread_by="*").selectExpr(
         *children.columns,
         f"""CASE WHEN {foreign_key} IS NULL THEN 'null_parent'
                  WHEN _accepted IS NULL THEN 'unknown_parent'

@@ -77,6 +77,7 @@ def download_summary(stored: Snapshot) -> DataFrame:
         .agg(*exprs("sum(n_rows) AS row_count", f"{volume_total('shares')} AS quantity"))
         .join(names, list(NAME))
         .selectExpr(
-            "exchange_id", "file_name AS download_name", "table_name", "file_id", "download_count", "row_count", "quantity"
+            "exchange_id", "file_name AS download_name", "table_name",
+            "file_id", "download_count", "row_count", "quantity",
         )
     )

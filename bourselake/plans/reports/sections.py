@@ -8,7 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from bourselake.functions.cells import any_cell_contains, cell_under, column_index, each_cell
-from bourselake.functions.dates import COMMON_TIMES, ISO_DATE, NAMED_MONTH_DATE, PADDED_TIMES, at_time_of_day, parse_date
+from bourselake.functions.dates import (
+    COMMON_TIMES,
+    ISO_DATE,
+    NAMED_MONTH_DATE,
+    PADDED_TIMES,
+    at_time_of_day,
+    parse_date,
+)
 from bourselake.functions.numbers import MONEY, plain_number
 from bourselake.functions.sql import exprs, listed, literal
 from bourselake.functions.text import on_one_line, single_spaced, trimmed, without_commas

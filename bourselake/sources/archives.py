@@ -46,7 +46,8 @@ def _text_blocks(content: bytes | None, member: str, block_bytes: int) -> Iterat
     The checksum comes last, so the blocks wait for it, lightly compressed.
     """
     held = []
-    status = _unpack(content, member, block_bytes, lambda block: held.append((pa.compress(block), len(block))))["status"]
+    found = _unpack(content, member, block_bytes, lambda block: held.append((pa.compress(block), len(block))))
+    status = found["status"]
     if status != "ok":
         yield {"status": status}
         return

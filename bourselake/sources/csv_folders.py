@@ -53,7 +53,8 @@ def _data_lines(files: DataFrame, titles: Mapping[str, str]) -> DataFrame:
         for line_no, fields in enumerate(records, start=2):
             yield {"line_no": line_no, **{name: fields[at] or None for name, at in places.items() if at < len(fields)}}
 
-    return expand_files(spread_by_size(files), ["location"], read, {"line_no": "int", **dict.fromkeys(titles, "string")})
+    columns = {"line_no": "int", **dict.fromkeys(titles, "string")}
+    return expand_files(spread_by_size(files), ["location"], read, columns)
 
 
 def flow_files(spark: SparkSession, root: str, exchange_id: int | None = None) -> DataFrame:

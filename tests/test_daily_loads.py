@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -204,7 +204,8 @@ def test_a_large_input_is_scanned_once_and_loses_no_file(spark, tmp_path, read):
 
 def test_listing_the_rejected_files_writes_no_daily_table(spark, tmp_path, written_plans):
     data_dir = deliver(tmp_path, landing_files=[summary_file(1, "2025-01-02", 5), landed(2, "cut.Z", b"PK")])
-    assert tuples(daily.rejected_files(read_landing(spark, data_dir)), "file_id", "reason") == [(2, "archive_unreadable")]
+    rejected = daily.rejected_files(read_landing(spark, data_dir))
+    assert tuples(rejected, "file_id", "reason") == [(2, "archive_unreadable")]
     assert not any("file_bytes" in plan for plan in written_plans)
 
 
@@ -260,5 +261,5 @@ def test_reports_keep_unknown_labels_and_columns_and_count_all_traded_volume(spa
     metrics = queries.report_macro_metrics(spark, data_dir).where("metric = 'Odd Lots'")
     assert tuples(metrics, "board", "figure") == [("GEM Board", None), ("Main Board", 1200)]
     fields = queries.report_meeting_fields(spark, data_dir).where("column_no = 4")
-    assert tuples(fields, "field_name", "field_value", "string(meeting_at)") == [("Room", "Attic", "2025-01-10 21:30:00")]
+    assert tuples(fields, "field_name", "field_value", "meeting_at") == [("Room", "Attic", datetime(2025, 1, 10, 21, 30))]
     assert tuples(queries.macro_view_reconciliation(spark, data_dir), "traded_volume_diff") == [(0,)]

@@ -80,7 +80,8 @@ def test_price_lines_are_reduced_before_any_shuffled_join(merge, written_plans,
 
 
 def test_each_file_is_dated_by_the_format_that_reads_most_of_it(spark, warehouse, tmp_path):
-    texts = {"days.csv": ["03/04/2024", "13/04/2024", "2024-04-15"], "tied.csv": ["05/06/2024"], "junk.csv": ["x", None]}
+    texts = {"days.csv": ["03/04/2024", "13/04/2024", "2024-04-15"], "tied.csv": ["05/06/2024"]}
+    texts["junk.csv"] = ["x", None]
     rows = [row for name, days in texts.items() for row in price_file(name, [bar("A", day, 1) for day in days])]
     lines = read_table(spark, deliver(tmp_path, price_rows=rows), "price_rows")
     stocks = frame(spark, "stock_id bigint, symbol string", [(1, "A")])
