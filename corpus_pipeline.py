@@ -1,7 +1,8 @@
 """The pipeline from raw documents to token ids for training.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of corpus tables. All but the
-last return the columns that they were given.
+last return the columns of `documents`; any other column is dropped, and an empty table stays empty. Nulls and
+repeated rows are treated as each stage's operator states.
 """
 
 from __future__ import annotations
@@ -18,36 +19,34 @@ from bourselake.llm.tables import read_corpus_table, spread
 from bourselake.llm.toxicity import drop_toxic, train_toxicity_model
 from bourselake.storage.scratch import materialize, releasing_shuffles
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Without labels, every row stays."""
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return drop_toxic(spread(docs), train_toxicity_model(labelled, labels))
+    return drop_toxic(spread(docs.select(*COLUMNS)), train_toxicity_model(labelled, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group connected by a similarity of 0.8 on 5-word shingles, and all wordless rows."""
-    return keep_one_per_group(docs, width=5, threshold=0.8)
+    return keep_one_per_group(docs.select(*COLUMNS), width=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeat of a 20-word passage. A document that loses all its words goes; one that had none stays."""
     cut = remove_repeated_passages(docs, min_words=20).where("n_removed = 0 OR n_removed < n_words")
-    return cut.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))")).select(*_columns_of(docs))
+    return cut.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))")).select(*COLUMNS)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources at the same number of words: large ones are thinned, and small ones repeat rows."""
-    return mix_sources(docs).rows.select(*_columns_of(docs))
+    return mix_sources(docs).rows.select(*COLUMNS)
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text with its SentencePiece ids; a null or empty text has none."""
-    return encode_pieces(docs, default_piece_model()).drop("text")
-
-
-def _columns_of(docs: DataFrame) -> list[str]:
-    return ["`" + name.replace("`", "``") + "`" for name in docs.columns]
+    return encode_pieces(docs.select(*COLUMNS), default_piece_model()).drop("text")
 
 
 STAGES = [
