@@ -1,8 +1,9 @@
 """Shuffling billions of tiny fixed-width records, such as hashes, without a Spark row for each.
 
 A task deals its records into numbered buckets and emits one binary value per bucket. Spark groups the values by
-bucket, and each bucket is reduced with NumPy. Callers choose the number of buckets from the size of the input and
-pre-aggregate each chunk, so that a bucket stays small however frequent a key is.
+bucket, and each bucket is reduced with NumPy. Callers choose the number of buckets from the size of the input, which
+bounds a bucket's distinct keys. They pre-aggregate each chunk, and take a bucket in portions, so that a key which
+every chunk of the corpus sends does not fill a task's memory either.
 """
 
 from __future__ import annotations
@@ -13,13 +14,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import combine, offsets_of, runs
-from bourselake.llm.frames import arrow_schema, chunks
+from bourselake.llm.frames import chunks
 
 PACKED = "bucket bigint, kind string, records binary"
 
 RECORDS_PER_BUCKET = 400_000
+PORTION_BYTES = 32 << 20
+
+# A bucket's records by kind, in one or more portions.
+Portions = Iterator[dict[str, np.ndarray]]
 
 _SOLE = np.dtype([("tag", "<u4"), ("owner", "<i8")])
 _SHARED = np.dtype([("key", "<i8"), ("owner", "<i8")])
@@ -68,17 +74,28 @@ def scatter(rows: DataFrame, deal: Callable[[pa.RecordBatch], Iterable[pa.Record
     return rows.mapInArrow(lambda batches: (packed for chunk in chunks(batches) for packed in deal(chunk)), PACKED)
 
 
+def _portions(batches: Iterator[pa.RecordBatch], dtypes: Mapping[str, np.dtype]) -> Portions:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PORTION_BYTES:
+            yield unpack(pa.Table.from_batches(held), dtypes)
+            held, size = [], 0
+    if held:
+        yield unpack(pa.Table.from_batches(held), dtypes)
+
+
 def reduce_buckets(
     packed: DataFrame,
     dtypes: Mapping[str, np.dtype],
-    reduce: Callable[[int, dict[str, np.ndarray]], Iterable[pa.RecordBatch]],
+    reduce: Callable[[int, Portions], Iterable[pa.RecordBatch]],
     columns: str,
 ) -> DataFrame:
-    """Call `reduce` with each bucket's number and its records by kind, and return the rows that it yields."""
-    schema = arrow_schema(columns)
+    """Call `reduce` with each bucket's number and its portions, and return the rows that it yields."""
 
-    def per_bucket(key, table):
-        return pa.Table.from_batches(list(reduce(key[0].as_py(), unpack(table, dtypes))), schema)
+    def per_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from reduce(key[0].as_py(), _portions(batches, dtypes))
 
     return packed.groupBy("bucket").applyInArrow(per_bucket, columns)
 
@@ -115,10 +132,14 @@ def shared_postings(
         anywhere = bucket_of(combine(keys[shared], shared), n_buckets)
         yield pack("shared", anywhere, records(_SHARED, key=buckets[shared] << 32 | tags[shared], owner=owners[shared]))
 
-    def reduce(bucket: int, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        sole, shared = found["sole"], found["shared"]
-        again = sole.take(repeats(sole["tag"], sole["owner"])[1])
-        keys = np.concatenate([bucket << 32 | again["tag"].astype(np.int64), shared["key"]])
-        yield pa.record_batch({"key": keys, "owner": np.concatenate([again["owner"], shared["owner"]])})
-
-    return reduce_buckets(scatter(rows, deal), {"sole": _SOLE, "shared": _SHARED}, reduce, "key bigint, owner bigint")
+    def reduce(bucket: int, portions: Portions) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, _SOLE)
+        for found in portions:
+            sole, shared = np.concatenate([seen, found["sole"]]), found["shared"]
+            seen, again = map(sole.take, repeats(sole["tag"], sole["owner"]))
+            keys = np.concatenate([bucket << 32 | again["tag"].astype(np.int64), shared["key"]])
+            yield pa.record_batch({"key": keys, "owner": np.concatenate([again["owner"], shared["owner"]])})
+
+    # Where a posting goes depends on its chunk, so a task that is run again must see its rows in the same order.
+    packed = scatter(rows.sortWithinPartitions(F.xxhash64(*rows.columns)), deal)
+    return reduce_buckets(packed, {"sole": _SOLE, "shared": _SHARED}, reduce, "key bigint, owner bigint")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import find_sorted, offsets_of
-from bourselake.llm.exchange import PACKED, pack, records, reduce_buckets, unpack
+from bourselake.llm.exchange import PACKED, Portions, pack, records, reduce_buckets, unpack
 from bourselake.llm.frames import CHUNK_BYTES, arrow_schema, steps_over, text_bytes, unused_name, with_computed
 from bourselake.llm.kneser_ney import discount_of, interpolate, padded_tokens
 from bourselake.llm.ngram_model import NgramModel
@@ -81,8 +81,8 @@ def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
             requests.append(pack(table, model.tables[table].shard_of(keys), asked))
         return pa.Table.from_batches(requests, packed_schema)
 
-    def answer(_: int, requests: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for table, asked in requests.items():
+    def answer(_: int, portions: Portions) -> Iterator[pa.RecordBatch]:
+        for table, asked in (entry for requests in portions for entry in requests.items()):
             asked = asked.take(np.argsort(asked["key"]))
             counts = model.tables[table].look_up(asked["key"], keep_mapped=False)
             known = counts[:, 0] > 0
@@ -98,11 +98,7 @@ def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
 
         return pa.table({"digest": group["digest"], **_score(model, group["text"], look_up)}, schema)
 
-    # A shard that many groups ask is answered in parts, each for about as much text as one group has.
-    n_shards = 2 ** model.tables["tokens"].shard_bits
     requests = texts.groupBy("group").applyInArrow(ask, PACKED)
-    parts = (texts.agg(F.max("group")).first()[0] or 0) // n_shards + 1
-    requests = requests.withColumn("bucket", F.expr(f"bucket * {parts} + pmod(xxhash64(records), {parts})"))
     answers = reduce_buckets(requests, dict.fromkeys(model.tables, _REQUEST), answer, PACKED)
     return texts.groupBy("group").cogroup(answers.groupBy("bucket")).applyInArrow(score, f"digest string, {_SCORES}")
 

@@ -25,7 +25,8 @@ _ENDS = {
     "tr": ("td", "th", "tr"), **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>=]++|=)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""", re.S
+    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>=]++|=)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""",
+    re.S,
 )
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I) for tag in WITHOUT_PROSE}
 _NAMING = re.compile(r"(?:^|\s)(?:class|id|role|style|hidden|aria-hidden)\b", re.I)

@@ -2,7 +2,7 @@
 
 Every count is a sum by key, pre-aggregated before each shuffle and sharded by the hash of the whole n-gram, so
 frequent words make no hot shard. The reducer of one order stores its shard and passes on two things: a continuation
-count for each n-gram's suffix, and each n-gram's part of its context's totals. The driver sees only grand totals.
+count for each n-gram's suffix, and each n-gram's part of its context's totals.
 
 The shuffles are several times larger than the model. So the n-grams are counted in slices, a few at a time, by
 their last word but one: that word is common to an n-gram, its context, and its suffixes down to two words.
@@ -11,7 +11,7 @@ their last word but one: that word is common to an n-gram, its context, and its
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.llm.arrays import combine, runs
-from bourselake.llm.exchange import PACKED, pack, records, reduce_buckets, scatter
+from bourselake.llm.exchange import PACKED, Portions, pack, records, reduce_buckets, scatter
 from bourselake.llm.frames import steps_over, text_bytes
 from bourselake.llm.hash_arrays import HashArrays
 from bourselake.llm.kneser_ney import estimate_discounts, padded_tokens
@@ -70,7 +70,7 @@ class NgramModel:
 
 
 def _gram_record(order: int) -> np.dtype:
-    return np.dtype([("words", "<u8", (order,)), ("count", "<u4" if order > 1 else "<u8")])
+    return np.dtype([("words", "<u8", (order,)), ("count", "<u8")])
 
 
 _CONTEXT_RECORD = np.dtype([("key", "<u8"), ("total", "<u8"), ("classes", "<u4", (3,))])
@@ -88,18 +88,29 @@ def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[starts], np.array(sums).T
 
 
-def _send_grams(model: NgramModel, table: str, words: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
+def _grams(model: NgramModel, words: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted keys and the records of the distinct n-grams among some."""
     keys = model.gram_keys(words)
     firsts, sums = _summed(keys, counts)
-    grams = records(_gram_record(len(words)), count=sums[:, 0], words=np.array([word[firsts] for word in words]).T)
-    return pack(table, model.tables[table].shard_of(keys[firsts]), grams)
+    distinct = np.array([word[firsts] for word in words]).T
+    return keys[firsts], records(_gram_record(len(words)), count=sums[:, 0], words=distinct)
 
 
-def _send_contexts(model: NgramModel, words: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
-    table, keys = f"contexts_{len(words)}", model.context_keys(words)
-    firsts, sums = _summed(keys, counts, counts == 1, counts == 2, counts > 2)
-    contexts = records(_CONTEXT_RECORD, key=keys[firsts], total=sums[:, 0], classes=sums[:, 1:])
-    return pack(table, model.tables[table].shard_of(keys[firsts]), contexts)
+def _contexts(keys: np.ndarray, totals: np.ndarray, classes: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted keys and the records of the distinct contexts among some."""
+    firsts, sums = _summed(keys, totals, *classes)
+    return keys[firsts], records(_CONTEXT_RECORD, key=keys[firsts], total=sums[:, 0], classes=sums[:, 1:])
+
+
+def _total(model: NgramModel, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up records of either kind by key."""
+    if items.dtype == _CONTEXT_RECORD:
+        return _contexts(items["key"].copy(), items["total"], items["classes"].T)
+    return _grams(model, list(items["words"].T), items["count"])
+
+
+def _send(model: NgramModel, table: str, keys: np.ndarray, items: np.ndarray) -> pa.RecordBatch:
+    return pack(table, model.tables[table].shard_of(keys), items)
 
 
 def _passes(n_slices: int) -> Iterator[range]:
@@ -120,8 +131,8 @@ def _count_slices(model: NgramModel, docs: DataFrame, slices: range) -> DataFram
         in_slice = (numbers >= slices.start) & (numbers < slices.stop)
         singles, ends = tokens[places[in_slice[places]]], places[in_slice[places - 1]]
         words = [tokens[ends - back] for back in reversed(range(model.order))]
-        yield _send_grams(model, "tokens", [singles], np.ones(len(singles), np.int64))
-        yield _send_grams(model, f"grams_{model.order}", words, np.ones(len(ends), np.int64))
+        yield _send(model, "tokens", *_grams(model, [singles], np.ones(len(singles), np.uint8)))
+        yield _send(model, f"grams_{model.order}", *_grams(model, words, np.ones(len(ends), np.uint8)))
 
     return scatter(docs, deal)
 
@@ -133,23 +144,23 @@ def _add_up(model: NgramModel, packed: DataFrame, shards: range, stored: list[st
         for table in (*stored, *forwarded)
     }
 
-    def per_shard(shard: int, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def per_shard(shard: int, portions: Portions) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for found in portions:
+            for table, items in found.items():
+                totals[table] = _total(model, np.concatenate([totals[table][1], items]) if table in totals else items)
+        for table in forwarded:
+            yield _send(model, table, *totals[table])
         # Forwarded records reach the shards of other slices too, whose stored tables must stay as they are.
-        for table in dtypes if shard in shards else forwarded:
-            items = found.pop(table)
-            if table.startswith("contexts"):
-                firsts, sums = _summed(items["key"].copy(), items["total"], *items["classes"].T)
-                model.tables[table].write(shard, items["key"][firsts], sums)
-            elif table in forwarded:
-                yield _send_grams(model, table, list(items["words"].T), items["count"])
-            else:
-                keys = model.gram_keys(list(items["words"].T))
-                firsts, sums = _summed(keys, items["count"])
-                model.tables[table].write(shard, keys[firsts], sums)
-                words = list(items.take(firsts)["words"].T)
-                if len(words) > 1:
-                    yield _send_grams(model, f"grams_{len(words) - 1}", words[1:], np.ones(len(firsts), np.uint8))
-                    yield _send_contexts(model, words, sums[:, 0])
+        for table in stored if shard in shards else ():
+            keys, items = totals[table]
+            model.tables[table].write(shard, keys, np.column_stack([items[name] for name in items.dtype.names[1:]]))
+            order = _order_of(table)
+            if table.startswith("grams") and order > 1:
+                words, counts = list(items["words"].T), items["count"].copy()
+                yield _send(model, f"grams_{order - 1}", *_grams(model, words[1:], np.ones(len(keys), np.uint8)))
+                classes = (counts == 1, counts == 2, counts > 2)
+                yield _send(model, f"contexts_{order}", *_contexts(model.context_keys(words), counts, classes))
 
     # Empty shards are stored too, so that a missing file is always an error.
     every_shard = packed.sparkSession.range(shards.start, shards.stop, numPartitions=1)

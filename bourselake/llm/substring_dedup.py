@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import combine, find_sorted, group_numbers, mix, ranges, runs
-from bourselake.llm.exchange import bucket_count, bucket_of, pack, records, reduce_buckets, scatter, shared_postings
+from bourselake.llm.exchange import (
+    Portions,
+    bucket_count,
+    bucket_of,
+    pack,
+    records,
+    reduce_buckets,
+    scatter,
+    shared_postings,
+)
 from bourselake.llm.frames import map_chunks, steps_over, text_bytes, unused_name, with_computed
 from bourselake.llm.words import VERBATIM, Words, sliding, utf8
 
@@ -120,16 +129,20 @@ def _references(blocks: DataFrame, min_words: int) -> DataFrame:
         routes = records(_ROUTE, place=places[pairs // len(chunk)], source=places[pairs % len(chunk)])
         yield pack("route", bucket_of(combine(pairs, routes["place"][:, 0]), n_buckets), routes)
 
-    def reduce(_: int, found: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        windows, routes = found["window"], found["route"]
-        order = np.argsort(windows["hash"])
-        _, sizes = runs(windows["hash"][order])
-        places, sizes = windows["place"][order[np.repeat(sizes > 1, sizes)]], sizes[sizes > 1]
-        places = places[np.lexsort((*places.T[::-1], group_numbers(sizes)))]
-        first = ranges(0, sizes) == 0
-        targets = np.concatenate([places[~first], routes["place"]])
-        sources = np.concatenate([np.repeat(places[first], sizes - 1, axis=0), routes["source"]])
-        yield pa.record_batch([*targets.T, *sources.T], [*_PLACE, *_SOURCE])
+    def reduce(_: int, portions: Portions) -> Iterator[pa.RecordBatch]:
+        earliest = np.empty(0, _WINDOW)
+        for found in portions:
+            windows, routes = np.concatenate([earliest, found["window"]]), found["route"]
+            order = np.argsort(windows["hash"])
+            _, sizes = runs(windows["hash"][order])
+            repeated, sizes = np.repeat(sizes > 1, sizes), sizes[sizes > 1]
+            again = windows.take(order[repeated])
+            again = again.take(np.lexsort((*again["place"].T[::-1], group_numbers(sizes))))
+            first = ranges(0, sizes) == 0
+            earliest = np.concatenate([windows.take(order[~repeated]), again[first]])
+            targets = np.concatenate([again["place"][~first], routes["place"]])
+            sources = np.concatenate([np.repeat(again["place"][first], sizes - 1, axis=0), routes["source"]])
+            yield pa.record_batch([*targets.T, *sources.T], [*_PLACE, *_SOURCE])
 
     columns = ", ".join(f"{name} bigint" for name in (*_PLACE, *_SOURCE))
     return reduce_buckets(scatter(blocks, deal), {"window": _WINDOW, "route": _ROUTE}, reduce, columns).distinct()

@@ -51,7 +51,7 @@ def test_chunks_keep_rows_whole_and_in_order():
 
 
 @pytest.mark.parametrize("within_owner, more_owners", [(False, set()), (True, {100})])
-def test_shared_postings_are_those_of_repeated_keys(spark, within_owner, more_owners):
+def test_shared_postings_are_those_of_repeated_keys(spark, tiny_portions, within_owner, more_owners):
     rows = [(owner, "hot") for owner in range(40)] + [(50, "pair"), (51, "pair"), (100, "twice twice"), (200, "once")]
 
     def postings(chunk):

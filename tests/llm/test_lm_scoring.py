@@ -85,6 +85,13 @@ def test_scores_match_the_definition(spark, order, shard_text_bytes, mapped_byte
         assert row.perplexity == pytest.approx(10 ** (-row.score / (len(words_of(row.text)) + 1)))
 
 
+def test_counts_add_up_over_chunks_and_portions(spark, tiny_portions):
+    texts = corpus(3, 30)
+    docs, textbook = frame(spark, list(enumerate(texts))), TextbookModel(texts, 3)
+    for row in score_texts(docs, train_ngram_model(docs)).collect():
+        assert row.score == pytest.approx(textbook.score(row.text), rel=1e-9)
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = train_ngram_model(frame(spark, []))
     (row,) = score_texts(frame(spark, [(1, "a b")]), model).collect()

@@ -46,6 +46,11 @@ def test_exactly_the_words_of_repeated_windows_go(spark, corpus, min_words):
     assert all(row.n_words - row.n_removed == len(words_of(row.text)) and keeps_clashes(row) for row in rows)
 
 
+def test_the_result_does_not_depend_on_chunks_and_portions(spark, corpus, tiny_portions):
+    rows = remove_repeated_passages(frame(spark, corpus)).collect()
+    assert {row.doc_id: words_of(row.text) for row in rows} == kept_words(corpus, 20)
+
+
 def test_every_factor_is_a_copy_of_earlier_words(spark, corpus):
     words = {doc_id: words_of(text) for doc_id, text in corpus}
     factors = duplicate_factors(frame(spark, corpus)).collect()

@@ -56,8 +56,8 @@ def tables(spark):
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, tables, monkeypatch):
-    samples = []
-    monkeypatch.setattr(toxicity, "fit_toxicity_model", lambda *given: samples.append(given) or fit_toxicity_model(*given))
+    samples, fit = [], fit_toxicity_model
+    monkeypatch.setattr(toxicity, "fit_toxicity_model", lambda *given: samples.append(given) or fit(*given))
     model = train_toxicity_model(*tables, sample_bytes=30_000)
     assert 50_000 < sum(len(text or "") for text in samples[0][0].to_pylist()) <= 60_000
     clean = [None, "", "w1 w2", "w1 w2", "w3 " * 800_000]
