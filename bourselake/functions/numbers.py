@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bourselake.functions.sql import literal
 from bourselake.functions.text import PADDING, matches
 
 PRICE = "decimal(18,4)"
