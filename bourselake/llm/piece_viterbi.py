@@ -61,6 +61,21 @@ class Automaton:
         return self.moves[state].get(character, 0)
 
 
+def _segment_pattern(pieces: list[str]) -> re.Pattern:
+    """Return a pattern that cuts text only where no piece can cross, so that every path passes there.
+
+    That is before a space, and between the characters that pieces connect with the letter "e" and all others.
+    """
+    stems = [set(piece.lstrip(SPACE_MARK)) for piece in pieces]
+    if any(SPACE_MARK in stem for stem in stems):
+        return re.compile("(?s).+")
+    letters = {"e"}
+    while reached := [stem for stem in stems if stem & letters and not stem <= letters]:
+        letters.update(*reached)
+    listed = re.escape("".join(sorted(letters)))
+    return re.compile(f"{SPACE_MARK}*+(?:[{listed}]+|[^{SPACE_MARK}{listed}]+)|{SPACE_MARK}+")
+
+
 class Segmenter:
     """Turns normalised text into ids, as packed 32-bit integers."""
 
@@ -71,15 +86,19 @@ class Segmenter:
         self.byte_ids = {int(piece[3:5], 16): number for number, (piece, kind) in numbered if kind == BYTE}
         self.unknown_id, self.unknown_score = model.types.index(UNKNOWN), min(self.scores.values()) - _UNKNOWN_PENALTY
         self.automaton, self.merges = Automaton(list(self.ids)), model.model_type == BPE
-        # Where no piece goes on from a word into the next space, every path passes there, and words can be reused.
-        crosses_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.ids)
-        self.segments = re.compile("(?s).+" if crosses_words else f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+")
+        self.segments = _segment_pattern(list(self.ids))
         self._encoded, self._histories = _Memo(self._encode_segment), _Memo(self._history)
         self._may_follow = _Memo(self._stay_apart)
+        # The last segment searched, with the state, the best score and the last piece after each of its characters.
+        self._searched, self._states, self._best, self._last = "", [0], array("f", [0.0]), [""]
 
-    def encode(self, text: str) -> bytes:
-        """Return the ids of a whole text."""
-        return b"".join(map(self._encoded.__getitem__, self.segments.findall(text)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Return the ids of whole texts. New segments are searched in sorted order, in which they share the most."""
+        segments, encoded = list(map(self.segments.findall, texts)), self._encoded
+        distinct = set().union(*segments)
+        ids = {segment: encoded[segment] for segment in distinct if segment in encoded}
+        ids |= {segment: encoded[segment] for segment in sorted(distinct.difference(ids))}
+        return [b"".join(map(ids.__getitem__, own)) for own in segments]
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
         """Replay the merges that make a piece: its first and last symbol before each, and the merge's score.
@@ -115,11 +134,18 @@ class Segmenter:
                 at_right += 1
 
     def _last_pieces(self, text: str) -> list[str]:
-        """Return for each position the last piece of the best path to it; an unknown character is its own piece."""
+        """Return for each position the last piece of the best path to it; an unknown character is its own piece.
+
+        The search resumes after the beginning that the text has in common with the one before.
+        """
+        common = self._searched[: min(len(text), _MEMO_KEY_LENGTH)]
+        while not text.startswith(common):
+            common = common[:-1]
+        self._searched, states, best, last = text, self._states, self._best, self._last
+        del states[len(common) + 1 :], best[len(common) + 1 :], last[len(common) + 1 :]
         step, pieces, output_links = self.automaton.step, self.automaton.pieces, self.automaton.output_links
-        merges, may_follow, scores = self.merges, self._may_follow, self.scores
-        best, last, state = array("f", [0.0]), [""], 0
-        for end, character in enumerate(text, 1):
+        merges, may_follow, scores, state = self.merges, self._may_follow, self.scores, states[-1]
+        for end, character in enumerate(text[len(common) :], len(common) + 1):
             state = step(state, character)
             output = state if pieces[state] else output_links[state]
             top, choice = -math.inf, character
@@ -134,6 +160,7 @@ class Segmenter:
                     break
             if not merges and character not in scores and best[-1] + self.unknown_score > top:
                 top, choice = best[-1] + self.unknown_score, character
+            states.append(state)
             best.append(top)
             last.append(choice)
         return last

@@ -16,7 +16,9 @@ from bourselake.llm.piece_viterbi import Segmenter
 from bourselake.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.corpora import frame, keeps_clashes, with_clashes
 
-ODD_TEXTS = [None, "", " ", "  two  spaces ", "a\n\tb\r\n", "<s> <0x41> <unk>", "日本語 🦩 ß\x00", " " * 70 + "=" * 99]
+ODD_TEXTS = [
+    None, "", " ", "  two  spaces ", "a\n\tb\r\n", "<s> <0x41> <unk>", "日本語 🦩 ß\x00", " " * 70 + "=" * 99
+]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,7 @@ def segmenter():
 @settings(deadline=None, max_examples=1000)
 @given(st.text(min_size=1) | st.text("aeinrst -=.\n*é", min_size=1, max_size=80) | st.text("-= ", min_size=1))
 def test_the_search_finds_the_encoding_that_merging_gives(library, segmenter, text):
-    assert memoryview(segmenter.encode(library.normalize(text))).cast("i").tolist() == library.encode(text)
+    assert memoryview(segmenter.encode([library.normalize(text)])[0]).cast("i").tolist() == library.encode(text)
 
 
 def test_odd_and_long_texts_are_encoded_and_come_back(spark, library):
