@@ -11,12 +11,14 @@ All counts are continuation counts, so a line or a passage counts once however m
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
 from bourselake.llm.arrays import combine, find_sorted, group_numbers, offsets_of
-from bourselake.llm.kneser_ney import discount_of, estimate_discounts, interpolate, padded_tokens
+from bourselake.llm.frames import chunks
+from bourselake.llm.kneser_ney import BEGIN, discount_of, estimate_discounts, interpolate, padded_tokens
 from bourselake.llm.words import ALPHANUMERIC, Words, sliding, utf8
 
 STEM_BYTES = 5
@@ -29,18 +31,34 @@ LEAST_EVIDENCE, LEAST_RATIO = 11.0, 5.0
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Return the hashes of the tokens and of their stems, the places to predict, and how many each text has."""
-    lowered = [text if text.isascii() else text.decode(errors="replace").lower().encode() for text in utf8(texts)]
-    words = Words(pa.array(lowered, pa.large_binary()), ALPHANUMERIC)
-    tokens, places = padded_tokens(words, 3)
-    words.ends = np.minimum(words.ends, words.starts + STEM_BYTES)
-    return tokens, padded_tokens(words, 3)[0], places, words.counts + 1
+    parts = []
+    for chunk in chunks([pa.record_batch({"text": texts})]):
+        lowered = [text if text.isascii() else text.decode(errors="replace").lower() for text in utf8(chunk["text"])]
+        words = Words(pa.array(lowered, pa.large_binary()), ALPHANUMERIC)
+        tokens, _ = padded_tokens(words, 3)
+        words.ends = np.minimum(words.ends, words.starts + STEM_BYTES)
+        parts.append((tokens, padded_tokens(words, 3)[0], words.counts + 1))
+    tokens, stems, sizes = map(np.concatenate, zip(*parts))
+    return tokens, stems, np.flatnonzero(tokens != BEGIN).astype(np.int32), sizes
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct keys, each key's number among them, and their counts, in half the memory of `np.unique`."""
+    order = np.argsort(keys).astype(np.int32)
+    keys.sort()
+    begins = np.append(True, keys[1:] != keys[:-1])
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(begins, dtype=np.int32) - 1
+    return keys[begins], numbers, np.bincount(numbers).astype(np.int32)
 
 
 def novelty(texts: pa.Array) -> np.ndarray:
     """Return the share of each text's word triples that occur there for the first time."""
     tokens, _, places, sizes = _tokens(texts)
-    firsts = np.unique(sliding(tokens, 3)[places - 2], return_index=True)[1]
-    return np.bincount(group_numbers(sizes)[firsts], minlength=len(sizes)) / sizes
+    _, triples, counts = _numbered(sliding(tokens, 3)[places - 2])
+    first_texts = np.full(len(counts), len(sizes), np.int32)
+    np.minimum.at(first_texts, triples, group_numbers(sizes).astype(np.int32))
+    return np.bincount(first_texts, minlength=len(sizes)) / sizes
 
 
 def _rows(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -100,25 +118,24 @@ class ClassModels:
     def fit(cls, texts: pa.Array, toxic: np.ndarray) -> ClassModels:
         """Count both models from texts of which some, but not all, are `toxic`."""
         tokens, stems, places, sizes = _tokens(texts)
-        keys_at = (
-            lambda at: combine(combine(tokens[at - 2], tokens[at - 1]), tokens[at]),
-            lambda at: combine(tokens[at - 1], tokens[at]),
-            lambda at: tokens[at],
-            lambda at: stems[at],
-        )
+
+        def keys_at(at: np.ndarray, length: int) -> np.ndarray:
+            return reduce(combine, [tokens[at - back] for back in reversed(range(length))]) if length else stems[at]
+
         # Each distinct expression gives one count to the next shorter one, split as the classes share it.
         toxic_part, counted = np.repeat(toxic, sizes), []
-        for key_at in keys_at:
-            keys, shorter, counts = np.unique(key_at(places), return_inverse=True, return_counts=True)
-            examples = np.empty(len(keys), np.int32)
+        for length in (3, 2, 1, 0):
+            keys, shorter, counts = _numbered(np.concatenate([keys_at(at, length) for at in np.array_split(places, 8)]))
+            examples, toxic_counts = np.empty(len(keys), np.int32), np.zeros(len(keys), np.float32)
             examples[shorter] = places
-            places, toxic_part = examples, (np.bincount(shorter, toxic_part) / counts).astype(np.float32)
-            if key_at is not keys_at[0]:
-                counted.append((keys, counts.astype(np.int32), toxic_part, places, shorter.astype(np.int32)))
+            np.add.at(toxic_counts, shorter, toxic_part.astype(np.float32))
+            places, toxic_part = examples, toxic_counts / counts.astype(np.float32)
+            if length < 3:
+                counted.append((keys, counts, toxic_counts, places, shorter))
 
         levels, rates, shorter = [], np.ones((2, 1), np.float32), np.zeros(len(keys), np.int32)
-        for keys, counts, toxic_part, places, from_longer in reversed(counted):
-            rates, shorter = _class_rates(counts, toxic_part * counts, rates[:, shorter]), from_longer
+        for keys, counts, toxic_counts, places, from_longer in reversed(counted):
+            rates, shorter = _class_rates(counts, toxic_counts, rates[:, shorter]), from_longer
             contexts = _rows(levels[1].keys, tokens[places - 1]) if len(levels) == 2 else np.zeros(len(keys), int)
             levels.append(_Level.of(keys, counts, rates, contexts, len(levels[1].keys) if len(levels) == 2 else 1))
         return cls(*levels)
