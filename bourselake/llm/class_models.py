@@ -72,7 +72,11 @@ def _rows(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Level:
-    """One order of both models. The arrays have a row per class, and a last column of zeros for unseen keys."""
+    """One order of both models.
+
+    The discounted counts and the contexts' totals have a row per class, while the mass that a context frees for
+    backing off is shared. Each ends in a zero, for unseen keys.
+    """
 
     keys: np.ndarray
     kept: np.ndarray
@@ -83,14 +87,13 @@ class _Level:
     def of(cls, keys: np.ndarray, counts: np.ndarray, rates: np.ndarray, contexts: np.ndarray, n_contexts: int):
         discounts = estimate_discounts([np.sum(counts == count) for count in (1, 2, 3, 4)])
         taken = discount_of(counts, discounts)
-        total = [np.bincount(contexts, counts * own, n_contexts + 1) for own in rates]
-        freed = [np.bincount(contexts, taken * own, n_contexts + 1) for own in rates]
-        kept = np.pad(rates * (counts - taken).astype(np.float32), ((0, 0), (0, 1)))
-        return cls(keys, kept, np.array(total, np.float32), np.array(freed, np.float32))
+        kept = rates * (counts - taken).astype(np.float32)
+        freed = np.bincount(contexts, taken, n_contexts + 1)
+        total = [freed + np.bincount(contexts, own, n_contexts + 1) for own in kept]
+        return cls(keys, np.pad(kept, ((0, 0), (0, 1))), np.array(total, np.float32), freed.astype(np.float32))
 
     def probabilities(self, rows: np.ndarray, contexts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        total, freed = self.total.take(contexts, axis=1), self.freed.take(contexts, axis=1)
-        return interpolate(self.kept.take(rows, axis=1), total, freed, lower)
+        return interpolate(self.kept.take(rows, axis=1), self.total.take(contexts, axis=1), self.freed[contexts], lower)
 
 
 def _class_rates(counts: np.ndarray, toxic: np.ndarray, inherited: np.ndarray) -> np.ndarray:
