@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from bourselake.llm.arrays import find_sorted, group_numbers, ranges, runs
+from bourselake.llm.arrays import find_sorted, group_numbers, offsets_of, ranges, runs
 
 BLOCK_DOCUMENTS = 64
 
@@ -37,12 +37,21 @@ class Queries:
     floors: np.ndarray
 
 
+def _document_order(terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Order documents by their most frequent term and then from the longest down, so that a block's are alike."""
+    filled = np.flatnonzero(sizes)
+    starts, leading = offsets_of(sizes)[filled], np.zeros(len(sizes), terms.dtype)
+    heaviest = np.flatnonzero(weights == np.repeat(np.maximum.reduceat(weights, starts), sizes[filled]))
+    leading[filled] = terms[heaviest[np.searchsorted(heaviest, starts)]]
+    return np.lexsort((-sizes, leading))
+
+
 class BlockMaxIndex:
-    """Posting lists over documents that are numbered from the longest down, which keeps a block's weights alike."""
+    """Posting lists over documents that are numbered so as to keep the blocks' maxima low."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray):
         """Index documents, of which each has the next `sizes[d]` of `terms` with their `weights`."""
-        self.documents = np.argsort(-sizes, kind="stable")
+        self.documents = _document_order(terms, weights, sizes)
         self.n_blocks = -(-len(sizes) // BLOCK_DOCUMENTS)
         order = np.argsort(terms)
         self.holders, self.weights = np.repeat(np.argsort(self.documents), sizes)[order], weights[order]

@@ -56,6 +56,11 @@ def test_blocks_whose_maxima_cannot_reach_the_threshold_are_not_read():
     assert (documents.tolist(), scores.tolist(), index.blocks_read, index.n_blocks) == ([0, 5000], [2, 3], 2, 100)
 
 
+def test_a_shard_of_wordless_documents_has_no_hits():
+    index = BlockMaxIndex(np.empty(0, np.int64), np.empty(0), np.zeros(3, int))
+    assert index.search(Queries(np.array([7]), np.ones(1), np.ones(1, int), np.zeros(1)), k=2)[1].tolist() == []
+
+
 def test_nothing_is_found_in_an_empty_table(spark):
     assert search_top_k(frame(spark, []), frame(spark, [(1, "a")], ("query_id", "text"))).collect() == []
 
