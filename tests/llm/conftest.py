@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from bourselake.llm import exchange
@@ -14,3 +16,13 @@ def tiny_portions(spark, monkeypatch):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.fixture(scope="session")
+def odd_corpus_dir(sample_dir, tmp_path_factory) -> str:
+    """The sample's documents, with made-up ones that are null, blank, or spaced and cased in unusual ways."""
+    folder, docs = tmp_path_factory.mktemp("odd-corpus"), pq.read_table(f"{sample_dir}/documents.parquet")
+    texts = [None, "", " \t\r\n", "\x0bÀ\x0c à\u00a0b\x1f \x01", "MIT\u00a0License mit_license", "again " * 45] * 2
+    odd = pa.Table.from_pylist([{"doc_id": -number, "text": text} for number, text in enumerate(texts, 1)], docs.schema)
+    pq.write_table(pa.concat_tables([docs, odd]), folder / "documents.parquet")
+    return str(folder)

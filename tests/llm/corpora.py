@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import zlib
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 # Names that the operators use for their own working columns.
-CLASHING_COLUMNS = ("_result", "_row_key", "_place", "_spans", "_lot", "_cut", "owner", "key", "root", "tokens", "a.b")
+CLASHING_COLUMNS = (
+    "_result", "_row_key", "_place", "_spans", "_lot", "_cut", "_salt", "owner", "key", "root", "tokens", "a.b"
+)
 
 
 def frame(spark, rows, columns=("doc_id", "text"), partitions=3):
@@ -50,8 +53,8 @@ def edited(rng: random.Random, words: list[str], n_edits: int) -> list[str]:
 def sample_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-    for name in ("documents", "pages", "labels"):
-        database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path)).create_view(path.stem)
     return database
 
 

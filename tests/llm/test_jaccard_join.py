@@ -108,6 +108,6 @@ def test_an_empty_table_has_no_groups(spark):
     assert similar_groups(frame(spark, [])).collect() == []
 
 
-def test_the_sample_matches_its_statement(spark, sample_dir):
-    expected = sample_database(sample_dir).sql(queries.statement("ngram_jaccard_groups")).fetchall()
-    assert tuples(queries.ngram_jaccard_groups(spark, sample_dir).collect()) == tuples(expected)
+def test_the_sample_matches_its_statement(spark, odd_corpus_dir):
+    expected = sample_database(odd_corpus_dir).sql(queries.statement("ngram_jaccard_groups")).fetchall()
+    assert tuples(queries.ngram_jaccard_groups(spark, odd_corpus_dir).collect()) == tuples(expected)

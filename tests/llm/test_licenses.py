@@ -55,8 +55,8 @@ def test_an_empty_table_has_no_findings(spark):
     assert scan_licenses(frame(spark, [])).collect() == []
 
 
-def test_the_sample_matches_its_statement(spark, sample_dir):
-    expected = sample_database(sample_dir).sql(queries.statement("base_license_notices"))
-    found = queries.license_report(spark, sample_dir).collect()
+def test_the_sample_matches_its_statement(spark, odd_corpus_dir):
+    expected = sample_database(odd_corpus_dir).sql(queries.statement("base_license_notices"))
+    found = queries.license_report(spark, odd_corpus_dir).collect()
     assert tuples(row[:6] for row in found) == tuples(expected.fetchall())
     assert {row.labels for row in found if row.base_labels == "cc-by"} == {"cc-by,cc-by-nc"}

@@ -99,9 +99,9 @@ def test_a_model_of_nothing_knows_no_token(spark):
     assert score_texts(frame(spark, []), model).collect() == []
 
 
-def test_the_sample_matches_its_statement_and_beats_plain_counts(spark, sample_dir):
-    expected = sorted(sample_database(sample_dir).sql(queries.statement("unigram_base_scores")).fetchall())
-    rows = sorted(queries.language_model_scores(spark, sample_dir).collect())
+def test_the_sample_matches_its_statement_and_beats_plain_counts(spark, odd_corpus_dir):
+    expected = sorted(sample_database(odd_corpus_dir).sql(queries.statement("unigram_base_scores")).fetchall())
+    rows = sorted(queries.language_model_scores(spark, odd_corpus_dir).collect())
     assert [row[:5] for row in rows] == [row[:5] for row in expected]
     assert [row.base_score for row in rows] == pytest.approx([row[5] for row in expected], rel=1e-9)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

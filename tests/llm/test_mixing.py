@@ -37,7 +37,7 @@ def corpus():
 
 
 @pytest.mark.parametrize("budget", [None, 5000])
-def test_each_source_gets_its_share_in_whole_epochs_and_a_part(spark, corpus, budget):
+def test_each_source_gets_its_share_in_whole_epochs_and_a_part(spark, without_broadcasts, corpus, budget):
     mixture = mix_sources(with_clashes(frame(spark, corpus, COLUMNS)), MixTarget(budget=budget))
     rows, sources = mixture.rows.collect(), {row.source: row for row in mixture.sources.collect()}
     assert set(sources) == {row.source for row in rows} == {"web", "books", "code", None}

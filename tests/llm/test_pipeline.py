@@ -26,7 +26,7 @@ def data_dir(tmp_path_factory):
     words = {doc_id: prose(rng, 150) for doc_id in range(300)}
     for doc_id in TOXIC:
         words[doc_id][::40] = ["dolt"] * 4
-    words |= {COPY: words[1], NEAR_COPY: edited(rng, words[2], 1), ONLY_A_QUOTE: words[3][:60], EMPTY: []}
+    words |= {COPY: words[1], NEAR_COPY: edited(rng, words[2], 1), ONLY_A_QUOTE: words[5][:60], EMPTY: []}
     words |= {QUOTING: ["before", *words[3][:60], "after"], None: prose(rng, 40), LONG: prose(rng, 30_000)}
     texts = [*((doc_id, " ".join(own)) for doc_id, own in words.items()), (NULL, None)]
     rows = [

@@ -78,6 +78,6 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
 
-def test_the_sample_matches_its_statement(spark, sample_dir):
-    expected = sample_database(sample_dir).sql(queries.statement("repeated_passage_removal")).fetchall()
-    assert tuples(queries.repeated_passage_removal(spark, sample_dir).collect()) == tuples(expected)
+def test_the_sample_matches_its_statement(spark, odd_corpus_dir):
+    expected = sample_database(odd_corpus_dir).sql(queries.statement("repeated_passage_removal")).fetchall()
+    assert tuples(queries.repeated_passage_removal(spark, odd_corpus_dir).collect()) == tuples(expected)
