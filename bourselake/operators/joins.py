@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -39,9 +40,10 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, s
     """
     if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(lookup, list(keys), how)
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = f"_salt_{uuid4().hex[:8]}"
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS {salt}")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {salt}")
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def look_up_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw feeds come as very many small files, so a task should take more of them.
     "spark.sql.files.openCostInBytes": "1m",
+    # A daily table has a folder per date, and a year of them is listed faster than a listing job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A load is many short steps that repeat in every batch, so keep their generated code, in one cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
