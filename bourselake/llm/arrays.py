@@ -53,6 +53,16 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct keys, each key's number among them, and their counts. The keys are sorted in place."""
+    order = np.argsort(keys).astype(np.int32)
+    keys.sort()
+    begins = np.append(True, keys[1:] != keys[:-1])
+    in_order, numbers = np.cumsum(begins, dtype=np.int32) - 1, np.empty_like(order)
+    numbers[order] = in_order
+    return keys[begins], numbers, np.bincount(in_order).astype(np.int32)
+
+
 def tally_within(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the sorted distinct values of each group, how often each occurs, and how many each group has."""
     values, offsets = values.copy(), offsets_of(sizes).tolist()

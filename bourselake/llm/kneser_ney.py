@@ -35,8 +35,8 @@ def estimate_discounts(count_of_counts: Sequence[int]) -> tuple[float, ...]:
 
 
 def discount_of(counts: np.ndarray, discounts: Sequence[float]) -> np.ndarray:
-    """Return what is taken from each count; a fractional count gets a discount between those of its neighbours."""
-    return np.interp(counts, (0, 1, 2, 3), (0, *discounts))
+    """Return what is taken from each count."""
+    return np.take((0, *discounts), counts, mode="clip")
 
 
 def interpolate(kept: np.ndarray, total: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> np.ndarray:

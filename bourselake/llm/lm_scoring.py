@@ -8,15 +8,16 @@ shard that it answers for, and the counts come back. Both ways give the same sco
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.llm.arrays import find_sorted, offsets_of
+from bourselake.llm.arrays import find_sorted, numbered, offsets_of
 from bourselake.llm.exchange import PACKED, Portions, pack, records, reduce_buckets, unpack
-from bourselake.llm.frames import CHUNK_BYTES, arrow_schema, steps_over, text_bytes, unused_name, with_computed
+from bourselake.llm.frames import arrow_schema, chunks, steps_over, text_bytes, unused_name, with_computed
 from bourselake.llm.kneser_ney import discount_of, interpolate, padded_tokens
 from bourselake.llm.ngram_model import NgramModel
 from bourselake.llm.shared_files import is_mounted
@@ -24,29 +25,35 @@ from bourselake.llm.words import LOWER_CASE, Words
 
 MAPPED_MODEL_BYTES = 16 << 30
 
+# Texts are scored in groups of about this size, each of which visits every shard.
+_GROUP_BYTES = 4 << 20
+
 _SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double, perplexity double"
 _REQUEST = np.dtype([("key", "<u8"), ("group", "<u4")])
 _ANSWER = np.dtype([("key", "<u8"), ("counts", "<i8", (4,))])
 
 
-def _needed_keys(model: NgramModel, words: Words) -> dict[str, np.ndarray]:
-    """Return for each table the key that each token needs from it."""
+def _needed_keys(model: NgramModel, words: Words) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Return for each table the sorted distinct keys that the texts need from it, and which of them each token does."""
     tokens, places = padded_tokens(words, model.order)
-    history = [tokens[places - back] for back in reversed(range(model.order))]
-    keys = dict.fromkeys(("tokens", "grams_1"), history[-1])
+    history = [tokens.take(places - back) for back in reversed(range(model.order))]
+    distinct, numbers, _ = numbered(tokens)
+    needed = dict.fromkeys(("tokens", "grams_1"), (distinct, numbers.take(places)))
     for n in range(2, model.order + 1):
-        keys |= {f"grams_{n}": model.gram_keys(history[-n:]), f"contexts_{n}": model.context_keys(history[-n:])}
-    return keys
+        needed[f"grams_{n}"] = numbered(model.gram_keys(history[-n:]))[:2]
+        contexts = numbered(model.context_keys(history[-n:])) if n > 2 else (distinct, numbers.take(places - 1))
+        needed[f"contexts_{n}"] = contexts[:2]
+    return needed
 
 
 def _score(model: NgramModel, texts: pa.Array, look_up: Callable[[str, np.ndarray], np.ndarray]) -> dict:
     """Score texts, given a way to get a table's counts for sorted distinct keys."""
     words = Words(texts, LOWER_CASE)
-    keys = _needed_keys(model, words)
+    needed = _needed_keys(model, words)
 
     def counts_of(table: str) -> tuple[np.ndarray, np.ndarray]:
-        distinct, places = np.unique(keys[table], return_inverse=True)
-        return look_up(table, distinct), places
+        keys, places = needed.pop(table)
+        return look_up(table, keys), places
 
     probabilities = 1 / (model.vocabulary + 1)
     for n, discounts in enumerate(model.discounts, 1):
@@ -75,8 +82,7 @@ def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
 
     def ask(key, group):
         requests = []
-        for table, needed in _needed_keys(model, Words(group["text"], LOWER_CASE)).items():
-            keys = np.unique(needed, return_counts=True)[0]
+        for table, (keys, _) in _needed_keys(model, Words(group["text"], LOWER_CASE)).items():
             asked = records(_REQUEST, key=keys, group=key[0].as_py())
             requests.append(pack(table, model.tables[table].shard_of(keys), asked))
         return pa.Table.from_batches(requests, packed_schema)
@@ -117,10 +123,10 @@ def score_texts(docs: DataFrame, model: NgramModel, mapped_model_bytes: int = MA
         def score(chunk: pa.RecordBatch) -> dict:
             return _score(model, chunk["text"], lambda table, keys: model.tables[table].look_up(keys))
 
-        return with_computed(docs, {"text": F.col("text")}, score, _SCORES)
+        return with_computed(docs, {"text": F.col("text")}, score, _SCORES, partial(chunks, chunk_bytes=_GROUP_BYTES))
 
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    group = F.pmod(F.xxhash64("digest"), F.lit(text_bytes(docs) // CHUNK_BYTES + 1))
+    group = F.pmod(F.xxhash64("digest"), F.lit(text_bytes(docs) // _GROUP_BYTES + 1))
     with steps_over(docs, "scoring") as steps:
         texts = docs.select(digest.alias("digest"), "text").dropDuplicates(["digest"]).withColumn("group", group)
         scores = steps.result(_score_by_requests(steps.table(texts), model))
