@@ -10,15 +10,17 @@ All counts are continuation counts, so a line or a passage counts once however m
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from bourselake.llm.arrays import combine, find_sorted, group_numbers, offsets_of
+from bourselake.llm.arrays import combine, find_sorted, group_numbers, numbered, offsets_of
 from bourselake.llm.frames import chunks
-from bourselake.llm.kneser_ney import BEGIN, discount_of, estimate_discounts, interpolate, padded_tokens
+from bourselake.llm.kneser_ney import BEGIN, END, discount_of, estimate_discounts, interpolate, padded_tokens
 from bourselake.llm.words import ALPHANUMERIC, Words, sliding, utf8
 
 STEM_BYTES = 5
@@ -39,23 +41,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         words.ends = np.minimum(words.ends, words.starts + STEM_BYTES)
         parts.append((tokens, padded_tokens(words, 3)[0], words.counts + 1))
     tokens, stems, sizes = map(np.concatenate, zip(*parts))
-    return tokens, stems, np.flatnonzero(tokens != BEGIN).astype(np.int32), sizes
-
-
-def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the distinct keys, each key's number among them, and their counts, in half the memory of `np.unique`."""
-    order = np.argsort(keys).astype(np.int32)
-    keys.sort()
-    begins = np.append(True, keys[1:] != keys[:-1])
-    numbers = np.empty_like(order)
-    numbers[order] = np.cumsum(begins, dtype=np.int32) - 1
-    return keys[begins], numbers, np.bincount(numbers).astype(np.int32)
+    places = np.flatnonzero(tokens != BEGIN).astype(np.int32)
+    # With one mark for both ends of a text, every context is a word of the vocabulary.
+    stems[tokens == BEGIN] = END
+    tokens[tokens == BEGIN] = END
+    return tokens, stems, places, sizes
 
 
 def novelty(texts: pa.Array) -> np.ndarray:
     """Return the share of each text's word triples that occur there for the first time."""
     tokens, _, places, sizes = _tokens(texts)
-    _, triples, counts = _numbered(sliding(tokens, 3)[places - 2])
+    _, triples, counts = numbered(sliding(tokens, 3)[places - 2])
     first_texts = np.full(len(counts), len(sizes), np.int32)
     np.minimum.at(first_texts, triples, group_numbers(sizes).astype(np.int32))
     return np.bincount(first_texts, minlength=len(sizes)) / sizes
@@ -96,8 +92,34 @@ class _Level:
         return interpolate(self.kept.take(rows, axis=1), self.total.take(contexts, axis=1), self.freed[contexts], lower)
 
 
-def _class_rates(counts: np.ndarray, toxic: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-    """Return by what factor each class uses each expression, given its shared count and the toxic part of that."""
+class _Counts(NamedTuple):
+    """The distinct expressions of one length: how many longer ones end in each, the toxic part of that, and a place.
+
+    `suffixes` has for each of the longer expressions the number of the one that it ends in.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    toxic: np.ndarray
+    places: np.ndarray
+    suffixes: np.ndarray
+
+    @classmethod
+    def of(cls, keys_at: Callable[[np.ndarray], np.ndarray], places: np.ndarray, toxic_parts: np.ndarray) -> _Counts:
+        keys, suffixes, counts = numbered(np.concatenate([keys_at(part) for part in np.array_split(places, 8)]))
+        examples, toxic = np.empty(len(keys), np.int32), np.zeros(len(keys), np.float32)
+        examples[suffixes] = places
+        np.add.at(toxic, suffixes, toxic_parts.astype(np.float32))
+        return cls(keys, counts, toxic, examples, suffixes)
+
+    def continued(self, keys_at: Callable[[np.ndarray], np.ndarray]) -> _Counts:
+        """Let each expression give one count to the next shorter one, split as the classes share it."""
+        return _Counts.of(keys_at, self.places, self.toxic / self.counts.astype(np.float32))
+
+
+def _class_rates(expressions: _Counts, inherited: np.ndarray) -> np.ndarray:
+    """Return by what factor each class uses each expression: its own if it is telling, else the inherited one."""
+    counts, toxic = expressions.counts, expressions.toxic
     shares = np.array([[1 - toxic.sum() / counts.sum()], [toxic.sum() / counts.sum()]])
     tested = np.flatnonzero(counts > 1)
     seen, expected = np.stack([counts[tested] - toxic[tested], toxic[tested]]).clip(1e-9), shares * counts[tested]
@@ -120,34 +142,26 @@ class ClassModels:
     @classmethod
     def fit(cls, texts: pa.Array, toxic: np.ndarray) -> ClassModels:
         """Count both models from texts of which some, but not all, are `toxic`."""
-        tokens, stems, places, sizes = _tokens(texts)
-
-        def keys_at(at: np.ndarray, length: int) -> np.ndarray:
-            return reduce(combine, [tokens[at - back] for back in reversed(range(length))]) if length else stems[at]
-
-        # Each distinct expression gives one count to the next shorter one, split as the classes share it.
-        toxic_part, counted = np.repeat(toxic, sizes), []
-        for length in (3, 2, 1, 0):
-            keys, shorter, counts = _numbered(np.concatenate([keys_at(at, length) for at in np.array_split(places, 8)]))
-            examples, toxic_counts = np.empty(len(keys), np.int32), np.zeros(len(keys), np.float32)
-            examples[shorter] = places
-            np.add.at(toxic_counts, shorter, toxic_part.astype(np.float32))
-            places, toxic_part = examples, toxic_counts / counts.astype(np.float32)
-            if length < 3:
-                counted.append((keys, counts, toxic_counts, places, shorter))
-
-        levels, rates, shorter = [], np.ones((2, 1), np.float32), np.zeros(len(keys), np.int32)
-        for keys, counts, toxic_counts, places, from_longer in reversed(counted):
-            rates, shorter = _class_rates(counts, toxic_counts, rates[:, shorter]), from_longer
-            contexts = _rows(levels[1].keys, tokens[places - 1]) if len(levels) == 2 else np.zeros(len(keys), int)
-            levels.append(_Level.of(keys, counts, rates, contexts, len(levels[1].keys) if len(levels) == 2 else 1))
-        return cls(*levels)
+        tokens, token_stems, places, sizes = _tokens(texts)
+
+        def ending_at(length: int) -> Callable[[np.ndarray], np.ndarray]:
+            return lambda at: reduce(combine, [tokens[at - back] for back in reversed(range(length))])
+
+        pairs = _Counts.of(ending_at(3), places, np.repeat(toxic, sizes)).continued(ending_at(2))
+        words = pairs.continued(ending_at(1))
+        stems = words.continued(token_stems.take)
+        stem_rates = _class_rates(stems, np.ones((2, len(stems.keys)), np.float32))
+        word_rates = _class_rates(words, stem_rates[:, stems.suffixes])
+        pair_rates = _class_rates(pairs, word_rates[:, words.suffixes])
+        first_words = _rows(words.keys, tokens[pairs.places - 1])
+        return cls(
+            _Level.of(stems.keys, stems.counts, stem_rates, np.zeros(len(stems.keys), int), 1),
+            _Level.of(words.keys, words.counts, word_rates, np.zeros(len(words.keys), int), 1),
+            _Level.of(pairs.keys, pairs.counts, pair_rates, first_words, len(words.keys)),
+        )
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the texts' log-likelihoods as ordinary (row 0) and as toxic (row 1), and their numbers of tokens.
-
-        After an unknown word, the models predict as at the beginning of a text.
-        """
+        """Return the texts' log-likelihoods as ordinary (row 0) and as toxic (row 1), and their numbers of tokens."""
         tokens, stems, places, sizes = _tokens(texts)
         distinct, numbers = np.unique(tokens, return_inverse=True)
         their_stems = np.empty_like(distinct)

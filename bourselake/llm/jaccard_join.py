@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import as_lists
@@ -44,7 +44,7 @@ class _Join:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
         self.width, self.threshold, self.steps = width, Fraction(threshold).limit_denominator(10**6), steps
-        self.blocks = f"cast(ceil(sum(weight) / {block_weight}) AS int)"
+        self.block_weight = block_weight
         docs = docs.selectExpr("cast(doc_id AS bigint) AS doc_id", f"{_ROW_KEY} AS row_key", "text")
         self.rows = steps.table(self._describe(docs))
         self.pools = steps.table(self._pool(steps.table(self._suspects(docs))))
@@ -110,7 +110,8 @@ class _Join:
             roots, groups = np.unique(tile["root"].to_numpy(), return_inverse=True)
             before, links = groups.copy(), []
             sets = ShingleSets.of(tile["text"].chunk(0), width)
-            for probe, partner, common in verified_links(sets, threshold, n_probes, n_probes % len(tile), groups):
+            first_partner = n_probes if n_probes < len(tile) else 0
+            for probe, partner, common in verified_links(sets, threshold, n_probes, first_partner, groups):
                 low, high = sorted((groups[probe], groups[partner]))
                 if spanning:
                     groups[groups == high] = low
@@ -122,13 +123,16 @@ class _Join:
         with_texts = tiles.join(self.texts, "set_id").select("pool", "row", "column", "probe", "root", "text")
         return with_texts.groupBy("pool", "row", "column").applyInArrow(verify, _LINKS)
 
+    def _blocks(self, weight: str) -> Column:
+        return F.ceil(F.sum(F.expr(weight)) / self.block_weight).cast("int")
+
     def _all_tiles(self, members: DataFrame) -> DataFrame:
         """Deal sets into tiles so that each `stray` one meets every other set of its pool exactly once."""
         sized = with_group_totals(
             members,
             ["pool"],
-            F.expr(self.blocks.replace("weight", "if(stray, weight, 0)")).alias("stray_blocks"),
-            F.expr(self.blocks.replace("weight", "if(stray, 0, weight)")).alias("other_blocks"),
+            self._blocks("if(stray, weight, 0)").alias("stray_blocks"),
+            self._blocks("if(stray, 0, weight)").alias("other_blocks"),
         )
         block = "if(stray, pmod(hash(set_id), stray_blocks), stray_blocks + pmod(hash(set_id), other_blocks))"
         met = "explode(sequence(0, stray_blocks + if(stray, other_blocks, 0) - 1))"
@@ -150,7 +154,7 @@ class _Join:
         group of near copies together in linear time. Only the sets then left outside the pool's largest component
         have to meet all others.
         """
-        pools = self.steps.table(with_group_totals(self.pools, ["pool"], F.expr(self.blocks).alias("blocks")))
+        pools = self.steps.table(with_group_totals(self.pools, ["pool"], self._blocks("weight").alias("blocks")))
         within_blocks = pools.selectExpr("*", "explode(sequence(1, least(blocks, 2))) AS row").selectExpr(
             "*", "pmod(xxhash64(pool, row, set_id), blocks) AS column", "true AS probe", "set_id AS root"
         )
