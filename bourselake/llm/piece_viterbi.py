@@ -11,16 +11,23 @@ Tokenization", 2023). So there a step scores 0 if it may follow the best path be
 from __future__ import annotations
 
 import math
-import re
+import sys
 from array import array
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from bourselake.llm.arrays import offsets_of
 from bourselake.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 # How far below the worst piece SentencePiece scores a character that no piece covers.
 _UNKNOWN_PENALTY = 10.0
 
-# A task remembers at most this many segments and as many pairs of pieces, each of at most this many characters.
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 400_000, 64
+# A task remembers at most this many segments and as many pairs of pieces, each of at most this length.
+_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 600_000, 256
+
+_SPACE, _LETTER, _OTHER = range(3)
 
 
 class _Memo(dict):
@@ -61,23 +68,23 @@ class Automaton:
         return self.moves[state].get(character, 0)
 
 
-def _segment_pattern(pieces: list[str]) -> re.Pattern:
-    """Return a pattern that cuts text only where no piece can cross, so that every path passes there.
+def _character_classes(pieces: list[str]) -> np.ndarray:
+    """Class all code points such that a piece changes class only after the spaces that it starts with.
 
-    That is before a space, and between the characters that pieces connect with the letter "e" and all others.
+    Every path passes through any other change of class, so text can be cut there and equal segments searched once.
+    Letters are the characters that pieces connect with "e".
     """
-    stems = [set(piece.lstrip(SPACE_MARK)) for piece in pieces]
-    if any(SPACE_MARK in stem for stem in stems):
-        return re.compile("(?s).+")
-    letters = {"e"}
-    while reached := [stem for stem in stems if stem & letters and not stem <= letters]:
-        letters.update(*reached)
-    listed = re.escape("".join(sorted(letters)))
-    return re.compile(f"{SPACE_MARK}*+(?:[{listed}]+|[^{SPACE_MARK}{listed}]+)|{SPACE_MARK}+")
+    classes, stems = np.full(sys.maxunicode + 1, _OTHER, np.uint8), [set(piece.lstrip(SPACE_MARK)) for piece in pieces]
+    if not any(SPACE_MARK in stem for stem in stems):
+        letters = {"e"}
+        while reached := [stem for stem in stems if stem & letters and not stem <= letters]:
+            letters.update(*reached)
+        classes[list(map(ord, letters))], classes[ord(SPACE_MARK)] = _LETTER, _SPACE
+    return classes
 
 
 class Segmenter:
-    """Turns normalised text into ids, as packed 32-bit integers."""
+    """Turns normalised text into ids."""
 
     def __init__(self, model: PieceModel):
         numbered = list(enumerate(zip(model.pieces, model.types)))
@@ -86,19 +93,28 @@ class Segmenter:
         self.byte_ids = {int(piece[3:5], 16): number for number, (piece, kind) in numbered if kind == BYTE}
         self.unknown_id, self.unknown_score = model.types.index(UNKNOWN), min(self.scores.values()) - _UNKNOWN_PENALTY
         self.automaton, self.merges = Automaton(list(self.ids)), model.model_type == BPE
-        self.segments = _segment_pattern(list(self.ids))
+        self.classes = _character_classes(list(self.ids))
         self._encoded, self._histories = _Memo(self._encode_segment), _Memo(self._history)
         self._may_follow = _Memo(self._stay_apart)
         # The last segment searched, with the state, the best score and the last piece after each of its characters.
         self._searched, self._states, self._best, self._last = "", [0], array("f", [0.0]), [""]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Return the ids of whole texts. New segments are searched in sorted order, in which they share the most."""
-        segments, encoded = list(map(self.segments.findall, texts)), self._encoded
-        distinct = set().union(*segments)
-        ids = {segment: encoded[segment] for segment in distinct if segment in encoded}
-        ids |= {segment: encoded[segment] for segment in sorted(distinct.difference(ids))}
-        return [b"".join(map(ids.__getitem__, own)) for own in segments]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of all texts, end to end, and how many each has."""
+        characters = "".join(texts).encode("utf-32-le")
+        classes, text_starts = self.classes.take(np.frombuffer(characters, "<i4")), offsets_of(list(map(len, texts)))
+        begins = np.ones(len(classes) + 1, bool)
+        begins[1:-1] = (classes[1:] != classes[:-1]) & (classes[:-1] != _SPACE)
+        begins[text_starts] = True
+        cuts = np.flatnonzero(begins)
+        buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(characters)]
+        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        # In sorted order, a new segment shares the most with the one searched before it.
+        order = pc.sort_indices(segments.dictionary).to_numpy()
+        encoded = pa.array(map(self._encoded.__getitem__, segments.dictionary.take(order).to_pylist()), pa.binary())
+        ids = encoded.take(np.argsort(order).take(segments.indices.to_numpy()))
+        ends = offsets_of(pc.binary_length(ids).to_numpy() // 4)[np.searchsorted(cuts, text_starts)]
+        return np.frombuffer(ids.buffers()[2], np.int32, ends[-1]), np.diff(ends)
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
         """Replay the merges that make a piece: its first and last symbol before each, and the merge's score.
@@ -165,7 +181,8 @@ class Segmenter:
             last.append(choice)
         return last
 
-    def _encode_segment(self, text: str) -> bytes:
+    def _encode_segment(self, characters: bytes) -> bytes:
+        text = characters.decode("utf-32-le")
         last, end, ids = self._last_pieces(text), len(text), array("i")
         while end:
             piece = last[end]

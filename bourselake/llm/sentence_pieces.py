@@ -60,8 +60,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(chunk: pa.RecordBatch) -> dict:
         texts = utf8(chunk["text"])
-        packed = segmenter.encode(_normalized(model, [text.decode(errors="replace") for text in texts]))
-        ids, sizes = np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed])
+        ids, sizes = segmenter.encode(_normalized(model, [text.decode(errors="replace") for text in texts]))
         round_trip = [back == text for back, text in zip(decoder.decode(ids, sizes), texts)]
         return {"token_ids": as_lists(ids, sizes), "n_tokens": sizes, "round_trip": round_trip}
 

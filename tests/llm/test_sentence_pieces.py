@@ -34,7 +34,7 @@ def segmenter():
 @settings(deadline=None, max_examples=1000)
 @given(st.text(min_size=1) | st.text("aeinrst -=.\n*é", min_size=1, max_size=80) | st.text("-= ", min_size=1))
 def test_the_search_finds_the_encoding_that_merging_gives(library, segmenter, text):
-    assert memoryview(segmenter.encode([library.normalize(text)])[0]).cast("i").tolist() == library.encode(text)
+    assert segmenter.encode([library.normalize(text)])[0].tolist() == library.encode(text)
 
 
 def test_odd_and_long_texts_are_encoded_and_come_back(spark, library):
