@@ -68,7 +68,8 @@ def with_computed(
 
     result = unused_name(rows, "_result")
     arguments = F.struct(*(column.alias(name) for name, column in inputs.items()))
-    computed = rows.withColumn(result, F.arrow_udf(per_task, columns)(arguments))
+    # Spark would copy the call into a later filter on its result, but pushes no filter through a generator.
+    computed = rows.withColumn(result, F.explode(F.array(F.arrow_udf(per_task, columns)(arguments))))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
