@@ -27,6 +27,9 @@ from bourselake.storage.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# The formats that name the folders of a date column: one folder per day, or one per month.
+BY_DAY, BY_MONTH = "yyyy-MM-dd", "yyyy-MM"
+
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -90,8 +93,9 @@ class Snapshot:
 class Load(Snapshot):
     """Changes that are published together; `read` already sees them."""
 
-    def __init__(self, spark: SparkSession, folder: Folder):
+    def __init__(self, spark: SparkSession, folder: Folder, date_folders: str):
         super().__init__(spark, folder)
+        self._date_folders = date_folders
         self._used: dict[str, list[str]] = {}
         self._offered: dict[str, list[str]] = defaultdict(list)
 
@@ -110,8 +114,9 @@ class Load(Snapshot):
     def distribute(self, rows: DataFrame, tables: Sequence[Table]) -> None:
         """Add each row to the table named in its `table_name`, in one pass; the tables share a layout."""
         folder = f"load=x{uuid4().hex}"
-        writer = _clustered(tables[0], _own_columns(rows, tables)).write
-        writer.partitionBy("table_name", *tables[0].partition_by).parquet(f"{self._folder.path}/data/{folder}")
+        levels = _folder_levels(tables[0], tables[0].partition_by, self._date_folders)
+        writer = _laid_out(tables[0], _own_columns(rows, tables), levels).write
+        writer.partitionBy("table_name", *levels).parquet(f"{self._folder.path}/data/{folder}")
         for table in tables:
             self._add(table, self._partitions(table, folder))
 
@@ -180,13 +185,14 @@ class Load(Snapshot):
         self._offered[table.name].extend(paths)
 
     def _partitions(self, table: Table, load: str) -> list[str]:
-        pattern = "/".join(["data", load, f"table_name={table.name}", *(f"{name}=*" for name in table.partition_by)])
+        pattern = f"data/{load}/table_name={table.name}" + "/*=*" * len(table.partition_by)
         return [path.removeprefix("data/") for path in self._folder.matches(pattern)]
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         load = f"load=x{uuid4().hex}"
-        writer = _clustered(table, conform(rows, table.columns)).write
-        writer.partitionBy(*table.partition_by).parquet(f"{self._folder.path}/data/{load}/table_name={table.name}")
+        levels = _folder_levels(table, table.partition_by, self._date_folders)
+        writer = _laid_out(table, conform(rows, table.columns), levels).write
+        writer.partitionBy(*levels).parquet(f"{self._folder.path}/data/{load}/table_name={table.name}")
         return self._partitions(table, load)
 
     def _detach(self, table: Table, keys: DataFrame) -> DataFrame | None:
@@ -196,7 +202,7 @@ class Load(Snapshot):
         """
         if not self.has(table):
             return None
-        partitions, key_range = _extent(keys, [name for name in table.partition_by if name in keys.columns])
+        partitions, key_range = _extent(table, keys)
         suspects = [path for path in self._paths(table) if all(names & set(path.split("/")) for names in partitions)]
         if key_range is None or not suspects:
             return None
@@ -208,17 +214,25 @@ class Load(Snapshot):
 
 
 class Warehouse:
-    """A folder of tables, each written by one load at a time."""
+    """A folder of tables, each written by one load at a time.
+
+    Tables that are partitioned by a date get a folder per day, so that reloading a date touches no other. Where days
+    are small, `date_folders=BY_MONTH` writes far fewer files, and a reload then rewrites a month. The two can be mixed.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, date_folders: str = BY_DAY):
         self.spark = spark
+        self._date_folders = date_folders
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """Return an empty warehouse in the shared scratch folder that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        """Return an empty warehouse in the shared scratch folder that lasts until the application ends.
+
+        Nobody reloads it day by day, so it has a folder per month.
+        """
+        return cls(spark, scratch_folder(spark, "warehouse"), BY_MONTH)
 
     def snapshot(self) -> Snapshot:
         """Return the current state, for reading several tables consistently."""
@@ -231,13 +245,22 @@ class Warehouse:
     @contextmanager
     def load(self, stream_batches: Mapping[str, int] | None = None) -> Iterator[Load]:
         """Collect changes and publish them, with a stream's batch number, when the block ends without error."""
-        load = Load(self.spark, self._folder)
+        load = Load(self.spark, self._folder, self._date_folders)
         yield load
         load.publish(stream_batches or {})
 
 
-def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance", *table.cluster_by) if table.cluster_by else rows
+def _folder_levels(table: Table, columns: Sequence[str], date_folders: str) -> dict[str, str]:
+    """Map the folder level of each of some partition columns to the expression that names its folders."""
+    return dict(
+        (f"{name}_period", f"date_format({name}, '{date_folders}')") if table.columns[name] == "date" else (name, name)
+        for name in columns
+    )
+
+
+def _laid_out(table: Table, rows: DataFrame, levels: Mapping[str, str]) -> DataFrame:
+    clustered = rows.hint("rebalance", *table.cluster_by) if table.cluster_by else rows
+    return clustered.selectExpr("*", *(f"{value} AS {level}" for level, value in levels.items() if value != level))
 
 
 def _own_columns(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -256,9 +279,14 @@ def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{name}" for name in names)), F.expr(condition), how)
 
 
-def _extent(keys: DataFrame, partition_by: Sequence[str]) -> tuple[list[set[str]], str | None]:
+def _extent(table: Table, keys: DataFrame) -> tuple[list[set[str]], str | None]:
     """Return the keys' folder names per partition column, and a condition that they meet; none without keys."""
-    folders = (f"collect_set(concat('{name}=', coalesce(string({name}), '{_NULL_FOLDER}')))" for name in partition_by)
+    known = [name for name in table.partition_by if name in keys.columns]
+    layouts = [_folder_levels(table, known, date_folders) for date_folders in (BY_DAY, BY_MONTH)]
+    folders = (
+        " || ".join(f"collect_set('{level}=' || coalesce(string({own[level]}), '{_NULL_FOLDER}'))" for own in layouts)
+        for level in layouts[0]
+    )
     bounds = (f"struct(min({name}), max({name}), any({name} IS NULL))" for name in keys.columns)
     count, *found = keys.selectExpr("count(*)", *bounds, *folders).first()
     conditions = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 
 from bourselake.functions.sql import exprs
 from bourselake.storage.scratch import materialize, scratch_folder
-from bourselake.storage.warehouse import ConcurrentLoadError, Table
+from bourselake.storage.warehouse import BY_DAY, BY_MONTH, ConcurrentLoadError, Table, Warehouse
 from tests.builders import frame, out_of_reach, tuples
 
 COLUMNS = {"kind": "string", "id": "int", "amount": "bigint"}
@@ -75,6 +76,16 @@ def test_a_merge_combines_new_rows_with_stored_ones_and_compaction_keeps_them(sp
     assert tuples(filled.read(AMOUNTS)) == [("a", None, 20), ("a", 1, 17), ("b", 1, 33), ("b", 2, 5)]
 
 
+def test_folders_of_days_and_of_months_can_be_mixed(spark, warehouse):
+    days = Table("days", {"day": "date", "amount": "int"}, key=("day",), partition_by=("day",))
+    first, second = date(2025, 1, 2), date(2025, 1, 3)
+    deliveries = [(BY_MONTH, [(first, 1), (second, 1), (None, 1)]), (BY_DAY, [(second, 2)]), (BY_MONTH, [(first, 3)])]
+    for date_folders, rows in deliveries:
+        with Warehouse(spark, warehouse.path, date_folders).load() as load:
+            load.upsert(days, frame(spark, "day date, amount int", rows))
+    assert tuples(warehouse.read(days)) == [(None, 1), (first, 3), (second, 2)]
+
+
 def test_one_pass_fills_several_tables(spark, warehouse):
     rows = amounts(spark, ("a", 1, 10), ("a", 2, -1)).selectExpr(
         "*", "'negative' AS note", "IF(amount > 0, 'amounts', 'others') AS table_name"
