@@ -32,6 +32,9 @@ SKIPPED_WORDS = (
     "y", "del", "al", "por", "con", "para", "se", "lo", "no",
 )
 
+# A pool is compared in blocks of about this many sets, so that a huge pool is spread over many tasks.
+BLOCK_SETS = 500
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once per row, however often the lambdas in `body` refer to it."""
@@ -120,11 +123,45 @@ def _pools(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     return steps.table(pooled.where("set_id <> pool").select("pool", "set_id").distinct())
 
 
-def fingerprint_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def _stray_links(members: DataFrame, sets: DataFrame, threshold: float, block_sets: int, steps: Steps) -> DataFrame:
+    """Return the pairs of roots that are linked through a set outside its pool's largest group.
+
+    A pool is cut into tiles, each a block of such strays against a block of all its sets. The comparison is the
+    condition of the join, so only links leave a tile.
+    """
+    layouts = steps.table(
+        members.groupBy("pool", "root")
+        .count()
+        .groupBy("pool")
+        .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("n_sets"))
+        .where("n_sets > largest.count")
+        .selectExpr(
+            "pool",
+            "largest.root AS largest",
+            f"ceil((n_sets - largest.count) / {block_sets}) AS n_rows",
+            f"ceil(n_sets / {block_sets}) AS n_columns",
+        )
+    )
+    signed = steps.table(members.join(layouts, "pool")).join(sets, "set_id")
+    strays = signed.where("root <> largest").selectExpr(
+        "pool", "pmod(hash(set_id), n_rows) AS row", "explode(sequence(0, n_columns - 1)) AS column",
+        "root AS stray_root", "signatures AS stray_signatures",
+    )
+    partners = signed.selectExpr(
+        "pool", "explode(sequence(0, n_rows - 1)) AS row", "pmod(hash(set_id), n_columns) AS column",
+        "root", "signatures", "root = largest AS settled",
+    )
+    alike = likeness(F.col("stray_signatures"), F.col("signatures"), threshold) >= threshold
+    met = strays.join(partners, ["pool", "row", "column"]).where(F.expr("settled OR stray_root < root") & alike)
+    return met.select("stray_root", "root")
+
+
+def fingerprint_groups(docs: DataFrame, threshold: float = 0.8, block_sets: int = BLOCK_SETS) -> DataFrame:
     """Return `doc_id` and `group_id`, the least id reachable through fingerprints of at least that likeness.
 
     Each set is first compared with the one that names its pool, which ties a group of near copies together in
-    linear time. Only the sets then left outside a pool's largest group are compared with the pool's other groups.
+    linear time. Only the sets then left outside a pool's largest group are compared with the pool's other groups,
+    in blocks of about `block_sets`, which changes no result.
 
     Every row is judged by its own text, whatever its id. Null and empty texts form one group, and a group in which
     all ids are null has a null `group_id`.
@@ -135,26 +172,14 @@ def fingerprint_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         rows = docs.select("doc_id", spot_signatures(F.col("text")).alias("signatures"))
         rows = steps.table(rows.withColumn("set_id", F.unhex(F.md5(fingerprint(F.col("signatures"))))))
         sets = steps.table(rows.drop("doc_id").dropDuplicates(["set_id"]))
-
-        def verified(pairs: DataFrame) -> DataFrame:
-            both = pairs.toDF("one", "other")
-            for end in ("one", "other"):
-                both = both.join(sets.selectExpr(f"set_id AS {end}", f"signatures AS {end}_set"), end)
-            alike = likeness(F.col("one_set"), F.col("other_set"), threshold) >= threshold
-            return both.where(alike).select("one", "other")
-
         pools = _pools(sets, Fraction(threshold).limit_denominator(10**6), steps)
-        components = connected_components(verified(pools), steps)
+        namesakes = sets.selectExpr("set_id AS pool", "signatures AS pool_signatures")
+        alike = likeness(F.col("signatures"), F.col("pool_signatures"), threshold) >= threshold
+        links = pools.join(sets, "set_id").join(namesakes, "pool").where(alike).select("pool", "set_id")
+        components = connected_components(links, steps)
         members = steps.table(with_roots(pools, "set_id", components))
-        largest = members.groupBy("pool", "root").count().groupBy("pool").agg(F.max(F.struct("count", "root")))
-        strays = members.join(largest.toDF("pool", "largest"), "pool").where("root <> largest.root")
-        open_pairs = (
-            steps.table(strays.selectExpr("pool", "set_id AS stray", "root AS stray_root"))
-            .join(members, "pool")
-            .where("root <> stray_root")
-            .selectExpr("least(stray, set_id)", "greatest(stray, set_id)")
-        )
-        components = connected_components(components.union(verified(open_pairs.distinct())), steps)
+        more = _stray_links(members, sets, threshold, block_sets, steps)
+        components = connected_components(components.union(more), steps)
         rooted = with_roots(rows.select("doc_id", "set_id"), "set_id", components)
         grouped = with_group_totals(rooted, ["root"], F.min("doc_id").alias("group_id"))
         return steps.result(grouped.select("doc_id", "group_id"))

@@ -6,10 +6,11 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from bourselake.llm.spot_signatures import (
-    ANCHORS, SKIPPED_WORDS, fingerprint, fingerprint_groups, likeness, spot_signatures,
+    ANCHORS, BLOCK_SETS, SKIPPED_WORDS, fingerprint, fingerprint_groups, likeness, spot_signatures,
 )
 from tests.llm.corpora import edited, frame, prose, tuples, with_clashes
 
@@ -55,18 +56,23 @@ def test_a_very_long_text_is_signed_to_its_end(spark):
     assert frame(spark, [(1, text)]).select(F.size(spot_signatures(F.col("text")))).first()[0] == 150_000
 
 
-def test_groups_match_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block_sets", [2, BLOCK_SETS])
+def test_groups_match_a_comparison_of_all_pairs(spark, block_sets):
     rng, texts = random.Random(8), list(ODD_TEXTS)
     for length in (15, 34, 66, 130):
         original = sentences(rng, length)
         texts += [" ".join(edited(rng, original, rng.randint(0, length // 12))) for _ in range(20)]
+    # Each of these is like its neighbours only, so most links are not to the set that names a pool.
+    drifting = [f"the d{number} e{number}" for number in range(120)]
+    texts += [" ".join(drifting[start : start + 40]) for start in range(0, 80, 3)]
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
     sets, groups = {doc_id: chains(text) for doc_id, text in rows}, {doc_id: {doc_id} for doc_id, _ in rows}
     for one, other in combinations(sets, 2):
         if jaccard(sets[one], sets[other]) >= 0.8:
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
-    found = fingerprint_groups(with_clashes(frame(spark, [*rows, rows[-1], (None, "all alone")]))).collect()
+    docs = with_clashes(frame(spark, [*rows, rows[-1], (None, "all alone")]))
+    found = fingerprint_groups(docs, block_sets=block_sets).collect()
     assert tuples(found) == tuples([*((doc_id, min(groups[doc_id])) for doc_id, _ in [*rows, rows[-1]]), (None, None)])
 
 
