@@ -124,9 +124,13 @@ class Load(Snapshot):
         """Empty a table."""
         self._paths(table).clear()
 
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make rows, which may be computed from the table itself, its whole content."""
+        self._paths(table)[:] = self._write(table, rows)
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have left in many small files."""
-        self._paths(table)[:] = self._write(table, self.read(table))
+        self.replace(table, self.read(table))
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows that equal some row of `keys` in all of its columns."""

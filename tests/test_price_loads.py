@@ -61,6 +61,14 @@ def test_a_new_day_reads_no_earlier_year(merge, warehouse):
     assert merge(2, new_day, hidden=lambda path: True)[-1] == (60, 50, 2, 2)
 
 
+def test_a_new_day_follows_the_corrected_last_close_even_a_lower_or_null_one(merge):
+    merge(1, HISTORY)
+    merge(2, price_file("A_6.csv", [bar("A", "2024-01-05", 5)]))
+    assert merge(3, price_file("A_7.csv", [bar("A", "2024-01-08", 80)]))[-1] == (80, 5, 3, 3)
+    merge(4, price_file("A_8.csv", [bar("A", "2024-01-08", None)]))
+    assert merge(5, price_file("A_9.csv", [bar("A", "2024-01-09", 90)]))[-1] == (90, None, 5, 5)
+
+
 def test_a_backfill_reads_neither_other_stocks_nor_the_years_before_it(merge, warehouse):
     others = price_file("others.csv", [bar(symbol, "2024-01-05", 1) for symbol in "BCDEFGH"])
     merge(1, HISTORY + others, symbols="ABCDEFGH")
