@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import combine, offsets_of, runs
-from bourselake.llm.frames import chunks
+from bourselake.llm.frames import flat_map_chunks
 
 PACKED = "bucket bigint, kind string, records binary"
 
@@ -71,7 +71,7 @@ def unpack(packed: pa.Table, dtypes: Mapping[str, np.dtype]) -> dict[str, np.nda
 
 def scatter(rows: DataFrame, deal: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]) -> DataFrame:
     """Return the `PACKED` rows that `deal` makes of each chunk of texts."""
-    return rows.mapInArrow(lambda batches: (packed for chunk in chunks(batches) for packed in deal(chunk)), PACKED)
+    return flat_map_chunks(rows, deal, PACKED)
 
 
 def _portions(batches: Iterator[pa.RecordBatch], dtypes: Mapping[str, np.dtype]) -> Portions:

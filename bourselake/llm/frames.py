@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bourselake.llm.arrays import runs
+from bourselake.llm.memory import limit_batches, releasing_memory
 from bourselake.operators.joins import estimated_bytes
 from bourselake.storage.scratch import Steps, job_steps
 
@@ -36,12 +37,20 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
             yield batch.slice(start, size)
 
 
+def flat_map_chunks(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], columns: str
+) -> DataFrame:
+    """Replace each chunk of rows with the batches of `columns` that `compute` yields for it."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(
+        lambda batches: releasing_memory(batch for chunk in chunks(batches) for batch in compute(chunk)), columns
+    )
+
+
 def map_chunks(rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping], columns: str) -> DataFrame:
     """Replace each chunk of rows with the `columns` that `compute` makes of it."""
     schema = arrow_schema(columns)
-    return rows.mapInArrow(
-        lambda batches: (pa.RecordBatch.from_pydict(compute(chunk), schema) for chunk in chunks(batches)), columns
-    )
+    return flat_map_chunks(rows, lambda chunk: [pa.RecordBatch.from_pydict(compute(chunk), schema)], columns)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -63,9 +72,10 @@ def with_computed(
     schema = arrow_schema(columns)
 
     def per_task(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in cut(map(pa.RecordBatch.from_struct_array, structs)):
-            yield pa.RecordBatch.from_pydict(compute(chunk), schema).to_struct_array()
+        parts = cut(map(pa.RecordBatch.from_struct_array, structs))
+        return releasing_memory(pa.RecordBatch.from_pydict(compute(part), schema).to_struct_array() for part in parts)
 
+    limit_batches(rows.sparkSession)
     result = unused_name(rows, "_result")
     arguments = F.struct(*(column.alias(name) for name, column in inputs.items()))
     # Spark would copy the call into a later filter on its result, but pushes no filter through a generator.

@@ -25,7 +25,7 @@ from bourselake.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, P
 _UNKNOWN_PENALTY = 10.0
 
 # A task remembers at most this many segments and as many pairs of pieces, each of at most this length.
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 600_000, 256
+_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 170_000, 256
 
 _SPACE, _LETTER, _OTHER = range(3)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourselake.llm.arrays import as_lists, group_numbers, runs
-from bourselake.llm.frames import with_computed
+from bourselake.llm.frames import chunks, with_computed
 from bourselake.llm.piece_model import CONTROL, SPACE_MARK, UNKNOWN, PieceModel
 from bourselake.llm.piece_viterbi import Segmenter
 from bourselake.llm.words import utf8
 
+# Encoding holds some thirty bytes for each character, so it takes less text at a time than other operators.
+_ENCODE_CHUNK_BYTES = 1 << 20
 _DECODE_CHUNK_IDS = 1 << 20
 
 
@@ -65,7 +68,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         return {"token_ids": as_lists(ids, sizes), "n_tokens": sizes, "round_trip": round_trip}
 
     columns = "token_ids array<int>, n_tokens bigint, round_trip boolean"
-    return with_computed(docs, {"text": F.col("text")}, encode, columns)
+    cut = partial(chunks, chunk_bytes=_ENCODE_CHUNK_BYTES)
+    return with_computed(docs, {"text": F.col("text")}, encode, columns, cut)
 
 
 def _id_counts(batch: pa.RecordBatch) -> np.ndarray:
