@@ -13,8 +13,10 @@ from bourselake.llm.jaccard_join import similar_groups
 from bourselake.llm.licenses import scan_licenses
 from bourselake.llm.lm_scoring import score_texts
 from bourselake.llm.main_text.extraction import extract_main_text
+from bourselake.llm.minhash_dedup import near_duplicates
 from bourselake.llm.mixing import mix_sources
 from bourselake.llm.ngram_model import train_ngram_model
+from bourselake.llm.reversed_search import rank_documents
 from bourselake.llm.sentence_pieces import encode_pieces
 from bourselake.llm.spot_signatures import fingerprint_groups
 from bourselake.llm.substring_dedup import remove_repeated_passages
@@ -118,3 +120,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by SpotSigs fingerprints with a likeness of 0.8 or more."""
     return fingerprint_groups(_documents(spark, data_dir), threshold=0.8)
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item, and return each item's best twenty."""
+    return rank_documents(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"), k=20)
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents connected by a similarity of 0.8 or more on 4-word shingles, and keep the first of each."""
+    return near_duplicates(_documents(spark, data_dir), width=4, threshold=0.8)

@@ -11,6 +11,7 @@ CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
+    "benchmark": "item_id bigint, text string",
 }
 
 # A table below this size is usually a single Parquet row group, which only one task can read.
