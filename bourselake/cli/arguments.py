@@ -54,8 +54,9 @@ def _commands(today: date) -> dict:
         "--decoder", "function that decodes the folder's workbooks and reports",
         type=resolve_name, default=decode_by_extension, metavar="MODULE:FUNCTION",
     )
-    files = (source, folder, exchange, warehouse)
-    landed = (*files, decoder)
+    multiline = _option("--multiline", "let the quoted fields of CSV files hold line breaks", action="store_true")
+    files = (source, folder, exchange, warehouse, multiline)
+    landed = (source, folder, exchange, warehouse, decoder)
     stream = (source, warehouse, _option("--batch-bytes", "most input per batch", type=int, default=STREAM_BATCH_BYTES))
     return {
         jobs.clean_flows: (*files, output, _option("--kind", "default: both", choices=KINDS, action="append")),
@@ -71,7 +72,7 @@ def _commands(today: date) -> dict:
         jobs.load_lookup_lists: (source, folder, warehouse, output, *audit),
         jobs.replay_flows: (source, warehouse, *audit),
         jobs.load_prices: (
-            source, folder, warehouse, *audit,
+            source, folder, warehouse, multiline, *audit,
             _option("--date-format", "a format that dates may have, such as dd.MM.yyyy", action="append"),
             _option("--infer-dates", "give each file the one format that reads most of it", action="store_true"),
         ),

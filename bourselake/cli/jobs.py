@@ -59,19 +59,17 @@ class Run:
         return Database(self.spark, self.options.url, self.options.login, password)
 
     def flow_lines(self, missing_ok: bool = False) -> DataFrame:
-        """Return the raw flow lines; the loads read them more than once, so a folder is parsed into a table first."""
+        """Return the raw flow lines: the source table, or a folder's sound lines after quarantining the others."""
         if self.options.folder:
             files = csv_folders.flow_files(self.spark, self.options.folder, self.options.exchange_id)
-            csv_folders.report_headers(self.warehouse, files, csv_folders.FLOW_TITLES)
-            return materialize(csv_folders.flow_lines(files))
+            return csv_folders.take_lines(self.warehouse, csv_folders.FLOW_CSV, files, self.options.multiline)
         return self.table("flow_rows", missing_ok)
 
     def price_lines(self) -> DataFrame:
         """Return the raw price lines, like `flow_lines`."""
         if self.options.folder:
             files = csv_folders.price_files(self.spark, self.options.folder)
-            csv_folders.report_headers(self.warehouse, files, csv_folders.PRICE_TITLES)
-            return materialize(csv_folders.price_lines(files))
+            return csv_folders.take_lines(self.warehouse, csv_folders.PRICE_CSV, files, self.options.multiline)
         return self.table("price_rows")
 
     def flow_dimensions(self) -> star.FlowDimensions:

@@ -9,7 +9,7 @@ from bourselake.plans.master import hierarchy, listings
 from bourselake.plans.prices import dating, fact
 from bourselake.plans.quotes import current
 from bourselake.plans.reports import series
-from bourselake.sources.csv_folders import HEADER_FAULTS
+from bourselake.sources.csv_folders import BROKEN_LINES, HEADER_FAULTS, MALFORMED_FILES
 from bourselake.sources.documents import DOCUMENT_TABLES
 from bourselake.storage.warehouse import Snapshot
 from bourselake.streaming import monitors
@@ -25,6 +25,8 @@ TABLES = {
         star.UNMAPPED_FLOWS,
         lists.UNUSABLE_LISTS,
         HEADER_FAULTS,
+        BROKEN_LINES,
+        MALFORMED_FILES,
         reload.FLOW_FILES,
         reload.CURRENT_FLOWS,
         fact.STOCK_DAILY,

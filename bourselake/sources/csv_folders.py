@@ -1,24 +1,26 @@
 """Folders of investor-flow and price CSV files, read as the source tables `flow_rows` and `price_rows`.
 
-Each file's columns are found by its own header, wherever they stand, and a column that it lacks is null. The task
-that streams through a file also numbers its lines, so only the list of files is shuffled.
+No line gets lost. The two readers return a broken line with null fields. The loads go through `take_lines`, which puts
+it in quarantine with its bytes and the reason, and reports its file.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bourselake.functions.sql import exprs, literal
 from bourselake.operators.columns import conform
+from bourselake.session import run_concurrently
 from bourselake.sources.binary import expand_files
-from bourselake.sources.listing import exchange_folders, files_in, open_file, root_folder, spread_by_size, subfolders
+from bourselake.sources.csv_records import LOADED, csv_records, header_titles
+from bourselake.sources.listing import exchange_folders, files_in, root_folder, spread_by_size, subfolders
 from bourselake.sources.tables import FLOW_FIELDS, PRICE_FIELDS, SOURCE_TABLES
 from bourselake.storage.scratch import materialize
-from bourselake.storage.warehouse import Table, Warehouse
+from bourselake.storage.warehouse import Load, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -29,32 +31,32 @@ FLOW_TITLES = (
 )
 PRICE_TITLES = ("Symbol", "Date", "Open", "High", "Low", "Close", "Volume")
 
+_FILE = {"source": "string", "source_file": "string"}
 HEADER_FAULTS = Table("csv_header_faults", {"location": "string", "missing_titles": "array<string>"})
+BROKEN_LINES = Table("broken_csv_lines", {**_FILE, "line_no": "int", "reason": "string", "raw_line": "binary"})
+MALFORMED_FILES = Table("malformed_csv_files", {**_FILE, "loaded_lines": "bigint", "broken_lines": "bigint"})
 
 
-def _records(location: str) -> Iterator[list[str]]:
-    """Yield the fields of each line that is not empty; a quoted field may span lines and be of any length."""
-    csv.field_size_limit(2**31 - 1)
-    with io.TextIOWrapper(open_file(location), "utf-8-sig", errors="replace", newline="") as text:
-        yield from filter(None, csv.reader(text))
+class CsvSource(NamedTuple):
+    """A kind of CSV file: its name, its source table, its columns' titles, and the expression that names a file."""
 
+    name: str
+    table: str
+    titles: Mapping[str, str]
+    file_name: str
 
-def _header(records: Iterator[list[str]]) -> list[str]:
-    return [title.strip() for title in next(records, [])]
+    def records(self, files: DataFrame, multiline: bool) -> DataFrame:
+        """Return the `csv_records` of listed files, with all columns of the source table."""
+        described = (name for name in files.columns if name in SOURCE_TABLES[self.table])
+        return csv_records(files.select("location", "size_bytes", *described), self.titles, multiline)
 
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add `source` and `source_file` to files or their lines."""
+        return rows.selectExpr("*", f"{literal(self.name)} AS source", f"{self.file_name} AS source_file")
 
-def _data_lines(files: DataFrame, titles: Mapping[str, str]) -> DataFrame:
-    """Return the lines after each file's header, with `line_no` and the field under each of the titles."""
 
-    def read(location: str) -> Iterator[dict]:
-        records = _records(location)
-        header = _header(records)
-        places = {name: header.index(title) for name, title in titles.items() if title in header}
-        for line_no, fields in enumerate(records, start=2):
-            yield {"line_no": line_no, **{name: fields[at] or None for name, at in places.items() if at < len(fields)}}
-
-    columns = {"line_no": "int", **dict.fromkeys(titles, "string")}
-    return expand_files(spread_by_size(files), ["location"], read, columns)
+FLOW_CSV = CsvSource("flow", "flow_rows", dict(zip(FLOW_FIELDS, FLOW_TITLES)), "concat(exchange_id, '/', file_path)")
+PRICE_CSV = CsvSource("price", "price_rows", dict(zip(PRICE_FIELDS, PRICE_TITLES)), "file_name")
 
 
 def flow_files(spark: SparkSession, root: str, exchange_id: int | None = None) -> DataFrame:
@@ -72,32 +74,21 @@ def price_files(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(files_in(root_folder(spark, folder)).where("endswith(file_name, '.csv')"))
 
 
-def flow_lines(files: DataFrame) -> DataFrame:
-    """Read some `flow_files`."""
-    lines = _data_lines(files.drop("kind", "year", "file_name"), dict(zip(FLOW_FIELDS, FLOW_TITLES)))
-    return conform(lines, SOURCE_TABLES["flow_rows"])
-
-
-def price_lines(files: DataFrame) -> DataFrame:
-    """Read some `price_files`."""
-    return conform(_data_lines(files, dict(zip(PRICE_FIELDS, PRICE_TITLES))), SOURCE_TABLES["price_rows"])
-
-
 def read_flow_folders(spark: SparkSession, root: str, exchange_id: int | None = None) -> DataFrame:
-    """Read all `flow_files`; a missing root gives no rows."""
-    return flow_lines(flow_files(spark, root, exchange_id))
+    """Read all `flow_files`, whose quoted fields may span lines; a missing root gives no rows."""
+    return conform(FLOW_CSV.records(flow_files(spark, root, exchange_id), multiline=True), SOURCE_TABLES["flow_rows"])
 
 
 def read_price_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all `price_files`; an empty or missing folder gives no rows."""
-    return price_lines(price_files(spark, folder))
+    """Read all `price_files`, whose quoted fields may span lines; an empty or missing folder gives no rows."""
+    return conform(PRICE_CSV.records(price_files(spark, folder), multiline=True), SOURCE_TABLES["price_rows"])
 
 
 def report_headers(warehouse: Warehouse, files: DataFrame, titles: Sequence[str]) -> None:
     """Record, and warn of, the listed files whose first line lacks any of the titles, and warn of an empty list."""
 
     def check(location: str) -> Iterator[dict]:
-        header = _header(_records(location))
+        header = header_titles(location)
         if missing := [title for title in titles if title not in header]:
             yield {"location": location, "missing_titles": missing}
 
@@ -110,3 +101,35 @@ def report_headers(warehouse: Warehouse, files: DataFrame, titles: Sequence[str]
         load.append(HEADER_FAULTS, faults)
     if count := load.offered(HEADER_FAULTS).count():
         logger.warning("%d files lack columns, which are null in their lines; see %s.", count, HEADER_FAULTS.name)
+
+
+def quarantine_broken(load: Load, source: CsvSource, files: DataFrame, multiline: bool = False) -> DataFrame:
+    """Parse listed files once, store their broken lines and the counts of the malformed files, and return all records.
+
+    What was stored about a file before is replaced, so a repaired file leaves both tables.
+    """
+    records = source.named(materialize(source.records(files, multiline)))
+    is_broken = f"status != '{LOADED}'"
+    counts = records.groupBy(*_FILE).agg(
+        *exprs(f"count_if(NOT {is_broken}) AS loaded_lines", f"count_if({is_broken}) AS broken_lines")
+    )
+    load.delete_from((BROKEN_LINES, MALFORMED_FILES), source.named(files).select(*_FILE))
+    load.append_each({
+        BROKEN_LINES: records.where(is_broken).withColumnRenamed("status", "reason"),
+        MALFORMED_FILES: counts.where("broken_lines > 0"),
+    })
+    if count := load.offered(MALFORMED_FILES).count():
+        logger.warning("%d files have broken lines; see %s and %s.", count, MALFORMED_FILES.name, BROKEN_LINES.name)
+    return records
+
+
+def take_lines(warehouse: Warehouse, source: CsvSource, files: DataFrame, multiline: bool = False) -> DataFrame:
+    """Return the sound lines of listed files as a stored source table, after recording all that is wrong with them."""
+
+    def parse() -> DataFrame:
+        with warehouse.load() as load:
+            return quarantine_broken(load, source, files, multiline)
+
+    titles = list(source.titles.values())
+    records, _ = run_concurrently(warehouse.spark, parse, lambda: report_headers(warehouse, files, titles))
+    return conform(records.where(f"status = '{LOADED}'"), SOURCE_TABLES[source.table])

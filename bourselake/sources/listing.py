@@ -6,6 +6,7 @@ are named after symbols and by other people, and none may go missing, so tasks l
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -30,12 +31,17 @@ def _locate(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(location, safe=":/@").replace("s3a://", "s3://", 1))
 
 
-def open_file(location: str) -> pa.NativeFile:
-    """Open a listed file for reading, within a task."""
+def open_ranges(location: str) -> pa.NativeFile:
+    """Open a listed file within a task; each read fetches only the range that it asks for."""
     files, path = _locate(location)
     return files.open_input_file(path)
 
 
+def open_file(location: str) -> io.BufferedReader:
+    """Open a listed file within a task, for reading it by lines as well."""
+    return io.BufferedReader(open_ranges(location))
+
+
 def _entries(folder: str) -> Iterator[dict]:
     files, path = _locate(folder)
     for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
@@ -81,11 +87,15 @@ def files_in(folders: DataFrame) -> DataFrame:
     return expand_files(folders, ["folder"], _entries, _ENTRY_COLUMNS).where("is_file").drop("is_file")
 
 
-def spread_by_size(listing: DataFrame) -> DataFrame:
-    """Deal listed files out to as many tasks as their bytes call for, and at least to all cores."""
+def task_count(listing: DataFrame) -> int:
+    """Return how many tasks the bytes of listed files call for, and at least one for each core."""
     total = listing.selectExpr(f"sum(size_bytes + {_OPENING_BYTES})").first()[0] or 0
-    tasks = max(total // TASK_BYTES + 1, listing.sparkSession.sparkContext.defaultParallelism)
-    return listing.repartition(tasks, "location")
+    return max(total // TASK_BYTES + 1, listing.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread_by_size(listing: DataFrame) -> DataFrame:
+    """Deal whole listed files out to their `task_count`."""
+    return listing.repartition(task_count(listing), "location")
 
 
 def with_content(listing: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from bourselake.plans.off_market.trades import BROKER_TRADES
 from bourselake.plans.prices.fact import STOCK_DAILY
 from bourselake.plans.quotes.summary import READY_MARKET
 from bourselake.plans.workbooks.sheets import INDEX_WEIGHTS
-from bourselake.sources.csv_folders import FLOW_TITLES
+from bourselake.sources.csv_folders import BROKEN_LINES, FLOW_TITLES, PRICE_TITLES
 from bourselake.sources.documents import Document, GridRow
 from bourselake.storage.database import Database
-from tests.builders import frame, off_market_file, quote, summary, tuples, write_files
+from tests.builders import deliver, frame, off_market_file, quote, summary, tuples, write_files
 
 
 @pytest.fixture
@@ -70,6 +70,15 @@ def test_prices_and_quotes_are_loaded_against_a_database_and_exported_to_it(spar
     assert tuples(database.read("stock_daily", ["close_price", "ldcp"])) == expected
 
 
+def test_an_unclosed_quote_costs_a_price_file_one_bar(run, warehouse, tmp_path):
+    lines = [",".join(PRICE_TITLES), *(f"A,2025-01-{day},1,1,1,{day},10" for day in range(10, 20))]
+    lines[2] = lines[2].replace(",11,", ',"11,')
+    tables = deliver(tmp_path / "tables", stocks=[{"stock_id": 1, "symbol": "A"}])
+    run("load-prices", "--folder", write_files(tmp_path / "prices", {"A.csv": "\n".join(lines)}), "--input", tables)
+    assert tuples(warehouse.read(STOCK_DAILY), "close_price") == [(day,) for day in (10, *range(12, 20))]
+    assert tuples(warehouse.read(BROKEN_LINES)) == [("price", "A.csv", 3, "unclosed_quote", lines[2].encode())]
+
+
 def test_the_daily_run_takes_downloads_in_and_rejects_what_the_decoder_cannot_read(run, warehouse, tmp_path, capsys):
     downloads = {"mkt_summary2025-01-03.Z": summary(quote("03JAN2025", "A", 5)), "quote2025-01-03.pdf": "made-up junk"}
     folder = ("--folder", write_files(tmp_path / "downloads", downloads), "--exchange-id", "1")
