@@ -14,6 +14,7 @@ from bourselake.plans.flows.cleaning import KINDS
 from bourselake.plans.landing.catalog import FEED_PATTERNS
 from bourselake.plans.landing.delivery import DEFAULT_BASE_URL
 from bourselake.plans.named import QUERIES
+from bourselake.plans.prices.fact import STOCKS_PER_RANGE
 from bourselake.plans.stored import TABLES
 from bourselake.session import build_session
 from bourselake.sources.documents import decode_by_extension
@@ -43,6 +44,8 @@ def _commands(today: date) -> dict:
         _date_option("--load-date", "date for the audit columns (default: today)", today),
         _option("--user", "user id for the audit columns", type=int, default=BATCH_USER),
     )
+    accounted = (*audit, _option("--run-id", "name of this run in the ledger"))
+    ranges = _option("--stocks-per-range", "most stocks in a folder of the fact", type=int, default=STOCKS_PER_RANGE)
     database = (
         _option("--url", "JDBC URL", required=True),
         _option("--login", "database user"),
@@ -60,7 +63,7 @@ def _commands(today: date) -> dict:
     stream = (source, warehouse, _option("--batch-bytes", "most input per batch", type=int, default=STREAM_BATCH_BYTES))
     return {
         jobs.clean_flows: (*files, output, _option("--kind", "default: both", choices=KINDS, action="append")),
-        jobs.load_flows: (*files, *audit),
+        jobs.load_flows: (*files, *accounted),
         jobs.reload_flow_days: files,
         jobs.add_lookups: (
             _option("kind", "what the list holds", choices=("client_type", "sector")),
@@ -72,10 +75,11 @@ def _commands(today: date) -> dict:
         jobs.load_lookup_lists: (source, folder, warehouse, output, *audit),
         jobs.replay_flows: (source, warehouse, *audit),
         jobs.load_prices: (
-            source, folder, warehouse, multiline, *audit,
+            source, folder, warehouse, multiline, ranges, *accounted,
             _option("--date-format", "a format that dates may have, such as dd.MM.yyyy", action="append"),
             _option("--infer-dates", "give each file the one format that reads most of it", action="store_true"),
         ),
+        jobs.load_all: (source, warehouse, output, *accounted),
         jobs.list_files: (source, folder, exchange, output),
         jobs.missing_downloads: (
             _option("--base-url", "where the files are published; may hold {exchange_id}", default=DEFAULT_BASE_URL),
@@ -88,16 +92,16 @@ def _commands(today: date) -> dict:
             _option("--copies-replace", "let a file named 'NAME (1).EXT' replace 'NAME.EXT'", action="store_true"),
         ),
         jobs.daily_run: (*landed, target, output),
-        jobs.load_daily_facts: (*landed, since),
+        jobs.load_daily_facts: (*landed, since, *accounted),
         jobs.update_quotes: (
-            *landed, since, *audit,
+            *landed, since, ranges, *audit,
             _option("--add-listings", "add unknown symbols to the stock master first", action="store_true"),
         ),
         jobs.update_report_series: (*landed, since),
         jobs.load_entities: (*landed, output),
         jobs.stream_files: stream,
         jobs.stream_flows: (*stream, *audit),
-        jobs.stream_prices: (*stream, *audit),
+        jobs.stream_prices: (*stream, ranges, *audit),
         jobs.import_table: (
             _option("name", "one of %(choices)s", choices=SOURCE_TABLES, metavar="NAME"),
             _option("--split-by", "integer column whose ranges are read in parallel"),

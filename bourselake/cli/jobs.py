@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import UTC, datetime
 from functools import cached_property, partial
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.functions.sql import literal
 from bourselake.operators.columns import Audit
+from bourselake.plans.accounts import loads as accounted
 from bourselake.plans.flows import cleaning, lists, reload, star
 from bourselake.plans.ingest import daily, facts, intake, redownloads
 from bourselake.plans.landing import delivery
@@ -27,6 +29,7 @@ from bourselake.sources.downloads import list_downloads
 from bourselake.sources.lookups import read_list_folder, read_lookup_list
 from bourselake.sources.tables import read_table, stream_table, write_table
 from bourselake.storage.database import Database
+from bourselake.storage.ledger import Ledger
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Warehouse
 from bourselake.streaming import loads, monitors
@@ -47,6 +50,11 @@ class Run:
     def audit(self) -> Audit:
         return Audit(self.options.load_date, self.options.user)
 
+    @cached_property
+    def ledger(self) -> Ledger:
+        """Return the ledger under the given run id, or else under the time at which this run began."""
+        return Ledger(self.warehouse, self.options.run_id or datetime.now(UTC).isoformat(), self.audit)
+
     def table(self, name: str, missing_ok: bool = False) -> DataFrame:
         return read_table(self.spark, self.options.input, name, missing_ok)
 
@@ -107,7 +115,7 @@ def clean_flows(run: Run) -> DataFrame:
 
 def load_flows(run: Run) -> None:
     """Load investor-flow files into the star schema."""
-    star.load_flow_star(run.warehouse, run.flow_lines(), run.flow_dimensions(), run.audit)
+    accounted.load_flows(run.ledger, run.flow_lines(), run.flow_dimensions())
 
 
 def reload_flow_days(run: Run) -> None:
@@ -142,12 +150,19 @@ def replay_flows(run: Run) -> None:
 def load_prices(run: Run) -> None:
     """Merge price downloads, first ones or backfills, into the stock daily fact."""
     lines, formats = run.price_lines(), run.options.date_format
-    with run.warehouse.load() as load:
+    with run.ledger.load(fact.LEDGER_ENTRY) as (load, count):
         if run.options.infer_dates:
             read_dates = dating.record_formats(load, lines, formats or dating.DATE_FORMATS)
         else:
             read_dates = partial(with_trade_date, date_formats=formats) if formats else with_trade_date
-        fact.merge_price_lines(load, lines, run.stocks(), run.audit, read_dates)
+        fact.merge_price_lines(load, lines, run.stocks(), run.audit, read_dates, run.options.stocks_per_range, count)
+
+
+def load_all(run: Run) -> DataFrame:
+    """Load flows, prices and daily facts once for a run id, by default the load date, and show the run's ledger."""
+    ledger = Ledger(run.warehouse, run.options.run_id or run.options.load_date.isoformat(), run.audit)
+    accounted.load_all(ledger, accounted.read_inputs(run.spark, run.options.input)._replace(stocks=run.stocks()))
+    return ledger.entries()
 
 
 def export_table(run: Run) -> None:
@@ -201,8 +216,8 @@ def daily_run(run: Run) -> DataFrame:
 def load_daily_facts(run: Run) -> None:
     """Tie futures quotes, off-market trades, open interest and index weights to their stocks."""
     landing = run.recent_landing()
-    with run.warehouse.load() as load:
-        facts.load_daily_facts(load, landing, run.stocks(), run.table("exchanges"))
+    with run.ledger.load(*facts.LEDGER_ENTRIES) as (load, count):
+        facts.load_daily_facts(load, landing, run.stocks(), run.table("exchanges"), count=count)
 
 
 def update_quotes(run: Run) -> None:
@@ -216,7 +231,7 @@ def update_quotes(run: Run) -> None:
         if run.options.add_listings:
             listings.add_new_listings(load, quotes, stocks, run.table("industries"))
             stocks = load.read(listings.STOCK_MASTER)
-        fact.merge_quotes(load, quotes, stocks, run.audit)
+        fact.merge_quotes(load, quotes, stocks, run.audit, run.options.stocks_per_range)
 
 
 def update_report_series(run: Run) -> None:
@@ -251,7 +266,7 @@ def stream_flows(run: Run) -> None:
 
 def stream_prices(run: Run) -> None:
     """Merge the price lines added since the last run into the stock daily fact."""
-    loads.load_prices(run.warehouse, run.stream("price_rows"), run.stocks(), run.audit)
+    loads.load_prices(run.warehouse, run.stream("price_rows"), run.stocks(), run.audit, run.options.stocks_per_range)
 
 
 def query(run: Run) -> DataFrame:

@@ -29,13 +29,15 @@ CLEAN_COLUMNS = {
     **LINE_COLUMNS, "kind": "string", "flow_date": "date", **dict.fromkeys(LABELS, "string"), **MEASURES,
     "market_type_name": "string", "contract_month": "int", "year": "int", "month": "int",
 }
-BY_KIND_AND_YEAR = ("kind", "year")
+# A file holds one day, so reloading it rewrites one folder.
+BY_FLOW_DATE = {"partition_by": ("flow_date",), "cluster_by": ("flow_date",)}
 
-INVESTOR_FLOWS = Table("investor_flows", CLEAN_COLUMNS, partition_by=BY_KIND_AND_YEAR)
+INVESTOR_FLOWS = Table("investor_flows", CLEAN_COLUMNS, **BY_FLOW_DATE)
 SKIPPED_FLOW_FILES = Table("skipped_flow_files", {"exchange_id": "bigint", "file_path": "string", "reason": "string"})
 
 # Subtotals and the line of a day without data have no sector; the grand total's client type is one space.
 IS_DETAIL = "(sec_code IS NOT NULL AND sector_name IS NOT NULL AND client_type IS DISTINCT FROM ' ')"
+IS_CLEAN = f"({IS_DETAIL} AND flow_date IS NOT NULL)"
 
 _ANY_KIND = "|".join(KINDS)
 _IS_WELL_PLACED = matches("file_path", rf"(?:{_ANY_KIND})/[^/]+/[^/]*\.csv")
@@ -60,18 +62,19 @@ def with_flow_date(rows: DataFrame) -> DataFrame:
     )
 
 
-def _detail_lines(lines: DataFrame) -> DataFrame:
-    return with_flow_date(lines.where(IS_DETAIL)).where("flow_date IS NOT NULL")
-
-
 def clean_flows(lines: DataFrame) -> DataFrame:
     """Keep the detail lines of properly named files and type their figures, without a shuffle.
 
     Labels stay as printed. Futures of all months share one `market_type_name`, and `contract_month` is the
     month that they name, or 0.
     """
+    return clean_dated_lines(with_flow_date(lines))
+
+
+def clean_dated_lines(lines: DataFrame) -> DataFrame:
+    """Do the work of `clean_flows` for lines that have been through `with_flow_date`."""
     named_month = f"regexp_extract(market_type, {literal(_FUTURES_MONTH)}, 1)"
-    return _detail_lines(lines).selectExpr(
+    return lines.where(IS_CLEAN).selectExpr(
         *LINE, "kind", "flow_date", *LABELS, *typed_measures(MEASURES),
         f"IF(startswith(market_type, '{FUTURES}'), '{FUTURES}', market_type) AS market_type_name",
         f"{month_number(named_month)} AS contract_month",
@@ -81,9 +84,8 @@ def clean_flows(lines: DataFrame) -> DataFrame:
 
 
 def file_keys(lines: DataFrame) -> DataFrame:
-    """List the properly named files with their kind and year, which name the folders that hold their rows."""
-    files = with_flow_date(lines.select(*FILE).distinct()).where("flow_date IS NOT NULL")
-    return files.selectExpr(*FILE, "kind", "year(flow_date) AS year")
+    """List the properly named files with their date, which names the folder that holds their rows."""
+    return with_flow_date(lines.select(*FILE).distinct()).where("flow_date IS NOT NULL").drop("kind")
 
 
 def skipped_files(lines: DataFrame) -> DataFrame:
@@ -115,5 +117,6 @@ def market_type_counts(flows: DataFrame) -> DataFrame:
 
 def preview(lines: DataFrame, count: int = 5) -> DataFrame:
     """Return the earliest clean rows of each kind, in an order without ties; only their figures are parsed."""
-    first_rows = top_per_group(_detail_lines(lines), ["kind"], listed(("flow_date", *LINE)), count, "row_rank")
+    details = with_flow_date(lines).where(IS_CLEAN)
+    first_rows = top_per_group(details, ["kind"], listed(("flow_date", *LINE)), count, "row_rank")
     return first_rows.selectExpr("kind", "row_rank", "flow_date", *LINE, *LABELS, *typed_measures(MEASURES))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from bourselake.functions.numbers import TOTAL
 from bourselake.functions.sql import exprs
 from bourselake.operators.joins import look_up
-from bourselake.plans.flows.cleaning import BY_KIND_AND_YEAR, CLEAN_COLUMNS, FILE, clean_flows, with_flow_date
+from bourselake.plans.flows.cleaning import BY_FLOW_DATE, CLEAN_COLUMNS, FILE, clean_flows, with_flow_date
 from bourselake.storage.warehouse import Snapshot, Table, Warehouse
 
 DAY = ("exchange_id", "kind", "flow_date")
@@ -23,7 +23,7 @@ FLOW_FILES = Table(
     },
     key=FILE,
 )
-CURRENT_FLOWS = Table("current_flows", CLEAN_COLUMNS, partition_by=BY_KIND_AND_YEAR, cluster_by=("flow_date",))
+CURRENT_FLOWS = Table("current_flows", CLEAN_COLUMNS, **BY_FLOW_DATE)
 
 
 def _last_arrivals(files: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def reload_days(warehouse: Warehouse, lines: DataFrame, files: DataFrame) -> Non
     with warehouse.load() as load:
         load.merge(FLOW_FILES, files, _last_arrivals)
         winners = _latest_files(load.read(FLOW_FILES)).join(load.offered(FLOW_FILES), list(FILE), "left_semi")
-        load.delete(CURRENT_FLOWS, winners.selectExpr(*DAY, "year(flow_date) AS year"))
+        load.delete(CURRENT_FLOWS, winners.select(*DAY))
         winning_lines = look_up(lines, winners.select(*FILE), FILE, "left_semi", spread_by="line_no")
         load.append(CURRENT_FLOWS, clean_flows(winning_lines))
 

@@ -7,23 +7,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourselake.functions.numbers import total
+from bourselake.functions.numbers import total, volume_sum
 from bourselake.functions.sql import exprs, listed
 from bourselake.functions.text import trimmed
 from bourselake.operators.columns import AUDIT_COLUMNS, Audit, union_by_name
 from bourselake.operators.joins import broadcast_if_small
 from bourselake.operators.keys import current_ids
 from bourselake.plans.flows.cleaning import (
-    BY_KIND_AND_YEAR,
+    BY_FLOW_DATE,
     CLEAN_COLUMNS,
+    IS_CLEAN,
     LINE,
     LINE_COLUMNS,
     MEASURES,
+    clean_dated_lines,
     clean_flows,
     file_keys,
+    with_flow_date,
 )
 from bourselake.sources.tables import read_table
 from bourselake.storage.dimensions import dimension_rows, extend_dimension
+from bourselake.storage.ledger import Count, uncounted
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table, Warehouse
 
@@ -54,11 +58,10 @@ FLOW_FACT = Table(
         **LINE_COLUMNS, "kind": "string", "combo_id": "bigint", **MEASURES,
         "contract_month": "int", "month": "int", "year": "int", "flow_date": "date", **AUDIT_COLUMNS,
     },
-    partition_by=BY_KIND_AND_YEAR,
-)
-UNMAPPED_FLOWS = Table(
-    "unmapped_flows", {**CLEAN_COLUMNS, **dict.fromkeys(MISSING_FLAGS, "boolean")}, partition_by=BY_KIND_AND_YEAR
+    **BY_FLOW_DATE,
 )
+UNMAPPED_FLOWS = Table("unmapped_flows", {**CLEAN_COLUMNS, **dict.fromkeys(MISSING_FLAGS, "boolean")}, **BY_FLOW_DATE)
+LEDGER_ENTRY = "investor_flows"
 
 
 class FlowDimensions(NamedTuple):
@@ -127,7 +130,7 @@ def complete_dimensions(load: Load, flows: DataFrame, initial: FlowDimensions, a
     return labels
 
 
-def append_facts(load: Load, flows: DataFrame, audit: Audit) -> None:
+def append_facts(load: Load, flows: DataFrame, audit: Audit, count: Count = uncounted) -> None:
     """Send each flow row to the fact table or to the quarantine; the dimensions must be complete."""
     combos = broadcast_if_small(current_ids(load.read(FLOW_COMBOS), COMBO_KEY, "combo_id"))
     routed = (
@@ -135,7 +138,19 @@ def append_facts(load: Load, flows: DataFrame, audit: Audit) -> None:
         .join(combos, list(COMBO_KEY), "left")
         .selectExpr("*", f"IF({IS_UNMAPPED}, '{UNMAPPED_FLOWS.name}', '{FLOW_FACT.name}') AS table_name")
     )
-    load.distribute(audit.stamp(routed), (FLOW_FACT, UNMAPPED_FLOWS))
+    written = {
+        "rows_stored": f"count_if(table_name = '{FLOW_FACT.name}')",
+        "rows_quarantined": f"count_if(table_name = '{UNMAPPED_FLOWS.name}')",
+        "stored_quantity": volume_sum(f"IF(table_name = '{FLOW_FACT.name}', buy_volume, NULL)"),
+    }
+    load.distribute(audit.stamp(routed), (FLOW_FACT, UNMAPPED_FLOWS), lambda rows: count(rows, LEDGER_ENTRY, **written))
+
+
+def replace_file_facts(load: Load, lines: DataFrame, audit: Audit, count: Count = uncounted) -> None:
+    """Store the rows of whole files in place of their earlier ones; totals and misnamed files count as skipped."""
+    load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), file_keys(lines))
+    read = count(with_flow_date(lines), LEDGER_ENTRY, rows_read="count(*)", rows_skipped=f"count_if(NOT {IS_CLEAN})")
+    append_facts(load, clean_dated_lines(read), audit, count)
 
 
 def load_flow_star(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensions, audit: Audit) -> None:
@@ -143,12 +158,10 @@ def load_flow_star(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensio
 
     The dimensions are published first, so their ids survive a failure of the much larger fact load.
     """
-    flows = clean_flows(lines)
     with warehouse.load() as load:
-        complete_dimensions(load, flows, initial, audit)
+        complete_dimensions(load, clean_flows(lines), initial, audit)
     with warehouse.load() as load:
-        load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), file_keys(lines))
-        append_facts(load, flows, audit)
+        replace_file_facts(load, lines, audit)
 
 
 def replay_quarantine(load: Load, initial: FlowDimensions, audit: Audit) -> None:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from bourselake.functions.numbers import volume_sum
 from bourselake.functions.sql import listed
 from bourselake.functions.text import before_last_hyphen, trimmed
 from bourselake.operators.columns import union_by_name
@@ -14,9 +15,10 @@ from bourselake.operators.joins import broadcast_if_small, look_up
 from bourselake.plans.landing.feed import Landing, daily_table
 from bourselake.plans.off_market.trades import BROKER_TRADES, CROSS_TRADES, off_market_trades
 from bourselake.plans.prices.bars import stock_ids
-from bourselake.plans.quotes.summary import FUTURES_MARKET, summary_quotes
+from bourselake.plans.quotes.summary import FUTURES_MARKET, SummaryLayout, summary_quotes
 from bourselake.plans.workbooks.sheets import INDEX_WEIGHTS, OPEN_INTEREST, index_weights, open_interest
 from bourselake.session import run_concurrently
+from bourselake.storage.ledger import Count, uncounted
 from bourselake.storage.warehouse import Load, Snapshot, Table
 
 # What every fact and every quarantined row has, whatever its table.
@@ -28,7 +30,7 @@ _FACTS = {
     source.name: daily_table(f"{source.name}_fact", {**source.columns, **_COMMON})
     for source in (FUTURES_MARKET, BROKER_TRADES, CROSS_TRADES, OPEN_INTEREST, INDEX_WEIGHTS)
 }
-FACT_TABLES = tuple(_FACTS.values())
+FACT_TABLES, LEDGER_ENTRIES = tuple(_FACTS.values()), tuple(_FACTS)
 QUARANTINED_FACTS = daily_table(
     "quarantined_daily_facts", {"source_table": "string", **_COMMON, "outcome": "string", "record": "string"}
 )
@@ -46,10 +48,10 @@ class _Source(NamedTuple):
     stock_symbol: str
 
 
-def _sources(landing: Landing) -> list[_Source]:
+def _sources(landing: Landing, layout: SummaryLayout) -> list[_Source]:
     symbol, underlying = trimmed("symbol"), before_last_hyphen(trimmed("symbol"))
-    futures, trades = summary_quotes(landing.files).where("market = 'futures'"), off_market_trades(landing.files)
-    interest, weights = open_interest(landing), index_weights(landing)
+    futures = summary_quotes(landing.files, layout).where("market = 'futures'")
+    trades, interest, weights = off_market_trades(landing.files), open_interest(landing), index_weights(landing)
     trade_tables = (BROKER_TRADES, CROSS_TRADES)
     return [
         _Source(futures, (FUTURES_MARKET,), "'futures_market'", "line_no", "trade_date", "volume", underlying),
@@ -59,12 +61,31 @@ def _sources(landing: Landing) -> list[_Source]:
     ]
 
 
-def _store(load: Load, source: _Source, stocks: DataFrame, exchanges: DataFrame) -> None:
+def _count_read(rows: DataFrame, source: _Source, count: Count) -> DataFrame:
+    for table in source.tables:
+        rows = count(rows, table.name, rows_read=f"count_if(source_table = '{table.name}')")
+    return rows
+
+
+def _count_written(rows: DataFrame, source: _Source, count: Count) -> DataFrame:
+    for table in source.tables:
+        is_fact = f"table_name = '{_FACTS[table.name].name}'"
+        rows = count(
+            rows,
+            table.name,
+            rows_stored=f"count_if({is_fact})",
+            rows_quarantined=f"count_if(table_name = '{QUARANTINED_FACTS.name}' AND source_table = '{table.name}')",
+            stored_quantity=volume_sum(f"IF({is_fact}, quantity, NULL)"),
+        )
+    return rows
+
+
+def _store(load: Load, source: _Source, stocks: DataFrame, exchanges: DataFrame, count: Count) -> None:
     common = (f"{getattr(source, name)} AS {name}" for name in source._fields[2:])
     record = listed(dict.fromkeys(name for table in source.tables for name in table.columns))
     registered = broadcast_if_small(exchanges.selectExpr("exchange_id", "true AS registered").distinct())
     checked = (
-        source.rows.selectExpr("*", *common)
+        _count_read(source.rows.selectExpr("*", *common), source, count)
         .join(registered, "exchange_id", "left")
         .transform(look_up, stock_ids(stocks).toDF("stock_symbol", "stock_id"), ["stock_symbol"], "left", "*")
         .selectExpr(
@@ -76,17 +97,26 @@ def _store(load: Load, source: _Source, stocks: DataFrame, exchanges: DataFrame)
             f"IF(outcome IS NULL, NULL, to_json(struct({record}))) AS record",
         )
     )
-    load.distribute(checked, (*(_FACTS[table.name] for table in source.tables), QUARANTINED_FACTS))
-
-
-def load_daily_facts(load: Load, landing: Landing, stocks: DataFrame, exchanges: DataFrame) -> None:
+    tables = (*(_FACTS[table.name] for table in source.tables), QUARANTINED_FACTS)
+    load.distribute(checked, tables, lambda rows: _count_written(rows, source, count))
+
+
+def load_daily_facts(
+    load: Load,
+    landing: Landing,
+    stocks: DataFrame,
+    exchanges: DataFrame,
+    layout: SummaryLayout = SummaryLayout(),
+    count: Count = uncounted,
+) -> None:
     """Store the files' facts in place of those that they gave before, and quarantine each other row with its reason.
 
     A futures contract belongs to the stock whose symbol stands before its last hyphen. Loading files again after
     the master data has grown releases their quarantined rows.
     """
     load.delete_from((*FACT_TABLES, QUARANTINED_FACTS), landing.files.select("file_date", "file_id"))
-    run_concurrently(load.spark, *(partial(_store, load, source, stocks, exchanges) for source in _sources(landing)))
+    sources = _sources(landing, layout)
+    run_concurrently(load.spark, *(partial(_store, load, source, stocks, exchanges, count) for source in sources))
 
 
 def fact_outcomes(stored: Snapshot) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bourselake.plans.accounts import queries as accounts
 from bourselake.plans.flows import queries as flows
 from bourselake.plans.ingest import queries as ingest
 from bourselake.plans.landing import queries as landing
@@ -21,7 +22,7 @@ from bourselake.streaming import queries as streaming
 # Every public function of a `queries` module is a named query.
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (flows, prices, landing, ingest, quotes, off_market, workbooks, reports, master, streaming)
+    for module in (flows, prices, landing, ingest, quotes, off_market, workbooks, reports, master, accounts, streaming)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, parse_date
 from bourselake.functions.numbers import PRICE, plain_number
-from bourselake.functions.sql import over
+from bourselake.functions.sql import exprs, listed, over
 from bourselake.operators.columns import with_parsed
 from bourselake.operators.joins import look_up_summary
 from bourselake.operators.keys import current_ids
@@ -61,9 +61,21 @@ def latest_bars(lines: DataFrame, stocks: DataFrame, dating: Dating = with_trade
     return winners.join(stock_ids(stocks), "symbol").selectExpr(*BAR, *TYPED_FIGURES, *_SOURCE)
 
 
-def with_previous_close(bars: DataFrame) -> DataFrame:
+def contested_bars(lines: DataFrame, stocks: DataFrame, dating: Dating = with_trade_date) -> DataFrame:
+    """Return the `latest_bars`, each with the number of `beaten_lines` that lose to its own line or copy it.
+
+    All figures travel through the aggregate, so a report that needs only some is better served by `latest_bars`.
+    """
+    winners = dated_lines(lines, dating).groupBy("symbol", "trade_date").agg(
+        *exprs(f"max(struct(file_name, line_no, {listed(FIGURES)})) AS line", "count(*) - 1 AS beaten_lines")
+    )
+    known = winners.select("*", "line.*").join(stock_ids(stocks), "symbol")
+    return known.selectExpr(*BAR, *TYPED_FIGURES, *_SOURCE, "beaten_lines")
+
+
+def with_previous_close(bars: DataFrame, stock: Sequence[str] = ("stock_id",)) -> DataFrame:
     """Add `ldcp`, the last day's closing price: the close of the stock's previous bar, however old."""
-    return bars.selectExpr("*", f"lag(close_price) {over_history()} AS ldcp")
+    return bars.selectExpr("*", f"lag(close_price) {over(stock, 'trade_date')} AS ldcp")
 
 
 def daily_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -74,7 +86,8 @@ def daily_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, stocks: DataFrame, dating: Dating = with_trade_date) -> DataFrame:
     """Return the lines that give no bar, as printed and each once, flagged `unknown_symbol`, `bad_date` or both.
 
-    The lines are held against the few symbols that the stock master lacks, not against the master itself.
+    `copies` tells how often a line came. The lines are held against the few symbols that the stock master lacks, not
+    against the master itself.
     """
     unknown = lines.select("symbol").distinct().join(stocks, "symbol", "left_anti").selectExpr("*", "true AS unlisted")
     return (
@@ -84,5 +97,6 @@ def rejected_lines(lines: DataFrame, stocks: DataFrame, dating: Dating = with_tr
             "coalesce(unlisted, symbol IS NULL) AS unknown_symbol", "trade_date IS NULL AS bad_date",
         )
         .where("unknown_symbol OR bad_date")
-        .distinct()
+        .groupBy("file_name", "line_no", "symbol", "trade_date", *FIGURES, "unknown_symbol", "bad_date")
+        .agg(*exprs("count(*) AS copies"))
     )

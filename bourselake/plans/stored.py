@@ -11,6 +11,7 @@ from bourselake.plans.quotes import current
 from bourselake.plans.reports import series
 from bourselake.sources.csv_folders import BROKEN_LINES, HEADER_FAULTS, MALFORMED_FILES
 from bourselake.sources.documents import DOCUMENT_TABLES
+from bourselake.storage.ledger import LEDGER, REFUSED_LOADS
 from bourselake.storage.warehouse import Snapshot
 from bourselake.streaming import monitors
 
@@ -50,6 +51,8 @@ TABLES = {
         monitors.WEEKLY_NET,
         monitors.FEED_COMPLETENESS,
         monitors.VOLUME_MATCHES,
+        LEDGER,
+        REFUSED_LOADS,
     )
 }
 

@@ -12,7 +12,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
@@ -33,6 +33,9 @@ BY_DAY, BY_MONTH = "yyyy-MM-dd", "yyyy-MM"
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Picks partitions by the values that name their folders, given as text in the order of `partition_by`.
+Choice = Callable[..., bool]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -48,6 +51,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        if {"load", "table_name"} & set(self.columns):
+            raise ValueError(f"The names load and table_name are those of folders, so {self.name} cannot use them.")
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another load changed a table that this one used; nothing of this one is visible, so run it again."""
@@ -69,9 +76,18 @@ class Snapshot:
         """Tell whether the table has any folder."""
         return bool(self._paths(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """Return a table's rows; a table that was never written is empty."""
-        return self._rows(table, self._paths(table))
+    def read(self, table: Table, chosen: Choice | None = None) -> DataFrame:
+        """Return the rows of a table, or of some of its partitions; a table that was never written is empty."""
+        return self._rows(table, [path for path in self._paths(table) if not chosen or chosen(*_partition(path))])
+
+    def read_prunable(self, table: Table) -> DataFrame:
+        """Return a table's rows with the folder of each date that partitions it, as `on_dates` needs them."""
+        dates = (name for name in table.partition_by if table.columns[name] == "date")
+        return self.read(replace(table, columns={**table.columns, **{_period(name): "string" for name in dates}}))
+
+    def partitions(self, table: Table) -> set[tuple[str, ...]]:
+        """Return the values that name a table's folders."""
+        return set(map(_partition, self._paths(table)))
 
     def unused_folders(self) -> list[str]:
         """List the folders of failed and superseded loads, which may be removed while no job is running."""
@@ -111,11 +127,16 @@ class Load(Snapshot):
         """Add rows to several tables at the same time."""
         run_concurrently(self.spark, *(partial(self.append, *entry) for entry in rows_by_table.items()))
 
-    def distribute(self, rows: DataFrame, tables: Sequence[Table]) -> None:
-        """Add each row to the table named in its `table_name`, in one pass; the tables share a layout."""
+    def distribute(
+        self, rows: DataFrame, tables: Sequence[Table], watch: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add each row to the table named in its `table_name`, in one pass; the tables share a layout.
+
+        `watch` may observe the rows after the last shuffle, where no repeated task counts twice.
+        """
         folder = f"load=x{uuid4().hex}"
         levels = _folder_levels(tables[0], tables[0].partition_by, self._date_folders)
-        writer = _laid_out(tables[0], _own_columns(rows, tables), levels).write
+        writer = watch(_laid_out(tables[0], _own_columns(rows, tables), levels)).write
         writer.partitionBy("table_name", *levels).parquet(f"{self._folder.path}/data/{folder}")
         for table in tables:
             self._add(table, self._partitions(table, folder))
@@ -124,9 +145,10 @@ class Load(Snapshot):
         """Empty a table."""
         self._paths(table).clear()
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make rows, which may be computed from the table itself, its whole content."""
-        self._paths(table)[:] = self._write(table, rows)
+    def replace(self, table: Table, rows: DataFrame, chosen: Choice | None = None) -> None:
+        """Put rows, which may be computed from the table itself, in place of all of it or of some partitions."""
+        kept = [path for path in self._paths(table) if chosen and not chosen(*_partition(path))]
+        self._paths(table)[:] = kept + self._write(table, rows)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small loads have left in many small files."""
@@ -142,11 +164,18 @@ class Load(Snapshot):
         """Delete by the same keys from several tables at the same time."""
         run_concurrently(self.spark, *(partial(self.delete, table, keys) for table in tables if self.has(table)))
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows in place of the stored rows with the same key, and return them as they were written."""
+    def upsert(self, table: Table, rows: DataFrame, overlapping: Choice | None = None) -> DataFrame:
+        """Add rows in place of the stored rows with the same key, and return them as they were written.
+
+        A caller who knows in which partitions the rows meet stored ones names them as `overlapping`, to save the search.
+        """
         paths = self._write(table, rows)
         written = self._rows(table, paths)
-        self.delete(table, _keys_of(table, written))
+        if overlapping is None:
+            self.delete(table, _keys_of(table, written))
+        elif stale := {values for values in map(_partition, paths) if overlapping(*values)} & self.partitions(table):
+            stored = self.read(table, lambda *values: values in stale)
+            self.replace(table, _join_keys(stored, written.select(*table.key), "left_anti"), lambda *values: values in stale)
         self._add(table, paths)
         return written
 
@@ -254,10 +283,33 @@ class Warehouse:
         load.publish(stream_batches or {})
 
 
+def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Let the scan of `read_prunable` rows skip the folders that hold none of the dates, by dynamic partition pruning.
+
+    `dates` is one column, named like the table's. The calendar bounds its distinct values, so they are broadcast.
+    Rows that are not stored in date folders are returned as they are.
+    """
+    (name,) = dates.columns
+    if _period(name) not in rows.columns:
+        return rows
+    names = listed(f"coalesce(date_format({name}, '{layout}'), '{_NULL_FOLDER}')" for layout in (BY_DAY, BY_MONTH))
+    # Spark prunes only by a side that has a filter, so this one gets a filter that is always true.
+    folders = dates.distinct().selectExpr(f"explode(array({names})) AS _folder").where("_folder != ''")
+    return rows.join(folders.hint("broadcast"), F.expr(f"coalesce({_period(name)}, '{_NULL_FOLDER}') = _folder"), "left_semi")
+
+
+def _period(date_column: str) -> str:
+    return f"{date_column}_period"
+
+
+def _partition(path: str) -> tuple[str, ...]:
+    return tuple(level.partition("=")[2] for level in path.split("/")[2:])
+
+
 def _folder_levels(table: Table, columns: Sequence[str], date_folders: str) -> dict[str, str]:
     """Map the folder level of each of some partition columns to the expression that names its folders."""
     return dict(
-        (f"{name}_period", f"date_format({name}, '{date_folders}')") if table.columns[name] == "date" else (name, name)
+        (_period(name), f"date_format({name}, '{date_folders}')") if table.columns[name] == "date" else (name, name)
         for name in columns
     )
 

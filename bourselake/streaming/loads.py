@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from bourselake.operators.columns import Audit
-from bourselake.plans.flows.cleaning import BY_KIND_AND_YEAR, LINE, clean_flows
+from bourselake.plans.flows.cleaning import LINE, clean_flows
 from bourselake.plans.flows.star import FLOW_FACT, UNMAPPED_FLOWS, FlowDimensions, append_facts, complete_dimensions
 from bourselake.plans.ingest.daily import ingest_new_files
 from bourselake.plans.landing.catalog import catalog
 from bourselake.plans.landing.feed import Landing
-from bourselake.plans.prices.fact import merge_price_lines
+from bourselake.plans.prices.fact import STOCKS_PER_RANGE, merge_price_lines
 from bourselake.storage.scratch import cached
 from bourselake.storage.warehouse import Load, Warehouse
 from bourselake.streaming.runner import run_available
@@ -35,12 +37,15 @@ def load_flows(warehouse: Warehouse, lines: DataFrame, initial: FlowDimensions,
     def store(load: Load, flows: DataFrame) -> None:
         with cached(flows):
             complete_dimensions(load, flows, initial, audit)
-            load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), flows.select(*BY_KIND_AND_YEAR, "flow_date", *LINE))
+            load.delete_from((FLOW_FACT, UNMAPPED_FLOWS), flows.select("flow_date", *LINE))
             append_facts(load, flows, audit)
 
     run_available(warehouse, "flow_star", clean_flows(lines), store)
 
 
-def load_prices(warehouse: Warehouse, lines: DataFrame, stocks: DataFrame, audit: Audit) -> None:
+def load_prices(
+    warehouse: Warehouse, lines: DataFrame, stocks: DataFrame, audit: Audit, stocks_per_range: int = STOCKS_PER_RANGE
+) -> None:
     """Merge new price lines into the stock daily fact; a late or revised bar corrects the next one's `ldcp`."""
-    run_available(warehouse, "stock_daily", lines, lambda load, batch: merge_price_lines(load, batch, stocks, audit))
+    store = partial(merge_price_lines, stocks=stocks, audit=audit, stocks_per_range=stocks_per_range)
+    run_available(warehouse, "stock_daily", lines, store)

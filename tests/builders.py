@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from bourselake.operators.columns import ddl
 from bourselake.sources.tables import FLOW_FIELDS, PRICE_FIELDS, SOURCE_TABLES
+from bourselake.storage.warehouse import Warehouse
 
 EARLY = datetime(2024, 10, 1, 18)
 LATE = datetime(2025, 1, 20, 18)
@@ -63,6 +64,11 @@ def out_of_reach(stored: DataFrame, chosen: Callable[[str], bool]) -> Iterator[N
         path.write_bytes(content)
 
 
+def stored_rows(warehouse: Warehouse) -> int:
+    """Count the rows that have ever been written to a warehouse."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.path.removeprefix("file:")).rglob("*.parquet"))
+
+
 def write_files(root: Path, contents: Mapping[str, str | bytes]) -> str:
     """Write files below a folder and return its path."""
     for name, content in contents.items():

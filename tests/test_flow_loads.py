@@ -8,9 +8,9 @@ import pytest
 
 from bourselake.operators.columns import Audit
 from bourselake.plans import crosscheck
-from bourselake.plans.flows import analytics, cleaning, quality, queries, reload, star
+from bourselake.plans.flows import analytics, cleaning, lists, quality, queries, reload, star
 from bourselake.sources.tables import read_table
-from tests.builders import EARLY, LATE, deliver, flow, flow_file, frame, tuples
+from tests.builders import EARLY, LATE, deliver, flow, flow_file, frame, out_of_reach, stored_rows, tuples
 from tests.crosscheck import assert_same_rows, connect
 
 AUDIT = Audit(date(2025, 3, 1), user=7)
@@ -87,6 +87,42 @@ def test_the_star_load_resumes_repeats_and_recovers_quarantined_rows(spark, ware
     assert tuples(warehouse.read(star.UNMAPPED_FLOWS)) == []
 
 
+def test_reloading_a_file_reads_and_writes_only_its_day(spark, warehouse, data_dir, tmp_path):
+    def load(name, files):
+        rows = [row for path, net in files.items() for row in flow_file(path, [flow("FUNDS", "S1", "REGULAR", net)] * 3)]
+        lines, before = read_table(spark, deliver(tmp_path / name, flow_rows=rows), "flow_rows"), stored_rows(warehouse)
+        star.load_flow_star(warehouse, lines, star.read_dimensions(spark, data_dir), AUDIT)
+        cleaning.store_clean_flows(warehouse, lines)
+        return stored_rows(warehouse) - before
+
+    load("history", {LOCAL: "1", **{f"fipi/2024/{day:02}-03-2024Fipi.csv": "1" for day in range(1, 21)}})
+    with out_of_reach(warehouse.read(star.FLOW_FACT), lambda path: "2024-03-01" not in path):
+        assert load("correction", {FOREIGN: "2"}) == 2 * 6
+    for table in (star.FLOW_FACT, cleaning.INVESTOR_FLOWS):
+        assert tuples(warehouse.read(table), "count(*)", "sum(usd)") == [(63, 66)]
+
+
+def test_lists_are_added_once_and_a_stopped_replay_can_be_run_again(spark, warehouse, data_dir, tmp_path):
+    texts = {1: ",client_type_name\n0,BANKS\n", 2: ",colour\n0,red\n"}
+    rows = [{"list_id": key, "file_name": f"{key}.csv", "arrived_at": EARLY, "file_text": texts[key]} for key in texts]
+    found = read_table(spark, deliver(tmp_path, lookup_lists=rows), "lookup_lists")
+    initial, lookups = star.read_dimensions(spark, data_dir), []
+    load_star(warehouse, data_dir)
+    for _ in range(2):
+        with warehouse.load() as load:
+            lists.load_lists(load, found, initial, AUDIT)
+        lookups.append(set(warehouse.read(star.FLOW_LOOKUPS).inputFiles()))
+    assert lookups[0] == lookups[1] and tuples(warehouse.read(lists.UNUSABLE_LISTS), "file_name") == [("2.csv",)]
+
+    with pytest.raises(ConnectionError), warehouse.load() as load:
+        star.replay_quarantine(load, initial, AUDIT)
+        raise ConnectionError("stopped before publishing")
+    assert [warehouse.read(table).count() for table in (star.FLOW_FACT, star.UNMAPPED_FLOWS)] == [2, 1]
+    with warehouse.load() as load:
+        star.replay_quarantine(load, initial, AUDIT)
+    assert [warehouse.read(table).count() for table in (star.FLOW_FACT, star.UNMAPPED_FLOWS)] == [3, 0]
+
+
 def test_a_day_holds_its_latest_file_whatever_the_order_of_merging(spark, warehouse, tmp_path):
     deliveries = [
         flow_file(FOREIGN, [flow("FUNDS", "S1", "REGULAR", "1")] * 2) + flow_file(

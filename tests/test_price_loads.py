@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import random
+from bisect import bisect_right
+from collections import Counter
 from contextlib import nullcontext
 from datetime import date
 from uuid import uuid4
 
 import pytest
 
+from bourselake.operators import ranges
 from bourselake.operators.columns import Audit
+from bourselake.operators.ranges import LEAST_KEY, range_of, splits
 from bourselake.plans.landing.catalog import read_catalog
 from bourselake.plans.prices import dating, fact
 from bourselake.plans.quotes.current import current_quotes
 from bourselake.sources.tables import read_table
 from bourselake.storage.scratch import materialize
-from tests.builders import bar, deliver, frame, landed, out_of_reach, price_file, quote, summary, tuples
+from bourselake.storage.warehouse import Warehouse
+from tests.builders import bar, deliver, frame, landed, out_of_reach, price_file, quote, stored_rows, summary, tuples
 
 HISTORY = price_file("A_5.csv", [bar("A", "2023-12-29", 10), bar("A", "2024-01-03", 30), bar("A", "2024-01-05", 50)])
 
@@ -26,7 +32,7 @@ def merge(spark, warehouse, tmp_path):
     The stored files that `hidden` picks cannot be read during the merge.
     """
 
-    def run(user: int, lines=(), files=(), symbols="A", hidden=None) -> list[tuple]:
+    def run(user: int, lines=(), files=(), symbols="A", hidden=None, per_range=2) -> list[tuple]:
         data_dir = deliver(tmp_path / uuid4().hex, price_rows=lines, landing_files=files)
         stocks = frame(spark, "stock_id bigint, symbol string", list(enumerate(symbols)))
         audit = Audit(date(2025, 1, user), user)
@@ -35,7 +41,8 @@ def merge(spark, warehouse, tmp_path):
             if files:
                 fact.merge_quotes(load, materialize(current_quotes(read_catalog(spark, data_dir))), stocks, audit)
             else:
-                fact.merge_price_lines(load, read_table(spark, data_dir, "price_rows"), stocks, audit)
+                lines = read_table(spark, data_dir, "price_rows")
+                fact.merge_price_lines(load, lines, stocks, audit, stocks_per_range=per_range)
         columns = ("stock_id", "trade_date", "close_price", "ldcp", "added_by", "modified_by")
         return [row[2:] for row in tuples(warehouse.read(fact.STOCK_DAILY), *columns)]
 
@@ -72,19 +79,72 @@ def test_a_new_day_follows_the_corrected_last_close_even_a_lower_or_null_one(mer
 def test_a_backfill_reads_neither_other_stocks_nor_the_years_before_it(merge, warehouse):
     others = price_file("others.csv", [bar(symbol, "2024-01-05", 1) for symbol in "BCDEFGH"])
     merge(1, HISTORY + others, symbols="ABCDEFGH")
-    ((group,),) = tuples(warehouse.read(fact.STOCK_DAILY).where("stock_id = 0").select("stock_group").distinct())
-    assert warehouse.read(fact.STOCK_DAILY).where(f"stock_group != {group}").count() >= 4
+    ((group,),) = tuples(warehouse.read(fact.STOCK_DAILY).where("stock_id = 0").select("stock_range").distinct())
+    assert warehouse.read(fact.STOCK_DAILY).where(f"stock_range != {group}").count() >= 4
     backfill = price_file("A_6.csv", [bar("A", "2024-01-02", 20)])
-    merged = merge(2, backfill, symbols="ABCDEFGH", hidden=lambda path: f"year=2024/stock_group={group}/" not in path)
+    merged = merge(2, backfill, symbols="ABCDEFGH", hidden=lambda path: f"year=2024/stock_range={group}/" not in path)
     assert merged[:4] == [(10, None, 1, 1), (20, 10, 2, 2), (30, 20, 1, 2), (50, 30, 1, 1)]
     assert merge(3, price_file("A_7.csv", [bar("A", "2024-01-08", 80)]))[4] == (80, 50, 3, 3)
 
 
+def test_ranges_hold_a_bounded_number_of_keys_however_these_are_spaced(spark, monkeypatch):
+    rng = random.Random(4)
+    keys = {LEAST_KEY, 2**63 - 1, *range(300), *range(2**62, 2**62 + 200), *(rng.getrandbits(60) for _ in range(300))}
+    rows = frame(spark, "id bigint", [(key,) for key in keys])
+    bounds = sorted({LEAST_KEY, *splits(rows, {LEAST_KEY: len(keys)}, 20)})
+    found = dict(tuples(rows, "id", range_of("id", bounds)))
+    assert found == {key: bounds[bisect_right(bounds, key) - 1] for key in keys}
+    sizes = Counter(found.values())
+    assert max(sizes.values()) <= 20 and len(sizes) < 70 and splits(rows, sizes, 20) == {}
+    monkeypatch.setattr(ranges, "MOST_RANGES", 4)
+    assert len(splits(rows, {LEAST_KEY: len(keys)}, 20)) < 15
+
+
+def test_new_stocks_split_only_the_range_that_they_overfill(merge, warehouse):
+    def lines(name, symbols, day, close):
+        return price_file(name, [bar(symbol, day, close) for symbol in symbols])
+
+    def stocks_by_range():
+        return Counter(bound for bound, _ in set(tuples(warehouse.read(fact.STOCK_DAILY), "stock_range", "stock_id")))
+
+    merge(1, lines("1.csv", "ABCDEF", "2023-01-02", 1), symbols="ABCDEF", per_range=4)
+    assert stocks_by_range() == {0: 3, 3: 3}
+    later = lines("2.csv", "FGHI", "2024-01-02", 2) + lines("3.csv", "E", "2022-01-03", 3)
+    merged = merge(2, later, symbols="ABCDEFGHI", per_range=3, hidden=lambda path: "stock_range=0/" in path)
+    assert [row[:2] for row in merged] == [*[(1, None)] * 4, (3, None), (1, 3), (1, None), (2, 1), *[(2, None)] * 3]
+    assert stocks_by_range() == {0: 3, 3: 2, 5: 2, 7: 2}
+    assert tuples(warehouse.read(fact.LAST_BARS), "stock_id", "stock_range", "close_price") == [
+        (0, 0, 1), (1, 0, 1), (2, 0, 1), (3, 3, 1), (4, 3, 1), (5, 5, 2), (6, 5, 2), (7, 7, 2), (8, 7, 2)
+    ]
+
+
+def test_a_corrected_bar_writes_no_more_rows_when_there_are_ten_times_the_stocks(spark, tmp_path):
+    correction = read_table(spark, deliver(tmp_path, price_rows=price_file("z", [bar("7", "2024-01-05", 9)])), "price_rows")
+    written = []
+    for n_stocks in (100, 1000):
+        warehouse = Warehouse(spark, str(tmp_path / str(n_stocks)))
+        stocks = spark.range(n_stocks).selectExpr("id AS stock_id", "string(id) AS symbol")
+        days = "explode(sequence(DATE'2023-12-22', DATE'2024-01-10')) AS day"
+        history = stocks.selectExpr("symbol", days).selectExpr(
+            "'a' AS file_name", "2 AS line_no", "symbol", "string(day) AS trade_date",
+            *(f"'1' AS {name}" for name in fact.FIGURES),
+        )
+        for lines in (history, correction):
+            before = stored_rows(warehouse)
+            with warehouse.load() as load:
+                fact.merge_price_lines(load, lines, stocks, Audit(date(2025, 1, 1)))
+        written.append(stored_rows(warehouse) - before)
+        assert tuples(warehouse.read(fact.STOCK_DAILY), "count(*)", "count_if(9 IN (close_price, ldcp))") == [
+            (20 * n_stocks, 2)
+        ]
+    assert written[0] == written[1] <= 11 * fact.STOCKS_PER_RANGE
+
+
 def test_price_lines_are_reduced_before_any_shuffled_join(merge, written_plans, without_broadcasts):
     merge(1, HISTORY)
     scans = [plan[: plan.index("FileScan")] for plan in written_plans if "FileScan parquet [file_name" in plan]
     assert len(scans) == 2
-    assert all("WindowGroupLimit" in plan.rpartition("SortMergeJoin")[2] for plan in scans if "SortMergeJoin" in plan)
+    assert all("partial_max" in plan.rpartition("SortMergeJoin")[2] for plan in scans if "SortMergeJoin" in plan)
 
 
 def test_each_file_is_dated_by_the_format_that_reads_most_of_it(spark, warehouse, tmp_path):
