@@ -59,7 +59,8 @@ def _commands(today: date) -> dict:
     )
     multiline = _option("--multiline", "let the quoted fields of CSV files hold line breaks", action="store_true")
     files = (source, folder, exchange, warehouse, multiline)
-    landed = (source, folder, exchange, warehouse, decoder)
+    discover = _option("--discover-dates", "read dates in the order that each file's values show", action="store_true")
+    landed = (source, folder, exchange, warehouse, decoder, discover)
     stream = (source, warehouse, _option("--batch-bytes", "most input per batch", type=int, default=STREAM_BATCH_BYTES))
     return {
         jobs.clean_flows: (*files, output, _option("--kind", "default: both", choices=KINDS, action="append")),
@@ -75,7 +76,7 @@ def _commands(today: date) -> dict:
         jobs.load_lookup_lists: (source, folder, warehouse, output, *audit),
         jobs.replay_flows: (source, warehouse, *audit),
         jobs.load_prices: (
-            source, folder, warehouse, multiline, ranges, *accounted,
+            source, folder, warehouse, multiline, discover, ranges, *accounted,
             _option("--date-format", "a format that dates may have, such as dd.MM.yyyy", action="append"),
             _option("--infer-dates", "give each file the one format that reads most of it", action="store_true"),
         ),
@@ -98,8 +99,11 @@ def _commands(today: date) -> dict:
             _option("--add-listings", "add unknown symbols to the stock master first", action="store_true"),
         ),
         jobs.update_report_series: (*landed, since),
-        jobs.load_entities: (*landed, output),
+        jobs.load_entities: (source, folder, exchange, warehouse, decoder, output),
         jobs.stream_files: stream,
+        jobs.stream_downloads: (
+            _option("--folder", "the download folders", required=True), exchange, warehouse, decoder, discover, output
+        ),
         jobs.stream_flows: (*stream, *audit),
         jobs.stream_prices: (*stream, ranges, *audit),
         jobs.import_table: (

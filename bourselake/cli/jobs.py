@@ -16,12 +16,13 @@ from bourselake.plans.flows import cleaning, lists, reload, star
 from bourselake.plans.ingest import daily, facts, intake, redownloads
 from bourselake.plans.landing import delivery
 from bourselake.plans.landing.catalog import CATALOG_COLUMNS, catalog, read_catalog
-from bourselake.plans.landing.feed import Landing, read_landing
+from bourselake.plans.landing.feed import Feed, Landing, read_landing
 from bourselake.plans.master import hierarchy, listings
 from bourselake.plans.named import QUERIES
 from bourselake.plans.prices import dating, fact
 from bourselake.plans.prices.bars import with_trade_date
 from bourselake.plans.quotes.current import DAILY_QUOTES, upsert_quotes
+from bourselake.plans.quotes.summary import SummaryLayout
 from bourselake.plans.reports import sections, series
 from bourselake.plans.stored import TABLES, register_views
 from bourselake.sources import csv_folders
@@ -32,7 +33,7 @@ from bourselake.storage.database import Database
 from bourselake.storage.ledger import Ledger
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Warehouse
-from bourselake.streaming import loads, monitors
+from bourselake.streaming import downloads, loads, monitors
 
 
 class Run:
@@ -98,13 +99,23 @@ class Run:
         """Return the landed files: the source tables, or the download folders after taking in what is new."""
         if not self.options.folder:
             return read_landing(self.spark, self.options.input)
-        downloads = list_downloads(self.spark, self.options.folder, self.options.exchange_id)
+        listing = list_downloads(self.spark, self.options.folder, self.options.exchange_id)
         with self.warehouse.load() as load:
-            intake.take_in(load, downloads, self.options.decoder, retry_failed)
+            intake.take_in(load, listing, self.options.decoder, retry_failed)
         return intake.stored_landing(load)
 
     def recent_landing(self) -> Landing:
-        return self.landing().where(f"arrived_at >= {literal(self.options.arrived_since)}")
+        recent = self.landing().where(f"arrived_at >= {literal(self.options.arrived_since)}")
+        return recent.on_dates(recent.files)
+
+    def summary_layout(self) -> SummaryLayout:
+        return SummaryLayout(date_formats=()) if self.options.discover_dates else SummaryLayout()
+
+    def report_layout(self) -> sections.ReportLayout:
+        return sections.ReportLayout(date_formats=()) if self.options.discover_dates else sections.ReportLayout()
+
+    def feeds(self) -> tuple[Feed, ...]:
+        return daily.feeds_with(self.summary_layout(), self.report_layout())
 
 
 def clean_flows(run: Run) -> DataFrame:
@@ -151,7 +162,9 @@ def load_prices(run: Run) -> None:
     """Merge price downloads, first ones or backfills, into the stock daily fact."""
     lines, formats = run.price_lines(), run.options.date_format
     with run.ledger.load(fact.LEDGER_ENTRY) as (load, count):
-        if run.options.infer_dates:
+        if run.options.discover_dates:
+            read_dates = dating.discover_dates(load, lines)
+        elif run.options.infer_dates:
             read_dates = dating.record_formats(load, lines, formats or dating.DATE_FORMATS)
         else:
             read_dates = partial(with_trade_date, date_formats=formats) if formats else with_trade_date
@@ -198,7 +211,7 @@ def ingest(run: Run) -> DataFrame:
     if run.options.copies_replace:
         landing, store = redownloads.without_copy_numbers(landing), redownloads.merge_downloads
     # Each feed is published on its own, so after a stop only the unfinished feeds are read again.
-    for feed in daily.FEEDS:
+    for feed in run.feeds():
         if not run.options.feed or feed.name in run.options.feed:
             with run.warehouse.load() as load:
                 store(load, landing, [feed], run.options.retry_rejected)
@@ -209,7 +222,7 @@ def daily_run(run: Run) -> DataFrame:
     """Replace one date in the ten daily tables, and show what it holds and where a download is needed."""
     landing = run.landing()
     with run.warehouse.load() as load:
-        daily.reload_date(load, landing, run.options.date)
+        daily.reload_date(load, landing, run.options.date, run.feeds())
     return daily.date_status(load, landing.files, run.options.date)
 
 
@@ -217,14 +230,14 @@ def load_daily_facts(run: Run) -> None:
     """Tie futures quotes, off-market trades, open interest and index weights to their stocks."""
     landing = run.recent_landing()
     with run.ledger.load(*facts.LEDGER_ENTRIES) as (load, count):
-        facts.load_daily_facts(load, landing, run.stocks(), run.table("exchanges"), count=count)
+        facts.load_daily_facts(load, landing, run.stocks(), run.table("exchanges"), run.summary_layout(), count)
 
 
 def update_quotes(run: Run) -> None:
     """Merge market summaries into the current quotes, and from there into the stock master and daily fact."""
-    files = run.recent_landing().files
+    files = run.recent_landing().contents
     with run.warehouse.load() as load:
-        upsert_quotes(load, files)
+        upsert_quotes(load, files, run.summary_layout())
         days = load.offered(DAILY_QUOTES).select("trade_date").distinct()
         quotes = load.read(DAILY_QUOTES).join(days, "trade_date", "left_semi")
         stocks = run.stocks()
@@ -238,7 +251,7 @@ def update_report_series(run: Run) -> None:
     """Merge daily reports into the meeting calendar and the monthly market series."""
     rows = materialize(sections.section_rows(run.recent_landing()))
     with run.warehouse.load() as load:
-        series.upsert_meetings(load, sections.board_meetings(rows), run.stocks())
+        series.upsert_meetings(load, sections.board_meetings(rows, run.report_layout()), run.stocks())
         series.upsert_months(load, sections.six_month_summary(rows))
 
 
@@ -257,6 +270,13 @@ def stream_files(run: Run) -> None:
     monitors.track_off_market_volume(run.warehouse, files)
 
 
+def stream_downloads(run: Run) -> DataFrame:
+    """Ingest the new, backdated and overwritten files of the download folders, and show those that this run took."""
+    options = run.options
+    run_no = downloads.ingest_downloads(run.warehouse, options.folder, options.decoder, options.exchange_id, run.feeds())
+    return run.warehouse.read(downloads.TAKEN_FILES).where(f"run_no = {run_no}")
+
+
 def stream_flows(run: Run) -> None:
     """Load the flow lines added since the last run into the star schema and the weekly totals."""
     lines = run.stream("flow_rows")

@@ -15,6 +15,7 @@ PADDED_TIMES = ("HH:mm", "hh:mm a")
 COMMON_TIMES = ("H:mm", "H:mm:ss", "h:mm a", "h:mma", "h:mm:ss a", "h:mm:ssa")
 
 MONTH_NAMES = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+FULL_MONTH_NAMES = "JANUARY,FEBRUARY,MARCH,APRIL,MAY,JUNE,JULY,AUGUST,SEPTEMBER,OCTOBER,NOVEMBER,DECEMBER"
 
 _FIELD_SHAPES = {
     "yyyy": r"(?!0000)\d{4}",

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from bourselake.functions.sql import exprs, is_one_of, listed, literal
+from bourselake.functions.sql import exprs, listed, literal
 from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.feed import (
     FEED_FAULTS,
@@ -20,18 +20,17 @@ from bourselake.plans.landing.feed import (
     with_table_names,
 )
 from bourselake.plans.off_market.trades import OFF_MARKET
-from bourselake.plans.quotes.summary import MARKET_SUMMARY
-from bourselake.plans.reports.tables import REPORT_FEED
+from bourselake.plans.quotes.summary import MARKET_SUMMARY, SummaryLayout, summary_feed
+from bourselake.plans.reports.sections import ReportLayout
+from bourselake.plans.reports.tables import REPORT_FEED, report_feed
 from bourselake.plans.workbooks.sheets import INDEX_WEIGHTS_FEED, OPEN_INTEREST_FEED
 from bourselake.sources.downloads import VERSION, not_yet_seen
+from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot
 
 FEEDS = (MARKET_SUMMARY, OFF_MARKET, OPEN_INTEREST_FEED, INDEX_WEIGHTS_FEED, REPORT_FEED)
 DAILY_TABLES = tuple(table for feed in FEEDS for table in feed.tables)
 
-# Up to this many files are selected by listing their ids; more are selected by joins.
-FEW_FILES = 20_000
-
 # `row_counts` maps each table of the file's feed to the number of rows that the file has in it.
 _OUTCOME = {
     "file_name": "string", "feed": "string", "arrived_at": "timestamp_ntz", "size_bytes": "bigint",
@@ -42,6 +41,11 @@ REJECTED_FILES = daily_table("rejected_files", {**_OUTCOME, "reason": "string"})
 OUTCOME_TABLES = (LOADED_FILES, REJECTED_FILES)
 
 
+def feeds_with(summaries: SummaryLayout, reports: ReportLayout) -> tuple[Feed, ...]:
+    """Return the five feeds, with other layouts for the market summaries and the reports."""
+    return summary_feed(summaries), OFF_MARKET, OPEN_INTEREST_FEED, INDEX_WEIGHTS_FEED, report_feed(reports)
+
+
 def _row_counts(feed: Feed) -> str:
     entries = (f"'{table.name}', coalesce({table.name}, 0)" for table in feed.tables)
     return f"map({listed(entries)})"
@@ -67,19 +71,15 @@ def _outcomes(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _narrowed(landing: Landing, wanted: DataFrame, feeds: Sequence[Feed]) -> tuple[Landing, Sequence[Feed]]:
-    """Restrict the landing to the wanted files; if they are few, by naming them and their dates in every scan.
+    """Restrict the landing to the wanted files, and the feeds to those that have any.
 
-    Parquet then skips the row groups of other files' pages and cells, and of their bytes too if the table stores
-    `file_date`. So a day's run does not read the whole history. Feeds without a file are left out as well.
+    The files are picked by a join, and their dates prune the folders of every table that is stored by date. So a day's
+    run does not read the whole history, and only the names of the feeds come to the driver.
     """
-    files = wanted.select("feed", "file_id", "file_date").limit(FEW_FILES + 1).collect()
-    if not files:
-        return landing, ()
-    if len(files) > FEW_FILES:
-        return landing._replace(files=wanted), feeds
-    present, ids, dates = map(set, zip(*files))
-    named = Landing(*(table.where(is_one_of("file_id", ids)) for table in landing))
-    return named.where(is_one_of("file_date", dates)), [feed for feed in feeds if feed.name in present]
+    wanted = materialize(wanted.select("feed", "file_id", "file_date"))
+    present, landing = {name for (name,) in wanted.select("feed").distinct().collect()}, landing.on_dates(wanted)
+    files = landing.files.join(wanted.select("file_id"), "file_id", "left_semi")
+    return landing._replace(files=files), [feed for feed in feeds if feed.name in present]
 
 
 def _store(load: Load, landing: Landing, feeds: Sequence[Feed]) -> None:
@@ -112,8 +112,9 @@ def ingest_new_files(load: Load, landing: Landing, feeds: Sequence[Feed] = FEEDS
 
 def reload_date(load: Load, landing: Landing, target: date, feeds: Sequence[Feed] = FEEDS) -> None:
     """Replace everything stored under one file date with what that date's files hold now."""
-    load.delete_from((*feed_tables(FEEDS), *OUTCOME_TABLES), load.spark.sql(f"SELECT {literal(target)} AS file_date"))
-    wanted = landing.of(feeds).files.where(f"file_date = {literal(target)}")
+    day = load.spark.sql(f"SELECT {literal(target)} AS file_date")
+    load.delete_from((*feed_tables(FEEDS), *OUTCOME_TABLES), day)
+    wanted = landing.on_dates(day).of(feeds).files.where(f"file_date = {literal(target)}")
     _store(load, *_narrowed(landing, wanted, feeds))
 
 

@@ -50,8 +50,8 @@ class _Source(NamedTuple):
 
 def _sources(landing: Landing, layout: SummaryLayout) -> list[_Source]:
     symbol, underlying = trimmed("symbol"), before_last_hyphen(trimmed("symbol"))
-    futures = summary_quotes(landing.files, layout).where("market = 'futures'")
-    trades, interest, weights = off_market_trades(landing.files), open_interest(landing), index_weights(landing)
+    futures = summary_quotes(landing.contents, layout).where("market = 'futures'")
+    trades, interest, weights = off_market_trades(landing.contents), open_interest(landing), index_weights(landing)
     trade_tables = (BROKER_TRADES, CROSS_TRADES)
     return [
         _Source(futures, (FUTURES_MARKET,), "'futures_market'", "line_no", "trade_date", "volume", underlying),

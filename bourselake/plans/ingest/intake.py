@@ -1,4 +1,8 @@
-"""Taking the files of real download folders into the warehouse, where the daily ingest reads them."""
+"""Taking the files of real download folders into the warehouse, where the daily ingest reads them.
+
+The catalog holds one small row per file. Content lies beside it, in folders by date: the text of CSV files and of the
+archives' closing lists in blocks of numbered lines, and workbooks and reports as pages and cells.
+"""
 
 from __future__ import annotations
 
@@ -6,45 +10,73 @@ from pyspark.sql import DataFrame
 
 from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.catalog import catalog
-from bourselake.plans.landing.feed import Landing
+from bourselake.plans.landing.feed import FILE_COLUMNS, Landing
+from bourselake.plans.quotes.summary import SummaryLayout
+from bourselake.session import run_concurrently
+from bourselake.sources.archives import member_blocks
+from bourselake.sources.byte_ranges import BLOCK_COLUMNS, text_blocks
 from bourselake.sources.documents import DOC_GRID, DOC_META, DOC_PAGES, Decoder, decode_by_extension, store_documents
 from bourselake.sources.downloads import not_yet_seen
-from bourselake.sources.listing import with_content
-from bourselake.sources.tables import SOURCE_TABLES
+from bourselake.sources.listing import spread_by_size, with_content
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table
 
-# Feed and date are stored, so that a reader scans only the bytes of its own feed and days.
 LANDING_FILES = Table(
     "landing_files",
-    {**SOURCE_TABLES["landing_files"], "feed": "string", "file_date": "date"},
+    {
+        **FILE_COLUMNS, "file_name": "string", "feed": "string", "arrived_at": "timestamp_ntz", "size_bytes": "bigint",
+        "creation_date_raw": "string",
+    },
+    partition_by=("file_date",),
+    cluster_by=("file_date",),
+)
+_PLACE = ("feed", "file_date", "file_id")
+TEXT_BLOCKS = Table(
+    "text_blocks",
+    {"feed": "string", "file_date": "date", "file_id": "bigint", **BLOCK_COLUMNS},
     partition_by=("feed", "file_date"),
     cluster_by=("feed", "file_date"),
 )
 
 _IS_DOCUMENT = "feed IN ('report', 'open_interest', 'index_weights')"
-_IS_TEXT = "feed IN ('market_summary', 'off_market')"
 
 
-def take_in(load: Load, listing: DataFrame, decoder: Decoder = decode_by_extension, retry_failed: bool = False) -> None:
-    """Record the listed downloads that are new: archives and CSV files with their bytes, documents decoded.
+def take_in(
+    load: Load,
+    listing: DataFrame,
+    decoder: Decoder = decode_by_extension,
+    retry_failed: bool = False,
+    member: str = SummaryLayout().member,
+) -> DataFrame:
+    """Record the listed downloads that are new, with their content, and return them.
 
     A file that has been overwritten since it was taken in replaces its earlier version. Only new files of a known
-    feed are opened, each once, and the folders are left as they are. With `retry_failed`, the documents that a
-    decoder has rejected count as new.
+    feed are opened, and the folders are left as they are. CSV files and archives, of which only `member` is read, may
+    be of any size; a document must fit in a task. With `retry_failed`, the documents that a decoder has rejected count
+    as new.
     """
     seen = stored = load.read(LANDING_FILES)
     if retry_failed:
         seen = stored.join(load.read(DOC_META).where("error IS NOT NULL"), "file_id", "left_anti")
     new_files = catalog(materialize(not_yet_seen(listing, seen)))
-    replaced = materialize(new_files.join(stored, "file_id", "left_semi"))
-    load.delete(LANDING_FILES, replaced.select("feed", "file_date", "file_id"))
-    store_documents(load, with_content(new_files.where(_IS_DOCUMENT)), decoder, replaced)
-    described = new_files.join(load.offered(DOC_META), "file_id", "left")
-    with_bytes, without_bytes = with_content(described.where(_IS_TEXT)), described.where(f"NOT {_IS_TEXT}")
-    load.append(LANDING_FILES, union_by_name(with_bytes, without_bytes))
+    replaced = materialize(new_files.join(stored, "file_id", "left_semi").select(*_PLACE))
+
+    def store_texts() -> None:
+        files = new_files.select(*_PLACE, "location", "size_bytes")
+        closing_lists = member_blocks(spread_by_size(files.where("feed = 'market_summary'")), member)
+        load.delete(TEXT_BLOCKS, replaced)
+        load.append(TEXT_BLOCKS, union_by_name(closing_lists, text_blocks(files.where("feed = 'off_market'"))))
+
+    def store_documents_and_catalog() -> None:
+        store_documents(load, with_content(new_files.where(_IS_DOCUMENT)), decoder, replaced.where(_IS_DOCUMENT))
+        load.delete(LANDING_FILES, replaced)
+        load.append(LANDING_FILES, new_files.join(load.offered(DOC_META).drop("file_date"), "file_id", "left"))
+
+    run_concurrently(load.spark, store_texts, store_documents_and_catalog)
+    return new_files
 
 
 def stored_landing(stored: Snapshot) -> Landing:
-    """Return all the files that have been taken in."""
-    return Landing(stored.read(LANDING_FILES), stored.read(DOC_PAGES), stored.read(DOC_GRID))
+    """Return all the files that have been taken in; `Landing.on_dates` narrows their scans to some days."""
+    contents = (stored.read_prunable(table).drop("file_date") for table in (DOC_PAGES, DOC_GRID, TEXT_BLOCKS))
+    return Landing(stored.read_prunable(LANDING_FILES), *contents)

@@ -12,9 +12,8 @@ from bourselake.functions.sql import exprs
 from bourselake.operators.columns import union_by_name
 from bourselake.operators.ranking import first_per_group
 from bourselake.plans.ingest.daily import DAILY_TABLES, FEEDS, OUTCOME_TABLES, file_row_counts, ingest_new_files
-from bourselake.plans.landing.catalog import catalog
+from bourselake.plans.landing.catalog import NAME_COLUMNS, catalog
 from bourselake.plans.landing.feed import FILE_COLUMNS, Feed, Landing, feed_tables
-from bourselake.sources.tables import SOURCE_TABLES
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table
 
@@ -26,9 +25,7 @@ DOWNLOADS = Table("downloads", {**FILE_COLUMNS, "file_name": "string", "arrived_
 def without_copy_numbers(landing: Landing) -> Landing:
     """Give each file named `NAME (N).EXT`, as browsers save a second download, the name `NAME.EXT`."""
     name = F.regexp_replace("file_name", r" \([0-9]+\)(?=\.[^.]*\z)", "")
-    return landing._replace(
-        files=catalog(landing.files.select(*SOURCE_TABLES["landing_files"]).withColumn("file_name", name))
-    )
+    return landing._replace(files=catalog(landing.files.drop(*NAME_COLUMNS).withColumn("file_name", name)))
 
 
 def first_downloads(files: DataFrame) -> DataFrame:
@@ -55,26 +52,29 @@ def merge_downloads(load: Load, landing: Landing, feeds: Sequence[Feed] = FEEDS,
     ingest_new_files(load, winners, feeds, retry_rejected)
 
 
-def download_summary(stored: Snapshot) -> DataFrame:
-    """Count per name and table the downloads, and the rows and traded shares that are stored from any of them."""
-    rows = []
+def file_totals(stored: Snapshot) -> DataFrame:
+    """Count the stored rows, and as `quantity` the traded shares, of each ingested file in each table of its feed."""
+    rows = [file_row_counts(stored).select("file_id", "table_name")]
     for table in DAILY_TABLES:
-        quantity = next((name for name in ("volume", "turnover") if name in table.columns), "bigint(NULL)")
-        rows.append(stored.read(table).selectExpr("file_id", f"'{table.name}' AS table_name", f"{quantity} AS shares"))
-    totals = (
-        union_by_name(*rows)
-        .groupBy("file_id", "table_name")
-        .agg(*exprs("count(*) AS n_rows", f"{volume_total('shares')} AS shares"))
+        shares = next((name for name in ("volume", "turnover") if name in table.columns), "bigint(NULL)")
+        name = f"'{table.name}' AS table_name"
+        rows.append(stored.read(table).selectExpr("file_id", name, f"{shares} AS shares", "true AS is_row"))
+    return union_by_name(*rows).groupBy("file_id", "table_name").agg(
+        *exprs("count(is_row) AS row_count", f"{volume_total('shares')} AS quantity")
     )
+
+
+def download_summary(stored: Snapshot) -> DataFrame:
+    """Count per name and table the downloads, and the rows and traded shares that are stored from any of them."""
     downloads = stored.read(DOWNLOADS)
     names = downloads.groupBy(*NAME).agg(
         *exprs("max(struct(arrived_at, file_id)).file_id AS file_id", "count(*) AS download_count")
     )
     return (
-        union_by_name(totals, file_row_counts(stored).selectExpr("file_id", "table_name", "0L AS n_rows"))
+        file_totals(stored)
         .join(downloads, "file_id")
         .groupBy(*NAME, "table_name")
-        .agg(*exprs("sum(n_rows) AS row_count", f"{volume_total('shares')} AS quantity"))
+        .agg(*exprs("sum(row_count) AS row_count", f"{volume_total('quantity')} AS quantity"))
         .join(names, list(NAME))
         .selectExpr(
             "exchange_id", "file_name AS download_name", "table_name",

@@ -20,7 +20,8 @@ FEED_PATTERNS = {
     "index_weights": r".+\.(?i:xls)",
 }
 IGNORED = "ignored"
-CATALOG_COLUMNS = ("file_id", "exchange_id", "file_name", "size_bytes", "extension", "feed_name", "feed", "file_date")
+NAME_COLUMNS = ("extension", "feed_name", "feed", "file_date")
+CATALOG_COLUMNS = ("file_id", "exchange_id", "file_name", "size_bytes", *NAME_COLUMNS)
 
 _EXTENSION = literal(r"(?s)(?<=.)\.[^.]+\z")
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourselake.functions.sql import is_one_of, literal
 from bourselake.operators.columns import union_by_name
+from bourselake.operators.joins import look_up
 from bourselake.plans.landing.catalog import read_catalog
 from bourselake.session import run_concurrently
 from bourselake.sources.tables import read_tables
-from bourselake.storage.warehouse import Load, Snapshot, Table, Warehouse
+from bourselake.storage.warehouse import Load, Snapshot, Table, Warehouse, on_dates
 
 FILE_COLUMNS = {"file_id": "bigint", "exchange_id": "bigint", "file_date": "date"}
 
@@ -28,11 +29,27 @@ FEED_FAULTS = daily_table("feed_faults", {"reason": "string", "line_no": "int",
 
 
 class Landing(NamedTuple):
-    """Catalogued files, with the page text and table cells of those that are workbooks or reports."""
+    """Catalogued files, with the page text and table cells of those that are workbooks or reports.
+
+    The other files have their `file_bytes`, or else their text in `blocks`, which sets no limit to a file's size.
+    """
 
     files: DataFrame
     pages: DataFrame
     grid: DataFrame
+    blocks: DataFrame | None = None
+
+    @property
+    def contents(self) -> DataFrame:
+        """Return the input of the text readers: the files with their bytes, or the blocks with their file's columns."""
+        if self.blocks is None:
+            return self.files
+        files = self.files.select(*FILE_COLUMNS, "feed", "arrived_at")
+        return look_up(self.blocks, files, ["file_id", "feed"], "inner", spread_by="first_line")
+
+    def on_dates(self, dates: DataFrame) -> Landing:
+        """Let every scan skip the folders that hold none of some rows' `file_date`; no date goes through the driver."""
+        return Landing(*(on_dates(rows, dates.select("file_date")) for rows in self if rows is not None))
 
     def where(self, condition: str) -> Landing:
         """Keep the files that meet a condition."""
@@ -68,6 +85,14 @@ def file_faults(files: DataFrame, reason: str) -> DataFrame:
     )
 
 
+def date_faults(orders: DataFrame) -> DataFrame:
+    """Return a row of `FEED_FAULTS` for each file whose order of date fields is ambiguous or not found."""
+    return union_by_name(
+        file_faults(orders.where("ambiguous"), "ambiguous_dates"),
+        file_faults(orders.where("field_order IS NULL"), "no_readable_date"),
+    )
+
+
 def with_table_names(rows_by_table: Mapping[Table, DataFrame]) -> DataFrame:
     """Put the rows of several tables together, each with its `table_name`."""
     named = (rows.selectExpr("*", f"{literal(table.name)} AS table_name") for table, rows in rows_by_table.items())

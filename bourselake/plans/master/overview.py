@@ -48,7 +48,7 @@ def stocks_as_of(day: date, bars: DataFrame, stocks: DataFrame, industries: Data
     )
     weights = index_snapshots(index_weights(landing).where(f"index_date <= {until}")).where("next_date IS NULL")
     off_market = (
-        off_market_trades(landing.files)
+        off_market_trades(landing.contents)
         .where(f"datediff({until}, trade_date) BETWEEN 0 AND {OFF_MARKET_DAYS - 1}")
         .groupBy(*LISTING)
         .agg(*exprs(f"{total('trade_value')} AS off_market_value"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 
 from bourselake.functions.dates import parse_date
 from bourselake.functions.numbers import MONEY, PRICE, plain_number
-from bourselake.functions.sql import literal
+from bourselake.functions.sql import exprs, literal
 from bourselake.functions.text import ascii_upper, csv_fields, is_blank, non_empty, split_lines, trimmed
 from bourselake.operators.columns import with_parsed
+from bourselake.operators.joins import look_up_summary
 from bourselake.plans.landing.feed import FEED_FAULTS, FILE_COLUMNS, Feed, Landing, daily_table
+from bourselake.sources.byte_ranges import block_lines, is_in_blocks
 from bourselake.storage.warehouse import Load
 
 # The fields of both tables.
@@ -39,19 +41,27 @@ def _field(name: str) -> str:
     return f"get(fields, {FIELDS.index(name)})"
 
 
+def _first_banner(layout: TradeLayout) -> str:
+    """Return the expression for the number of a block's first banner line; null if the block has none."""
+    first_field, banner = trimmed(f"get({csv_fields('line')}, 0)"), literal(layout.banner)
+    is_banner = f"first_line + place > {layout.preamble_lines} AND contains(line, {banner}) AND {first_field} = {banner}"
+    numbers = f"transform({split_lines('text')}, (line, place) -> IF({is_banner}, first_line + place, NULL))"
+    return f"IF(contains(text, {banner}), array_min({numbers}), NULL)"
+
+
 def _numbered_lines(files: DataFrame, layout: TradeLayout) -> DataFrame:
-    """Return each line with its file's `banner_line`, 0 if there is none.
+    """Return each line with its file's `banner_line`, null if there is none.
 
-    The banner is located before the lines become rows, so telling the two tables apart needs no shuffle.
+    The banner is located before the lines become rows. A file that is one row finds its own, without a shuffle. The
+    blocks of a larger file each report their first, and the least of those is joined back to them.
     """
-    first_field, banner = trimmed(f"get({csv_fields('line')}, 0)"), literal(layout.banner)
-    is_banner = f"position >= {layout.preamble_lines} AND contains(line, {banner}) AND {first_field} = {banner}"
-    split = with_parsed(files, lines=split_lines("string(file_bytes)"))
-    return (
-        with_parsed(split, banner_line=f"array_position(transform(lines, (line, position) -> {is_banner}), true)")
-        .selectExpr(*FILE_COLUMNS, "banner_line", "posexplode(lines) AS (position, line)")
-        .selectExpr(*FILE_COLUMNS, "banner_line", "position + 1 AS line_no", "line")
-    )
+    if is_in_blocks(files):
+        banners = files.groupBy("file_id").agg(*exprs(f"min({_first_banner(layout)}) AS banner_line"))
+        blocks = look_up_summary(files, banners, ["file_id"], spread_by="first_line")
+    else:
+        whole = files.selectExpr("*", "1 AS first_line", "string(file_bytes) AS text")
+        blocks = with_parsed(whole, banner_line=_first_banner(layout))
+    return block_lines(blocks.select(*FILE_COLUMNS, "banner_line", "first_line", "text"))
 
 
 def _trade_lines(files: DataFrame, layout: TradeLayout) -> DataFrame:
@@ -65,8 +75,8 @@ def _trade_lines(files: DataFrame, layout: TradeLayout) -> DataFrame:
         .transform(with_parsed, trade_date=parse_date(_field("trade_date"), *layout.date_formats))
         .selectExpr(
             *FILE_COLUMNS, "line_no", "line", "trade_date",
-            f"line_no = banner_line OR {ascii_upper(trimmed(_field('trade_date')))} = 'DATE' AS is_heading",
-            "IF(banner_line BETWEEN 1 AND line_no, 'cross', 'broker') AS trade_kind",
+            f"line_no <=> banner_line OR {ascii_upper(trimmed(_field('trade_date')))} = 'DATE' AS is_heading",
+            "IF(banner_line <= line_no, 'cross', 'broker') AS trade_kind",
             f"{parse_date(_field('settlement_date'), *layout.date_formats)} AS settlement_date",
             f"{non_empty(f'get({member_parts}, 1)')} AS buyer",
             f"{non_empty(f'get({member_parts}, 3)')} AS seller",
@@ -77,7 +87,7 @@ def _trade_lines(files: DataFrame, layout: TradeLayout) -> DataFrame:
 
 
 def off_market_trades(files: DataFrame, layout: TradeLayout = TradeLayout()) -> DataFrame:
-    """Return every dated trade in the catalogued files, repeats included.
+    """Return every dated trade in a landing's `contents`, repeats included.
 
     A trade of `trade_kind` broker has a `buyer` and a `seller`; one of kind cross has a `member_code`.
     """
@@ -88,7 +98,7 @@ def off_market_feed(layout: TradeLayout = TradeLayout()) -> Feed:
     """Return the feed that parses each file once and sends its lines to the table of their kind, or to the faults."""
 
     def routed(landing: Landing) -> DataFrame:
-        return _trade_lines(landing.files, layout).where("trade_date IS NOT NULL OR NOT is_heading").selectExpr(
+        return _trade_lines(landing.contents, layout).where("trade_date IS NOT NULL OR NOT is_heading").selectExpr(
             "*",
             "'undated_line' AS reason",
             f"""CASE WHEN trade_date IS NULL THEN '{FEED_FAULTS.name}'

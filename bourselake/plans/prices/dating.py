@@ -1,7 +1,8 @@
 """Working out each price file's date format from its own text.
 
 A date such as 03/04/2024 can be read two ways, but a whole file rarely can. So a file gets the one format that reads
-most of its lines, and no other format fills in for the rest.
+most of its lines, and no other format fills in for the rest. `record_formats` chooses among listed formats, which may
+lack separators. `discover_dates` needs no list, and reads any three fields.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, parse_date
 from bourselake.functions.sql import exprs, listed, literal
 from bourselake.operators.columns import with_parsed
 from bourselake.operators.joins import look_up
+from bourselake.plans.date_discovery import dated_by_orders, record_orders
 from bourselake.plans.prices.bars import Dating
 from bourselake.storage.warehouse import Load, Table
 
@@ -64,3 +66,14 @@ def record_formats(load: Load, lines: DataFrame, formats: Sequence[str] = DATE_F
         return with_parsed(printed, trade_date=f"CASE date_format {readings} END")
 
     return dating
+
+
+def discover_dates(load: Load, lines: DataFrame) -> Dating:
+    """Store each file's order of date fields, warn of the doubtful ones, and return a way to date lines by them."""
+
+    def named(undated: DataFrame) -> DataFrame:
+        printed = undated.withColumnRenamed("trade_date", "date_text")
+        return printed.selectExpr("*", "'price' AS source", "file_name AS source_file")
+
+    record_orders(load, named(lines))
+    return lambda undated: dated_by_orders(load, named(undated)).drop("source", "source_file")

@@ -10,9 +10,12 @@ from bourselake.functions.dates import ISO_DATE, parse_date
 from bourselake.functions.numbers import PRICE, plain_number
 from bourselake.functions.sql import is_one_of
 from bourselake.functions.text import is_blank, non_empty
-from bourselake.operators.columns import with_parsed
-from bourselake.plans.landing.feed import FEED_FAULTS, FILE_COLUMNS, Feed, Landing, daily_table
+from bourselake.operators.columns import union_by_name, with_parsed
+from bourselake.operators.date_orders import field_orders, with_ordered_date
+from bourselake.plans.landing.feed import FEED_FAULTS, FILE_COLUMNS, Feed, Landing, daily_table, date_faults
 from bourselake.sources.archives import inspect_archives, member_lines
+from bourselake.sources.byte_ranges import BLOCK_COLUMNS, block_lines, is_in_blocks
+from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load
 
 # The pipe-separated fields that follow the date, in order; any later ones are ignored.
@@ -30,7 +33,10 @@ FUTURES_MARKET = daily_table("futures_market", QUOTE_COLUMNS)
 
 
 class SummaryLayout(NamedTuple):
-    """The archive member with the quotes, the formats of its dates, and the sector codes of futures."""
+    """The archive member with the quotes, the formats of its dates, and the sector codes of futures.
+
+    Without any format, each file's dates are read in the order that its own values show.
+    """
 
     member: str = "closing11.lis"
     date_formats: tuple[str, ...] = ("ddMMMyyyy", ISO_DATE)
@@ -46,20 +52,35 @@ def _field(index: int, data_type: str) -> str:
     return non_empty(text) if data_type == "string" else plain_number(text, data_type)
 
 
+def _split_lines(files: DataFrame, member: str) -> DataFrame:
+    if is_in_blocks(files):
+        lines = block_lines(_archives(files).select(*FILE_COLUMNS, "arrived_at", *BLOCK_COLUMNS))
+    else:
+        lines = member_lines(_archives(files).select(*FILE_COLUMNS, "arrived_at", "file_bytes"), member)
+    return with_parsed(lines, fields=r"split(line, r'\|')")
+
+
+def _dated(lines: DataFrame, layout: SummaryLayout) -> DataFrame:
+    if layout.date_formats:
+        return with_parsed(lines, trade_date=parse_date("get(fields, 0)", *layout.date_formats))
+    # The lines are read twice, and should be unpacked once.
+    lines = materialize(lines)
+    orders = materialize(field_orders(lines, ["file_id"], "get(fields, 0)"))
+    return with_ordered_date(lines, orders, ["file_id"], "get(fields, 0)", "trade_date")
+
+
 def _closing_lines(files: DataFrame, layout: SummaryLayout) -> DataFrame:
     """Return every line of every closing list with its typed fields, and one row for each unusable archive."""
     fields = (f"{_field(index, QUOTE_FIELDS[name])} AS {name}" for index, name in enumerate(QUOTE_FIELDS, start=1))
     return (
-        member_lines(_archives(files).selectExpr(*FILE_COLUMNS, "arrived_at", "file_bytes"), layout.member)
-        .transform(with_parsed, fields=r"split(line, r'\|')")
-        .transform(with_parsed, trade_date=parse_date("get(fields, 0)", *layout.date_formats))
+        _dated(_split_lines(files, layout.member), layout)
         .selectExpr("*", *fields)
         .selectExpr("*", f"IF({is_one_of('sector_code', layout.futures_codes)}, 'futures', 'ready') AS market")
     )
 
 
 def summary_quotes(files: DataFrame, layout: SummaryLayout = SummaryLayout()) -> DataFrame:
-    """Return every dated quote in the catalogued files, repeats included, with `file_date` and `arrived_at`."""
+    """Return every dated quote in a landing's `contents`, repeats included, with `file_date` and `arrived_at`."""
     dated = _closing_lines(files, layout).where("trade_date IS NOT NULL")
     return dated.selectExpr(*QUOTE_COLUMNS, "file_date", "arrived_at")
 
@@ -74,13 +95,18 @@ def summary_feed(layout: SummaryLayout = SummaryLayout()) -> Feed:
     """Return the feed that unpacks each archive once and sends its lines to their market's table or the faults."""
 
     def routed(landing: Landing) -> DataFrame:
-        return _closing_lines(landing.files, layout).where(f"status != 'ok' OR NOT {is_blank('line')}").selectExpr(
+        lines = _closing_lines(landing.contents, layout)
+        rows = lines.where(f"status != 'ok' OR NOT {is_blank('line')}").selectExpr(
             "*",
             "IF(status = 'ok', 'undated_line', concat('archive_', status)) AS reason",
             f"""CASE WHEN trade_date IS NULL THEN '{FEED_FAULTS.name}'
                      WHEN market = 'ready' THEN '{READY_MARKET.name}'
                      ELSE '{FUTURES_MARKET.name}' END AS table_name""",
         )
+        if layout.date_formats:
+            return rows
+        orders = lines.where("status = 'ok'").select(*FILE_COLUMNS, "field_order", "ambiguous").distinct()
+        return union_by_name(rows, date_faults(orders).selectExpr("*", f"'{FEED_FAULTS.name}' AS table_name"))
 
     def store(load: Load, landing: Landing) -> None:
         load.distribute(routed(landing), (READY_MARKET, FUTURES_MARKET, FEED_FAULTS))

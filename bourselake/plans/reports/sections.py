@@ -21,7 +21,9 @@ from bourselake.functions.sql import exprs, listed, literal
 from bourselake.functions.text import on_one_line, single_spaced, trimmed, without_commas
 from bourselake.operators import grid as pages
 from bourselake.operators.columns import with_parsed
+from bourselake.operators.date_orders import field_orders, with_ordered_date
 from bourselake.plans.landing.feed import FILE_COLUMNS, Landing
+from bourselake.storage.scratch import materialize
 
 MACRO_SECTION, MEETINGS_SECTION, SECTOR_SECTION, SIX_MONTH_SECTION = 1, 5, 12, 13
 ONE_PAGE_SECTIONS = (MACRO_SECTION, SIX_MONTH_SECTION)
@@ -58,7 +60,10 @@ POSITION = ("page_no", "table_no", "row_no")
 
 
 class ReportLayout(NamedTuple):
-    """The texts that mark a report's sections, and the formats of its meetings' dates and times."""
+    """The texts that mark a report's sections, and the formats of its meetings' dates and times.
+
+    Without any date format, each report's meeting dates are read in the order that their own values show.
+    """
 
     titles: Mapping[int, str] = SECTION_TITLES
     macro_end: str = MACRO_END
@@ -151,19 +156,31 @@ def macro_metrics(rows: DataFrame, layout: ReportLayout = ReportLayout()) -> Dat
     )
 
 
-def _meeting_rows(rows: DataFrame, layout: ReportLayout) -> DataFrame:
-    """Return the meetings' cells with `meeting_at`; every page has its own `header` and order of columns."""
+def _meeting_cells(rows: DataFrame) -> DataFrame:
+    """Return the meetings' cells with `date` and `time`; every page has its own `header` and order of columns."""
     return (
         rows.where(f"section_no = {MEETINGS_SECTION} AND is_main")
         .transform(pages.complete_rows)
         .transform(pages.drop_first_column)
         .transform(pages.promote_header)
         .selectExpr("*", f"{cell_under('Date')} AS date", f"{cell_under('Time')} AS time")
-        .transform(with_parsed, day=parse_date("date", *layout.date_formats))
-        .transform(with_parsed, meeting_at=at_time_of_day("day", "time", layout.time_formats))
     )
 
 
+def meeting_date_orders(rows: DataFrame) -> DataFrame:
+    """Return the `field_orders` of the reports that announce meetings."""
+    return field_orders(_meeting_cells(rows), list(FILE_COLUMNS), "date")
+
+
+def _meeting_rows(rows: DataFrame, layout: ReportLayout) -> DataFrame:
+    cells = _meeting_cells(rows)
+    if layout.date_formats:
+        dated = with_parsed(cells, day=parse_date("date", *layout.date_formats))
+    else:
+        dated = with_ordered_date(cells, materialize(meeting_date_orders(rows)), ["file_id"], "date", "day")
+    return with_parsed(dated, meeting_at=at_time_of_day("day", "time", layout.time_formats))
+
+
 def board_meetings(rows: DataFrame, layout: ReportLayout = ReportLayout()) -> DataFrame:
     """Extract the announced meetings with their usual columns."""
     details = (f"{cell_under(title)} AS {title.lower()}" for title in ("Symbol", "Company", "City", "Subject"))

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from bourselake.functions.numbers import MONEY
 from bourselake.functions.sql import exprs, listed
 from bourselake.operators.columns import union_by_name
-from bourselake.plans.landing.feed import FEED_FAULTS, Feed, Landing, daily_table, file_faults, with_table_names
+from bourselake.plans.landing.feed import (
+    FEED_FAULTS,
+    Feed,
+    Landing,
+    daily_table,
+    date_faults,
+    file_faults,
+    with_table_names,
+)
 from bourselake.plans.reports import sections
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table
@@ -60,7 +68,8 @@ def _undecoded(landing: Landing) -> DataFrame:
 
 
 def _shaped(rows: DataFrame, layout: sections.ReportLayout) -> dict[Table, DataFrame]:
-    return {table: shape(rows, layout) for table, shape in SECTION_TABLES.values()}
+    shaped = {table: shape(rows, layout) for table, shape in SECTION_TABLES.values()}
+    return shaped if layout.date_formats else {**shaped, FEED_FAULTS: date_faults(sections.meeting_date_orders(rows))}
 
 
 def report_feed(layout: sections.ReportLayout = sections.ReportLayout()) -> Feed:
@@ -74,7 +83,7 @@ def report_feed(layout: sections.ReportLayout = sections.ReportLayout()) -> Feed
 
     def preview(landing: Landing) -> DataFrame:
         rows = materialize(sections.section_rows(landing, layout))
-        return with_table_names({**_shaped(rows, layout), FEED_FAULTS: _undecoded(landing)})
+        return union_by_name(*map(with_table_names, (_shaped(rows, layout), {FEED_FAULTS: _undecoded(landing)})))
 
     return Feed("report", tuple(table for table, _ in SECTION_TABLES.values()), store, preview, (REPORT_SECTIONS,))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bourselake.plans.date_discovery import DATE_ORDERS
 from bourselake.plans.flows import cleaning, lists, reload, star
 from bourselake.plans.ingest import daily, facts, intake, redownloads
 from bourselake.plans.landing.feed import feed_tables
@@ -13,7 +14,7 @@ from bourselake.sources.csv_folders import BROKEN_LINES, HEADER_FAULTS, MALFORME
 from bourselake.sources.documents import DOCUMENT_TABLES
 from bourselake.storage.ledger import LEDGER, REFUSED_LOADS
 from bourselake.storage.warehouse import Snapshot
-from bourselake.streaming import monitors
+from bourselake.streaming import downloads, monitors
 
 TABLES = {
     table.name: table
@@ -33,9 +34,13 @@ TABLES = {
         fact.STOCK_DAILY,
         fact.LAST_BARS,
         dating.FILE_FORMATS,
+        DATE_ORDERS,
         fact.REJECTED_PRICE_LINES,
         fact.UNKNOWN_QUOTES,
         intake.LANDING_FILES,
+        intake.TEXT_BLOCKS,
+        downloads.DOWNLOAD_RUNS,
+        downloads.TAKEN_FILES,
         *DOCUMENT_TABLES,
         *feed_tables(daily.FEEDS),
         *daily.OUTCOME_TABLES,

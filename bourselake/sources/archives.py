@@ -1,34 +1,56 @@
-"""Reading ZIP archives held in a binary column, without unpacking them to any disk."""
+"""Reading one member of ZIP archives, without unpacking anything to a disk.
+
+An archive is given by its `file_bytes`, or by its `location` in a folder. Of the latter, only the directory at its end
+and the wanted member are fetched, by ranged reads, so neither the archive nor the member has to fit in memory.
+"""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 from zipfile import ZipFile
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bourselake.functions.text import split_lines
 from bourselake.sources.binary import expand_files
+from bourselake.sources.byte_ranges import BLOCK_BYTES, BLOCK_COLUMNS, block_lines, numbered_blocks, whole_lines
+from bourselake.sources.listing import open_ranges
+
+# A member's checksum comes last. Up to this much of it waits for the checksum; a larger one is inflated twice instead.
+HELD_BYTES = 32 << 20
+
+
+class UnreachableArchiveError(RuntimeError):
+    """The store failed to deliver a range. That is no damage to the archive, so the task fails and is tried again."""
+
+
+class _StoredArchive(io.BufferedReader):
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise UnreachableArchiveError(str(error)) from error
+
 
-# Members leave the Python worker in blocks of about this size, however large they are once unpacked.
-BLOCK_BYTES = 1 << 20
+def _opened(archive: str | bytes | None) -> BinaryIO:
+    return _StoredArchive(open_ranges(archive)) if isinstance(archive, str) else io.BytesIO(archive or b"")
 
 
-def _unpack(content: bytes | None, member: str, block_bytes: int, take: Callable[[bytes], object]) -> dict:
-    """Hand the member to `take` in blocks of whole lines, which verifies its checksum, and describe the archive."""
+def _unpack(source: BinaryIO, member: str, block_bytes: int, take: Callable[[bytes], object]) -> dict:
+    """Verify the member's checksum and describe the archive; `take` gets the blocks of the first `HELD_BYTES`."""
     size = 0
     try:
-        with ZipFile(io.BytesIO(content or b"")) as archive:
+        with ZipFile(source) as archive:
             names = sorted(archive.namelist())
             if member not in names:
                 return {"status": "no_member", "member_names": names}
             with archive.open(member) as stream:
-                while block := stream.read(block_bytes) + stream.readline():
-                    take(block)
+                for block in whole_lines(stream, block_bytes):
                     size += len(block)
-    except MemoryError:
+                    if size <= HELD_BYTES:
+                        take(block)
+    except (MemoryError, UnreachableArchiveError):
         raise
     except Exception:
         # Damage surfaces as a different error for every compression method, and none may stop the job.
@@ -36,47 +58,49 @@ def _unpack(content: bytes | None, member: str, block_bytes: int, take: Callable
     return {"status": "ok" if size else "empty", "member_names": names, "member_bytes": size}
 
 
-def _inspect(content: bytes | None, member: str) -> dict:
-    return _unpack(content, member, BLOCK_BYTES, take=len)
+def _inspect(archive: str | bytes | None, member: str) -> Iterator[dict]:
+    with _opened(archive) as source:
+        yield _unpack(source, member, BLOCK_BYTES, take=len)
 
 
-def _text_blocks(content: bytes | None, member: str, block_bytes: int) -> Iterator[dict]:
-    """Yield a sound member in blocks of whole lines, or one record that says what is wrong.
+def _text_blocks(archive: str | bytes | None, member: str, block_bytes: int) -> Iterator[dict]:
+    """Yield a sound member in blocks of whole lines, or one record that says what is wrong."""
+    with _opened(archive) as source:
+        held = []
+        found = _unpack(source, member, block_bytes, held.append)
+        if found["status"] != "ok":
+            yield {"status": found["status"]}
+        elif found["member_bytes"] <= HELD_BYTES:
+            yield from numbered_blocks(held)
+        else:
+            held.clear()
+            with ZipFile(source) as verified, verified.open(member) as stream:
+                yield from numbered_blocks(whole_lines(stream, block_bytes))
 
-    The checksum comes last, so the blocks wait for it, lightly compressed.
-    """
-    held = []
-    found = _unpack(content, member, block_bytes, lambda block: held.append((pa.compress(block), len(block))))
-    status = found["status"]
-    if status != "ok":
-        yield {"status": status}
-        return
-    first_line = 1
-    for packed, size in held:
-        block = pa.decompress(packed, size, asbytes=True)
-        lines = block[:-2] if block.endswith(b"\r\n") else block.removesuffix(b"\n")
-        yield {"status": status, "first_line": first_line, "text": lines.decode(errors="replace")}
-        first_line += block.count(b"\n")
+
+def _given_by(archives: DataFrame) -> list[str]:
+    return ["location" if "location" in archives.columns else "file_bytes"]
 
 
 def inspect_archives(archives: DataFrame, member: str) -> DataFrame:
-    """Replace `file_bytes` with `status`, the sorted `member_names` and the wanted member's `member_bytes`.
+    """Replace each archive with its `status`, its sorted `member_names` and the wanted member's `member_bytes`.
 
     The status is `unreadable`, `no_member`, `empty` or `ok`.
     """
     columns = {"status": "string", "member_names": "array<string>", "member_bytes": "bigint"}
-    return expand_files(archives, ["file_bytes"], lambda content: [_inspect(content, member)], columns)
+    return expand_files(archives, _given_by(archives), lambda archive: _inspect(archive, member), columns)
 
 
-def member_lines(archives: DataFrame, member: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Replace `file_bytes` with one row per line of a UTF-8 member: `status`, `line_no` and `line`.
+def member_blocks(archives: DataFrame, member: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Replace each archive with a UTF-8 member's blocks of whole lines, as `BLOCK_COLUMNS`.
 
-    An archive whose status is not `ok` gives one row without a line.
+    An archive whose status is not `ok`, also for a wrong checksum, gives one row without text.
     """
-    kept = [name for name in archives.columns if name != "file_bytes"]
-    columns = {"status": "string", "first_line": "int", "text": "string"}
-    return (
-        expand_files(archives, ["file_bytes"], lambda content: _text_blocks(content, member, block_bytes), columns)
-        .selectExpr(*kept, "status", "first_line", f"posexplode_outer({split_lines('text')}) AS (position, line)")
-        .selectExpr(*kept, "status", "first_line + position AS line_no", "line")
+    return expand_files(
+        archives, _given_by(archives), lambda archive: _text_blocks(archive, member, block_bytes), BLOCK_COLUMNS
     )
+
+
+def member_lines(archives: DataFrame, member: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Replace each archive with the lines of its `member_blocks`: `status`, `line_no` and `line`."""
+    return block_lines(member_blocks(archives, member, block_bytes))

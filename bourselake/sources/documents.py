@@ -9,14 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from bourselake.functions.sql import exprs
-from bourselake.operators.columns import union_by_name
+from bourselake.operators.columns import no_rows, union_by_name
 from bourselake.sources.binary import expand_files
 from bourselake.sources.tables import SOURCE_TABLES
 from bourselake.storage.warehouse import Load, Snapshot, Table
 
-DOC_META = Table("doc_meta", {"file_id": "bigint", "creation_date_raw": "string", "error": "string"})
-DOC_PAGES = Table("doc_pages", SOURCE_TABLES["doc_pages"])
-DOC_GRID = Table("doc_grid", SOURCE_TABLES["doc_grid"])
+_FILE = {"file_id": "bigint", "file_date": "date"}
+_BY_DATE = {"partition_by": ("file_date",), "cluster_by": ("file_date",)}
+
+DOC_META = Table("doc_meta", {**_FILE, "creation_date_raw": "string", "error": "string"}, **_BY_DATE)
+DOC_PAGES = Table("doc_pages", {**_FILE, **SOURCE_TABLES["doc_pages"]}, **_BY_DATE)
+DOC_GRID = Table("doc_grid", {**_FILE, **SOURCE_TABLES["doc_grid"]}, **_BY_DATE)
 DOCUMENT_TABLES = (DOC_META, DOC_PAGES, DOC_GRID)
 
 
@@ -114,18 +117,19 @@ def _records(decoder: Decoder, file_name: str, content: bytes) -> list[dict]:
 def store_documents(load: Load, files: DataFrame, decoder: Decoder, replaced: DataFrame | None = None) -> None:
     """Decode `files(file_id, file_name, file_bytes)`, each once, in place of their rows in the three tables.
 
+    The rows go to the folder of the file's `file_date`, if it has one, and replacing them touches no other folder.
     A file that the decoder rejects gets a metadata row with the error, and no pages or cells. A caller who knows
     which files are stored already passes them as `replaced`, so that no other is searched for.
     """
-    columns = {name: data_type for table in DOCUMENT_TABLES for name, data_type in table.columns.items()}
-    del columns["file_id"]
+    columns = {name: kind for table in DOCUMENT_TABLES for name, kind in table.columns.items() if name not in _FILE}
+    files = union_by_name(files, no_rows(load.spark, _FILE))
     records = expand_files(
-        files.select("file_id", "file_name", "file_bytes"),
+        files.select(*_FILE, "file_name", "file_bytes"),
         ["file_name", "file_bytes"],
         lambda file_name, content: _records(decoder, file_name, content),
         {"table_name": "string", **columns},
     )
-    load.delete_from(DOCUMENT_TABLES, (files if replaced is None else replaced).select("file_id"))
+    load.delete_from(DOCUMENT_TABLES, (files if replaced is None else replaced).select(*_FILE))
     load.distribute(records, DOCUMENT_TABLES)
 
 

@@ -18,7 +18,12 @@ def list_downloads(spark: SparkSession, root: str, exchange_id: int | None = Non
     columns are those of `landing_files` that need no content, and `location`. `arrived_at` is the time of
     the last change in UTC, and `file_id` is a hash of exchange and name.
     """
-    return files_in(exchange_folders(spark, root, exchange_id)).selectExpr(
+    return with_file_ids(files_in(exchange_folders(spark, root, exchange_id)))
+
+
+def with_file_ids(files: DataFrame) -> DataFrame:
+    """Give listed files the columns of `list_downloads`."""
+    return files.selectExpr(
         "xxhash64(exchange_id, file_name) AS file_id",
         "exchange_id", "file_name", "arrived_at", "size_bytes", "location",
     )

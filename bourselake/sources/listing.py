@@ -42,7 +42,8 @@ def open_file(location: str) -> io.BufferedReader:
     return io.BufferedReader(open_ranges(location))
 
 
-def _entries(folder: str) -> Iterator[dict]:
+def folder_entries(folder: str) -> Iterator[dict]:
+    """Describe the files and subfolders of one folder, of which a missing one has none."""
     files, path = _locate(folder)
     for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         yield {
@@ -67,7 +68,7 @@ def root_folder(spark: SparkSession, root: str) -> DataFrame:
 def subfolders(folders: DataFrame, name_column: str) -> DataFrame:
     """Replace each `folder` with its subfolders and their names, spread so that many tasks list them in turn."""
     return (
-        expand_files(folders, ["folder"], _entries, _ENTRY_COLUMNS)
+        expand_files(folders, ["folder"], folder_entries, _ENTRY_COLUMNS)
         .where("NOT is_file")
         .selectExpr(*folders.drop("folder").columns, "location AS folder", f"file_name AS {name_column}")
         .repartition(folders.sparkSession.sparkContext.defaultParallelism, "folder")
@@ -84,7 +85,7 @@ def exchange_folders(spark: SparkSession, root: str, exchange_id: int | None) ->
 
 def files_in(folders: DataFrame) -> DataFrame:
     """Replace each `folder` with its files' `location`, `file_name`, `size_bytes` and `arrived_at`, in UTC."""
-    return expand_files(folders, ["folder"], _entries, _ENTRY_COLUMNS).where("is_file").drop("is_file")
+    return expand_files(folders, ["folder"], folder_entries, _ENTRY_COLUMNS).where("is_file").drop("is_file")
 
 
 def task_count(listing: DataFrame) -> int:

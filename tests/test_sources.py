@@ -138,9 +138,10 @@ def test_decoding_stores_documents_exactly_and_survives_a_broken_one(spark, ware
     for _ in range(2):
         with warehouse.load() as load:
             store_documents(load, files.coalesce(1), decoder)
-    assert tuples(warehouse.read(DOC_META)) == [(1, "D:20240102", None), (2, None, "ValueError: cannot read b.pdf")]
-    assert tuples(warehouse.read(DOC_PAGES)) == [(1, *page) for page in document.pages]
-    assert tuples(warehouse.read(DOC_GRID)) == [(1, *row) for row in document.rows]
+    meta, pages, grid = (warehouse.read(table).drop("file_date") for table in (DOC_META, DOC_PAGES, DOC_GRID))
+    assert tuples(meta) == [(1, "D:20240102", None), (2, None, "ValueError: cannot read b.pdf")]
+    assert tuples(pages) == [(1, *page) for page in document.pages]
+    assert tuples(grid) == [(1, *row) for row in document.rows]
     assert tuples(decoding_summary(warehouse.snapshot())) == [
         (1, False, "D:20240102", 2, 3, 2, 3, 1, 1), (2, True, None, 0, 0, 0, 0, 0, 0),
     ]
