@@ -82,14 +82,12 @@ class HashArrays:
         heads, tails, codes, rows = (column.values.to_numpy() for column in batch.columns)
         return Shard(heads, tails, codes, rows.reshape(-1, self.width))
 
-    def look_up(self, keys: np.ndarray, keep_mapped: bool = True) -> np.ndarray:
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
         """Return the counts of sorted keys, with zeros for an absent one."""
         counts, shards = np.empty((len(keys), self.width), np.int64), self.shard_of(keys)
         heads, tails = self._split(keys)
         for start, size in zip(*runs(shards)):
             number, part = int(shards[start]), slice(start, start + size)
-            shard = self._mapped.get(number) or self.read(number)
-            if keep_mapped:
-                self._mapped[number] = shard
+            shard = self._mapped[number] = self._mapped.get(number) or self.read(number)
             counts[part] = shard.rows.take(shard.find(heads[part], tails[part]), axis=0)
         return counts

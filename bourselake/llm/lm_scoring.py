@@ -1,115 +1,68 @@
 """Scoring texts with a stored Kneser-Ney model.
 
-While the model is small enough for one machine's page cache and lies on a mounted folder, each worker maps all its
-shards and nothing is shuffled. Beyond that, groups of texts send their keys to the shards, each task opens only the
-shard that it answers for, and the counts come back. Both ways give the same scores.
+All n-grams that a token needs lie in the slice of the word before it. So the texts are scored in passes: in each, the
+workers map some slices of the model, besides its small tables of single words, and add up the tokens that belong to
+those. A text's partial sums are then added and joined to its rows. No n-gram is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+import math
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.llm.arrays import find_sorted, numbered, offsets_of
-from bourselake.llm.exchange import PACKED, Portions, pack, records, reduce_buckets, unpack
-from bourselake.llm.frames import arrow_schema, chunks, steps_over, text_bytes, unused_name, with_computed
+from bourselake.llm.arrays import group_numbers, numbered
+from bourselake.llm.frames import chunks, steps_over, unused_name, with_computed
 from bourselake.llm.kneser_ney import discount_of, interpolate, padded_tokens
 from bourselake.llm.ngram_model import NgramModel
-from bourselake.llm.shared_files import is_mounted
 from bourselake.llm.words import LOWER_CASE, Words
 
-MAPPED_MODEL_BYTES = 16 << 30
+# About this much of the model is mapped in a pass, and at least one slice. It should fit in a machine's page cache.
+PASS_BYTES = 16 << 30
 
-# Texts are scored in groups of about this size, each of which visits every shard.
+# Texts are scored in groups of about this size, each of which visits every shard of the pass.
 _GROUP_BYTES = 4 << 20
 
-_SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double, perplexity double"
-_REQUEST = np.dtype([("key", "<u8"), ("group", "<u4")])
-_ANSWER = np.dtype([("key", "<u8"), ("counts", "<i8", (4,))])
+_SUMS = {"n_tokens": "bigint", "n_known": "bigint", "unigram_score": "double", "score": "double"}
 
 
-def _needed_keys(model: NgramModel, words: Words) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Return for each table the sorted distinct keys that the texts need from it, and which of them each token does."""
+def _partial_sums(model: NgramModel, slices: range, chunk: pa.RecordBatch) -> dict:
+    """Return the `_SUMS` of each text over those of its tokens that follow a word of these slices."""
+    words = Words(chunk["text"], LOWER_CASE)
     tokens, places = padded_tokens(words, model.order)
+    numbers = model.slice_of(tokens.take(places - 1))
+    wanted = (numbers >= slices.start) & (numbers < slices.stop)
+    places, owners = places[wanted], group_numbers(words.counts + 1)[wanted]
+    if not len(places):
+        return dict.fromkeys(_SUMS, np.zeros(len(chunk), np.int64))
     history = [tokens.take(places - back) for back in reversed(range(model.order))]
-    distinct, numbers, _ = numbered(tokens)
-    needed = dict.fromkeys(("tokens", "grams_1"), (distinct, numbers.take(places)))
-    for n in range(2, model.order + 1):
-        needed[f"grams_{n}"] = numbered(model.gram_keys(history[-n:]))[:2]
-        contexts = numbered(model.context_keys(history[-n:])) if n > 2 else (distinct, numbers.take(places - 1))
-        needed[f"contexts_{n}"] = contexts[:2]
-    return needed
-
-
-def _score(model: NgramModel, texts: pa.Array, look_up: Callable[[str, np.ndarray], np.ndarray]) -> dict:
-    """Score texts, given a way to get a table's counts for sorted distinct keys."""
-    words = Words(texts, LOWER_CASE)
-    needed = _needed_keys(model, words)
-
-    def counts_of(table: str) -> tuple[np.ndarray, np.ndarray]:
-        keys, places = needed.pop(table)
-        return look_up(table, keys), places
 
+    singles, which_single, _ = numbered(history[-1].copy())
     probabilities = 1 / (model.vocabulary + 1)
     for n, discounts in enumerate(model.discounts, 1):
-        grams, places = counts_of(f"grams_{n}")
-        kept = (grams[:, 0] - discount_of(grams[:, 0], discounts))[places]
-        contexts, places = counts_of(f"contexts_{n}") if n > 1 else (np.array([model.root]), 0)
-        probabilities = interpolate(kept, contexts[:, 0][places], (contexts[:, 1:] @ discounts)[places], probabilities)
-
-    tokens, places = counts_of("tokens")
-    unigram = np.log10((tokens[:, 0] + 0.5) / (model.n_tokens + 0.5 * (model.vocabulary + 1)))
-    n_tokens = words.counts + 1
-    starts = offsets_of(n_tokens)[:-1]
-    score = np.add.reduceat(np.log10(probabilities), starts)
+        keys, which, _ = numbered(model.gram_keys(history[-n:])) if n > 1 else (singles, which_single, None)
+        counts = model.tables[f"grams_{n}"].look_up(keys)[:, 0]
+        kept, contexts, which = (counts - discount_of(counts, discounts))[which], np.array([model.root]), 0
+        if n > 1:
+            keys, which, _ = numbered(model.context_keys(history[-n:]))
+            contexts = model.tables[f"contexts_{n}"].look_up(keys)
+        probabilities = interpolate(kept, contexts[:, 0][which], (contexts[:, 1:] @ discounts)[which], probabilities)
+
+    counts, per_text = model.tables["tokens"].look_up(singles)[:, 0], partial(np.bincount, minlength=len(chunk))
+    unigram = np.log10((counts + 0.5) / (model.n_tokens + 0.5 * (model.vocabulary + 1)))
     return {
-        "n_tokens": n_tokens,
-        "n_known": np.add.reduceat((tokens[:, 0] > 0)[places], starts, dtype=np.int64),
-        "unigram_score": np.add.reduceat(unigram[places], starts),
-        "score": score,
-        "perplexity": 10 ** (-score / n_tokens),
+        "n_tokens": per_text(owners),
+        "n_known": per_text(owners[(counts > 0)[which_single]]),
+        "unigram_score": per_text(owners, unigram[which_single]),
+        "score": per_text(owners, np.log10(probabilities)),
     }
 
 
-def _score_by_requests(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Score rows of `group`, `digest` and `text` without any task opening more than one shard at a time."""
-    packed_schema, schema = arrow_schema(PACKED), arrow_schema(f"digest string, {_SCORES}")
-
-    def ask(key, group):
-        requests = []
-        for table, (keys, _) in _needed_keys(model, Words(group["text"], LOWER_CASE)).items():
-            asked = records(_REQUEST, key=keys, group=key[0].as_py())
-            requests.append(pack(table, model.tables[table].shard_of(keys), asked))
-        return pa.Table.from_batches(requests, packed_schema)
-
-    def answer(_: int, portions: Portions) -> Iterator[pa.RecordBatch]:
-        for table, asked in (entry for requests in portions for entry in requests.items()):
-            asked = asked.take(np.argsort(asked["key"]))
-            counts = model.tables[table].look_up(asked["key"], keep_mapped=False)
-            known = counts[:, 0] > 0
-            yield pack(table, asked["group"][known], records(_ANSWER, key=asked["key"][known], counts=counts[known]))
-
-    def score(group, packed):
-        answers = unpack(packed, dict.fromkeys(model.tables, _ANSWER))
-
-        def look_up(table: str, keys: np.ndarray) -> np.ndarray:
-            counts = np.zeros((len(keys), 4), np.int64)
-            counts[find_sorted(keys, answers[table]["key"])[1]] = answers[table]["counts"]
-            return counts
-
-        return pa.table({"digest": group["digest"], **_score(model, group["text"], look_up)}, schema)
-
-    requests = texts.groupBy("group").applyInArrow(ask, PACKED)
-    answers = reduce_buckets(requests, dict.fromkeys(model.tables, _REQUEST), answer, PACKED)
-    return texts.groupBy("group").cogroup(answers.groupBy("bucket")).applyInArrow(score, f"digest string, {_SCORES}")
-
-
-def score_texts(docs: DataFrame, model: NgramModel, mapped_model_bytes: int = MAPPED_MODEL_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Add to every row how likely the model finds its whole `text`.
 
     `n_tokens` counts the words and the end mark, and `n_known` those that the model has seen. `score` is the log10
@@ -118,18 +71,16 @@ def score_texts(docs: DataFrame, model: NgramModel, mapped_model_bytes: int = MA
 
     A null or empty text is scored as its end mark alone, and equal texts get equal scores.
     """
-    if model.stored_bytes <= mapped_model_bytes and is_mounted(model.tables["tokens"].folder):
-
-        def score(chunk: pa.RecordBatch) -> dict:
-            return _score(model, chunk["text"], lambda table, keys: model.tables[table].look_up(keys))
-
-        return with_computed(docs, {"text": F.col("text")}, score, _SCORES, partial(chunks, chunk_bytes=_GROUP_BYTES))
-
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    group = F.pmod(F.xxhash64("digest"), F.lit(text_bytes(docs) // _GROUP_BYTES + 1))
+    n_slices, key = 2**model.slice_bits, unused_name(docs, "_digest")
+    per_pass = math.ceil(n_slices / math.ceil(model.stored_bytes / pass_bytes))
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    texts, columns = docs.select(digest.alias(key), "text"), ", ".join(map(" ".join, _SUMS.items()))
     with steps_over(docs, "scoring") as steps:
-        texts = docs.select(digest.alias("digest"), "text").dropDuplicates(["digest"]).withColumn("group", group)
-        scores = steps.result(_score_by_requests(steps.table(texts), model))
-    key = unused_name(docs, "_digest")
-    keyed = docs.drop(*scores.columns[1:]).withColumn(key, digest)
-    return keyed.join(scores.withColumnRenamed("digest", key), key).drop(key)
+        passes = []
+        for first in range(0, n_slices, per_pass):
+            add_up = partial(_partial_sums, model, range(first, first + per_pass))
+            sums = with_computed(texts, {"text": F.col("text")}, add_up, columns, partial(chunks, chunk_bytes=_GROUP_BYTES))
+            passes.append(steps.table(sums.drop("text").dropDuplicates([key])))
+        totals = reduce(DataFrame.union, passes).groupBy(key).agg(*(F.sum(name).alias(name) for name in _SUMS))
+        scores = steps.result(totals.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
+    return docs.drop(*scores.columns).withColumn(key, digest).join(scores, key).drop(key)

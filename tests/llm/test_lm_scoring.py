@@ -7,9 +7,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from bourselake.llm import queries
+from bourselake.llm import lm_scoring, queries
 from bourselake.llm.hash_arrays import HashArrays
 from bourselake.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts
 from bourselake.llm.lm_scoring import score_texts
@@ -71,20 +72,28 @@ def test_keys_that_agree_in_their_sorted_bits_are_told_apart(tmp_path):
     assert found.tolist() == [[0, 0], [3, 2**40], [1, 2], [0, 0], [9, 9], [0, 0], [0, 0]]
 
 
-@pytest.mark.parametrize("order, shard_text_bytes, mapped_bytes", [(2, 10**6, 10**9), (3, 3000, 0), (4, 10**6, 10**9)])
-def test_scores_match_the_definition(spark, order, shard_text_bytes, mapped_bytes):
+@pytest.mark.parametrize("order, shard_text_bytes, pass_bytes", [(2, 10**6, 10**9), (3, 3000, 1), (4, 10**6, 10**9)])
+def test_scores_match_the_definition(spark, order, shard_text_bytes, pass_bytes):
     training = corpus(1, 150)
     texts, textbook = training[:20] + corpus(2, 30) + ["never seen"], TextbookModel(training, order)
     model = train_ngram_model(frame(spark, [(None, text) for text in training]), order, shard_text_bytes)
     assert model.slice_bits == (shard_text_bytes < 10**6)
     docs = with_clashes(frame(spark, [(None, text) for text in texts])).selectExpr("*", "'old' AS score")
-    rows = score_texts(docs, model, mapped_bytes).collect()
+    rows = score_texts(docs, model, pass_bytes).collect()
     assert len(rows) == len(texts) and all(map(keeps_clashes, rows))
     for row in rows:
         assert row.score == pytest.approx(textbook.score(row.text), rel=1e-9)
         assert row.perplexity == pytest.approx(10 ** (-row.score / (len(words_of(row.text)) + 1)))
 
 
+def test_a_pass_maps_only_the_n_grams_of_its_own_slices(spark):
+    texts = corpus(1, 150)
+    model = train_ngram_model(frame(spark, list(enumerate(texts))), shard_text_bytes=3000)
+    lm_scoring._partial_sums(model, range(1, 2), pa.record_batch({"text": texts}))
+    for name in ("grams_2", "contexts_2", "grams_3", "contexts_3"):
+        assert set(model.tables[name]._mapped) == set(range(8, 16))
+
+
 def test_counts_add_up_over_chunks_and_portions(spark, tiny_portions):
     texts = corpus(3, 30)
     docs, textbook = frame(spark, list(enumerate(texts))), TextbookModel(texts, 3)
