@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from bourselake.llm.arrays import combine, group_numbers, offsets_of, ranges, tally_within
+from bourselake.llm.arrays import combine, group_numbers, mix, offsets_of, ranges, tally_within
 from bourselake.llm.words import LOWER_CASE, Words, sliding
 
 # A sketch has this many parts for each difference that its size band allows. With spare parts, a text can do
@@ -101,10 +101,12 @@ class BandSketches:
         n_filled = np.diff(ends)
 
         # Empty parts are no keys, as unrelated sets share them. Two sets can then miss each other only if neither
-        # has more filled parts than may differ; such sets get one more key, the same for the whole band.
-        sparse = n_filled <= differences
-        n_keys = n_filled + sparse
-        keys = combine(np.repeat(bands, n_keys), np.insert(parts[filled], ends[1:][sparse], 0))
+        # has more filled parts than may differ. Such a set is also keyed on its least shingles, one more than a
+        # similar set can lack, so the least shingle that the two share is a key of both.
+        n_least = np.where(n_filled <= differences, banded.sizes * (bottom - top) // bottom + 1, 0)
+        least = mix(banded.shingles[ranges(offsets_of(banded.sizes)[:-1], n_least)])
+        n_keys = n_filled + n_least
+        keys = combine(np.repeat(bands, n_keys), np.insert(parts[filled], np.repeat(ends[1:], n_least), least))
         digests = np.frombuffer(b"".join(sets.ids()), np.uint64)[::2]
         sketch_ids = combine(bands, digests[set_numbers]).view(np.int64)
         return cls(set_numbers, sketch_ids, keys, n_keys, np.maximum(n_filled - differences, 1))

@@ -111,3 +111,10 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_sample_matches_its_statement(spark, odd_corpus_dir):
     expected = sample_database(odd_corpus_dir).sql(queries.statement("ngram_jaccard_groups")).fetchall()
     assert tuples(queries.ngram_jaccard_groups(spark, odd_corpus_dir).collect()) == tuples(expected)
+
+
+@pytest.mark.parametrize("n_words, width, threshold", [(8, 5, "0.8"), (11, 3, "0.9")])
+def test_unrelated_short_texts_share_no_key(n_words, width, threshold):
+    texts = pa.array([" ".join(f"{text}-{word}" for word in range(n_words)) for text in range(200_000)])
+    keys = BandSketches.of(ShingleSets.of(texts, width), Fraction(threshold)).keys
+    assert len(np.unique(keys)) == len(keys)
