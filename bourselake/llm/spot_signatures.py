@@ -1,8 +1,9 @@
 """SpotSigs fingerprints (Theobald, Siddharth and Paepcke, 2008), with DataFrame functions only.
 
 Common words such as "the" and "is" stand in running text and rarely in menus or adverts. Each is an anchor, and
-with the chain of content words after it makes one signature. A text's fingerprint is its set of signatures, and two
-texts are as alike as the Jaccard similarity of their sets.
+with the chain of content words after it makes one signature. Where a text goes on without them, as a table or another
+language does, some of its own words stand in. A text's fingerprint is its set of signatures, and two texts are as
+alike as the Jaccard similarity of their sets.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bourselake.llm.components import connected_components, with_roots
 from bourselake.llm.frames import steps_over, with_group_totals
+from bourselake.operators.ranking import first_per_group
 from bourselake.storage.scratch import Steps
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
@@ -32,6 +34,9 @@ SKIPPED_WORDS = (
     "y", "del", "al", "por", "con", "para", "se", "lo", "no",
 )
 
+# An anchor stands for this many words after it. Only beyond them can a word stand in for one.
+ANCHOR_REACH = 8
+
 # A pool is compared in blocks of about this many sets, so that a huge pool is spread over many tasks.
 BLOCK_SETS = 500
 
@@ -51,32 +56,48 @@ def spot_signatures(
     """Return a text's distinct signatures, as sorted 48-bit hashes.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, in lower case. A chain takes every
-    `distance`-th content word after its anchor, and is cut short by the end of the text. In a text without
-    anchors, such as a table or one in another language, every word is an anchor. A text without words has one
-    signature of all its characters, and a null or empty text has none.
+    `distance`-th content word after its anchor, and is cut short by the end of the text. Out of the reach of all
+    anchors, a word stands in for one if neither of its neighbours has a smaller hash, and its chain skips no common
+    words. So every part of a text is signed, and changing a word changes only the signatures around it.
+
+    A text without words has one signature of all its characters, and a null or empty text has none.
     """
     steps = [distance * link - 1 for link in range(1, chain_length + 1)]
 
     def signature(anchor: Column, words: Column, first: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(anchor, *(F.get(words, first + step) for step in steps)), 16)
 
-    def anchored(words: Column, content: Column) -> Column:
-        places = F.transform(words, lambda word, place: F.when(word.isin(*anchors, *skipped), place))
+    def anchored(words: Column, content: Column, common: Column) -> Column:
         # Before the n-th common word stand `place - n` content words, so that is the index of the next one.
         return F.array_compact(F.transform(
-            F.array_compact(places),
-            lambda place, n: F.when(words[place].isin(*anchors), signature(words[place], content, place - n)),
+            common, lambda place, n: F.when(words[place].isin(*anchors), signature(words[place], content, place - n))
         ))
 
-    def unanchored(words: Column) -> Column:
-        whole = F.array_compact(F.array(F.when(text != "", F.shiftrightunsigned(F.xxhash64(text), 16))))
-        chains = F.transform(words, lambda word, place: signature(word, words, place + 1))
-        return F.when(F.size(words) > 0, chains).otherwise(whole)
+    def standing_in(words: Column, anchor_places: Column) -> Column:
+        def out_of_reach(before: Column, after: Column) -> Column:
+            first, last = F.coalesce(before + ANCHOR_REACH + 1, F.lit(0)), F.coalesce(after, F.size(words)) - 1
+            return F.when(first <= last, F.sequence(first, last))
+
+        def has_least_hash(place: Column) -> Column:
+            around = (F.greatest(place - 1, F.lit(0)), F.least(place + 1, F.size(words) - 1))
+            return F.crc32(words[place]) <= F.least(*(F.crc32(words[neighbour]) for neighbour in around))
+
+        stretches = F.zip_with(F.array_prepend(anchor_places, F.lit(None).cast("int")), anchor_places, out_of_reach)
+        chosen = F.filter(F.flatten(F.array_compact(stretches)), has_least_hash)
+        return F.transform(chosen, lambda place: signature(words[place], words, place + 1))
 
     def signatures(words: Column) -> Column:
-        content = F.filter(words, lambda word: ~word.isin(*anchors, *skipped))
-        found = _let(content, lambda bound: anchored(words, bound))
-        return _let(found, lambda bound: F.when(F.size(bound) > 0, bound).otherwise(unanchored(words)))
+        def of_both_kinds(common: Column) -> Column:
+            content = F.filter(words, lambda word: ~word.isin(*anchors, *skipped))
+            anchor_places = F.filter(common, lambda place: words[place].isin(*anchors))
+            return F.concat(
+                _let(content, lambda bound: anchored(words, bound, common)),
+                _let(anchor_places, lambda bound: standing_in(words, bound)),
+            )
+
+        places = F.transform(words, lambda word, place: F.when(word.isin(*anchors, *skipped), place))
+        whole = F.array_compact(F.array(F.when(text != "", F.shiftrightunsigned(F.xxhash64(text), 16))))
+        return F.when(F.size(words) > 0, _let(F.array_compact(places), of_both_kinds)).otherwise(whole)
 
     lowered = F.lower(F.coalesce(text, F.lit("")))
     all_words = F.regexp_extract_all(lowered, F.lit(r"[a-z0-9\x{80}-\x{10FFFF}]+"), 0)
@@ -98,6 +119,18 @@ def likeness(one: Column, other: Column, at_least: float = 0.0) -> Column:
     return F.when(longer == 0, 1.0).when(shorter / longer >= at_least, jaccard)
 
 
+def _distinct_sets(docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """Return each row's `doc_id` and `set_id`, and each `set_id` with its `signatures`."""
+    with steps_over(docs, "signing") as signing:
+        signed = docs.select("doc_id", spot_signatures(F.col("text")).alias("signatures"))
+        digest = F.unhex(F.md5(F.col("signatures").cast("string")))
+        # The numbers are stored at once, so a lost executor cannot change them.
+        signed = signing.table(signed.withColumns({"digest": digest, "number": F.monotonically_increasing_id()}))
+        rows = with_group_totals(signed.drop("signatures"), ["digest"], F.min("number").alias("set_id"))
+        sets = first_per_group(signed, ["digest"], "number").selectExpr("number AS set_id", "signatures")
+        return steps.table(rows.select("doc_id", "set_id")), steps.table(sets)
+
+
 def _pools(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     """Return `pool` and `set_id`, such that any two sets that are alike enough meet in some pool.
 
@@ -107,9 +140,9 @@ def _pools(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     """
     overlap = f"(size * {threshold.numerator}L + {threshold.denominator - 1}) DIV {threshold.denominator}"
     postings = sets.selectExpr("set_id", "size(signatures) AS size", "explode(signatures) AS signature")
+    holders = steps.table(postings.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1"))
     shared = (
-        with_group_totals(postings, ["signature"], F.count("*").alias("holders"))
-        .where("holders > 1")
+        postings.join(holders, "signature")
         .groupBy("set_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "signature")))["signature"].alias("shared"))
         .where(f"size(shared) >= {overlap}")
@@ -169,9 +202,7 @@ def fingerprint_groups(docs: DataFrame, threshold: float = 0.8, block_sets: int
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     with steps_over(docs, "fingerprints") as steps:
-        rows = docs.select("doc_id", spot_signatures(F.col("text")).alias("signatures"))
-        rows = steps.table(rows.withColumn("set_id", F.unhex(F.md5(fingerprint(F.col("signatures"))))))
-        sets = steps.table(rows.drop("doc_id").dropDuplicates(["set_id"]))
+        rows, sets = _distinct_sets(docs, steps)
         pools = _pools(sets, Fraction(threshold).limit_denominator(10**6), steps)
         namesakes = sets.selectExpr("set_id AS pool", "signatures AS pool_signatures")
         alike = likeness(F.col("signatures"), F.col("pool_signatures"), threshold) >= threshold
@@ -180,6 +211,6 @@ def fingerprint_groups(docs: DataFrame, threshold: float = 0.8, block_sets: int
         members = steps.table(with_roots(pools, "set_id", components))
         more = _stray_links(members, sets, threshold, block_sets, steps)
         components = connected_components(components.union(more), steps)
-        rooted = with_roots(rows.select("doc_id", "set_id"), "set_id", components)
+        rooted = with_roots(rows, "set_id", components)
         grouped = with_group_totals(rooted, ["root"], F.min("doc_id").alias("group_id"))
         return steps.result(grouped.select("doc_id", "group_id"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from bourselake.llm.spot_signatures import (
-    ANCHORS, BLOCK_SETS, SKIPPED_WORDS, fingerprint, fingerprint_groups, likeness, spot_signatures,
+    ANCHOR_REACH, ANCHORS, BLOCK_SETS, SKIPPED_WORDS, fingerprint, fingerprint_groups, likeness, spot_signatures,
 )
 from tests.llm.corpora import edited, frame, prose, tuples, with_clashes
 
@@ -24,7 +25,14 @@ def chains(text):
         for place, word in enumerate(words)
         if word in ANCHORS
     }
-    return found or {tuple(words[place : place + 3]) for place in range(len(words))} or {text} - {None, ""}
+    hashes = [zlib.crc32(word.encode()) for word in words]
+    found |= {
+        tuple(words[place : place + 3])
+        for place, own in enumerate(hashes)
+        if own == min(hashes[max(place - 1, 0) : place + 2])
+        and not set(words[max(place - ANCHOR_REACH, 0) : place + 1]) & set(ANCHORS)
+    }
+    return found or {text} - {None, ""}
 
 
 def jaccard(one, other):
@@ -39,7 +47,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
     rng = random.Random(6)
     originals = [sentences(rng, rng.randrange(1, 80)) for _ in range(40)]
     pairs = [(" ".join(words), " ".join(edited(rng, words, 4))) for words in originals]
-    pairs += [*combinations(ODD_TEXTS, 2), ("Menu Login: the cat sat on a red mat", "The cat sat in a red cap. Share")]
+    pairs += [*combinations(ODD_TEXTS, 2), ("The cat sat on a red mat | Login", "The cat sat in a red cap. Share")]
     one, other = (spot_signatures(F.col(name)) for name in ("one", "other"))
     compared = frame(spark, [(0, *pair) for pair in pairs], ("doc_id", "one", "other")).select(
         "one", "other", likeness(one, other), likeness(one, other, 0.9), fingerprint(one) == fingerprint(other)
@@ -51,6 +59,15 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
         assert pruned == similarity or pruned is None and similarity < 0.9
 
 
+def test_one_anchor_does_not_decide_the_fingerprint_of_a_text_in_another_language(spark):
+    rng = random.Random(7)
+    one, other = (" ".join("".join(rng.choices("абвгдежзик", k=6)) for _ in range(500)) for _ in range(2))
+    pairs = [(1, f"{one} the end", f"{other} the end"), (2, f"{one} the end", one), (3, f"the {one}", one)]
+    signed = (spot_signatures(F.col(name)) for name in ("one", "other"))
+    found = dict(frame(spark, pairs, ("doc_id", "one", "other")).select("doc_id", likeness(*signed)).collect())
+    assert found[1] < 0.01 and min(found[2], found[3]) > 0.95
+
+
 def test_a_very_long_text_is_signed_to_its_end(spark):
     text = " ".join(f"the w{number}" for number in range(150_000))
     assert frame(spark, [(1, text)]).select(F.size(spot_signatures(F.col("text")))).first()[0] == 150_000
