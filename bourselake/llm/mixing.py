@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -81,20 +82,41 @@ def _first_beyond(parts: DataFrame, order: str) -> DataFrame:
     return parts.withColumn("rest", F.col("rest") - before).where("0 <= rest AND rest < tokens")
 
 
+def _source_key() -> Column:
+    return F.array(F.col("source").cast("string"))
+
+
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def _block_order(seed: int, n_blocks: int, source: Column, lot: Column, epoch: str) -> Column:
+    return F.xxhash64(F.lit(seed), source, F.col(epoch).cast("bigint"), F.pmod(lot, F.lit(n_blocks)))
+
+
+def with_block_order(rows: DataFrame, n_blocks: int, seed: int = 0) -> DataFrame:
+    """Give rows with an `epoch` the `block_order` that `mix_sources` gave them with these parameters."""
+    return rows.withColumn("block_order", _block_order(seed, n_blocks, _source_key(), _lot(seed), "epoch"))
+
+
 def mix_sources(
-    docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None, seed: int = 0
+    docs: DataFrame,
+    target: MixTarget = MixTarget(),
+    tokens: Column | None = None,
+    seed: int = 0,
+    n_blocks: int | None = None,
 ) -> Mixture:
     """Draw rows so that each `source` has its tempered share of the budget, to within half a document.
 
     `tokens` is a row's size, by default its number of words. The drawn rows have all their columns, an `epoch` from
     0, and a `block_order`: sorting by these two gives each source's permuted blocks, and interleaves the sources.
-    The draw depends on ids, texts and `seed`, never on partitioning.
+    The draw depends on ids, texts, `seed` and the `n_blocks` of each source, never on partitioning.
 
     A null source is a source of its own. A row without tokens costs nothing and is drawn like its neighbours, and
     a source without tokens is left out. Rows that repeat both id and text are drawn together.
     """
     tokens = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) if tokens is None else tokens
-    source_key, lot = F.array(F.col("source").cast("string")), F.xxhash64(F.lit(seed), "doc_id", "text")
+    source_key, lot = _source_key(), _lot(seed)
     sized = docs.select(source_key.alias("source_key"), lot.alias("lot"), F.greatest(tokens, F.lit(0)).alias("tokens"))
     total = F.sum("tokens").alias("tokens")
 
@@ -108,10 +130,7 @@ def mix_sources(
         exponent = solve_exponent(totals, n_sources, target, budget) if len(sizes) else 1.0
 
         # With this many blocks, neither a source's list of blocks nor a block outgrows the root of its rows.
-        n_blocks = math.isqrt(int(n_rows.max(initial=0))) + 1
-
-        def block_order(source: Column, row_lot: Column, epoch: str) -> Column:
-            return F.xxhash64(F.lit(seed), source, F.col(epoch), F.pmod(row_lot, F.lit(n_blocks)))
+        block_order = partial(_block_order, seed, n_blocks or math.isqrt(int(n_rows.max(initial=0))) + 1)
 
         weight = F.pow("tokens", exponent) / max(float(n_sources @ totals**exponent), 1.0)
         plan = steps.result(

@@ -1,26 +1,31 @@
 """The pipeline from raw documents to token ids for training.
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of corpus tables. All but the
-last return the columns of `documents`; any other column is dropped, and an empty table stays empty. Nulls and
-repeated rows are treated as each stage's operator states.
+last return the columns of `documents`; any other column is dropped, and an empty table stays empty. Texts of any
+length are processed whole. Nulls and repeated rows are treated as each stage's operator states.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourselake.llm.jaccard_join import keep_one_per_group
-from bourselake.llm.mixing import mix_sources
+from bourselake.llm.mixing import mix_sources, with_block_order
 from bourselake.llm.queries import default_piece_model
 from bourselake.llm.sentence_pieces import encode_pieces
 from bourselake.llm.substring_dedup import remove_repeated_passages
 from bourselake.llm.tables import read_corpus_table, spread
 from bourselake.llm.toxicity import drop_toxic, train_toxicity_model
-from bourselake.storage.scratch import materialize, releasing_shuffles
+from bourselake.storage.scratch import job_steps, materialize, releasing_shuffles
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# With a fixed number of blocks to a source, a drawn row's place in the permutation follows from the row and its epoch.
+MIXING_BLOCKS = 1 << 16
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Without labels, every row stays."""
@@ -40,13 +45,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources at the same number of words: large ones are thinned, and small ones repeat rows."""
-    return mix_sources(docs).rows.select(*COLUMNS)
+    """Even out the sources at the same number of words: large ones are thinned, and small ones repeat rows.
+
+    A source without any word is dropped.
+    """
+    return mix_sources(docs, n_blocks=MIXING_BLOCKS).rows.select(*COLUMNS)
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its SentencePiece ids; a null or empty text has none."""
-    return encode_pieces(docs.select(*COLUMNS), default_piece_model()).drop("text")
+    """Replace each text with its SentencePiece ids; a null or empty text has none.
+
+    The repeats of a row are its epochs. Sorting by `epoch` and `block_order` gives the order that the mixing drew.
+    """
+    repeats = docs.groupBy(*COLUMNS).count().selectExpr(*COLUMNS, "explode(sequence(0L, count - 1)) AS epoch")
+    return encode_pieces(with_block_order(repeats, MIXING_BLOCKS), default_piece_model()).drop("text")
 
 
 STAGES = [
@@ -59,9 +71,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each is written to the shared scratch folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with releasing_shuffles(spark):
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to a folder's documents.
+
+    Each is written to the shared scratch folder and read again, and its table is removed once the next is written.
+    """
+    docs, (*filters, (_, last_stage)) = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    with releasing_shuffles(spark), ExitStack() as in_use:
+        for _, stage in filters:
+            with ExitStack() as written:
+                docs = written.enter_context(job_steps(spark, "stage")).table(stage(spark, docs, sf_dir))
+                in_use.close()
+                in_use.push(written.pop_all())
+        return materialize(last_stage(spark, docs, sf_dir))

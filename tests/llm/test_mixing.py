@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from bourselake.llm import queries
-from bourselake.llm.mixing import MixTarget, mix_sources, solve_exponent
+from bourselake.llm.mixing import MixTarget, mix_sources, solve_exponent, with_block_order
 from tests.llm.corpora import frame, keeps_clashes, tuples, with_clashes, words_of
 
 COLUMNS = ("doc_id", "text", "source")
@@ -52,6 +52,18 @@ def test_each_source_gets_its_share_in_whole_epochs_and_a_part(spark, without_br
         assert epochs <= 4.001 and times <= {math.floor(epochs), math.ceil(epochs)}
 
 
+def test_the_draw_is_what_walking_each_permutation_row_by_row_gives(spark, corpus):
+    docs = frame(spark, [row for row in corpus if row[0] is not None and row[1]], COLUMNS)
+    mixture, expected = mix_sources(docs.selectExpr("*", "'x' AS epoch", "'y' AS block_order"), n_blocks=7), []
+    epochs = docs.selectExpr("*", "xxhash64(0, doc_id, text) AS lot", "explode(sequence(0, 4)) AS epoch")
+    left = dict(mixture.sources.select("source", "target_tokens").collect())
+    for row in with_block_order(epochs, 7).orderBy("epoch", "block_order", "lot").collect():
+        if 2 * left[row.source] > len(words_of(row.text)):
+            expected.append((row.doc_id, row.epoch, row.block_order))
+        left[row.source] -= len(words_of(row.text))
+    assert tuples(mixture.rows.select("doc_id", "epoch", "block_order").collect()) == tuples(expected)
+
+
 def test_the_draw_depends_on_the_seed_and_not_on_partitioning(spark, corpus):
     def draw(partitions, seed):
         return tuples(mix_sources(frame(spark, corpus, COLUMNS, partitions), seed=seed).rows.collect())

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from bourselake.llm.mixing import mix_sources
 from bourselake.llm.queries import default_piece_model
 from bourselake.llm.sentence_pieces import decode_pieces
-from bourselake.llm.tables import read_corpus_table
-from tests.llm.corpora import edited, prose, with_clashes, words_of
+from bourselake.llm.tables import CORPUS_TABLES, read_corpus_table
+from tests.llm.corpora import edited, prose, tuples, with_clashes, words_of
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 TOXIC = set(range(0, 300, 6))
@@ -40,15 +42,21 @@ def data_dir(tmp_path_factory):
 
 
 def test_each_stage_acts_on_what_its_predecessor_kept(spark, data_dir, monkeypatch):
-    given = []
+    given, tables, shared = [], [], Path(spark.conf.get("spark.checkpoint.dir"))
 
     def watched(stage):
-        return lambda session, docs, folder: given.append(docs) or stage(session, with_clashes(docs), folder)
+        def run(session, docs, folder):
+            given.append(docs.collect())
+            tables.append(len(list(shared.glob("bourselake-stage-*/*/_SUCCESS"))))
+            return stage(session, with_clashes(docs), folder)
+
+        return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     encoded = corpus_pipeline.run(spark, data_dir)
-    assert [docs.columns for docs in given] == [COLUMNS] * 5
-    raw, harmless, unique, cut, mixed = (docs.collect() for docs in given)
+    assert [list(rows[0].asDict()) for rows in given] == [COLUMNS] * 5
+    assert tables == [0, 1, 1, 1, 1] and not list(shared.glob("bourselake-stage-*"))
+    raw, harmless, unique, cut, mixed = given
 
     def lost(before, after):
         return set(Counter(row.doc_id for row in before) - Counter(row.doc_id for row in after))
@@ -61,6 +69,18 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, data_dir, monkeypat
     assert after > before and set(mixed) <= set(cut)
     decoded = decode_pieces(encoded, default_piece_model()).select("doc_id", "text").collect()
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text or "") for row in mixed)
+    drawn = mix_sources(spark.createDataFrame(cut, CORPUS_TABLES["documents"]), n_blocks=corpus_pipeline.MIXING_BLOCKS)
+    found, expected = (tuples(rows.select("doc_id", "epoch", "block_order").collect()) for rows in (encoded, drawn.rows))
+    assert found == expected and any(epoch for _, epoch, _ in found)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_alone_takes_nulls_repeats_and_a_long_text(spark, data_dir, name, stage):
+    long = " ".join(f"word{number}" for number in range(40_000))
+    rows = [(None,) * 5, (1, "", None, None, 0), *[(2, "w1 w2", "en", None, 5)] * 2, (3, long, None, None, None)]
+    docs = with_clashes(spark.createDataFrame(rows, CORPUS_TABLES["documents"])).selectExpr("*", "'x' AS epoch")
+    kept = Counter(row.doc_id for row in stage(spark, docs, data_dir).collect())
+    assert kept == {None: 1, 1: 1, 2: 1 if name == "ngram_jaccard_join" else 2, 3: 1}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
