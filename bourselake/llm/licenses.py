@@ -183,7 +183,8 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = NOTICE_PHRASES)
     - `license_terms`: the strictest of the findings' `TERMS`;
     - `license_score`: from 0 to 1, how sure it is that the text declares a licence.
 
-    A text without findings, such as a null or empty one, has empty lists, null terms and a score of 0.
+    A text without findings, such as a null or empty one, has empty lists, null terms and a score of 0. Each row
+    stands alone, so a repeated row gives its result twice.
     """
     automaton = _automaton(phrases)
 

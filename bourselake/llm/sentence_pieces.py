@@ -56,7 +56,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     The ids are those that the SentencePiece library gives, without begin and end marks. A null or empty text has
     none. `round_trip` tells whether decoding gives back exactly the text; with byte fallback and no normalisation
-    it fails only for texts that hold U+2581, which comes back as a space, or bytes that are not UTF-8.
+    it fails only for texts that hold U+2581, which comes back as a space, or bytes that are not UTF-8. Each row stands
+    alone, so a repeated row gives its ids twice.
     """
     model = PieceModel.load(model_path)
     segmenter, decoder = Segmenter(model), _Decoder(model)

@@ -113,7 +113,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, sample_bytes: int =
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
     """Add to every row the probability, from 0 to 1, that its whole `text` is toxic. No other column is looked at.
 
-    A null or empty text has no evidence either way, and scores like any text without telling expressions.
+    A null or empty text has no evidence either way, and scores like any text without telling expressions. Each row
+    stands alone, so a repeated row gives its score twice.
     """
     inputs = {"text": F.col("text")}
     return with_computed(docs, inputs, lambda chunk: {column: model.scores(chunk["text"])}, f"`{column}` double")

@@ -63,6 +63,7 @@ def test_a_shard_of_wordless_documents_has_no_hits():
 
 def test_nothing_is_found_in_an_empty_table(spark):
     assert search_top_k(frame(spark, []), frame(spark, [(1, "a")], ("query_id", "text"))).collect() == []
+    assert search_top_k(frame(spark, [(1, "a")]), frame(spark, [], ("query_id", "text"))).collect() == []
 
 
 def test_the_sample_has_full_recall(spark, sample_dir):

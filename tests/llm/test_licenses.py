@@ -2,12 +2,45 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from bourselake.llm import queries
-from bourselake.llm.licenses import TERMS, evaluate, scan_licenses, to_postfix
+from bourselake.llm.licenses import NOTICE_PHRASES, TERMS, evaluate, scan_licenses, to_postfix
 from tests.llm.corpora import frame, keeps_clashes, sample_database, tuples, with_clashes
 
+STRICTNESS = {"CC0-1.0": 0, "MIT": 1, "MIT WITH Own": 1, "GPL-2.0 WITH Own": 2, "GPL-3.0": 3, "CC-BY-NC-4.0": 4, "Own": 5}
+TREES = st.recursive(st.sampled_from(list(STRICTNESS)), lambda part: st.tuples(part, st.sampled_from(["AND", "OR"]), part))
+
+
+def printed(tree, within=None) -> tuple[str, int]:
+    """Return an expression tree with no more brackets than it needs, and its value by plain recursion."""
+    if isinstance(tree, str):
+        return tree, STRICTNESS[tree]
+    operator, (texts, values) = tree[1], zip(*(printed(side, tree[1]) for side in tree[::2]))
+    text = f" {operator} ".join(texts)
+    return f"( {text} )" if (operator, within) == ("OR", "AND") else text, (min if operator == "OR" else max)(values)
+
+
+@given(TREES)
+def test_any_expression_has_the_value_of_its_tree(tree):
+    text, value = printed(tree)
+    assert evaluate(to_postfix(text.split())) == value
+
+
+def test_the_automaton_finds_what_trying_every_phrase_at_every_word_does(spark):
+    rng, phrases = random.Random(8), {phrase: re.findall("[a-z0-9]+", phrase) for phrase in NOTICE_PHRASES}
+    parts = [words[: len(words) - cut] for words in phrases.values() for cut in (0, 1)]
+    texts = [(number, " ".join(sum(rng.choices(parts, k=12), []))) for number in range(100)]
+    for row in scan_licenses(frame(spark, texts).selectExpr("*", "0 AS findings", "'x' AS n_words")).collect():
+        words = row.text.split()
+        places = [(at, phrase) for at in range(len(words)) for phrase, own in phrases.items() if words[at:][: len(own)] == own]
+        assert sorted(found[:2] for found in row.findings) == sorted(places) and row.n_words == len(words)
+
 
 @pytest.mark.parametrize("expression, terms", [
     ("MIT OR GPL-3.0-only", "permissive"),

@@ -39,7 +39,8 @@ def test_the_search_finds_the_encoding_that_merging_gives(library, segmenter, te
 
 def test_odd_and_long_texts_are_encoded_and_come_back(spark, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ab" * 40_000, "many words " * 250_000, "a▁b"]
-    encoded = encode_pieces(with_clashes(frame(spark, list(enumerate(texts)))), queries.default_piece_model())
+    docs = with_clashes(frame(spark, list(enumerate(texts)))).selectExpr("*", "'x' AS token_ids", "'y' AS n_tokens")
+    encoded = encode_pieces(docs, queries.default_piece_model())
     rows = decode_pieces(encoded, queries.default_piece_model()).collect()
     assert len(rows) == len(texts)
     for row in rows:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from bourselake.llm import queries, toxicity
+from bourselake.llm.class_models import LEAST_EVIDENCE, LEAST_RATIO, STEM_BYTES, ClassModels
+from bourselake.llm.kneser_ney import estimate_discounts
 from bourselake.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity, train_toxicity_model
 from tests.llm.corpora import edited, frame, keeps_clashes, prose, sample_database, with_clashes
 
@@ -29,6 +33,66 @@ def accuracy(model, texts, toxic):
     return np.mean((model.scores(pa.array(texts)) >= 0.7) == toxic)
 
 
+class PlainModels:
+    """The two models in dictionaries, one expression at a time. The empty word marks both ends of a text."""
+
+    def __init__(self, texts, toxic):
+        tallies = [defaultdict(list) for _ in range(4)]
+        for text, is_toxic in zip(texts, toxic):
+            words = ["", "", *text.split(), ""]
+            for triple in zip(words, words[1:], words[2:]):
+                tallies[0][triple].append(float(is_toxic))
+        for longer, shorter in zip(tallies, tallies[1:]):
+            for expression, parts in longer.items():
+                shorter[self.backed_off(expression)].append(sum(parts) / len(parts))
+        rates, self.levels = defaultdict(lambda: np.ones(2)), []
+        for tally in tallies[:0:-1]:
+            share = sum(map(sum, tally.values())) / sum(map(len, tally.values()))
+            rates = {key: self.rate(parts, share, rates[self.backed_off(key)]) for key, parts in tally.items()}
+            sizes = Counter(map(len, tally.values()))
+            discounts, followers = estimate_discounts([sizes[size] for size in (1, 2, 3, 4)]), defaultdict(dict)
+            for key, parts in tally.items():
+                taken = discounts[min(len(parts), 3) - 1]
+                followers[key[:-1]][key[-1]] = rates[key] * (len(parts) - taken), taken
+            self.levels.append({context: (seen, *map(sum, zip(*seen.values()))) for context, seen in followers.items()})
+
+    @staticmethod
+    def backed_off(expression):
+        return expression[1:] or (expression[0][:STEM_BYTES],)
+
+    @staticmethod
+    def rate(parts, share, inherited):
+        shares = np.array([1 - share, share])
+        seen, expected = np.array([len(parts) - sum(parts), sum(parts)]), shares * len(parts)
+        evidence = 2 * sum(count * math.log(count / usual) for count, usual in zip(seen, expected) if count > 0)
+        telling = evidence >= LEAST_EVIDENCE and seen[1] / expected[1] >= LEAST_RATIO * seen[0] / expected[0]
+        return (seen + 0.02 * expected + shares) / (1.02 * expected + shares) if telling else inherited
+
+    def smoothed(self, level, context, word, lower):
+        seen, kept, freed = self.levels[level].get(context, ({}, 0, 1))
+        return (seen.get(word, [0])[0] + freed * lower) / (kept + freed)
+
+    def probabilities(self, before, word):
+        n_stems, n_words = (len(level[()][0]) for level in self.levels[:2])
+        by_stem = self.smoothed(0, (), word[:STEM_BYTES], 1 / (n_stems + 1))
+        return self.smoothed(2, (before,), word, self.smoothed(1, (), word, by_stem * n_stems / n_words))
+
+
+def test_likelihoods_match_plain_models():
+    texts, toxic = labelled_texts(1, 300, ["dolt", "w40 w41", *(f"blockhead{number}" for number in range(3))])
+    plain, others = PlainModels(texts, toxic), [*labelled_texts(2, 30, ["dolt", "blockheaded", "w40 w41"])[0], ""]
+    expected = [np.log(list(map(plain.probabilities, ["", *text.split()], [*text.split(), ""]))).sum(0) for text in others]
+    found, _ = ClassModels.fit(pa.array(texts), toxic).log_likelihoods(pa.array(others))
+    assert found.T == pytest.approx(np.array(expected), abs=1e-3)
+
+
+def test_each_class_has_probabilities_that_sum_to_one_where_words_are_their_own_stems():
+    texts, toxic = labelled_texts(1, 100, ["dolt"])
+    plain, vocabulary = PlainModels(texts, toxic), {"", "new", *" ".join(texts).split()}
+    for before in ("", "w1", "dolt", "new"):
+        assert sum(plain.probabilities(before, word) for word in vocabulary) == pytest.approx([1, 1])
+
+
 @pytest.mark.parametrize("seen, unseen", [
     (["dolt", "oaf", "ÂNE"], ["Dolt!", "oaf", "âne"]),
     (["w40 w41"], ["w40 w41"]),
@@ -62,7 +126,7 @@ def test_odd_rows_are_scored_and_only_toxic_ones_go(spark, tables, monkeypatch):
     assert 50_000 < sum(len(text or "") for text in samples[0][0].to_pylist()) <= 60_000
     clean = [None, "", "w1 w2", "w1 w2", "w3 " * 800_000]
     docs = with_clashes(frame(spark, [(None, text) for text in [*clean, "w3 " * 20_000 + "dolt w9 " * 2000]]))
-    assert all(0 <= row.toxicity <= 1 for row in score_toxicity(docs, model).collect())
+    assert all(0 <= row.toxicity <= 1 for row in score_toxicity(docs.selectExpr("*", "7 AS toxicity"), model).collect())
     kept = drop_toxic(docs, model).collect()
     assert sorted((row.text for row in kept), key=str) == sorted(clean, key=str) and all(map(keeps_clashes, kept))
     assert drop_toxic(frame(spark, []), model).collect() == []
