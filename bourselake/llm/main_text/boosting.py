@@ -31,7 +31,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 6, rate: float = 0.4
+        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 120, depth: int = 5, rate: float = 0.4
     ) -> BoostedTrees:
         """Minimise the logistic loss by Newton steps, choosing splits from histograms of the features."""
         quantiles = np.quantile(features, np.arange(_BINS - 1) / (_BINS - 1), axis=1, method="lower").T

@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
+from itertools import pairwise
+from typing import NamedTuple
 
 # HTML elements by how they affect the text.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre caption figcaption summary legend address #text".split())
@@ -28,7 +30,10 @@ _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>=]++|=)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""",
     re.S,
 )
-_END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I) for tag in WITHOUT_PROSE}
+_NESTING = ("svg", "template")
+_OWN_TAGS = {
+    tag: re.compile(rf"<({'/?' if tag in _NESTING else '/'}){tag}(?=[\s/>])([^>]*+)>?", re.I) for tag in WITHOUT_PROSE
+}
 _NAMING = re.compile(r"(?:^|\s)(?:class|id|role|style|hidden|aria-hidden)\b", re.I)
 
 # Expressions that give away a notice, an advert or a comment section if they stand in a short text.
@@ -38,18 +43,37 @@ _CUES = re.compile(
 _SHORT_TEXT = 200
 
 
+def _after_element(html: str, tag: str, position: int) -> int:
+    """Return where an element without prose ends, given where its content begins."""
+    depth = 1
+    for match in _OWN_TAGS[tag].finditer(html, position):
+        depth += -1 if match[1] else not match[2].endswith("/")
+        if not depth:
+            return match.end()
+    return len(html)
+
+
+class _Open(NamedTuple):
+    """An element that has not ended, the node that takes its text, and for a block the tag that it behaves like."""
+
+    tag: str
+    node: int
+    block: str | None
+
+
 class Page:
     """A page's nodes in document order, so that a parent comes before its children.
 
     Nodes are the block elements, the inline elements that are controls or have a class or the like, and, as `#text`,
-    text that stands loose in a container. `pieces` holds each stretch of text with its node and its block's number.
+    text that stands loose in a container. An inline node in which a block starts becomes that block's container.
+    `pieces` holds each stretch of text with its node and its block's number.
     """
 
     def __init__(self, html: str):
         self.tags, self.attributes, self.parents, self.depths = ["#root"], [""], [0], [0]
         self.characters, self.link_characters, self.controls, self.cues = [0], [0], [0], [0]
         self.pieces: list[tuple[int, int, str]] = []
-        self._open, self._open_blocks, self._open_tags = [("#root", 0)], ["#root"], Counter()
+        self._open, self._open_blocks, self._open_tags = [_Open("#root", 0, "#root")], ["#root"], Counter()
         self._block_number = position = 0
         while match := _MARKUP.search(html, position):
             if match.start() > position:
@@ -59,59 +83,70 @@ class Page:
                 tag = match[2].lower()
                 if match[1]:
                     self._close(tag)
-                elif tag in _END_TAGS:
-                    self.controls[self._open[-1][1]] += tag in CONTROLS
-                    position = position if match[3].endswith("/") else _END_TAGS[tag].search(html, position).end()
+                elif tag in WITHOUT_PROSE:
+                    self.controls[self._open[-1].node] += tag in CONTROLS
+                    position = position if match[3].endswith("/") else _after_element(html, tag, position)
                 else:
                     self._start(tag, match[3])
         if position < len(html):
             self._add_text(html[position:])
 
-    def _push(self, tag: str, attributes: str, is_node: bool) -> None:
-        node = self._open[-1][1]
+    def _push(self, tag: str, attributes: str, is_node: bool, block: str | None = None) -> None:
+        node = self._open[-1].node
         if is_node:
             self.parents.append(node)
             self.depths.append(self.depths[node] + 1)
             node = len(self.tags)
-            self.tags.append(tag)
+            self.tags.append(tag if tag in CONTROLS else block or tag)
             self.attributes.append(attributes)
             self.characters.append(0)
             self.link_characters.append(0)
             self.controls.append(tag in CONTROLS)
             self.cues.append(0)
-        if tag in _BLOCKS:
-            self._open_blocks.append(tag)
+        if block:
+            self._open_blocks.append(block)
             self._block_number += 1
-        self._open.append((tag, node))
+        self._open.append(_Open(tag, node, block))
         self._open_tags[tag] += 1
 
-    def _close(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            closed = self._open.pop()[0]
-            self._open_tags[closed] -= 1
-            if closed in _BLOCKS:
+    def _close(self, tag: str) -> list[_Open]:
+        """End the innermost element of a tag, if any is open, and return it with all that was open inside it."""
+        ended = []
+        while self._open_tags[tag] and not (ended and ended[-1].tag == tag):
+            ended.append(self._open.pop())
+            self._open_tags[ended[-1].tag] -= 1
+            if ended[-1].block:
                 self._open_blocks.pop()
                 self._block_number += 1
-            if closed == tag:
-                return
+        return ended[::-1]
 
     def _enter_text_block(self) -> None:
         if self._open_blocks[-1] in CONTAINERS:
-            self._push("#text", "", True)
+            self._push("#text", "", True, "#text")
+
+    def _start_block(self, tag: str, attributes: str) -> None:
+        wrappers = []
+        while self._open_blocks[-1] in ("p", "#text", *_ENDS.get(tag, ())):
+            ended = self._close(self._open_blocks[-1])
+            inline_nodes = [inner for outer, inner in pairwise(ended) if inner.node != outer.node]
+            wrappers = inline_nodes if ended[0].tag == "#text" else []
+        for wrapper in wrappers:
+            self._push(wrapper.tag, self.attributes[wrapper.node], True, "div")
+        self._push(tag, attributes, True, tag)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            while self._open_blocks[-1] in ("p", "#text", *_ENDS.get(tag, ())):
-                self._close(self._open_blocks[-1])
-            self._push(tag, attributes, True)
+            self._start_block(tag, attributes)
         elif tag in VOID:
-            node = self._open[-1][1]
+            node = self._open[-1].node
             self.controls[node] += tag in CONTROLS
             # One line break is white space; a second one in a row, or a rule, ends the block.
             self._block_number += tag == "hr" or tag == "br" and bool(self.pieces) and self.pieces[-1][2] == "\f"
             if tag == "br":
                 self.pieces.append((node, self._block_number, "\f"))
         else:
+            # The name of a custom element says as much as a class.
+            attributes += f' class="{tag}"' if "-" in tag else ""
             is_node = tag in CONTROLS or bool(attributes and _NAMING.search(attributes))
             self._enter_text_block()
             self._push(tag, attributes, is_node)
@@ -123,7 +158,7 @@ class Page:
             self._enter_text_block()
         elif self.pieces and self.pieces[-1][2].isspace():
             return
-        node = self._open[-1][1]
+        node = self._open[-1].node
         self.pieces.append((node, self._block_number, text))
         self.characters[node] += size
         if size < _SHORT_TEXT and _CUES.search(text.lower()):

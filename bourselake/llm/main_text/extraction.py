@@ -18,7 +18,7 @@ from bourselake.llm.main_text.layouts import made_up_page
 from bourselake.llm.words import utf8
 
 # Training takes at most this many pages, each of at most this size.
-SAMPLE_PAGES, SAMPLE_PAGE_BYTES = 1000, 256 << 10
+SAMPLE_PAGES, SAMPLE_PAGE_BYTES = 1500, 256 << 10
 
 
 def _main_nodes(page: Page, main_text: str) -> np.ndarray:

@@ -15,35 +15,45 @@ from bourselake.llm.main_text.dom import Page
 TAG_GROUPS = {
     "article": "article", "main": "main", "chrome": "nav aside footer dialog menu search", "header": "header",
     "form": "form fieldset", "control": "button label", "title": "h1", "heading": "h2 h3 h4 h5 h6",
-    "paragraph": "p pre", "loose": "#text", "list": "ul ol dl", "item": "li dt dd",
+    "paragraph": "p", "code": "pre code", "loose": "#text", "list": "ul ol dl", "item": "li dt dd",
     "table": "table thead tbody tfoot tr td th", "inset": "blockquote figure figcaption caption details summary",
-    "division": "#root div section center hgroup address legend",
+    "section": "section", "division": "#root div center hgroup address legend",
 }
-# Words in classes, ids and roles, by what they suggest.
+# Words in classes, ids and roles, by what they suggest. The last kind also name the topics of an article's sections.
 ATTRIBUTE_WORDS = {
     "named_content": "article content main post entry story body text prose blog",
-    "named_chrome": """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar sidebar side
-        aside rail widget widgets complementary footer foot contentinfo copyright legal search login""",
+    "named_chrome": """nav navbar menu breadcrumb breadcrumbs pagination pager toolbar topbar sidebar aside widget
+        widgets complementary footer contentinfo""",
     "named_header": "header head masthead top banner logo",
-    "named_intruder": """ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
-        promotion cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup paywall
-        share sharing social related recommended trending popular""",
-    "named_comment": "comment comments commentlist reply replies respond responses discussion disqus feedback",
+    "named_intruder": """ad ads adv advert adverts advertisement adsbygoogle sponsor sponsored promo cookie consent gdpr
+        popup modal overlay newsletter subscribe signup paywall""",
+    "named_comment": "comment comments commentlist reply replies respond disqus",
+    "named_doubtful": """navigation side rail foot copyright legal search login advertising promotion cookies notice
+        alert share sharing social related recommended trending popular responses discussion feedback""",
 }
+_SUSPECT_MARKS = ("named_chrome", "named_intruder", "named_comment", "named_doubtful", "form")
 
 _TAG_NUMBERS = {tag: number for number, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
 _WORD_BITS = {word: 1 << bit for bit, words in enumerate(ATTRIBUTE_WORDS.values()) for word in words.split()}
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+_ID = re.compile(r"""(?:^|\s)id\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+# A name such as "has-sidebar" or "tag-popular" says what an element has or is about, not what it is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|category|tag|topic)[-_][\w-]*", re.I)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*["']?true""", re.I)
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'|=""")
 
 
+def _name_bits(attributes: str) -> int:
+    words = _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(_NAMES.findall(attributes))))
+    return sum({_WORD_BITS.get(word.lower(), 0) for word in words})
+
+
 def _attribute_bits(attributes: str) -> int:
-    """Return one bit for each kind of `ATTRIBUTE_WORDS` present, and one more if the element is hidden."""
-    words = _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))
+    """Return one bit for each kind of `ATTRIBUTE_WORDS` present, one for a hidden element, and one for a telling id."""
     hidden = bool(_HIDDEN_STYLE.search(attributes)) or "hidden" in _QUOTED.sub(" ", attributes).lower().split()
-    return sum({_WORD_BITS.get(word.lower(), 0) for word in words}) | hidden << len(ATTRIBUTE_WORDS)
+    names = _name_bits(attributes)
+    return names | (hidden + 2 * (names != _name_bits(_ID.sub("", attributes)))) << len(ATTRIBUTE_WORDS)
 
 
 class Forest:
@@ -77,6 +87,10 @@ class Forest:
             maxima[level] = np.maximum(maxima[level], maxima[self.parents[level]])
         return maxima.T
 
+    def _innermost(self, marked: np.ndarray) -> np.ndarray:
+        """Return for every node the nearest marked one among itself and its ancestors, or else its root."""
+        return self._over_ancestors(np.where(marked, np.arange(len(marked)), self.roots))[0].astype(np.int64)
+
     def _over_children(self, column: np.ndarray) -> np.ndarray:
         return np.bincount(self.parents, column * (self.depths > 0), len(self.parents))
 
@@ -90,39 +104,60 @@ class Forest:
         known_bits = {text: _attribute_bits(text) for text in set(attributes)}
         bits = np.array([known_bits[text] for text in attributes])
         marks = {name: groups == number for number, name in enumerate([*TAG_GROUPS, "inline"])}
-        return marks | {name: bits >> bit & 1 == 1 for bit, name in enumerate([*ATTRIBUTE_WORDS, "hidden"])}
+        return marks | {name: bits >> bit & 1 == 1 for bit, name in enumerate([*ATTRIBUTE_WORDS, "hidden", "by_id"])}
 
     def features(self) -> np.ndarray:
         """Return one row per feature and one column per node."""
         parents, roots, own, everywhere = self.parents, self.roots, self._own_marks(), np.ones(len(self.roots))
         characters, cues = self._column("characters"), self._column("cues")
 
-        text, links, n_controls, n_cues, n_nodes, n_paragraphs, n_titles, n_landmarks, n_named = self.over_subtree(
-            characters, self._column("link_characters"), self._column("controls"), cues, everywhere,
-            own["paragraph"], own["title"], own["article"] | own["main"], own["named_content"],
+        text, links, n_controls, n_cues, n_nodes = self.over_subtree(
+            characters, self._column("link_characters"), self._column("controls"), cues, everywhere
+        )
+        n_paragraphs, n_titles, n_headings, n_landmarks, n_named = self.over_subtree(
+            own["paragraph"], own["title"], own["heading"], own["article"] | own["main"], own["named_content"]
         )
         link_density, page_share = links / text.clip(1), (text - links) / (text - links)[roots].clip(1)
         with_text = np.flatnonzero(characters)
         opens_with_cue = np.append(cues[with_text], 0)[np.searchsorted(with_text, np.arange(len(roots)))]
         subtree = [
             text, text / n_nodes, link_density, page_share, n_cues / n_nodes, opens_with_cue,
-            n_paragraphs, n_titles, n_landmarks, n_named, n_controls,
+            n_paragraphs, n_titles, n_headings, n_landmarks, n_named, n_controls,
         ]
 
-        # A form or a name such as "with-sidebar" says nothing about its content if it wraps the whole story.
-        holds_story = (n_titles > 0) & (n_paragraphs + n_landmarks > 0) & (page_share > 0.5)
-        named_off = (own["named_chrome"] | own["named_intruder"] | own["named_comment"] | own["form"]) & ~holds_story
-        in_chrome, in_named_off, *ancestry = self._over_ancestors(
-            own["chrome"] | own["control"] | own["hidden"], named_off, own["article"], own["main"],
-            own["named_content"], own["header"] | own["named_header"], link_density * (n_nodes > 2),
-            opens_with_cue * (n_titles + n_landmarks == 0) * (page_share < 0.9),
+        # A suspect name or a form may wrap a whole page, or head a section of the article. So each node sees what the
+        # innermost suspect around it is like, and whether an article begins between the two.
+        in_chrome, in_code, in_hidden = self._over_ancestors(own["chrome"] | own["control"], own["code"], own["hidden"])
+        is_suspect = np.any([own[mark] for mark in _SUSPECT_MARKS], axis=0) & (in_code == 0)
+        is_story = (own["article"] | own["main"] | own["named_content"]) & (n_titles + n_headings > 0) & ~is_suspect
+        suspect, story_start = self._innermost(is_suspect), self._innermost(is_story)
+        under_suspect = is_suspect[suspect] & (suspect > story_start)
+        is_topic = own["named_doubtful"] & (self._over_children(own["heading"]) > 0) | own["heading"] & own["by_id"]
+        traits = (
+            *(own[mark] for mark in (*_SUSPECT_MARKS, "by_id", "section")), is_topic, page_share, link_density,
+            n_titles, n_landmarks, n_controls, self._over_children(text * own["paragraph"]) / text.clip(1),
+        )
+        in_article, in_main, in_content, in_intruder = self._over_ancestors(
+            own["article"], own["main"], own["named_content"],
+            is_suspect & (own["named_comment"] | own["named_intruder"]) & ~is_topic & (n_titles == 0),
         )
-        flagged = np.maximum(in_chrome, in_named_off)
+        harmless = is_topic & own["by_id"] | (n_titles > 0)
+        flagged = (in_chrome + in_hidden + in_intruder > 0) | under_suspect & ~harmless[suspect]
+        ancestry = [
+            in_chrome, in_code, under_suspect, flagged, self.depths,
+            *(within * ~flagged for within in (in_article, in_main, in_content, is_story[story_start])),
+            *(trait[suspect] * is_suspect[suspect] for trait in traits),
+            *self._over_ancestors(
+                own["header"] | own["named_header"], link_density * (n_nodes > 2),
+                opens_with_cue * (n_titles + n_landmarks == 0) * (page_share < 0.9),
+            ),
+        ]
 
-        prose = self._over_children((text - links) * (own["paragraph"] | own["loose"]) * (1 - flagged))
+        prose = self._over_children((text - links) * (own["paragraph"] | own["code"] | own["loose"]) * ~flagged)
         prose_share, beside_title = self._share_of_best(prose), self._over_children(own["title"])
+        holds_best_prose = self.over_subtree(prose_share == 1)[0]
         story = [
-            prose_share, self.over_subtree(prose_share == 1)[0],
+            prose_share, holds_best_prose, holds_best_prose[story_start] * is_story[story_start],
             *self._over_ancestors(prose_share, beside_title * (prose > 0), beside_title * page_share),
         ]
 
@@ -137,7 +172,6 @@ class Forest:
             (np.arange(len(roots)) - roots) / n_nodes[roots], titles_before - titles_before[roots],
             *(column[roots] for column in (n_titles, n_landmarks, n_named)),
         ]
-        ancestry += [in_chrome, in_named_off, flagged, self.depths]
         return np.array([*own.values(), *subtree, *ancestry, *story, *siblings, *page], np.float32)
 
     def decode(self, log_odds: np.ndarray) -> list[list[bool]]:

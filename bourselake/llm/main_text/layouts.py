@@ -2,6 +2,7 @@
 
 Each page puts an article of random words among random menus, adverts, notices, sidebars, forms and comments. A
 page's style decides how much its markup gives away: HTML5 elements, telling class names, or nothing at all.
+Names also mislead, as on real pages: in wrappers around everything, in the ids of sections, and in highlighted code.
 """
 
 from __future__ import annotations
@@ -38,14 +39,19 @@ class _Layout:
     def cue(self, chance: float) -> str:
         return self.maybe(chance, self.rng.choice, ("Comments ", "Cookies ", "Sponsored ", "Related "))
 
+    def name(self, *kinds: str) -> str:
+        return self.rng.choice(ATTRIBUTE_WORDS[self.rng.choice(kinds)].split())
+
     def part(self, kind: str, inner: str, named: bool = False) -> str:
         element, words = _PARTS[kind]
         has_element = element and self.style in ("elements", "both") and self.rng.random() < 0.9
         tag = element if has_element else self.rng.choice(("div", "div", "section"))
         has_names = self.style in ("names", "both") or self.style == "elements" and not has_element
         named = named or has_names and self.rng.random() < 0.9
-        name = self.rng.choice(ATTRIBUTE_WORDS[words].split()) if named else "box"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        doubtful = words not in ("named_content", "named_header") and self.rng.random() < 0.3
+        name = self.name("named_doubtful" if doubtful else words) if named else "box"
+        name = self.maybe(0.15 * named, self.rng.choice, ("post-", "entry-", "main-")) + name
+        return f'<{tag} {self.rng.choice(("class", "class", "id"))}="{name}">{inner}</{tag}>'
 
     def wrapped(self, inner: str) -> str:
         depth = self.rng.choice((0, 0, 0, 1, 1, 2))
@@ -67,7 +73,7 @@ class _Layout:
         return f"<form>{self.maybe(0.3, self.caption)}{self.maybe(0.5, self.remark)}{fields}</form>"
 
     def intruder(self, in_article: bool = False) -> str:
-        inner = self.rng.choice((self.remark(), self.remark(150), self.remark() + "<button>ok</button>", self.links(8)))
+        inner = self.rng.choice((self.remark(), self.remark(150), self.remark() + "<button>OK</button>", self.links(8)))
         if in_article and self.rng.random() < 0.4:
             marked = ("<aside>{}</aside>", "<div hidden>{}</div>", "<footer>{}</footer>", "<nav>{}</nav>", self.form())
             return self.rng.choice((*marked, f'<p class="ad">{self.words(2, 40)}</p>')).format(inner)
@@ -77,24 +83,41 @@ class _Layout:
     def comments(self, named: bool = False) -> str:
         outer, item = self.rng.choice((("{}", "div"), ("{}", "div"), ("<ol>{}</ol>", "li"), ("{}", "article")))
         author = self.rng.choice(("", "<b>{}</b>", '<div><a href="/">{}</a></div>', "<h4>{}</h4>"))
-        posts = self.some(1, 6, lambda: f"<{item}>{author.format(self.words(1, 3))}{self.remark(150)}</{item}>")
+        body = self.rng.choice(("{}", "{}", '<div class="content">{}</div>', '<div class="comment-body">{}</div>'))
+        post = f"<{item}>{author or '<!--{}-->'}{body}</{item}>"
+        posts = self.some(1, self.rng.choice((6, 6, 12)), lambda: post.format(self.words(1, 3), self.remark(150)))
         inner = self.maybe(0.6, self.caption) + outer.format(posts) + self.maybe(0.3, self.form)
         return self.part("comments", inner, named) if named or self.rng.random() < 0.8 else f"<div>{inner}</div>"
 
+    def teaser(self) -> str:
+        tag = "article" if self.style in ("elements", "both") else "div"
+        return f'<{tag}><h3><a href="/">{self.words(3, 9)}</a></h3><p>{self.words(5, 30)}</p></{tag}>'
+
     def sidebar(self) -> str:
         boxes = self.some(1, 3, lambda: self.wrapped(
-            self.maybe(0.5, self.caption) + self.rng.choice((self.links(8), self.remark(90)))
+            self.maybe(0.5, self.caption) + self.rng.choice((self.links(8), self.remark(90), self.teaser()))
         ))
         return self.part("sidebar", boxes)
 
-    def line(self, tag: str, most: int, least: int = 1) -> str:
-        text = self.cue(0.02) + self.words(least, most)
+    def line(self, tag: str, most: int, least: int = 1, cue_chance: float = 0.02) -> str:
+        text = self.cue(cue_chance) + self.words(least, most)
         self.lines.append(text)
         inline = ("<b>{}</b>", '<a href="/">{}</a>', '<a class="link" href="/">{}</a>', '<span class="mark">{}</span>')
         if self.rng.random() < 0.25 and len(text) > 20:
             text = self.rng.choice(inline).format(text[:13]) + text[13:]
         text += self.maybe(0.02, "<span class=ad>{}</span>".format, self.words(1, 9))
-        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
+        anchor = self.maybe(0.3 * (tag in ("h2", "h3")), lambda: f' id="{self.name(*ATTRIBUTE_WORDS)}"')
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}{anchor}>{text}</{tag}>"
+
+    def section(self, longest: int) -> str:
+        tag, topic = self.rng.choice(("section", "section", "div")), self.maybe(0.6, self.name, "named_doubtful")
+        heading = self.line("h2", 9, cue_chance=0.5 if topic else 0.02)
+        return f'<{tag} id="{topic}">{heading}{self.some(1, 4, lambda: self.line("p", longest))}</{tag}>'
+
+    def code(self) -> str:
+        statement, remark = self.words(2, 20), self.words(1, 12)
+        self.lines.append(f"{statement} {remark}")
+        return f'<pre><code>{statement} <span class="hl-{self.name(*ATTRIBUTE_WORDS)}">{remark}</span></code></pre>'
 
     def passage(self, paragraph: str, longest: int) -> str:
         shapes = (
@@ -105,13 +128,14 @@ class _Layout:
             lambda: f"<blockquote>{self.line('p', 60)}</blockquote>",
             lambda: f"<figure><img>{self.line('figcaption', 15)}</figure>",
             lambda: f"<table>{self.some(1, 3, lambda: '<tr>' + self.some(2, 3, lambda: self.line('td', 9)))}</table>",
-            lambda: f"<section>{self.line('h2', 9)}{self.some(1, 4, lambda: self.line('p', longest))}</section>",
+            lambda: self.section(longest),
+            self.code,
             lambda: self.intruder(in_article=True),
         )
-        return self.rng.choices(shapes, (40, 4, 2, 2, 1, 1, 1, 2, 4))[0]()
+        return self.rng.choices(shapes, (40, 5, 2, 2, 1, 1, 1, 5, 2, 6))[0]()
 
     def article(self) -> str:
-        title = self.maybe(0.85, self.line, self.rng.choice(("h1", "h1", "h1", "h2")), 12)
+        title = self.maybe(0.85, self.line, self.rng.choice(("h1", "h1", "h2")), 12)
         title += self.maybe(0.15, self.line, "p", 6)
         paragraph, longest = self.rng.choices(("p", "div", "br"), (8, 1, 1))[0], self.rng.choice((20, 150, 150, 400))
         text = self.line(paragraph, longest, 10 if self.style == "bare" else 1)
@@ -127,6 +151,10 @@ class _Layout:
         text = self.rng.choice((text, text, self.part("body", text)))
         return self.part("article", title + text + self.maybe(0.1, self.comments, True))
 
+    def misleadingly_wrapped(self, inner: str) -> str:
+        named = f'<div class="{self.name("named_chrome", "named_chrome", "named_doubtful")}-layout">{inner}</div>'
+        return self.rng.choices((inner, named, f"<form>{inner}</form>"), (16, 2, 1))[0]
+
     def page(self) -> str:
         if self.rng.random() < 0.06:
             title = self.maybe(0.3, self.line, "h1", 9)
@@ -136,17 +164,20 @@ class _Layout:
         menu = self.part("menu", self.links())
         top = self.rng.choice((menu, self.part("header", logo + menu), self.part("header", logo) + menu, ""))
         article = self.maybe(1 if self.style == "bare" else 0.96, self.article)
+        # Without a heading, nothing would tell a wrapped article from the box that the wrapper's name suggests.
+        has_heading = "<h1" in article or "<h2" in article
         columns = [self.wrapped(article) + self.maybe(0.3, self.intruder) + self.maybe(0.45, self.comments)]
         columns[0] = self.rng.choice((columns[0], self.wrapped(columns[0]), self.part("main", columns[0])))
         columns.insert(self.rng.randint(0, 1), self.maybe(0.55, self.sidebar))
         middle = self.wrapped("".join(columns))
         if self.style in ("names", "bare") and self.rng.random() < 0.2:
             middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
-        elif "<h1>" in middle and self.rng.random() < 0.1:
-            middle = self.rng.choice(('<div class="with-sidebar">{}</div>', "<form>{}</form>")).format(middle)
+        elif has_heading:
+            middle = self.misleadingly_wrapped(middle)
         bottom = self.maybe(0.9, self.part, "footer", self.maybe(0.4, self.links) + self.remark())
         bottom += self.maybe(0.15, self.intruder)
-        return self.wrapped(self.maybe(0.3, self.intruder) + top + self.maybe(0.4, self.intruder) + middle + bottom)
+        whole = self.maybe(0.3, self.intruder) + top + self.maybe(0.4, self.intruder) + middle + bottom
+        return self.wrapped(self.misleadingly_wrapped(whole) if has_heading else whole)
 
 
 def made_up_page(seed: int) -> tuple[str, str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,12 +17,7 @@ from bourselake.llm.main_text.extraction import default_extractor, extract_main_
 from bourselake.llm.main_text.forest import Forest
 from bourselake.llm.main_text.layouts import made_up_page
 from tests.llm.corpora import frame, keeps_clashes, sample_database, with_clashes
-
-FIRST = "The harbour reopened on Monday after a week of storms, and the first ferries left on time for the islands."
-SECOND = "Repairs to the outer wall will take until spring, the council said, and cost more than was first thought."
-CHATTER = "I was there on Monday and the queue went all the way round the fish market, so come early if you can. " * 3
-STORY, ARTICLE = f"<p>{FIRST}</p><p>{SECOND}</p><p>More soon.</p>", f"Harbour opens\n{FIRST}\n{SECOND}\nMore soon."
-LINKS = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a>" for name in ("Home", "News", "Sport", "Contact")) + "</ul>"
+from tests.llm.hand_written_pages import ARTICLE, CHATTER, FIRST, LINKS, PAGES, SECOND, STORY
 
 HAND_WRITTEN_LAYOUTS = [
     f"""<header><h1>Coast Times</h1><nav>{LINKS}</nav></header><main><article><header><h1>Harbour opens</h1></header>
@@ -45,6 +41,12 @@ def test_hand_written_layouts_give_their_article(page):
     assert main_texts([page], default_extractor()) == [ARTICLE]
 
 
+@pytest.mark.parametrize("name", PAGES)
+def test_pages_in_the_manner_of_common_sites_give_their_article(name):
+    page, main_text = PAGES[name]
+    assert main_texts([page], default_extractor()) == [main_text]
+
+
 def test_most_held_out_layouts_come_out_exactly():
     pages, expected = zip(*map(made_up_page, range(10_000, 10_400)))
     assert np.mean(np.array(main_texts(pages, default_extractor()), object) == np.array(expected, object)) >= 0.9
@@ -74,6 +76,16 @@ def test_decoding_never_keeps_a_node_under_a_dropped_one():
     assert forest.decode(np.array([0.0, -1, 3, -2, -5, 1])) == [[True, True, True, False, False, False]]
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(["<div>", "<div>", "</div>", "<p>"]), max_size=9), st.integers(0, 10**6))
+def test_decoding_finds_the_best_of_all_consistent_choices(tags, seed):
+    page = Page("".join(tags))
+    log_odds = np.random.default_rng(seed).normal(size=len(page.tags))
+    choices = product([False, True], repeat=len(page.tags))
+    consistent = (kept for kept in choices if all(kept[parent] for parent, own in zip(page.parents, kept) if own))
+    assert Forest([page]).decode(log_odds) == [list(max(consistent, key=lambda kept: log_odds @ kept))]
+
+
 def test_odd_pages_have_defined_texts(spark):
     cases = {
         None: "", "": "", "Just text.": "Just text.", f"<nav>{LINKS}</nav>": "",
