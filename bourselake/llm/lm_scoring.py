@@ -73,13 +73,13 @@ def score_texts(docs: DataFrame, model: NgramModel, pass_bytes: int = PASS_BYTES
     """
     n_slices, key = 2**model.slice_bits, unused_name(docs, "_digest")
     per_pass = math.ceil(n_slices / math.ceil(model.stored_bytes / pass_bytes))
-    digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    digest, in_groups = F.unhex(F.md5(F.coalesce("text", F.lit("")))), partial(chunks, chunk_bytes=_GROUP_BYTES)
     texts, columns = docs.select(digest.alias(key), "text"), ", ".join(map(" ".join, _SUMS.items()))
     with steps_over(docs, "scoring") as steps:
         passes = []
         for first in range(0, n_slices, per_pass):
             add_up = partial(_partial_sums, model, range(first, first + per_pass))
-            sums = with_computed(texts, {"text": F.col("text")}, add_up, columns, partial(chunks, chunk_bytes=_GROUP_BYTES))
+            sums = with_computed(texts, {"text": F.col("text")}, add_up, columns, in_groups)
             passes.append(steps.table(sums.drop("text").dropDuplicates([key])))
         totals = reduce(DataFrame.union, passes).groupBy(key).agg(*(F.sum(name).alias(name) for name in _SUMS))
         scores = steps.result(totals.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))

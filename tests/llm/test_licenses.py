@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -13,8 +14,11 @@ from bourselake.llm import queries
 from bourselake.llm.licenses import NOTICE_PHRASES, TERMS, evaluate, scan_licenses, to_postfix
 from tests.llm.corpora import frame, keeps_clashes, sample_database, tuples, with_clashes
 
-STRICTNESS = {"CC0-1.0": 0, "MIT": 1, "MIT WITH Own": 1, "GPL-2.0 WITH Own": 2, "GPL-3.0": 3, "CC-BY-NC-4.0": 4, "Own": 5}
-TREES = st.recursive(st.sampled_from(list(STRICTNESS)), lambda part: st.tuples(part, st.sampled_from(["AND", "OR"]), part))
+STRICTNESS = {
+    "CC0-1.0": 0, "MIT": 1, "MIT WITH Own": 1, "GPL-2.0 WITH Own": 2, "GPL-3.0": 3, "CC-BY-NC-4.0": 4, "Own": 5
+}
+OPERATORS = st.sampled_from(["AND", "OR"])
+TREES = st.recursive(st.sampled_from(list(STRICTNESS)), lambda part: st.tuples(part, OPERATORS, part))
 
 
 def printed(tree, within=None) -> tuple[str, int]:
@@ -38,7 +42,8 @@ def test_the_automaton_finds_what_trying_every_phrase_at_every_word_does(spark):
     texts = [(number, " ".join(sum(rng.choices(parts, k=12), []))) for number in range(100)]
     for row in scan_licenses(frame(spark, texts).selectExpr("*", "0 AS findings", "'x' AS n_words")).collect():
         words = row.text.split()
-        places = [(at, phrase) for at in range(len(words)) for phrase, own in phrases.items() if words[at:][: len(own)] == own]
+        tried = product(range(len(words)), phrases.items())
+        places = [(at, phrase) for at, (phrase, own) in tried if words[at : at + len(own)] == own]
         assert sorted(found[:2] for found in row.findings) == sorted(places) and row.n_words == len(words)
 
 

@@ -70,8 +70,8 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, data_dir, monkeypat
     decoded = decode_pieces(encoded, default_piece_model()).select("doc_id", "text").collect()
     assert Counter(map(tuple, decoded)) == Counter((row.doc_id, row.text or "") for row in mixed)
     drawn = mix_sources(spark.createDataFrame(cut, CORPUS_TABLES["documents"]), n_blocks=corpus_pipeline.MIXING_BLOCKS)
-    found, expected = (tuples(rows.select("doc_id", "epoch", "block_order").collect()) for rows in (encoded, drawn.rows))
-    assert found == expected and any(epoch for _, epoch, _ in found)
+    found, expected = (rows.select("doc_id", "epoch", "block_order").collect() for rows in (encoded, drawn.rows))
+    assert tuples(found) == tuples(expected) and any(epoch for _, epoch, _ in found)
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])

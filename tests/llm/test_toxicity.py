@@ -6,6 +6,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,7 @@ class PlainModels:
 def test_likelihoods_match_plain_models():
     texts, toxic = labelled_texts(1, 300, ["dolt", "w40 w41", *(f"blockhead{number}" for number in range(3))])
     plain, others = PlainModels(texts, toxic), [*labelled_texts(2, 30, ["dolt", "blockheaded", "w40 w41"])[0], ""]
-    expected = [np.log(list(map(plain.probabilities, ["", *text.split()], [*text.split(), ""]))).sum(0) for text in others]
+    expected = [sum(np.log(plain.probabilities(*pair)) for pair in pairwise(["", *own.split(), ""])) for own in others]
     found, _ = ClassModels.fit(pa.array(texts), toxic).log_likelihoods(pa.array(others))
     assert found.T == pytest.approx(np.array(expected), abs=1e-3)
 
