@@ -46,4 +46,5 @@ def splits(keys: DataFrame, sizes: Mapping[int, int], most_keys: int) -> dict[in
     n_tasks = sum(sizes[bound] for bound in too_full) // _TASK_KEYS + 1
     in_order = placed.where(is_one_of("bound", too_full)).repartitionByRange(n_tasks, "key").sortWithinPartitions("key")
     numbered = in_order.selectExpr("*", f"monotonically_increasing_id() % {2**33} AS place_in_task")
-    return dict(numbered.where(f"place_in_task % {max(int(most_keys * _FILL), 1)} = 0").select("key", "bound").collect())
+    marked = numbered.where(f"place_in_task % {max(int(most_keys * _FILL), 1)} = 0")
+    return dict(marked.select("key", "bound").collect())

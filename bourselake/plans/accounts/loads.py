@@ -61,7 +61,8 @@ def load_all(ledger: Ledger, inputs: Inputs) -> None:
             facts.load_daily_facts(load, inputs.landing, inputs.stocks, inputs.exchanges, count=count)
 
     published, refusals = {entry.table_name for entry in ledger.entries().collect()}, []
-    for entry, run in {star.LEDGER_ENTRY: flows, fact.LEDGER_ENTRY: prices, facts.LEDGER_ENTRIES[0]: daily_facts}.items():
+    loads = {star.LEDGER_ENTRY: flows, fact.LEDGER_ENTRY: prices, facts.LEDGER_ENTRIES[0]: daily_facts}
+    for entry, run in loads.items():
         if entry in published:
             logger.info("Run %s has already loaded the %s.", ledger.run_id, run.__name__)
             continue

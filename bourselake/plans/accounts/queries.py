@@ -12,7 +12,7 @@ from bourselake.storage.warehouse import Warehouse
 
 
 def warehouse_load_ledger(spark: SparkSession, data_dir: str, audit: Audit = defaults.AUDIT) -> DataFrame:
-    """Load flows, prices and daily facts in one run, and tell how many rows each read, stored, quarantined or skipped."""
+    """Load flows, prices and daily facts in one run, and count the rows read, stored, quarantined and skipped."""
     ledger = Ledger(Warehouse.temporary(spark), audit.load_date.isoformat(), audit)
     load_all(ledger, read_inputs(spark, data_dir))
     return ledger.entries()

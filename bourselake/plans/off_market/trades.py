@@ -44,7 +44,8 @@ def _field(name: str) -> str:
 def _first_banner(layout: TradeLayout) -> str:
     """Return the expression for the number of a block's first banner line; null if the block has none."""
     first_field, banner = trimmed(f"get({csv_fields('line')}, 0)"), literal(layout.banner)
-    is_banner = f"first_line + place > {layout.preamble_lines} AND contains(line, {banner}) AND {first_field} = {banner}"
+    after_preamble = f"first_line + place > {layout.preamble_lines}"
+    is_banner = f"{after_preamble} AND contains(line, {banner}) AND {first_field} = {banner}"
     numbers = f"transform({split_lines('text')}, (line, place) -> IF({is_banner}, first_line + place, NULL))"
     return f"IF(contains(text, {banner}), array_min({numbers}), NULL)"
 

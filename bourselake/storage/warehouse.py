@@ -167,15 +167,15 @@ class Load(Snapshot):
     def upsert(self, table: Table, rows: DataFrame, overlapping: Choice | None = None) -> DataFrame:
         """Add rows in place of the stored rows with the same key, and return them as they were written.
 
-        A caller who knows in which partitions the rows meet stored ones names them as `overlapping`, to save the search.
+        A caller who knows the partitions in which they can meet stored rows saves the search with `overlapping`.
         """
         paths = self._write(table, rows)
         written = self._rows(table, paths)
         if overlapping is None:
             self.delete(table, _keys_of(table, written))
         elif stale := {values for values in map(_partition, paths) if overlapping(*values)} & self.partitions(table):
-            stored = self.read(table, lambda *values: values in stale)
-            self.replace(table, _join_keys(stored, written.select(*table.key), "left_anti"), lambda *values: values in stale)
+            kept = _join_keys(self.read(table, lambda *values: values in stale), _keys_of(table, written), "left_anti")
+            self.replace(table, kept, lambda *values: values in stale)
         self._add(table, paths)
         return written
 
@@ -295,7 +295,8 @@ def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
     names = listed(f"coalesce(date_format({name}, '{layout}'), '{_NULL_FOLDER}')" for layout in (BY_DAY, BY_MONTH))
     # Spark prunes only by a side that has a filter, so this one gets a filter that is always true.
     folders = dates.distinct().selectExpr(f"explode(array({names})) AS _folder").where("_folder != ''")
-    return rows.join(folders.hint("broadcast"), F.expr(f"coalesce({_period(name)}, '{_NULL_FOLDER}') = _folder"), "left_semi")
+    in_folder = F.expr(f"coalesce({_period(name)}, '{_NULL_FOLDER}') = _folder")
+    return rows.join(folders.hint("broadcast"), in_folder, "left_semi")
 
 
 def _period(date_column: str) -> str:

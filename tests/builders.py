@@ -66,7 +66,8 @@ def out_of_reach(stored: DataFrame, chosen: Callable[[str], bool]) -> Iterator[N
 
 def stored_rows(warehouse: Warehouse) -> int:
     """Count the rows that have ever been written to a warehouse."""
-    return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.path.removeprefix("file:")).rglob("*.parquet"))
+    files = Path(warehouse.path.removeprefix("file:")).rglob("*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in files)
 
 
 def write_files(root: Path, contents: Mapping[str, str | bytes]) -> str:

@@ -94,12 +94,13 @@ def test_blocks_of_text_hold_every_line_once_under_its_number(parts, size, block
 
 
 def test_a_large_file_is_read_by_several_tasks_and_keeps_its_line_numbers(spark, tmp_path):
-    lines = [f'{number},"open' if number % 700 == 0 else f'{number},"{"é," * (number % 9)}"' for number in range(2, 5000)]
+    numbers = range(2, 5000)
+    lines = [f'{number},"open' if number % 700 == 0 else f'{number},"{"é," * (number % 9)}"' for number in numbers]
     files = price_files(spark, write_files(tmp_path, {"_a:b.csv": "\n".join(["a,b", *lines]), "empty.csv": ""}))
     records = csv_records.csv_records(files, TITLES, range_bytes=4000)
     found = tuples(records, "line_no", "status", "int(first)", "spark_partition_id()")
     assert [row[:3] for row in found] == [
-        (number, "unclosed_quote", None) if number % 700 == 0 else (number, "loaded", number) for number in range(2, 5000)
+        (number, "unclosed_quote", None) if number % 700 == 0 else (number, "loaded", number) for number in numbers
     ]
     assert len({row[3] for row in found}) > 1 or spark.sparkContext.defaultParallelism == 1
     in_blocks = block_lines(text_blocks(files, range_bytes=4000, block_bytes=300))
@@ -116,7 +117,8 @@ def test_broken_lines_are_quarantined_until_their_file_is_repaired(spark, wareho
     assert tuples(warehouse.read(BROKEN_LINES).where("source_file = 'A.csv'"), "line_no", "reason", "raw_line") == [
         (2, "unclosed_quote", b'A,"1'), (4, "bad_encoding", b"A,\xff"), (5, "extra_fields", b"A,4,,,,,,x")
     ]
-    assert tuples(warehouse.read(MALFORMED_FILES)) == [("price", "A.csv", 2, 3)] and "1 files have broken" in caplog.text
+    assert tuples(warehouse.read(MALFORMED_FILES)) == [("price", "A.csv", 2, 3)]
+    assert "1 files have broken" in caplog.text
     assert csv_folders.read_price_folder(spark, folder).count() == 6
 
     write_files(tmp_path / "in", {"A.csv": header + b"\nA,1\n"})

@@ -37,8 +37,8 @@ def read(text: str | None, order: str) -> date | None:
 def test_each_file_gets_the_order_that_reads_most_of_its_texts(spark, without_broadcasts):
     rng, rows, expected = random.Random(5), [], []
     for file in range(1500):
-        joints = ["", ".", "/", " - ", ", ", "é"]
-        texts = [rng.choice(joints).join(rng.choices(RUNS, k=rng.choice((2, 3, 3, 3, 3, 4)))) for _ in range(4)] + [None]
+        joints, sizes = ["", ".", "/", " - ", ", ", "é"], (2, 3, 3, 3, 3, 4)
+        texts = [rng.choice(joints).join(rng.choices(RUNS, k=rng.choice(sizes))) for _ in range(4)] + [None]
         counts = [sum(read(text, order) is not None for text in texts) for order in FIELD_ORDERS]
         best = FIELD_ORDERS[counts.index(max(counts))] if any(counts) else None
         tied = any(counts) and counts.count(max(counts)) > 1
@@ -75,7 +75,9 @@ def test_summaries_and_meetings_load_without_a_format(spark, warehouse, tmp_path
         ],
         doc_pages=[page for file in meetings for page in pages(file, "Contents", SECTION_TITLES[5])],
         doc_grid=[
-            row for file, day in meetings.items() for row in grid(file, 2, [["No.", "Date", "Time"], ["1", day, "11:00"]])
+            row
+            for file, day in meetings.items()
+            for row in grid(file, 2, [["No.", "Date", "Time"], ["1", day, "11:00"]])
         ],
     )
     feeds = summary_feed(SummaryLayout(date_formats=())), report_feed(ReportLayout(date_formats=()))

@@ -39,8 +39,9 @@ def meeting_report(_: str, content: bytes) -> Document:
 
 def test_files_read_in_many_blocks_give_the_rows_and_sections_of_whole_files(spark, warehouse, tmp_path, monkeypatch):
     trades = list(map(trade, range(400)))
+    both_tables = off_market_file(trades[:250], [*trades[250:], "CROSS", trade(400)])
     contents = {
-        "a.csv": b"CROSS\r\n" + off_market_file(trades[:250], [*trades[250:], "CROSS", trade(400)]).replace(b"\n", b"\r\n"),
+        "a.csv": b"CROSS\r\n" + both_tables.replace(b"\n", b"\r\n"),
         "no banner.csv": "\n".join(trades).encode(),
         "empty.csv": b"",
         "a.Z": summary(*(quote("02JAN2025", f"S{number}", number) for number in range(900))),
@@ -124,7 +125,7 @@ def test_a_days_run_and_a_report_downloaded_again_touch_only_that_date(spark, wa
     assert warehouse.read(BROKER_TRADES).count() == 3
 
 
-def test_the_stream_takes_each_version_once_across_stops_and_ends_like_one_batch(spark, warehouse, tmp_path, monkeypatch):
+def test_the_stream_takes_each_version_once_across_stops_like_one_batch(spark, warehouse, tmp_path, monkeypatch):
     root, feeds, apply_batch = tmp_path / "down loads", [MARKET_SUMMARY, OFF_MARKET], runner.apply_batch
 
     def save(modified, contents):

@@ -89,7 +89,7 @@ def test_the_star_load_resumes_repeats_and_recovers_quarantined_rows(spark, ware
 
 def test_reloading_a_file_reads_and_writes_only_its_day(spark, warehouse, data_dir, tmp_path):
     def load(name, files):
-        rows = [row for path, net in files.items() for row in flow_file(path, [flow("FUNDS", "S1", "REGULAR", net)] * 3)]
+        rows = [row for path in files for row in flow_file(path, [flow("FUNDS", "S1", "REGULAR", files[path])] * 3)]
         lines, before = read_table(spark, deliver(tmp_path / name, flow_rows=rows), "flow_rows"), stored_rows(warehouse)
         star.load_flow_star(warehouse, lines, star.read_dimensions(spark, data_dir), AUDIT)
         cleaning.store_clean_flows(warehouse, lines)

@@ -32,12 +32,13 @@ DAILY = [
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
     known, unknown, total = flow("FUNDS", "S1", "REGULAR"), flow("BANKS", "S1", "REGULAR"), flow(None, None, None)
+    flows = flow_file("fipi/2024/01-03-2024Fipi.csv", [known, known, unknown, total])
     winners = price_file("b.csv", [bar("A", "2024-01-02", 1, HUGE), bar("A", "2024-01-03", 1, HUGE)])
     others = price_file("a.csv", [bar("A", "2024-01-02", 2), bar("A", "never", 2), bar("Z", "2024-01-02", 2)])
     trades = off_market_file([TRADE, TRADE, TRADE.replace(",A,", ",Z,")], [TRADE])
     return read_inputs(spark, deliver(
         tmp_path_factory.mktemp("ledger"),
-        flow_rows=flow_file("fipi/2024/01-03-2024Fipi.csv", [known, known, unknown, total]) + flow_file("x.csv", [known]),
+        flow_rows=flows + flow_file("misplaced.csv", [known]),
         flow_lookups=[
             {"lookup_id": 0, "lookup_kind": "client_type", "lookup_key": "FUNDS"},
             {"lookup_id": 1, "lookup_kind": "sector", "lookup_key": "S1"},

@@ -119,8 +119,8 @@ def test_new_stocks_split_only_the_range_that_they_overfill(merge, warehouse):
 
 
 def test_a_corrected_bar_writes_no_more_rows_when_there_are_ten_times_the_stocks(spark, tmp_path):
-    correction = read_table(spark, deliver(tmp_path, price_rows=price_file("z", [bar("7", "2024-01-05", 9)])), "price_rows")
-    written = []
+    data_dir = deliver(tmp_path, price_rows=price_file("z", [bar("7", "2024-01-05", 9)]))
+    correction, written = read_table(spark, data_dir, "price_rows"), []
     for n_stocks in (100, 1000):
         warehouse = Warehouse(spark, str(tmp_path / str(n_stocks)))
         stocks = spark.range(n_stocks).selectExpr("id AS stock_id", "string(id) AS symbol")
