@@ -20,7 +20,7 @@ from bourselake.sources.csv_records import LOADED, csv_records, header_titles
 from bourselake.sources.listing import exchange_folders, files_in, root_folder, spread_by_size, subfolders
 from bourselake.sources.tables import FLOW_FIELDS, PRICE_FIELDS, SOURCE_TABLES
 from bourselake.storage.scratch import materialize
-from bourselake.storage.warehouse import Load, Table, Warehouse
+from bourselake.storage.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def report_headers(warehouse: Warehouse, files: DataFrame, titles: Sequence[str]
         logger.warning("%d files lack columns, which are null in their lines; see %s.", count, HEADER_FAULTS.name)
 
 
-def quarantine_broken(load: Load, source: CsvSource, files: DataFrame, multiline: bool = False) -> DataFrame:
+def quarantine_broken(warehouse: Warehouse, source: CsvSource, files: DataFrame, multiline: bool = False) -> DataFrame:
     """Parse listed files once, store their broken lines and the counts of the malformed files, and return all records.
 
     What was stored about a file before is replaced, so a repaired file leaves both tables.
@@ -113,11 +113,12 @@ def quarantine_broken(load: Load, source: CsvSource, files: DataFrame, multiline
     counts = records.groupBy(*_FILE).agg(
         *exprs(f"count_if(NOT {is_broken}) AS loaded_lines", f"count_if({is_broken}) AS broken_lines")
     )
-    load.delete_from((BROKEN_LINES, MALFORMED_FILES), source.named(files).select(*_FILE))
-    load.append_each({
-        BROKEN_LINES: records.where(is_broken).withColumnRenamed("status", "reason"),
-        MALFORMED_FILES: counts.where("broken_lines > 0"),
-    })
+    with warehouse.load() as load:
+        load.delete_from((BROKEN_LINES, MALFORMED_FILES), source.named(files).select(*_FILE))
+        load.append_each({
+            BROKEN_LINES: records.where(is_broken).withColumnRenamed("status", "reason"),
+            MALFORMED_FILES: counts.where("broken_lines > 0"),
+        })
     if count := load.offered(MALFORMED_FILES).count():
         logger.warning("%d files have broken lines; see %s and %s.", count, MALFORMED_FILES.name, BROKEN_LINES.name)
     return records
@@ -125,11 +126,9 @@ def quarantine_broken(load: Load, source: CsvSource, files: DataFrame, multiline
 
 def take_lines(warehouse: Warehouse, source: CsvSource, files: DataFrame, multiline: bool = False) -> DataFrame:
     """Return the sound lines of listed files as a stored source table, after recording all that is wrong with them."""
-
-    def parse() -> DataFrame:
-        with warehouse.load() as load:
-            return quarantine_broken(load, source, files, multiline)
-
-    titles = list(source.titles.values())
-    records, _ = run_concurrently(warehouse.spark, parse, lambda: report_headers(warehouse, files, titles))
+    records, _ = run_concurrently(
+        warehouse.spark,
+        lambda: quarantine_broken(warehouse, source, files, multiline),
+        lambda: report_headers(warehouse, files, list(source.titles.values())),
+    )
     return conform(records.where(f"status = '{LOADED}'"), SOURCE_TABLES[source.table])

@@ -27,7 +27,7 @@ HEADS = ("rows_stored", "rows_quarantined", "rows_skipped")
 FIGURES = {**dict.fromkeys(("rows_read", *HEADS), "bigint"), "stored_quantity": VOLUME_SUM}
 
 _ENTRY = {"run_id": "string", "entry": "string", **FIGURES}
-LEDGER = Table("load_ledger", {**_ENTRY, **AUDIT_COLUMNS}, key=("run_id", "entry"))
+LEDGER = Table("load_ledger", {**_ENTRY, **AUDIT_COLUMNS})
 REFUSED_LOADS = Table("refused_loads", LEDGER.columns)
 
 # Observed counts reach the driver by an event, which a busy one may deliver late or not at all.
@@ -113,9 +113,9 @@ class Ledger(NamedTuple):
                 entries = _entries(names, meters, _Meter.recounted)
             if not _adds_up(entries):
                 with self.warehouse.load() as report:
-                    report.append(REFUSED_LOADS, self._rows(entries))
+                    report.log(REFUSED_LOADS, self._rows(entries))
                 raise UnbalancedLoadError(f"The counts of {listed(names)} do not add up; see {REFUSED_LOADS.name}.")
-            load.upsert(LEDGER, self._rows(entries))
+            load.log(LEDGER, self._rows(entries))
 
     def _rows(self, entries: Mapping[str, Counter]) -> DataFrame:
         rows = ((self.run_id, name, *(entry[figure] for figure in FIGURES)) for name, entry in entries.items())

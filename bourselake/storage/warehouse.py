@@ -36,6 +36,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Picks partitions by the values that name their folders, given as text in the order of `partition_by`.
 Choice = Callable[..., bool]
 
+_Extent = tuple[list[set[str]], str | None]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -114,6 +116,7 @@ class Load(Snapshot):
         self._date_folders = date_folders
         self._used: dict[str, list[str]] = {}
         self._offered: dict[str, list[str]] = defaultdict(list)
+        self._logged: dict[str, list[str]] = defaultdict(list)
 
     def offered(self, table: Table) -> DataFrame:
         """Read back the rows that this load has handed to the table, without computing them again."""
@@ -123,6 +126,10 @@ class Load(Snapshot):
         """Add rows, matching columns by name."""
         self._add(table, self._write(table, rows))
 
+    def log(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, which only later readers see, to a table that is never changed; overlapping loads may share it."""
+        self._logged[table.name].extend(self._write(table, rows))
+
     def append_each(self, rows_by_table: Mapping[Table, DataFrame]) -> None:
         """Add rows to several tables at the same time."""
         run_concurrently(self.spark, *(partial(self.append, *entry) for entry in rows_by_table.items()))
@@ -156,13 +163,14 @@ class Load(Snapshot):
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Take out the rows that equal some row of `keys` in all of its columns."""
-        affected = self._detach(table, keys)
-        if affected is not None:
-            self._paths(table).extend(self._write(table, _join_keys(affected, keys, "left_anti")))
+        if self.has(table):
+            self._delete(table, keys, _extent(table, keys))
 
     def delete_from(self, tables: Sequence[Table], keys: DataFrame) -> None:
-        """Delete by the same keys from several tables at the same time."""
-        run_concurrently(self.spark, *(partial(self.delete, table, keys) for table in tables if self.has(table)))
+        """Delete by the same keys from several tables at the same time; the tables share a layout."""
+        if stored := [table for table in tables if self.has(table)]:
+            extent = _extent(stored[0], keys)
+            run_concurrently(self.spark, *(partial(self._delete, table, keys, extent) for table in stored))
 
     def upsert(self, table: Table, rows: DataFrame, overlapping: Choice | None = None) -> DataFrame:
         """Add rows in place of the stored rows with the same key, and return them as they were written.
@@ -185,7 +193,8 @@ class Load(Snapshot):
         self._offered[table.name].extend(paths)
         if self.has(table):
             incoming = self._rows(table, paths)
-            affected = self._detach(table, _keys_of(table, incoming))
+            keys = _keys_of(table, incoming)
+            affected = self._detach(table, keys, _extent(table, keys))
             if affected is not None:
                 paths = self._write(table, combine(affected.unionByName(incoming)))
         self._paths(table).extend(paths)
@@ -196,10 +205,11 @@ class Load(Snapshot):
         contested = [name for name in self._used if latest._published.get(name, []) != self._published.get(name, [])]
         if contested:
             raise ConcurrentLoadError(f"Another load has changed {listed(contested)}.")
+        logs = {name: latest._published.get(name, []) + paths for name, paths in self._logged.items()}
         listing = {
             "version": latest.version + 1,
             "stream_batches": {**latest.stream_batches, **stream_batches},
-            "tables": {**latest._published, **self._used},
+            "tables": {**latest._published, **self._used, **logs},
         }
         try:
             self._folder.publish_text(f"versions/{listing['version']:012d}.json", json.dumps(listing, indent=1))
@@ -228,14 +238,17 @@ class Load(Snapshot):
         writer.partitionBy(*levels).parquet(f"{self._folder.path}/data/{load}/table_name={table.name}")
         return self._partitions(table, load)
 
-    def _detach(self, table: Table, keys: DataFrame) -> DataFrame | None:
+    def _delete(self, table: Table, keys: DataFrame, extent: _Extent) -> None:
+        affected = self._detach(table, keys, extent)
+        if affected is not None:
+            self._paths(table).extend(self._write(table, _join_keys(affected, keys, "left_anti")))
+
+    def _detach(self, table: Table, keys: DataFrame, extent: _Extent) -> DataFrame | None:
         """Drop the folders that hold any of the keys from the table's list, and return all their rows.
 
         Where the keys have the table's partition columns, no folder of another partition is even listed.
         """
-        if not self.has(table):
-            return None
-        partitions, key_range = _extent(table, keys)
+        partitions, key_range = extent
         suspects = [path for path in self._paths(table) if all(names & set(path.split("/")) for names in partitions)]
         if key_range is None or not suspects:
             return None
@@ -336,7 +349,7 @@ def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{name}" for name in names)), F.expr(condition), how)
 
 
-def _extent(table: Table, keys: DataFrame) -> tuple[list[set[str]], str | None]:
+def _extent(table: Table, keys: DataFrame) -> _Extent:
     """Return the keys' folder names per partition column, and a condition that they meet; none without keys."""
     known = [name for name in table.partition_by if name in keys.columns]
     layouts = [_folder_levels(table, known, date_folders) for date_folders in (BY_DAY, BY_MONTH)]

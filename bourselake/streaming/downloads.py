@@ -12,6 +12,7 @@ from bourselake.plans.ingest.daily import FEEDS, ingest_new_files
 from bourselake.plans.ingest.intake import stored_landing, take_in
 from bourselake.plans.ingest.redownloads import file_totals
 from bourselake.plans.landing.feed import FILE_COLUMNS, Feed
+from bourselake.plans.quotes.summary import SummaryLayout
 from bourselake.sources.documents import Decoder, decode_by_extension
 from bourselake.sources.download_stream import stream_downloads
 from bourselake.storage.warehouse import Load, Snapshot, Table, Warehouse
@@ -37,6 +38,7 @@ def ingest_downloads(
     decoder: Decoder = decode_by_extension,
     exchange_id: int | None = None,
     feeds: Sequence[Feed] = FEEDS,
+    member: str = SummaryLayout().member,
 ) -> int:
     """Ingest every file that is new or has another time or size than when it was taken, then stop.
 
@@ -47,7 +49,8 @@ def ingest_downloads(
     run_no = _begin_run(warehouse)
 
     def store(load: Load, listing: DataFrame) -> None:
-        load.append(TAKEN_FILES, take_in(load, listing, decoder).selectExpr("*", f"{run_no} AS run_no"))
+        taken = take_in(load, listing, decoder, member=member)
+        load.append(TAKEN_FILES, taken.selectExpr("*", f"{run_no} AS run_no"))
         ingest_new_files(load, stored_landing(load), feeds)
 
     run_until_idle(warehouse, "downloads", stream_downloads(warehouse.spark, root, exchange_id), store)

@@ -16,7 +16,7 @@ from bourselake.plans.workbooks.sheets import INDEX_WEIGHTS
 from bourselake.sources.csv_folders import BROKEN_LINES, FLOW_TITLES, PRICE_TITLES
 from bourselake.sources.documents import Document, GridRow
 from bourselake.storage.database import Database
-from tests.builders import deliver, frame, off_market_file, quote, summary, tuples, write_files
+from tests.builders import bar, deliver, frame, off_market_file, price_file, quote, summary, tuples, write_files
 
 
 @pytest.fixture
@@ -120,3 +120,18 @@ def test_missing_downloads_are_listed_up_to_the_target_date(spark, tmp_path):
 def test_a_named_query_is_shown(spark, sample_dir, capsys):
     main(["query", "flow_market_type_counts", "--input", sample_dir])
     assert "kind_row_count" in capsys.readouterr().out
+
+
+def test_downloads_are_streamed_with_dates_that_nobody_listed(run, warehouse, tmp_path, capsys):
+    folder = write_files(tmp_path / "in", {"mkt_summary2025-01-03.Z": summary(quote("2025/1/3", "A", 5))})
+    run("stream-downloads", "--folder", folder, "--exchange-id", 0, "--discover-dates")
+    assert "mkt_summary2025-01-03.Z" in capsys.readouterr().out
+    assert tuples(warehouse.read(READY_MARKET), "exchange_id", "trade_date") == [(0, date(2025, 1, 3))]
+
+
+def test_all_three_loads_run_once_for_a_load_date(spark, run, tmp_path):
+    rows = {"price_rows": price_file("A.csv", [bar("A", "2025-01-02", 1)]), "stocks": [{"stock_id": 1, "symbol": "A"}]}
+    tables = deliver(tmp_path / "tables", **rows)
+    for result in (tmp_path / "first", tmp_path / "again"):
+        run("load-all", "--input", tables, "--load-date", "2025-03-01", "--output", result)
+        assert tuples(spark.read.parquet(str(result)), "count(*)", "sum(rows_read)", "sum(rows_stored)") == [(7, 1, 1)]

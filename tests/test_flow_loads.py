@@ -90,14 +90,15 @@ def test_the_star_load_resumes_repeats_and_recovers_quarantined_rows(spark, ware
 def test_reloading_a_file_reads_and_writes_only_its_day(spark, warehouse, data_dir, tmp_path):
     def load(name, files):
         rows = [row for path in files for row in flow_file(path, [flow("FUNDS", "S1", "REGULAR", files[path])] * 3)]
-        lines, before = read_table(spark, deliver(tmp_path / name, flow_rows=rows), "flow_rows"), stored_rows(warehouse)
+        lines = read_table(spark, deliver(tmp_path / name, flow_rows=rows), "flow_rows")
         star.load_flow_star(warehouse, lines, star.read_dimensions(spark, data_dir), AUDIT)
         cleaning.store_clean_flows(warehouse, lines)
-        return stored_rows(warehouse) - before
 
     load("history", {LOCAL: "1", **{f"fipi/2024/{day:02}-03-2024Fipi.csv": "1" for day in range(1, 21)}})
+    before = stored_rows(warehouse)
     with out_of_reach(warehouse.read(star.FLOW_FACT), lambda path: "2024-03-01" not in path):
-        assert load("correction", {FOREIGN: "2"}) == 2 * 6
+        load("correction", {FOREIGN: "2"})
+    assert stored_rows(warehouse) - before == 2 * 6
     for table in (star.FLOW_FACT, cleaning.INVESTOR_FLOWS):
         assert tuples(warehouse.read(table), "count(*)", "sum(usd)") == [(63, 66)]
 

@@ -106,3 +106,11 @@ def test_lines_that_lose_to_stored_bars_are_skipped_and_repaired_closes_not_coun
 
 def test_empty_input_gives_seven_entries_of_zeros(spark, tmp_path):
     assert [row[1:] for row in tuples(queries.warehouse_load_ledger(spark, deliver(tmp_path)))] == [(0,) * 5] * 7
+
+
+def test_overlapping_loads_of_different_tables_share_the_ledger(warehouse, inputs):
+    ledger = Ledger(warehouse, "both", AUDIT)
+    with ledger.load(fact.LEDGER_ENTRY) as (load, count):
+        fact.merge_price_lines(load, inputs.price_lines, inputs.stocks, AUDIT, count=count)
+        load_flows(ledger, inputs.flow_lines, inputs.flow_dimensions)
+    assert tuples(ledger.entries()) == [FLOWS, PRICES]
