@@ -40,6 +40,30 @@ def _within_quotes(n_quotes: np.ndarray, opens_field: np.ndarray, ends_record: n
     return np.roll(since_closed & 1 == 1, 1)
 
 
+def _unquote(data: np.ndarray, is_separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return the fields' ends, how many quotes are dropped before each, which bytes stay, and the unclosed records."""
+    edges = np.flatnonzero(np.diff(data == _QUOTE, prepend=False))
+    if not len(edges):
+        return np.flatnonzero(is_separator), np.int32(0), ~is_separator, np.False_
+    is_mark = is_separator.copy()
+    is_mark[edges[::2]] = True
+    marks = np.flatnonzero(is_mark)
+    n_quotes, marked = np.zeros(len(marks), np.int32), data.take(marks)
+    n_quotes[np.flatnonzero(marked == _QUOTE)] = edges[1::2] - edges[::2]
+    opens_field, ends_record = np.roll(is_separator, 1).take(marks), marked == _LINE_FEED
+    quoted = _within_quotes(n_quotes, opens_field, ends_record)
+    ends_field = ends_record | (marked == _COMMA) & ~quoted
+
+    # A run loses the quotes that open or close its field, and one of each doubled quote.
+    n_dropped = np.minimum((n_quotes + 2 - quoted) >> 1, n_quotes) * (quoted | opens_field)
+    is_text, longer = ~is_mark, np.flatnonzero(n_dropped > 1)
+    is_text[marks.compress((n_dropped == 0) & ~ends_field)] = True
+    more = n_dropped[longer] - 1
+    is_text[np.repeat(marks[longer] + np.cumsum(more), more) - np.arange(more.sum())] = False
+    fields = np.flatnonzero(ends_field)
+    return marks.take(fields), np.cumsum(n_dropped, dtype=np.int32).take(fields), is_text, quoted.compress(ends_record)
+
+
 class Fields(NamedTuple):
     """Record `r` has the `counts[r]` fields from `values[firsts[r]]` on, and may end in an `unclosed` quote."""
 
@@ -55,35 +79,18 @@ class Fields(NamedTuple):
         Quotes are read as Python's `csv` module reads them. An empty field is null, and encoding is not checked.
         """
         data = np.frombuffer(text, np.uint8)
-        is_separator, is_quote = data == _COMMA, data == _QUOTE
+        is_separator = data == _COMMA
         is_separator[ends] = True
-        run_starts, run_ends = np.flatnonzero(np.diff(is_quote, prepend=False)).reshape(-1, 2).T
-        is_mark = is_separator.copy()
-        is_mark[run_starts] = True
-        marks = np.flatnonzero(is_mark)
-
-        n_quotes, marked = np.zeros(len(marks), np.int32), data[marks]
-        n_quotes[marked == _QUOTE] = run_ends - run_starts
-        opens_field, ends_record = is_separator[marks - 1], marked == _LINE_FEED
-        quoted = _within_quotes(n_quotes, opens_field, ends_record)
-        ends_field = ends_record | (marked == _COMMA) & ~quoted
-
-        # What is no text goes: separators, enclosing quotes, one of each doubled quote, and the CR of a CRLF.
-        n_dropped = np.minimum((n_quotes + 2 - quoted) >> 1, n_quotes) * (quoted | opens_field) + ends_field
-        is_text, has_return = ~is_mark, data[ends - 1] == _RETURN
-        is_text[marks[n_dropped == 0]] = True
+        field_ends, quotes_dropped, is_text, unclosed = _unquote(data, is_separator)
+        lasts, has_return = np.flatnonzero(data.take(field_ends) == _LINE_FEED), data.take(ends - 1) == _RETURN
         is_text[ends[has_return] - 1] = False
-        longer = np.flatnonzero(n_dropped > 1)
-        more = n_dropped[longer] - 1
-        is_text[np.repeat(marks[longer] + np.cumsum(more), more) - np.arange(more.sum())] = False
-        n_dropped[ends_record] += has_return
-
-        offsets = np.append(0, (marks + 1 - np.cumsum(n_dropped, dtype=np.int32))[ends_field]).astype(np.int32)
-        buffers = np.packbits(offsets[1:] > offsets[:-1], bitorder="little"), offsets, data[is_text]
-        values = pa.Array.from_buffers(pa.string(), len(offsets) - 1, list(map(pa.py_buffer, buffers)))
-        lasts = np.flatnonzero(ends_record[ends_field])
+        lengths = np.diff(field_ends.astype(np.int32) - quotes_dropped, prepend=np.int32(-1)) - 1
+        lengths[lasts] -= has_return
+        offsets = np.append(np.int32(0), np.cumsum(lengths, dtype=np.int32))
+        buffers = np.packbits(lengths > 0, bitorder="little"), offsets, data[is_text]
+        values = pa.Array.from_buffers(pa.string(), len(lengths), list(map(pa.py_buffer, buffers)))
         counts = np.diff(lasts, prepend=-1)
-        return cls(values, lasts + 1 - counts, counts, quoted[ends_record])
+        return cls(values, lasts + 1 - counts, counts, np.broadcast_to(unclosed, len(ends)))
 
     def column(self, places: np.ndarray) -> pa.Array:
         """Return the field at each record's place; null where the place is negative or beyond the record."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate, compress
+from itertools import accumulate, compress, pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -28,8 +28,8 @@ STATUSES = (LOADED, "bad_encoding", "unclosed_quote", "extra_fields")
 # A record of several lines may be this long. The bound lets a task find record borders without reading from the start.
 LONGEST_RECORD = 64 << 10
 
-# Small ranges are split together until they hold this much text.
-_BATCH_BYTES = 1 << 20
+# About this much text is split at a time, from one range or many, so that its arrays stay in the processor's cache.
+_BATCH_BYTES = 512 << 10
 
 _FIELD = rb'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _WELL_FORMED = re.compile(rb"%s(?:,%s)*+\r?\n" % (_FIELD, _FIELD))
@@ -37,7 +37,7 @@ _NEITHER_QUOTE_NOR_BREAK = bytes(byte for byte in range(256) if byte not in b'"\
 
 
 class _Piece(NamedTuple):
-    """The data records that start in one range. The line feeds at `inner_breaks` lie within a record."""
+    """Consecutive data records of one file. The line feeds at `inner_breaks` lie within a record."""
 
     header: bytes
     first_line: int
@@ -73,33 +73,41 @@ def _spanning_records(text: bytes) -> Iterator[tuple[int, int]]:
                 covered = record.end()
 
 
-def _piece(multiline: bool, location: str, start: int, end: int, lines_before: int) -> _Piece:
+def _pieces(multiline: bool, location: str, start: int, end: int, lines_before: int) -> Iterator[_Piece]:
+    """Yield the records that start in one range."""
     # Whether a record reaches into this range depends on the one before it too, hence twice the margin.
     margin = LONGEST_RECORD if multiline else 0
     with open_file(location) as stream:
         header, data_start = _header_line(stream), stream.tell()
         origin, text = Excerpt.read(stream, start - 2 * margin, end + margin)
-    excerpt, breaks = Excerpt(origin, text if text.endswith(b"\n") else text + b"\n"), []
-    first, last = excerpt.line_start(max(start, data_start)), excerpt.line_start(end)
-    for begin, stop in _spanning_records(excerpt.text) if multiline else ():
-        if origin + begin >= data_start:
-            first, last = (stop if begin < border < stop else border for border in (first, last))
-            breaks += (begin + line_feeds(excerpt.text[begin : stop - 1])).tolist()
-    inner_breaks = [place - first for place in breaks if first <= place < last]
-    return _Piece(header, lines_before + excerpt.line_feeds(start, first) + 1, excerpt.text[first:last], inner_breaks)
-
-
-def _batched(pieces: Iterable[_Piece]) -> Iterator[tuple[int, list[_Piece]]]:
-    """Gather consecutive pieces into batches, each with the number of its first piece; one without text is skipped."""
-    first, batch, size = 0, [], 0
-    for piece in pieces:
-        batch.append(piece)
-        size += len(piece.text)
-        if size >= _BATCH_BYTES:
-            yield first, batch
-            first, batch, size = first + len(batch), [], 0
+    excerpt = Excerpt(origin, text if text.endswith(b"\n") else text + b"\n")
+    spans = [span for span in (_spanning_records(excerpt.text) if multiline else ()) if origin + span[0] >= data_start]
+    breaks = [place for begin, stop in spans for place in (begin + line_feeds(excerpt.text[begin : stop - 1])).tolist()]
+
+    def record_start(offset: int) -> int:
+        place = excerpt.line_start(offset)
+        return next((stop for begin, stop in spans if begin < place < stop), place)
+
+    borders = list(map(record_start, [*range(max(start, data_start), end, _BATCH_BYTES), end]))
+    line_no = lines_before + excerpt.line_feeds(start, borders[0]) + 1
+    for first, last in pairwise(borders):
+        yield _Piece(header, line_no, excerpt.text[first:last], [at - first for at in breaks if first <= at < last])
+        line_no += excerpt.text.count(b"\n", first, last)
+
+
+def _batched(pieces_by_range: Iterable[Iterable[_Piece]]) -> Iterator[tuple[list[int], list[_Piece]]]:
+    """Gather the pieces of consecutive ranges into batches that have text, with the number of each piece's range."""
+    numbers, batch, size = [], [], 0
+    for number, pieces in enumerate(pieces_by_range):
+        for piece in pieces:
+            numbers.append(number)
+            batch.append(piece)
+            size += len(piece.text)
+            if 2 * size >= _BATCH_BYTES:
+                yield numbers, batch
+                numbers, batch, size = [], [], 0
     if size:
-        yield first, batch
+        yield numbers, batch
 
 
 def _records(files: pa.RecordBatch, pieces: Sequence[_Piece], titles: Mapping[str, str]) -> pa.RecordBatch:
@@ -153,7 +161,7 @@ def csv_records(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, pieces in _batched(_piece(multiline, **given) for given in batch["byte_range"].to_pylist()):
-                yield _records(batch.drop_columns("byte_range").slice(first), pieces, titles)
+            for rows, pieces in _batched(_pieces(multiline, **given) for given in batch["byte_range"].to_pylist()):
+                yield _records(batch.drop_columns("byte_range").take(rows), pieces, titles)
 
     return ranges.mapInArrow(read, StructType([*ranges.drop("byte_range").schema, *StructType.fromDDL(ddl(added))]))

@@ -167,10 +167,12 @@ class Load(Snapshot):
             self._delete(table, keys, _extent(table, keys))
 
     def delete_from(self, tables: Sequence[Table], keys: DataFrame) -> None:
-        """Delete by the same keys from several tables at the same time; the tables share a layout."""
-        if stored := [table for table in tables if self.has(table)]:
-            extent = _extent(stored[0], keys)
-            run_concurrently(self.spark, *(partial(self._delete, table, keys, extent) for table in stored))
+        """Delete by the same keys from several tables at the same time; the keys are measured once per layout."""
+        stored = [table for table in tables if self.has(table)]
+        layouts = {table.partition_by: table for table in stored}
+        extents = {layout: _extent(table, keys) for layout, table in layouts.items()}
+        deletions = (partial(self._delete, table, keys, extents[table.partition_by]) for table in stored)
+        run_concurrently(self.spark, *deletions)
 
     def upsert(self, table: Table, rows: DataFrame, overlapping: Choice | None = None) -> DataFrame:
         """Add rows in place of the stored rows with the same key, and return them as they were written.

@@ -34,9 +34,9 @@ def read_in_ranges(content: bytes, size: int, multiline: bool = False, longest:
         patch.setattr(csv_records, "open_file", lambda _: io.BytesIO(content))
         patch.setattr(csv_records, "LONGEST_RECORD", longest)
         patch.setattr(csv_records, "_BATCH_BYTES", 20)
-        batches = list(csv_records._batched(csv_records._piece(multiline, **one) for one in ranges))
+        batches = list(csv_records._batched(csv_records._pieces(multiline, **one) for one in ranges))
     files = pa.record_batch({"file": [0] * len(ranges)})
-    records = (csv_records._records(files.slice(first), pieces, TITLES) for first, pieces in batches)
+    records = (csv_records._records(files.take(rows), pieces, TITLES) for rows, pieces in batches)
     return [tuple(row.values())[1:] for batch in records for row in batch.to_pylist()]
 
 
