@@ -19,6 +19,12 @@ def line_feeds(text: bytes) -> np.ndarray:
     return np.flatnonzero(np.frombuffer(text, np.uint8) == _LINE_FEED)
 
 
+def oddly_quoted_lines(text: bytes) -> np.ndarray:
+    """Return where the lines with an odd number of quotes start, in a text that ends with a line feed."""
+    starts = np.append(0, line_feeds(text)[:-1] + 1)
+    return starts[np.logical_xor.reduceat(np.frombuffer(text, np.uint8) == _QUOTE, starts)]
+
+
 def undecodable(text: bytes, ends: np.ndarray) -> np.ndarray:
     """Tell which records are not UTF-8: those that get shorter when the invalid bytes are left out."""
     valid = text if text.isascii() else text.decode(errors="ignore").encode()
@@ -40,11 +46,30 @@ def _within_quotes(n_quotes: np.ndarray, opens_field: np.ndarray, ends_record: n
     return np.roll(since_closed & 1 == 1, 1)
 
 
-def _unquote(data: np.ndarray, is_separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Return the fields' ends, how many quotes are dropped before each, which bytes stay, and the unclosed records."""
-    edges = np.flatnonzero(np.diff(data == _QUOTE, prepend=False))
-    if not len(edges):
-        return np.flatnonzero(is_separator), np.int32(0), ~is_separator, np.False_
+class _Quoting(NamedTuple):
+    """The fields' ends, how many quotes are dropped before each, which bytes stay, and which records are unclosed."""
+
+    field_ends: np.ndarray
+    quotes_dropped: np.ndarray | int
+    is_text: np.ndarray
+    unclosed: np.ndarray | bool = False
+
+
+def _uniform_quoting(is_quote: np.ndarray, is_separator: np.ndarray, ends: np.ndarray) -> _Quoting | None:
+    """Read the two usual styles at less cost: no field is quoted, or all are and none holds a quote."""
+    quotes = np.flatnonzero(is_quote)
+    if not len(quotes):
+        return _Quoting(np.flatnonzero(is_separator), 0, ~is_separator)
+    field_ends, is_text = quotes[1::2] + 1, ~is_quote
+    is_text[field_ends] = False
+    back_to_back = np.array_equal(np.append(0, field_ends + 1), np.append(quotes[::2], len(is_quote)))
+    if back_to_back and is_separator.take(field_ends).all() and not is_text.take(ends).any():
+        return _Quoting(field_ends, np.arange(2, len(quotes) + 1, 2, np.int32), is_text)
+    return None
+
+
+def _any_quoting(data: np.ndarray, is_quote: np.ndarray, is_separator: np.ndarray) -> _Quoting:
+    edges = np.flatnonzero(np.diff(is_quote, prepend=False))
     is_mark = is_separator.copy()
     is_mark[edges[::2]] = True
     marks = np.flatnonzero(is_mark)
@@ -61,7 +86,8 @@ def _unquote(data: np.ndarray, is_separator: np.ndarray) -> tuple[np.ndarray, np
     more = n_dropped[longer] - 1
     is_text[np.repeat(marks[longer] + np.cumsum(more), more) - np.arange(more.sum())] = False
     fields = np.flatnonzero(ends_field)
-    return marks.take(fields), np.cumsum(n_dropped, dtype=np.int32).take(fields), is_text, quoted.compress(ends_record)
+    dropped_so_far = np.cumsum(n_dropped, dtype=np.int32)
+    return _Quoting(marks.take(fields), dropped_so_far.take(fields), is_text, quoted.compress(ends_record))
 
 
 class Fields(NamedTuple):
@@ -79,9 +105,10 @@ class Fields(NamedTuple):
         Quotes are read as Python's `csv` module reads them. An empty field is null, and encoding is not checked.
         """
         data = np.frombuffer(text, np.uint8)
-        is_separator = data == _COMMA
+        is_separator, is_quote = data == _COMMA, data == _QUOTE
         is_separator[ends] = True
-        field_ends, quotes_dropped, is_text, unclosed = _unquote(data, is_separator)
+        quoting = _uniform_quoting(is_quote, is_separator, ends) or _any_quoting(data, is_quote, is_separator)
+        field_ends, quotes_dropped, is_text, unclosed = quoting
         lasts, has_return = np.flatnonzero(data.take(field_ends) == _LINE_FEED), data.take(ends - 1) == _RETURN
         is_text[ends[has_return] - 1] = False
         lengths = np.diff(field_ends.astype(np.int32) - quotes_dropped, prepend=np.int32(-1)) - 1

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate, compress, pairwise
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from bourselake.operators.columns import ddl
 from bourselake.sources.byte_ranges import RANGE_BYTES, Excerpt, byte_ranges
-from bourselake.sources.csv_fields import Fields, line_feeds, undecodable
+from bourselake.sources.csv_fields import Fields, line_feeds, oddly_quoted_lines, undecodable
 from bourselake.sources.listing import open_file
 
 LOADED = "loaded"
@@ -33,7 +33,6 @@ _BATCH_BYTES = 512 << 10
 
 _FIELD = rb'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _WELL_FORMED = re.compile(rb"%s(?:,%s)*+\r?\n" % (_FIELD, _FIELD))
-_NEITHER_QUOTE_NOR_BREAK = bytes(byte for byte in range(256) if byte not in b'"\n')
 
 
 class _Piece(NamedTuple):
@@ -63,14 +62,12 @@ def header_titles(location: str) -> list[str]:
 
 def _spanning_records(text: bytes) -> Iterator[tuple[int, int]]:
     """Yield the spans of the lines with an odd number of quotes that later lines complete to a well-formed record."""
-    unpaired = text.translate(None, _NEITHER_QUOTE_NOR_BREAK).replace(b'""', b"")
-    if b'"' in unpaired:
-        starts, covered = accumulate((len(line) + 1 for line in text.split(b"\n")), initial=0), 0
-        for start in compress(starts, unpaired.split(b"\n")):
-            if record := _WELL_FORMED.match(text, start, start + LONGEST_RECORD):
-                if start >= covered:
-                    yield record.span()
-                covered = record.end()
+    covered = 0
+    for start in oddly_quoted_lines(text).tolist():
+        if record := _WELL_FORMED.match(text, start, start + LONGEST_RECORD):
+            if start >= covered:
+                yield record.span()
+            covered = record.end()
 
 
 def _pieces(multiline: bool, location: str, start: int, end: int, lines_before: int) -> Iterator[_Piece]:

@@ -18,6 +18,7 @@ from tests.builders import tuples, write_files
 
 TITLES = {"first": "a", "second": "b", "third": "c"}
 SOUP = st.lists(st.sampled_from([b'"', b'"', b",", b",", b"\n", b"\r\n", b"x", b" ", "é".encode(), b"\xff", b"\xc3"]))
+QUOTED = st.lists(st.sampled_from([b'"x",', b'"x,y"\n', b'""\n', b'",",', b'"\n",', b'"x\n']))
 
 
 def ranges_of(content: bytes, size: int) -> list[dict]:
@@ -52,7 +53,7 @@ def read_alone(line_no: int, line: bytes) -> tuple:
 
 
 @settings(deadline=None, max_examples=500)
-@given(SOUP, st.integers(1, 40))
+@given(SOUP | QUOTED, st.integers(1, 40))
 def test_every_line_is_read_as_if_it_stood_alone_wherever_the_ranges_end(parts, size):
     content = b"a,b,c\n" + b"".join(parts)
     lines = list(enumerate(re.split(b"\r?\n", content), start=1))[1:]
