@@ -33,14 +33,25 @@ _FIELD_SHAPES = {
     "ss": r"[0-5]\d",
     "a": "(?i:AM|PM)",
 }
+_FORMAT_PART = re.compile(r"([A-Za-z])\1*|.")
 
 
 def date_shape(date_format: str) -> str:
     """Return the regular expression for text that looks like a date or time in this format."""
-    parts = (part.group() for part in re.finditer(r"([A-Za-z])\1*|.", date_format))
+    parts = (part.group() for part in _FORMAT_PART.finditer(date_format))
     return "".join(_FIELD_SHAPES[part] if part.isalpha() else re.escape(part) for part in parts)
 
 
+def _to_date(text: str, date_format: str) -> str:
+    """Read text that has a format's shape. Fields at fixed places are cut out and cast, which is far cheaper."""
+    parts = _FORMAT_PART.finditer(date_format)
+    cut = {part[0]: f"substr({text}, {part.start() + 1}, {len(part[0])})" for part in parts if part[0].isalpha()}
+    if len(cut) != 3 or not cut.keys() <= {"yyyy", "yy", "MMM", "MM", "dd"}:
+        return f"try_to_date({text}, {literal(date_format)})"
+    year, month = cut.get("yyyy") or f"'20' || {cut['yy']}", cut.get("MM") or month_number(cut["MMM"])
+    return f"try_cast(concat({year}, '-', {month}, '-', {cut['dd']}) AS date)"
+
+
 def parse_date(text: str, *date_formats: str) -> str:
     """Read a possibly padded date in any of the formats; null unless the calendar has that day.
 
@@ -49,7 +60,7 @@ def parse_date(text: str, *date_formats: str) -> str:
     branches = []
     for date_format in date_formats:
         fits = matches(text, PADDING + date_shape(date_format) + PADDING)
-        branches.append(f"WHEN {fits} THEN try_to_date({trimmed(text)}, {literal(date_format)})")
+        branches.append(f"WHEN {fits} THEN {_to_date(trimmed(text), date_format)}")
     return f"CASE {' '.join(branches)} END"
 
 

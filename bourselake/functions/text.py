@@ -43,7 +43,8 @@ def lowercase(text: str) -> str:
 
 def split_lines(text: str) -> str:
     """Split text at LF or CRLF, keeping blank lines."""
-    return rf"split({text}, '\r?\n')"
+    # Splitting at one plain character needs no regular expression.
+    return rf"split(replace({text}, '\r\n', '\n'), '\n')"
 
 
 def csv_fields(line: str) -> str:

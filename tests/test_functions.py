@@ -65,6 +65,16 @@ def test_dates_must_fit_a_format_and_the_calendar(spark):
     )
 
 
+def test_dates_cut_at_fixed_places_are_those_of_the_date_parser(spark):
+    names = "explode(array('Jan', 'feb', 'APR', 'Oct', 'Dec', 'Foo', '00', '02', '10', '13')) AS month"
+    parts = spark.range(33).selectExpr("lpad(id, 2, 0) AS day", names, "explode(array(1582, 1900, 2023, 2024)) AS year")
+    for date_format in ("dd-MMM-yyyy", "ddMMMyyyy", "dd-MMM-yy", "MMM dd, yyyy", "MM/dd/yyyy", "yyyyMMdd"):
+        with_year = f"replace(replace('{date_format}', 'yyyy', year), 'yy', right(year, 2))"
+        texts = parts.selectExpr(f"regexp_replace(replace({with_year}, 'dd', day), 'M+', month) AS text")
+        both = texts.selectExpr(parse_date("text", date_format), f"try_to_date(text, '{date_format}')").collect()
+        assert all(found == expected for found, expected in both) and any(found for found, _ in both)
+
+
 def test_times_of_day_ignore_daylight_saving(spark):
     times = {"02:30": (2, 30), "23:59": (23, 59), "12:00 AM": (0, 0), " 12:30 PM ": (12, 30), "01:05 PM": (13, 5)}
     cases = {text: datetime(2024, 3, 10, *time) for text, time in times.items()}

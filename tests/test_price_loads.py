@@ -113,7 +113,7 @@ def test_new_stocks_split_only_the_range_that_they_overfill(merge, warehouse):
     merged = merge(2, later, symbols="ABCDEFGHI", per_range=3, hidden=lambda path: "stock_range=0/" in path)
     assert [row[:2] for row in merged] == [*[(1, None)] * 4, (3, None), (1, 3), (1, None), (2, 1), *[(2, None)] * 3]
     assert stocks_by_range() == {0: 3, 3: 2, 5: 2, 7: 2}
-    assert tuples(warehouse.read(fact.LAST_BARS), "stock_id", "stock_range", "close_price") == [
+    assert tuples(warehouse.read(fact.LAST_BARS), "stock_id", "stock_range", "last_close") == [
         (0, 0, 1), (1, 0, 1), (2, 0, 1), (3, 3, 1), (4, 3, 1), (5, 5, 2), (6, 5, 2), (7, 7, 2), (8, 7, 2)
     ]
 
@@ -121,7 +121,7 @@ def test_new_stocks_split_only_the_range_that_they_overfill(merge, warehouse):
 def test_a_corrected_bar_writes_no_more_rows_when_there_are_ten_times_the_stocks(spark, tmp_path):
     data_dir = deliver(tmp_path, price_rows=price_file("z", [bar("7", "2024-01-05", 9)]))
     correction, written = read_table(spark, data_dir, "price_rows"), []
-    for n_stocks in (100, 1000):
+    for n_stocks in (200, 2000):
         warehouse = Warehouse(spark, str(tmp_path / str(n_stocks)))
         stocks = spark.range(n_stocks).selectExpr("id AS stock_id", "string(id) AS symbol")
         days = "explode(sequence(DATE'2023-12-22', DATE'2024-01-10')) AS day"
