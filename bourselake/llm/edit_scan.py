@@ -1,56 +1,77 @@
-"""Finding the words of a sorted list that are one edit apart: the work that spelling grouping does in its tasks.
+"""Finding the words of sorted lists that are one edit apart: the work that spelling grouping does in its tasks.
 
 A word is held against the later ones by the usual edit-distance matrix, with one row per letter of the later word.
 Only the three cells around the diagonal can be 0 or 1, so a row is those three. Neighbours in a sorted list share a
 prefix, and with it the rows of that prefix. Once a row has no cell below 2, every word with that prefix is skipped.
+
+All words scan at the same time: each array operation takes every one of them a row further, or past a range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
-from os.path import commonprefix
-
-# The distances from a prefix to the pattern's prefixes that are one letter shorter, as long, and one letter longer.
-Row = tuple[int, int, int]
-
-_EMPTY_PREFIX: Row = (2, 0, 1)
-
-
-def _next_row(row: Row, letter: str, around: Sequence[str | None]) -> Row:
-    """Extend a prefix by a letter, given the pattern's letters before, at and after that place."""
-    shorter = min(row[0] + (letter != around[0]), row[1] + 1)
-    level = min(row[1] + (letter != around[1]), row[2] + 1, shorter + 1)
-    return shorter, level, min(row[2] + (letter != around[2]), level + 1)
-
-
-def _next_smaller(values: Sequence[int]) -> list[int]:
-    """Return for each place the next one with a smaller value, or the last place if there is none."""
-    found, waiting = [len(values) - 1] * len(values), []
-    for place, value in enumerate(values):
-        while waiting and values[waiting[-1]] > value:
-            found[waiting.pop()] = place
-        waiting.append(place)
-    return found
-
-
-def one_edit_apart(words: Sequence[str]) -> Iterator[tuple[int, int]]:
-    """Yield the places of sorted distinct words that differ by one inserted, deleted or replaced letter."""
-    shared = [0, *(len(commonprefix(pair)) for pair in pairwise(words)), 0]
-    range_ends = _next_smaller(shared)
-    for probe, pattern in enumerate(words):
-        padded, rows, place = (None, *pattern, None, None), [_EMPTY_PREFIX], probe + 1
-        while place < len(words):
-            word, depth = words[place], min(shared[place], len(rows) - 1)
-            del rows[depth + 1 :]
-            for letter in word[depth : len(pattern) + 1]:
-                row = _next_row(rows[depth], letter, padded[depth : depth + 3])
-                if min(row) > 1:
-                    break
-                rows.append(row)
-                depth += 1
-            if depth == len(word) >= len(pattern) - 1 and rows[depth][len(pattern) - depth + 1] == 1:
-                yield probe, place
-            place += 1
-            while shared[place] > depth:
-                place = range_ends[place]
+from collections.abc import Sequence
+
+import numpy as np
+
+from bourselake.llm.arrays import offsets_of, ranges, runs
+
+# A row holds a prefix's distances to the scanning word's prefixes that are a letter shorter, as long, and longer.
+_EMPTY_PREFIX = (2, 0, 1)
+
+
+def _next_rows(rows: np.ndarray, letters: np.ndarray, around: Sequence[np.ndarray]) -> np.ndarray:
+    """Extend prefixes by a letter each, given the scanning words' letters before, at and after that place."""
+    shorter = np.minimum(rows[0] + (letters != around[0]), rows[1] + 1)
+    level = np.minimum(rows[1] + (letters != around[1]), np.minimum(rows[2], shorter) + 1)
+    return np.array([shorter, level, np.minimum(rows[2] + (letters != around[2]), level + 1)])
+
+
+class SortedLists:
+    """Sorted lists of distinct words, laid end to end.
+
+    Word `w` has a slot from `starts[w]` on, with a gap before its letters and three after. It has its first `shared[w]`
+    letters in common with the word before. `skips[starts[w] + d]` is the next word that differs in the first `d + 1`.
+    """
+
+    def __init__(self, words: Sequence[str], list_sizes: np.ndarray):
+        self.lengths = np.array(list(map(len, words)), np.int64)
+        self.starts, self.list_ends = offsets_of(self.lengths + 4), np.repeat(np.cumsum(list_sizes), list_sizes)
+        self.letters = np.full(self.starts[-1], -1, np.int32)
+        code_points = np.frombuffer("".join(words).encode("utf-32-le"), "<i4")
+        self.letters[ranges(self.starts[:-1] + 1, self.lengths)] = code_points
+        self.shared = np.zeros(len(words) + 1, np.int64)
+        self.skips = np.repeat(np.arange(len(words)) + 1, self.lengths + 4)
+        # Letter by letter, follow the words that still agree with their successor; a run of them is one range.
+        agreeing, depth = self._followed(), 0
+        while len(agreeing):
+            own, following = (self.letters[self.starts[word] + depth + 1] for word in (agreeing, agreeing + 1))
+            agreeing = agreeing[(own == following) & (own >= 0)]
+            firsts, sizes = runs(agreeing - np.arange(len(agreeing)))
+            self.skips[self.starts[agreeing] + depth] = np.repeat(agreeing[firsts] + sizes + 1, sizes)
+            self.shared[agreeing + 1] = depth = depth + 1
+
+    def _followed(self) -> np.ndarray:
+        return np.flatnonzero(np.arange(len(self.lengths)) + 1 < self.list_ends)
+
+    def one_edit_apart(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return the earlier and the later words of a list that differ by one inserted, deleted or replaced letter."""
+        # A scanning word keeps the row of depth d at place d of its slot.
+        rows = np.repeat(np.array(_EMPTY_PREFIX, np.int8)[:, None], len(self.letters), axis=1)
+        probes = self._followed()
+        places, depths, pairs = probes + 1, np.zeros_like(probes), [np.empty((2, 0), np.int64)]
+        while len(probes):
+            own, other = self.starts[probes] + depths, self.starts[places] + depths
+            current, last_cell = rows.take(own, axis=1), self.lengths[probes] - depths + 1
+            complete = depths == self.lengths[places]
+            ended = np.flatnonzero(complete & (last_cell <= 2))
+            near = ended[current[last_cell[ended], ended] == 1]
+            pairs.append(np.array([probes[near], places[near]]))
+
+            following = _next_rows(current, self.letters[other + 1], [self.letters[own + shift] for shift in range(3)])
+            rows[:, own + 1] = following
+            deeper = ~complete & (last_cell > 0) & (following.min(axis=0) <= 1)
+            places = np.where(deeper, places, self.skips[other])
+            depths = np.where(deeper, depths + 1, self.shared[places])
+            scanning = np.flatnonzero(places < self.list_ends[probes])
+            probes, places, depths = probes[scanning], places[scanning], depths[scanning]
+        return tuple(np.concatenate(pairs, axis=1))

@@ -4,23 +4,22 @@
 2. The vocabulary is cut into lists of bounded length such that near words meet in one. A list begins as all words of
    two adjacent lengths. One edit leaves either half of a word intact, so a list that is too long is replaced by the
    lists of the words that agree in one half, again and again. A prefix that a third of all words share is no problem.
-3. Spark sorts each list, and a task scans it (`edit_scan`). Only each word's count of near words and the best of them
-   leave the task, never pairs.
+3. Tasks sort the lists and scan them (`edit_scan`). Only each word's count of near words and the best of them leave a
+   task, never pairs.
 4. Each word's chain of forms is followed to its root by pointer jumping.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourselake.llm.edit_scan import one_edit_apart
-from bourselake.llm.frames import arrow_schema, steps_over
+from bourselake.llm.arrays import runs
+from bourselake.llm.edit_scan import SortedLists
+from bourselake.llm.frames import steps_over
 from bourselake.operators.joins import look_up
 from bourselake.storage.scratch import Steps
 
@@ -33,7 +32,9 @@ LIST_WORDS = 1000
 _LIST = ("length", "head", "tail")
 _OPEN_LETTERS = "(length - length(head) - length(tail))"
 _NEIGHBOURS = "word string, n_near bigint, best string, best_n bigint"
-_BATCH_ROWS = 10_000
+
+# Lists are scanned in buckets, of which there is one for this many words of the vocabulary.
+_BUCKET_WORDS = 10_000
 
 
 def word_occurrences(docs: DataFrame, pattern: str = LATIN_1_WORD) -> DataFrame:
@@ -66,36 +67,37 @@ def _bounded_lists(vocabulary: DataFrame, list_words: int, steps: Steps) -> Data
         entries = steps.table(_halved(look_up(entries, too_long, _LIST, "left_semi", spread_by="word")))
 
 
-def _scan_list(length: int, head: str, tail: str, middles: Sequence[str], counts: Sequence[int]) -> Iterator[tuple]:
-    """Yield the `_NEIGHBOURS` of one sorted list, whose words are given without their head and tail.
+def _scan_bucket(entries: pa.Table) -> pa.Table:
+    """Return the `_NEIGHBOURS` within some whole lists, whose words are compared without their head and tail.
 
     Two near words can meet in several lists. They count in the one that has the shorter word's length and in which
     their first difference is open.
     """
-    n_open, near = length - len(head) - len(tail), defaultdict(list)
-    for one, other in one_edit_apart(middles):
-        first, second = middles[one], middles[other]
-        if n_open in (len(first), len(second)) and not (tail and second.startswith(first)):
-            near[one].append(other)
-            near[other].append(one)
-    for place, others in near.items():
-        best = min(others, key=lambda other: (-counts[other], other))
-        yield head + middles[place] + tail, len(others), head + middles[best] + tail, counts[best]
-
-
-def _neighbours(entries: DataFrame) -> DataFrame:
+    entries = entries.sort_by([("list", "ascending"), ("middle", "ascending")])
+    n, is_short, has_tail = (entries[name].to_numpy() for name in ("n", "is_short", "has_tail"))
+    middles, list_numbers = entries["middle"].to_pylist(), entries["list"].combine_chunks().dictionary_encode().indices
+    one, other = SortedLists(middles, runs(list_numbers.to_numpy())[1]).one_edit_apart()
+    extends = np.array([middles[later].startswith(middles[first]) for first, later in zip(one, other)], bool)
+    own = (is_short[one] | is_short[other]) & ~(has_tail[one] & extends)
+    words, near = np.append(one[own], other[own]), np.append(other[own], one[own])
+    spelt = entries["word"]
+    order = np.lexsort((pc.rank(spelt).to_numpy()[near], -n[near], words))
+    firsts, n_near = runs(words[order])
+    words, best = words[order[firsts]], near[order[firsts]]
+    return pa.table({"word": spelt.take(words), "n_near": n_near, "best": spelt.take(best), "best_n": n[best]})
+
+
+def _neighbours(entries: DataFrame, n_buckets: int) -> DataFrame:
     """Return the `_NEIGHBOURS` of each word that has any: how many there are, and the most frequent with its count."""
-    schema = arrow_schema(_NEIGHBOURS)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        lists = ((*key, *zip(*(row[3:] for row in words))) for key, words in groupby(rows, lambda row: row[:3]))
-        for found in batched((row for one_list in lists for row in _scan_list(*one_list)), _BATCH_ROWS):
-            yield pa.record_batch(list(zip(*found)), schema)
-
-    middle = "substr(word, length(head) + 1, length(word) - length(head) - length(tail)) AS middle"
-    in_order = entries.selectExpr(*_LIST, middle, "n").repartition(*_LIST).sortWithinPartitions(*_LIST, "middle")
-    return in_order.mapInArrow(scan, _NEIGHBOURS).groupBy("word").agg(
+    described = entries.selectExpr(
+        "word", "n",
+        "concat_ws(' ', length, length(head), head || tail) AS list",
+        "substr(word, length(head) + 1, length(word) - length(head) - length(tail)) AS middle",
+        "length(word) = length AS is_short",
+        "tail != '' AS has_tail",
+    )
+    buckets = described.withColumn("bucket", F.pmod(F.xxhash64("list"), F.lit(n_buckets))).groupBy("bucket")
+    return buckets.applyInArrow(_scan_bucket, _NEIGHBOURS).groupBy("word").agg(
         F.sum("n_near").alias("n_near"),
         F.min(F.struct(-F.col("best_n"), "best"))["best"].alias("best"),
         F.max("best_n").alias("best_n"),
@@ -131,7 +133,7 @@ def group_spellings(
     counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     with steps_over(occurrences, "spellings") as steps:
         vocabulary = steps.table(counts.where(F.col("n") >= min_count))
-        neighbours = _neighbours(_bounded_lists(vocabulary, list_words, steps))
+        neighbours = _neighbours(_bounded_lists(vocabulary, list_words, steps), vocabulary.count() // _BUCKET_WORDS + 1)
         dominant = F.col("best_n") >= F.col("n") * dominance
         forms = steps.table(vocabulary.join(neighbours, "word", "left").select(
             "word", "n", "n_near",

@@ -6,12 +6,13 @@ import random
 from collections import Counter
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bourselake.llm import edit_scan, spelling_variants
-from bourselake.llm.edit_scan import one_edit_apart
+from bourselake.llm.edit_scan import SortedLists
 from bourselake.llm.spelling_variants import LIST_WORDS, group_spellings, word_occurrences
 from bourselake.storage.scratch import job_steps
 from tests.llm.corpora import frame, keeps_clashes, tuples, with_clashes
@@ -38,6 +39,10 @@ def grouped(counts: dict[str, int]) -> list[tuple]:
     )
 
 
+def one_edit_apart(*lists: list[str]) -> list[tuple[int, int]]:
+    return sorted(zip(*SortedLists(sum(lists, []), np.array(list(map(len, lists)))).one_edit_apart()))
+
+
 def occurrences_of(spark, counts):
     return frame(spark, [(0, word) for word in Counter(counts).elements()], ("doc_id", "word"))
 
@@ -47,13 +52,14 @@ def occurrences_of(spark, counts):
 def test_the_scan_finds_exactly_the_near_pairs(vocabulary):
     words = sorted(vocabulary)
     expected = [(one, other) for one, other in combinations(range(len(words)), 2) if is_near(words[one], words[other])]
-    assert list(one_edit_apart(words)) == expected
+    in_second_list = [(one + len(words), other + len(words)) for one, other in expected]
+    assert one_edit_apart(words, words) == expected + in_second_list
 
 
 def test_the_scan_reuses_rows_and_skips_hopeless_ranges(monkeypatch):
-    words, rows, next_row = ["".join(letters) for letters in product("abcd", repeat=5)], [], edit_scan._next_row
-    monkeypatch.setattr(edit_scan, "_next_row", lambda *given: rows.append(given) or next_row(*given))
-    assert len(list(one_edit_apart(words))) == len(words) * 15 // 2
+    words, rows, next_row = ["".join(letters) for letters in product("abcd", repeat=5)], [], edit_scan._next_rows
+    monkeypatch.setattr(edit_scan, "_next_rows", lambda *given: rows.extend(given[1]) or next_row(*given))
+    assert len(one_edit_apart(words)) == len(words) * 15 // 2
     rows_of_all_pairs = 5 * len(words) * (len(words) - 1) // 2
     assert len(rows) < rows_of_all_pairs / 20
 
@@ -79,6 +85,12 @@ def test_a_long_chain_of_forms_ends_in_its_root_and_ties_go_to_the_first_word(sp
     ]
 
 
+def test_a_tie_goes_by_the_whole_words_also_where_a_list_hides_their_tail(spark):
+    counts = {"aaaxzzzz": 1, "aaxzzzz": 1, "aaczzzz": 2, "aacxzzzz": 2}
+    found = group_spellings(occurrences_of(spark, counts), min_count=1, list_words=3).collect()
+    assert tuples(found) == grouped(counts)
+
+
 def test_a_prefix_that_most_words_share_makes_no_long_list(spark, without_broadcasts):
     words = [(1, "internationalisation" + "".join(ending)) for ending in product("abcdef", repeat=4)]
     with job_steps(spark, "test") as steps:
