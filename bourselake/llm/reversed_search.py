@@ -57,8 +57,8 @@ class _Corpus(NamedTuple):
         return self.weights[found.terms] * saturated
 
 
-def _indexes(items: DataFrame, block_bytes: int, steps: Steps) -> Iterator[ItemIndex]:
-    """Let tasks index the items in blocks, and fetch the blocks one at a time."""
+def _indexes(items: DataFrame, block_bytes: int, steps: Steps) -> Iterator[pa.Table]:
+    """Let tasks index the items in blocks, and fetch the blocks one at a time, each as one row."""
     schema = arrow_schema(INDEX_COLUMNS)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,17 +71,17 @@ def _indexes(items: DataFrame, block_bytes: int, steps: Steps) -> Iterator[ItemI
     dealt = items.repartition(max(n_items // BLOCK_ITEMS, n_bytes // block_bytes) + 1)
     blocks = steps.table(dealt.mapInArrow(index, INDEX_COLUMNS).withColumn("block", F.monotonically_increasing_id()))
     for (number,) in blocks.select("block").collect():
-        yield ItemIndex.from_row(blocks.where(F.col("block") == number).drop("block").toArrow())
+        yield blocks.where(F.col("block") == number).drop("block").toArrow()
 
 
-def _corpus_statistics(docs: DataFrame, shared: Broadcast[ItemIndex]) -> _Corpus:
+def _corpus_statistics(docs: DataFrame, shared: Broadcast[pa.Table]) -> _Corpus:
     """Count over all documents. Each task sums into one counter per term of the index and two for the totals."""
-    n_counters = len(shared.value.terms) + 2
+    n_counters = len(ItemIndex.from_row(shared.value).terms) + 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(n_counters, np.int64)
+        index, counters = ItemIndex.from_row(shared.value), np.zeros(n_counters, np.int64)
         for chunk in chunks(batches):
-            found = shared.value.count(chunk["text"])
+            found = index.count(chunk["text"])
             counters += np.bincount(found.terms, minlength=n_counters)
             counters[-2:] += np.count_nonzero(found.lengths), found.lengths.sum()
         yield pa.record_batch({"counter": np.flatnonzero(counters), "total": counters[counters > 0]})
@@ -95,11 +95,11 @@ def _corpus_statistics(docs: DataFrame, shared: Broadcast[ItemIndex]) -> _Corpus
     return _Corpus(n_docs, n_terms, np.array(weights, np.int64))
 
 
-def _task_heaps(docs: DataFrame, shared: Broadcast[ItemIndex], k: int, scoring: Scoring) -> DataFrame:
+def _task_heaps(docs: DataFrame, shared: Broadcast[pa.Table], k: int, scoring: Scoring) -> DataFrame:
     corpus, schema = _corpus_statistics(docs, shared), arrow_schema(HIT_COLUMNS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = ItemIndex.from_row(shared.value)
         heaps = Heaps(index.item_ids, k)
         for chunk in chunks(batches):
             found, doc_ids = index.count(chunk["text"]), chunk["doc_id"].to_pylist()

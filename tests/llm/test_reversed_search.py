@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -76,10 +77,16 @@ def test_no_block_outgrows_its_bounds_even_if_all_items_are_equal(spark, monkeyp
     for text, most_items in (("ten bytes!", 11), (None, 40)):
         with job_steps(spark, "test") as steps:
             blocks = reversed_search._indexes(frame(spark, [(1, text)] * 90, ITEM_COLUMNS), 100, steps)
-            sizes = [len(index.item_ids) for index in blocks]
+            sizes = [len(block["item_ids"][0]) for block in blocks]
         assert sum(sizes) == 90 and max(sizes) <= most_items
 
 
+def test_an_executor_needs_no_copy_of_the_package_to_read_the_broadcast(spark):
+    with job_steps(spark, "test") as steps:
+        (block,) = reversed_search._indexes(frame(spark, [(1, "a")], ITEM_COLUMNS), 100, steps)
+    assert b"bourselake" not in pickle.dumps(block)
+
+
 def test_a_term_in_all_of_many_documents_weighs_nothing(spark):
     docs = frame(spark, [(doc_id, "common rare" if doc_id == 7 else "common") for doc_id in range(600)])
     found = rank_documents(docs, frame(spark, [(1, "common"), (2, "common rare")], ITEM_COLUMNS)).collect()
