@@ -80,7 +80,7 @@ def _commands(today: date) -> dict:
             _option("--date-format", "a format that dates may have, such as dd.MM.yyyy", action="append"),
             _option("--infer-dates", "give each file the one format that reads most of it", action="store_true"),
         ),
-        jobs.load_all: (source, warehouse, output, *accounted),
+        jobs.load_all: (source, warehouse, output, ranges, *accounted),
         jobs.list_files: (source, folder, exchange, output),
         jobs.missing_downloads: (
             _option("--base-url", "where the files are published; may hold {exchange_id}", default=DEFAULT_BASE_URL),

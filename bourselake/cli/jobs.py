@@ -174,7 +174,8 @@ def load_prices(run: Run) -> None:
 def load_all(run: Run) -> DataFrame:
     """Load flows, prices and daily facts once for a run id, by default the load date, and show the run's ledger."""
     ledger = Ledger(run.warehouse, run.options.run_id or run.options.load_date.isoformat(), run.audit)
-    accounted.load_all(ledger, accounted.read_inputs(run.spark, run.options.input)._replace(stocks=run.stocks()))
+    inputs = accounted.read_inputs(run.spark, run.options.input)._replace(stocks=run.stocks())
+    accounted.load_all(ledger, inputs, run.options.stocks_per_range)
     return ledger.entries()
 
 

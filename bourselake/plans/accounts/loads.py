@@ -43,7 +43,7 @@ def load_flows(ledger: Ledger, lines: DataFrame, initial: star.FlowDimensions) -
         star.replace_file_facts(load, lines, ledger.audit, count)
 
 
-def load_all(ledger: Ledger, inputs: Inputs) -> None:
+def load_all(ledger: Ledger, inputs: Inputs, stocks_per_range: int = fact.STOCKS_PER_RANGE) -> None:
     """Run those of the three loads that the ledger's run has not published yet, so that a rerun finishes the rest.
 
     A load whose counts do not add up does not keep the others from running. Its error is raised at the end.
@@ -54,7 +54,9 @@ def load_all(ledger: Ledger, inputs: Inputs) -> None:
 
     def prices() -> None:
         with ledger.load(fact.LEDGER_ENTRY) as (load, count):
-            fact.merge_price_lines(load, inputs.price_lines, inputs.stocks, ledger.audit, count=count)
+            fact.merge_price_lines(
+                load, inputs.price_lines, inputs.stocks, ledger.audit, stocks_per_range=stocks_per_range, count=count
+            )
 
     def daily_facts() -> None:
         with ledger.load(*facts.LEDGER_ENTRIES) as (load, count):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from bourselake.functions.sql import exprs, listed, literal
 from bourselake.operators.columns import union_by_name
+from bourselake.operators.joins import SMALL_TABLE_BYTES, estimated_bytes
 from bourselake.plans.landing.feed import (
     FEED_FAULTS,
     FILE_COLUMNS,
@@ -78,8 +79,12 @@ def _narrowed(landing: Landing, wanted: DataFrame, feeds: Sequence[Feed]) -> tup
     """
     wanted = materialize(wanted.select("feed", "file_id", "file_date"))
     present, landing = {name for (name,) in wanted.select("feed").distinct().collect()}, landing.on_dates(wanted)
-    files = landing.files.join(wanted.select("file_id"), "file_id", "left_semi")
-    return landing._replace(files=files), [feed for feed in feeds if feed.name in present]
+    ids, parts = wanted.select("file_id"), ["files"]
+    if estimated_bytes(wanted) <= SMALL_TABLE_BYTES:
+        # Without a shuffle, it also pays to drop other files' pages and cells before the readers work on them.
+        ids, parts = ids.hint("broadcast"), ["files", "pages", "grid"]
+    picked = {part: getattr(landing, part).join(ids, "file_id", "left_semi") for part in parts}
+    return landing._replace(**picked), [feed for feed in feeds if feed.name in present]
 
 
 def _store(load: Load, landing: Landing, feeds: Sequence[Feed]) -> None:

@@ -7,7 +7,7 @@ prefix sum over a file's ranges tells how many come before. A file that fits one
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,23 +49,23 @@ class Excerpt(NamedTuple):
         return self.text.count(b"\n", offset - self.origin, place)
 
 
-def _count_line_feeds(span: dict) -> Iterator[dict]:
-    with open_file(span["location"]) as stream:
-        stream.seek(span["start"])
-        yield {"line_feeds": stream.read(span["end"] - span["start"]).count(b"\n")}
-
-
-def byte_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def byte_ranges(files: DataFrame, opener: Callable[[str], BinaryIO], range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Cut listed files into ranges, and deal these out evenly to as many tasks as their bytes call for.
 
     `location` and `size_bytes` are replaced with `byte_range`, a struct of `location`, `start`, `end` and the number
     of `lines_before`. An empty file has one range. The window of the prefix sum holds one small row per range.
     """
+
+    def count_line_feeds(span: dict) -> Iterator[dict]:
+        with opener(span["location"]) as stream:
+            stream.seek(span["start"])
+            yield {"line_feeds": stream.read(span["end"] - span["start"]).count(b"\n")}
+
     tasks, kept = task_count(files), files.drop("location", "size_bytes").columns
     ranges = files.selectExpr("*", f"explode(sequence(0L, greatest(size_bytes - 1, 0), {range_bytes})) AS start")
     ranges = ranges.selectExpr("*", f"least(start + {range_bytes}, size_bytes) AS end")
     followed = ranges.where("end < size_bytes").selectExpr("*", "struct(location, start, end) AS span")
-    counted = expand_files(followed.repartition(tasks), ["span"], _count_line_feeds, {"line_feeds": "bigint"})
+    counted = expand_files(followed.repartition(tasks), ["span"], count_line_feeds, {"line_feeds": "bigint"})
     lines_before = f"coalesce(sum(line_feeds) {over(['location'], 'start', BEFORE)}, 0) AS lines_before"
     return (
         union_by_name(counted, ranges.where("end = size_bytes"))
@@ -98,7 +98,7 @@ def _range_blocks(block_bytes: int, location: str, start: int, end: int, lines_b
 
 def text_blocks(files: DataFrame, range_bytes: int = RANGE_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace each listed text file with its blocks of whole lines, as `BLOCK_COLUMNS`; an empty file has none."""
-    ranges = byte_ranges(files, range_bytes)
+    ranges = byte_ranges(files, open_file, range_bytes)
     return expand_files(ranges, ["byte_range"], lambda given: _range_blocks(block_bytes, **given), BLOCK_COLUMNS)
 
 

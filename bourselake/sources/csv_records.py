@@ -6,6 +6,7 @@ and only the list of ranges is ever shuffled.
 
 from __future__ import annotations
 
+import io
 import re
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -44,6 +45,31 @@ class _Piece(NamedTuple):
     inner_breaks: list[int]
 
 
+class _ReturnsAsLineFeeds(io.RawIOBase):
+    """Reads a file whose lines end in a bare carriage return, as some spreadsheets write them. Offsets stay."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self.readable, self.seekable, self.seek = stream.readable, stream.seekable, stream.seek
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.read(len(buffer))
+        buffer[: len(data)] = data.replace(b"\r", b"\n")
+        return len(data)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
+
+def _open_lines(location: str) -> BinaryIO:
+    stream = open_file(location)
+    start = stream.readline(LONGEST_RECORD)
+    stream.seek(0)
+    has_only_returns = b"\r" in start[:-1] and not start.endswith(b"\n")
+    return io.BufferedReader(_ReturnsAsLineFeeds(stream)) if has_only_returns else stream
+
+
 def _header_line(stream: BinaryIO) -> bytes:
     lines = (line.removeprefix(BOM_UTF8).rstrip(b"\r\n") for line in stream)
     return next(filter(None, lines), b"")
@@ -56,7 +82,7 @@ def _titles(header: bytes) -> list[str]:
 
 def header_titles(location: str) -> list[str]:
     """Return the trimmed fields of a listed file's first line that is not empty."""
-    with open_file(location) as stream:
+    with _open_lines(location) as stream:
         return _titles(_header_line(stream))
 
 
@@ -74,7 +100,7 @@ def _pieces(multiline: bool, location: str, start: int, end: int, lines_before:
     """Yield the records that start in one range."""
     # Whether a record reaches into this range depends on the one before it too, hence twice the margin.
     margin = LONGEST_RECORD if multiline else 0
-    with open_file(location) as stream:
+    with _open_lines(location) as stream:
         header, data_start = _header_line(stream), stream.tell()
         origin, text = Excerpt.read(stream, start - 2 * margin, end + margin)
     excerpt = Excerpt(origin, text if text.endswith(b"\n") else text + b"\n")
@@ -153,7 +179,7 @@ def csv_records(
     With `multiline`, a quoted field may hold line breaks, if its record is strictly well formed and no longer than
     `LONGEST_RECORD`. Any other open quote still costs only its own line. `range_bytes` changes no result.
     """
-    ranges = byte_ranges(files, range_bytes)
+    ranges = byte_ranges(files, _open_lines, range_bytes)
     added = {"line_no": "int", "status": "string", "raw_line": "binary", **dict.fromkeys(titles, "string")}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,11 +30,11 @@ def ranges_of(content: bytes, size: int) -> list[dict]:
 
 def read_in_ranges(content: bytes, size: int, multiline: bool = False, longest: int = 1000) -> list[tuple]:
     """Do what the tasks do with one file, without Spark."""
-    ranges = ranges_of(content, size)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(csv_records, "open_file", lambda _: io.BytesIO(content))
         patch.setattr(csv_records, "LONGEST_RECORD", longest)
         patch.setattr(csv_records, "_BATCH_BYTES", 20)
+        ranges = ranges_of(csv_records._open_lines("").read(), size)
         batches = list(csv_records._batched(csv_records._pieces(multiline, **one) for one in ranges))
     files = pa.record_batch({"file": [0] * len(ranges)})
     records = (csv_records._records(files.take(rows), pieces, TITLES) for rows, pieces in batches)
@@ -83,6 +83,11 @@ def test_stray_quotes_cost_only_their_own_lines_even_where_fields_may_span_lines
     ]
 
 
+def test_lines_may_end_in_a_bare_carriage_return():
+    content = b'a,b,c\n1,"open\n\n2,3\n'
+    assert read_in_ranges(content.replace(b"\n", b"\r"), 4) == read_in_ranges(content, 100) != []
+
+
 @settings(deadline=None, max_examples=300)
 @given(SOUP, st.integers(1, 30), st.integers(1, 9))
 def test_blocks_of_text_hold_every_line_once_under_its_number(parts, size, block_bytes):
