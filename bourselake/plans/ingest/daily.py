@@ -77,14 +77,14 @@ def _narrowed(landing: Landing, wanted: DataFrame, feeds: Sequence[Feed]) -> tup
     The files are picked by a join, and their dates prune the folders of every table that is stored by date. So a day's
     run does not read the whole history, and only the names of the feeds come to the driver.
     """
-    wanted = materialize(wanted.select("feed", "file_id", "file_date"))
-    present, landing = {name for (name,) in wanted.select("feed").distinct().collect()}, landing.on_dates(wanted)
-    ids, parts = wanted.select("file_id"), ["files"]
-    if estimated_bytes(wanted) <= SMALL_TABLE_BYTES:
+    wanted = materialize(wanted.drop("file_bytes"))
+    present, ids = {name for (name,) in wanted.select("feed").distinct().collect()}, wanted.select("file_id")
+    files, pages, grid, blocks = landing.on_dates(wanted)
+    if estimated_bytes(ids) <= SMALL_TABLE_BYTES:
         # Without a shuffle, it also pays to drop other files' pages and cells before the readers work on them.
-        ids, parts = ids.hint("broadcast"), ["files", "pages", "grid"]
-    picked = {part: getattr(landing, part).join(ids, "file_id", "left_semi") for part in parts}
-    return landing._replace(**picked), [feed for feed in feeds if feed.name in present]
+        pages, grid = (rows.join(ids.hint("broadcast"), "file_id", "left_semi") for rows in (pages, grid))
+    files = files.join(ids, "file_id", "left_semi") if blocks is None else wanted
+    return Landing(files, pages, grid, blocks), [feed for feed in feeds if feed.name in present]
 
 
 def _store(load: Load, landing: Landing, feeds: Sequence[Feed]) -> None:
