@@ -6,6 +6,8 @@
    surviving pairs then get their texts, and those pairs are confirmed on the full sets.
 4. At first each node visits just one of its pools, which ties even a huge group of near copies together in linear
    time. Then, in every pool, the nodes outside its largest component meet all others.
+5. Pools in which these strays fill several blocks come last, since a template that many texts share would make the work
+   quadratic. An exact bound (`overlap_bounds`) first tells which of their pairs cannot link.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ from bourselake.llm.arrays import as_lists
 from bourselake.llm.components import connected_components, with_roots
 from bourselake.llm.frames import map_chunks, steps_over, with_group_totals
 from bourselake.llm.minhash import Scheme, Tile
+from bourselake.llm.overlap_bounds import linkable_nodes
 from bourselake.llm.parity_sketches import ShingleSets
+from bourselake.operators.joins import look_up
 from bourselake.operators.ranking import first_per_group
 from bourselake.storage.scratch import Steps
 
@@ -96,27 +100,45 @@ class _Verification:
         homes = self.pools.groupBy("node", "weight").agg(F.min("pool").alias("pool"))
         return self.steps.table(with_group_totals(homes, ["pool"], self._blocks("sum(weight)").alias("blocks")))
 
-    def _stray_tiles(self, members: DataFrame) -> DataFrame:
-        """Deal out the pools that span several components, so that a node outside the largest meets every other.
+    def _layouts(self, members: DataFrame) -> DataFrame:
+        """Return the pools that have pairs left to compare, with the blocks that each of three kinds of nodes fills.
 
+        A leading node is settled if it is of the pool's `largest` component, and else a stray. The others are passive.
         A pool whose nodes have all been in one `earlier_tile` needs no second look.
         """
-        layouts = self.steps.table(
-            members.groupBy("pool", "root")
-            .agg(F.sum("weight").alias("weight"), F.min("earlier_tile").alias("low"), F.max("earlier_tile").alias("up"))
-            .groupBy("pool")
-            .agg(
-                F.max(F.struct("weight", "root"))["root"].alias("largest"),
-                self._blocks("sum(weight) - max(weight)").alias("stray_blocks"),
-                self._blocks("max(weight)").alias("settled_blocks"),
-                (F.min("low") == F.max("up")).alias("compared"),
-            )
-            .where("stray_blocks > 0 AND NOT compared")
+        by_root = members.groupBy("pool", "root").agg(
+            F.expr("sum(if(leads, weight, 0)) AS weight"),
+            F.expr("sum(if(leads, 0, weight)) AS passive_weight"),
+            F.min("earlier_tile").alias("low"),
+            F.max("earlier_tile").alias("up"),
         )
-        block = "if(root = largest, stray_blocks + pmod(hash(node), settled_blocks), pmod(hash(node), stray_blocks))"
-        met = "explode(sequence(0, stray_blocks + if(root = largest, 0, settled_blocks) - 1))"
+        layouts = by_root.groupBy("pool").agg(
+            F.max(F.struct("weight", "root"))["root"].alias("largest"),
+            self._blocks("max(weight)").alias("settled_blocks"),
+            self._blocks("sum(weight) - max(weight)").alias("stray_blocks"),
+            self._blocks("sum(passive_weight)").alias("passive_blocks"),
+            (F.min("low") == F.max("up")).alias("compared"),
+        )
+        has_pairs = "settled_blocks > 0 AND stray_blocks + passive_blocks > 0 AND NOT compared"
+        return self.steps.table(layouts.where(has_pairs))
+
+    def _extended(self, components: DataFrame, members: DataFrame, layouts: DataFrame) -> DataFrame:
+        """Add the links of some pools. Strays meet every block, and the other two kinds all but those of their own."""
+        first_stray, first_passive = "settled_blocks", "settled_blocks + stray_blocks"
+        block = f"""CASE WHEN NOT leads THEN {first_passive} + pmod(hash(node), passive_blocks)
+                         WHEN root = largest THEN pmod(hash(node), settled_blocks)
+                         ELSE {first_stray} + pmod(hash(node), stray_blocks) END"""
+        first_met = f"if(leads AND root = largest, {first_stray}, 0)"
+        met = f"explode(sequence({first_met}, {first_passive} + if(leads, passive_blocks, 0) - 1))"
         dealt = members.join(layouts, "pool").selectExpr("pool", "node", "root", f"{block} AS block", f"{met} AS met")
-        return dealt.selectExpr("*", "least(block, met) AS low_block", "greatest(block, met) AS high_block")
+        tiles = dealt.selectExpr("*", "least(block, met) AS low_block", "greatest(block, met) AS high_block")
+        return connected_components(components.union(self._links(self.steps.table(tiles))), self.steps)
+
+    def _linkable(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """Keep the members that may still link with another component, with their `root` and whether each `leads`."""
+        nodes = self.steps.table(with_roots(members.select("node").distinct(), "node", components))
+        linkable = linkable_nodes(self.texts.join(nodes, "node"), self.width, self.scheme.threshold, self.steps)
+        return self.steps.table(members.drop("root", "leads").join(nodes.join(linkable, "node"), "node"))
 
     def components(self) -> DataFrame:
         """Return `node` and `root`. A home of several blocks is dealt out twice, so that its blocks interlock."""
@@ -128,8 +150,14 @@ class _Verification:
         components = connected_components(self._links(home_tiles), self.steps)
         visited = homes.selectExpr("node", "if(blocks = 1, pool, ~node) AS earlier_tile")
         members = self.steps.table(with_roots(self.pools.join(visited, "node"), "node", components))
-        more = self._links(self.steps.table(self._stray_tiles(members)))
-        return connected_components(components.union(more), self.steps)
+        members = members.withColumn("leads", F.lit(True))
+        layouts = self._layouts(members)
+        components = self._extended(components, members, layouts.where("stray_blocks = 1"))
+        crowded = layouts.where("stray_blocks > 1").select("pool")
+        if crowded.isEmpty():
+            return components
+        linkable = self._linkable(look_up(members, crowded, ["pool"], "left_semi", spread_by="node"), components)
+        return self._extended(components, linkable, self._layouts(linkable))
 
 
 def near_duplicates(

@@ -14,7 +14,9 @@ import pytest
 from bourselake.llm import minhash_dedup, queries
 from bourselake.llm.minhash import BATCH_VALUES, Scheme, Tile, posterior_masses
 from bourselake.llm.minhash_dedup import BLOCK_WEIGHT, near_duplicates
+from bourselake.llm.overlap_bounds import linkable_nodes
 from bourselake.llm.parity_sketches import ShingleSets
+from bourselake.storage.scratch import job_steps
 from tests.llm.corpora import edited, frame, prose, sample_database, tuples, with_clashes, words_of
 
 
@@ -90,19 +92,62 @@ def test_components_match_a_comparison_of_all_pairs(spark, width, threshold, blo
     assert tuples(found) == expected_rows(rows, width, Fraction(threshold))
 
 
-def test_a_huge_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch, without_broadcasts):
-    rng, sizes, links = random.Random(14), [], minhash_dedup._Verification._links
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The number of nodes in each tile that is compared during a test."""
+    sizes, links = [], minhash_dedup._Verification._links
 
     def watched(verification, tiles):
         sizes.extend(row["count"] for row in tiles.groupBy("pool", "low_block", "high_block").count().collect())
         return links(verification, tiles)
 
     monkeypatch.setattr(minhash_dedup._Verification, "_links", watched)
+    return sizes
+
+
+def test_a_huge_group_of_near_copies_takes_linear_work_in_small_tiles(spark, tile_sizes, without_broadcasts):
+    rng = random.Random(14)
     original = prose(rng, 200)
     rows = [(doc_id, " ".join([*edited(rng, original, 1), f"own{doc_id}"])) for doc_id in range(3000)]
     found = near_duplicates(frame(spark, rows), block_weight=70_000)
     assert found.select("component_id").distinct().collect() == [(0,)]
-    assert max(sizes) < 200 and sum(sizes) < 3 * len(rows)
+    assert max(tile_sizes) < 200 and sum(tile_sizes) < 3 * len(rows)
+
+
+def filled_template(form: int, n_own: int) -> str:
+    return " ".join([*(f"t{word}" for word in range(80)), *(f"{form}-{word}" for word in range(n_own))])
+
+
+def test_texts_that_only_share_a_template_take_linear_work(spark, tile_sizes, without_broadcasts):
+    rows = [(form, filled_template(form, 12)) for form in range(3000)]
+    rows += [(3000 + form, filled_template(form, 13)) for form in range(0, 3000, 100)]
+    found = near_duplicates(frame(spark, rows), block_weight=70_000)
+    assert tuples(found.select("doc_id", "component_id").collect()) == tuples((own, own % 3000) for own, _ in rows)
+    assert max(tile_sizes) < 300 and sum(tile_sizes) < 30 * len(rows)
+
+
+def test_crowded_pools_lose_no_link_at_the_threshold(spark):
+    # Two of these link if their own words number 20 or fewer together.
+    for shortest in (0, 6, 10, 11):
+        lengths = [shortest, shortest, *(11 + form % 14 for form in range(120))]
+        rows = [(-form, filled_template(form, n_own)) for form, n_own in enumerate(lengths)]
+        found = near_duplicates(frame(spark, rows), width=1, block_weight=6000).collect()
+        assert tuples(found) == expected_rows(rows, 1, Fraction(4, 5))
+
+
+def test_every_link_between_components_joins_a_leading_node_to_a_linkable_one(spark):
+    rng, threshold = random.Random(15), Fraction(3, 5)
+    sets = [{*rng.sample("abcdefgh", rng.randint(1, 8)), *(f"{node // 2}-{own}" for own in range(node % 5))}
+            for node in range(200)]
+    texts = frame(spark, [(node, " ".join(own)) for node, own in enumerate(sets)], ("node", "text"))
+    with job_steps(spark, "test") as steps:
+        leads = dict(linkable_nodes(texts.selectExpr("*", "node DIV 2 AS root"), 1, threshold, steps).collect())
+    links = [
+        (one, other) for one, other in combinations(range(len(sets)), 2)
+        if one // 2 != other // 2 and len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other])
+    ]
+    assert links and all(leads[one] | leads[other] for one, other in links)
+    assert len(leads) < len(sets) and set(leads.values()) == {True, False}
 
 
 def test_very_long_texts_are_compared_to_their_ends(spark):
