@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from bourselake.functions.sql import exprs
 from bourselake.operators.columns import union_by_name
 from bourselake.plans.landing.catalog import catalog
 from bourselake.plans.landing.feed import FILE_COLUMNS, Landing
@@ -17,7 +18,7 @@ from bourselake.sources.archives import member_blocks
 from bourselake.sources.byte_ranges import BLOCK_COLUMNS, text_blocks
 from bourselake.sources.documents import DOC_GRID, DOC_META, DOC_PAGES, Decoder, decode_by_extension, store_documents
 from bourselake.sources.downloads import not_yet_seen
-from bourselake.sources.listing import spread_by_size, with_content
+from bourselake.sources.listing import OPENING_BYTES, spread_by_size, with_content
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Load, Snapshot, Table
 
@@ -40,6 +41,30 @@ TEXT_BLOCKS = Table(
 
 _IS_DOCUMENT = "feed IN ('report', 'open_interest', 'index_weights')"
 
+# A backlog is published in portions of about this size, which bounds a load's shuffles and the work lost by a stop.
+PORTION_BYTES = 256 << 30
+
+# Undated files sort before all days.
+_DAY_NUMBER = f"coalesce(unix_date(file_date), {-(2**31)})"
+
+
+def backlog_portions(stored: Snapshot, listing: DataFrame, portion_bytes: int = PORTION_BYTES) -> list[DataFrame]:
+    """Cut the listed downloads that are new into listings of consecutive file dates, the oldest first.
+
+    A date is never divided, so that its folders are written once. A portion exceeds `portion_bytes` only if it is a
+    single date. The driver sees one total for each date and no file.
+    """
+    waiting = catalog(not_yet_seen(listing, stored.read(LANDING_FILES)))
+    waiting = materialize(waiting.selectExpr(*listing.columns, f"{_DAY_NUMBER} AS day"))
+    portions, room = [], 0
+    for day, size in sorted(waiting.groupBy("day").agg(*exprs(f"sum(size_bytes + {OPENING_BYTES})")).collect()):
+        if size > room:
+            portions.append([])
+            room = portion_bytes
+        portions[-1].append(day)
+        room -= size
+    return [waiting.where(f"day >= {days[0]} AND day <= {days[-1]}").drop("day") for days in portions]
+
 
 def take_in(
     load: Load,

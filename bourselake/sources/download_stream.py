@@ -2,7 +2,8 @@
 
 Spark's own file source knows a file by its path alone, so it never sees one that is overwritten, and it passes over
 empty files and those that are much older than the rest. Here an offset holds one digest per folder, of the names, sizes
-and times of its files. Any new, backdated or overwritten file changes it.
+and times of its files. Any new, backdated or overwritten file changes it. Tasks list the folders and sum the digests,
+so the driver holds one number per exchange and sees no file.
 
 A batch is the present listing of each folder whose digest differs between two offsets, made by one task per folder.
 The consumer takes from it the versions that it has not stored, so a batch that is replayed after a stop neither takes
@@ -11,18 +12,17 @@ a file twice nor asks for one that has gone in the meantime.
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+from bourselake.functions.sql import exprs
 from bourselake.operators.columns import ddl
 from bourselake.sources.downloads import with_file_ids
-from bourselake.sources.listing import folder_entries
+from bourselake.sources.listing import exchange_folders, files_in, folder_entries
 from bourselake.storage.folder import Folder
 
 _FILE_COLUMNS = {"file_name": "string", "arrived_at": "timestamp_ntz", "size_bytes": "bigint", "location": "string"}
@@ -32,27 +32,21 @@ def _files(folder: str) -> Iterator[tuple]:
     return (tuple(entry[name] for name in _FILE_COLUMNS) for entry in folder_entries(folder) if entry["is_file"])
 
 
-def _digest(folder: str) -> str:
-    """Sum the hashes of a folder's files, so that the order in which a store lists them plays no role."""
-    hashes = (hashlib.blake2b(repr(file).encode(), digest_size=16).digest() for file in _files(folder))
-    return f"{sum(map(int.from_bytes, hashes)) % 2**128:x}"
+def folder_digests(spark: SparkSession, root: str, exchange_id: int | None = None) -> dict[str, str]:
+    """Sum the hashes of each exchange's files, so that the order in which a store lists them plays no role."""
+    name = "substring_index(folder, '/', -1)" if exchange_id is None else "string(exchange_id)"
+    files = files_in(exchange_folders(spark, root, exchange_id).selectExpr("folder", f"{name} AS exchange"))
+    digest = "string(sum(CAST(xxhash64(file_name, arrived_at, size_bytes) AS decimal(28,0))))"
+    return dict(sorted(files.groupBy("exchange").agg(*exprs(digest)).collect()))
 
 
 class _FolderReader(DataSourceStreamReader):
-    def __init__(self, root: str, exchange: str | None):
-        self._root, self._exchange = root, exchange
+    def __init__(self, root: str, exchange: str | None, arrived: dict[str, str]):
+        self._root, self._exchange, self._arrived = root, exchange, arrived
 
     def _folder(self, exchange: str) -> str:
         return self._root if self._exchange else f"{self._root}/{exchange}"
 
-    @cached_property
-    def _arrived(self) -> dict[str, str]:
-        """Look at the folders once per start, so that a run ends even while files keep landing."""
-        subfolders = (entry["file_name"] for entry in folder_entries(self._root) if not entry["is_file"])
-        exchanges = [self._exchange] if self._exchange else sorted(subfolders)
-        with ThreadPoolExecutor() as pool:
-            return dict(zip(exchanges, pool.map(_digest, map(self._folder, exchanges))))
-
     def initialOffset(self) -> dict[str, str]:
         return {}
 
@@ -67,19 +61,26 @@ class _FolderReader(DataSourceStreamReader):
 
 
 class DownloadFolders(DataSource):
-    """The source, with the options `root` and, if that is one exchange's own folder, `exchange`."""
+    """The source, with the options `root`, `digests` and, if the root is one exchange's own folder, `exchange`."""
 
     def schema(self) -> str:
         return ddl({"exchange": "string", **_FILE_COLUMNS})
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _FolderReader(self.options["root"], self.options.get("exchange"))
+        return _FolderReader(self.options["root"], self.options.get("exchange"), json.loads(self.options["digests"]))
 
 
 def stream_downloads(spark: SparkSession, root: str, exchange_id: int | None = None) -> DataFrame:
-    """Return a stream with the columns of `list_downloads`, for the folders that have changed; none is opened."""
+    """Return a stream with the columns of `list_downloads`, for the folders that have changed; no file is opened.
+
+    It ends with the folders as they are now, so that a run ends even while files keep landing.
+    """
     spark.dataSource.register(DownloadFolders)
-    options = {"root": Folder(spark, root).path, "exchange": "" if exchange_id is None else exchange_id}
+    options = {
+        "root": Folder(spark, root).path,
+        "exchange": "" if exchange_id is None else exchange_id,
+        "digests": json.dumps(folder_digests(spark, root, exchange_id)),
+    }
     files = spark.readStream.format(DownloadFolders.name()).load(**options)
     named = files.selectExpr("*", "try_cast(exchange AS bigint) AS exchange_id")
     return with_file_ids(named.where("exchange_id IS NOT NULL"))

@@ -19,7 +19,7 @@ from bourselake.sources.binary import expand_files
 from bourselake.storage.folder import Folder
 
 # A task opens files of about this size in all, and each file counts as a little larger for the cost of opening it.
-TASK_BYTES, _OPENING_BYTES = 128 << 20, 64 << 10
+TASK_BYTES, OPENING_BYTES = 128 << 20, 64 << 10
 
 _ENTRY_COLUMNS = {
     "location": "string", "file_name": "string", "is_file": "boolean", "arrived_at": "timestamp_ntz",
@@ -90,7 +90,7 @@ def files_in(folders: DataFrame) -> DataFrame:
 
 def task_count(listing: DataFrame) -> int:
     """Return how many tasks the bytes of listed files call for, and at least one for each core."""
-    total = listing.selectExpr(f"sum(size_bytes + {_OPENING_BYTES})").first()[0] or 0
+    total = listing.selectExpr(f"sum(size_bytes + {OPENING_BYTES})").first()[0] or 0
     return max(total // TASK_BYTES + 1, listing.sparkSession.sparkContext.defaultParallelism)
 
 

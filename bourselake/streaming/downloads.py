@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from bourselake.functions.sql import exprs, literal
 from bourselake.plans.ingest.daily import FEEDS, ingest_new_files
-from bourselake.plans.ingest.intake import stored_landing, take_in
+from bourselake.plans.ingest.intake import PORTION_BYTES, backlog_portions, stored_landing, take_in
 from bourselake.plans.ingest.redownloads import file_totals
 from bourselake.plans.landing.feed import FILE_COLUMNS, Feed
 from bourselake.plans.quotes.summary import SummaryLayout
@@ -39,19 +39,23 @@ def ingest_downloads(
     exchange_id: int | None = None,
     feeds: Sequence[Feed] = FEEDS,
     member: str = SummaryLayout().member,
+    portion_bytes: int = PORTION_BYTES,
 ) -> int:
     """Ingest every file that is new or has another time or size than when it was taken, then stop.
 
-    A file's content, its rows in the daily tables, its entry in `taken_files` and the stream's progress are published
-    as one, so each version of a file is taken once, whenever a run is stopped. The folders are only read. Returns the
-    number of the run; runs count from 1, also those that take nothing.
+    A file's content, its rows in the daily tables and its entry in `taken_files` are published as one, so each version
+    of a file is taken once, whenever a run is stopped. A backlog is published in portions of whole dates, the oldest
+    first, and the stream advances after the last: a restart goes on with the portion that failed. The folders are only
+    read. Returns the number of the run; runs count from 1, also those that take nothing.
     """
     run_no = _begin_run(warehouse)
 
-    def store(load: Load, listing: DataFrame) -> None:
-        taken = take_in(load, listing, decoder, member=member)
-        load.append(TAKEN_FILES, taken.selectExpr("*", f"{run_no} AS run_no"))
-        ingest_new_files(load, stored_landing(load), feeds)
+    def store(_: Load, listing: DataFrame) -> None:
+        for portion in backlog_portions(warehouse.snapshot(), listing, portion_bytes):
+            with warehouse.load() as load:
+                taken = take_in(load, portion, decoder, member=member)
+                load.append(TAKEN_FILES, taken.selectExpr("*", f"{run_no} AS run_no"))
+                ingest_new_files(load, stored_landing(load), feeds)
 
     run_until_idle(warehouse, "downloads", stream_downloads(warehouse.spark, root, exchange_id), store)
     return run_no

@@ -22,7 +22,9 @@ from bourselake.plans.reports.sections import SECTION_TITLES
 from bourselake.plans.reports.tables import BOARD_MEETINGS, REPORT_FEED
 from bourselake.sources import archives, byte_ranges
 from bourselake.sources.documents import DOCUMENT_TABLES, Document, GridRow, Page
+from bourselake.sources.download_stream import folder_digests
 from bourselake.sources.downloads import list_downloads
+from bourselake.sources.listing import OPENING_BYTES
 from bourselake.storage.warehouse import Warehouse
 from bourselake.streaming import downloads, runner
 from tests.builders import archive, deliver, landed, off_market_file, out_of_reach, quote, summary, tuples, write_files
@@ -166,3 +168,43 @@ def test_the_stream_takes_each_version_once_across_stops_like_one_batch(spark, w
         daily.ingest_new_files(batch, intake.stored_landing(batch), feeds)
     for table in (BROKER_TRADES, READY_MARKET, *daily.OUTCOME_TABLES):
         assert tuples(warehouse.read(table)) == tuples(batch.read(table)) != []
+
+
+def test_a_digest_changes_with_its_own_folders_names_sizes_and_times(spark, tmp_path):
+    def digests(contents, modified):
+        write_files(tmp_path, contents)
+        for name in contents:
+            os.utime(tmp_path / name, (modified, modified))
+        return folder_digests(spark, str(tmp_path))
+
+    before = digests({f"{folder}/a.csv": "x" for folder in ("1", "2", "3", "007", "notes")}, 2000)
+    digests({"1/a.csv": "longer", "2/empty.csv": ""}, 2000)
+    after = digests({"3/a.csv": "x"}, 1000)
+    assert list(after) == ["007", "1", "2", "3"] and [name for name in after if after[name] == before[name]] == ["007"]
+    assert folder_digests(spark, str(tmp_path / "007"), exchange_id=0) == {"0": after["007"]}
+
+
+def test_a_backlog_is_cut_into_bounded_portions_of_whole_dates(spark, warehouse, tmp_path):
+    names = ["a.csv", "a2025-01-01.csv", *(f"{name}2025-01-02.csv" for name in "abc"), "a2025-01-03.Z", "a2025-01-06.Z"]
+    listing = list_downloads(spark, write_files(tmp_path / "in", dict.fromkeys(names, "x")), exchange_id=1)
+    portions = intake.backlog_portions(warehouse.snapshot(), listing, portion_bytes=2 * (OPENING_BYTES + 1))
+    assert [[name for (name,) in tuples(rows, "file_name")] for rows in portions] == [names[:2], names[2:5], names[5:]]
+    assert intake.backlog_portions(warehouse.snapshot(), listing.limit(0)) == []
+
+
+def test_a_stop_within_a_backlog_keeps_the_portions_before_it(warehouse, tmp_path, monkeypatch):
+    contents = {f"omts2025-01-0{day}.csv": off_market_file([trade(day)]) for day in (1, 2, 3)}
+    run = partial(downloads.ingest_downloads, warehouse, write_files(tmp_path / "in", contents), exchange_id=0)
+
+    def ingest_once(load, landing, feeds):
+        if load.has(BROKER_TRADES):
+            raise ConnectionError("stopped")
+        daily.ingest_new_files(load, landing, feeds)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(downloads, "ingest_new_files", ingest_once)
+        run(feeds=[OFF_MARKET], portion_bytes=1)
+    assert tuples(warehouse.read(BROKER_TRADES), "turnover") == [(1,)] and not warehouse.snapshot().stream_batches
+    run(feeds=[OFF_MARKET])
+    assert tuples(warehouse.read(downloads.TAKEN_FILES), "run_no", "day(file_date)") == [(1, 1), (2, 2), (2, 3)]
+    assert tuples(warehouse.read(BROKER_TRADES), "turnover") == [(1,), (2,), (3,)]
