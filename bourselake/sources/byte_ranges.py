@@ -20,8 +20,9 @@ from bourselake.sources.listing import open_file, task_count
 
 RANGE_BYTES = 2 << 20
 
-# Text is stored in blocks of about this size, of which Spark's Parquet reader holds some thousands at a time.
-BLOCK_BYTES = 16 << 10
+# Text is stored in blocks of about this size. Spark's Parquet reader holds 4,096 of them at a time, in a buffer that
+# grows by doubling and so takes up to three times their size of a task's heap.
+BLOCK_BYTES = 4 << 10
 BLOCK_COLUMNS = {"status": "string", "first_line": "int", "text": "string"}
 
 

@@ -61,6 +61,13 @@ def test_files_read_in_many_blocks_give_the_rows_and_sections_of_whole_files(spa
     assert off_market_trades(in_blocks).where("trade_kind = 'cross'").count() == 151
 
 
+def test_a_readers_batch_of_stored_blocks_is_small_beside_a_tasks_heap(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"a.csv": off_market_file(list(map(trade, range(2000))))})
+    blocks = byte_ranges.text_blocks(list_downloads(spark, root, exchange_id=1))
+    ((largest,),) = tuples(blocks, "max(octet_length(text))")
+    assert largest * int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) < 20 << 20
+
+
 def test_an_archive_above_two_gigabytes_is_loaded_without_being_read_whole(spark, warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     with open(tmp_path / "in" / "a.Z", "wb") as file:
