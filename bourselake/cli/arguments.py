@@ -11,6 +11,7 @@ from pkgutil import resolve_name
 from bourselake.cli import jobs
 from bourselake.operators.columns import BATCH_USER
 from bourselake.plans.flows.cleaning import KINDS
+from bourselake.plans.ingest.intake import PORTION_BYTES
 from bourselake.plans.landing.catalog import FEED_PATTERNS
 from bourselake.plans.landing.delivery import DEFAULT_BASE_URL
 from bourselake.plans.named import QUERIES
@@ -102,7 +103,9 @@ def _commands(today: date) -> dict:
         jobs.load_entities: (source, folder, exchange, warehouse, decoder, output),
         jobs.stream_files: stream,
         jobs.stream_downloads: (
-            _option("--folder", "the download folders", required=True), exchange, warehouse, decoder, discover, output
+            _option("--folder", "the download folders", required=True),
+            _option("--portion-bytes", "publish a backlog in portions of this size", type=int, default=PORTION_BYTES),
+            exchange, warehouse, decoder, discover, output,
         ),
         jobs.stream_flows: (*stream, *audit),
         jobs.stream_prices: (*stream, ranges, *audit),

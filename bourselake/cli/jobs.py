@@ -274,7 +274,9 @@ def stream_files(run: Run) -> None:
 def stream_downloads(run: Run) -> DataFrame:
     """Ingest the new, backdated and overwritten files of the download folders, and show those that this run took."""
     options, feeds = run.options, run.feeds()
-    run_no = downloads.ingest_downloads(run.warehouse, options.folder, options.decoder, options.exchange_id, feeds)
+    run_no = downloads.ingest_downloads(
+        run.warehouse, options.folder, options.decoder, options.exchange_id, feeds, portion_bytes=options.portion_bytes
+    )
     return run.warehouse.read(downloads.TAKEN_FILES).where(f"run_no = {run_no}")
 
 
