@@ -140,6 +140,21 @@ def test_a_corrected_bar_writes_no_more_rows_when_there_are_ten_times_the_stocks
     assert written[0] == written[1] <= 11 * fact.STOCKS_PER_RANGE
 
 
+def test_a_merge_writes_one_file_to_a_folder_however_many_tasks_run(spark, merge, warehouse, without_broadcasts):
+    days = [f"{year}-01-{day}" for year in (2023, 2024) for day in range(10, 30)]
+    merge(1, price_file("1.csv", [bar(symbol, day, 1) for symbol in "ABCD" for day in days]), symbols="ABCD")
+    corrections = price_file("2.csv", [bar(symbol, "2023-01-29", 2) for symbol in "ABCD"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = merge(2, corrections, symbols="ABCD")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    untouched = [(1, 1, 1, 1)]
+    assert merged == [(1, None, 1, 1), *untouched * 18, (2, 1, 1, 2), (1, 2, 1, 2), *untouched * 19] * 4
+    files = Counter(path.rpartition("/")[0] for path in warehouse.read(fact.STOCK_DAILY).inputFiles())
+    assert set(files.values()) == {1}
+
+
 def test_price_lines_are_reduced_before_any_shuffled_join(merge, written_plans, without_broadcasts):
     merge(1, HISTORY)
     scans = [plan[: plan.index("FileScan")] for plan in written_plans if "FileScan parquet [file_name" in plan]

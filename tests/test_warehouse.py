@@ -122,3 +122,21 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "test")
+
+
+def test_folders_are_listed_by_a_few_tasks_per_core(spark, warehouse):
+    context, table = spark.sparkContext, Table("parts", {"id": "bigint", "part": "bigint"}, partition_by=("part",))
+    with warehouse.load() as load:
+        load.append(table, spark.range(300).selectExpr("id", "id AS part"))
+    settings = spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        rows = warehouse.read(table)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(rows) == [(number, number) for number in range(300)]
+    status = context.statusTracker()
+    (job,) = status.getJobIdsForGroup("listing")
+    (stage,) = status.getJobInfo(job).stageIds
+    assert status.getStageInfo(stage).numTasks <= 2 * context.defaultParallelism
+    assert spark.conf.getAll == settings
