@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from bourselake.operators.date_orders import field_orders, with_ordered_date
+from bourselake.operators.shuffles import distinct_rows
 from bourselake.storage.warehouse import Load, Snapshot, Table
 
 logger = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ def record_orders(load: Load, lines: DataFrame) -> None:
 
     Copies of a line count once.
     """
-    distinct = lines.select(*DATE_ORDERS.key, "line_no", "date_text").distinct()
+    distinct = distinct_rows(lines.select(*DATE_ORDERS.key, "line_no", "date_text"))
     found = load.upsert(DATE_ORDERS, field_orders(distinct, DATE_ORDERS.key, "date_text"))
     if doubtful := found.where("ambiguous OR field_order IS NULL").count():
         logger.warning("The dates of %d files are ambiguous or unreadable; see %s.", doubtful, DATE_ORDERS.name)

@@ -16,6 +16,7 @@ from bourselake.functions.dates import ISO_DATE, NAMED_MONTH_DATE, parse_date
 from bourselake.functions.sql import exprs, listed, literal
 from bourselake.operators.columns import with_parsed
 from bourselake.operators.joins import look_up
+from bourselake.operators.shuffles import distinct_rows
 from bourselake.plans.date_discovery import dated_by_orders, record_orders
 from bourselake.plans.prices.bars import Dating
 from bourselake.storage.warehouse import Load, Table
@@ -35,8 +36,7 @@ def file_formats(lines: DataFrame, formats: Sequence[str] = DATE_FORMATS) -> Dat
     readable = listed(f"count({parse_date('trade_date', date_format)})" for date_format in formats)
     best = f"element_at(array({listed(map(literal, formats))}), int(array_position(readable, most)))"
     return (
-        lines.select("file_name", "line_no", "trade_date")
-        .distinct()
+        distinct_rows(lines.select("file_name", "line_no", "trade_date"))
         .groupBy("file_name")
         .agg(*exprs(f"array({readable}) AS readable"))
         .selectExpr("*", "array_max(readable) AS most")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
+import pytest
+
 from bourselake.operators import shuffles
+from bourselake.plans.prices import dating
 from bourselake.plans.prices.bars import FIGURES, daily_bars
 from bourselake.plans.prices.indicators import rolling_indicators
 from tests.builders import tuples
@@ -31,3 +35,23 @@ def test_a_task_of_rolling_indicators_holds_a_bounded_number_of_bars(spark, monk
     indicators = rolling_indicators(daily_bars(lines, stocks))
     assert largest_task(indicators) <= 1000
     assert tuples(indicators) == expected and len(expected) == 20_000
+
+
+@pytest.mark.parametrize("find_dates", [dating.discover_dates, dating.record_formats])
+def test_lines_are_dealt_out_before_their_copies_are_dropped(spark, warehouse, written_plans, monkeypatch, find_dates):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 100)
+    lines, _ = market(spark, 40)
+    with warehouse.load() as load:
+        dated = find_dates(load, lines.union(lines))(lines)
+    assert tuples(dated, "count(*)", "count_if(string(trade_date) = date_text)") == [(1000, 1000)]
+    below_aggregates = written_plans[0].rpartition("HashAggregate")[2]
+    (n_tasks,) = re.findall(r"Exchange hashpartitioning\(.*line_no.*, (\d+)\)", below_aggregates)
+    assert int(n_tasks) >= 20
+
+
+def test_distinct_rows_keep_nulls_and_spread_one_large_file(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).selectExpr("'a' AS file", "id % 500 AS line_no", "IF(id < 1000, NULL, 'x') AS text")
+    distinct = shuffles.distinct_rows(rows)
+    assert Counter(map(tuple, distinct.collect())) == {("a", n, text): 1 for n in range(500) for text in (None, "x")}
+    assert largest_task(distinct) <= 100
