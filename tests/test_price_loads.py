@@ -21,6 +21,7 @@ from bourselake.sources.tables import read_table
 from bourselake.storage.scratch import materialize
 from bourselake.storage.warehouse import Warehouse
 from tests.builders import bar, deliver, frame, landed, out_of_reach, price_file, quote, stored_rows, summary, tuples
+from tests.plans import plan_of
 
 HISTORY = price_file("A_5.csv", [bar("A", "2023-12-29", 10), bar("A", "2024-01-03", 30), bar("A", "2024-01-05", 50)])
 
@@ -198,3 +199,15 @@ def test_quotes_beat_downloads_and_only_a_corrected_quote_changes_a_bar_again(me
     assert merge(2, HISTORY) == [(10, None, 2, 2), (33, 10, 1, 2), (50, 33, 2, 2), (80, 50, 1, 2)]
     assert merge(3, files=files(81)) == [(10, None, 2, 2), (33, 10, 1, 2), (50, 33, 2, 2), (81, 50, 1, 3)]
     assert tuples(warehouse.read(fact.UNKNOWN_QUOTES), "symbol") == [("NEW",)]
+
+
+def test_origins_are_told_without_joining_or_broadcasting_the_history(merge, warehouse):
+    merge(1, HISTORY)
+    before = warehouse.read(fact.STOCK_DAILY)
+    merge(2, files=[landed(1, "a.Z", summary(quote("03JAN2024", "A", 30), quote("08JAN2024", "A", 80)))])
+    origins = fact.bar_origins(before, warehouse.read(fact.STOCK_DAILY))
+    assert tuples(origins, "close_price", "ldcp", "origin") == [
+        (10, None, "history"), (30, 10, "replaced"), (50, 30, "history"), (80, 50, "inserted"),
+    ]
+    assert "Join" not in plan_of(origins.where("origin = 'history'"))
+    assert "Broadcast" not in plan_of(origins)
