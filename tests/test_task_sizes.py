@@ -45,7 +45,8 @@ def test_lines_are_dealt_out_before_their_copies_are_dropped(spark, warehouse, w
         dated = find_dates(load, lines.union(lines))(lines)
     assert tuples(dated, "count(*)", "count_if(string(trade_date) = date_text)") == [(1000, 1000)]
     below_aggregates = written_plans[0].rpartition("HashAggregate")[2]
-    (n_tasks,) = re.findall(r"Exchange hashpartitioning\(.*line_no.*, (\d+)\)", below_aggregates)
+    (n_tasks,) = re.findall(r"Exchange hashpartitioning\(_hash#\d+, (\d+)\)", below_aggregates)
+    assert re.search(r"hash\(.*line_no.*\) AS _hash", below_aggregates)
     assert int(n_tasks) >= 20
 
 
